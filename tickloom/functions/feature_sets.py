@@ -30,6 +30,8 @@ def _named(periods: Iterable[int], *patterns: str) -> list[str]:
     return [pattern.format(period) for period in periods for pattern in patterns]
 
 
+NO_FEATURES = FeatureSet(Formulas(), [])
+
 LAGS = (1, 5, 15, 30, 60)
 AVERAGE_PERIODS = (5, 10, 20, 30, 60, 120)
 SHORT_PERIODS = (5, 10, 20, 60)
@@ -193,4 +195,4 @@ FLOW_FAMILIES = {
 
 def flow_families(*names: str) -> FeatureSet:
     """The features of several order-flow families, in the order given."""
-    return sum((FLOW_FAMILIES[name] for name in names), FeatureSet(Formulas(), []))
+    return sum((FLOW_FAMILIES[name] for name in names), NO_FEATURES)

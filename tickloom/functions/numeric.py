@@ -72,8 +72,3 @@ def side_of(price: str, low: str, high: str) -> str:
 def uniform(*keys: object) -> str:
     """A number in (0, 1) that looks random but depends only on ``keys``, so retried tasks agree."""
     return f"((shiftrightunsigned(xxhash64({', '.join(map(str, keys))}), 12) + 0.5D) / {2**52}D)"
-
-
-def first_step(path: str, test: str) -> str:
-    """The 1-based place of the first element ``x`` of an array that passes ``test``, else null."""
-    return f"int(nullif(array_position(transform({path}, x -> {test}), true), 0))"

@@ -39,6 +39,11 @@ def series_length() -> Running:
     return Running("count(*)", "sum({summary}) {whole}", "{carry}")
 
 
+def series_total(value: str) -> Running:
+    """The sum over the whole series."""
+    return Running(f"sum({value})", "sum({summary}) {whole}", "{carry}")
+
+
 def running_sum(value: str) -> Running:
     """The sum so far, null counting as 0."""
     term = f"sum(coalesce({value}, 0))"
@@ -91,6 +96,35 @@ def first_known(value: str) -> Running:
     return Running(_known("min_by", value), "first({summary}, true) {whole}", "{carry}")
 
 
+def streak(condition: str) -> Running:
+    """How many consecutive rows, ending with this one, meet a condition."""
+    before = "coalesce(sum({summary}.count) {earlier}, 0)"
+    last_break = f"IF({{summary}}.tail < {{summary}}.count, {before} + {{summary}}.count - {{summary}}.tail, NULL)"
+    return Running(
+        summary="named_struct('count', count(*), 'tail', max_by({helper}, {order}))",
+        carry=f"{before} - coalesce(max({last_break}) {{earlier}}, 0)",
+        value="{helper} + IF({helper} = row_number() {ordered}, {carry}, 0)",
+        helper=f"row_number() {{ordered}} - max(IF({condition}, 0, row_number() {{ordered}})) {{so_far}}",
+    )
+
+
+def equity(value: str) -> Running:
+    """A struct of the running sum, its ``peak`` so far, starting from 0, and the ``max_drawdown`` from it."""
+    level = f"sum({value}) {{so_far}}"
+    base = "coalesce(sum({summary}.total) {earlier}, 0)"
+    peak_before = f"greatest(0, max({base} + {{summary}}.top) {{earlier}})"
+    worst_in_block = f"greatest({{summary}}.fall, {peak_before} - ({base} + {{summary}}.bottom))"
+    now, peak = "({carry}.base + {helper}.level)", "greatest({carry}.peak, {carry}.base + {helper}.top)"
+    return Running(
+        summary=f"named_struct('total', sum({value}), 'top', max({{helper}}.level), 'bottom', min({{helper}}.level),"
+        " 'fall', max({helper}.top - {helper}.level))",
+        carry=f"named_struct('base', {base}, 'peak', {peak_before}, 'fall', max({worst_in_block}) {{earlier}})",
+        value=f"named_struct('equity', {now}, 'peak', {peak},"
+        f" 'max_drawdown', greatest({{carry}}.fall, max({peak} - {now}) {{so_far}}))",
+        helper=f"named_struct('level', {level}, 'top', max({level}) {{so_far}})",
+    )
+
+
 def smoothed(value: str, alpha: float, from_zero: bool = False) -> Running:
     """An average that moves ``alpha`` of the way to each new non-null value, never truncated.
 

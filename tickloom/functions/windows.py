@@ -68,6 +68,16 @@ def lead(value: str, bars: int = 1) -> str:
     return f"lead({value}, {bars}) OVER ({_CHUNK})"
 
 
+def next_value(value: str) -> str:
+    """The first non-null value from this bar on, as far as the chunk's padding reaches."""
+    return f"coalesce({value}, lead({value}) IGNORE NULLS OVER ({_CHUNK}))"
+
+
+def chunk_so_far(aggregate: str) -> str:
+    """An aggregate call over the chunk up to this bar, padding included."""
+    return f"{aggregate} OVER ({_CHUNK} ROWS UNBOUNDED PRECEDING)"
+
+
 def trailing(aggregate: str, bars: int) -> str:
     """An aggregate call over the last ``bars`` bars, or as many as exist."""
     return f"{aggregate} OVER ({_CHUNK} ROWS BETWEEN {bars - 1} PRECEDING AND CURRENT ROW)"
@@ -79,7 +89,7 @@ def upcoming(aggregate: str, bars: int) -> str:
 
 
 def _trailing_total(aggregate: str, bars: int) -> str:
-    so_far = f"{aggregate} OVER ({_CHUNK} ROWS UNBOUNDED PRECEDING)"
+    so_far = chunk_so_far(aggregate)
     return f"({so_far} - coalesce({lag(so_far, bars)}, 0))"
 
 

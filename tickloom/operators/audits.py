@@ -1,0 +1,118 @@
+"""Checks that show whether loaded series are fit for analysis."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tickloom.functions import clock, metrics
+from tickloom.functions.numeric import finite, literal, total
+from tickloom.functions.running import previous
+from tickloom.operators.frames import derive, fan_out, project, summarize
+from tickloom.operators.series import BY_MINUTE, accumulate
+
+
+def daily_coverage(bars: DataFrame, short_day_bars: int = 300, zone: str = clock.NEW_YORK) -> DataFrame:
+    """Per symbol, how its bars are spread over local days, and the range of its prices."""
+    days = summarize(
+        derive(bars, day=clock.local_date("ts", zone)),
+        ["symbol", "day"],
+        n="count(*)",
+        idle="count_if(volume = 0)",
+        min_close="min(close)",
+        max_close="max(close)",
+        spreads="sum(high - low)",
+    )
+    return summarize(
+        days,
+        ["symbol"],
+        bars="sum(n)",
+        days="count(*)",
+        mean_bars="avg(n)",
+        min_bars="min(n)",
+        min_date="min(struct(n, day)).day",
+        max_bars="max(n)",
+        max_date="min(struct(-n, day)).day",
+        short_days=f"count_if(n < {short_day_bars})",
+        zero_volume_bars="sum(idle)",
+        min_close="min(min_close)",
+        max_close="max(max_close)",
+        mean_spread="sum(spreads) / sum(n)",
+    )
+
+
+def profile_columns(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], sparse_share: float = 0.5, accuracy: int = 1000
+) -> DataFrame:
+    """Per key and measure: counts, moments, extremes, and quartiles to a rank error of ``1 / accuracy``."""
+    values = f"array({', '.join(f'double({name})' for name in measures)})"
+    long = derive(rows.selectExpr(*keys, f"posexplode({values}) AS (place, raw)"), value=finite("raw"))
+    figures = {
+        "n": "count(value)",
+        "null_count": "count_if(raw IS NULL)",
+        "non_finite_count": "count(raw) - count(value)",
+        "zero_count": "count_if(value = 0)",
+        "mean": "avg(value)",
+        "sd": "stddev_samp(value)",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        "sparse": f"count_if(raw IS NULL) > {sparse_share} * count(*)",
+    }
+    quartiles = f"percentile_approx(value, array(0.25D, 0.5D, 0.75D), {accuracy})"
+    return project(
+        summarize(long, [*keys, "place"], **figures, quartiles=quartiles),
+        *(*keys, f"{literal(list(measures))}[place] AS measure", *figures),
+        **{name: f"quartiles[{i}]" for i, name in enumerate(("p25", "p50", "p75"))},
+    )
+
+
+def zero_rates(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], months: int = 5, early: float = 0.95, late: float = 0.5
+) -> DataFrame:
+    """Per key and measure, the share of zeros in the first and the last UTC months.
+
+    A measure that starts as nearly all zeros and is mostly filled later was probably not collected at
+    first; its zeros are ``suspect``.
+    """
+    monthly = summarize(
+        derive(rows, month=clock.utc_month("ts")), [*keys, "month"], **{name: metrics.share(f"{name} <=> 0") for name in measures}
+    )
+    group = f"PARTITION BY {', '.join(keys)}"
+    ranked = derive(
+        monthly,
+        is_early=f"row_number() OVER ({group} ORDER BY month) <= {months}",
+        is_late=f"row_number() OVER ({group} ORDER BY month DESC) <= {months}",
+    )
+    rates = summarize(
+        fan_out(ranked, [*keys, "is_early", "is_late"], ({"measure": literal(name), "rate": name} for name in measures)),
+        [*keys, "measure"],
+        months="int(count(*))",
+        early_rate="avg(IF(is_early, rate, NULL))",
+        late_rate="avg(IF(is_late, rate, NULL))",
+    )
+    return derive(rates, suspect=f"round(early_rate, 9) > {early} AND round(late_rate, 9) < {late}")
+
+
+def audit_minutes(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], delta_parts: Sequence[str]) -> DataFrame:
+    """Per minute series: copies, gaps, minutes without trades, deltas that do not add up, constant columns."""
+    minutes = summarize(rows, [*keys, "ts"], copies="count(*)", **{name: f"max({name})" for name in measures})
+    spaced = derive(
+        accumulate(minutes, BY_MINUTE.per(*keys), ts_before=previous("ts")),
+        missing="coalesce((unix_seconds(ts) - unix_seconds(ts_before)) div 60 - 1, 0)",
+    )
+    constants = ", ".join(f"IF(min({name}) = max({name}), {literal(name)}, NULL)" for name in sorted(measures))
+    return summarize(
+        spaced,
+        keys,
+        minutes="count(*)",
+        duplicate_rows="sum(copies - 1)",
+        first_ts="min(ts)",
+        last_ts="max(ts)",
+        gaps="count_if(missing > 0)",
+        missing_minutes="sum(missing)",
+        longest_gap_minutes="max(missing)",
+        zero_trade_minutes="count_if(trade_count = 0)",
+        bucket_mismatches=f"count_if(abs(delta - {total(delta_parts)}) > 1e-6)",
+        constant_columns=f"array_compact(array({constants}))",
+    )

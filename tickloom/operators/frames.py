@@ -34,6 +34,17 @@ def record(**fields: object) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
 
 
+def derive_once(rows: DataFrame, /, *steps: Mapping[str, str]) -> DataFrame:
+    """Add costly columns, such as searches through arrays, so that each is evaluated once per row.
+
+    Spark copies a projected expression into every filter or lambda that it can reach. The output of
+    a generator is never copied.
+    """
+    for step in filter(None, steps):
+        rows = rows.selectExpr("*", f"inline(array({record(**step)}))")
+    return rows
+
+
 def fan_out(rows: DataFrame, kept: Sequence[str], variants: Iterable[Mapping[str, object]]) -> DataFrame:
     """One row per input row and variant, each variant giving expressions for the same new columns."""
     return rows.selectExpr(*kept, f"inline(array({', '.join(record(**variant) for variant in variants)}))")
@@ -56,6 +67,12 @@ def union_sources(frames: Mapping[str, DataFrame], label: str = "source") -> Dat
     return union_all(derive(rows, {label: literal(name)}) for name, rows in frames.items())
 
 
+def count_each(**frames: DataFrame) -> DataFrame:
+    """One row with the number of rows of each named frame."""
+    stacked = union_sources({name: rows.select() for name, rows in frames.items()})
+    return summarize(stacked, **{name: f"count_if(source = '{name}')" for name in frames})
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` at full width, ahead of work that is heavy for the bytes it reads."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

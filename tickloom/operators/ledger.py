@@ -1,0 +1,139 @@
+"""Analytics of finished trades and of held positions."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tickloom.functions import clock, metrics
+from tickloom.functions.numeric import literal
+from tickloom.functions.running import equity, last_known_before, previous, running_sum, streak
+from tickloom.functions.signals import SIGN
+from tickloom.operators.frames import derive, expand_grid, fan_out, project, summarize
+from tickloom.operators.series import Series, accumulate, by_second
+from tickloom.runtime import materialize
+
+BY_EXIT = by_second(["account_id"], "exit_ts", "trade_id")
+TRADING_DAYS_PER_YEAR = 252
+_NOISE = 1e-9
+
+
+def gross_pnl(exit_price: str = "exit_price") -> str:
+    """A trade's result in money before costs."""
+    return f"{SIGN} * (qty * ({exit_price} - entry_price))"
+
+
+def net_of_costs(trades: DataFrame, costs_bps: Sequence[float]) -> DataFrame:
+    """One row per closed trade and round-trip cost, with its ``net`` result in money."""
+    priced = expand_grid(trades.where("exit_price IS NOT NULL"), cost_bps=costs_bps)
+    return derive(priced, {"net": f"{gross_pnl()} - qty * entry_price * cost_bps / 10000"}, net=f"IF(abs(net) < {_NOISE}, 0, net)")
+
+
+def summarize_trades(trades: DataFrame, keys: Sequence[str], day: str, is_long: str, net: str = "net") -> DataFrame:
+    """The usual trade figures per key, with the days traded and the months that ended in profit."""
+    days = summarize(derive(trades, day=day), [*keys, "day"], net=f"sum({net})")
+    months = summarize(derive(days, month="trunc(day, 'month')"), [*keys, "month"], days="count(*)", net="sum(net)")
+    calendar = summarize(months, keys, days_traded="sum(days)", months="count(*)", months_in_profit=f"count_if(net > {_NOISE})")
+    return summarize(trades, keys, **metrics.trade_figures(net, is_long)).join(calendar, list(keys))
+
+
+def breakdown(
+    rows: DataFrame, keys: Sequence[str], dimensions: Mapping[str, str], names: tuple[str, str], /, **aggregates: str
+) -> DataFrame:
+    """The same aggregates along several dimensions in one pass, like grouping sets but as long rows.
+
+    ``names`` are the two result columns that hold a dimension's name and its value.
+    """
+    variants = (dict(zip(names, (literal(dimension), value))) for dimension, value in dimensions.items())
+    return summarize(fan_out(rows, ["*"], variants), [*keys, *names], **aggregates)
+
+
+def with_equity(trades: DataFrame, net: str, series: Series) -> DataFrame:
+    """Add running ``equity``, its ``peak`` from 0, ``drawdown``, ``max_drawdown`` and ``losing_streak``."""
+    curve = accumulate(trades, series, _curve=equity(net), losing_streak=streak(f"{net} < 0"))
+    return project(
+        curve,
+        *(*trades.columns, "_curve.equity", "_curve.peak"),
+        drawdown="_curve.peak - _curve.equity",
+        max_drawdown="_curve.max_drawdown",
+        losing_streak="losing_streak",
+    )
+
+
+@dataclass(frozen=True)
+class RiskLimits:
+    """An account's risk per trade, its loss limits and its goal, all in percent of the account."""
+
+    risk_pct: float = 0.5
+    daily_loss_pct: float = 1.5
+    total_loss_pct: float = 5.0
+    goal_pct: float = 10.0
+
+
+def audit_risk(trades: DataFrame, limits: RiskLimits = RiskLimits(), series: Series = BY_EXIT) -> DataFrame:
+    """Per account, the first limit that its trades met and the largest risk per trade that meets no loss limit.
+
+    ``trades`` has ``r``, each result as a multiple of the amount risked.
+    """
+    dated = derive(trades, day=clock.local_date(series.order[0]))
+    daily = materialize(accumulate(dated, series.per(*series.keys, "day"), day_r=running_sum("r")))
+    judged = derive(
+        accumulate(daily, series, curve=equity("r")),
+        {"total_r": "round(curve.equity, 9)", "day_r": "round(day_r, 9)"},
+        outcome=f"CASE WHEN total_r <= {-limits.total_loss_pct / limits.risk_pct} THEN 'total_loss'"
+        f" WHEN day_r <= {-limits.daily_loss_pct / limits.risk_pct} THEN 'daily_loss'"
+        f" WHEN total_r >= {limits.goal_pct / limits.risk_pct} THEN 'goal' END",
+    )
+    order = ", ".join(series.order)
+    audits = summarize(
+        judged,
+        series.keys,
+        trades="count(*)",
+        total_r=f"max_by(total_r, struct({order}))",
+        worst_day_r="least(min(day_r), 0)",
+        max_drawdown_r="round(max(curve.max_drawdown), 9)",
+        decisive=f"min(IF(outcome IS NULL, NULL, struct({order}, outcome)))",
+    )
+    return derive(
+        audits,
+        safe_risk_pct=f"least(coalesce(try_divide({limits.total_loss_pct}, max_drawdown_r), 99),"
+        f" coalesce(try_divide({limits.daily_loss_pct}, abs(worst_day_r)), 99))",
+        outcome="coalesce(decisive.outcome, 'running')",
+        outcome_trade_id=f"decisive.{series.order[-1]}",
+    ).drop("decisive")
+
+
+def long_flat_returns(forecasts: DataFrame, threshold_pct: float = 0.05, switch_cost: float = 0.001) -> DataFrame:
+    """Per symbol, the result of holding it only while forecasts point up, against holding it throughout.
+
+    ``forecasts`` has ``made_at``, ``last_price``, ``predicted_pct`` and ``mark``, the later price at
+    which a holding is valued. The position is the last decisive forecast, so no cash is simulated:
+    each row's growth follows from it and the row before.
+    """
+    series = Series(["symbol"], ["made_at"], "unix_seconds(made_at) / 60")
+    wish = f"CASE WHEN predicted_pct > {threshold_pct} THEN true WHEN predicted_pct < {-threshold_pct} THEN false END"
+    steps = derive(
+        accumulate(
+            derive(forecasts, wish=wish),
+            series,
+            was_invested=last_known_before("wish"),
+            mark_before=previous("mark"),
+        ),
+        {"invested": "coalesce(wish, was_invested, false)", "was_invested": "coalesce(was_invested, false)"},
+        {"switched": "invested != was_invested"},
+        growth=f"IF(switched, {literal(1 - switch_cost)}, 1)"
+        " * (IF(invested, mark, last_price) / IF(was_invested, mark_before, last_price))",
+    )
+    change = "IF(mark_before IS NULL, NULL, growth - 1)"
+    return summarize(
+        steps,
+        ["symbol"],
+        n="count(*)",
+        switches="count_if(switched)",
+        total_return_pct="100 * expm1(sum(ln(growth)))",
+        buy_hold_pct="100 * (max_by(last_price, made_at) / min_by(last_price, made_at) - 1)",
+        sharpe=f"IF({metrics.varies(change)},"
+        f" try_divide(avg({change}), stddev_samp({change})) * sqrt({TRADING_DAYS_PER_YEAR}), NULL)",
+    )

@@ -24,8 +24,9 @@ def _leave_block(free_from: int | None, routes: dict) -> int | None:
 def select_non_overlapping(events: DataFrame, keys: Sequence[str], start: str, free_from: str, reach: int) -> DataFrame:
     """Walk each key's events in order and keep those that start once the last kept one is over.
 
-    ``start`` is an event's bar position, unique within a key. ``free_from`` is the first position at
-    which another may start: at most ``reach`` bars later, or null for an event that never ends.
+    ``start`` is an event's bar position; of events that share one, the shortest comes first.
+    ``free_from`` is the first position at which another may start: 1 to ``reach`` bars later, or
+    null for an event that never ends.
 
     The walk is sequential by nature, yet runs in parallel. A block of bars can only be entered at
     one of its first few events, so every block works out where each of these routes leaves it. A

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickloom.functions import clock
-from tickloom.functions.numeric import first_step, literal
+from tickloom.functions.numeric import literal
+from tickloom.functions.paths import first_step
 from tickloom.operators.frames import derive, fan_out, project, record, spread, summarize
 from tickloom.operators.levels import with_distances
 

@@ -51,6 +51,14 @@ def not_yet_logged(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame
     return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
 
+def append_numbered(rows: DataFrame, path: str) -> None:
+    """Append rows under ``row_id`` values that are higher than all the log holds."""
+    spark = rows.sparkSession
+    stored = spark.read.schema("row_id bigint").parquet(path) if log_exists(spark, path) else None
+    highest = stored.selectExpr("coalesce(max(row_id), 0)").first()[0] if stored is not None else 0
+    append_log(derive(rows, row_id=f"{highest + 1} + monotonically_increasing_id()"), path)
+
+
 def append_by_month(rows: DataFrame, path: str, keys: Sequence[str], ts: str = "ts") -> None:
     """Append new keys to a table divided by the UTC ``month`` of ``ts``, for :func:`scan_log`."""
     append_new(derive(rows, month=clock.utc_month(ts)), path, keys, ["month"])

@@ -1,0 +1,280 @@
+"""Results that are kept up to date one micro-batch at a time, whatever the order of arrival.
+
+Each view's ``absorb`` recomputes only what a batch can have changed, with the batch operators, so a
+large catch-up batch is as parallel as a batch job. The first batch has no past to read.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions import clock, flow, indicators
+from tickloom.functions.running import previous, running_sum, smoothed, span_alpha
+from tickloom.functions.windows import Formulas
+from tickloom.operators import cleaning, forecasts, zones
+from tickloom.operators.frames import derive, fan_out, project, summarize, union_all
+from tickloom.operators.resampling import CANDLE
+from tickloom.operators.series import with_formulas
+from tickloom.runtime import materialize, run_all
+from tickloom.sources.tables import LOG_HORIZONS
+from tickloom.streaming.tables import StreamTable, earliest_per_symbol, in_months_of
+
+_MINUTE = ["symbol", "ts"]
+_FORECAST = ["symbol", "made_at"]
+
+
+def _table(folder: str, name: str, keys: str, doubles: str = "", others: str = "") -> StreamTable:
+    """A table keyed by symbol and the typed ``keys``, the first of which is its instant."""
+    columns = ["symbol string", keys, *(f"{column} double" for column in doubles.split()), others]
+    names = [column.split()[0] for column in keys.split(",")]
+    return StreamTable(f"{folder}/{name}", ", ".join(filter(None, columns)), ["symbol", *names], names[0])
+
+
+def _around(table: StreamTable, arrivals: DataFrame, batch: int, unit_minutes: int, reach: int = 0) -> DataFrame:
+    """The arrivals with the stored rows of their time units, and of ``reach`` units on either side."""
+    if batch == 0:
+        return arrivals
+    unit = clock.floor_time("ts", unit_minutes)
+    touched = arrivals.selectExpr("symbol", f"{unit} AS unit").distinct().selectExpr("*", f"explode(sequence({-reach}, {reach})) AS offset")
+    wanted = project(touched, "symbol", unit=clock.plus_minutes("unit", f"offset * {unit_minutes}"))
+    stored = derive(table.read(arrivals.sparkSession, batch, in_months_of(wanted, "unit")), unit=unit)
+    return arrivals.unionByName(stored.join(wanted, ["symbol", "unit"], "left_semi").drop("unit"))
+
+
+def _newer_than_stored(table: StreamTable, arrivals: DataFrame, batch: int) -> DataFrame:
+    """The latest arrival per key, unless the table holds a higher ``row_id`` for it."""
+    latest = cleaning.keep_latest(arrivals, table.keys, "row_id")
+    if batch > 0:
+        stored = table.read(arrivals.sparkSession, batch, in_months_of(arrivals, table.ts))
+        known = project(stored, *table.keys, stored_id="row_id")
+        latest = latest.join(known, list(table.keys), "left").where("stored_id IS NULL OR row_id > stored_id").drop("stored_id")
+    return materialize(latest)
+
+
+class BarView:
+    """Longer bars from the perpetual venue's minutes. A batch rebuilds the buckets that it touches."""
+
+    def __init__(self, folder: str, minutes: int = 5):
+        self.minutes = minutes
+        self.history = _table(folder, "minutes", "ts timestamp", "open high low close volume delta")
+        self.results = _table(folder, "bars", "bucket_start timestamp", "open high low close volume delta", "minutes int")
+
+    def absorb(self, rows: DataFrame, batch: int) -> None:
+        arrivals = materialize(cleaning.valid_venue_bars(rows).select(*_MINUTE, *cleaning.PRICES, "volume", "delta"))
+        minutes = _around(self.history, arrivals, batch, self.minutes).dropDuplicates(_MINUTE)
+        bucketed = derive(minutes, bucket_start=clock.floor_time("ts", self.minutes))
+        bars = summarize(bucketed, self.results.keys, **CANDLE, delta="sum(delta)", minutes="int(count(*))")
+        run_all(rows.sparkSession, lambda: self.history.write(arrivals, batch), lambda: self.results.write(bars, batch))
+
+
+class VolatilityView:
+    """Realised volatility in sliding windows. A batch rebuilds the windows whose returns it changes."""
+
+    def __init__(self, folder: str, window_minutes: int = 60, slide_minutes: int = 15):
+        self.window_minutes, self.slide_minutes = window_minutes, slide_minutes
+        self.history = _table(folder, "closes", "ts timestamp", "close", "row_id bigint")
+        self.results = _table(folder, "windows", "window_start timestamp", others="n int, realized_vol double, vol_regime string")
+
+    def _by_window(self, rows: DataFrame) -> DataFrame:
+        window = F.window("ts", f"{self.window_minutes} minutes", f"{self.slide_minutes} minutes")
+        return rows.withColumn("window_start", window.start)
+
+    def absorb(self, rows: DataFrame, batch: int) -> None:
+        arrivals = _newer_than_stored(self.history, rows, batch)
+        roles = [{"ts": "ts", "ends_return": "true"}, {"ts": clock.plus_minutes("ts", 1), "ends_return": "false"}]
+        closes = fan_out(_around(self.history, arrivals, batch, self.window_minutes, reach=1), ["symbol", "close", "row_id"], roles)
+        now, before = (f"max_by(close, IF({role}, row_id, NULL))" for role in ("ends_return", "NOT ends_return"))
+        returns = summarize(closes, _MINUTE, change=f"{now} / {before} - 1").dropna()
+        windows = summarize(
+            self._by_window(returns),
+            self.results.keys,
+            n="int(count(*))",
+            realized_vol=f"stddev_pop(change) * sqrt({indicators.BARS_PER_DAY})",
+        ).where("n >= 2")
+        if batch > 0:
+            windows = windows.join(self._by_window(fan_out(arrivals, ["symbol"], roles)), self.results.keys, "left_semi")
+        windows = derive(windows, vol_regime=indicators.volatility_regime("realized_vol"))
+        run_all(rows.sparkSession, lambda: self.history.write(arrivals, batch), lambda: self.results.write(windows, batch))
+
+
+class SessionView:
+    """Totals per session of range bars. New bars are added to the sessions that they extend or join."""
+
+    _TOTALS = {
+        "session_start": "min(session_start)",
+        "session_end": "max(session_end)",
+        "high": "max(high)",
+        "low": "min(low)",
+        **{name: f"sum({name})" for name in ("bars", "volume", "delta", "turnover")},
+    }
+
+    def __init__(self, folder: str, gap_minutes: int = 45):
+        self.gap_minutes = gap_minutes
+        self.history = _table(folder, "seen_bars", "ts timestamp, bar_no bigint")
+        self.results = _table(folder, "sessions", "session_start timestamp", "high low volume delta turnover", "session_end timestamp, bars bigint")
+
+    def absorb(self, rows: DataFrame, batch: int) -> None:
+        spark = rows.sparkSession
+        arrivals = cleaning.valid_range_bars(rows).select(*self.history.keys, "high", "low", "close", "volume", "delta")
+        if batch > 0:
+            arrivals = arrivals.join(self.history.read(spark, batch, in_months_of(arrivals, "ts")), self.history.keys, "left_anti")
+        arrivals = materialize(arrivals)
+        # No pause fits inside a slot as long as the gap, so slots are totalled first and a symbol's
+        # window below holds a few rows per day, however many bars there are.
+        slotted = derive(
+            arrivals,
+            slot=clock.floor_time("ts", self.gap_minutes),
+            session_start="ts",
+            session_end="ts",
+            bars="1L",
+            turnover=f"{indicators.TYPICAL_PRICE} * volume",
+        )
+        pieces, touched = summarize(slotted, ["symbol", "slot"], **self._TOTALS).drop("slot"), None
+        if batch > 0:
+            stored = self.results.read(spark, batch).join(earliest_per_symbol(arrivals), "symbol")
+            touched = materialize(stored.where(f"{clock.plus_minutes('session_end', self.gap_minutes)} >= since").drop("since"))
+            pieces = pieces.unionByName(touched)
+        order = "PARTITION BY symbol ORDER BY session_start"
+        end_so_far = f"max(session_end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        numbered = derive(
+            pieces,
+            {"opens": f"IF(session_start <= {clock.plus_minutes(end_so_far, self.gap_minutes)}, 0, 1)"},
+            session=f"sum(opens) OVER ({order})",
+        )
+        sessions = summarize(numbered, ["symbol", "session"], **self._TOTALS).drop("session")
+        run_all(spark, lambda: self.history.write(arrivals, batch), lambda: self.results.write(sessions, batch, touched))
+
+
+class IndicatorView:
+    """MACD, RSI, true range and on-balance volume per bar of the perpetual venue.
+
+    Every stored row keeps its averages and running volume. A batch resumes from the row a short
+    window before its earliest bar, so bars in order cost nothing more, and a late one redoes what follows.
+    """
+
+    _SPANS = (12, 26, 9)
+    _WINDOW = 14
+
+    def __init__(self, folder: str):
+        state = "high low close volume " + " ".join(f"ema_{span}" for span in self._SPANS)
+        self.results = _table(folder, "indicators", "ts timestamp", f"macd macd_signal rsi_14 atr_14 obv {state}")
+
+    def _formulas(self) -> Formulas:
+        def resumed(name: str, start: str, step: str) -> str:
+            return f"IF(seq = 0, coalesce(stored.{name}, {start}), {step})"
+
+        running = {f"ema_{n}": smoothed(resumed(f"ema_{n}", "close", "close"), span_alpha(n)) for n in self._SPANS}
+        running["obv"] = running_sum(resumed("obv", "0", "sign(close - _close_before) * volume"))
+        carried = Formulas([indicators.macd_lines(*self._SPANS)], carried=[{"_close_before": previous("close")}, running])
+        return carried + indicators.rsi([self._WINDOW]) + indicators.atr([self._WINDOW])
+
+    def absorb(self, rows: DataFrame, batch: int) -> None:
+        bar = [*_MINUTE, "high", "low", "close", "volume"]
+        state = f"struct(obv, {', '.join(f'ema_{span}' for span in self._SPANS)})"
+        arrivals = cleaning.valid_venue_bars(rows).select(*bar)
+        stored = self.results.read(rows.sparkSession, 0)
+        if batch > 0:
+            known = self.results.read(rows.sparkSession, batch, in_months_of(arrivals, "ts"))
+            arrivals = materialize(arrivals.join(known, _MINUTE, "left_anti"))
+            starts = earliest_per_symbol(arrivals)
+            stored = self.results.since(starts, batch, self._WINDOW + 1)
+        updated = with_formulas(materialize(union_all([arrivals, project(stored, *bar, stored=state)])), self._formulas())
+        self.results.write(updated.join(starts, "symbol").where("ts >= since") if batch > 0 else updated, batch)
+
+
+class ZoneView:
+    """The events in the life of heavy-volume zones.
+
+    A batch replays from its earliest bar, starting with the zone that was alive then, and withdraws
+    the events that no longer happen.
+    """
+
+    def __init__(self, folder: str, rules: zones.ZoneRules = zones.ZoneRules()):
+        self.rules = rules
+        self.history = _table(folder, "minutes", "ts timestamp", "high low close volume")
+        self.results = _table(
+            folder, "events", "zone_ts timestamp, event string", others="event_ts timestamp, zone_low double, zone_high double, direction int"
+        )
+
+    def _events(self, bars: DataFrame) -> DataFrame:
+        stages = [
+            {"event": "'formed'", "event_ts": "zone_ts", "direction": "int(NULL)"},
+            {"event": "'proven'", "event_ts": "proof_ts", "direction": "direction"},
+            {"event": "IF(status = 'missed', 'expired', status)", "event_ts": "end_ts", "direction": "direction"},
+        ]
+        followed = zones.follow_zones(materialize(bars), "heavy", rules=self.rules)
+        return fan_out(followed, ["symbol", "zone_ts", "zone_low", "zone_high"], stages).where("event_ts IS NOT NULL")
+
+    def absorb(self, rows: DataFrame, batch: int) -> None:
+        spark, heavy = rows.sparkSession, flow.heavy_volume()
+        arrivals = materialize(cleaning.valid_venue_bars(rows).select(*_MINUTE, "high", "low", "close", "volume"))
+        if batch == 0:
+            events, outdated = self._events(with_formulas(arrivals, heavy)), None
+        else:
+            starts = earliest_per_symbol(arrivals)
+            stored = materialize(self.results.read(spark, batch).join(starts, "symbol"))
+            past = summarize(stored.where("event_ts < since"), ["symbol", "zone_ts"], ended="any(event NOT IN ('formed', 'proven'))")
+            alive = project(past.where("NOT ended"), "symbol", alive_ts="zone_ts")
+            context = self.history.since(starts, batch, max(self.rules.lifetime_bars + 1, heavy.lookback))
+            bars = with_formulas(materialize(arrivals.unionByName(context).dropDuplicates(_MINUTE)), heavy)
+            bars = derive(bars.join(starts.join(alive, "symbol", "left"), "symbol"), heavy="IF(ts < since, ts <=> alive_ts, heavy)")
+            events = self._events(bars).join(starts, "symbol").where("event_ts >= since").drop("since")
+            outdated = stored.where("event_ts >= since").drop("since")
+        run_all(spark, lambda: self.history.write(arrivals, batch), lambda: self.results.write(events, batch, outdated))
+
+
+class ActualsView:
+    """The outcome and errors of each forecast whose longest horizon has passed.
+
+    It absorbs the union of forecast and bar rows, told apart by ``is_bar``. A forecast is scored again
+    when it is rewritten, or when a bar arrives after the last one that was settled for it.
+    """
+
+    def __init__(self, folder: str):
+        predictions = " ".join(f"pred_{h}m" for h in LOG_HORIZONS)
+        self.closes = _table(folder, "closes", "ts timestamp", "close", "row_id bigint")
+        self.forecasts = _table(folder, "forecasts", "made_at timestamp", f"last_price {predictions}", "base_ts timestamp, row_id bigint")
+        self.actuals = _table(folder, "actuals", "made_at timestamp, horizon int", others="actual_ts timestamp, actual double")
+        self.errors = _table(folder, "errors", "made_at timestamp, horizon int", "abs_error", "direction_correct boolean")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The outcomes with their errors."""
+        return self.actuals.read(spark).join(self.errors.read(spark), self.errors.keys)
+
+    def _affected(self, made: DataFrame, closes: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The forecasts that these arrivals may change, and all the closes needed to score them."""
+        starts = earliest_per_symbol(closes)
+        before = self.closes.since(starts, batch, 1).join(starts, "symbol").where("ts < since")
+        settled = starts.join(project(before, "symbol", settled_ts="ts"), "symbol", "left")
+        stored = self.forecasts.read(made.sparkSession, batch).join(made, _FORECAST, "left_anti").join(settled, "symbol")
+        reopened = stored.where(f"settled_ts IS NULL OR {clock.plus_minutes('base_ts', max(LOG_HORIZONS))} > settled_ts")
+        affected = materialize(made.unionByName(reopened.drop("since", "settled_ts")))
+        needed = self.closes.since(earliest_per_symbol(affected.dropna(subset=["base_ts"]), "base_ts"), batch, 1)
+        return affected, materialize(cleaning.keep_latest(closes.unionByName(needed), _MINUTE, "row_id"))
+
+    def absorb(self, rows: DataFrame, batch: int) -> None:
+        spark = rows.sparkSession
+        logged = ["row_id", "last_price", *(f"pred_{h}m" for h in LOG_HORIZONS)]
+        made = project(rows.where("NOT is_bar"), *_FORECAST, *logged, base_ts=clock.parse_local("last_price_time"))
+        made, closes = run_all(
+            spark,
+            lambda: _newer_than_stored(self.forecasts, made, batch),
+            lambda: _newer_than_stored(self.closes, rows.where("is_bar").select(*_MINUTE, "close", "row_id"), batch),
+        )
+        affected, prices = self._affected(made, closes, batch) if batch > 0 else (made, closes)
+        newest = summarize(prices, ["symbol"], newest_ts="max(ts)")
+        due = affected.join(newest, "symbol").where(f"newest_ts >= {clock.plus_minutes('base_ts', max(LOG_HORIZONS))}")
+        scored = materialize(forecasts.match_actuals(due, prices, LOG_HORIZONS))
+
+        def publish(table: StreamTable) -> None:
+            stored = table.read(spark, batch, in_months_of(made, "made_at")) if batch > 0 else None
+            table.write(scored, batch, stored.join(made, _FORECAST, "left_semi") if batch > 0 else None)
+
+        run_all(
+            spark,
+            lambda: self.forecasts.write(made, batch),
+            lambda: self.closes.write(closes, batch),
+            lambda: publish(self.actuals),
+            lambda: publish(self.errors),
+        )
