@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tickloom.operators.frames import derive, project, summarize
@@ -55,6 +56,7 @@ def steps_to_touch(chunks: DataFrame, kept: Sequence[str], touches: Mapping[str,
         **levels,
     )
     schema = StructType([inputs.schema[name] for name in kept] + [StructField(name, IntegerType()) for name in touches])
+    arrow_schema = to_arrow_schema(schema)
     searches = [(name, touch.horizon, touch.upward) for name, touch in touches.items()]
     kept = list(kept)
 
@@ -65,7 +67,7 @@ def steps_to_touch(chunks: DataFrame, kept: Sequence[str], touches: Mapping[str,
             sign, prices = (1, chunk["_high"]) if upward else (-1, chunk["_low"])
             steps = _steps_to_reach(sign * prices.to_numpy(), sign * chunk[f"_level_{name}"].to_numpy(), horizon)
             result = result.append_column(name, pa.array(steps.astype(np.int32), mask=steps > horizon))
-        return result.filter(chunk["own"])
+        return result.filter(chunk["own"]).cast(arrow_schema)
 
     return inputs.groupBy("chunk", "symbol").applyInArrow(search, schema)
 

@@ -1,0 +1,5 @@
+"""Complete jobs. Each takes a session and the folder of the input tables, and returns a DataFrame.
+
+Jobs that also store tables, models or reports take an ``out_dir``; without one they use a new folder
+under ``spark.checkpoint.dir``.
+"""
