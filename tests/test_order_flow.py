@@ -73,7 +73,7 @@ def walk_zones(bars, triggers, directed=False):
 
 
 def volume_zones(bars, folder):
-    return walk_zones(bars, heavy(bars))
+    return [zone for zone in walk_zones(bars, heavy(bars)) if zone["status"] != "ignored"]
 
 
 def multi_venue_zones(bars, folder):

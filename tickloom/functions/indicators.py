@@ -224,7 +224,7 @@ def _strength_index(up: str, down: str, epsilon: float) -> str:
 def rsi(periods: Sequence[int], epsilon: float = EPSILON) -> Formulas:
     """The relative strength index on plain means of gains and losses; the first bar's change is 0."""
     gain, loss = "greatest(_change, 0)", "greatest(-_change, 0)"
-    indexes = {f"rsi_{n}": _strength_index(rolling_mean(gain, n), rolling_mean(loss, n), epsilon) for n in periods}
+    indexes = {f"rsi_{n}": _strength_index(rolling_sum(gain, n), rolling_sum(loss, n), n * epsilon) for n in periods}
     return Formulas([_PER_BAR, indexes], max(periods))
 
 

@@ -145,10 +145,10 @@ def barrier_returns(
     A bar that reaches both counts as the lower. Without a touch the trade ends at the last close
     within ``hold`` bars that has the bar's value of the ``session`` expression.
     """
-    session_end = f"IF({lead('_session')} <=> _session, NULL, {record(seq='seq', close='close')})"
+    session_end = f"IF({lead('_session')} <=> _session, NULL, struct(seq, close))"
     ahead = Formulas(
         [
-            {"_session": session},
+            {"_session": f"struct({session})"},
             {"_session_end": next_value(session_end), "_close_at_hold": lead("close", hold)},
             {
                 "bars_ahead": f"int(least({hold}, _session_end.seq - seq))",
