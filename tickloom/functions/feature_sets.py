@@ -65,7 +65,12 @@ VOLATILITY = FeatureSet(
 )
 
 OSCILLATORS = FeatureSet(
-    ind.rsi((14, 20, 60)) + ind.stochastic((14, 60)) + ind.mfi((14, 60)) + ind.williams_r((14, 60)) + ind.cci((20, 60)),
+    ind.rsi((14, 20, 60))
+    + ind.stochastic([14])
+    + ind.stochastic([60], smoothing=1)
+    + ind.mfi((14, 60))
+    + ind.williams_r((14, 60))
+    + ind.cci((20, 60)),
     [
         *("rsi_14", "rsi_20", "rsi_60", "stoch_k_14", "stoch_k_60", "stoch_d_14"),
         *("mfi_14", "mfi_60", "williams_r_14", "williams_r_60", "cci_20", "cci_60"),

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from tickloom.functions.indicators import each, lagged
 from tickloom.functions.numeric import EPSILON, literal, total
 from tickloom.functions.running import smoothed, span_alpha
-from tickloom.functions.windows import Formulas, lag, rolling, rolling_mean, rolling_sum, trailing
+from tickloom.functions.windows import Formulas, Rolling, lag
 
 SIZE_COHORTS = {"retail": range(2, 4), "mid": range(4, 10), "whale": range(10, 12)}
 """The trade-size buckets that make up each cohort of traders."""
@@ -23,15 +23,15 @@ def delta_measures(periods: Sequence[int] = (5, 15, 60), lags: Sequence[int] = (
         "max_delta_rel": "try_divide(max_delta, volume)",
         "min_delta_rel": "try_divide(min_delta, volume)",
     }
-    sums = each(
+    totals = {"_net": "ask - bid", "_gross": "ask + bid", "delta_sum": "delta", "_volume": "volume"}
+    sums = {f"{name}_{n}": Rolling("sum", value, n) for n in periods for name, value in totals.items()}
+    ratios = each(
         periods,
         lambda n: {
-            f"imbalance_{n}": f"try_divide({rolling_sum('ask - bid', n)}, {rolling_sum('ask + bid', n)})",
-            f"delta_sum_{n}": rolling_sum("delta", n),
-            f"_volume_{n}": rolling_sum("volume", n),
+            f"imbalance_{n}": f"try_divide(_net_{n}, _gross_{n})",
+            f"delta_ratio_{n}": f"try_divide(delta_sum_{n}, _volume_{n})",
         },
     )
-    ratios = {f"delta_ratio_{n}": f"try_divide(delta_sum_{n}, _volume_{n})" for n in periods}
     return Formulas([per_bar, sums, ratios], max(periods)) + lagged("delta", lags) + lagged("session_delta", [15])
 
 
@@ -45,82 +45,73 @@ def size_cohorts(cohorts: Mapping[str, Sequence[int]] = SIZE_COHORTS) -> Formula
     return Formulas([shares, {f"{largest}_vs_{smallest}": f"{largest}_ratio - {smallest}_ratio"}])
 
 
+def _with_mean(name: str, value: str, bars: int) -> Formulas:
+    """The intermediates ``_<name>`` and ``_<name>_mean``."""
+    return Formulas([{f"_{name}": value}, {f"_{name}_mean": Rolling("mean", f"_{name}", bars)}], bars)
+
+
+def _against_mean(name: str) -> str:
+    return f"_{name} / (_{name}_mean + {EPSILON})"
+
+
 def trade_size(bars: int = 60) -> Formulas:
     """Delta as a share of volume, and the mean trade size against its recent mean."""
-    return Formulas(
-        [
-            {"delta_ratio": f"delta / (volume + {EPSILON})", "_size": f"volume / (trade_count + {EPSILON})"},
-            {"trade_size_ratio": f"_size / ({rolling('avg', '_size', bars, holes=True)} + {EPSILON})"},
-        ],
-        bars,
+    return _with_mean("size", f"volume / (trade_count + {EPSILON})", bars).then(
+        {"delta_ratio": f"delta / (volume + {EPSILON})", "trade_size_ratio": _against_mean("size")}
     )
 
 
-def _against_mean(value: str, bars: int) -> str:
-    return f"{value} / ({rolling_mean(value, bars, holes=True)} + {EPSILON})"
-
-
 def liquidations(bars: int = 240) -> Formulas:
     """Forced closes: their size against the recent mean and against volume, and their net side."""
-    shares = {"liq_imbalance": f"net_liq / (liq_total + {EPSILON})", "liq_vs_volume": f"liq_total / (volume + {EPSILON})"}
-    return Formulas([shares, {"liq_intensity": _against_mean("liq_total", bars)}], bars)
+    return _with_mean("liquidated", "liq_total", bars).then(
+        {
+            "liq_intensity": _against_mean("liquidated"),
+            "liq_imbalance": f"net_liq / (liq_total + {EPSILON})",
+            "liq_vs_volume": f"liq_total / (volume + {EPSILON})",
+        }
+    )
 
 
 def open_interest(bars: int = 240, lags: Sequence[int] = (1, 15)) -> Formulas:
     """Relative changes of open interest and its distance from the recent mean; 0 means unknown."""
-    changes = {f"oi_change_{n}": f"_interest / {lag('_interest', n)} - 1" for n in lags}
-    distance = f"try_divide(_interest, {rolling_mean('_interest', bars, holes=True)}) - 1"
-    return Formulas([{"_interest": "nullif(oi_close, 0)"}, changes | {"oi_vs_sma": distance}], max(bars, *lags))
+    known = "nullif(oi_close, 0)"
+    changes = Formulas([{f"oi_change_{n}": f"{known} / {lag(known, n)} - 1" for n in lags}], max(lags))
+    return changes + _with_mean("interest", known, bars).then({"oi_vs_sma": "try_divide(_interest, _interest_mean) - 1"})
 
 
 def book_depth(bars: int = 240) -> Formulas:
     """Which side of the book is deeper, and total depth against its recent mean; 0 means unknown."""
-    return Formulas(
-        [
-            {"_depth": "nullif(bid_depth_1pct + ask_depth_1pct, 0)"},
-            {
-                "depth_imbalance": "(bid_depth_1pct - ask_depth_1pct) / _depth",
-                "depth_vs_sma": _against_mean("_depth", bars),
-            },
-        ],
-        bars,
+    return _with_mean("depth", "nullif(bid_depth_1pct + ask_depth_1pct, 0)", bars).then(
+        {"depth_imbalance": "(bid_depth_1pct - ask_depth_1pct) / _depth", "depth_vs_sma": _against_mean("depth")}
     )
 
 
 def funding(bars: int = 480) -> Formulas:
     """The z-score of the funding rate, 0 while it is constant, and the close's gap to the mark price."""
-    return Formulas(
-        [
-            {"mark_dislocation_bps": "try_divide(10000 * (close - mark_price), close)"},
-            {
-                "_funding_mean": trailing("avg(funding_rate)", bars),
-                "_funding_sd": rolling("stddev_samp", "funding_rate", bars, holes=True),
-            },
-            {"funding_z": f"IF(_funding_sd = 0, 0, (funding_rate - _funding_mean) / (_funding_sd + {EPSILON}))"},
-        ],
-        bars,
+    deviation = Formulas([{}, {"_funding_sd": Rolling("sd", "_funding", bars)}])
+    return (_with_mean("funding", "funding_rate", bars) + deviation).then(
+        {
+            "funding_z": f"IF(_funding_sd = 0, 0, (_funding - _funding_mean) / (_funding_sd + {EPSILON}))",
+            "mark_dislocation_bps": "try_divide(10000 * (close - mark_price), close)",
+        }
     )
 
 
 def tape_speed(bars: int = 240) -> Formulas:
     """Trades per second against the recent mean, and the minute's extremes against its own mean."""
-    return Formulas(
-        [
-            {"_speed": "nullif(tps_avg, 0)"},
-            {
-                "tps_avg_ratio": _against_mean("_speed", bars),
-                "tps_burst": "tps_max / _speed",
-                "tps_range": "(tps_max - tps_min) / _speed",
-                "tps_inst_ratio": "tps_inst / _speed",
-            },
-        ],
-        bars,
+    return _with_mean("speed", "nullif(tps_avg, 0)", bars).then(
+        {
+            "tps_avg_ratio": _against_mean("speed"),
+            "tps_burst": "tps_max / _speed",
+            "tps_range": "(tps_max - tps_min) / _speed",
+            "tps_inst_ratio": "tps_inst / _speed",
+        }
     )
 
 
 def heavy_volume(bars: int = 60, multiple: float = 4.0) -> Formulas:
     """``heavy``: whether volume exceeds a multiple of the mean of the full window ending with the bar."""
-    return Formulas([{"heavy": f"coalesce(volume > {multiple} * {rolling_mean('volume', bars)}, false)"}], bars)
+    return _with_mean("bar_volume", "volume", bars).then({"heavy": f"coalesce(volume > {multiple} * _bar_volume_mean, false)"})
 
 
 def delta_spike(name: str, delta: str, multiple: float, span: int = 60) -> Formulas:
@@ -147,5 +138,6 @@ def delta_bubble(name: str, delta: str, multiple: float, span: int = 60, swing_b
     The spike itself is in ``<name>_spike``.
     """
     spike = f"{name}_spike"
-    fresh = f"IF({spike} > 0, high >= {trailing('max(high)', swing_bars)}, low <= {trailing('min(low)', swing_bars)})"
-    return delta_spike(spike, delta, multiple, span).then({name: f"IF({fresh}, {spike}, 0)"}, lookback=swing_bars)
+    swing = {"_swing_high": Rolling("max", "high", swing_bars), "_swing_low": Rolling("min", "low", swing_bars)}
+    marks = delta_spike(spike, delta, multiple, span) + Formulas([{}, swing], swing_bars)
+    return marks.then({name: f"IF(IF({spike} > 0, high >= _swing_high, low <= _swing_low), {spike}, 0)"})

@@ -9,20 +9,14 @@ does a zero divisor. Columns ending in ``_ticks`` need a ``tick_size`` column.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import product
 
 from tickloom.functions.numeric import EPSILON, literal
-from tickloom.functions.running import position, previous, running_sum, smoothed, span_alpha
-from tickloom.functions.windows import (
-    Formulas,
-    lag,
-    median_of_sorted,
-    rolling,
-    rolling_mean,
-    rolling_sum,
-    trailing,
-)
+from tickloom.functions.running import position, previous, running_step_sum, running_sum, smoothed, span_alpha
+from tickloom.functions.windows import Formulas, Rolling, lag
 
 TYPICAL_PRICE = "((high + low + close) / 3)"
+SIGNED_VOLUME = "sign({now} - {before}) * {weight}"
 BARS_PER_DAY = 390
 
 _PER_BAR = {
@@ -76,7 +70,7 @@ def sma(periods: Sequence[int]) -> Formulas:
     return Formulas(
         [
             each(periods, lambda n: {f"_close_{n}": lag("close", n)}),
-            each(periods, lambda n: {f"sma_{n}": rolling_mean("close", n), f"_rise_{n}": f"(close - _close_{n}) / {n}"}),
+            each(periods, lambda n: {f"sma_{n}": Rolling("mean", "close", n), f"_rise_{n}": f"(close - _close_{n}) / {n}"}),
             each(
                 periods,
                 lambda n: {
@@ -158,12 +152,12 @@ def volatility(periods: Sequence[int], of: str = "return") -> Formulas:
         "ticks": ("volatility_{}_ticks", "_change / tick_size"),
         "close": ("close_sd_{}", "close"),
     }[of]
-    return Formulas([_PER_BAR, {name.format(n): rolling("stddev_samp", value, n) for n in periods}], max(periods))
+    return Formulas([_PER_BAR, {name.format(n): Rolling("sd", value, n) for n in periods}], max(periods))
 
 
 def realized_volatility(periods: dict[str, int]) -> Formulas:
     """The population standard deviation of returns over each named period, scaled to a trading day."""
-    scaled = {name: f"{rolling('stddev_pop', '_return', n)} * sqrt({BARS_PER_DAY})" for name, n in periods.items()}
+    scaled = {name: Rolling("population_sd", f"_return * sqrt({BARS_PER_DAY})", n) for name, n in periods.items()}
     return Formulas([_PER_BAR, scaled], max(periods.values()))
 
 
@@ -183,7 +177,7 @@ def atr(periods: Sequence[int], first_bar_range: bool = False) -> Formulas:
     return Formulas(
         [
             _PER_BAR,
-            {f"atr_{n}": rolling_mean(true_range, n) for n in periods},
+            {f"atr_{n}": Rolling("mean", true_range, n) for n in periods},
             {f"atr_{n}_rel": f"try_divide(atr_{n}, close)" for n in periods},
         ],
         max(periods),
@@ -197,7 +191,7 @@ def bollinger(periods: Sequence[int], k: float = 2.0) -> Formulas:
             {},
             each(
                 periods,
-                lambda n: {f"bb_std_{n}": rolling("stddev_samp", "close", n), f"_mid_{n}": trailing("avg(close)", n)},
+                lambda n: {f"bb_std_{n}": Rolling("sd", "close", n), f"_mid_{n}": Rolling("mean", "close", n)},
             ),
             each(
                 periods,
@@ -215,17 +209,21 @@ def bollinger(periods: Sequence[int], k: float = 2.0) -> Formulas:
     )
 
 
-def _strength_index(up: str, down: str, epsilon: float) -> str:
-    if epsilon:
-        return f"100 - 100 / (1 + {up} / ({down} + {epsilon}))"
-    return f"try_divide(100 * {up}, {up} + {down})"
+def _strength_index(name: str, function: str, up: str, down: str, periods: Sequence[int], epsilon: float) -> Formulas:
+    """How far the rolling ``up`` outweighs the rolling ``down``, from 0 to 100."""
+    sides = each(periods, lambda n: {f"_{name}_up_{n}": Rolling(function, up, n), f"_{name}_down_{n}": Rolling(function, down, n)})
+    index = "100 - 100 / (1 + {up} / ({down} + {epsilon}))" if epsilon else "try_divide(100 * {up}, {up} + {down})"
+    indexes = {f"{name}_{n}": index.format(up=f"_{name}_up_{n}", down=f"_{name}_down_{n}", epsilon=epsilon) for n in periods}
+    return Formulas([_PER_BAR, sides, indexes], max(periods))
 
 
 def rsi(periods: Sequence[int], epsilon: float = EPSILON) -> Formulas:
-    """The relative strength index on plain means of gains and losses; the first bar's change is 0."""
-    gain, loss = "greatest(_change, 0)", "greatest(-_change, 0)"
-    indexes = {f"rsi_{n}": _strength_index(rolling_sum(gain, n), rolling_sum(loss, n), n * epsilon) for n in periods}
-    return Formulas([_PER_BAR, indexes], max(periods))
+    """The relative strength index on plain means of gains and losses; the first bar's change is 0.
+
+    A flat window gives 0, or null without ``epsilon``.
+    """
+    function = "mean" if epsilon else "sum"
+    return _strength_index("rsi", function, "greatest(_change, 0)", "greatest(-_change, 0)", periods, epsilon)
 
 
 def wilder_rsi(periods: Sequence[int]) -> Formulas:
@@ -247,17 +245,30 @@ def wilder_rsi(periods: Sequence[int]) -> Formulas:
 
 
 def _extremes(periods: Sequence[int]) -> Formulas:
-    step = each(periods, lambda n: {f"_hh_{n}": rolling("max", "high", n), f"_ll_{n}": rolling("min", "low", n)})
+    step = each(periods, lambda n: {f"_hh_{n}": Rolling("max", "high", n), f"_ll_{n}": Rolling("min", "low", n)})
     return Formulas([{}, step], max(periods))
 
 
 def stochastic(periods: Sequence[int], smoothing: int = 3, epsilon: float = EPSILON) -> Formulas:
-    """The close's place in the recent range, 0 to 100 (%K), and its short mean (%D)."""
-    return _extremes(periods).then(
-        {f"stoch_k_{n}": f"try_divide(100 * (close - _ll_{n}), _hh_{n} - _ll_{n} + {epsilon})" for n in periods},
-        {f"stoch_d_{n}": rolling("avg", f"stoch_k_{n}", smoothing, holes=not epsilon) for n in periods},
-        lookback=smoothing,
+    """The close's place in the recent range, 0 to 100 (%K), and its mean over ``smoothing`` bars (%D)."""
+
+    def place(n: int, ago: int) -> str:
+        close, high, low = (f"_close_{ago}", f"_hh_{n}_{ago}", f"_ll_{n}_{ago}") if ago else ("close", f"_hh_{n}", f"_ll_{n}")
+        return f"try_divide(100 * ({close} - {low}), {high} - {low} + {epsilon})"
+
+    earlier = range(1, smoothing)
+    extremes = {}
+    for n, ago in product(periods, earlier):
+        extremes |= {f"_hh_{n}_{ago}": Rolling("max", "high", n, ago), f"_ll_{n}_{ago}": Rolling("min", "low", n, ago)}
+    lines = each(
+        periods,
+        lambda n: {
+            f"stoch_k_{n}": place(n, 0),
+            f"stoch_d_{n}": f"({' + '.join(place(n, ago) for ago in range(smoothing))}) / {smoothing}",
+        },
     )
+    closes = {f"_close_{ago}": lag("close", ago) for ago in earlier}
+    return _extremes(periods) + Formulas([closes, extremes, lines], max(periods) + smoothing)
 
 
 def williams_r(periods: Sequence[int]) -> Formulas:
@@ -279,7 +290,7 @@ def range_position(periods: Sequence[int]) -> Formulas:
             f"above_low_{n}": f"close - _ll_{n}",
         },
     )
-    mean_bar = Formulas([{}, {f"mean_range_{n}": rolling_mean("high - low", n) for n in periods}], max(periods))
+    mean_bar = Formulas([{}, {f"mean_range_{n}": Rolling("mean", "high - low", n) for n in periods}], max(periods))
     return _extremes(periods).then(spans) + mean_bar
 
 
@@ -291,8 +302,8 @@ def cci(periods: Sequence[int]) -> Formulas:
             each(
                 periods,
                 lambda n: {
-                    f"_typical_mean_{n}": trailing("avg(_typical)", n),
-                    f"_typical_sd_{n}": rolling("stddev_samp", "_typical", n),
+                    f"_typical_mean_{n}": Rolling("mean", "_typical", n),
+                    f"_typical_sd_{n}": Rolling("sd", "_typical", n),
                 },
             ),
             {
@@ -309,13 +320,8 @@ def mfi(periods: Sequence[int], epsilon: float = EPSILON) -> Formulas:
     """The money flow index: the strength of turnover on rising against falling typical prices."""
     inflow = "IF(_typical_change > 1e-9, _typical * volume, 0)"
     outflow = "IF(_typical_change < -1e-9, _typical * volume, 0)"
-    return Formulas(
-        [
-            _PER_BAR | {"_typical_change": f"{TYPICAL_PRICE} - {lag(TYPICAL_PRICE)}"},
-            {f"mfi_{n}": _strength_index(rolling_sum(inflow, n), rolling_sum(outflow, n), epsilon) for n in periods},
-        ],
-        max(periods),
-    )
+    change = Formulas([{"_typical_change": f"{TYPICAL_PRICE} - {lag(TYPICAL_PRICE)}"}])
+    return change + _strength_index("mfi", "sum", inflow, outflow, periods, epsilon)
 
 
 def relative_volume(periods: Sequence[int], epsilon: float = EPSILON, spike: float = 2.0) -> Formulas:
@@ -323,7 +329,7 @@ def relative_volume(periods: Sequence[int], epsilon: float = EPSILON, spike: flo
     return Formulas(
         [
             {"log_volume": "log1p(volume)"},
-            {f"volume_sma_{n}": rolling_mean("volume", n) for n in periods},
+            {f"volume_sma_{n}": Rolling("mean", "volume", n) for n in periods},
             each(
                 periods,
                 lambda n: {
@@ -347,31 +353,29 @@ def volume_lags(lags: Sequence[int]) -> Formulas:
     )
 
 
-def rolling_slope(value: str, bars: int) -> str:
-    """The least-squares slope per bar of the last ``bars`` values."""
-    return f"IF({lag(value, bars - 1)} IS NULL, NULL, {trailing(f'regr_slope({value}, seq)', bars)})"
-
-
 def obv(mean_bars: int = 20, slope_bars: int = 30) -> Formulas:
-    """On-balance volume, its ratio to its recent mean, and its slope."""
-    measures = {
-        "obv_ratio": f"try_divide(obv, {rolling_mean('obv', mean_bars)} + {EPSILON})",
-        f"obv_slope_{slope_bars}": rolling_slope("obv", slope_bars),
-    }
-    signed_volume = running_sum("sign(close - _close_before) * volume")
-    return Formulas([{}, measures], max(mean_bars, slope_bars), carried=[_CLOSE_BEFORE, {"obv": signed_volume}])
+    """On-balance volume, its ratio to its recent mean, and its least-squares slope per bar."""
+    return Formulas(
+        [
+            {},
+            {"_obv_mean": Rolling("mean", "obv", mean_bars), f"obv_slope_{slope_bars}": Rolling("slope", "obv", slope_bars)},
+            {"obv_ratio": f"try_divide(obv, _obv_mean + {EPSILON})"},
+        ],
+        max(mean_bars, slope_bars),
+        carried=[{"obv": running_step_sum(SIGNED_VOLUME, "close", "volume")}],
+    )
 
 
 def signed_volume_share(bars: int = 20) -> Formulas:
     """The recent change of on-balance volume as a share of the volume traded meanwhile."""
-    share = f"{rolling_sum('sign(_change) * volume', bars)} / ({rolling_sum('volume', bars)} + {EPSILON})"
-    return Formulas([_PER_BAR, {f"obv_flow_{bars}": share}], bars)
+    sums = {f"_signed_{bars}": Rolling("sum", "sign(_change) * volume", bars), f"_volume_{bars}": Rolling("sum", "volume", bars)}
+    return Formulas([_PER_BAR, sums, {f"obv_flow_{bars}": f"_signed_{bars} / (_volume_{bars} + {EPSILON})"}], bars)
 
 
 def vpt() -> Formulas:
     """The volume-price trend: the running sum of volume times return, null on the first bar."""
-    trend = running_sum("volume * (try_divide(close, _close_before) - 1)")
-    return Formulas([{"vpt": "IF(_close_before IS NULL, NULL, _vpt)"}], carried=[_CLOSE_BEFORE, {"_vpt": trend}])
+    trend = running_step_sum("{weight} * (try_divide({now}, {before}) - 1)", "close", "volume")
+    return Formulas([{"vpt": "IF(_earlier = 0, NULL, _vpt)"}], carried=[{"_vpt": trend, "_earlier": position()}])
 
 
 def rolling_vwap(periods: Sequence[int], price: str = "close", epsilon: float = EPSILON) -> Formulas:
@@ -379,10 +383,11 @@ def rolling_vwap(periods: Sequence[int], price: str = "close", epsilon: float =
     return Formulas(
         [
             {},
-            {
-                f"vwap_{n}": f"try_divide({rolling_sum(f'{price} * volume', n)}, {rolling_sum('volume', n)} + {epsilon})"
-                for n in periods
-            },
+            each(
+                periods,
+                lambda n: {f"_turnover_{n}": Rolling("sum", f"{price} * volume", n), f"_volume_{n}": Rolling("sum", "volume", n)},
+            ),
+            {f"vwap_{n}": f"try_divide(_turnover_{n}, _volume_{n} + {epsilon})" for n in periods},
             {f"close_to_vwap_{n}": f"try_divide(close, vwap_{n}) - 1" for n in periods},
         ],
         max(periods),
@@ -404,7 +409,7 @@ def garman_klass(bars: int = 30) -> Formulas:
     return Formulas(
         [
             {"_bar_variance": variance},
-            {f"_variance_{bars}": rolling_mean("_bar_variance", bars)},
+            {f"_variance_{bars}": Rolling("mean", "_bar_variance", bars)},
             {f"garman_klass_{bars}": f"IF(_variance_{bars} < 0, NULL, sqrt(_variance_{bars}))"},
         ],
         bars,
@@ -419,11 +424,11 @@ def bar_speed(periods: Sequence[int]) -> Formulas:
             each(
                 periods,
                 lambda n: {
-                    f"mean_bar_seconds_{n}": trailing("avg(bar_seconds)", n),
-                    f"_durations_{n}": f"sort_array({trailing('collect_list(bar_seconds)', n)})",
+                    f"mean_bar_seconds_{n}": Rolling("mean_of_known", "bar_seconds", n),
+                    f"_median_seconds_{n}": Rolling("median_of_known", "bar_seconds", n),
                 },
             ),
-            {f"speed_rel_{n}": f"try_divide(bar_seconds, {median_of_sorted(f'_durations_{n}')})" for n in periods},
+            {f"speed_rel_{n}": f"try_divide(bar_seconds, _median_seconds_{n})" for n in periods},
         ],
         max(periods),
     )

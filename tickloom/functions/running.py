@@ -50,6 +50,22 @@ def running_sum(value: str) -> Running:
     return Running(term, "coalesce(sum({summary}) {earlier}, 0)", f"{{carry}} + {term} {{so_far}}")
 
 
+def running_step_sum(term: str, value: str, weight: str) -> Running:
+    """The sum so far of a ``term`` of a row's ``{weight}`` and of a value ``{now}`` and on the row ``{before}``.
+
+    A block's first row has its predecessor in another block, so that term is added from the summaries.
+    """
+    inner = f"sum(coalesce({term.format(now=value, weight=weight, before='{helper}')}, 0))"
+    entering = term.format(now="{summary}.first", weight="{summary}.weight", before="lag({summary}.last) {ordered}")
+    return Running(
+        summary=f"named_struct('inner', {inner}, 'first', min_by({value}, {{order}}),"
+        f" 'weight', min_by({weight}, {{order}}), 'last', max_by({value}, {{order}}))",
+        carry=f"coalesce(sum({{summary}}.inner) {{earlier}}, 0) + sum(coalesce({entering}, 0)) {{so_far}}",
+        value=f"{{carry}} + {inner} {{so_far}}",
+        helper=f"lag({value}) {{ordered}}",
+    )
+
+
 def running_max(value: str) -> Running:
     """The greatest non-null value so far."""
     return Running(f"max({value})", "max({summary}) {earlier}", f"greatest({{carry}}, max({value}) {{so_far}})")

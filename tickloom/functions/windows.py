@@ -15,6 +15,56 @@ from tickloom.functions.running import Running
 
 _CHUNK = "PARTITION BY chunk, symbol ORDER BY seq"
 
+PLACE_IN_CHUNK = f"row_number() OVER ({_CHUNK})"
+
+
+@dataclass(frozen=True)
+class Rolling:
+    """An aggregate of a SQL ``value`` over the last ``bars`` bars.
+
+    ``sum``, ``mean``, ``min``, ``max``, ``sd``, ``population_sd`` and ``slope`` are null unless the
+    window is full and has no null. ``mean_of_known`` and ``median_of_known`` need only one value.
+    """
+
+    function: str
+    value: str
+    bars: int
+    ago: int = 0
+    """How many bars before the current one the window ends; negative for after."""
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The SQL values that it reads."""
+        return (self.value,)
+
+    @property
+    def reach(self) -> int:
+        """How many bars away it can read."""
+        return self.bars + abs(self.ago)
+
+
+@dataclass(frozen=True)
+class Touch:
+    """How many bars later price first reaches the bar's SQL ``level``; null if not within ``horizon``."""
+
+    level: str
+    horizon: int
+    upward: bool
+    """Whether a high must be at or above the level, rather than a low at or below it."""
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The price and the level, signed so that the search is always upward."""
+        return ("high", self.level) if self.upward else ("-low", f"-({self.level})")
+
+    @property
+    def reach(self) -> int:
+        """How many bars away it can read."""
+        return self.horizon
+
+
+Step = Mapping[str, str | Rolling | Touch]
+
 
 @dataclass(frozen=True)
 class Formulas:
@@ -22,9 +72,11 @@ class Formulas:
 
     Columns whose name starts with ``_`` are intermediate and do not reach the result. Adding two
     bundles merges them step by step, so they share one shuffle, one sort and equal intermediates.
+    By convention lags and leads go in the first step and :class:`Rolling` aggregates in the second,
+    where they are evaluated together; a SQL window in a later step would cost another shuffle.
     """
 
-    steps: Sequence[Mapping[str, str]] = ()
+    steps: Sequence[Step] = ()
     lookback: int = 0
     lookahead: int = 0
     carried: Sequence[Mapping[str, Running]] = ()
@@ -38,7 +90,7 @@ class Formulas:
             _merged(self.carried, other.carried),
         )
 
-    def then(self, *steps: Mapping[str, str], lookback: int = 0, lookahead: int = 0) -> Formulas:
+    def then(self, *steps: Step, lookback: int = 0, lookahead: int = 0) -> Formulas:
         """These formulas followed by steps that use them and reach that many bars further."""
         return Formulas([*self.steps, *steps], self.lookback + lookback, self.lookahead + lookahead, self.carried)
 
@@ -73,54 +125,11 @@ def next_value(value: str) -> str:
     return f"coalesce({value}, lead({value}) IGNORE NULLS OVER ({_CHUNK}))"
 
 
-def chunk_so_far(aggregate: str) -> str:
-    """An aggregate call over the chunk up to this bar, padding included."""
-    return f"{aggregate} OVER ({_CHUNK} ROWS UNBOUNDED PRECEDING)"
-
-
 def trailing(aggregate: str, bars: int) -> str:
-    """An aggregate call over the last ``bars`` bars, or as many as exist."""
+    """An aggregate call over the last few bars, or as many as exist. Use :class:`Rolling` for many."""
     return f"{aggregate} OVER ({_CHUNK} ROWS BETWEEN {bars - 1} PRECEDING AND CURRENT ROW)"
 
 
-def upcoming(aggregate: str, bars: int) -> str:
-    """An aggregate call over this bar and the next ``bars``, or as many as exist."""
-    return f"{aggregate} OVER ({_CHUNK} ROWS BETWEEN CURRENT ROW AND {bars} FOLLOWING)"
-
-
-def _trailing_total(aggregate: str, bars: int) -> str:
-    so_far = chunk_so_far(aggregate)
-    return f"({so_far} - coalesce({lag(so_far, bars)}, 0))"
-
-
-def _if_complete(result: str, value: str, bars: int, holes: bool) -> str:
-    if holes:
-        return f"IF({_trailing_total(f'count({value})', bars)} = {bars}, {result}, NULL)"
-    return f"IF({lag(value, bars - 1)} IS NULL, NULL, {result})"
-
-
-def rolling(function: str, value: str, bars: int, holes: bool = False) -> str:
-    """An aggregate function of the last ``bars`` values; null until that many exist.
-
-    Set ``holes`` if the value can be null in mid-series; such a window is then null as well.
-    """
-    return _if_complete(trailing(f"{function}({value})", bars), value, bars, holes)
-
-
-def rolling_sum(value: str, bars: int, holes: bool = False) -> str:
-    """Like ``rolling('sum', ...)``, at a cost that does not grow with ``bars``.
-
-    Spark re-adds a sliding frame for every row; this subtracts two running sums within the chunk.
-    Prefer :func:`rolling` for values with outliers many orders of magnitude above the rest.
-    """
-    return _if_complete(_trailing_total(f"sum({value})", bars), value, bars, holes)
-
-
-def rolling_mean(value: str, bars: int, holes: bool = False) -> str:
-    """The mean of the last ``bars`` values, by :func:`rolling_sum`."""
-    return f"({rolling_sum(value, bars, holes)} / {bars})"
-
-
-def median_of_sorted(values: str) -> str:
-    """The interpolated median of a sorted array; null if it is empty."""
-    return f"((get({values}, int((size({values}) - 1) div 2)) + get({values}, int(size({values}) div 2))) / 2)"
+def chunk_so_far(aggregate: str) -> str:
+    """An aggregate call over the chunk up to this bar, padding included."""
+    return f"{aggregate} OVER ({_CHUNK} ROWS UNBOUNDED PRECEDING)"

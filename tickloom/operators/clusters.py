@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.numeric import ticks
 from tickloom.functions.paths import at, between, first_reach, first_step, toward
 from tickloom.functions.running import running_max
-from tickloom.functions.windows import Formulas, chunk_so_far, rolling, upcoming
+from tickloom.functions.windows import Formulas, chunk_so_far, next_value, trailing
 from tickloom.operators.frames import derive_once, fan_out, project, summarize
 from tickloom.operators.series import BY_BAR_NO, Series, accumulate, padded_chunks, with_paths
 from tickloom.runtime import materialize
@@ -31,12 +31,12 @@ def price_clusters(bars: DataFrame, min_bars: int = 15, envelope_ticks: int = 22
     ``bars`` needs ``tick_size``. Each chunk totals its own pieces of clusters, and pieces are then
     joined across chunks, so a cluster can be of any length.
     """
-    height = f"{rolling('max', 'high', min_bars)} - {rolling('min', 'low', min_bars)}"
+    is_narrow = f"seq >= {min_bars - 1} AND {ticks('_highest - _lowest')} <= {envelope_ticks}"
     membership = Formulas(
         [
-            {"_narrow": f"coalesce({ticks(height)} <= {envelope_ticks}, false)"},
-            {"inside": upcoming("max(_narrow)", min_bars - 1), "_linked": upcoming("max(_narrow)", min_bars - 2)},
-            {"start": chunk_so_far("max(IF(own AND inside AND NOT _linked, seq, NULL))")},
+            {"_highest": trailing("max(high)", min_bars), "_lowest": trailing("min(low)", min_bars)},
+            {"_window_start": next_value(f"IF({is_narrow}, seq - {min_bars - 1}, NULL)")},
+            {"inside": "_window_start <= seq", "start": chunk_so_far("max(IF(own AND _window_start = seq, seq, NULL))")},
         ],
         lookback=min_bars,
         lookahead=min_bars,

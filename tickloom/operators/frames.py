@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import literal
-from tickloom.runtime import shuffle_partitions
 
 
 def derive(rows: DataFrame, /, *steps: Mapping[str, str], **columns: str) -> DataFrame:
@@ -74,8 +73,16 @@ def count_each(**frames: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` at full width, ahead of work that is heavy for the bytes it reads."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    """Partition by ``keys`` ahead of work that is heavy for the bytes that it reads.
+
+    Adaptive execution merges partitions by size, which would leave cores idle. It is held off unless
+    the session has several partitions per core, and so counts on it.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > 4 * spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(partitions, *keys)
 
 
 def top_k(rows: DataFrame, order: str, k: int, keys: Sequence[str] = ()) -> DataFrame:

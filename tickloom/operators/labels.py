@@ -15,11 +15,10 @@ from tickloom.functions import clock, indicators
 from tickloom.functions.feature_sets import NO_FEATURES, FeatureSet
 from tickloom.functions.numeric import factor, literal, ticks
 from tickloom.functions.paths import earliest
-from tickloom.functions.windows import Formulas, lag, lead, next_value, rolling, trailing
+from tickloom.functions.windows import Formulas, Rolling, Touch, lag, lead, next_value
 from tickloom.operators.cleaning import PRICES
 from tickloom.operators.frames import derive, fan_out, project, record
-from tickloom.operators.series import BY_BAR_NO, BY_MINUTE, Series, padded_chunks, with_formulas
-from tickloom.operators.touches import Touch, steps_to_touch
+from tickloom.operators.series import BY_BAR_NO, BY_MINUTE, Series, with_formulas
 
 TOUCH_SLACK = 1e-9
 """Coming this close to a barrier that is not a whole number of ticks counts as reaching it."""
@@ -72,8 +71,8 @@ class BarrierSetup:
     def unit(self) -> Formulas:
         """Formulas for ``_unit``, the measure of recent movement that barriers are sized by."""
         if self.sizing == "volatility":
-            deviation = rolling("stddev_samp", f"close - {lag('close')}", self.sizing_bars)
-            return Formulas([{"_unit": deviation}], self.sizing_bars)
+            deviation = Rolling("sd", "_change", self.sizing_bars)
+            return Formulas([{"_change": f"close - {lag('close')}"}, {"_unit": deviation}], self.sizing_bars)
         if self.sizing == "atr":
             return indicators.atr([self.sizing_bars]).then({"_unit": f"atr_{self.sizing_bars}"})
         return Formulas([{"_unit": {"percent": "close / 100", "fixed": "1D"}[self.sizing]}])
@@ -98,24 +97,21 @@ def barrier_outcomes(
     """
     longest = max(setup.horizons)
     last_before_pause = f"coalesce({clock.seconds_between('ts', lead('ts'))} > {60 * setup.max_gap_minutes}, true)"
-    formulas = setup.unit().then(
-        {
-            "clear_bars": f"IF(seq >= {setup.warmup_bars} AND _unit IS NOT NULL,"
-            f" {next_value(f'IF({last_before_pause}, seq, NULL)')} - seq, 0)",
-            **{f"barrier_{h}": setup.distance(h) for h in setup.horizons},
-            **{f"move_{h}": f"{lead('close', h)} - close" for h in setup.horizons},
-        },
-        lookahead=longest,
-    )
-    keys = ["symbol", *series.order, "seq", *features.columns]
-    chunks = padded_chunks(derive(bars, {price: ticks(price) for price in PRICES}), formulas + features.formulas, series)
+    ahead = {
+        "clear_bars": f"{next_value(f'IF({last_before_pause}, seq, NULL)')} - seq",
+        **{f"move_{h}": f"{lead('close', h)} - close" for h in setup.horizons},
+    }
+    sizes = {f"barrier_{h}": setup.distance(h) for h in setup.horizons}
+    sizes["is_warm"] = f"seq >= {setup.warmup_bars} AND _unit IS NOT NULL"
     touches = {
         f"{side}_{kind}_{h}": Touch(f"close {sign} (barrier_{h} + {extra})", h, side == "up")
         for h in setup.horizons
         for side, sign in (("up", "+"), ("down", "-"))
         for kind, extra in (("reached", 0), ("passed", 1))
     }
-    steps = steps_to_touch(chunks, [*keys, *formulas.names], touches)
+    formulas = setup.unit().then(sizes, touches) + Formulas([ahead], lookahead=longest) + features.formulas
+    steps = with_formulas(derive(bars, {price: ticks(price) for price in PRICES}), formulas, series).where("is_warm")
+    keys = ["symbol", *series.order, "seq", *features.columns]
 
     def trade(name: str, sign: str, favour: str, against: str, h: int) -> dict[str, str]:
         held, kind = earliest({"stop": f"{against}_reached_{h}", "target": f"{favour}_passed_{h}", "time": h})
@@ -145,11 +141,10 @@ def barrier_returns(
     A bar that reaches both counts as the lower. Without a touch the trade ends at the last close
     within ``hold`` bars that has the bar's value of the ``session`` expression.
     """
-    session_end = f"IF({lead('_session')} <=> _session, NULL, struct(seq, close))"
+    same_session = f"{lead(f'struct({session})')} <=> struct({session})"
     ahead = Formulas(
         [
-            {"_session": f"struct({session})"},
-            {"_session_end": next_value(session_end), "_close_at_hold": lead("close", hold)},
+            {"_session_end": next_value(f"IF({same_session}, NULL, struct(seq, close))"), "_close_at_hold": lead("close", hold)},
             {
                 "bars_ahead": f"int(least({hold}, _session_end.seq - seq))",
                 "last_close": f"IF(_session_end.seq - seq > {hold}, _close_at_hold, _session_end.close)",
@@ -163,8 +158,7 @@ def barrier_returns(
         touches[f"up_{i}"] = Touch(f"close + {distance} - {TOUCH_SLACK}", hold, upward=True)
         touches[f"down_{i}"] = Touch(f"close - {distance} + {TOUCH_SLACK}", hold, upward=False)
     kept = ["symbol", "ts", "seq", *features.columns]
-    chunks = padded_chunks(bars, indicators.atr([atr_bars]) + ahead + features.formulas)
-    steps = steps_to_touch(chunks, [*kept, "close", f"atr_{atr_bars}", "bars_ahead", "last_close"], touches)
+    steps = with_formulas(bars, indicators.atr([atr_bars]).then(touches) + ahead + features.formulas)
 
     def outcome(i: int) -> dict[str, str]:
         held, kind = earliest({"down": f"down_{i}", "up": f"up_{i}", "time": "bars_ahead"})
@@ -197,12 +191,13 @@ def percent_touches(
     ups = {f"up_{i}": Touch(f"close * {factor(bps)}", hold, upward=True) for i, bps in enumerate(up_bps)}
     downs = {f"down_{i}": Touch(f"close * {factor(-bps)}", hold, upward=False) for i, bps in enumerate(down_bps)}
     kept = ["symbol", "ts", "seq", *features.columns]
-    steps = steps_to_touch(padded_chunks(bars, features.formulas + Formulas(lookahead=hold)), kept, ups | downs)
+    steps = with_formulas(bars, features.formulas + Formulas([{}, ups | downs], lookahead=hold))
     return project(steps, *kept, up_steps=f"array({', '.join(ups)})", down_steps=f"array({', '.join(downs)})")
 
 
 def adverse_moves(horizon: int) -> Formulas:
     """The worst move against a long and against a short from the close within the horizon."""
-    lowest, highest = (lead(trailing(extreme, horizon), horizon) for extreme in ("min(low)", "max(high)"))
-    moves = {f"long_adverse_{horizon}": f"close - {lowest}", f"short_adverse_{horizon}": f"{highest} - close"}
-    return Formulas([moves], lookahead=horizon)
+    low, high = f"_low_ahead_{horizon}", f"_high_ahead_{horizon}"
+    extremes = {low: Rolling("min", "low", horizon, -horizon), high: Rolling("max", "high", horizon, -horizon)}
+    moves = {f"long_adverse_{horizon}": f"close - {low}", f"short_adverse_{horizon}": f"{high} - close"}
+    return Formulas([{}, extremes, moves], lookahead=horizon)

@@ -21,8 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
 from tickloom.functions.running import Running, position, series_length
-from tickloom.functions.windows import Formulas
+from tickloom.functions.windows import PLACE_IN_CHUNK, Formulas
 from tickloom.operators.frames import derive, project, spread, summarize
+from tickloom.operators.rolling import with_scans
 from tickloom.runtime import block_slots, chunk_rows, materialize
 
 MAX_SMOOTHING_SLOTS = 1024
@@ -114,8 +115,9 @@ def accumulate(rows: DataFrame, series: Series, /, **values: Running) -> DataFra
     summaries = {f"_carry_{name}": sql(value.summary, name, within) for name, value in values.items()}
     scans = {f"_carry_{name}": sql(v.carry, name, across) for name, v in values.items() if not callable(v.carry)}
 
-    blocks = derive(rows, {"block": f"floor(({series.slot}) / {slots})"}, helpers)
-    carries = summarize(blocks, block_keys, **summaries)
+    assigned = derive(rows, block=f"floor(({series.slot}) / {slots})")
+    blocks = derive(spread(assigned, *block_keys), helpers)
+    carries = summarize(blocks if helpers else assigned, block_keys, **summaries)
     if folds:
         carries = fold_blocks(carries, series.keys, folds, DoubleType())
     joined = blocks.join(derive(carries, scans), block_keys, "left")
@@ -143,7 +145,14 @@ def padded_chunks(bars: DataFrame, formulas: Formulas, series: Series = BY_MINUT
     chunks = derive(chunks, own=f"chunk = seq div {size}")
     if other_keys := [key for key in series.keys if key != "symbol"]:
         chunks = derive(chunks, chunk=f"struct(chunk, {', '.join(other_keys)})")
-    return derive(spread(chunks, "chunk", "symbol"), *formulas.steps).drop(*_intermediates(formulas))
+    chunks = spread(chunks, "chunk", "symbol")
+    formulas += Formulas([{"_place": PLACE_IN_CHUNK}])
+    for step in formulas.steps:
+        scans = {name: formula for name, formula in step.items() if not isinstance(formula, str)}
+        chunks = derive(chunks, {name: formula for name, formula in step.items() if name not in scans})
+        if scans:
+            chunks = with_scans(chunks, "_place", scans)
+    return chunks.drop(*_intermediates(formulas))
 
 
 def with_formulas(bars: DataFrame, formulas: Formulas, series: Series = BY_MINUTE) -> DataFrame:

@@ -1,75 +1,10 @@
-"""Finding the first later bar at which price reaches a level."""
+"""The range join between events and the later bars that may end them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType, StructField, StructType
-
-from tickloom.operators.frames import derive, project, summarize
-
-
-@dataclass(frozen=True)
-class Touch:
-    """A search from every bar for the first of the next ``horizon`` bars to reach ``level``."""
-
-    level: str
-    horizon: int
-    upward: bool
-    """Whether a high must be at or above the level, rather than a low at or below it."""
-
-
-def _steps_to_reach(values: np.ndarray, levels: np.ndarray, horizon: int) -> np.ndarray:
-    """Per row, how many rows later a value first reaches the row's level; above ``horizon`` if none.
-
-    Runs of 2**k rows whose maximum stays short are skipped, so the cost grows with log(horizon).
-    """
-    depth = horizon.bit_length()
-    maxima = [np.concatenate([values, np.full(2 << depth, -np.inf)])]
-    for k in range(depth - 1):
-        maxima.append(np.maximum(maxima[k][: -(1 << k)], maxima[k][1 << k :]))
-    rows = np.arange(len(values))
-    cursor = rows + 1
-    for k in reversed(range(depth)):
-        cursor += np.where(maxima[k][cursor] >= levels, 0, 1 << k)
-    return cursor - rows
-
-
-def steps_to_touch(chunks: DataFrame, kept: Sequence[str], touches: Mapping[str, Touch]) -> DataFrame:
-    """For every bar, its ``kept`` columns and the number of bars until each touch, null without one.
-
-    ``chunks`` comes from :func:`~tickloom.operators.series.padded_chunks` with enough lookahead.
-    SQL has no search that stops at its first hit and would cost bars times horizon, so this is
-    one vectorised pass per chunk.
-    """
-    levels = {f"_level_{name}": f"double({touch.level})" for name, touch in touches.items()}
-    inputs = project(
-        chunks,
-        *dict.fromkeys(["chunk", "symbol", "seq", "own", *kept]),
-        _high="double(high)",
-        _low="double(low)",
-        **levels,
-    )
-    schema = StructType([inputs.schema[name] for name in kept] + [StructField(name, IntegerType()) for name in touches])
-    arrow_schema = to_arrow_schema(schema)
-    searches = [(name, touch.horizon, touch.upward) for name, touch in touches.items()]
-    kept = list(kept)
-
-    def search(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by("seq")
-        result = chunk.select(kept)
-        for name, horizon, upward in searches:
-            sign, prices = (1, chunk["_high"]) if upward else (-1, chunk["_low"])
-            steps = _steps_to_reach(sign * prices.to_numpy(), sign * chunk[f"_level_{name}"].to_numpy(), horizon)
-            result = result.append_column(name, pa.array(steps.astype(np.int32), mask=steps > horizon))
-        return result.filter(chunk["own"]).cast(arrow_schema)
 
-    return inputs.groupBy("chunk", "symbol").applyInArrow(search, schema)
+from tickloom.operators.frames import derive, summarize
 
 
 def first_touch(
@@ -77,8 +12,8 @@ def first_touch(
 ) -> DataFrame:
     """Add ``name``, the ``ts`` of the first bar in ``(after, until]`` that passes ``test``.
 
-    This is the range join for searches without a fixed horizon. An event meets only the time
-    buckets that it spans, so the work is the number of bars times the events alive at once. Events
+    This is for searches without a fixed horizon. An event meets only the time buckets that
+    it spans, so the work is the number of bars times the events alive at once. Events
     must be distinct and share no column name with ``bars`` except ``symbol``.
     """
 

@@ -48,13 +48,11 @@ def block_slots(spark: SparkSession) -> int:
 
 
 def chunk_rows(spark: SparkSession) -> int:
-    """How many bars of one series share a window partition."""
-    return int(spark.conf.get(CHUNK_ROWS, "4096"))
+    """How many bars of one series share a window partition.
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session uses for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    With its padding, a chunk of the default size stays within the 4096 rows that Spark buffers as objects.
+    """
+    return int(spark.conf.get(CHUNK_ROWS, "3400"))
 
 
 def shared_folder(spark: SparkSession) -> str:

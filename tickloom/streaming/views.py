@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock, flow, indicators
-from tickloom.functions.running import previous, running_sum, smoothed, span_alpha
+from tickloom.functions.running import running_step_sum, running_sum, smoothed, span_alpha
 from tickloom.functions.windows import Formulas
 from tickloom.operators import cleaning, forecasts, zones
 from tickloom.operators.frames import derive, fan_out, project, summarize, union_all
@@ -161,25 +161,29 @@ class IndicatorView:
         self.results = _table(folder, "indicators", "ts timestamp", f"macd macd_signal rsi_14 atr_14 obv {state}")
 
     def _formulas(self) -> Formulas:
-        def resumed(name: str, start: str, step: str) -> str:
-            return f"IF(seq = 0, coalesce(stored.{name}, {start}), {step})"
-
-        running = {f"ema_{n}": smoothed(resumed(f"ema_{n}", "close", "close"), span_alpha(n)) for n in self._SPANS}
-        running["obv"] = running_sum(resumed("obv", "0", "sign(close - _close_before) * volume"))
-        carried = Formulas([indicators.macd_lines(*self._SPANS)], carried=[{"_close_before": previous("close")}, running])
+        running = {
+            f"ema_{n}": smoothed(f"IF(is_resumed, stored.ema_{n}, close)", span_alpha(n)) for n in self._SPANS
+        }
+        running["_obv_since"] = running_step_sum(indicators.SIGNED_VOLUME, "close", "volume")
+        running["_obv_before"] = running_sum("IF(is_resumed, stored.obv, 0)")
+        carried = Formulas([indicators.macd_lines(*self._SPANS) | {"obv": "_obv_before + _obv_since"}], carried=[running])
         return carried + indicators.rsi([self._WINDOW]) + indicators.atr([self._WINDOW])
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         bar = [*_MINUTE, "high", "low", "close", "volume"]
         state = f"struct(obv, {', '.join(f'ema_{span}' for span in self._SPANS)})"
         arrivals = cleaning.valid_venue_bars(rows).select(*bar)
-        stored = self.results.read(rows.sparkSession, 0)
-        if batch > 0:
+        if batch == 0:
+            stored = derive(self.results.read(rows.sparkSession, 0), is_resumed="false")
+        else:
             known = self.results.read(rows.sparkSession, batch, in_months_of(arrivals, "ts"))
             arrivals = materialize(arrivals.join(known, _MINUTE, "left_anti"))
             starts = earliest_per_symbol(arrivals)
-            stored = self.results.since(starts, batch, self._WINDOW + 1)
-        updated = with_formulas(materialize(union_all([arrivals, project(stored, *bar, stored=state)])), self._formulas())
+            stored = materialize(self.results.since(starts, batch, self._WINDOW + 1).join(starts, "symbol"))
+            oldest = summarize(stored.where("ts < since"), ["symbol"], oldest_ts="min(ts)")
+            stored = derive(stored.join(oldest, "symbol", "left"), is_resumed="ts <=> oldest_ts")
+        bars = materialize(union_all([arrivals, project(stored, *bar, "is_resumed", stored=state)]))
+        updated = with_formulas(bars, self._formulas())
         self.results.write(updated.join(starts, "symbol").where("ts >= since") if batch > 0 else updated, batch)
 
 
