@@ -42,7 +42,7 @@ def shared_tables(request) -> str:
 
 
 @pytest.fixture(scope="session")
-def built_tables(tmp_path_factory) -> str:
+def built_tables(spark, tmp_path_factory) -> str:
     """The folder of the tables that the tests invent."""
     return write_tables(tmp_path_factory.mktemp("market"), **market.tables())
 

@@ -38,7 +38,7 @@ def trending_bars() -> list[dict]:
 
 
 @pytest.fixture(scope="module")
-def trending(tmp_path_factory) -> str:
+def trending(spark, tmp_path_factory) -> str:
     log = [
         {"row_id": number, "symbol": symbol, "made_at": START + minutes * MINUTE, "pred_60m": 1.0, "q10_60m": 0.5}
         for number, (symbol, minutes) in enumerate([("STOCK", 218.5), ("STOCK", 219), ("STOCK", 300), ("STOCK", 300), ("GONE", 300)])

@@ -132,14 +132,12 @@ COMPACT = FeatureSet(
 )
 """One or two scale-free features of each kind, for studies that fit dozens of models."""
 
+AT_ALL_SCALES = (
+    ind.sma(SCALES) + ind.returns(SCALES) + ind.range_position(SCALES) + ind.relative_volume(SCALES, epsilon=0)
+)
+
 MULTISCALE = FeatureSet(
-    ind.sma(SCALES)
-    + ind.volatility(SCALES, of="close")
-    + ind.ema(SCALES, start="normalized")
-    + ind.returns(SCALES)
-    + ind.range_position(SCALES)
-    + ind.relative_volume(SCALES, epsilon=0)
-    + ind.rsi(SCALES),
+    AT_ALL_SCALES + ind.rsi(SCALES),
     _named(SCALES, "close_to_sma_{}", "roc_{}", "range_pct_{}", "range_position_{}", "volume_ratio_{}", "rsi_{}"),
 )
 """The same measures at five time scales."""

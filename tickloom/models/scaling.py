@@ -7,11 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.numeric import finite, literal
+from tickloom.functions.numeric import literal
 from tickloom.operators.correlation import pair_correlations
 from tickloom.operators.frames import derive, summarize
 
 MAX_DEVIATIONS = 5
+MAX_PLAUSIBLE = 1e6
+"""A scale-free feature beyond this is a ratio whose divisor was all but 0, and counts as missing."""
+
+
+def plausible(feature: str) -> str:
+    """A feature as a double, or null if it is absurdly large or not a number."""
+    return f"IF(abs({feature}) < {MAX_PLAUSIBLE}D, double({feature}), NULL)"
 
 
 def stable(value: float) -> float:
@@ -23,8 +30,7 @@ def stable(value: float) -> float:
 class Scaling:
     """The ordered features of a model, with the centre and scale that each had in training.
 
-    Features pass through ``asinh`` first, which leaves small values alone and tames ratios whose
-    divisor was nearly 0. They are then standardised and clipped, and a missing one sits at the centre.
+    Features are standardised and clipped, and a missing one sits at the centre.
     """
 
     features: Sequence[str]
@@ -34,8 +40,7 @@ class Scaling:
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str]) -> Scaling:
         """Measure the features on training rows."""
-        values = f"array({', '.join(f'asinh({name})' for name in features)})"
-        long = derive(training.selectExpr(f"posexplode({values}) AS (place, value)"), value=finite("value"))
+        long = training.selectExpr(f"posexplode(array({', '.join(map(plausible, features))})) AS (place, value)")
         moments = summarize(long.dropna(), ["place"], mean="avg(value)", sd="stddev_pop(value)").collect()
         centers, scales = [0.0] * len(features), [1.0] * len(features)
         for place, mean, sd in moments:
@@ -45,7 +50,7 @@ class Scaling:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the input vector as the array ``x``."""
         scores = (
-            f"least(greatest(coalesce(nanvl((asinh({name}) - {literal(center)}) / {literal(scale)}, 0), 0),"
+            f"least(greatest(coalesce(({plausible(name)} - {literal(center)}) * {literal(1 / scale)}, 0),"
             f" {-MAX_DEVIATIONS}), {MAX_DEVIATIONS})"
             for name, center, scale in zip(self.features, self.centers, self.scales)
         )

@@ -10,7 +10,7 @@ from tickloom.functions.running import running_sum
 from tickloom.functions.signals import SIGN, TradingPolicy
 from tickloom.operators.asof import asof_join, with_neighbours
 from tickloom.operators.cleaning import keep_latest
-from tickloom.operators.frames import derive, derive_once, project, summarize, top_k, union_all
+from tickloom.operators.frames import derive, derive_once, join_lookup, project, summarize, top_k, union_all
 from tickloom.operators.ledger import gross_pnl
 from tickloom.operators.series import accumulate, by_second
 
@@ -132,27 +132,22 @@ def flag_positions(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
 def account_states(snapshots: DataFrame, trades: DataFrame, recent: int = 30) -> DataFrame:
     """Each account at its newest poll, with what the ledger said about it then."""
     held = project(snapshots, "account_id", "snapshot_id", "taken_at", "portfolio_value", "buying_power", held="positions.symbol")
-    newest = keep_latest(held, ["account_id"], "struct(taken_at, snapshot_id)")
+    newest = materialize(keep_latest(held, ["account_id"], "struct(taken_at, snapshot_id)"))
     known = derive(
-        trades.join(newest.select("account_id", "taken_at"), "account_id").where("entry_ts <= taken_at"),
+        join_lookup(trades, newest.select("account_id", "taken_at"), ["account_id"]).where("entry_ts <= taken_at"),
         is_open="coalesce(exit_ts > taken_at, true)",
         today=f"{clock.local_date('entry_ts')} = {clock.local_date('taken_at')}",
     )
-    totals = summarize(
-        known,
-        ["account_id"],
-        open_trades="count_if(is_open)",
-        open_symbols="collect_set(IF(is_open, symbol, NULL))",
-        daily_pnl="sum(IF(today AND NOT is_open, pnl, NULL))",
-    )
+    totals = summarize(known, ["account_id"], open_trades="count_if(is_open)", daily_pnl="sum(IF(today AND NOT is_open, pnl, NULL))")
+    positions = newest.selectExpr("account_id", "explode(held) AS symbol")
+    unexplained = positions.join(known.where("is_open").select("account_id", "symbol").distinct(), positions.columns, "left_anti")
+    orphans = summarize(unexplained, ["account_id"], orphan_positions="int(count(*))")
     latest = top_k(known.select("account_id", "entry_ts", "trade_id"), "entry_ts DESC, trade_id", recent, ["account_id"])
     ids = summarize(latest, ["account_id"], ids="sort_array(collect_list(struct(rank, trade_id))).trade_id")
     return project(
-        newest.join(totals, "account_id", "left").join(ids, "account_id", "left"),
+        newest.join(totals, "account_id", "left").join(orphans, "account_id", "left").join(ids, "account_id", "left"),
         *("account_id", "taken_at", "portfolio_value", "buying_power"),
         position_count="size(held)",
-        open_trades="coalesce(open_trades, 0)",
-        orphan_positions="size(filter(held, symbol -> NOT coalesce(array_contains(open_symbols, symbol), false)))",
-        daily_pnl="coalesce(daily_pnl, 0)",
+        **{name: f"coalesce({name}, 0)" for name in ("open_trades", "orphan_positions", "daily_pnl")},
         recent_trade_ids="coalesce(ids, array())",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions import clock
 from tickloom.functions.numeric import clip, finite, listed, literal
 from tickloom.functions.running import first_known, last_known
-from tickloom.operators.frames import derive, summarize
+from tickloom.operators.frames import derive, join_lookup, summarize
 from tickloom.operators.quantiles import exact_quantiles
 from tickloom.operators.series import BY_MINUTE, Series, accumulate
 
@@ -80,7 +80,7 @@ def filter_session(
 def filter_lookback(rows: DataFrame, days: float, ts: str = "ts", keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Rows at most ``days`` times 24 hours older than the newest of their key."""
     newest = summarize(rows, keys, _newest=f"max({ts})")
-    recent = rows.join(newest, list(keys), "left").where(f"{clock.seconds_between(ts, '_newest')} <= {days * 86400}")
+    recent = join_lookup(rows, newest, keys).where(f"{clock.seconds_between(ts, '_newest')} <= {days * 86400}")
     return recent.select(*rows.columns)
 
 
@@ -112,7 +112,7 @@ def winsorize(
 ) -> DataFrame:
     """Add ``name``, the value clipped to two exact quantiles of its key."""
     limits = exact_quantiles(rows, keys, value, _floor=low, _ceiling=high)
-    clipped = derive(rows.join(limits, list(keys), "left"), {name: clip(value, "_floor", "_ceiling")})
+    clipped = derive(join_lookup(rows, limits, keys), {name: clip(value, "_floor", "_ceiling")})
     return clipped.drop("_floor", "_ceiling")
 
 

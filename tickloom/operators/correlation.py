@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tickloom.functions.numeric import clip, literal
-from tickloom.operators.frames import derive, project, summarize
+from tickloom.operators.frames import derive, join_lookup, project, summarize
 
 _SUMS = ("n", "sum_i", "sum_j", "square_i", "square_j", "product")
 
@@ -31,7 +31,7 @@ def pair_correlations(rows: DataFrame, keys: Sequence[str], vector: str, width:
     keys = list(keys)
     vectors = project(rows, *keys, _values=vector)
     if not centered:
-        vectors = vectors.join(summarize(vectors, keys, _origin="min(_values)"), keys, "left")
+        vectors = join_lookup(vectors, summarize(vectors, keys, _origin="min(_values)"), keys)
     shifted = derive(vectors, key=f"struct({', '.join(keys)})").drop(*keys)
     first, second = (places.astype(np.int32) for places in np.triu_indices(width, 1))
 
@@ -57,6 +57,14 @@ def pair_correlations(rows: DataFrame, keys: Sequence[str], vector: str, width:
     return project(pairs, *keys, "i", "j", n="bigint(n)", r=clip("r", -1, 1))
 
 
+def correlation_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, the correlation ``r`` of each column with each later ``other``, over the complete rows."""
+    names = literal(list(columns))
+    vector = f"array({', '.join(f'double({name})' for name in columns)})"
+    pairs = pair_correlations(rows.dropna(subset=list(columns)), keys, vector, len(columns))
+    return project(pairs, *keys, feature=f"{names}[i]", other=f"{names}[j]", n="n", r="r")
+
+
 def judge_features(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from tickloom.functions import clock
 from tickloom.functions.paths import path_sum
 from tickloom.functions.running import previous
 from tickloom.operators.cleaning import PRICES
-from tickloom.operators.frames import derive, derive_once, project, summarize, union_all
+from tickloom.operators.frames import derive, derive_once, join_lookup, project, summarize, union_all
 from tickloom.operators.quantiles import exact_quantiles
 from tickloom.operators.series import BY_BAR_NO, BY_MINUTE, Series, accumulate, number_rows, with_paths
 
@@ -69,13 +69,13 @@ def test_starts(bars: DataFrame, test_months: int = 12) -> DataFrame:
     As a position, the cut keeps stages in bar order even where times step back.
     """
     cuts = summarize(bars, ["symbol"], _cut=clock.minus_utc_months("max(ts)", test_months))
-    return summarize(bars.join(cuts, "symbol", "left"), ["symbol"], test_start="count_if(ts < _cut)")
+    return summarize(join_lookup(bars, cuts, ["symbol"]), ["symbol"], test_start="count_if(ts < _cut)")
 
 
 def with_stage(rows: DataFrame, starts: DataFrame, train_share: float = 0.8, purge_bars: int = 30) -> DataFrame:
     """Add ``stage`` by ``seq``: ``test`` from :func:`test_starts` on, and a split by share before."""
     earlier = split_by_share(train_share, purge_bars, "seq", "test_start")
-    return derive(rows.join(starts, "symbol", "left"), stage=f"IF(seq >= test_start, 'test', {earlier})")
+    return derive(join_lookup(rows, starts, ["symbol"]), stage=f"IF(seq >= test_start, 'test', {earlier})")
 
 
 def standardize_by_fold(samples: DataFrame, features: Sequence[str], folds: Folds, keys: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -95,7 +95,7 @@ def standardize_by_fold(samples: DataFrame, features: Sequence[str], folds: Fold
     counts = {"train_rows": "count_if(own_fold < fold)", "validation_rows": "count_if(own_fold = fold)"}
     per_fold = summarize(memberships, [*keys, "fold"], **counts, **statistics)
     scores = {f"{name}_z": f"try_divide(`{name}` - _mean_{name}, _scale_{name})" for name in features}
-    return derive(assigned.where("fold >= 0").join(per_fold, [*keys, "fold"], "left"), scores).drop(*statistics)
+    return derive(join_lookup(assigned.where("fold >= 0"), per_fold, [*keys, "fold"]), scores).drop(*statistics)
 
 
 def _deviation(values: str, lost_degrees: int) -> str:

@@ -10,7 +10,7 @@ from tickloom.functions import clock, metrics
 from tickloom.functions.numeric import literal, ticks
 from tickloom.functions.paths import at, earliest, first_reach, toward
 from tickloom.operators.asof import nearest_join
-from tickloom.operators.frames import derive, derive_once, expand_grid, fan_out, project, summarize, top_k, union_all
+from tickloom.operators.frames import derive, derive_once, expand_grid, fan_out, join_lookup, project, summarize, top_k, union_all
 from tickloom.operators.series import with_paths
 
 HORIZONS = (1, 5, 10, 15, 30, 45, 60)
@@ -183,7 +183,7 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int) -> Da
     """Per key, equally wide bins from its least to its greatest value, with counts and summed sizes."""
     ranges = summarize(rows, keys, lo=f"min({value})", width=f"(max({value}) - min({value})) / {bins}")
     binned = derive(
-        rows.join(ranges, list(keys), "left"),
+        join_lookup(rows, ranges, keys),
         {"bin": f"IF(width = 0, 0, int(least({bins - 1}, floor(({value} - lo) / width + 1e-7))))"},
         bin_low="lo + bin * width",
     )

@@ -1,14 +1,17 @@
-"""Shorthands for projecting, grouping and ranking with SQL expressions."""
+"""Shorthands for projecting, grouping, joining and ranking with SQL expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import literal
+from tickloom.runtime import broadcast_rows, materialize
+
+_SALTS = 64
 
 
 def derive(rows: DataFrame, /, *steps: Mapping[str, str], **columns: str) -> DataFrame:
@@ -23,7 +26,7 @@ def project(rows: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
     return rows.selectExpr(*kept, *(f"{sql} AS `{name}`" for name, sql in columns.items()))
 
 
-def summarize(rows: DataFrame, keys: Sequence[str] = (), /, **aggregates: str) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[str | Column] = (), /, **aggregates: str) -> DataFrame:
     """One row of named aggregates per combination of ``keys``."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))
 
@@ -85,6 +88,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a narrow table with one row per key to rows of which one key may hold a large share.
+
+    The lookup is computed now and counted. If it is small it is broadcast, and ``rows`` stay where
+    they are. Otherwise it is repeated per salt, so that a hot key spreads over many tasks. The salt
+    is the input partition, which is the same when a lost task is rerun.
+    """
+    lookup = materialize(lookup)
+    if lookup.count() <= broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salted = derive(rows, _salt=f"spark_partition_id() % {_SALTS}")
+    return salted.join(expand_grid(lookup, _salt=range(_SALTS)).hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def top_k(rows: DataFrame, order: str, k: int, keys: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows by ``order`` per key, numbered from 1 in ``rank``.
 

@@ -8,7 +8,7 @@ from tickloom.functions import clock
 from tickloom.functions.numeric import beyond
 from tickloom.functions.paths import toward
 from tickloom.functions.windows import Formulas, lead
-from tickloom.operators.frames import derive, project, summarize
+from tickloom.operators.frames import derive, join_lookup, project, summarize
 from tickloom.operators.series import BY_MINUTE, with_formulas
 from tickloom.operators.touches import first_touch
 from tickloom.runtime import materialize
@@ -69,7 +69,7 @@ def zone_touches(
     )
     expires = clock.plus_minutes("ts", expiry_minutes) if expiry_minutes else "timestamp(NULL)"
     zones = project(
-        zones.join(summarize(bars, ["symbol"], last_ts="max(ts)"), "symbol", "left"),
+        join_lookup(zones, summarize(bars, ["symbol"], last_ts="max(ts)"), ["symbol"]),
         *("symbol", "ts AS zone_ts", "direction", "zone_low", "zone_high"),
         edge=toward("direction", "zone_high", "zone_low"),
         seen_until=f"least(forgotten_ts, last_ts, {expires})",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions import clock, metrics
 from tickloom.functions.numeric import literal
-from tickloom.functions.running import equity, last_known_before, previous, running_sum, streak
+from tickloom.functions.running import equity, last_known_before, position, previous, running_sum, streak
 from tickloom.functions.signals import SIGN
 from tickloom.operators.frames import derive, expand_grid, fan_out, project, summarize
 from tickloom.operators.series import Series, accumulate, by_second
@@ -50,6 +50,16 @@ def breakdown(
     return summarize(fan_out(rows, ["*"], variants), [*keys, *names], **aggregates)
 
 
+def limit_per_day(trades: DataFrame, series: Series, max_trades: int, stop_after: str | None = None) -> DataFrame:
+    """Each day's first ``max_trades`` trades, ending early after one that meets ``stop_after``, such as a win.
+
+    The day must be among the keys of ``series``.
+    """
+    stopped = last_known_before(f"IF({stop_after or 'false'}, true, NULL)")
+    counted = accumulate(trades, series, _earlier=position(), _stopped=stopped)
+    return counted.where(f"_earlier < {max_trades} AND _stopped IS NULL").drop("_earlier", "_stopped")
+
+
 def with_equity(trades: DataFrame, net: str, series: Series) -> DataFrame:
     """Add running ``equity``, its ``peak`` from 0, ``drawdown``, ``max_drawdown`` and ``losing_streak``."""
     curve = accumulate(trades, series, _curve=equity(net), losing_streak=streak(f"{net} < 0"))

@@ -21,6 +21,12 @@ SELECT symbol, experiment, trial, stage, count(*) AS n, avg(label) AS base_rate,
        base_rate * (1 - base_rate) AS brier_constant, greatest(1, n // 10) AS n_eff, sqrt(0.25 / n_eff) AS standard_error
 FROM ranked GROUP BY symbol, experiment, trial, stage"""
 
+FEATURE_SET_AUC_GAIN = f"""
+SELECT *, auc - max(auc) FILTER (experiment = 'price') OVER (PARTITION BY symbol) AS gain,
+       coalesce(gain >= 0.005, false) AS keep
+FROM (SELECT symbol, experiment, count(auc) AS trials, avg(auc) AS auc
+      FROM ({CLASSIFIER_SCORECARD}) WHERE stage = 'validation' GROUP BY ALL)"""
+
 _CALIBRATION = """
 SELECT *, n >= 20 AS enough, sum(n * abs(mean_score - hit_rate)) OVER model / sum(n) OVER model AS ece
 FROM (SELECT symbol, experiment, trial, bin, count(*) AS n, avg(p_up) AS mean_score, avg(label) AS hit_rate

@@ -15,7 +15,7 @@ from tickloom.functions.running import running_sum, series_total
 from tickloom.models import store
 from tickloom.models.linear import Fit, fit_linear, with_prediction
 from tickloom.models.scaling import Scaling
-from tickloom.models.trees import TreeSettings, fit_trees, with_tree_prediction
+from tickloom.models.trees import TreeSettings, fit_trees, tree_inputs, with_tree_prediction
 from tickloom.operators import cleaning, datasets, evaluation, labels, sessions, venues
 from tickloom.operators.frames import derive, fan_out, project, spread, summarize, union_all
 from tickloom.operators.labels import BarrierSetup
@@ -36,7 +36,7 @@ IMPORTANCE_FEATURES = (
 )
 
 _BAR = ["symbol", "bar_no"]
-_SESSION_LEVELS = ("session_vwap", "prev_high", "prev_low", "prev_close", "prev_vwap", "night_high", "night_low")
+_SESSION_LEVELS = ("prev_high", "prev_low", "prev_close", "prev_vwap", "night_high", "night_low")
 _BARRIER_LABELS = {"p_long": "long_win", "p_short": "short_win", "p_up": "up_first"}
 
 
@@ -61,15 +61,16 @@ def barrier_study(
     Saves the models in ``barrier_models``, exports the ``test_scores`` and appends each model's
     validation and test AUC to ``barrier_runs``.
     """
-    bars = materialize(sessions.sessionize(_listed_range_bars(spark, data_dir), setup.max_gap_minutes))
+    bars = materialize(sessions.with_bar_seconds(_listed_range_bars(spark, data_dir), setup.max_gap_minutes))
     distances = [f"dist_{level}" for level in _SESSION_LEVELS]
 
     def indicators() -> DataFrame:
-        return with_formulas(bars, feature_sets.TICK_FLOW.formulas, BY_BAR_NO).select(*_BAR, *feature_sets.TICK_FLOW.columns)
+        featured = with_formulas(bars, feature_sets.TICK_FLOW.formulas, BY_BAR_NO)
+        return project(featured, *_BAR, indicators=tree_inputs(feature_sets.TICK_FLOW.columns))
 
     def levels() -> DataFrame:
-        vwaps = sessions.session_prices(bars).select(*_BAR, "session_vwap")
-        return with_distances(sessions.session_levels(bars).join(vwaps, _BAR), _SESSION_LEVELS, "tick_size").select(*_BAR, *distances)
+        located = with_distances(sessions.session_levels(bars), _SESSION_LEVELS, "tick_size")
+        return project(located, *_BAR, levels=tree_inputs(distances))
 
     def outcomes() -> DataFrame:
         staged = _staged_outcomes(bars, setup).where("stage = 'test' OR (stage != 'purged' AND seq + horizon < test_start)")
@@ -78,8 +79,7 @@ def barrier_study(
 
     labelled, *described = concurrently(spark, lambda part: materialize(part()), [outcomes, indicators, levels])
     samples = spread(labelled, *_BAR).join(described[0], _BAR, "left").join(described[1], _BAR, "left")
-    scaling = Scaling.fit(samples.where("stage = 'train'"), [*feature_sets.TICK_FLOW.columns, *distances])
-    samples = materialize(scaling.apply(samples).select(*labelled.columns, "x"))
+    samples = materialize(project(samples, *labelled.columns, x="concat(indicators, levels)"))
 
     def fit(target: tuple[int, str]):
         horizon, score = target
@@ -100,7 +100,7 @@ def barrier_study(
     aucs = evaluation.roc_auc(cases, ["horizon", "stage", "target"], "p", "y")
     settings = {name: literal(value) for name, value in asdict(trees).items()}
     fitted = {f"{score}_{horizon}": model for (horizon, score), model in models.items() if model}
-    description = {"scaling": asdict(scaling), "setup": asdict(setup), "trees": asdict(trees), "models": list(fitted)}
+    description = {"features": [*feature_sets.TICK_FLOW.columns, *distances], "setup": asdict(setup), "trees": asdict(trees), "models": list(fitted)}
     folder = output_folder(spark, out_dir, "barrier_study")
     run_all(
         spark,
@@ -121,16 +121,17 @@ def permutation_importance(
     """
     bars = materialize(number_rows(_listed_range_bars(spark, data_dir), BY_BAR_NO))
     formulas = (feature_sets.RANGE_MOMENTUM + feature_sets.RANGE_DELTA).formulas
-    featured = with_formulas(bars, formulas, BY_BAR_NO).select(*_BAR, *IMPORTANCE_FEATURES)
-    labelled = _staged_outcomes(bars, BarrierSetup(horizons=[10])).where("up_first IS NOT NULL AND stage IN ('train', 'validation')")
-    samples = materialize(labelled.select(*_BAR, "stage", "up_first").join(featured, _BAR))
-    training = samples.where("stage = 'train'")
-    scaling = Scaling.fit(training, IMPORTANCE_FEATURES)
-    drawn = derive(scaling.apply(samples.where("stage = 'validation'")), draw=uniform(*_BAR))
+    featured, labelled = run_all(
+        spark,
+        lambda: materialize(project(with_formulas(bars, formulas, BY_BAR_NO), *_BAR, x=tree_inputs(IMPORTANCE_FEATURES))),
+        lambda: materialize(_staged_outcomes(bars, BarrierSetup(horizons=[10])).select(*_BAR, "stage", "up_first")),
+    )
+    samples = labelled.where("up_first IS NOT NULL").join(featured, _BAR)
+    drawn = derive(samples.where("stage = 'validation'"), draw=uniform(*_BAR))
     model, evaluated = run_all(
         spark,
-        lambda: fit_trees(scaling.apply(training), _BAR, "up_first", "classifier", trees),
-        lambda: materialize(drawn.select(*_BAR, "up_first", "x", "draw").orderBy("draw", *_BAR).limit(max_rows)),
+        lambda: fit_trees(samples.where("stage = 'train'"), _BAR, "up_first", "classifier", trees),
+        lambda: materialize(drawn.orderBy("draw", *_BAR).limit(max_rows)),
     )
     variants = evaluation.shuffled_inputs(evaluated, _BAR, len(IMPORTANCE_FEATURES), repeats)
     aucs = evaluation.roc_auc(with_tree_prediction(variants, model, "p_up"), ["repeat", "shuffled"], "p_up", "up_first")

@@ -12,7 +12,7 @@ from tickloom.models.linear import Fit, fit_linear, with_prediction
 from tickloom.models.scaling import Scaling
 from tickloom.operators import clusters, datasets, evaluation, exits
 from tickloom.operators.exits import TradeRules
-from tickloom.operators.frames import derive, expand_grid, project, summarize
+from tickloom.operators.frames import derive, expand_grid, join_lookup, project, summarize
 from tickloom.operators.series import BY_BAR_NO, Series, number_rows, with_formulas
 from tickloom.plans import inputs
 from tickloom.runtime import materialize
@@ -71,7 +71,7 @@ def cluster_entry_study(
         figures[f"{half}_win_share"] = metrics.share(f"{net} > 0")
         figures[f"{half}_mean_net_ticks"] = f"avg({net})"
         figures[f"{half}_t_value"] = metrics.t_value(net)
-    sized = trades.join(summarize(bars, ["symbol"], bars="count(*)"), "symbol", "left")
+    sized = join_lookup(trades, summarize(bars, ["symbol"], bars="count(*)"), ["symbol"])
     eligible = f"fit_trades >= {min_trades}"
     ranking = f"PARTITION BY symbol, entry_type ORDER BY {eligible} DESC, round(fit_mean_net_ticks, 9) DESC, exit_style"
     return derive(
@@ -107,7 +107,7 @@ def cluster_entry_ranking(spark: SparkSession, data_dir: str, shifts: int = 199,
     samples = Scaling.fit(samples.where("fold < 0"), list(features)).apply(samples)
 
     fits = [Fit(f"IF(exit_seq < start_{k}, won, NULL)", penalty=10.0) for k in range(len(folds))]
-    coefficients = fit_linear(samples.join(starts, "symbol", "left"), len(features), fits, logistic=True)
+    coefficients = fit_linear(join_lookup(samples, starts, ["symbol"]), len(features), fits, logistic=True)
     scored = with_prediction(samples.where("fold >= 0"), coefficients, "fold", "score", logistic=True)
     scored = materialize(scored.select("symbol", "sample_no", "score", "won"))
     test = evaluation.circular_shift_test(scored, ["symbol"], "sample_no", "score", "won", shifts)

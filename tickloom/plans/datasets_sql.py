@@ -94,3 +94,10 @@ WITH {MINUTE_BARS}, windows AS (
 SELECT symbol, ts, center, scale, [(x - center) / scale FOR x IN seen] AS closes, volumes,
        [(x - center) / scale FOR x IN ahead] AS target
 FROM windows WHERE seq >= 59 AND seq % 5 = 4 AND len(ahead) = 15"""
+
+FORECAST_HISTORIES = f"""
+WITH {MINUTE_BARS}, known AS (
+    SELECT f.symbol, made_at, unnest(range(seq - 219, seq + 1)) AS seq
+    FROM (SELECT DISTINCT symbol, made_at FROM forecast_log) f ASOF JOIN bars b ON b.symbol = f.symbol AND made_at >= ts)
+SELECT symbol, made_at, list(close ORDER BY seq) AS closes, list(volume ORDER BY seq) AS volumes
+FROM known JOIN bars USING (symbol, seq) GROUP BY symbol, made_at HAVING count(*) = 220"""

@@ -92,7 +92,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The distribution of each symbol's one-hour errors, to show bias and fat tails that a mean hides."""
     residuals = project(_pairs(spark, data_dir), "symbol", residual="round(actual_60m_price - pred_60m, 6)").dropna()
-    return forecasts.histogram(residuals, ["symbol"], "residual", bins).withColumnRenamed("total_size", "abs_error")
+    return forecasts.histogram(materialize(residuals), ["symbol"], "residual", bins).withColumnRenamed("total_size", "abs_error")
 
 
 def quantile_loss(spark: SparkSession, data_dir: str, direction_weight: float = 0.3) -> DataFrame:

@@ -12,7 +12,7 @@ from tickloom.functions.running import equity
 from tickloom.functions.windows import Formulas
 from tickloom.operators import exits, imbalances, reversals, venues, zones
 from tickloom.operators.exits import TradeRules
-from tickloom.operators.frames import derive, project, summarize, union_all, union_sources
+from tickloom.operators.frames import derive, join_lookup, project, summarize, union_all, union_sources
 from tickloom.operators.series import Series, accumulate, with_formulas
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder, run_all
@@ -219,7 +219,7 @@ def order_flow_study_report(
 
     segments = "array('all', IF(direction = 1, 'long', 'short'), IF(exit_seq < bars div 2, 'first_half', 'second_half'))"
     results = project(
-        trades.where("exit_reason != 'open'").join(market, "symbol", "left"),
+        join_lookup(trades.where("exit_reason != 'open'"), market, ["symbol"]),
         *("symbol", "setup", "seq", "exit_reason", "net_bps"),
         r="net_bps / risk_bps",
         segment=f"explode({segments})",

@@ -12,7 +12,7 @@ from tickloom.functions.feature_sets import COMPACT, MULTISCALE
 from tickloom.functions.numeric import clip, literal
 from tickloom.models.linear import Fit, fit_linear, with_prediction
 from tickloom.models.scaling import Scaling
-from tickloom.models.trees import TreeSettings, fit_trees, with_tree_prediction
+from tickloom.models.trees import TreeSettings, fit_trees, tree_inputs, with_tree_prediction
 from tickloom.operators import datasets, levels
 from tickloom.operators.frames import derive, project, summarize, union_all
 from tickloom.operators.labels import future_closes
@@ -134,14 +134,13 @@ def multi_horizon_regression(
     bars = number_rows(inputs.minute_bars(spark, data_dir), length="bars")
     samples = project(
         with_formulas(bars, MULTISCALE.formulas + future_closes(horizons)),
-        *(*_BAR, *MULTISCALE.columns),
+        *_BAR,
+        x=tree_inputs(MULTISCALE.columns),
         **{f"return_{h}": f"100 * (close_in_{h} / close - 1)" for h in horizons},
         sample_no=f"seq - {WARMUP_BARS}",
         samples=f"bars - {WARMUP_BARS + max(horizons)}",
     )
     samples = materialize(derive(samples.where("sample_no >= 0 AND sample_no < samples"), stage=datasets.split_by_share()))
-    scaling = Scaling.fit(samples.where("stage = 'train'"), MULTISCALE.columns)
-    samples = materialize(scaling.apply(samples).drop(*MULTISCALE.columns))
 
     def predicted(horizon: int) -> DataFrame:
         settled = f"IF({datasets.split_by_share(purge=horizon)} = 'train', {_tamed(f'return_{horizon}', horizon)}, NULL)"

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 BLOCK_SLOTS = "spark.tickloom.blockSlots"
 CHUNK_ROWS = "spark.tickloom.chunkRows"
+BROADCAST_ROWS = "spark.tickloom.broadcastRows"
 CONCURRENT_JOBS = "spark.tickloom.concurrentJobs"
 
 SESSION_DEFAULTS = {
@@ -25,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Window stages do far more work per byte than a scan, so small partitions are worth keeping.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Longer generated methods are never compiled by the JVM, and wide feature sets would produce them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -55,6 +59,11 @@ def chunk_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CHUNK_ROWS, "3400"))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of a narrow per-key table that are sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS, "200000"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -114,6 +114,11 @@ def update_rows(updates: DataFrame, path: str, keys: Sequence[str], on: Sequence
     return changed
 
 
+def compact(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> None:
+    """Copy a keyed table's current rows to ``target`` as one revision, for when revisions have piled up."""
+    insert_rows(read_current(spark, path, keys), target, keys)
+
+
 def run_stamp() -> str:
     """The current UTC time as sortable text, to tell runs and versions apart."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")

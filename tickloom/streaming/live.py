@@ -1,0 +1,54 @@
+"""Low-latency streams that keep their state in Spark's state store, bounded by a watermark.
+
+They suit dashboards and alerts on any streaming source. Rows later than ``lateness`` are ignored; where
+every row must count, use :mod:`tickloom.streaming.views`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions import indicators
+from tickloom.operators.cleaning import HAS_TIME_AND_PRICES, POSITIVE_PRICES
+from tickloom.operators.frames import derive, project, summarize
+from tickloom.operators.resampling import CANDLE
+
+
+def live_bars(minutes: DataFrame, length: str = "5 minutes", lateness: str = "10 minutes") -> DataFrame:
+    """Longer bars from a feed of minute bars, in which copies count once."""
+    unique = minutes.where(POSITIVE_PRICES).withWatermark("ts", lateness).dropDuplicates(["symbol", "ts"])
+    bars = summarize(unique, ["symbol", F.window("ts", length)], **CANDLE, minutes="int(count(*))")
+    return project(bars, "symbol", "window.start AS bucket_start", *CANDLE, "minutes")
+
+
+def live_volatility(
+    returns: DataFrame, length: str = "60 minutes", slide: str = "15 minutes", lateness: str = "10 minutes"
+) -> DataFrame:
+    """Realised volatility and its regime in sliding windows, from a feed with each minute's ``change``."""
+    windows = summarize(
+        returns.withWatermark("ts", lateness),
+        ["symbol", F.window("ts", length, slide)],
+        n="int(count(change))",
+        realized_vol=f"stddev_pop(change) * sqrt({indicators.BARS_PER_DAY})",
+    )
+    started = project(windows.where("n >= 2"), "symbol", "window.start AS window_start", "n", "realized_vol")
+    return derive(started, vol_regime=indicators.volatility_regime("realized_vol"))
+
+
+def live_sessions(range_bars: DataFrame, gap: str = "45 minutes", lateness: str = "10 minutes") -> DataFrame:
+    """The totals and VWAP of each session of range bars, emitted once a pause has ended it."""
+    unique = range_bars.where(HAS_TIME_AND_PRICES).withWatermark("ts", lateness).dropDuplicates(["symbol", "bar_no", "ts"])
+    sessions = summarize(
+        unique,
+        ["symbol", F.session_window("ts", gap)],
+        session_start="min(ts)",
+        session_end="max(ts)",
+        bars="count(*)",
+        high="max(high)",
+        low="min(low)",
+        volume="coalesce(sum(volume), 0)",
+        delta="coalesce(sum(delta), 0)",
+        vwap=f"try_divide(sum({indicators.TYPICAL_PRICE} * volume), sum(volume))",
+    )
+    return sessions.drop("session_window")

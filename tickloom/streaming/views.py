@@ -13,12 +13,12 @@ from tickloom.functions import clock, flow, indicators
 from tickloom.functions.running import running_step_sum, running_sum, smoothed, span_alpha
 from tickloom.functions.windows import Formulas
 from tickloom.operators import cleaning, forecasts, zones
-from tickloom.operators.frames import derive, fan_out, project, summarize, union_all
+from tickloom.operators.frames import derive, fan_out, join_lookup, project, summarize, union_all
 from tickloom.operators.resampling import CANDLE
 from tickloom.operators.series import with_formulas
 from tickloom.runtime import materialize, run_all
 from tickloom.sources.tables import LOG_HORIZONS
-from tickloom.streaming.tables import StreamTable, earliest_per_symbol, in_months_of
+from tickloom.streaming.tables import StreamTable, earliest_per_symbol, in_months_of, with_since
 
 _MINUTE = ["symbol", "ts"]
 _FORECAST = ["symbol", "made_at"]
@@ -132,7 +132,7 @@ class SessionView:
         )
         pieces, touched = summarize(slotted, ["symbol", "slot"], **self._TOTALS).drop("slot"), None
         if batch > 0:
-            stored = self.results.read(spark, batch).join(earliest_per_symbol(arrivals), "symbol")
+            stored = with_since(self.results.read(spark, batch), earliest_per_symbol(arrivals))
             touched = materialize(stored.where(f"{clock.plus_minutes('session_end', self.gap_minutes)} >= since").drop("since"))
             pieces = pieces.unionByName(touched)
         order = "PARTITION BY symbol ORDER BY session_start"
@@ -179,12 +179,12 @@ class IndicatorView:
             known = self.results.read(rows.sparkSession, batch, in_months_of(arrivals, "ts"))
             arrivals = materialize(arrivals.join(known, _MINUTE, "left_anti"))
             starts = earliest_per_symbol(arrivals)
-            stored = materialize(self.results.since(starts, batch, self._WINDOW + 1).join(starts, "symbol"))
+            stored = materialize(self.results.since(starts, batch, self._WINDOW + 1))
             oldest = summarize(stored.where("ts < since"), ["symbol"], oldest_ts="min(ts)")
             stored = derive(stored.join(oldest, "symbol", "left"), is_resumed="ts <=> oldest_ts")
         bars = materialize(union_all([arrivals, project(stored, *bar, "is_resumed", stored=state)]))
         updated = with_formulas(bars, self._formulas())
-        self.results.write(updated.join(starts, "symbol").where("ts >= since") if batch > 0 else updated, batch)
+        self.results.write(with_since(updated, starts).where("ts >= since") if batch > 0 else updated, batch)
 
 
 class ZoneView:
@@ -217,13 +217,13 @@ class ZoneView:
             events, outdated = self._events(with_formulas(arrivals, heavy)), None
         else:
             starts = earliest_per_symbol(arrivals)
-            stored = materialize(self.results.read(spark, batch).join(starts, "symbol"))
+            stored = materialize(with_since(self.results.read(spark, batch), starts))
             past = summarize(stored.where("event_ts < since"), ["symbol", "zone_ts"], ended="any(event NOT IN ('formed', 'proven'))")
             alive = project(past.where("NOT ended"), "symbol", alive_ts="zone_ts")
-            context = self.history.since(starts, batch, max(self.rules.lifetime_bars + 1, heavy.lookback))
+            context = self.history.since(starts, batch, max(self.rules.lifetime_bars + 1, heavy.lookback)).drop("since")
             bars = with_formulas(materialize(arrivals.unionByName(context).dropDuplicates(_MINUTE)), heavy)
-            bars = derive(bars.join(starts.join(alive, "symbol", "left"), "symbol"), heavy="IF(ts < since, ts <=> alive_ts, heavy)")
-            events = self._events(bars).join(starts, "symbol").where("event_ts >= since").drop("since")
+            bars = derive(with_since(bars, starts.join(alive, "symbol", "left")), heavy="IF(ts < since, ts <=> alive_ts, heavy)")
+            events = with_since(self._events(bars), starts).where("event_ts >= since").drop("since")
             outdated = stored.where("event_ts >= since").drop("since")
         run_all(spark, lambda: self.history.write(arrivals, batch), lambda: self.results.write(events, batch, outdated))
 
@@ -249,13 +249,13 @@ class ActualsView:
     def _affected(self, made: DataFrame, closes: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
         """The forecasts that these arrivals may change, and all the closes needed to score them."""
         starts = earliest_per_symbol(closes)
-        before = self.closes.since(starts, batch, 1).join(starts, "symbol").where("ts < since")
+        before = self.closes.since(starts, batch, 1).where("ts < since")
         settled = starts.join(project(before, "symbol", settled_ts="ts"), "symbol", "left")
-        stored = self.forecasts.read(made.sparkSession, batch).join(made, _FORECAST, "left_anti").join(settled, "symbol")
+        stored = with_since(self.forecasts.read(made.sparkSession, batch).join(made, _FORECAST, "left_anti"), settled)
         reopened = stored.where(f"settled_ts IS NULL OR {clock.plus_minutes('base_ts', max(LOG_HORIZONS))} > settled_ts")
         affected = materialize(made.unionByName(reopened.drop("since", "settled_ts")))
         needed = self.closes.since(earliest_per_symbol(affected.dropna(subset=["base_ts"]), "base_ts"), batch, 1)
-        return affected, materialize(cleaning.keep_latest(closes.unionByName(needed), _MINUTE, "row_id"))
+        return affected, materialize(cleaning.keep_latest(closes.unionByName(needed.drop("since")), _MINUTE, "row_id"))
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
@@ -268,7 +268,7 @@ class ActualsView:
         )
         affected, prices = self._affected(made, closes, batch) if batch > 0 else (made, closes)
         newest = summarize(prices, ["symbol"], newest_ts="max(ts)")
-        due = affected.join(newest, "symbol").where(f"newest_ts >= {clock.plus_minutes('base_ts', max(LOG_HORIZONS))}")
+        due = join_lookup(affected, newest, ["symbol"]).where(f"newest_ts >= {clock.plus_minutes('base_ts', max(LOG_HORIZONS))}")
         scored = materialize(forecasts.match_actuals(due, prices, LOG_HORIZONS))
 
         def publish(table: StreamTable) -> None:
