@@ -77,10 +77,21 @@ def range_bars(rng: random.Random, persistence: float = 0.5, count: int = 2400)
     for symbol, length in (("FUT", count), ("SHORT_FUT", 150), ("UNLISTED", 300)):
         ts, bar_no = utc("2023-03-12 22:00"), 1000
         for position, candle in enumerate(candles(rng, length, 15000, 0.25, 42, persistence)):
-            ts += timedelta(days=150) if position % (count // 8) == 0 else timedelta(seconds=rng.choice([-2, 0, 20, 45, 90]))
+            ts += (
+                timedelta(days=150)
+                if position % (count // 8) == 0
+                else timedelta(seconds=rng.choice([-2, 0, 20, 45, 90]))
+            )
             bar_no += rng.choice([1, 1, 1, 3])
             ask, bid = float(rng.randint(0, 200)), float(rng.randint(0, 200))
-            flows = {"volume": ask + bid, "ask": ask, "bid": bid, "delta": ask - bid, "max_delta": ask, "min_delta": -bid}
+            flows = {
+                "volume": ask + bid,
+                "ask": ask,
+                "bid": bid,
+                "delta": ask - bid,
+                "max_delta": ask,
+                "min_delta": -bid,
+            }
             row = candle | flows | {"symbol": symbol, "bar_no": bar_no, "ts": ts, "session_delta": float(position % 50)}
             rows.append(row | {rng.choice(["ts", "low", "ask"]): None} if rng.random() < 0.02 else row)
     return _with_copies(rng, rows)
@@ -91,9 +102,15 @@ def classifier_scores(rng: random.Random, bars: list[dict]) -> list[dict]:
     rows = []
     for symbol, bar_no in sorted({(bar["symbol"], bar["bar_no"]) for bar in bars}):
         for trial in (0, 1):
-            scores = {name: rng.choice([None, *[round(rng.betavariate(6, 6), 2)] * 50]) for name in ("p_up", "p_long", "p_short")}
+            scores = {
+                name: rng.choice([None, *[round(rng.betavariate(6, 6), 2)] * 50])
+                for name in ("p_up", "p_long", "p_short")
+            }
             stage = "validation" if bar_no < 3600 else "test"
-            rows.append(scores | {"symbol": symbol, "experiment": "price", "trial": trial, "bar_no": bar_no, "fold": 0, "stage": stage})
+            rows.append(
+                scores
+                | {"symbol": symbol, "experiment": "price", "trial": trial, "bar_no": bar_no, "fold": 0, "stage": stage}
+            )
     return rows
 
 
@@ -109,12 +126,19 @@ def order_flow(rng: random.Random, persistence: float = 0.3, count: int = 3000)
             for venue in ("perp", "spot", "inverse", "combined"):
                 flows = {name: round(rng.gauss(burst, 1), 2) for name in ("delta", "vd_b2", "vd_b10", "vd_b11")}
                 row = flows | {"symbol": symbol, "venue": venue, "ts": ts, "oi_close": float(rng.randint(990, 1010))}
-                minutes.append(row | candle | {"volume": round(rng.uniform(5, 15) + 4 * abs(burst), 2)} if venue == "perp" else row)
+                minutes.append(
+                    row | candle | {"volume": round(rng.uniform(5, 15) + 4 * abs(burst), 2)} if venue == "perp" else row
+                )
             if rng.random() < 0.15:
                 heavy, light = rng.choice([("buy", "sell"), ("sell", "buy")])
-                levels = [{"price": float(int(candle["low"]) + k), heavy: rng.choice([12.0, *[13.5] * 8]), light: 4.5} for k in range(9)]
+                levels = [
+                    {"price": float(int(candle["low"]) + k), heavy: rng.choice([12.0, *[13.5] * 8]), light: 4.5}
+                    for k in range(9)
+                ]
                 footprints.append({"symbol": symbol, "venue": "perp", "ts": ts, "bin_size": 1.0, "levels": levels})
-                footprints.append({"symbol": symbol, "venue": "inverse", "ts": ts, "bin_size": 0.5, "levels": rng.choice([None, []])})
+                footprints.append(
+                    {"symbol": symbol, "venue": "inverse", "ts": ts, "bin_size": 0.5, "levels": rng.choice([None, []])}
+                )
     spoiled = _spoiled(rng, minutes, ("close", "volume", "delta", "vd_b10", "oi_close"))
     return _with_copies(rng, spoiled), _with_copies(rng, footprints)
 

@@ -16,7 +16,9 @@ def minute_bars(folder: str) -> dict[str, list]:
 
 
 def range_bars(folder: str) -> dict[str, list]:
-    return grouped(records(folder, f"WITH {RANGE_BARS} FROM bars JOIN instruments USING (symbol) ORDER BY seq"), "symbol")
+    return grouped(
+        records(folder, f"WITH {RANGE_BARS} FROM bars JOIN instruments USING (symbol) ORDER BY seq"), "symbol"
+    )
 
 
 def perp_bars(folder: str) -> dict[str, list]:

@@ -37,7 +37,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
         table = Path(folder) / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), table / f"part-{len(list(table.iterdir())):03}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(list(rows), schema), table / f"part-{len(list(table.iterdir())):03}.parquet"
+        )
     return str(folder)
 
 
@@ -69,7 +71,10 @@ def grouped(rows: Iterable, *keys: str) -> dict:
 def rows_of(result: DataFrame, *order: str) -> list[SimpleNamespace]:
     """A result's rows as objects, sorted by the given columns."""
     table = result.toArrow()
-    return [SimpleNamespace(**row) for row in (table.sort_by([(c, "ascending") for c in order]) if order else table).to_pylist()]
+    return [
+        SimpleNamespace(**row)
+        for row in (table.sort_by([(c, "ascending") for c in order]) if order else table).to_pylist()
+    ]
 
 
 def column(result: DataFrame, name: str, *order: str) -> list:
@@ -82,9 +87,13 @@ def _differences(actual: pa.ChunkedArray, expected: pa.ChunkedArray, tolerance:
         lengths_differ = _differences(pc.list_value_length(actual), pc.list_value_length(expected), 0)
         if len(lengths_differ):
             return lengths_differ
-        return pc.list_parent_indices(actual).to_numpy()[_differences(pc.list_flatten(actual), pc.list_flatten(expected), tolerance)]
+        return pc.list_parent_indices(actual).to_numpy()[
+            _differences(pc.list_flatten(actual), pc.list_flatten(expected), tolerance)
+        ]
     if pa.types.is_floating(actual.type):
-        equal = pc.less_equal(pc.abs(pc.subtract(actual, expected)), pc.multiply(pc.add(pc.abs(expected), 0.1), tolerance))
+        equal = pc.less_equal(
+            pc.abs(pc.subtract(actual, expected)), pc.multiply(pc.add(pc.abs(expected), 0.1), tolerance)
+        )
     else:
         equal = pc.equal(actual, expected)
     same = pc.or_(pc.fill_null(equal, False), pc.and_(pc.is_null(actual), pc.is_null(expected)))
@@ -108,11 +117,13 @@ def assert_same(
     actual, expected = (side.cast(schema).sort_by([(name, "ascending") for name in key]) for side in (actual, expected))
     if actual.num_rows != expected.num_rows:
         have, want = ({tuple(row.values()) for row in side.select(key).to_pylist()} for side in (actual, expected))
-        raise AssertionError(
-            f"{actual.num_rows} rows, not {expected.num_rows}: extra {list(have - want)[:3]}, missing {list(want - have)[:3]}"
-        )
+        extra, missing = list(have - want)[:3], list(want - have)[:3]
+        raise AssertionError(f"{actual.num_rows} rows, not {expected.num_rows}: extra {extra}, missing {missing}")
     for name in schema.names:
         wrong = _differences(actual[name], expected[name], tolerance)
         if len(wrong):
-            have, want = (side.select(list(dict.fromkeys([*key, name]))).take(wrong[:2]).to_pylist() for side in (actual, expected))
+            have, want = (
+                side.select(list(dict.fromkeys([*key, name]))).take(wrong[:2]).to_pylist()
+                for side in (actual, expected)
+            )
             raise AssertionError(f"{name} differs in {len(wrong)} of {actual.num_rows} rows: {have}, not {want}")

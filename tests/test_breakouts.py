@@ -54,7 +54,10 @@ def outcomes(entry, day, day_before):
     risk, previous = entry.risk_ticks, max((mirrored(bar).high for bar in day_before), default=0)
     targets = {"1.5R": 1.5 * risk, "2R": 2 * risk, "3R": 3 * risk, "partial": 2 * risk}
     targets["prev_day"] = previous if previous >= risk else 2 * risk
-    return {(rule, early): play(path, entry, targets[rule], early, rule == "partial") for rule, early in product(targets, (True, False))}
+    return {
+        (rule, early): play(path, entry, targets[rule], early, rule == "partial")
+        for rule, early in product(targets, (True, False))
+    }
 
 
 @cache
@@ -68,19 +71,26 @@ def all_trades(folder):
         kept_days[symbol] = {date: day for date, day in days.items() if len(day) >= 60 and day[0].minute <= 575}
 
     trades = defaultdict(list)
-    for (symbol, date, *rules), entries in grouped(records(folder, sql), "symbol", "trade_date", *PARAMETERS[:3]).items():
+    for (symbol, date, *rules), entries in grouped(
+        records(folder, sql), "symbol", "trade_date", *PARAMETERS[:3]
+    ).items():
         days, played = kept_days[symbol], {}
         day_before = days.get(max((d for d in days if d < date), default=None), [])
         years_back = sum(date < (pd.Timestamp(max(days)) - pd.DateOffset(months=months)).date() for months in (12, 24))
         for filters in product(GRID.volume_filter, GRID.morning_only, GRID.sides):
             barred = {"both": 0, "long": -1, "short": 1}[filters[2]]
-            entry = next((e for e in entries if e.volume_ok >= filters[0] and e.morning >= filters[1] and e.direction != barred), None)
+            entry = next(
+                (e for e in entries if e.volume_ok >= filters[0] and e.morning >= filters[1] and e.direction != barred),
+                None,
+            )
             if entry is None:
                 continue
             if entry.candle_end not in played:
                 played[entry.candle_end] = outcomes(entry, days[date], day_before)
             for exits, (reason, gain) in played[entry.candle_end].items():
-                result = SimpleNamespace(entry=entry, symbol=symbol, reason=reason, net=gain - 2, money=(gain - 2) * entry.tick_value)
+                result = SimpleNamespace(
+                    entry=entry, symbol=symbol, reason=reason, net=gain - 2, money=(gain - 2) * entry.tick_value
+                )
                 result.period = ("test", "validation", "optimization")[years_back]
                 trades[*rules, *exits, *filters].append(result)
     return dict(trades)
@@ -94,7 +104,13 @@ def grid_rows(folder):
             money = [trade.money for trade in trades]
             gains, losses = sum(m for m in money if m > 0), -sum(m for m in money if m < 0)
             rows.append(
-                dict(zip(PARAMETERS, configuration), symbol=symbol, period=period, trades=len(trades), total_money=sum(money))
+                dict(
+                    zip(PARAMETERS, configuration),
+                    symbol=symbol,
+                    period=period,
+                    trades=len(trades),
+                    total_money=sum(money),
+                )
                 | {"win_share": plain.mean([m > 0 for m in money]), "profit_factor": gains / losses if losses else None}
                 | {"mean_net_r": plain.mean([trade.net / trade.entry.risk_ticks for trade in trades])}
                 | {"t_value": plain.t_value(money), "max_drawdown": plain.max_drawdown(money)}
@@ -104,7 +120,8 @@ def grid_rows(folder):
 
 def test_standard_trades(spark, tables, tmp_path):
     expected = [
-        vars(trade.entry) | {"target_rule": rule, "false_exit": early, "exit_reason": trade.reason, "net_ticks": trade.net}
+        vars(trade.entry)
+        | {"target_rule": rule, "false_exit": early, "exit_reason": trade.reason, "net_ticks": trade.net}
         for rule, early in product(GRID.target_rule, GRID.false_exit)
         for trade in all_trades(tables).get((15, "next_open", "level_40", rule, early, True, False, "both"), [])
     ]
@@ -120,7 +137,9 @@ def test_grid(spark, tables, tmp_path):
 def test_sensitivity(spark, tables):
     groups = defaultdict(list)
     for row, name in product(grid_rows(tables), PARAMETERS):
-        groups[name, str(row[name]).lower() if isinstance(row[name], bool) else str(row[name]), row["period"]].append(row)
+        groups[
+            name, str(row[name]).lower() if isinstance(row[name], bool) else str(row[name]), row["period"]
+        ].append(row)
     expected = [
         dict(zip(("parameter", "setting", "period"), key), results=len(rows))
         | {"mean_net_r": plain.mean([row["mean_net_r"] for row in rows])}
@@ -134,7 +153,9 @@ def test_sensitivity(spark, tables):
 def test_selection(spark, tables, tmp_path):
     expected = []
     for configuration in product(*asdict(GRID).values()):
-        row, by_period = dict(zip(PARAMETERS, configuration)), grouped(all_trades(tables).get(configuration, []), "period")
+        row, by_period = dict(zip(PARAMETERS, configuration)), grouped(
+            all_trades(tables).get(configuration, []), "period"
+        )
         for prefix, period in (("opt", "optimization"), ("val", "validation"), ("test", "test")):
             money = [trade.money for trade in by_period.get(period, [])]
             row |= {f"{prefix}_trades": len(money), f"{prefix}_t": plain.t_value(money), f"{prefix}_money": sum(money)}

@@ -24,7 +24,10 @@ OPEN = new_york("2025-01-06 09:30")
 def bars_of(spark, *prices, step=MINUTE):
     """Numbered bars from closes or from ``(low, high, close)``."""
     triples = [(p, p, p) if not isinstance(p, tuple) else p for p in prices]
-    rows = [("A", i, i, OPEN + i * step, float(c), float(h), float(lo), float(c), 1.0, 0.25) for i, (lo, h, c) in enumerate(triples)]
+    rows = [
+        ("A", i, i, OPEN + i * step, float(c), float(h), float(lo), float(c), 1.0, 0.25)
+        for i, (lo, h, c) in enumerate(triples)
+    ]
     doubles = ", ".join(f"{name} double" for name in ("open", "high", "low", "close", "volume", "tick_size"))
     return spark.createDataFrame(rows, f"symbol string, seq bigint, bar_no bigint, ts timestamp, {doubles}").coalesce(1)
 
@@ -47,7 +50,9 @@ def test_exponential_average_starts(spark, start, expected):
 
 def test_flat_prices(spark):
     flat = bars_of(spark, *[0.1] * 16)
-    last = rows_of(with_formulas(flat, indicators.rsi([14]) + indicators.bollinger([14]) + indicators.cci([14])), "ts")[13]
+    last = rows_of(
+        with_formulas(flat, indicators.rsi([14]) + indicators.bollinger([14]) + indicators.cci([14])), "ts"
+    )[13]
     assert (last.rsi_14, last.bb_std_14, last.bb_position_14, last.cci_14) == (0, 0, 0, None)
     assert column(with_formulas(flat, indicators.wilder_rsi([14])), "rsi_14", "ts") == [None] * 14 + [50] * 2
 
@@ -62,16 +67,28 @@ def test_first_true_range_and_adverse_moves(spark):
 def test_clock_changes_and_boundaries(spark):
     trade_days = (clock.local_date(instant(time), shift_hours=6) for time in ("2024-03-10 21:59", "2024-03-10 22:00"))
     assert evaluate(spark, *trade_days) == [date(2024, 3, 10), date(2024, 3, 11)]
-    times = ("2025-01-06 14:44:59", "2025-01-06 14:45", "2025-01-06 20:45", "2025-01-06 20:45:00.000001", "2025-01-04 16:00")
-    assert evaluate(spark, *(clock.in_trading_window(instant(time)) for time in times)) == [False, True, True, False, False]
+    times = (
+        "2025-01-06 14:44:59",
+        "2025-01-06 14:45",
+        "2025-01-06 20:45",
+        "2025-01-06 20:45:00.000001",
+        "2025-01-04 16:00",
+    )
+    assert evaluate(
+        spark, *(clock.in_trading_window(instant(time)) for time in times)
+    ) == [False, True, True, False, False]
     year_before = clock.minus_utc_months(instant("2024-02-29 23:30"), 12)
-    assert evaluate(spark, clock.format_local(year_before), clock.format_local("timestamp(NULL)")) == ["2023-02-28 18:30:00", None]
+    assert evaluate(
+        spark, clock.format_local(year_before), clock.format_local("timestamp(NULL)")
+    ) == ["2023-02-28 18:30:00", None]
 
 
 def test_a_pause_of_exactly_the_gap_keeps_the_session(spark):
     bars = derive(bars_of(spark, 1, 2, 3, step=5 * MINUTE), ts="ts + make_dt_interval(0, 0, 0, int(seq = 2))")
     priced = rows_of(sessions.session_prices(sessions.sessionize(bars, gap_minutes=5)), "seq")
-    assert [(row.session_no, row.minutes_since_start, row.session_twap) for row in priced] == [(1, 0, 1), (1, 5, 1.5), (2, 0, 3)]
+    assert [
+        (row.session_no, row.minutes_since_start, row.session_twap) for row in priced
+    ] == [(1, 0, 1), (1, 5, 1.5), (2, 0, 3)]
 
 
 def test_hindsight_levels(spark):
@@ -81,17 +98,23 @@ def test_hindsight_levels(spark):
 
 
 def test_hours_aligned_to_the_open(spark):
-    hours = rows_of(resample(derive(bars_of(spark, 1, 2, 3, step=40 * MINUTE), vwap="close"), [60], origin_minutes=30), "bucket_start")
+    hours = rows_of(
+        resample(derive(bars_of(spark, 1, 2, 3, step=40 * MINUTE), vwap="close"), [60], origin_minutes=30),
+        "bucket_start",
+    )
     assert [(row.bucket_start, row.close) for row in hours] == [(OPEN, 2), (OPEN + 60 * MINUTE, 3)]
 
 
 def test_value_area_takes_the_upper_neighbour_on_a_tie_and_stops_at_holes(spark):
-    areas = evaluate(spark, *(profiles.grow_value_area(f"array({volumes})", 0.7) for volumes in ("1D, 2, 5, 2, 0", "4D, 0, 5, 0, 5")))
+    areas = evaluate(
+        spark, *(profiles.grow_value_area(f"array({volumes})", 0.7) for volumes in ("1D, 2, 5, 2, 0", "4D, 0, 5, 0, 5"))
+    )
     assert [(area.poc, area.va_low, area.va_high) for area in areas] == [(2, 2, 3), (2, 2, 2)]
 
 
 @pytest.mark.parametrize(
-    ("next_bar", "expected"), [((99, 101.25, 100), ("stop", -4, "stop", None)), ((99.25, 101, 100.5), ("time", 2, "stop", True))]
+    ("next_bar", "expected"),
+    [((99, 101.25, 100), ("stop", -4, "stop", None)), ((99.25, 101, 100.5), ("time", 2, "stop", True))],
 )
 def test_stops_need_a_touch_and_targets_a_tick_more(spark, next_bar, expected):
     setup = labels.BarrierSetup([1], "fixed", size=4, min_ticks=1, warmup_bars=0)
@@ -104,7 +127,9 @@ def test_signals_and_confidence(spark):
     rows = spark.createDataFrame(confidences, "confidence_60m double, confidence_15m double")
     kinds = [row[0] for row in rows.selectExpr(Thresholds().trade_type()).collect()]
     assert kinds == ["BOOSTED_SWING", "SWING", "SCALP", None, "SWING", None]
-    assert evaluate(spark, forecasts.confidence("101", "103", "100"), forecasts.confidence("103", "101", "100")) == [1, 0]
+    assert evaluate(
+        spark, forecasts.confidence("101", "103", "100"), forecasts.confidence("103", "101", "100")
+    ) == [1, 0]
 
 
 def test_exit_styles(spark):
@@ -123,8 +148,12 @@ def test_exit_styles(spark):
         "limit": ({"limit_entry": True}, ("stop", 0, -100)),
         "unfinished": ({"target_r": 9.0}, ("open", None, None)),
     }
-    bars = bars_of(spark, (98.5, 100, 100), (99.5, 101.2, 101), (100.5, 101, 100.6), (99.9, 100.6, 99.9), (99.9, 102, 102))
-    entries = derive(spark.createDataFrame([(name,) for name in styles], "setup string"), symbol="'A'", seq="0L", direction="1")
+    bars = bars_of(
+        spark, (98.5, 100, 100), (99.5, 101.2, 101), (100.5, 101, 100.6), (99.9, 100.6, 99.9), (99.9, 102, 102)
+    )
+    entries = derive(
+        spark.createDataFrame([(name,) for name in styles], "setup string"), symbol="'A'", seq="0L", direction="1"
+    )
     entries = derive(entries, entry_price="100D", stop_ref="99D", level="100D")
     rules = {name: TradeRules(**free | changes) for name, (changes, _) in styles.items()}
     for row in rows_of(exits.take_trades(exits.with_risk(exits.with_rules(entries, rules)), bars, rules)):
@@ -133,7 +162,9 @@ def test_exit_styles(spark):
 
 
 def test_cluster_entries_wait_until_the_cluster_is_known_to_be_over(spark):
-    bars = bars_of(spark, (100, 101, 100), (100, 101, 101), (100, 101, 100), 110, 90, 104, (100.5, 108, 107), (100.2, 107, 100.5))
+    bars = bars_of(
+        spark, (100, 101, 100), (100, 101, 101), (100, 101, 100), 110, 90, 104, (100.5, 108, 107), (100.2, 107, 100.5)
+    )
     found = clusters.price_clusters(bars, min_bars=3, envelope_ticks=4)
     assert [(row.first_bar_no, row.last_bar_no) for row in rows_of(found)] == [(0, 2)]
     entries = rows_of(clusters.cluster_entries(found, bars, min_bars=3, away_ticks=8), "seq")
@@ -174,20 +205,30 @@ def test_repairs(spark):
     bars = derive(bars_of(spark, math.nan, 1, math.inf, 0), sparse="IF(seq = 0, 1, NULL)", venue="'x'")
     assert column(cleaning.fill_gaps(bars, ["close"], default=-1.0), "close", "ts") == [-1, 1, 1, 0]
     assert set(bars.columns) - set(cleaning.drop_sparse_columns(bars).columns) == {"sparse"}
-    last = rows_of(cleaning.repair_series(bars, [cleaning.ZeroRule(["close"], "x")], clock_offset_minutes=-60), "ts")[-1]
+    last = rows_of(
+        cleaning.repair_series(bars, [cleaning.ZeroRule(["close"], "x")], clock_offset_minutes=-60), "ts"
+    )[-1]
     assert (last.ts, last.close, last.repaired) == (OPEN - 57 * MINUTE, None, 1)
 
 
 def test_softplus_windows_restore_their_prices(spark):
-    (window,) = rows_of(datasets.sequence_windows(bars_of(spark, 0.5, 1, 2, 3), length=3, horizon=1, normalize="softplus"))
+    (window,) = rows_of(
+        datasets.sequence_windows(bars_of(spark, 0.5, 1, 2, 3), length=3, horizon=1, normalize="softplus")
+    )
     restored = [math.log1p(math.exp(x * window.scale + window.center)) for x in window.closes + window.target]
     assert restored == pytest.approx([0.5, 1, 2, 3]) and sum(window.closes) == pytest.approx(0)
 
 
 def test_dropping_the_earlier_of_two_correlated_features(spark):
     rows = derive(bars_of(spark, 1, 5, 2, 9), twin="2 * close + 1e6", flat="0.1D")
-    judged = rows_of(judge_features(rows, ["symbol"], ["close", "flat", "twin"], "high", 0.65, drop="earlier"), "feature_no")
-    assert [(row.dropped, row.target_corr) for row in judged] == [(True, pytest.approx(1)), (False, None), (False, pytest.approx(1))]
+    judged = rows_of(
+        judge_features(rows, ["symbol"], ["close", "flat", "twin"], "high", 0.65, drop="earlier"), "feature_no"
+    )
+    assert [(row.dropped, row.target_corr) for row in judged] == [
+        (True, pytest.approx(1)),
+        (False, None),
+        (False, pytest.approx(1)),
+    ]
 
 
 def test_rotating_scores_exposes_a_real_link(spark):

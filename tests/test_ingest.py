@@ -21,26 +21,44 @@ EXPORT_HEADER = "Bar;" + ";".join(landed.EXPORT_COLUMNS.values())
 
 def landed_files(folder, kind, bodies, symbol="AAA", **tables):
     files = [
-        {"file_id": number, "kind": kind, "symbol": symbol, "file_name": f"{number}.txt", "landed_at": NOON, "body": body}
+        {
+            "file_id": number,
+            "kind": kind,
+            "symbol": symbol,
+            "file_name": f"{number}.txt",
+            "landed_at": NOON,
+            "body": body,
+        }
         for number, body in enumerate(bodies, 1)
     ]
     return write_tables(folder / "tables", landed_files=files, **tables)
 
 
 def history_page(*bars, status="OK"):
-    results = [{"t": int(NOON.timestamp()) * 1000 + 60_000 * minute, "o": 1, "h": 2.5, "l": 0.5} | rest for minute, rest in bars]
+    results = [
+        {"t": int(NOON.timestamp()) * 1000 + 60_000 * minute, "o": 1, "h": 2.5, "l": 0.5} | rest
+        for minute, rest in bars
+    ]
     return json.dumps({"results": results, "unknown": {"a": [1]}, "status": status}, indent=1)
 
 
 def test_history_pages(spark, tmp_path):
-    complete = json.dumps({"status": "OK", "results": json.loads(history_page((7, {"c": 1}), (8, {"c": 1})))["results"]})
+    complete = json.dumps(
+        {"status": "OK", "results": json.loads(history_page((7, {"c": 1}), (8, {"c": 1})))["results"]}
+    )
     bodies = [
         history_page((0, {"c": 1.0, "v": 5, "vw": 1.1, "n": 3}), (1, {"c": 1.1}), (2, {"c": 1.2})),
         history_page((1, {"c": 2.0}), (1, {"c": 2.1, "v": "junk"}), (2, {}), status="DELAYED"),
         history_page((3, {"c": 9}), status="ERROR"),
         history_page((4, {"c": 9}), status="ok"),
-        *(complete[: complete.index("}") + 1], complete[:-1], complete[:-2], complete + " trailing", complete.replace('"', "'")),
-        *('{"status": "OK"}', "<html></html>", "", None),
+        *(
+            complete[: complete.index("}") + 1],
+            complete[:-1],
+            complete[:-2],
+            complete + " trailing",
+            complete.replace('"', "'"),
+        ),
+        '{"status": "OK"}', "<html></html>", "", None,
     ]
     tables, out = landed_files(tmp_path, "epoch_json", bodies), tmp_path / "out"
     bars = rows_of(ingest.ingest_history_pages(spark, tables, out), "ts")
@@ -56,9 +74,21 @@ def test_history_pages(spark, tmp_path):
     ingest.ingest_history_pages(spark, tables, out)
     assert read_log(spark, f"{out}/bars").count() == 3
 
+    repeat_and_correction = [*bodies, history_page((2, {"c": 1.2}), (1, {"c": 3.0}))]
+    ingest.ingest_history_pages(spark, landed_files(tmp_path / "later", "epoch_json", repeat_and_correction), out)
+    assert read_log(spark, f"{out}/bars").count() == 4
+    assert column(ingest.read_ingested_bars(spark, out), "close", "ts") == [1.0, 3.0, 1.2]
+
 
 def live_page(*bars, **fields):
-    return json.dumps(fields | {"values": [{"datetime": time, "open": "1", "high": "2", "low": "0.5", "close": "1.5"} | rest for time, rest in bars]})
+    return json.dumps(
+        fields
+        | {
+            "values": [
+                {"datetime": time, "open": "1", "high": "2", "low": "0.5", "close": "1.5"} | rest for time, rest in bars
+            ]
+        }
+    )
 
 
 def test_live_pages(spark, tmp_path):
@@ -87,8 +117,20 @@ def export_line(second, close, percent="0%", date="06.01.2025", volume="5"):
 
 
 def test_bar_exports(spark, tmp_path):
-    first = [EXPORT_HEADER, export_line(0, 1, "12.5%"), export_line(1, 1.2, " 12,5 % "), export_line(1, 1.1, "1'250.0%"), "", "2;x"]
-    second = [EXPORT_HEADER, export_line(1, 1.2, "12.5%", "06/01/2025"), export_line(2, 1.3, "", volume="n/a"), export_line(3, "")]
+    first = [
+        EXPORT_HEADER,
+        export_line(0, 1, "12.5%"),
+        export_line(1, 1.2, " 12,5 % "),
+        export_line(1, 1.1, "1'250.0%"),
+        "",
+        "2;x",
+    ]
+    second = [
+        EXPORT_HEADER,
+        export_line(1, 1.2, "12.5%", "06/01/2025"),
+        export_line(2, 1.3, "", volume="n/a"),
+        export_line(3, ""),
+    ]
     reordered = "\r\n".join(";".join(reversed(line.split(";"))) for line in second)
     bodies = ["\n".join(first), "﻿" + reordered + "\r\n", "\n".join(first).replace("Max Delta", "Other"), None]
     tables, out = landed_files(tmp_path, "export_csv", bodies), tmp_path / "out"
@@ -111,8 +153,17 @@ def test_bar_exports(spark, tmp_path):
 
 def test_session_csv(spark, tmp_path):
     header = "ts,open,high,low,close,volume\n"
-    times = ["2024-01-12T15:00:00Z", "2024-01-12T20:59:00Z", "2025-01-06T14:29:00Z", "2025-01-06 09:30:00-05:00", "2025-01-06T21:00:00Z"]
-    later = "2025-01-06T20:59Z,1,2,1,3,\r\n2025-01-06T14:30:00Z,1,2,1,4,x\r\n2025-01-06T15:00:00,1,2,1,5,1\r\n2025-01-06T15:01:00Z,1,2\r\n"
+    times = [
+        "2024-01-12T15:00:00Z",
+        "2024-01-12T20:59:00Z",
+        "2025-01-06T14:29:00Z",
+        "2025-01-06 09:30:00-05:00",
+        "2025-01-06T21:00:00Z",
+    ]
+    later = (
+        "2025-01-06T20:59Z,1,2,1,3,\r\n2025-01-06T14:30:00Z,1,2,1,4,x\r\n"
+        "2025-01-06T15:00:00,1,2,1,5,1\r\n2025-01-06T15:01:00Z,1,2\r\n"
+    )
     bodies = [header + "".join(f"{time},1,2,1,2,9\n" for time in times), header + later, header, "", None]
     bars = rows_of(ingest.ingest_session_csv(spark, landed_files(tmp_path, "plain_csv", bodies)), "ts")
     assert [(bar.ts, bar.close, bar.volume) for bar in bars] == [
@@ -150,4 +201,7 @@ def test_clean_bars_in_shuffled_and_repeated_batches(spark, built_tables, tmp_pa
     assert_same(merged, duck(built_tables, CLEAN_BARS))
 
     part = bar_store.read_bars(spark, f"{tmp_path}/out/bars", "STOCK", "2023-05-02", "2023-05-03")
-    assert {(bar.symbol, str(bar.ts.date())) for bar in rows_of(part)} == {("STOCK", "2023-05-02"), ("STOCK", "2023-05-03")}
+    assert {(bar.symbol, str(bar.ts.date())) for bar in rows_of(part)} == {
+        ("STOCK", "2023-05-02"),
+        ("STOCK", "2023-05-03"),
+    }

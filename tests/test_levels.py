@@ -17,7 +17,9 @@ def value_area(bars):
         return {}
     volumes = dict.fromkeys(range(-1, 101), 0.0)
     for bar in bars:
-        first, last = (min(99, math.floor((price - lowest) / width + 1e-7)) if width else 0 for price in (bar.low, bar.high))
+        first, last = (
+            min(99, math.floor((price - lowest) / width + 1e-7)) if width else 0 for price in (bar.low, bar.high)
+        )
         for number in range(first, last + 1):
             volumes[number] += bar.volume / (last - first + 1)
     heaviest = max(volumes.values())
@@ -30,7 +32,9 @@ def value_area(bars):
             high += 1
         else:
             low -= 1
-    return {name: lowest + (number + 0.5) * width for name, number in (("poc", poc), ("va_low", low), ("va_high", high))}
+    return {
+        name: lowest + (number + 0.5) * width for name, number in (("poc", poc), ("va_low", low), ("va_high", high))
+    }
 
 
 def test_value_areas(spark, tables, tmp_path):
@@ -41,7 +45,9 @@ def test_value_areas(spark, tables, tmp_path):
             before = {}
             for start, members in grouped(bars, period).items():
                 for bar in members:
-                    per_bar[bar.ts] |= {f"dist_prev_{period}_{name}": bar.close - level for name, level in before.items()}
+                    per_bar[bar.ts] |= {
+                        f"dist_prev_{period}_{name}": bar.close - level for name, level in before.items()
+                    }
                 if consistent := [bar for bar in members if bar.low <= bar.high]:
                     before = value_area(consistent)
                     areas.append(before | {"symbol": symbol, "period": period, "period_start": start})
@@ -52,7 +58,9 @@ def test_value_areas(spark, tables, tmp_path):
 
 
 def test_untapped_levels(spark, tables):
-    controls = {(row.symbol, row.period, row.period_start): row.poc for row in records(tables, levels_sql.POINT_OF_CONTROL)}
+    controls = {
+        (row.symbol, row.period, row.period_start): row.poc for row in records(tables, levels_sql.POINT_OF_CONTROL)
+    }
     expected = []
     for symbol, bars in plain.minute_bars(tables).items():
         for period, keep in (("hour", 10), ("day", 10), ("week", 5)):

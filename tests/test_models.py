@@ -15,13 +15,13 @@ from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
 from tests import market, plain
-from tests.support import MINUTE, NEW_YORK, assert_same, column, duck, grouped, new_york, records, rows_of, write_tables
+from tests.support import MINUTE, NEW_YORK, assert_same, column, duck, grouped, new_york, rows_of, write_tables
 from tickloom.models import store
 from tickloom.models.forecaster import OutsideForecaster, QuantileForecaster
-from tickloom.models.linear import Fit, fit_linear
+from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.trees import TreeSettings
 from tickloom.operators.forecasts import HORIZONS
-from tickloom.plans import classifiers, clusters, datasets_sql, forecasting, regressors
+from tickloom.plans import barrier_models, classifiers, clusters, datasets_sql, experiments, forecasting, regressors
 from tickloom.sources.logs import read_current, read_log
 from tickloom.sources.tables import QUANTILE_LEVELS
 
@@ -33,17 +33,30 @@ def trending_bars() -> list[dict]:
     """Two symbols whose drift persists, one too short to forecast, and a few broken deliveries."""
     rng = random.Random(11)
     lengths = {"STOCK": 4300, "INDEX": 900, "YOUNG": 150}
-    rows = [row for symbol, n in lengths.items() for row in market.walk(rng, symbol, [START + k * MINUTE for k in range(n)], 4, 0.8)]
-    return market.deliveries(rows + [row | {"close": None} for row in rows[::400]] + [row | {"volume": None} for row in rows[::500]])
+    rows = [
+        row
+        for symbol, n in lengths.items()
+        for row in market.walk(rng, symbol, [START + k * MINUTE for k in range(n)], 4, 0.8)
+    ]
+    return market.deliveries(
+        rows + [row | {"close": None} for row in rows[::400]] + [row | {"volume": None} for row in rows[::500]]
+    )
 
 
 @pytest.fixture(scope="module")
 def trending(spark, tmp_path_factory) -> str:
     log = [
         {"row_id": number, "symbol": symbol, "made_at": START + minutes * MINUTE, "pred_60m": 1.0, "q10_60m": 0.5}
-        for number, (symbol, minutes) in enumerate([("STOCK", 218.5), ("STOCK", 219), ("STOCK", 300), ("STOCK", 300), ("GONE", 300)])
+        for number, (symbol, minutes) in enumerate(
+            [("STOCK", 218.5), ("STOCK", 219), ("STOCK", 300), ("STOCK", 300), ("GONE", 300)]
+        )
     ]
-    return write_tables(tmp_path_factory.mktemp("trending"), instruments=market.INSTRUMENTS, minute_bars=trending_bars(), forecast_log=log)
+    return write_tables(
+        tmp_path_factory.mktemp("trending"),
+        instruments=market.INSTRUMENTS,
+        minute_bars=trending_bars(),
+        forecast_log=log,
+    )
 
 
 def auc(scores, labels) -> float:
@@ -55,13 +68,16 @@ def test_shared_passes_fit_what_separate_fits_would(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(600, 3))
     y = x @ [1.0, -0.5, 0.0] + 0.3 + rng.normal(size=600)
-    samples = spark.createDataFrame([(row, float(v), float(v > 0)) for row, v in zip(x.tolist(), y)], "x array<double>, y double, label double")
+    samples = spark.createDataFrame(
+        [(row, float(v), float(v > 0)) for row, v in zip(x.tolist(), y)], "x array<double>, y double, label double"
+    )
 
-    full, narrow, empty = fit_linear(samples, 3, [Fit("y", 1e-9, intercept_penalty=0), Fit("y", 5.0, places=[1]), Fit("NULL", 1.0)])
+    fits = [Fit("y", 1e-9, intercept_penalty=0), Fit("y", 5.0, places=[1]), Fit("NULL", 1.0)]
+    full, narrow, empty = LinearGrid.fit(samples, 3, lambda number: fits[number], number=range(3)).coefficients
     assert full == pytest.approx(np.linalg.lstsq(np.c_[x, np.ones(600)], y)[0], abs=1e-6)
     assert narrow[0] == narrow[2] == 0 and narrow[1] < 0 and empty == [0, 0, 0, 0]
 
-    (logistic,) = fit_linear(samples, 3, [Fit("label", 1e-9, intercept_penalty=0)], logistic=True)
+    (logistic,) = LinearGrid.fit(samples, 3, lambda: Fit("label", 1e-9, intercept_penalty=0), True).coefficients
     separate = LogisticRegression().fit(samples.withColumn("features", array_to_vector("x")))
     assert logistic == pytest.approx([*separate.coefficients, separate.intercept], abs=1e-3)
 
@@ -72,21 +88,35 @@ def test_retraining_beats_no_change_and_never_sees_validation(spark, trending, t
     for symbol, bars in plain.minute_bars(trending).items():
         for i in range(121 + 4 * (len(bars) - 180) // 5, len(bars) - 60):
             first_validated.setdefault(symbol, bars[i].ts)
-            expected += [vars(bars[i]) | {"horizon": h, "base_price": bars[i].close, "actual": bars[i + h].close} for h in HORIZONS]
+            expected += [
+                vars(bars[i]) | {"horizon": h, "base_price": bars[i].close, "actual": bars[i + h].close}
+                for h in HORIZONS
+            ]
     assert_same(result.drop(*QUANTILE_LEVELS), expected)
 
     table, levels = result.toArrow().to_pandas(), np.array(list(QUANTILE_LEVELS.values()))
     quantiles, actual = table[list(QUANTILE_LEVELS)].to_numpy(), table[["actual"]].to_numpy()
-    model_loss, naive_loss = (np.maximum(levels * e, (levels - 1) * e).mean() for e in (actual - quantiles, actual - table[["base_price"]].to_numpy()))
+    model_loss, naive_loss = (
+        np.maximum(levels * e, (levels - 1) * e).mean()
+        for e in (actual - quantiles, actual - table[["base_price"]].to_numpy())
+    )
     assert (np.diff(quantiles) >= 0).all() and model_loss < 0.7 * naive_loss
     assert 0.65 < ((table.q10 <= table.actual) & (table.actual <= table.q90)).mean() < 0.95
     assert column(read_log(spark, f"{tmp_path}/a/training_runs"), "symbol") == ["INDEX", "STOCK"]
 
     def distorted(row):
-        return row | {"close": 2 * row["high"], "volume": 1e6} if row["ts"] >= first_validated.get(row["symbol"], START) else row
+        return (
+            row | {"close": 2 * row["high"], "volume": 1e6}
+            if row["ts"] >= first_validated.get(row["symbol"], START)
+            else row
+        )
 
-    forecasting.retrain_forecaster(spark, write_tables(tmp_path / "other", minute_bars=map(distorted, trending_bars())), tmp_path / "b")
-    assert QuantileForecaster.load(spark, f"{tmp_path}/a/forecaster") == QuantileForecaster.load(spark, f"{tmp_path}/b/forecaster")
+    forecasting.retrain_forecaster(
+        spark, write_tables(tmp_path / "other", minute_bars=map(distorted, trending_bars())), tmp_path / "b"
+    )
+    assert QuantileForecaster.load(spark, f"{tmp_path}/a/forecaster") == QuantileForecaster.load(
+        spark, f"{tmp_path}/b/forecaster"
+    )
 
 
 def test_serving_trains_once_then_loads(spark, trending, tmp_path):
@@ -96,7 +126,11 @@ def test_serving_trains_once_then_loads(spark, trending, tmp_path):
     assert column(first, "symbol") == ["INDEX"] * 7 + ["STOCK"] * 7
     for row in rows_of(first):
         newest, spacing = bars[row.symbol][-1], statistics.median(b.ts - a.ts for a, b in pairwise(bars[row.symbol]))
-        assert (row.origin_ts, row.last_price, row.target_ts) == (newest.ts, newest.close, newest.ts + row.horizon * spacing)
+        assert (row.origin_ts, row.last_price, row.target_ts) == (
+            newest.ts,
+            newest.close,
+            newest.ts + row.horizon * spacing,
+        )
         assert 0 < row.q10 < row.pred < row.q90
     assert read_log(spark, f"{tmp_path}/forecast_log").count() == 2
 
@@ -109,20 +143,29 @@ def test_serving_trains_once_then_loads(spark, trending, tmp_path):
 def test_serving_an_outside_model(spark, trending):
     model = OutsideForecaster(lambda: lambda features: np.tile(np.linspace(0.97, 1.03, 7), (len(features), 7, 1)))
     for row in rows_of(forecasting.forecast_latest_bar(spark, trending, symbols=["INDEX"], model=model)):
-        assert (row.symbol, row.pred, row.q90) == ("INDEX", pytest.approx(row.last_price), pytest.approx(1.02 * row.last_price))
+        assert (row.symbol, row.pred, row.q90) == (
+            "INDEX",
+            pytest.approx(row.last_price),
+            pytest.approx(1.02 * row.last_price),
+        )
 
 
 def test_recomputing_the_log(spark, trending, tmp_path):
     rows = rows_of(forecasting.recompute_forecast_log(spark, trending, tmp_path), "row_id")
     assert [row.updated for row in rows] == [False, True, True, True, False]
-    assert (rows[1].last_price, rows[1].last_price_time) == (plain.minute_bars(trending)["STOCK"][219].close, "2026-03-05 11:39:00")
+    assert (rows[1].last_price, rows[1].last_price_time) == (
+        plain.minute_bars(trending)["STOCK"][219].close,
+        "2026-03-05 11:39:00",
+    )
     assert rows[2].pred_60m == rows[3].pred_60m != rows[2].old_pred_60m == rows[4].pred_60m == 1
     path = f"{tmp_path}/recomputed_forecast_log"
     stored = rows_of(read_current(spark, path, ["row_id"]), "row_id")
     assert [(row.pred_60m, row.q10_60m) for row in stored] == [(row.pred_60m, 0.5) for row in rows]
 
     known = [row for row in trending_bars() if row["ts"] <= START + 300 * MINUTE]
-    earlier = write_tables(tmp_path / "earlier", minute_bars=known, forecast_log=duck(trending, "FROM forecast_log").to_pylist())
+    earlier = write_tables(
+        tmp_path / "earlier", minute_bars=known, forecast_log=duck(trending, "FROM forecast_log").to_pylist()
+    )
     assert_same(forecasting.recompute_forecast_log(spark, earlier, tmp_path), map(vars, rows))
     assert read_log(spark, path).count() == 5 + 3
 
@@ -134,7 +177,9 @@ def test_backfilling_the_calendar(spark, trending, tmp_path):
         since = (probe.astimezone(NEW_YORK) - timedelta(days=5)).replace(hour=0)
         history = [bar for bar in bars if since <= bar.ts <= probe]
         if probe.weekday() < 5 and len(history) >= 220 and (symbol, probe) != ("STOCK", START + 300 * MINUTE):
-            expected.append({"symbol": symbol, "made_at": probe, "origin_ts": history[-1].ts, "last_price": history[-1].close})
+            expected.append(
+                {"symbol": symbol, "made_at": probe, "origin_ts": history[-1].ts, "last_price": history[-1].close}
+            )
     result = forecasting.backfill_forecast_calendar(spark, trending, tmp_path, start="2026-03-04", end="2026-03-13")
     assert_same(result.select("symbol", "made_at", "origin_ts", "last_price"), expected)
     assert all(0.9 < row.pred_60m / row.last_price < 1.1 for row in rows_of(result))
@@ -153,20 +198,26 @@ def test_annotated_exports_keep_their_text(spark, built_tables, tmp_path):
 
     file = {"kind": "export_csv", "symbol": "FUT", "file_name": "a.csv", "landed_at": START}
     files = [file | {"file_id": i, "body": "\r\n".join(export(500 * i)) + "\r\n\r\n"} for i in (0, 1)]
-    tables = write_tables(tmp_path / "tables", landed_files=files, range_bars=duck(built_tables, "FROM range_bars").to_pylist())
-    low, high = grouped(rows_of(forecasting.annotate_bar_exports(spark, tables, tmp_path), "file_id", "line_no"), "file_id").values()
+    tables = write_tables(
+        tmp_path / "tables", landed_files=files, range_bars=duck(built_tables, "FROM range_bars").to_pylist()
+    )
+    low, high = grouped(
+        rows_of(forecasting.annotate_bar_exports(spark, tables, tmp_path), "file_id", "line_no"), "file_id"
+    ).values()
 
     assert [row.line_text for row in low] == export(0)[1:]
     assert [row.line_no for row in low if row.scored] == [*range(61, 66), *range(68, 73)]
     assert all((row.pred_60 is not None) == (row.pred_1 is not None) == row.scored for row in low)
-    assert [row.pred_30 + 500 for row in low if row.scored] == pytest.approx([row.pred_30 for row in high if row.scored])
+    assert [row.pred_30 + 500 for row in low if row.scored] == pytest.approx(
+        [row.pred_30 for row in high if row.scored]
+    )
     (written,) = tmp_path.glob("annotated_exports/*/file_id=0/part-*")
     lines = written.read_text().splitlines()
     assert len(lines) == 73 and all(new.startswith(old) and new.count(";") == 12 for old, new in zip(export(0), lines))
 
 
 def test_forecaster_variants_find_the_drift(spark, trending):
-    results = grouped(rows_of(forecasting.forecaster_experiments(spark, trending, horizons=[15])), "variant")
+    results = grouped(rows_of(experiments.forecaster_experiments(spark, trending, horizons=[15])), "variant")
     assert len(results) == 6 and all(len(rows) == 5 for rows in results.values())
     assert all(plain.mean([row.direction_accuracy for row in rows]) > 0.6 for rows in results.values())
     assert {row.direction_lift for row in results["baseline"]} == {0}
@@ -174,29 +225,40 @@ def test_forecaster_variants_find_the_drift(spark, trending):
 
 def test_barrier_study_has_skill_and_ignores_test_bars(spark, built_tables, tmp_path):
     staged = f"""SELECT *, long_exit = 'target' AS long_win, short_exit = 'target' AS short_win
-        FROM (SELECT *, count(*) FILTER (stage != 'test') OVER (PARTITION BY symbol) AS cut FROM ({datasets_sql.PURGED_TIME_SPLIT}))
+        FROM (SELECT *, count(*) FILTER (stage != 'test') OVER (PARTITION BY symbol) AS cut
+              FROM ({datasets_sql.PURGED_TIME_SPLIT}))
         JOIN ({datasets_sql.BARRIER_OUTCOMES}) USING (symbol, bar_no)
         WHERE stage = 'test' OR (stage = 'validation' AND seq + horizon < cut)"""
     expected = duck(built_tables, staged).to_pylist()
-    result = classifiers.barrier_study(spark, built_tables, tmp_path, trees=FEW_TREES)
+    result = barrier_models.barrier_study(spark, built_tables, tmp_path, trees=FEW_TREES)
     assert_same(result.drop("p_long", "p_short", "p_up"), expected)
     decided = rows_of(result.where("up_first IS NOT NULL"))
     assert auc((row.p_up for row in decided), (row.up_first for row in decided)) > 0.65
     assert read_log(spark, f"{tmp_path}/barrier_runs").count() == 12
-    assert GBTClassificationModel.load(f"{store.version_folder(spark, f'{tmp_path}/barrier_models')}/p_up_10").getNumTrees == 4
+    assert GBTClassificationModel.load(
+        f"{store.version_folder(spark, f'{tmp_path}/barrier_models')}/p_up_10"
+    ).getNumTrees == 4
 
     first_test = min(row["bar_no"] for row in expected if row["stage"] == "test")
-    bars = duck(built_tables, f"SELECT * REPLACE (if(bar_no >= {first_test}, high + 9, high) AS high) FROM range_bars ORDER BY hash(bar_no)")
+    bars = duck(
+        built_tables,
+        f"SELECT * REPLACE (if(bar_no >= {first_test}, high + 9, high) AS high) FROM range_bars ORDER BY hash(bar_no)",
+    )
     other = write_tables(tmp_path / "other", instruments=market.INSTRUMENTS, range_bars=bars.to_pylist())
-    again = classifiers.barrier_study(spark, other, trees=FEW_TREES)
+    again = barrier_models.barrier_study(spark, other, trees=FEW_TREES)
     assert_same(again.where("stage = 'validation'"), result.where("stage = 'validation'"), tolerance=1e-12)
 
 
 def test_importance_favours_momentum_over_random_flow(spark, built_tables):
-    rows = rows_of(classifiers.permutation_importance(spark, built_tables, max_rows=200, trees=FEW_TREES), "importance_rank")
-    assert [row.importance_rank for row in rows] == list(range(1, 13)) and len({(row.n, row.base_auc) for row in rows}) == 1
+    rows = rows_of(
+        barrier_models.permutation_importance(spark, built_tables, max_rows=200, trees=FEW_TREES), "importance_rank"
+    )
+    assert (
+        [row.importance_rank for row in rows] == list(range(1, 13))
+        and len({(row.n, row.base_auc) for row in rows}) == 1
+    )
     assert rows[0].n == 200 and rows[0].base_auc > 0.6
-    assert rows[0].auc_loss > 0 and rows[0].feature in classifiers.IMPORTANCE_FEATURES[:7]
+    assert rows[0].auc_loss > 0 and rows[0].feature in barrier_models.IMPORTANCE_FEATURES[:7]
     assert any(row.auc_loss == 0 for row in rows)
 
 
@@ -207,9 +269,12 @@ def test_walk_forward_control(spark, trending, tmp_path):
                      unnest([0, 1, 2, 3, 4]) AS fold
               FROM ({datasets_sql.ATR_BARRIER_RETURNS}) WHERE ts >= '{START + 120 * MINUTE}'
               WINDOW series AS (PARTITION BY symbol, atr_multiple))
-        WHERE number >= total * (5 + fold) // 10 AND number < total * (6 + fold) // 10 GROUP BY symbol, atr_multiple, fold"""
+        WHERE number >= total * (5 + fold) // 10 AND number < total * (6 + fold) // 10
+        GROUP BY symbol, atr_multiple, fold"""
     result = classifiers.walk_forward_control(spark, trending, tmp_path)
-    assert_same(result.drop("accuracy", "edge", "ev_pct"), duck(trending, folds), ["symbol", "atr_multiple", "trial", "fold"])
+    assert_same(
+        result.drop("accuracy", "edge", "ev_pct"), duck(trending, folds), ["symbol", "atr_multiple", "trial", "fold"]
+    )
     rows = rows_of(result)
     assert all((row.edge is None) == (row.n < 180) for row in rows)
     assert plain.mean([row.accuracy for row in rows if row.n >= 180]) > 0.65
@@ -240,12 +305,21 @@ def validation_labels(folder, up_bps, down_bps, hold, warmup):
             first = next((bar for bar in bars[i + 1 : i + 1 + hold] if bar.high >= upper or bar.low <= lower), None)
             labels += [first.high >= upper] if first and (first.high >= upper) != (first.low <= lower) else []
         validated += labels[4 * len(labels) // 5 :]
-    return {"up_bps": up_bps, "down_bps": down_bps, "hold": hold, "n": len(validated), "base_rate": plain.mean(validated)}
+    return {
+        "up_bps": up_bps,
+        "down_bps": down_bps,
+        "hold": hold,
+        "n": len(validated),
+        "base_rate": plain.mean(validated),
+    }
 
 
 def test_family_ablation(spark, built_tables):
     result = classifiers.flow_family_ablation(spark, built_tables)
-    assert_same(result.select("hold", "n", "base_rate"), [validation_labels(built_tables, 30, 30, hold, 480) for hold in (30, 120)] * 8)
+    assert_same(
+        result.select("hold", "n", "base_rate"),
+        [validation_labels(built_tables, 30, 30, hold, 480) for hold in (30, 120)] * 8,
+    )
     assert all(row.accuracy > 0.55 and abs(row.lift) < 0.05 for row in rows_of(result))
 
 

@@ -37,7 +37,9 @@ def sign(value):
 
 def bubble_sides(bars, strengths):
     sides = map(sign, strengths)
-    return [s if s and top(bars[i], s) == max(top(b, s) for b in bars[i - 19 : i + 1]) else 0 for i, s in enumerate(sides)]
+    return [
+        s if s and top(bars[i], s) == max(top(b, s) for b in bars[i - 19 : i + 1]) else 0 for i, s in enumerate(sides)
+    ]
 
 
 def whale_spikes(bars):
@@ -51,7 +53,10 @@ def walk_zones(bars, triggers, directed=False):
         if zone and i - zone["born"] > 240:
             ending = "missed" if zone.get("grazed") else "expired"
         elif zone and "proof_ts" not in zone:
-            for side, proven in ((-1, bar.close <= zone["zone_low"] * 0.997), (1, bar.close >= zone["zone_high"] * 1.003)):
+            for side, proven in (
+                (-1, bar.close <= zone["zone_low"] * 0.997),
+                (1, bar.close >= zone["zone_high"] * 1.003),
+            ):
                 if proven and (not directed or zone["direction"] == side):
                     zone.update(direction=side, proof_ts=bar.ts)
         elif zone and zone["direction"] == 1:
@@ -66,7 +71,9 @@ def walk_zones(bars, triggers, directed=False):
             zone.update(status=ending, end_ts=bar.ts)
             zone = None
         if triggers[i]:
-            zones.append({"symbol": bar.symbol, "born": i, "zone_ts": bar.ts, "zone_low": bar.low, "zone_high": bar.high})
+            zones.append(
+                {"symbol": bar.symbol, "born": i, "zone_ts": bar.ts, "zone_low": bar.low, "zone_high": bar.high}
+            )
             zones[-1].update(direction=triggers[i] if directed else None, status="ignored" if zone else "open")
             zone = zone or zones[-1]
     return zones
@@ -90,12 +97,23 @@ def zone_flow_tags(bars, folder):
     for zone in volume_zones(bars, folder):
         if zone["status"] == "filled":
             whale, retail = flow(zone, "vd_b10", "proof_ts"), flow(zone, "vd_b2", "proof_ts")
-            tags = {"divergence": flow(zone, "delta", "zone_ts") < 0, "whale_tag": ["none", "with", "against"][sign(whale)]}
-            yield zone | tags | {"entry_ts": zone["end_ts"], "whale_flow": whale, "retail_flow": retail, "retail_against": retail < 0}
+            tags = {
+                "divergence": flow(zone, "delta", "zone_ts") < 0,
+                "whale_tag": ["none", "with", "against"][sign(whale)],
+            }
+            yield (
+                zone
+                | tags
+                | {"entry_ts": zone["end_ts"], "whale_flow": whale, "retail_flow": retail, "retail_against": retail < 0}
+            )
 
 
 def signal_at(bars, start, i, side):
-    return {"signal_ts": bars[i].ts, "entry_price": bars[i].close, "stop_ref": side * max(top(b, side) for b in bars[start : i + 1])}
+    return {
+        "signal_ts": bars[i].ts,
+        "entry_price": bars[i].close,
+        "stop_ref": side * max(top(b, side) for b in bars[start : i + 1]),
+    }
 
 
 def trapped_traders(bars, folder):
@@ -103,12 +121,19 @@ def trapped_traders(bars, folder):
     for start in (i for i, trap in enumerate(traps) if trap):
         trap, side = bars[start], -sign(bars[start].delta)
         known = [b.oi_close for b in bars[:start] if b.oi_close > 0]
-        row = {"symbol": trap.symbol, "trap_ts": trap.ts, "direction": side, "oi_rose": bool(known) and trap.oi_close > known[-1]}
+        row = {
+            "symbol": trap.symbol,
+            "trap_ts": trap.ts,
+            "direction": side,
+            "oi_rose": bool(known) and trap.oi_close > known[-1],
+        }
         flow = lowest = 0
         for i in range(start + 1, min(start + 241, len(bars))):
             flow += side * bars[i].delta
             lowest = min(lowest, flow)
-            if side * (bars[i].close - (trap.high + trap.low) / 2) > 1e-9 and flow - lowest >= abs(trap.delta) / 2 - 1e-6:
+            if side * (
+                bars[i].close - (trap.high + trap.low) / 2
+            ) > 1e-9 and flow - lowest >= abs(trap.delta) / 2 - 1e-6:
                 row |= signal_at(bars, start, i, -side)
             if traps[i] or "signal_ts" in row:
                 break
@@ -189,15 +214,27 @@ def trade(bars, setup, entries, max_risk_bps, fees, limit_order):
                 reason, gain = "time", side * (bars[i].close - price)
             else:
                 continue
-            row |= {"exit_ts": bars[i].ts, "exit_reason": reason, "net_bps": 1e4 * gain / price - fees[reason != "target"]}
+            row |= {
+                "exit_ts": bars[i].ts,
+                "exit_reason": reason,
+                "net_bps": 1e4 * gain / price - fees[reason != "target"],
+            }
             row["half"], busy_until = "first_half" if i < len(bars) // 2 else "second_half", i
             break
         yield row
 
 
 def zone_retest_trades(bars, folder):
-    touches = [vars(z) | {"end_ts": z.touch_ts} for z in records(folder, order_flow_sql.IMBALANCE_ZONE_TOUCHES) if z.symbol == bars[0].symbol]
-    for setup, zones in (("volume", volume_zones(bars, folder)), ("multi_venue", multi_venue_zones(bars, folder)), ("imbalance", touches)):
+    touches = [
+        vars(z) | {"end_ts": z.touch_ts}
+        for z in records(folder, order_flow_sql.IMBALANCE_ZONE_TOUCHES)
+        if z.symbol == bars[0].symbol
+    ]
+    for setup, zones in (
+        ("volume", volume_zones(bars, folder)),
+        ("multi_venue", multi_venue_zones(bars, folder)),
+        ("imbalance", touches),
+    ):
         entries = []
         for zone in (z for z in zones if z["status"] == "filled" or z.get("is_entry")):
             near, far = (zone["zone_high"], zone["zone_low"])[:: zone["direction"]]
@@ -211,14 +248,22 @@ def reversal_trades(bars, folder):
         entries = []
         for row in (row for row in finder(bars, folder) if "signal_ts" in row):
             side, price = row.get("direction") or -row["side"], row["entry_price"]
-            entries.append((row["signal_ts"], side, price, max(abs(price - row["stop_ref"] * (1 - side * 5e-4)), price * 25e-4)))
+            entries.append(
+                (row["signal_ts"], side, price, max(abs(price - row["stop_ref"] * (1 - side * 5e-4)), price * 25e-4))
+            )
         limits = (150, (11, 11)) if setup == "trap" else (300, (8.5, 13))
         yield from trade(bars, setup, entries, *limits, limit_order=False)
 
 
 def order_flow_study_report(bars, folder):
-    finished = [t for t in (*zone_retest_trades(bars, folder), *reversal_trades(bars, folder)) if t["exit_reason"] != "open"]
-    members = [SimpleNamespace(**t, segment=s) for t in finished for s in ("all", "long" if t["direction"] > 0 else "short", t["half"])]
+    finished = [
+        t for t in (*zone_retest_trades(bars, folder), *reversal_trades(bars, folder)) if t["exit_reason"] != "open"
+    ]
+    members = [
+        SimpleNamespace(**t, segment=s)
+        for t in finished
+        for s in ("all", "long" if t["direction"] > 0 else "short", t["half"])
+    ]
     for (setup, segment), trades in grouped(members, "setup", "segment").items():
         reasons, rs = Counter(t.exit_reason for t in trades), [t.net_bps / t.risk_bps for t in trades]
         yield {
@@ -250,8 +295,8 @@ def by_loop(loop, folder):
 
 
 LOOPS = [
-    *(volume_zones, multi_venue_zones, zone_flow_tags, trapped_traders, delta_bubbles, bubble_reclaims),
-    *(bubble_resolutions, zone_retest_trades, reversal_trades, signal_free_benchmark),
+    volume_zones, multi_venue_zones, zone_flow_tags, trapped_traders, delta_bubbles, bubble_reclaims,
+    bubble_resolutions, zone_retest_trades, reversal_trades, signal_free_benchmark,
 ]
 
 
@@ -282,6 +327,8 @@ def test_study_report_and_funnel(spark, tables, tmp_path):
     assert_same(order_flow.order_flow_study_report(spark, tables, tmp_path), by_loop(order_flow_study_report, tables))
     funnel = rows_of(read_log(spark, f"{tmp_path}/reports/funnel"))
     trades = by_loop(zone_retest_trades, tables) + by_loop(reversal_trades, tables)
-    assert Counter({(row.symbol, row.setup): row.traded for row in funnel}) == Counter((t["symbol"], t["setup"]) for t in trades)
+    assert Counter({(row.symbol, row.setup): row.traded for row in funnel}) == Counter(
+        (t["symbol"], t["setup"]) for t in trades
+    )
     assert all(row.formed >= row.proven >= row.skipped + row.traded for row in funnel)
     assert read_log(spark, f"{tmp_path}/reports/market_move").count() == len(plain.perp_bars(tables))

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.support import MINUTE, assert_same, column, rows_of, utc
+from tests.support import MINUTE, assert_same, column, utc
 from tickloom import runtime
 from tickloom.functions import running as whole
 from tickloom.functions.windows import Formulas, Rolling, Touch
@@ -29,7 +29,9 @@ NOON = utc("2025-01-06 12:00")
 def values() -> pd.DataFrame:
     """A long series with holes in its numbers and a run of nulls longer than a block, and a single row."""
     rng = np.random.default_rng(1)
-    long = pd.DataFrame({"symbol": "A", "bar_no": np.cumsum(rng.choice([1, 1, 1, 2, 250], 900)) - 500, "x": rng.normal(size=900)})
+    long = pd.DataFrame(
+        {"symbol": "A", "bar_no": np.cumsum(rng.choice([1, 1, 1, 2, 250], 900)) - 500, "x": rng.normal(size=900)}
+    )
     long["holed"] = long.x.mask((rng.random(900) < 0.05) | long.index.isin([0, 1, *range(300, 450)]))
     long.loc[600:, "bar_no"] = long.bar_no[600] + np.arange(300)
     long.loc[620:850, "x"] = -abs(long.x)
@@ -42,7 +44,9 @@ def frame(spark, table: pd.DataFrame):
 
 def assert_per_symbol(result, values, compute):
     expected = pd.concat(rows.assign(**compute(rows)) for _, rows in values.groupby("symbol"))
-    assert_same(result, pa.Table.from_pandas(expected[result.columns], preserve_index=False), ["symbol", "bar_no"], 1e-11)
+    assert_same(
+        result, pa.Table.from_pandas(expected[result.columns], preserve_index=False), ["symbol", "bar_no"], 1e-11
+    )
 
 
 def test_whole_history_values(spark, values):
@@ -84,11 +88,18 @@ def test_whole_history_values(spark, values):
 
 def test_rolling_aggregates_and_touches(spark, values):
     scans = {name: Rolling(name, "holed", 9) for name in rolling.AGGREGATES}
-    scans |= {"wide": Rolling("sum", "x", 400), "ahead": Rolling("max", "x", 3, ago=-3), "steps": Touch("x + 1", 20, upward=True)}
+    scans |= {
+        "wide": Rolling("sum", "x", 400),
+        "ahead": Rolling("max", "x", 3, ago=-3),
+        "steps": Touch("x + 1", 20, upward=True),
+    }
     bars = frame(spark, values).selectExpr("*", "x AS high")
 
     def steps(x):
-        return [next((k for k, later in enumerate(x[i + 1 : i + 21], 1) if later >= now + 1), None) for i, now in enumerate(x)]
+        return [
+            next((k for k, later in enumerate(x[i + 1 : i + 21], 1) if later >= now + 1), None)
+            for i, now in enumerate(x)
+        ]
 
     assert_per_symbol(
         with_formulas(bars, Formulas([scans], 400, 20), BY_BAR_NO).drop("high", "seq"),
@@ -114,7 +125,11 @@ def test_one_position_at_a_time(spark, reach):
     for book, length in (("fixed", lambda: reach), ("mixed", lambda: rng.randint(1, reach)), ("endless", lambda: 1)):
         free_from = 0
         for start in (n for n in range(2000) if rng.random() < 0.6 and not 900 < n < 1300):
-            event = {"book": book, "start": start, "end": None if book == "endless" and start > 500 else start + length()}
+            event = {
+                "book": book,
+                "start": start,
+                "end": None if book == "endless" and start > 500 else start + length(),
+            }
             events.append(event)
             if free_from is not None and start >= free_from:
                 free_from = event["end"]
@@ -125,15 +140,25 @@ def test_one_position_at_a_time(spark, reach):
 
 def test_quantiles_are_exact_even_with_a_coarse_sketch(spark):
     rng = np.random.default_rng(2)
-    groups = {"spread": rng.standard_cauchy(20_000), "ties": rng.integers(0, 4, 20_000) * 1.0, "pair": np.array([1.0, 2.0])}
+    groups = {
+        "spread": rng.standard_cauchy(20_000),
+        "ties": rng.integers(0, 4, 20_000) * 1.0,
+        "pair": np.array([1.0, 2.0]),
+    }
     table = pd.concat(pd.DataFrame({"key": key, "x": np.append(x, np.nan)}) for key, x in groups.items())
     levels = {"least": 0, "low": 0.001, "quarter": 0.25, "near_quarter": 0.26, "high": 0.999, "most": 1}
     expected = [{"key": key} | {name: np.quantile(x, q) for name, q in levels.items()} for key, x in groups.items()]
-    assert_same(exact_quantiles(frame(spark, table).repartition(7), ["key"], "x", accuracy=100, **levels), expected, tolerance=1e-12)
+    assert_same(
+        exact_quantiles(frame(spark, table).repartition(7), ["key"], "x", accuracy=100, **levels),
+        expected,
+        tolerance=1e-12,
+    )
 
 
 def test_joins_by_time(spark):
-    facts = spark.createDataFrame([("A", NOON + m * MINUTE, m) for m in (14, 16, 100_000)], "symbol string, ts timestamp, minute int")
+    facts = spark.createDataFrame(
+        [("A", NOON + m * MINUTE, m) for m in (14, 16, 100_000)], "symbol string, ts timestamp, minute int"
+    )
     probes = [("A", m) for m in (9, 14, 15, 21, 22, 60_000)] + [("B", 70_000)]
     probes = spark.createDataFrame([(symbol, NOON + m * MINUTE) for symbol, m in probes], "symbol string, at timestamp")
 
@@ -159,7 +184,10 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark):
 price = st.integers(0, 12).map(float)
 
 
-@given(st.lists(price, max_size=4), st.lists(st.tuples(price, st.integers(-1, 2), st.none() | price), min_size=1, max_size=25))
+@given(
+    st.lists(price, max_size=4),
+    st.lists(st.tuples(price, st.integers(-1, 2), st.none() | price), min_size=1, max_size=25),
+)
 def test_a_weeks_summary_stands_in_for_its_bars(inherited, bars):
     levels = list(inherited)
     for low, height, level_set in bars:

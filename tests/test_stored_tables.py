@@ -10,7 +10,11 @@ from tickloom.sources.tables import VENUE_MEASURES, read_table
 
 def test_updates_touch_only_their_rows_and_columns(spark, tmp_path):
     path, key = f"{tmp_path}/table", ["id"]
-    logs.insert_rows(spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0), (3, "c", None)], "id int, name string, x double"), path, key)
+    logs.insert_rows(
+        spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0), (3, "c", None)], "id int, name string, x double"),
+        path,
+        key,
+    )
     updates = spark.createDataFrame([(1, None), (3, 3.0), (9, 9.0)], "id int, x double")
 
     (changed,) = rows_of(logs.update_rows(updates.where("id = 1"), path, key))
@@ -27,7 +31,9 @@ def test_publishing_widens_the_log_once(spark, shared_tables, tmp_path):
         forecast_log.publish_forecasts(spark, shared_tables, tmp_path)
     log = logs.read_log(spark, f"{tmp_path}/forecast_log")
     old, new = (read_table(spark, shared_tables, name).count() for name in ("forecast_log", "model_outputs"))
-    assert tuple(log.selectExpr("count(*)", "count(DISTINCT row_id)", "count(pred_1m)").first()) == (old + new, old + new, new)
+    assert tuple(
+        log.selectExpr("count(*)", "count(DISTINCT row_id)", "count(pred_1m)").first()
+    ) == (old + new, old + new, new)
 
 
 def test_backfill_in_parts_records_each_forecast_once(spark, shared_tables, tmp_path):
@@ -39,20 +45,31 @@ def test_backfill_in_parts_records_each_forecast_once(spark, shared_tables, tmp_
 
     forecast_log.backfill_actuals(spark, shared_tables, tmp_path)
     assert_same(logs.read_log(spark, f"{tmp_path}/forecast_errors"), everything)
-    added = logs.read_log(spark, f"{tmp_path}/forecast_actuals").count() - read_table(spark, shared_tables, "forecast_actuals").count()
-    assert added == everything.count() / 4 == sum(column(logs.read_log(spark, f"{tmp_path}/reports/counts"), "inserted"))
+    added = logs.read_log(spark, f"{tmp_path}/forecast_actuals").count() - read_table(
+        spark, shared_tables, "forecast_actuals"
+    ).count()
+    assert added == everything.count() / 4 == sum(
+        column(logs.read_log(spark, f"{tmp_path}/reports/counts"), "inserted")
+    )
 
 
 def test_orders_and_exits_share_one_ledger(spark, shared_tables, tmp_path):
     for _ in range(2):
         orders = trading.bracket_orders(spark, shared_tables, tmp_path).count()
         exits = trading.close_open_trades(spark, shared_tables, tmp_path).dropna(subset=["exit_ts"]).count()
-    found = {row["trade_id"]: row for row in duck(shared_tables, trading_sql.OPEN_TRADE_EXITS).to_pylist() if row["exit_ts"]}
-    expected = [row | found.get(row["trade_id"], {}) for row in duck(shared_tables, "SELECT DISTINCT * FROM trade_log").to_pylist()]
+    found = {
+        row["trade_id"]: row for row in duck(shared_tables, trading_sql.OPEN_TRADE_EXITS).to_pylist() if row["exit_ts"]
+    }
+    expected = [
+        row | found.get(row["trade_id"], {})
+        for row in duck(shared_tables, "SELECT DISTINCT * FROM trade_log").to_pylist()
+    ]
 
     current = logs.read_current(spark, f"{tmp_path}/trade_log", ["trade_id"])
     assert_same(current.where("trade_id NOT LIKE 'poll-%'"), expected)
-    assert current.where("trade_id LIKE 'poll-%' AND exit_ts IS NULL AND stop_price = round(stop_price, 2)").count() == orders
+    assert current.where(
+        "trade_id LIKE 'poll-%' AND exit_ts IS NULL AND stop_price = round(stop_price, 2)"
+    ).count() == orders
     assert logs.read_log(spark, f"{tmp_path}/trade_log").count() == len(expected) + orders + exits
 
 
@@ -61,4 +78,6 @@ def test_repairing_a_repaired_table_changes_nothing(spark, shared_tables, tmp_pa
     stored = logs.read_log(spark, f"{tmp_path}/venue_minutes")
     assert stored.columns == ["symbol", "venue", "ts", *VENUE_MEASURES, "date"]
     stored.write.parquet(f"{tmp_path}/again/venue_minutes.parquet")
-    assert_same(quality.repair_venue_minutes(spark, f"{tmp_path}/again", tmp_path).drop("repaired"), repaired.drop("repaired"))
+    assert_same(
+        quality.repair_venue_minutes(spark, f"{tmp_path}/again", tmp_path).drop("repaired"), repaired.drop("repaired")
+    )

@@ -31,7 +31,12 @@ def one_at_a_time(signals):
             free_from = row.seq + getattr(row, f"{side}_bars")
             nets.append(getattr(row, f"{side}_ticks") - 2)
             targets.append(getattr(row, f"{side}_exit") == "target")
-    figures = {"signals": len(signals), "trades": len(nets), "mean_net_ticks": plain.mean(nets), "total_net_ticks": sum(nets)}
+    figures = {
+        "signals": len(signals),
+        "trades": len(nets),
+        "mean_net_ticks": plain.mean(nets),
+        "total_net_ticks": sum(nets),
+    }
     return figures | {"t_value": plain.t_value(nets), "target_share": plain.mean(targets)}
 
 
@@ -48,11 +53,15 @@ def test_threshold_selection(spark, tables):
     for model, rows in scored_outcomes(tables).items():
         results = [
             dict(zip(MODEL, model), stage=stage, threshold_permille=threshold)
-            | one_at_a_time([(row, favoured(row)) for row in staged if max(row.p_long, row.p_short) >= threshold / 1000])
+            | one_at_a_time(
+                [(row, favoured(row)) for row in staged if max(row.p_long, row.p_short) >= threshold / 1000]
+            )
             for (stage, staged), threshold in product(grouped(rows, "stage").items(), range(300, 801, 25))
         ]
         best = max(filter(is_eligible, results), key=lambda result: round(result["t_value"], 9), default={})
-        expected += [result | {"chosen": result["threshold_permille"] == best.get("threshold_permille")} for result in results]
+        expected += [
+            result | {"chosen": result["threshold_permille"] == best.get("threshold_permille")} for result in results
+        ]
     assert_same(strategies.barrier_threshold_selection(spark, tables), expected)
 
 
@@ -60,7 +69,9 @@ def test_direction_grid(spark, tables, tmp_path):
     expected = []
     for model, rows in scored_outcomes(tables, "p_up IS NOT NULL").items():
         stages = grouped(rows, "stage")
-        for stage, tail, timing, sides in product(stages if "validation" in stages else [], (5, 10, 20), (0, 50, 75), ("both", "long", "short")):
+        for stage, tail, timing, sides in product(
+            stages if "validation" in stages else [], (5, 10, 20), (0, 50, 75), ("both", "long", "short")
+        ):
             high, low, long_cut, short_cut = (
                 round(float(np.percentile([getattr(row, score) for row in stages["validation"]], percent)), 9)
                 for score, percent in (("p_up", 100 - tail), ("p_up", tail), ("p_long", timing), ("p_short", timing))
@@ -71,7 +82,10 @@ def test_direction_grid(spark, tables, tmp_path):
                     signals.append((row, "long"))
                 elif sides != "long" and row.p_up <= low and (not timing or row.p_short >= short_cut):
                     signals.append((row, "short"))
-            expected.append(dict(zip(MODEL, model), stage=stage, tail_pct=tail, timing_pct=timing, sides=sides) | one_at_a_time(signals))
+            expected.append(
+                dict(zip(MODEL, model), stage=stage, tail_pct=tail, timing_pct=timing, sides=sides)
+                | one_at_a_time(signals)
+            )
     assert_same(strategies.direction_strategy_grid(spark, tables, tmp_path), expected)
     with_choice = {tuple(result[name] for name in MODEL) for result in expected if is_eligible(result)}
     assert read_log(spark, f"{tmp_path}/reports/best_combination").count() == len(with_choice)
@@ -79,7 +93,9 @@ def test_direction_grid(spark, tables, tmp_path):
 
 def test_baselines(spark, tables):
     def coin(row, run):
-        return "long" if int(hashlib.md5(f"{row.symbol}:{row.bar_no}:{run}".encode()).hexdigest()[0], 16) < 8 else "short"
+        return (
+            "long" if int(hashlib.md5(f"{row.symbol}:{row.bar_no}:{run}".encode()).hexdigest()[0], 16) < 8 else "short"
+        )
 
     expected = []
     for model, rows in scored_outcomes(tables, "stage = 'test' AND greatest(p_long, p_short) >= 0.5").items():
@@ -109,6 +125,9 @@ def test_long_flat_returns_match_a_cash_account(spark, shared_tables):
             values.append(cash + units * (row.actual_60m_price if (row.actual_60m_price or 0) > 0 else row.last_price))
         changes = [after / before - 1 for before, after in pairwise(values)]
         sharpe = statistics.fmean(changes) / statistics.stdev(changes) * 252**0.5 if len(set(changes)) > 1 else None
-        returns = {"total_return_pct": 100 * (values[-1] - 1), "buy_hold_pct": 100 * (rows[-1].last_price / rows[0].last_price - 1)}
+        returns = {
+            "total_return_pct": 100 * (values[-1] - 1),
+            "buy_hold_pct": 100 * (rows[-1].last_price / rows[0].last_price - 1),
+        }
         expected.append(returns | {"symbol": symbol, "n": len(rows), "switches": switches, "sharpe": sharpe})
     assert_same(forecast_reports.long_flat_returns(spark, shared_tables), expected)

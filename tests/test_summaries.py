@@ -43,7 +43,10 @@ def test_confidence_thresholds(spark, tmp_path):
     recent = {"A": [round(rng.gauss(0, 5), 1) for _ in range(400)], "B": [2.0]}
     rows = [{"symbol": "A", "made_at": newest - MINUTE, "confidence_60m": 99.0}, {"symbol": "C", "made_at": newest}]
     rows += [{"symbol": "A", "made_at": newest - k * MINUTE, "confidence_60m": c} for k, c in enumerate(recent["A"], 1)]
-    rows += [{"symbol": "B", "made_at": newest - timedelta(days=14, microseconds=k), "confidence_60m": 2.0 + k} for k in (0, 1)]
+    rows += [
+        {"symbol": "B", "made_at": newest - timedelta(days=14, microseconds=k), "confidence_60m": 2.0 + k}
+        for k in (0, 1)
+    ]
     tables = write_tables(tmp_path, forecast_log=[row | {"row_id": number} for number, row in enumerate(rows)])
 
     summaries = rows_of(forecast_reports.confidence_thresholds(spark, tables), "symbol")
@@ -64,7 +67,9 @@ def test_future_calendar(spark, built_tables):
     for symbol, bars in plain.minute_bars(built_tables).items():
         if len(bars) > 1:
             spacing = statistics.median(after.ts - before.ts for before, after in pairwise(bars))
-            expected += [{"symbol": symbol, "ts": bars[-1].ts + k * spacing, "close": bars[-1].close} for k in range(1, 61)]
+            expected += [
+                {"symbol": symbol, "ts": bars[-1].ts + k * spacing, "close": bars[-1].close} for k in range(1, 61)
+            ]
     assert_same(datasets.future_calendar(spark, built_tables).dropna().select("symbol", "ts", "close"), expected)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tickloom.functions import flow
 from tickloom.functions import indicators as ind
@@ -17,13 +17,16 @@ class FeatureSet:
 
     formulas: Formulas
     columns: Sequence[str]
+    companions: Sequence[str] = ()
+    """Further columns that a model needs beside its inputs, such as the scale of its target."""
 
     def __add__(self, other: FeatureSet) -> FeatureSet:
-        return FeatureSet(self.formulas + other.formulas, list(dict.fromkeys([*self.columns, *other.columns])))
+        columns = list(dict.fromkeys([*self.columns, *other.columns]))
+        return FeatureSet(self.formulas + other.formulas, columns, [*self.companions, *other.companions])
 
     def without(self, *columns: str) -> FeatureSet:
         """The same set less some features."""
-        return FeatureSet(self.formulas, [name for name in self.columns if name not in columns])
+        return replace(self, columns=[name for name in self.columns if name not in columns])
 
 
 def _named(periods: Iterable[int], *patterns: str) -> list[str]:
@@ -32,6 +35,9 @@ def _named(periods: Iterable[int], *patterns: str) -> list[str]:
 
 NO_FEATURES = FeatureSet(Formulas(), [])
 
+WARMUP_BARS = 120
+"""The earlier minute bars that a bar needs for all its price features to exist."""
+
 LAGS = (1, 5, 15, 30, 60)
 AVERAGE_PERIODS = (5, 10, 20, 30, 60, 120)
 SHORT_PERIODS = (5, 10, 20, 60)
@@ -42,15 +48,15 @@ TREND = FeatureSet(
     [
         *_named(LAGS, "returns_{}m"),
         *_named(AVERAGE_PERIODS, "sma_{}_slope", "close_to_sma_{}"),
-        *("macd", "macd_histogram", "roc_10", "roc_20"),
+        "macd", "macd_histogram", "roc_10", "roc_20",
     ],
 ).without("sma_60_slope")
 
 CANDLE = FeatureSet(
     ind.candle_shape(),
     [
-        *("high_low_ratio", "close_open_ratio", "high_close_ratio", "low_close_ratio"),
-        *("body_ratio", "upper_shadow", "lower_shadow"),
+        "high_low_ratio", "close_open_ratio", "high_close_ratio", "low_close_ratio",
+        "body_ratio", "upper_shadow", "lower_shadow",
     ],
 )
 
@@ -58,7 +64,7 @@ VOLATILITY = FeatureSet(
     ind.volatility(SHORT_PERIODS) + ind.atr((14, 60)) + ind.bollinger((20, 60)) + ind.garman_klass(30),
     [
         *_named(SHORT_PERIODS, "volatility_{}"),
-        *("atr_14", "atr_60"),
+        "atr_14", "atr_60",
         *_named((20, 60), "bb_std_{}", "bb_position_{}"),
         "garman_klass_30",
     ],
@@ -72,8 +78,8 @@ OSCILLATORS = FeatureSet(
     + ind.williams_r((14, 60))
     + ind.cci((20, 60)),
     [
-        *("rsi_14", "rsi_20", "rsi_60", "stoch_k_14", "stoch_k_60", "stoch_d_14"),
-        *("mfi_14", "mfi_60", "williams_r_14", "williams_r_60", "cci_20", "cci_60"),
+        "rsi_14", "rsi_20", "rsi_60", "stoch_k_14", "stoch_k_60", "stoch_d_14",
+        "mfi_14", "mfi_60", "williams_r_14", "williams_r_60", "cci_20", "cci_60",
     ],
 )
 
@@ -85,11 +91,11 @@ VOLUME = FeatureSet(
     + ind.rolling_vwap((20, 60))
     + ind.cumulative_vwap(),
     [
-        *("volume_change_1", "volume_change_5"),
+        "volume_change_1", "volume_change_5",
         *_named(SHORT_PERIODS, "volume_sma_{}", "volume_ratio_{}"),
-        *("obv", "obv_ratio", "vpt", "close_to_vwap_20", "close_to_vwap_60"),
+        "obv", "obv_ratio", "vpt", "close_to_vwap_20", "close_to_vwap_60",
         *_named(LAGS, "volume_lag_{}"),
-        *("obv_slope_30", "cumulative_vwap"),
+        "obv_slope_30", "cumulative_vwap",
     ],
 )
 
@@ -107,9 +113,9 @@ SCALE_FREE = (
     + FeatureSet(
         ind.relative_volume(SHORT_PERIODS) + ind.rolling_vwap((20, 60)) + ind.signed_volume_share(20),
         [
-            *("macd_rel", "macd_histogram_rel", "atr_14_rel", "atr_60_rel", "bb_std_20_rel", "bb_std_60_rel"),
+            "macd_rel", "macd_histogram_rel", "atr_14_rel", "atr_60_rel", "bb_std_20_rel", "bb_std_60_rel",
             *_named(SHORT_PERIODS, "volume_ratio_{}"),
-            *("close_to_vwap_20", "close_to_vwap_60", "obv_flow_20"),
+            "close_to_vwap_20", "close_to_vwap_60", "obv_flow_20",
         ],
     )
     + CALENDAR
@@ -126,8 +132,8 @@ COMPACT = FeatureSet(
     + ind.signed_volume_share(20),
     [
         *_named(LAGS, "returns_{}m"),
-        *("close_to_sma_20", "close_to_sma_120", "close_position", "atr_14_rel", "atr_60_rel"),
-        *("rsi_14", "rsi_60", "volume_ratio_20", "volume_ratio_60", "obv_flow_20"),
+        "close_to_sma_20", "close_to_sma_120", "close_position", "atr_14_rel", "atr_60_rel",
+        "rsi_14", "rsi_60", "volume_ratio_20", "volume_ratio_60", "obv_flow_20",
     ],
 )
 """One or two scale-free features of each kind, for studies that fit dozens of models."""
@@ -151,7 +157,7 @@ RANGE_MOMENTUM = FeatureSet(
     + ind.ema_distance((9, 21, 50, 200)),
     [
         *_named(TICK_LAGS, "ret_{}_ticks"),
-        *("rsi_7", "rsi_14", "rsi_21", "rsi_50", "rsi_14_change_5"),
+        "rsi_7", "rsi_14", "rsi_21", "rsi_50", "rsi_14_change_5",
         *_named((9, 21, 50, 200), "dist_ema_{}_ticks", "ema_{}_slope_ticks"),
     ],
 )
@@ -161,7 +167,7 @@ RANGE_DELTA = FeatureSet(
     [
         "imbalance",
         *_named(FLOW_PERIODS, "imbalance_{}", "delta_sum_{}", "delta_ratio_{}"),
-        *("max_delta_rel", "min_delta_rel"),
+        "max_delta_rel", "min_delta_rel",
         *_named((1, 2, 3, 5), "delta_lag_{}"),
         "session_delta_change_15",
     ],
@@ -175,7 +181,7 @@ TICK_FLOW = (
         [
             *(f"{name}_ticks" for name in _DISTANCES),
             *_named(FLOW_PERIODS, "range_position_{}"),
-            *("close_position", "log_bar_seconds", "speed_rel_15"),
+            "close_position", "log_bar_seconds", "speed_rel_15",
         ],
     )
     + RANGE_MOMENTUM

@@ -76,7 +76,9 @@ def open_interest(bars: int = 240, lags: Sequence[int] = (1, 15)) -> Formulas:
     """Relative changes of open interest and its distance from the recent mean; 0 means unknown."""
     known = "nullif(oi_close, 0)"
     changes = Formulas([{f"oi_change_{n}": f"{known} / {lag(known, n)} - 1" for n in lags}], max(lags))
-    return changes + _with_mean("interest", known, bars).then({"oi_vs_sma": "try_divide(_interest, _interest_mean) - 1"})
+    return changes + _with_mean("interest", known, bars).then(
+        {"oi_vs_sma": "try_divide(_interest, _interest_mean) - 1"}
+    )
 
 
 def book_depth(bars: int = 240) -> Formulas:
@@ -111,7 +113,9 @@ def tape_speed(bars: int = 240) -> Formulas:
 
 def heavy_volume(bars: int = 60, multiple: float = 4.0) -> Formulas:
     """``heavy``: whether volume exceeds a multiple of the mean of the full window ending with the bar."""
-    return _with_mean("bar_volume", "volume", bars).then({"heavy": f"coalesce(volume > {multiple} * _bar_volume_mean, false)"})
+    return _with_mean("bar_volume", "volume", bars).then(
+        {"heavy": f"coalesce(volume > {multiple} * _bar_volume_mean, false)"}
+    )
 
 
 def delta_spike(name: str, delta: str, multiple: float, span: int = 60) -> Formulas:

@@ -70,7 +70,10 @@ def sma(periods: Sequence[int]) -> Formulas:
     return Formulas(
         [
             each(periods, lambda n: {f"_close_{n}": lag("close", n)}),
-            each(periods, lambda n: {f"sma_{n}": Rolling("mean", "close", n), f"_rise_{n}": f"(close - _close_{n}) / {n}"}),
+            each(
+                periods,
+                lambda n: {f"sma_{n}": Rolling("mean", "close", n), f"_rise_{n}": f"(close - _close_{n}) / {n}"},
+            ),
             each(
                 periods,
                 lambda n: {
@@ -211,9 +214,14 @@ def bollinger(periods: Sequence[int], k: float = 2.0) -> Formulas:
 
 def _strength_index(name: str, function: str, up: str, down: str, periods: Sequence[int], epsilon: float) -> Formulas:
     """How far the rolling ``up`` outweighs the rolling ``down``, from 0 to 100."""
-    sides = each(periods, lambda n: {f"_{name}_up_{n}": Rolling(function, up, n), f"_{name}_down_{n}": Rolling(function, down, n)})
+    sides = each(
+        periods,
+        lambda n: {f"_{name}_up_{n}": Rolling(function, up, n), f"_{name}_down_{n}": Rolling(function, down, n)},
+    )
     index = "100 - 100 / (1 + {up} / ({down} + {epsilon}))" if epsilon else "try_divide(100 * {up}, {up} + {down})"
-    indexes = {f"{name}_{n}": index.format(up=f"_{name}_up_{n}", down=f"_{name}_down_{n}", epsilon=epsilon) for n in periods}
+    indexes = {
+        f"{name}_{n}": index.format(up=f"_{name}_up_{n}", down=f"_{name}_down_{n}", epsilon=epsilon) for n in periods
+    }
     return Formulas([_PER_BAR, sides, indexes], max(periods))
 
 
@@ -237,7 +245,8 @@ def wilder_rsi(periods: Sequence[int]) -> Formulas:
         },
     )
     indexes = {
-        f"rsi_{n}": f"CASE WHEN _earlier < {n} THEN NULL WHEN _loss_{n} > 0 THEN 100 - 100 / (1 + _gain_{n} / _loss_{n})"
+        f"rsi_{n}": f"CASE WHEN _earlier < {n} THEN NULL"
+        f" WHEN _loss_{n} > 0 THEN 100 - 100 / (1 + _gain_{n} / _loss_{n})"
         f" WHEN _gain_{n} > 0 THEN 100 ELSE 50 END"
         for n in periods
     }
@@ -253,7 +262,9 @@ def stochastic(periods: Sequence[int], smoothing: int = 3, epsilon: float = EPSI
     """The close's place in the recent range, 0 to 100 (%K), and its mean over ``smoothing`` bars (%D)."""
 
     def place(n: int, ago: int) -> str:
-        close, high, low = (f"_close_{ago}", f"_hh_{n}_{ago}", f"_ll_{n}_{ago}") if ago else ("close", f"_hh_{n}", f"_ll_{n}")
+        close, high, low = (
+            (f"_close_{ago}", f"_hh_{n}_{ago}", f"_ll_{n}_{ago}") if ago else ("close", f"_hh_{n}", f"_ll_{n}")
+        )
         return f"try_divide(100 * ({close} - {low}), {high} - {low} + {epsilon})"
 
     earlier = range(1, smoothing)
@@ -358,7 +369,10 @@ def obv(mean_bars: int = 20, slope_bars: int = 30) -> Formulas:
     return Formulas(
         [
             {},
-            {"_obv_mean": Rolling("mean", "obv", mean_bars), f"obv_slope_{slope_bars}": Rolling("slope", "obv", slope_bars)},
+            {
+                "_obv_mean": Rolling("mean", "obv", mean_bars),
+                f"obv_slope_{slope_bars}": Rolling("slope", "obv", slope_bars),
+            },
             {"obv_ratio": f"try_divide(obv, _obv_mean + {EPSILON})"},
         ],
         max(mean_bars, slope_bars),
@@ -368,7 +382,10 @@ def obv(mean_bars: int = 20, slope_bars: int = 30) -> Formulas:
 
 def signed_volume_share(bars: int = 20) -> Formulas:
     """The recent change of on-balance volume as a share of the volume traded meanwhile."""
-    sums = {f"_signed_{bars}": Rolling("sum", "sign(_change) * volume", bars), f"_volume_{bars}": Rolling("sum", "volume", bars)}
+    sums = {
+        f"_signed_{bars}": Rolling("sum", "sign(_change) * volume", bars),
+        f"_volume_{bars}": Rolling("sum", "volume", bars),
+    }
     return Formulas([_PER_BAR, sums, {f"obv_flow_{bars}": f"_signed_{bars} / (_volume_{bars} + {EPSILON})"}], bars)
 
 
@@ -385,7 +402,10 @@ def rolling_vwap(periods: Sequence[int], price: str = "close", epsilon: float =
             {},
             each(
                 periods,
-                lambda n: {f"_turnover_{n}": Rolling("sum", f"{price} * volume", n), f"_volume_{n}": Rolling("sum", "volume", n)},
+                lambda n: {
+                    f"_turnover_{n}": Rolling("sum", f"{price} * volume", n),
+                    f"_volume_{n}": Rolling("sum", "volume", n),
+                },
             ),
             {f"vwap_{n}": f"try_divide(_turnover_{n}, _volume_{n} + {epsilon})" for n in periods},
             {f"close_to_vwap_{n}": f"try_divide(close, vwap_{n}) - 1" for n in periods},

@@ -62,13 +62,18 @@ def profile_columns(
     quartiles = f"percentile_approx(value, array(0.25D, 0.5D, 0.75D), {accuracy})"
     return project(
         summarize(long, [*keys, "place"], **figures, quartiles=quartiles),
-        *(*keys, f"{literal(list(measures))}[place] AS measure", *figures),
+        *keys, f"{literal(list(measures))}[place] AS measure", *figures,
         **{name: f"quartiles[{i}]" for i, name in enumerate(("p25", "p50", "p75"))},
     )
 
 
 def zero_rates(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], months: int = 5, early: float = 0.95, late: float = 0.5
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    months: int = 5,
+    early: float = 0.95,
+    late: float = 0.5,
 ) -> DataFrame:
     """Per key and measure, the share of zeros in the first and the last UTC months.
 
@@ -76,7 +81,9 @@ def zero_rates(
     first; its zeros are ``suspect``.
     """
     monthly = summarize(
-        derive(rows, month=clock.utc_month("ts")), [*keys, "month"], **{name: metrics.share(f"{name} <=> 0") for name in measures}
+        derive(rows, month=clock.utc_month("ts")),
+        [*keys, "month"],
+        **{name: metrics.share(f"{name} <=> 0") for name in measures},
     )
     group = f"PARTITION BY {', '.join(keys)}"
     ranked = derive(
@@ -85,7 +92,9 @@ def zero_rates(
         is_late=f"row_number() OVER ({group} ORDER BY month DESC) <= {months}",
     )
     rates = summarize(
-        fan_out(ranked, [*keys, "is_early", "is_late"], ({"measure": literal(name), "rate": name} for name in measures)),
+        fan_out(
+            ranked, [*keys, "is_early", "is_late"], ({"measure": literal(name), "rate": name} for name in measures)
+        ),
         [*keys, "measure"],
         months="int(count(*))",
         early_rate="avg(IF(is_early, rate, NULL))",
@@ -94,7 +103,9 @@ def zero_rates(
     return derive(rates, suspect=f"round(early_rate, 9) > {early} AND round(late_rate, 9) < {late}")
 
 
-def audit_minutes(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], delta_parts: Sequence[str]) -> DataFrame:
+def audit_minutes(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], delta_parts: Sequence[str]
+) -> DataFrame:
     """Per minute series: copies, gaps, minutes without trades, deltas that do not add up, constant columns."""
     minutes = summarize(rows, [*keys, "ts"], copies="count(*)", **{name: f"max({name})" for name in measures})
     spaced = derive(

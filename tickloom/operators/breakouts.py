@@ -73,7 +73,9 @@ def complete_days(bars: DataFrame, rules: BreakoutRules = BreakoutRules()) -> Da
         day_high="max(high)",
         day_low="min(low)",
     )
-    return days.where(f"size(bars) >= {rules.min_day_bars} AND bars[0].minute <= {clock.minutes(rules.latest_first_bar)}")
+    return days.where(
+        f"size(bars) >= {rules.min_day_bars} AND bars[0].minute <= {clock.minutes(rules.latest_first_bar)}"
+    )
 
 
 def breakout_candles(days: DataFrame, or_minutes: Sequence[int], rules: BreakoutRules = BreakoutRules()) -> DataFrame:
@@ -105,9 +107,14 @@ def breakout_candles(days: DataFrame, or_minutes: Sequence[int], rules: Breakout
         end_minute=f"bar.minute - bar.minute % {_CANDLE_MINUTES} + {_CANDLE_MINUTES}",
     )
     candles = summarize(
-        minutes, [*_DAY, "end_minute"], close="max_by(bar.close, place)", volume="sum(bar.volume)", next_bar="max(place) + 2"
+        minutes,
+        [*_DAY, "end_minute"],
+        close="max_by(bar.close, place)",
+        volume="sum(bar.volume)",
+        next_bar="max(place) + 2",
     )
-    recent = f"OVER (PARTITION BY end_minute, symbol ORDER BY day_no RANGE BETWEEN {rules.volume_days} PRECEDING AND 1 PRECEDING)"
+    same_slot = "PARTITION BY end_minute, symbol ORDER BY day_no"
+    recent = f"OVER ({same_slot} RANGE BETWEEN {rules.volume_days} PRECEDING AND 1 PRECEDING)"
     candles = derive(
         candles.where(f"{ends_within(rules.morning)} OR {ends_within(rules.afternoon)}").join(calendar, _DAY, "left"),
         volume_ok=f"count(*) {recent} < {rules.min_volume_days} OR volume > avg(volume) {recent}",
@@ -140,7 +147,7 @@ def tradable_days(days: DataFrame, rules: BreakoutRules = BreakoutRules()) -> Da
     )
     paths = project(
         derive(days, usable=f"filter(bars, b -> b.minute < {clock.minutes(rules.flat_time)})"),
-        *(*_DAY, "tick_value"),
+        *_DAY, "tick_value",
         minutes="usable.minute",
         **{f"{price}s": f"transform(usable.{price}, x -> {ticks('x')})" for price in ("open", "high", "low", "close")},
         tick_size="tick_size",
@@ -165,7 +172,7 @@ def breakout_entries(
     soon = f"next_bar, {rules.retest_minutes + 1}"
     nearby = project(
         _with_day(candles, days),
-        *(*candle, "end_minute", "next_bar"),
+        *candle, "end_minute", "next_bar",
         level=ticks(toward("direction", "or_high", "or_low")),
         opposite=ticks(toward("-direction", "or_high", "or_low")),
         minutes=f"slice(minutes, {soon})",
@@ -178,7 +185,7 @@ def breakout_entries(
     opened = at("opens", "step")
     entries = project(
         filled.where("step <= size(opens)"),
-        *(*candle, "level", "opposite", "entry_rule"),
+        *candle, "level", "opposite", "entry_rule",
         entry_bar="next_bar + step - 1",
         entry_ts=clock.plus_minutes("candle_end", f"{at('minutes', 'step')} - end_minute"),
         entry_ticks=f"IF(entry_rule = 'retest' AND direction * ({opened} - level) > 0, level, {opened})",
@@ -241,26 +248,42 @@ def _with_exits(entries: DataFrame, days: DataFrame, grid: BreakoutGrid, rules:
             "stop_step": first_step("adverse", "direction * (entry_ticks - x) >= risk_ticks"),
             "false_step": f"get(filter({candle_ends}, i -> direction * (early_closes[i - 1] - level) < 0), 0)",
         },
-        {f"target_{i}": passes(distance, "int(entry_rule = 'retest')", before_stop) for i, distance in enumerate(distances)},
+        {
+            f"target_{i}": passes(distance, "int(entry_rule = 'retest')", before_stop)
+            for i, distance in enumerate(distances)
+        },
         {"runner_stop": first_reach("adverse", "entry_ticks", "-direction", half, before_stop)},
         {"runner_target": passes("4 * risk_ticks", half, "coalesce(runner_stop, size(adverse))")},
     )
     _, runner = earliest({"stop": "runner_stop", "target": "runner_target", "flat_eod": "last_step"})
     _, first_leg = earliest(
-        {"stop": "stop_step", "target": "target_step", "false_breakout": "IF(false_exit, false_step, NULL)", "flat_eod": "last_step"}
+        {
+            "stop": "stop_step",
+            "target": "target_step",
+            "false_breakout": "IF(false_exit, false_step, NULL)",
+            "flat_eod": "last_step",
+        }
     )
     targets = (
-        record(target_rule=literal(rule), target_gain=_target_distance(rule), target_step=f"target_{distances.index(_target_distance(rule))}")
+        record(
+            target_rule=literal(rule),
+            target_gain=_target_distance(rule),
+            target_step=f"target_{distances.index(_target_distance(rule))}",
+        )
         for rule in grid.target_rule
     )
     legs = project(
         searched,
-        *(*kept, "stop_step", "false_step", "runner_stop", "runner_target", "closing_gain"),
+        *kept, "stop_step", "false_step", "runner_stop", "runner_target", "closing_gain",
         f"inline(array({', '.join(targets)}))",
         last_step="size(adverse)",
         false_gain=f"direction * ({at('early_closes', 'false_step')} - entry_ticks)",
     )
-    legs = derive(legs.selectExpr("*", f"explode({literal(list(grid.false_exit))}) AS false_exit"), first_leg=first_leg, runner=runner)
+    legs = derive(
+        legs.selectExpr("*", f"explode({literal(list(grid.false_exit))}) AS false_exit"),
+        first_leg=first_leg,
+        runner=runner,
+    )
     runs_on = "target_rule = 'partial' AND first_leg = 'target'"
     first_gain = (
         "CASE first_leg WHEN 'stop' THEN -risk_ticks WHEN 'target' THEN target_gain"
@@ -269,7 +292,7 @@ def _with_exits(entries: DataFrame, days: DataFrame, grid: BreakoutGrid, rules:
     runner_gain = "CASE runner WHEN 'stop' THEN 0 WHEN 'target' THEN 4 * risk_ticks ELSE closing_gain END"
     return project(
         legs,
-        *(*kept, "target_rule", "false_exit"),
+        *kept, "target_rule", "false_exit",
         exit_reason=f"IF({runs_on}, runner, first_leg)",
         net_ticks=f"IF({runs_on}, (target_gain + {runner_gain}) / 2, {first_gain}) - {rules.cost_ticks}",
     )

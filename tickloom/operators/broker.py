@@ -13,6 +13,7 @@ from tickloom.operators.cleaning import keep_latest
 from tickloom.operators.frames import derive, derive_once, join_lookup, project, summarize, top_k, union_all
 from tickloom.operators.ledger import gross_pnl
 from tickloom.operators.series import accumulate, by_second
+from tickloom.runtime import materialize
 
 _POLL_BUCKET_SECONDS = 900
 
@@ -25,7 +26,12 @@ def _first_listed(entries: str) -> str:
 def with_day_pnl(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
     """Add ``day_pnl``: what the account had realised, at each poll, on trades entered that local day."""
     exits = project(
-        trades.where("exit_ts IS NOT NULL"), "account_id", "pnl", day=clock.local_date("entry_ts"), taken_at="exit_ts", is_poll="false"
+        trades.where("exit_ts IS NOT NULL"),
+        "account_id",
+        "pnl",
+        day=clock.local_date("entry_ts"),
+        taken_at="exit_ts",
+        is_poll="false",
     )
     timeline = union_all([derive(snapshots, day=clock.local_date("taken_at"), is_poll="true"), exits])
     totals = accumulate(timeline, by_second(["account_id", "day"], "taken_at", "is_poll"), day_pnl=running_sum("pnl"))
@@ -35,10 +41,12 @@ def with_day_pnl(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
 def decide(snapshots: DataFrame, forecast_log: DataFrame, trades: DataFrame, policy: TradingPolicy) -> DataFrame:
     """Per poll and quoted symbol, ``buy``, ``sell`` or the first reason not to, with the forecast used."""
     polls = with_day_pnl(snapshots.drop("closed_orders"), trades)
-    quoted = derive(polls.selectExpr("*", "explode(array_distinct(quotes.symbol)) AS symbol"), quote=_first_listed("quotes"))
+    quoted = derive(
+        polls.selectExpr("*", "explode(array_distinct(quotes.symbol)) AS symbol"), quote=_first_listed("quotes")
+    )
     quoted = project(
         quoted,
-        *("snapshot_id", "account_id", "taken_at", "symbol", "portfolio_value", "buying_power", "day_pnl"),
+        "snapshot_id", "account_id", "taken_at", "symbol", "portfolio_value", "buying_power", "day_pnl",
         live_price="CASE WHEN quote.ap > 0 THEN quote.ap WHEN quote.bp > 0 THEN quote.bp END",
         holding="array_contains(positions.symbol, symbol)",
     )
@@ -90,10 +98,17 @@ def find_exits(open_trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     poll_times = snapshots.select("account_id", "taken_at").distinct()
     bounded = with_neighbours(open_trades, last_undecided, poll_times, "taken_at", ["account_id"])
     while_held = f"sequence({bucket('entry_ts')}, {bucket('greatest(entry_ts, before.taken_at)')})"
-    visits = bounded.selectExpr(*open_trades.columns, f"explode(array_union({while_held}, array({bucket('after.taken_at')}))) AS bucket")
-    polls = project(snapshots, "account_id", "snapshot_id", "taken_at", "positions", "closed_orders", bucket=bucket("taken_at"))
+    visits = bounded.selectExpr(
+        *open_trades.columns, f"explode(array_union({while_held}, array({bucket('after.taken_at')}))) AS bucket"
+    )
+    polls = project(
+        snapshots, "account_id", "snapshot_id", "taken_at", "positions", "closed_orders", bucket=bucket("taken_at")
+    )
 
-    is_fill = "o.symbol = symbol AND o.filled_avg_price IS NOT NULL AND NOT o.order_id <=> trade_id AND o.filled_at > entry_ts"
+    is_fill = (
+        "o.symbol = symbol AND o.filled_avg_price IS NOT NULL"
+        " AND NOT o.order_id <=> trade_id AND o.filled_at > entry_ts"
+    )
     checks = derive_once(
         visits.join(polls, ["account_id", "bucket"]).where("taken_at > entry_ts"),
         {"held": _first_listed("positions"), "fill": f"get(filter(closed_orders, o -> {is_fill}), 0)"},
@@ -101,7 +116,7 @@ def find_exits(open_trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     filled_as = lookup("fill.order_type", {"stop": "stop_loss", "limit": "take_profit"}, "bracket_filled")
     closings = project(
         derive(checks, exit_price="IF(held IS NULL, coalesce(fill.filled_avg_price, entry_price), held.current_price)"),
-        *("trade_id", "snapshot_id", "taken_at AS exit_ts", "exit_price"),
+        "trade_id", "snapshot_id", "taken_at AS exit_ts", "exit_price",
         exit_reason=f"IF(held IS NULL, {filled_as}, {signals.exit_reason('taken_at', 'held.current_price')})",
         pnl=gross_pnl(),
         pnl_pct=f"100 * {gross_pnl()} / (qty * entry_price)",
@@ -118,11 +133,13 @@ def flag_positions(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
     """
     held = project(
         snapshots.selectExpr("*", "explode(array_distinct(positions.symbol)) AS symbol"),
-        *("snapshot_id", "account_id", "taken_at", "symbol"),
+        "snapshot_id", "account_id", "taken_at", "symbol",
         current_price=f"{_first_listed('positions')}.current_price",
     )
     terms = ("trade_id", "side", "stop_price", "target_price", "max_hold_minutes", "exit_ts")
-    entries = keep_latest(trades.select("account_id", "symbol", "entry_ts", *terms), ["account_id", "symbol", "entry_ts"], "trade_id")
+    entries = keep_latest(
+        trades.select("account_id", "symbol", "entry_ts", *terms), ["account_id", "symbol", "entry_ts"], "trade_id"
+    )
     owned = asof_join(held, "taken_at", entries, "entry_ts", ["account_id", "symbol"])
     owned = derive(owned, fact="IF(fact.exit_ts < taken_at, NULL, fact)").select(*held.columns, "fact.*")
     due = signals.exit_reason("taken_at", "current_price")
@@ -131,22 +148,30 @@ def flag_positions(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
 
 def account_states(snapshots: DataFrame, trades: DataFrame, recent: int = 30) -> DataFrame:
     """Each account at its newest poll, with what the ledger said about it then."""
-    held = project(snapshots, "account_id", "snapshot_id", "taken_at", "portfolio_value", "buying_power", held="positions.symbol")
+    held = project(
+        snapshots, "account_id", "snapshot_id", "taken_at", "portfolio_value", "buying_power", held="positions.symbol"
+    )
     newest = materialize(keep_latest(held, ["account_id"], "struct(taken_at, snapshot_id)"))
     known = derive(
         join_lookup(trades, newest.select("account_id", "taken_at"), ["account_id"]).where("entry_ts <= taken_at"),
         is_open="coalesce(exit_ts > taken_at, true)",
         today=f"{clock.local_date('entry_ts')} = {clock.local_date('taken_at')}",
     )
-    totals = summarize(known, ["account_id"], open_trades="count_if(is_open)", daily_pnl="sum(IF(today AND NOT is_open, pnl, NULL))")
+    totals = summarize(
+        known, ["account_id"], open_trades="count_if(is_open)", daily_pnl="sum(IF(today AND NOT is_open, pnl, NULL))"
+    )
     positions = newest.selectExpr("account_id", "explode(held) AS symbol")
-    unexplained = positions.join(known.where("is_open").select("account_id", "symbol").distinct(), positions.columns, "left_anti")
+    unexplained = positions.join(
+        known.where("is_open").select("account_id", "symbol").distinct(), positions.columns, "left_anti"
+    )
     orphans = summarize(unexplained, ["account_id"], orphan_positions="int(count(*))")
-    latest = top_k(known.select("account_id", "entry_ts", "trade_id"), "entry_ts DESC, trade_id", recent, ["account_id"])
+    latest = top_k(
+        known.select("account_id", "entry_ts", "trade_id"), "entry_ts DESC, trade_id", recent, ["account_id"]
+    )
     ids = summarize(latest, ["account_id"], ids="sort_array(collect_list(struct(rank, trade_id))).trade_id")
     return project(
         newest.join(totals, "account_id", "left").join(orphans, "account_id", "left").join(ids, "account_id", "left"),
-        *("account_id", "taken_at", "portfolio_value", "buying_power"),
+        "account_id", "taken_at", "portfolio_value", "buying_power",
         position_count="size(held)",
         **{name: f"coalesce({name}, 0)" for name in ("open_trades", "orphan_positions", "daily_pnl")},
         recent_trade_ids="coalesce(ids, array())",

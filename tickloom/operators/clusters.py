@@ -36,14 +36,17 @@ def price_clusters(bars: DataFrame, min_bars: int = 15, envelope_ticks: int = 22
         [
             {"_highest": trailing("max(high)", min_bars), "_lowest": trailing("min(low)", min_bars)},
             {"_window_start": next_value(f"IF({is_narrow}, seq - {min_bars - 1}, NULL)")},
-            {"inside": "_window_start <= seq", "start": chunk_so_far("max(IF(own AND _window_start = seq, seq, NULL))")},
+            {
+                "inside": "_window_start <= seq",
+                "start": chunk_so_far("max(IF(own AND _window_start = seq, seq, NULL))"),
+            },
         ],
         lookback=min_bars,
         lookahead=min_bars,
     )
     members = project(
         padded_chunks(bars, membership, BY_BAR_NO).where("own AND inside"),
-        *("chunk", "symbol", "start", "volume"),
+        "chunk", "symbol", "start", "volume",
         **dict.fromkeys(("first_bar_no", "last_bar_no"), "bar_no"),
         **dict.fromkeys(("start_ts", "end_ts"), "ts"),
         last_seq="seq",
@@ -99,7 +102,9 @@ def cluster_entries(
         "entry_price": at("closes", "reclaim"),
         "stop_ref": toward("side", f"array_max({excursion})", f"array_min({excursion})"),
     }
-    entries = fan_out(searched, ["symbol", "seq AS known_seq", "tick_size"], [retest, reclaim]).where("waited IS NOT NULL")
+    entries = fan_out(
+        searched, ["symbol", "seq AS known_seq", "tick_size"], [retest, reclaim]
+    ).where("waited IS NOT NULL")
     details = ("tick_size", "waited", "direction", "entry_price", "stop_ref")
     return summarize(
         entries.selectExpr("*", "known_seq + waited AS seq"),

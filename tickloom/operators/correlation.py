@@ -20,7 +20,9 @@ def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
-def pair_correlations(rows: DataFrame, keys: Sequence[str], vector: str, width: int, centered: bool = False) -> DataFrame:
+def pair_correlations(
+    rows: DataFrame, keys: Sequence[str], vector: str, width: int, centered: bool = False
+) -> DataFrame:
     """Per key, the correlation ``r`` of every pair of places ``i < j`` in an array column without nulls.
 
     Each task reduces its rows to one matrix product per key, and Spark adds these up; thousands of
@@ -50,7 +52,9 @@ def pair_correlations(rows: DataFrame, keys: Sequence[str], vector: str, width:
                 yield pa.record_batch([key, first, second, *terms], names=["key", "i", "j", *_SUMS])
 
     terms = StructType.fromDDL("i int, j int, " + ", ".join(f"{name} double" for name in _SUMS))
-    partial = shifted.mapInArrow(partial_sums, StructType([shifted.schema["key"], *terms])).select("key.*", *terms.names)
+    partial = shifted.mapInArrow(
+        partial_sums, StructType([shifted.schema["key"], *terms])
+    ).select("key.*", *terms.names)
     totals = summarize(partial, [*keys, "i", "j"], **{name: f"sum({name})" for name in _SUMS})
     spreads = {f"spread_{side}": f"sqrt(greatest(square_{side} - sum_{side} * sum_{side} / n, 0))" for side in "ij"}
     pairs = derive(totals, spreads, r="try_divide(product - sum_i * sum_j / n, spread_i * spread_j)")
@@ -99,7 +103,9 @@ def judge_features(
 def target_correlations(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
     """Per key and feature, the correlation with ``target`` over the rows where both are present."""
     values = f"array({', '.join(f'double({name})' for name in features)})"
-    pairs = rows.selectExpr(*keys, f"{target} AS target", f"posexplode({values}) AS (place, value)").dropna(subset=["target", "value"])
+    pairs = rows.selectExpr(
+        *keys, f"{target} AS target", f"posexplode({values}) AS (place, value)"
+    ).dropna(subset=["target", "value"])
     r = "try_divide(covar_pop(value, target), stddev_pop(value) * stddev_pop(target))"
     judged = summarize(pairs, [*keys, "place"], n="count(*)", r=r)
     return judged.selectExpr(*keys, f"{literal(list(features))}[place] AS feature", "n", "r")

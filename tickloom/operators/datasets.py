@@ -8,12 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tickloom.functions import clock
+from tickloom.functions.feature_sets import WARMUP_BARS, FeatureSet
 from tickloom.functions.paths import path_sum
-from tickloom.functions.running import previous
+from tickloom.functions.running import previous, series_length
+from tickloom.functions.windows import Formulas
 from tickloom.operators.cleaning import PRICES
 from tickloom.operators.frames import derive, derive_once, join_lookup, project, summarize, union_all
+from tickloom.operators.labels import future_closes
 from tickloom.operators.quantiles import exact_quantiles
-from tickloom.operators.series import BY_BAR_NO, BY_MINUTE, Series, accumulate, number_rows, with_paths
+from tickloom.operators.series import BY_MINUTE, Series, accumulate, number_rows, with_formulas, with_paths
 
 FLOAT16_EPSILON = 2**-10
 
@@ -57,10 +60,27 @@ def number_samples(samples: DataFrame, series: Series = BY_MINUTE) -> DataFrame:
     return number_rows(samples, series, seq="sample_no", length="samples")
 
 
+def horizon_samples(
+    bars: DataFrame, features: FeatureSet, horizons: Sequence[int], warmup_bars: int = WARMUP_BARS
+) -> DataFrame:
+    """The minute bars past the warm-up whose later closes are all known, with features and numbered."""
+    futures = future_closes(horizons)
+    counted = Formulas(carried=[{"bars": series_length()}])
+    samples = project(
+        with_formulas(bars, features.formulas + futures + counted),
+        "symbol", "ts", "close", *features.companions, *features.columns, *futures.names,
+        sample_no=f"seq - {warmup_bars}",
+        samples=f"bars - {warmup_bars + max(horizons)}",
+    )
+    return samples.where("sample_no >= 0 AND sample_no < samples")
+
+
 def split_by_share(train_share: float = 0.8, purge: int = 0, number: str = "sample_no", count: str = "samples") -> str:
     """``train`` for the first share of samples less the ``purged`` ones at its end, then ``validation``."""
     cut = f"floor({train_share} * {count})"
-    return f"CASE WHEN {number} >= {cut} THEN 'validation' WHEN {number} >= {cut} - {purge} THEN 'purged' ELSE 'train' END"
+    return (
+        f"CASE WHEN {number} >= {cut} THEN 'validation' WHEN {number} >= {cut} - {purge} THEN 'purged' ELSE 'train' END"
+    )
 
 
 def test_starts(bars: DataFrame, test_months: int = 12) -> DataFrame:
@@ -78,7 +98,9 @@ def with_stage(rows: DataFrame, starts: DataFrame, train_share: float = 0.8, pur
     return derive(join_lookup(rows, starts, ["symbol"]), stage=f"IF(seq >= test_start, 'test', {earlier})")
 
 
-def standardize_by_fold(samples: DataFrame, features: Sequence[str], folds: Folds, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def standardize_by_fold(
+    samples: DataFrame, features: Sequence[str], folds: Folds, keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
     """The validation samples with ``<feature>_z``, scaled by their fold's training samples only.
 
     ``samples`` comes from :func:`number_samples`. A feature that is constant in training is only centred.
@@ -115,17 +137,21 @@ def sequence_windows(
     """
     ends = bars.where(f"seq >= {length - 1} AND (seq - {length - 1}) % {stride} = 0")
     value = {"last": "close", "softplus": "close + ln(-expm1(-close))"}[normalize]
-    paths = with_paths(project(ends, "symbol", "ts", seq=f"seq - {length}"), bars, length + horizon, path=value, volumes="volume")
+    paths = with_paths(
+        project(ends, "symbol", "ts", seq=f"seq - {length}"), bars, length + horizon, path=value, volumes="volume"
+    )
     if normalize == "last":
         center, scale = f"seen[{length - 1}]", f"IF(array_min(seen) < array_max(seen), {_deviation('seen', 1)}, 1)"
     else:
         center, scale = f"{path_sum('seen')} / {length}", f"{_deviation('seen', 0)} + {FLOAT16_EPSILON}"
     windows = derive_once(
-        paths.where(f"size(path) = {length + horizon}"), {"seen": f"slice(path, 1, {length})"}, {"center": center, "scale": scale}
+        paths.where(f"size(path) = {length + horizon}"),
+        {"seen": f"slice(path, 1, {length})"},
+        {"center": center, "scale": scale},
     )
     return project(
         windows,
-        *("symbol", "ts", "center", "scale"),
+        "symbol", "ts", "center", "scale",
         closes="transform(seen, x -> (x - center) / scale)",
         volumes=f"slice(volumes, 1, {length})",
         target=f"transform(slice(path, {length + 1}, {horizon}), x -> (x - center) / scale)",
@@ -145,7 +171,9 @@ def steps_ahead(ts: str, steps: str) -> str:
 
 def pad_future(bars: DataFrame, count: int) -> DataFrame:
     """Append flat bars marked ``is_future``, so that calendar features exist for the forecast period."""
-    newest = summarize(bars, ["symbol"], last_ts="max(ts)", last_close="max_by(close, ts)").join(median_spacing(bars), "symbol")
+    newest = summarize(
+        bars, ["symbol"], last_ts="max(ts)", last_close="max_by(close, ts)"
+    ).join(median_spacing(bars), "symbol")
     future = project(
         newest.selectExpr("*", f"explode(sequence(1, {count})) AS step"),
         "symbol",

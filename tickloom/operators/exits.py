@@ -150,7 +150,7 @@ def resolve_exits(entries: DataFrame, bars: DataFrame, longest_hold: int) -> Dat
     )
     return project(
         results,
-        *(*own_columns, "exit_reason", "gain"),
+        *own_columns, "exit_reason", "gain",
         exit_seq="seq + bars_held",
         exit_ts=at("times", "bars_held + 1"),
         net_bps=f"1e4 * gain / entry_price - ({fees})",
@@ -179,9 +179,11 @@ def spaced_trades(
     def book(direction: int, favour: str, against: str) -> dict[str, object]:
         time_limit = f"IF(move_bps IS NULL, NULL, {hold_bars})"
         held, reason = earliest({"stop": f"{against}[0]", "target": f"{favour}[1]", "time": time_limit})
-        gross = f"CASE {reason} WHEN 'stop' THEN {-stop_bps} WHEN 'target' THEN {target_bps} ELSE {direction} * move_bps END"
+        gross = f"coalesce({lookup(reason, {'stop': -stop_bps, 'target': target_bps})}, {direction} * move_bps)"
         return {"direction": direction, "bars_held": held, "exit_reason": reason, "gross_bps": gross}
 
-    candidates = fan_out(touched, ["symbol", "seq"], [book(1, "up_steps", "down_steps"), book(-1, "down_steps", "up_steps")])
+    candidates = fan_out(
+        touched, ["symbol", "seq"], [book(1, "up_steps", "down_steps"), book(-1, "down_steps", "up_steps")]
+    )
     free_from = f"seq + IF(bars_held < {spacing_bars}, {spacing_bars}, bars_held)"
     return select_non_overlapping(candidates, ["symbol", "direction"], "seq", free_from, max(hold_bars, spacing_bars))

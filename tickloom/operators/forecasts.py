@@ -10,7 +10,17 @@ from tickloom.functions import clock, metrics
 from tickloom.functions.numeric import literal, ticks
 from tickloom.functions.paths import at, earliest, first_reach, toward
 from tickloom.operators.asof import nearest_join
-from tickloom.operators.frames import derive, derive_once, expand_grid, fan_out, join_lookup, project, summarize, top_k, union_all
+from tickloom.operators.frames import (
+    derive,
+    derive_once,
+    expand_grid,
+    fan_out,
+    join_lookup,
+    project,
+    summarize,
+    top_k,
+    union_all,
+)
 from tickloom.operators.series import with_paths
 
 HORIZONS = (1, 5, 10, 15, 30, 45, 60)
@@ -44,19 +54,25 @@ def published(outputs: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFra
 
 def to_wide(rows: DataFrame, keys: Sequence[str], horizons: Sequence[int], columns: Mapping[str, str]) -> DataFrame:
     """One row per key from one per key and ``horizon``. ``columns`` maps name patterns to values."""
-    cells = {name.format(h): f"max(IF(horizon = {h}, {value}, NULL))" for h in horizons for name, value in columns.items()}
+    cells = {
+        name.format(h): f"max(IF(horizon = {h}, {value}, NULL))" for h in horizons for name, value in columns.items()
+    }
     return summarize(rows, keys, **cells)
 
 
 def to_long(rows: DataFrame, kept: Sequence[str], horizons: Sequence[int], /, **columns: str) -> DataFrame:
     """One row per row and ``horizon`` from wide ones. ``columns`` maps names to patterns."""
-    return fan_out(rows, kept, ({"horizon": h} | {name: wide.format(h) for name, wide in columns.items()} for h in horizons))
+    return fan_out(
+        rows, kept, ({"horizon": h} | {name: wide.format(h) for name, wide in columns.items()} for h in horizons)
+    )
 
 
 def importance_rows(outputs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per entry of each output's variable importances."""
     entries = outputs.selectExpr(*keys, "posexplode(importance) AS (element_no, entry)")
-    return project(entries, *keys, "element_no", "entry.variable_type", "entry.variable_name", weight="bround(entry.score, 6)")
+    return project(
+        entries, *keys, "element_no", "entry.variable_type", "entry.variable_name", weight="bround(entry.score, 6)"
+    )
 
 
 def attention_rows(outputs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,7 +87,9 @@ def ensembles(outputs: DataFrame, members: int = 3, horizons: Sequence[int] = HO
     ``outputs`` has one row per model and origin. Models rank by validation loss, then by name.
     """
     keys = ["symbol", "origin_ts", "horizon"]
-    covering = project(at_horizons(outputs, horizons), *keys, "model_name", "val_loss", steps="size(quantiles)", pred="step.q50")
+    covering = project(
+        at_horizons(outputs, horizons), *keys, "model_name", "val_loss", steps="size(quantiles)", pred="step.q50"
+    )
     best = top_k(covering, "val_loss NULLS LAST, model_name", members, keys)
     shortest = "min(struct(steps, val_loss IS NULL, val_loss, model_name, pred))"
     return summarize(best, keys, members="int(count(*))", ensemble_pred="avg(pred)").join(
@@ -87,8 +105,15 @@ def merge_shortest(by_length: Mapping[int, DataFrame], keys: Sequence[str]) -> D
     stacked = union_all(derive(rows, _length=str(length)) for length, rows in by_length.items())
     values = [name for name in stacked.columns if name not in (*keys, "horizon", "_length")]
     most = ", ".join(f"count_if(_length = {length})" for length in by_length)
-    merged = summarize(stacked, [*keys, "horizon"], _most=f"greatest(0, {most})", **{name: f"min_by({name}, _length)" for name in values})
-    return merged.where("assert_true(_most = 1, 'A model gave several forecasts for one row and horizon.') IS NULL").drop("_most")
+    merged = summarize(
+        stacked,
+        [*keys, "horizon"],
+        _most=f"greatest(0, {most})",
+        **{name: f"min_by({name}, _length)" for name in values},
+    )
+    return merged.where(
+        "assert_true(_most = 1, 'A model gave several forecasts for one row and horizon.') IS NULL"
+    ).drop("_most")
 
 
 def forecast_calendar(
@@ -98,7 +123,9 @@ def forecast_calendar(
     last = f"date({literal(end)})"
     first = f"date({literal(start)})" if start else f"date_sub({last}, {default_days - 1})"
     days = symbols.selectExpr("symbol", f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL)) AS day")
-    return derive(expand_grid(days.where("weekday(day) < 5"), hour=hours), made_at=clock.at_local_time("day", "60 * hour")).drop("hour")
+    return derive(
+        expand_grid(days.where("weekday(day) < 5"), hour=hours), made_at=clock.at_local_time("day", "60 * hour")
+    ).drop("hour")
 
 
 def with_base_time(forecasts: DataFrame) -> DataFrame:
@@ -113,7 +140,9 @@ def match_actuals(
     probes = to_long(forecasts, ["symbol", "made_at", "last_price", "base_ts"], horizons, pred="pred_{}m")
     due = clock.plus_minutes("base_ts", "horizon")
     return derive(
-        nearest_join(probes, due, bars.select("symbol", "ts", "close"), tolerance_minutes=tolerance_minutes, name="bar"),
+        nearest_join(
+            probes, due, bars.select("symbol", "ts", "close"), tolerance_minutes=tolerance_minutes, name="bar"
+        ),
         {"actual_ts": "bar.ts", "actual": "bar.close", "abs_error": "abs(pred - bar.close)"},
         pct_error="try_divide(100 * abs_error, actual)",
         direction_correct=metrics.same_direction("pred", "actual", "last_price"),
@@ -128,7 +157,10 @@ def _with_future(outputs: DataFrame, bars: DataFrame, steps: int, /, **paths: st
 
 def pinball_loss(actual: str, quantiles: Mapping[str, float]) -> str:
     """The mean pinball loss of forecasts, given as a mapping from each one's column to its level."""
-    losses = (f"greatest({literal(q)} * ({actual} - {name}), {literal(q - 1)} * ({actual} - {name}))" for name, q in quantiles.items())
+    losses = (
+        f"greatest({literal(q)} * ({actual} - {name}), {literal(q - 1)} * ({actual} - {name}))"
+        for name, q in quantiles.items()
+    )
     return f"(({' + '.join(losses)}) / {len(quantiles)})"
 
 

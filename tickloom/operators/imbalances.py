@@ -43,7 +43,7 @@ def stacked_imbalances(rows: DataFrame, ratio: float = 3, min_volume: float = 13
     stacks = summarize(runs, [*zone, "run"], length="int(count(*))", first="min(row_no)").where(f"length >= {min_rows}")
     return project(
         summarize(stacks, zone, stack_rows="max(length)", first="max_by(first, struct(length, -first))"),
-        *("symbol", "ts", "direction", "stack_rows"),
+        "symbol", "ts", "direction", "stack_rows",
         zone_low="first * row_size",
         zone_high="(first + stack_rows) * row_size",
     )
@@ -70,7 +70,7 @@ def zone_touches(
     expires = clock.plus_minutes("ts", expiry_minutes) if expiry_minutes else "timestamp(NULL)"
     zones = project(
         join_lookup(zones, summarize(bars, ["symbol"], last_ts="max(ts)"), ["symbol"]),
-        *("symbol", "ts AS zone_ts", "direction", "zone_low", "zone_high"),
+        "symbol", "ts AS zone_ts", "direction", "zone_low", "zone_high",
         edge=toward("direction", "zone_high", "zone_low"),
         seen_until=f"least(forgotten_ts, last_ts, {expires})",
         lapse=f"CASE WHEN {expires} < least(forgotten_ts, last_ts) THEN 'expired'"
@@ -85,7 +85,7 @@ def zone_touches(
     same_bar = "PARTITION BY symbol, touch_ts, IF(touch_ts IS NULL, zone_ts, NULL)"
     return project(
         touched,
-        *("symbol", "zone_ts", "direction", "zone_low", "zone_high", "armed_ts", "touch_ts"),
+        "symbol", "zone_ts", "direction", "zone_low", "zone_high", "armed_ts", "touch_ts",
         status="IF(touch_ts IS NULL, lapse, 'touched')",
         is_entry=f"touch_ts IS NOT NULL AND abs(avg(direction) OVER ({same_bar})) = 1"
         f" AND row_number() OVER ({same_bar} ORDER BY direction * edge DESC, zone_ts) = 1",

@@ -144,7 +144,10 @@ def barrier_returns(
     same_session = f"{lead(f'struct({session})')} <=> struct({session})"
     ahead = Formulas(
         [
-            {"_session_end": next_value(f"IF({same_session}, NULL, struct(seq, close))"), "_close_at_hold": lead("close", hold)},
+            {
+                "_session_end": next_value(f"IF({same_session}, NULL, struct(seq, close))"),
+                "_close_at_hold": lead("close", hold),
+            },
             {
                 "bars_ahead": f"int(least({hold}, _session_end.seq - seq))",
                 "last_close": f"IF(_session_end.seq - seq > {hold}, _close_at_hold, _session_end.close)",

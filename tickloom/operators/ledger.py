@@ -28,14 +28,18 @@ def gross_pnl(exit_price: str = "exit_price") -> str:
 def net_of_costs(trades: DataFrame, costs_bps: Sequence[float]) -> DataFrame:
     """One row per closed trade and round-trip cost, with its ``net`` result in money."""
     priced = expand_grid(trades.where("exit_price IS NOT NULL"), cost_bps=costs_bps)
-    return derive(priced, {"net": f"{gross_pnl()} - qty * entry_price * cost_bps / 10000"}, net=f"IF(abs(net) < {_NOISE}, 0, net)")
+    return derive(
+        priced, {"net": f"{gross_pnl()} - qty * entry_price * cost_bps / 10000"}, net=f"IF(abs(net) < {_NOISE}, 0, net)"
+    )
 
 
 def summarize_trades(trades: DataFrame, keys: Sequence[str], day: str, is_long: str, net: str = "net") -> DataFrame:
     """The usual trade figures per key, with the days traded and the months that ended in profit."""
     days = summarize(derive(trades, day=day), [*keys, "day"], net=f"sum({net})")
     months = summarize(derive(days, month="trunc(day, 'month')"), [*keys, "month"], days="count(*)", net="sum(net)")
-    calendar = summarize(months, keys, days_traded="sum(days)", months="count(*)", months_in_profit=f"count_if(net > {_NOISE})")
+    calendar = summarize(
+        months, keys, days_traded="sum(days)", months="count(*)", months_in_profit=f"count_if(net > {_NOISE})"
+    )
     return summarize(trades, keys, **metrics.trade_figures(net, is_long)).join(calendar, list(keys))
 
 
@@ -65,7 +69,7 @@ def with_equity(trades: DataFrame, net: str, series: Series) -> DataFrame:
     curve = accumulate(trades, series, _curve=equity(net), losing_streak=streak(f"{net} < 0"))
     return project(
         curve,
-        *(*trades.columns, "_curve.equity", "_curve.peak"),
+        *trades.columns, "_curve.equity", "_curve.peak",
         drawdown="_curve.peak - _curve.equity",
         max_drawdown="_curve.max_drawdown",
         losing_streak="losing_streak",

@@ -122,9 +122,13 @@ def with_prior_value_areas(bars: DataFrame, areas: DataFrame, periods: Sequence[
     """Give each bar the value area of the previous day and week, and the close's distances to it."""
     for period in periods:
         earlier = "OVER (PARTITION BY symbol ORDER BY period_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        own = project(areas.where(f"period = '{period}'"), "symbol", "period_start", area="struct(poc, va_low, va_high)")
+        own = project(
+            areas.where(f"period = '{period}'"), "symbol", "period_start", area="struct(poc, va_low, va_high)"
+        )
         calendar = project(bars, "symbol", period_start=period).distinct().join(own, ["symbol", "period_start"], "left")
         levels = {f"prev_{period}_{level}": f"area.{level}" for level in VALUE_LEVELS}
-        before = project(derive(calendar, area=f"last(area, true) {earlier}"), "symbol", f"period_start AS {period}", **levels)
+        before = project(
+            derive(calendar, area=f"last(area, true) {earlier}"), "symbol", f"period_start AS {period}", **levels
+        )
         bars = with_distances(bars.join(before, ["symbol", period], "left"), levels)
     return bars

@@ -52,13 +52,15 @@ def bubble_entries(bars: DataFrame, bubble: str, mode: str = "confirm") -> DataF
     direction = {"confirm": "-side", "fade": "-side", "follow": "side"}[mode]
     if mode == "confirm":
         extended = toward("side", "next_bar.high > high", "next_bar.low < low")
-        status, entry, wait = f"CASE WHEN {extended} THEN 'void' WHEN NOT {extended} THEN 'confirmed' END", "next_bar.", 1
+        status, entry, wait = (
+            f"CASE WHEN {extended} THEN 'void' WHEN NOT {extended} THEN 'confirmed' END", "next_bar.", 1
+        )
     else:
         status, entry, wait = "'confirmed'", "", 0
     signal = {"signal_seq": f"seq + {wait}", "signal_ts": f"{entry}ts", "entry_price": f"{entry}close"}
     return project(
         derive(bubbles, status=f"coalesce({status}, 'open')", direction=direction),
-        *("symbol", "seq", "ts", "side", "strength", "direction", "status"),
+        "symbol", "seq", "ts", "side", "strength", "direction", "status",
         stop_ref=toward("-direction", "high", "low"),
         **{name: f"IF(status = 'confirmed', {sql}, NULL)" for name, sql in signal.items()},
     )
@@ -90,7 +92,7 @@ def bubble_resolutions(
     """
     bubbles = project(
         bars.where(f"{bubble} != 0"),
-        *("symbol", "seq", "ts"),
+        "symbol", "seq", "ts",
         side=bubble,
         extreme=toward(bubble, "high", "low"),
         middle="(high + low) / 2",
@@ -131,7 +133,7 @@ def bubble_resolutions(
     )
     fates = project(
         watched,
-        *("symbol", "seq", "ts", "side"),
+        "symbol", "seq", "ts", "side",
         continued_ts=at("times", "IF(successor < continued, NULL, continued)"),
         end_ts=at("times", end),
         status=f"coalesce({ending}, 'open')",
@@ -160,5 +162,7 @@ def trapped_traders(
     signal = f"""aggregate({tested}, {record(step=0, recovered="0D", found="false")},
         (s, bar) -> IF(s.found, s, {record(step="s.step + 1", recovered=recovered, found=sprung)}),
         s -> IF(s.found, s.step, NULL))"""
-    watched = derive_once(with_paths(traps, bars, watch_bars, **_PRICES, deltas="delta", traps=is_trap), {"signal": signal})
+    watched = derive_once(
+        with_paths(traps, bars, watch_bars, **_PRICES, deltas="delta", traps=is_trap), {"signal": signal}
+    )
     return project(watched, "symbol", "seq", "ts AS trap_ts", "direction", "level", "oi_rose", **_signal("-direction"))

@@ -110,7 +110,9 @@ def with_scans(chunks: DataFrame, place: str, columns: Mapping[str, Rolling | To
             spaced = np.full((len(values), slots[-1] + 1 + gap), np.nan)
             spaced[:, slots] = fields
             series = dict(zip(values, spaced))
-            yield pa.StructArray.from_arrays([_evaluate(column, series, slots) for column in columns.values()], list(columns))
+            yield pa.StructArray.from_arrays(
+                [_evaluate(column, series, slots) for column in columns.values()], list(columns)
+            )
 
     schema = ", ".join(f"{name} {'int' if isinstance(column, Touch) else 'double'}" for name, column in columns.items())
     inputs = record(place=place, **{f"value_{i}": f"double({value})" for i, value in enumerate(values)})

@@ -73,7 +73,7 @@ def cumulative_deltas(
     sums = [*(f"{p}delta" for p in prefixes), "cvd", "cvd_before", *(f"{tier}_cvd" for tier in tiers)]
     return project(
         derive(running, cvd_before="cvd - delta"),
-        *("symbol", "ts", "venues"),
+        "symbol", "ts", "venues",
         **{name: f"round({name}, 6)" for name in sums},
         **{f"{tier}_active_share": f"_{tier}_active / (_earlier + 1)" for tier in tiers},
     )

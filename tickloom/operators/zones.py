@@ -45,7 +45,9 @@ def multi_venue_spikes(venues: Sequence[str], multiple: float = 3, agreeing: int
 
 def zone_triggers(bars: DataFrame, trigger: str, bias: str = "NULL") -> DataFrame:
     """The bars that pass ``trigger``, as zones that can only be proven towards ``bias``, if given."""
-    return project(bars.where(trigger), "symbol", "seq", zone_ts="ts", zone_low="low", zone_high="high", bias=f"int({bias})")
+    return project(
+        bars.where(trigger), "symbol", "seq", zone_ts="ts", zone_low="low", zone_high="high", bias=f"int({bias})"
+    )
 
 
 def follow_zones(bars: DataFrame, trigger: str, bias: str = "NULL", rules: ZoneRules = ZoneRules()) -> DataFrame:
@@ -83,7 +85,7 @@ def follow_zones(bars: DataFrame, trigger: str, bias: str = "NULL", rules: ZoneR
     )
     fates = project(
         fates,
-        *("symbol", "seq", "zone_ts", "zone_low", "zone_high", "direction"),
+        "symbol", "seq", "zone_ts", "zone_low", "zone_high", "direction",
         proof_seq="seq + proof",
         proof_ts=at("times", "proof"),
         end_seq=f"seq + {end}",
@@ -102,7 +104,9 @@ def tag_retests(
         return f"round({path_sum(between(path, f'int({since} - seq)', 'int(end_seq - seq - 1)'))}, 6) * direction + 0D"
 
     flows = derive_once(
-        with_paths(zones.where("status = 'filled'"), bars, rules.lifetime_bars, deltas="delta", large=whale, small=retail),
+        with_paths(
+            zones.where("status = 'filled'"), bars, rules.lifetime_bars, deltas="delta", large=whale, small=retail
+        ),
         {
             "divergence": f"{signed_flow('deltas', 'seq')} < 0",
             "whale_flow": signed_flow("large", "proof_seq"),

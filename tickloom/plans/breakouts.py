@@ -34,7 +34,9 @@ def _days(spark: SparkSession, data_dir: str, rules: BreakoutRules) -> DataFrame
     return breakouts.complete_days(inputs.minute_bars(spark, data_dir), rules)
 
 
-def _entries(spark: SparkSession, data_dir: str, grid: BreakoutGrid, rules: BreakoutRules) -> tuple[DataFrame, DataFrame]:
+def _entries(
+    spark: SparkSession, data_dir: str, grid: BreakoutGrid, rules: BreakoutRules
+) -> tuple[DataFrame, DataFrame]:
     """The entries of listed symbols, and the packed days on which they are traded."""
     days = materialize(inputs.with_instrument(_days(spark, data_dir, rules), data_dir, "tick_size", "tick_value"))
     tradable = breakouts.tradable_days(days, rules)
@@ -73,8 +75,8 @@ def breakout_candles(spark: SparkSession, data_dir: str, rules: BreakoutRules =
     """Five-minute closes outside the first 5, 15 or 30 minutes' range, on days with complete data."""
     days = materialize(_days(spark, data_dir, rules))
     return breakouts.breakout_candles(days, BreakoutGrid().or_minutes, rules).select(
-        *("symbol", "or_minutes", "candle_end", "trade_date", "direction"),
-        *("close", "or_high", "or_low", "morning", "volume_ok"),
+        "symbol", "or_minutes", "candle_end", "trade_date", "direction",
+        "close", "or_high", "or_low", "morning", "volume_ok",
     )
 
 
@@ -84,8 +86,8 @@ def breakout_entries(
     """Where each breakout candle would be entered and how many ticks it would risk, under every rule."""
     entries, _ = _entries(spark, data_dir, grid, rules)
     return entries.select(
-        *("symbol", "or_minutes", "candle_end", "entry_rule", "stop_rule"),
-        *("direction", "entry_ts", "entry_ticks", "risk_ticks"),
+        "symbol", "or_minutes", "candle_end", "entry_rule", "stop_rule",
+        "direction", "entry_ts", "entry_ticks", "risk_ticks",
     )
 
 
@@ -155,7 +157,9 @@ def breakout_selection(
     """
     kept = ["symbol", "trade_date", "period", "direction", "entry_ts", "risk_ticks", "exit_reason", "net_ticks"]
     distinct = _trades(spark, data_dir, grid, rules)
-    distinct = distinct.select(*kept, *(p for p in PARAMETERS if p in distinct.columns), "tick_value", "money", "filters")
+    distinct = distinct.select(
+        *kept, *(p for p in PARAMETERS if p in distinct.columns), "tick_value", "money", "filters"
+    )
     trades = breakouts.per_configuration(materialize(distinct))
 
     money = {prefix: f"IF(period = '{period}', money, NULL)" for prefix, period in _PERIODS.items()}

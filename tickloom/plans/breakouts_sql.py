@@ -5,13 +5,15 @@ from tickloom.plans.inputs_sql import MINUTE_BARS, NEW_YORK, for_each
 _BREAKOUTS = f"""{MINUTE_BARS}, session AS (
     SELECT *, dense_rank() OVER (PARTITION BY symbol ORDER BY day) AS day_no
     FROM (SELECT * FROM bars WHERE minute BETWEEN 570 AND 959
-          QUALIFY count(*) OVER (PARTITION BY symbol, day) >= 60 AND min(minute) OVER (PARTITION BY symbol, day) <= 575)),
+          QUALIFY count(*) OVER (PARTITION BY symbol, day) >= 60 AND min(minute)
+              OVER (PARTITION BY symbol, day) <= 575)),
 candles AS (
     SELECT symbol, day, day_no, minute // 5 * 5 + 5 AS end_minute, arg_max(close, ts) AS close, sum(volume) AS volume
     FROM session GROUP BY ALL),
 compared AS (
     SELECT *, count(*) OVER recent < 5 OR volume > avg(volume) OVER recent AS volume_ok
-    FROM candles WINDOW recent AS (PARTITION BY symbol, end_minute ORDER BY day_no RANGE BETWEEN 20 PRECEDING AND 1 PRECEDING)),
+    FROM candles WINDOW recent AS (PARTITION BY symbol,
+        end_minute ORDER BY day_no RANGE BETWEEN 20 PRECEDING AND 1 PRECEDING)),
 ranges AS (
     SELECT symbol, day, or_minutes, max(high) AS or_high, min(low) AS or_low
     FROM (SELECT *, unnest([5, 15, 30]) AS or_minutes FROM session) WHERE minute < 570 + or_minutes
@@ -28,8 +30,11 @@ BREAKOUT_CANDLES = f"WITH {_BREAKOUTS} SELECT * FROM breakouts"
 BREAKOUT_ENTRIES = f"""
 WITH {_BREAKOUTS}, usable AS (
     SELECT b.symbol, or_minutes, candle_end, direction, ts, unnest(['next_open', 'retest']) AS entry_rule,
-           {for_each("direction * round_even(# / tick_size, 0)::BIGINT AS #_tick", "open", "high", "low", "or_high", "or_low")},
-           if(direction = 1, or_high_tick, or_low_tick) AS level, if(direction = 1, or_low_tick, or_high_tick) AS opposite
+           {for_each(
+               "direction * round_even(# / tick_size, 0)::BIGINT AS #_tick", "open", "high", "low", "or_high", "or_low"
+           )},
+           if(direction = 1, or_high_tick, or_low_tick) AS level,
+           if(direction = 1, or_low_tick, or_high_tick) AS opposite
     FROM breakouts b JOIN instruments USING (symbol) JOIN session s ON s.symbol = b.symbol AND day = trade_date
     WHERE ts >= candle_end AND minute < 955),
 entries AS (

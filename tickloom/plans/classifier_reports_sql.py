@@ -18,7 +18,8 @@ WITH {_CASES}, ranked AS (
 SELECT symbol, experiment, trial, stage, count(*) AS n, avg(label) AS base_rate, avg(p_up) AS mean_score,
        (sum(label * mid_rank) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0) AS auc,
        avg(hit) AS accuracy, {_EDGE} AS edge, avg((p_up - label) ^ 2) AS brier,
-       base_rate * (1 - base_rate) AS brier_constant, greatest(1, n // 10) AS n_eff, sqrt(0.25 / n_eff) AS standard_error
+       base_rate * (1 - base_rate) AS brier_constant, greatest(1, n // 10) AS n_eff,
+       sqrt(0.25 / n_eff) AS standard_error
 FROM ranked GROUP BY symbol, experiment, trial, stage"""
 
 FEATURE_SET_AUC_GAIN = f"""
@@ -58,7 +59,8 @@ FROM members GROUP BY symbol, experiment, trial, slice, bucket HAVING n >= 20"""
 
 EXPECTED_VALUE = f"""
 WITH {_CASES}, gains AS (
-    SELECT *, if(confidence >= threshold_pct - 50, if(p_up > 0.5, 1, -1) * round_even(move / tick_size, 0), NULL) AS gain
+    SELECT *, if(confidence >= threshold_pct - 50, if(p_up > 0.5, 1, -1) * round_even(move / tick_size, 0),
+               NULL) AS gain
     FROM (SELECT *, unnest([50, 60, 70]) AS threshold_pct FROM scored JOIN instruments USING (symbol)))
 SELECT symbol, experiment, trial, threshold_pct, count(gain) AS trades, avg((gain > 0)::INT) AS accuracy,
        avg(gain - 2) AS mean_net_ticks, coalesce(sum(gain - 2), 0)::BIGINT AS total_net_ticks

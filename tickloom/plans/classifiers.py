@@ -1,153 +1,32 @@
-"""Jobs that train direction and barrier classifiers and test whether they have any edge."""
+"""Jobs that fit logistic classifiers of direction and barrier outcomes to test whether there is any edge."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions import feature_sets, metrics
-from tickloom.functions.feature_sets import COMPACT, FeatureSet, flow_families
+from tickloom.functions import metrics
+from tickloom.functions.feature_sets import COMPACT, NO_FEATURES, WARMUP_BARS, FeatureSet, flow_families
 from tickloom.functions.numeric import literal, uniform
 from tickloom.functions.running import running_sum, series_total
 from tickloom.models import store
-from tickloom.models.linear import Fit, fit_linear, with_prediction
+from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.scaling import Scaling
-from tickloom.models.trees import TreeSettings, fit_trees, tree_inputs, with_tree_prediction
-from tickloom.operators import cleaning, datasets, evaluation, labels, sessions, venues
-from tickloom.operators.frames import derive, fan_out, project, spread, summarize, union_all
-from tickloom.operators.labels import BarrierSetup
-from tickloom.operators.levels import with_distances
-from tickloom.operators.series import BY_BAR_NO, BY_MINUTE, accumulate, number_rows, with_formulas
+from tickloom.operators import cleaning, datasets, evaluation, labels, venues
+from tickloom.operators.frames import derive, expand_grid, project, summarize, top_k
+from tickloom.operators.series import BY_MINUTE, accumulate
 from tickloom.plans import inputs
 from tickloom.plans.datasets import ATR_MULTIPLES, minute_bar_outcomes
-from tickloom.runtime import concurrently, materialize, output_folder, run_all
-from tickloom.sources import logs
+from tickloom.runtime import materialize, output_folder
+from tickloom.sources.logs import write_reports
 from tickloom.sources.tables import read_table
 
 PENALTY = 100.0
-"""The ridge penalty of the logistic models. Neighbouring samples overlap, so they carry less than they seem."""
-
-IMPORTANCE_FEATURES = (
-    *("ret_1_ticks", "ret_15_ticks", "ret_60_ticks", "rsi_14", "rsi_50", "dist_ema_21_ticks", "dist_ema_200_ticks"),
-    *("imbalance", "imbalance_15", "imbalance_60", "max_delta_rel", "session_delta_change_15"),
-)
-
-_BAR = ["symbol", "bar_no"]
-_SESSION_LEVELS = ("prev_high", "prev_low", "prev_close", "prev_vwap", "night_high", "night_low")
-_BARRIER_LABELS = {"p_long": "long_win", "p_short": "short_win", "p_up": "up_first"}
-
-
-def _listed_range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.with_instrument(inputs.range_bars(spark, data_dir), data_dir, "tick_size")
-
-
-def _staged_outcomes(bars: DataFrame, setup: BarrierSetup) -> DataFrame:
-    """The barrier outcomes of numbered bars, each with its bar's ``stage``."""
-    return datasets.with_stage(labels.barrier_outcomes(bars, setup), datasets.test_starts(bars))
-
-
-def barrier_study(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    setup: BarrierSetup = BarrierSetup(),
-    trees: TreeSettings = TreeSettings(),
-) -> DataFrame:
-    """Boosted-tree probabilities that a long wins, a short wins and price rises first, on unseen range bars.
-
-    Saves the models in ``barrier_models``, exports the ``test_scores`` and appends each model's
-    validation and test AUC to ``barrier_runs``.
-    """
-    bars = materialize(sessions.with_bar_seconds(_listed_range_bars(spark, data_dir), setup.max_gap_minutes))
-    distances = [f"dist_{level}" for level in _SESSION_LEVELS]
-
-    def indicators() -> DataFrame:
-        featured = with_formulas(bars, feature_sets.TICK_FLOW.formulas, BY_BAR_NO)
-        return project(featured, *_BAR, indicators=tree_inputs(feature_sets.TICK_FLOW.columns))
-
-    def levels() -> DataFrame:
-        located = with_distances(sessions.session_levels(bars), _SESSION_LEVELS, "tick_size")
-        return project(located, *_BAR, levels=tree_inputs(distances))
-
-    def outcomes() -> DataFrame:
-        staged = _staged_outcomes(bars, setup).where("stage = 'test' OR (stage != 'purged' AND seq + horizon < test_start)")
-        wins = {f"{side}_win": f"{side}_exit = 'target'" for side in ("long", "short")}
-        return project(staged, *_BAR, "horizon", "stage", **wins, up_first="up_first")
-
-    labelled, *described = concurrently(spark, lambda part: materialize(part()), [outcomes, indicators, levels])
-    samples = spread(labelled, *_BAR).join(described[0], _BAR, "left").join(described[1], _BAR, "left")
-    samples = materialize(project(samples, *labelled.columns, x="concat(indicators, levels)"))
-
-    def fit(target: tuple[int, str]):
-        horizon, score = target
-        training = samples.where(f"stage = 'train' AND horizon = {horizon}")
-        return fit_trees(training, _BAR, _BARRIER_LABELS[score], "classifier", trees)
-
-    targets = list(product(setup.horizons, _BARRIER_LABELS))
-    models = dict(zip(targets, concurrently(spark, fit, targets)))
-
-    def scored(horizon: int) -> DataFrame:
-        rows = samples.where(f"stage != 'train' AND horizon = {horizon}")
-        for score in _BARRIER_LABELS:
-            rows = with_tree_prediction(rows, models[horizon, score], score)
-        return rows.drop("x")
-
-    scores = materialize(union_all(map(scored, setup.horizons)))
-    cases = fan_out(scores, ["horizon", "stage"], ({"target": f"'{y}'", "p": p, "y": y} for p, y in _BARRIER_LABELS.items()))
-    aucs = evaluation.roc_auc(cases, ["horizon", "stage", "target"], "p", "y")
-    settings = {name: literal(value) for name, value in asdict(trees).items()}
-    fitted = {f"{score}_{horizon}": model for (horizon, score), model in models.items() if model}
-    description = {"features": [*feature_sets.TICK_FLOW.columns, *distances], "setup": asdict(setup), "trees": asdict(trees), "models": list(fitted)}
-    folder = output_folder(spark, out_dir, "barrier_study")
-    run_all(
-        spark,
-        lambda: store.save_model(spark, f"{folder}/barrier_models", description, fitted),
-        lambda: logs.write_delimited(scores.where("stage = 'test'"), f"{folder}/test_scores"),
-        lambda: logs.append_log(derive(aucs, settings, run=literal(logs.run_stamp())), f"{folder}/barrier_runs"),
-    )
-    return scores
-
-
-def permutation_importance(
-    spark: SparkSession, data_dir: str, repeats: int = 3, max_rows: int = 50_000, trees: TreeSettings = TreeSettings()
-) -> DataFrame:
-    """The direction model's inputs ranked by the validation AUC that is lost when each is shuffled.
-
-    The model trains on all training rows. It is evaluated on a uniform sample of at most ``max_rows``,
-    because every row is scored once per feature and repeat. Shuffles are hashes, so runs agree.
-    """
-    bars = materialize(number_rows(_listed_range_bars(spark, data_dir), BY_BAR_NO))
-    formulas = (feature_sets.RANGE_MOMENTUM + feature_sets.RANGE_DELTA).formulas
-    featured, labelled = run_all(
-        spark,
-        lambda: materialize(project(with_formulas(bars, formulas, BY_BAR_NO), *_BAR, x=tree_inputs(IMPORTANCE_FEATURES))),
-        lambda: materialize(_staged_outcomes(bars, BarrierSetup(horizons=[10])).select(*_BAR, "stage", "up_first")),
-    )
-    samples = labelled.where("up_first IS NOT NULL").join(featured, _BAR)
-    drawn = derive(samples.where("stage = 'validation'"), draw=uniform(*_BAR))
-    model, evaluated = run_all(
-        spark,
-        lambda: fit_trees(samples.where("stage = 'train'"), _BAR, "up_first", "classifier", trees),
-        lambda: materialize(drawn.orderBy("draw", *_BAR).limit(max_rows)),
-    )
-    variants = evaluation.shuffled_inputs(evaluated, _BAR, len(IMPORTANCE_FEATURES), repeats)
-    aucs = evaluation.roc_auc(with_tree_prediction(variants, model, "p_up"), ["repeat", "shuffled"], "p_up", "up_first")
-    losses = evaluation.with_lift(aucs, ["repeat"], "(-auc)", "shuffled < 0", "loss")
-    per_feature = summarize(
-        derive(losses, base_auc="max(IF(shuffled < 0, auc, NULL)) OVER (PARTITION BY repeat)"),
-        ["shuffled"],
-        base_auc="max(base_auc)",
-        auc_loss="avg(loss)",
-    )
-    features = summarize(evaluated, n="count(*)").selectExpr("n", f"posexplode({literal(IMPORTANCE_FEATURES)}) AS (shuffled, feature)")
-    return project(
-        features.join(per_feature, "shuffled", "left"),
-        *("feature", "n", "base_auc", "auc_loss"),
-        importance_rank="row_number() OVER (ORDER BY auc_loss DESC, feature)",
-    )
+"""The ridge penalty of these models. Neighbouring samples overlap, so they carry less than they seem to."""
 
 
 def walk_forward_control(
@@ -166,35 +45,28 @@ def walk_forward_control(
     ``results`` has the figures per trial.
     """
     folds = datasets.Folds.over_second_half()
-    labelled = minute_bar_outcomes(spark, data_dir, atr_multiples, COMPACT).where(f"seq >= {COMPACT.formulas.lookback}")
-    samples = derive(datasets.number_samples(materialize(labelled)), fold=folds.fold)
-    samples = materialize(samples.select("symbol", "seq", "fold", "outcomes", *COMPACT.columns))
+    labelled = materialize(minute_bar_outcomes(spark, data_dir, atr_multiples, COMPACT).where(f"seq >= {WARMUP_BARS}"))
+    samples = materialize(derive(datasets.number_samples(labelled), fold=folds.fold))
     scaling = Scaling.fit(samples.where("fold < 0"), COMPACT.columns)
     samples = scaling.apply(samples)
 
-    runs = list(product(range(len(atr_multiples)), range(trials)))
-    fits = [
-        Fit(f"IF(fold < {fold}, outcomes[{size}].label, NULL)", PENALTY, weight=f"-ln({uniform('symbol', 'seq', trial)})")
-        for (size, trial), fold in product(runs, range(len(folds)))
-    ]
-    coefficients = fit_linear(samples, len(scaling.features), fits, logistic=True)
-    cases = fan_out(
-        samples.where("fold >= 0"),
-        ["symbol", "fold", "x"],
-        ({"trial": trial, "outcome": f"outcomes[{size}]", "first_model": i * len(folds)} for i, (size, trial) in enumerate(runs)),
-    ).select("*", "outcome.*")
-    edge = metrics.edge_figures("p", "label")
-    judged = {"accuracy": edge["accuracy"], "edge": edge["edge"], "ev_pct": f"avg(IF(p > 0.5, pnl_pct, -pnl_pct)) - {cost_pct}"}
+    def training(atr_multiple: float, trial: int, fold: int) -> Fit:
+        label = f"outcomes[{atr_multiples.index(atr_multiple)}].label"
+        return Fit(f"IF(fold < {fold}, {label}, NULL)", PENALTY, weight=f"-ln({uniform('symbol', 'seq', trial)})")
+
+    axes = {"atr_multiple": atr_multiples, "trial": range(trials), "fold": range(len(folds))}
+    models = LinearGrid.fit(samples, len(scaling.features), training, logistic=True, **axes)
+    cases = samples.where("fold >= 0").selectExpr("symbol", "fold", "x", "inline(outcomes)")
     results = summarize(
-        with_prediction(cases, coefficients, "first_model + fold", "p", logistic=True),
-        ["symbol", "atr_multiple", "trial", "fold"],
-        n=edge["n"],
-        base_rate=edge["base_rate"],
+        models.predict(expand_grid(cases, trial=range(trials)), "p"),
+        ["symbol", *axes],
+        **metrics.edge_figures("p", "label"),
         resolved_share=metrics.share("resolved"),
-        **{name: f"IF(count(*) >= {min_fold_rows}, {sql}, NULL)" for name, sql in judged.items()},
+        ev_pct=f"avg(IF(p > 0.5, pnl_pct, -pnl_pct)) - {cost_pct}",
     )
-    results = materialize(results)
-    logs.write_reports(
+    judged = {name: f"IF(n >= {min_fold_rows}, {name}, NULL)" for name in ("accuracy", "edge", "ev_pct")}
+    results = materialize(project(results, "symbol", *axes, "n", "base_rate", "resolved_share", **judged))
+    write_reports(
         output_folder(spark, out_dir, "walk_forward_control"),
         results=evaluation.fold_verdicts(results, ["symbol", "atr_multiple", "trial"], "ev_pct"),
         verdicts=evaluation.fold_verdicts(results, ["symbol", "atr_multiple"], "ev_pct"),
@@ -208,7 +80,7 @@ def _paired_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_direction_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, price_only: bool = False, horizon: int = 60, warmup: int = 60
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, price_only: bool = False, horizon: int = 60
 ) -> DataFrame:
     """The probability that a coin closes higher an hour later, for the held-out last fifth of its bars.
 
@@ -216,26 +88,22 @@ def flow_direction_classifier(
     reports its ``scorecard``, its ``calibration`` and its accuracy in both ``halves`` of the period.
     """
     features = COMPACT if price_only else COMPACT + flow_families("vd", "liq", "oi", "depth", "funding")
-    bars = number_rows(_paired_bars(spark, data_dir), length="bars")
-    samples = project(
-        with_formulas(bars, features.formulas + labels.future_closes([horizon])),
-        *("symbol", "ts", *features.columns),
-        went_up=f"close_in_{horizon} > close",
-        sample_no=f"seq - {warmup}",
-        samples=f"bars - {warmup + horizon}",
+    samples = derive(
+        materialize(datasets.horizon_samples(_paired_bars(spark, data_dir), features, [horizon], warmup_bars=60)),
+        {"went_up": f"close_in_{horizon} > close", "stage": datasets.split_by_share(purge=horizon)},
+        label="int(went_up)",
+        half="IF(sample_no < floor(0.9 * samples), 1, 2)",
     )
-    samples = materialize(derive(samples.where("sample_no >= 0 AND sample_no < samples"), stage=datasets.split_by_share()))
     training = samples.where("stage = 'train'")
     scaling = Scaling.fit(training, features.columns).pruned(training)
-    settled = f"IF({datasets.split_by_share(purge=horizon)} = 'train', went_up, NULL)"
-    coefficients = fit_linear(scaling.apply(training), len(scaling.features), [Fit(settled, PENALTY)], logistic=True)
+    model = LinearGrid.fit(scaling.apply(training), len(scaling.features), lambda: Fit("label", PENALTY), logistic=True)
+    scored = model.predict(scaling.apply(samples.where("stage = 'validation'")), "p_up")
+    cases = materialize(scored.select("symbol", "ts", "went_up", "p_up", "label", "half"))
 
-    scored = with_prediction(scaling.apply(samples.where("stage = 'validation'")), coefficients, 0, "p_up", logistic=True)
-    cases = derive(scored, label="int(went_up)", half="IF(sample_no < floor(0.9 * samples), 1, 2)")
-    cases = materialize(cases.select("symbol", "ts", "went_up", "p_up", "label", "half"))
     folder = output_folder(spark, out_dir, "flow_direction_classifier")
-    store.save_model(spark, f"{folder}/direction_model", {"scaling": asdict(scaling), "coefficients": coefficients, "horizon": horizon})
-    logs.write_reports(
+    description = {"scaling": asdict(scaling), "model": asdict(model), "horizon": horizon}
+    store.save_model(spark, f"{folder}/direction_model", description)
+    write_reports(
         folder,
         scorecard=evaluation.scorecard(cases, ["symbol"], "p_up", "label", horizon),
         calibration=evaluation.calibration(cases, ["symbol"], "p_up", "label"),
@@ -244,50 +112,54 @@ def flow_direction_classifier(
     return cases.drop("label", "half")
 
 
-def _judge_barriers(
-    bars: DataFrame,
-    cells: Sequence[tuple[int, int, int]],
-    features: FeatureSet,
-    families: dict[str, Sequence[str]],
-    warmup: int,
-) -> DataFrame:
-    """Validation cases of one classifier per cell of target, stop and hold and per family of features.
+class _Cell(NamedTuple):
+    up_bps: int
+    down_bps: int
+    hold: int
+
+
+def _cell_samples(bars: DataFrame, cells: Sequence[_Cell], features: FeatureSet, warmup_bars: int) -> DataFrame:
+    """Each bar's features, its array of ``labels`` per cell, and whether it ``trains`` that cell.
 
-    Each cell labels different bars, so each has its own split at 80% of a symbol's labelled ones.
+    Cells label different bars, so each has its own split at 80% of a symbol's labelled ones.
     """
     ups, downs, holds = (sorted(set(values)) for values in zip(*cells))
-    touched = labels.percent_touches(bars, ups, downs, max(holds), features).where(f"seq >= {warmup}")
-    cell_labels = {
-        f"label_{i}": f"int({labels.first_direction(f'up_steps[{ups.index(up)}]', f'down_steps[{downs.index(down)}]', hold)})"
-        for i, (up, down, hold) in enumerate(cells)
-    }
-    counts = {}
-    for name in cell_labels:
-        counts[f"{name}_so_far"] = running_sum(f"int({name} IS NOT NULL)")
-        counts[f"{name}_count"] = series_total(f"int({name} IS NOT NULL)")
-    trains = (f"{datasets.split_by_share(number=f'{name}_so_far - 1', count=f'{name}_count')} = 'train'" for name in cell_labels)
-    samples = project(
-        accumulate(materialize(project(touched, "symbol", "ts", *features.columns, **cell_labels)), BY_MINUTE, **counts),
-        *features.columns,
-        labels=f"array({', '.join(cell_labels)})",
-        trains=f"array({', '.join(trains)})",
-    )
-    samples = materialize(samples)
+
+    def label(cell: _Cell) -> str:
+        up, down = f"up_steps[{ups.index(cell.up_bps)}]", f"down_steps[{downs.index(cell.down_bps)}]"
+        return f"int({labels.first_direction(up, down, cell.hold)})"
+
+    touched = labels.percent_touches(bars, ups, downs, max(holds), features).where(f"seq >= {warmup_bars}")
+    labelled = project(touched, "symbol", "ts", *features.columns, labels=f"array({', '.join(map(label, cells))})")
+    counts, trains = {}, []
+    for i in range(len(cells)):
+        is_sample = f"int(labels[{i}] IS NOT NULL)"
+        counts |= {f"so_far_{i}": running_sum(is_sample), f"count_{i}": series_total(is_sample)}
+        trains.append(datasets.split_by_share(number=f"so_far_{i} - 1", count=f"count_{i}") + " = 'train'")
+    counted = accumulate(materialize(labelled), BY_MINUTE, **counts)
+    return materialize(project(counted, *features.columns, "labels", trains=f"array({', '.join(trains)})"))
+
+
+def _validation_cases(
+    bars: DataFrame, cells: Sequence[_Cell], families: Mapping[str, FeatureSet], warmup_bars: int
+) -> DataFrame:
+    """The held-out ``label`` and probability ``p`` of one classifier per cell and ``family`` of features."""
+    features = sum(families.values(), NO_FEATURES)
+    samples = _cell_samples(bars, cells, features, warmup_bars)
     scaling = Scaling.fit(samples.where("array_min(trains) AND array_max(labels) IS NOT NULL"), features.columns)
     samples = scaling.apply(samples)
 
-    fits = [
-        Fit(f"IF(trains[{cell}], labels[{cell}], NULL)", PENALTY, places=scaling.places(columns))
-        for cell, columns in product(range(len(cells)), families.values())
-    ]
-    coefficients = fit_linear(samples, len(scaling.features), fits, logistic=True)
-    cases = (
-        samples.selectExpr("x", "trains", "posexplode(labels) AS (cell, label)")
-        .where("label IS NOT NULL AND NOT trains[cell]")
-        .selectExpr("x", "cell", "label", f"posexplode({literal(list(families))}) AS (family_no, family)")
-    )
-    scored = with_prediction(cases, coefficients, f"cell * {len(families)} + family_no", "p", logistic=True)
-    return derive(scored, {name: f"{literal(values)}[cell]" for name, values in zip(("up_bps", "down_bps", "hold"), zip(*cells))})
+    def training(cell: int, family: str) -> Fit:
+        return Fit(
+            f"IF(trains[{cell}], labels[{cell}], NULL)", PENALTY, places=scaling.places(families[family].columns)
+        )
+
+    axes = {"cell": range(len(cells)), "family": list(families)}
+    models = LinearGrid.fit(samples, len(scaling.features), training, logistic=True, **axes)
+    cases = samples.selectExpr("x", "trains", "posexplode(labels) AS (cell, label)")
+    cases = expand_grid(cases.where("label IS NOT NULL AND NOT trains[cell]"), family=list(families))
+    settings = {name: f"{literal(values)}[cell]" for name, values in zip(_Cell._fields, zip(*cells))}
+    return derive(models.predict(cases, "p"), settings)
 
 
 def flow_family_ablation(
@@ -302,14 +174,18 @@ def flow_family_ablation(
 
     The report ``helpful_families`` lists those that add something at every holding time.
     """
-    everything = COMPACT + flow_families(*families)
-    inputs_of = {"price": COMPACT.columns, **{name: (COMPACT + flow_families(name)).columns for name in families}, "all": everything.columns}
-    cells = [(barrier_bps, barrier_bps, hold) for hold in holds]
-    cases = _judge_barriers(_paired_bars(spark, data_dir), cells, everything, inputs_of, warmup=480)
+    added = {"price": [], **{name: [name] for name in families}, "all": families}
+    cases = _validation_cases(
+        _paired_bars(spark, data_dir),
+        [_Cell(barrier_bps, barrier_bps, hold) for hold in holds],
+        {name: COMPACT + flow_families(*members) for name, members in added.items()},
+        warmup_bars=480,
+    )
     edges = summarize(cases, ["family", "hold"], **metrics.edge_figures("p", "label"))
     results = materialize(evaluation.with_lift(edges, ["hold"], "edge", "family = 'price'"))
-    helpful = summarize(results, ["family"], holds="count_if(lift > 0)", least_lift="min(lift)").where(f"holds = {len(holds)}")
-    logs.write_reports(output_folder(spark, out_dir, "flow_family_ablation"), helpful_families=helpful)
+    helped = summarize(results, ["family"], holds="count_if(lift > 0)", least_lift="min(lift)")
+    folder = output_folder(spark, out_dir, "flow_family_ablation")
+    write_reports(folder, helpful_families=helped.where(f"holds = {len(holds)}"))
     return results
 
 
@@ -326,19 +202,18 @@ def barrier_size_sweep(
 
     Reports the ``ev_matrix`` of targets by stops for each hold, and the eight ``best_cells``.
     """
-    cells = list(product(up_bps, down_bps, holds))
-    cases = _judge_barriers(inputs.perp_bars(spark, data_dir), cells, COMPACT, {"price": COMPACT.columns}, warmup=120)
+    cells = [_Cell(*values) for values in product(up_bps, down_bps, holds)]
     results = summarize(
-        cases,
-        ["up_bps", "down_bps", "hold"],
+        _validation_cases(inputs.perp_bars(spark, data_dir), cells, {"price": COMPACT}, WARMUP_BARS),
+        _Cell._fields,
         **metrics.edge_figures("p", "label"),
         ev_bps=f"avg(IF(label = 1, up_bps, -down_bps) * IF(p > 0.5, 1, -1)) - {cost_bps}",
     )
     results = materialize(results.drop("edge"))
     by_stop = {f"stop_{stop}": f"max(IF(down_bps = {stop}, ev_bps, NULL))" for stop in down_bps}
-    logs.write_reports(
+    write_reports(
         output_folder(spark, out_dir, "barrier_size_sweep"),
         ev_matrix=summarize(results, ["hold", "up_bps"], **by_stop),
-        best_cells=results.orderBy(results["ev_bps"].desc(), "up_bps", "down_bps", "hold").limit(8),
+        best_cells=top_k(results, "ev_bps DESC, up_bps, down_bps, hold", 8),
     )
     return results

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions import flow, metrics
-from tickloom.models.linear import Fit, fit_linear, with_prediction
+from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.scaling import Scaling
 from tickloom.operators import clusters, datasets, evaluation, exits
 from tickloom.operators.exits import TradeRules
@@ -27,13 +27,11 @@ EXIT_STYLES = {
 }
 
 
-def _listed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.with_instrument(inputs.range_bars(spark, data_dir), data_dir, "tick_size")
-
-
-def _bars_and_trades(spark: SparkSession, data_dir: str, styles: Mapping[str, TradeRules], cost_ticks: int) -> tuple[DataFrame, DataFrame]:
+def _bars_and_trades(
+    spark: SparkSession, data_dir: str, styles: Mapping[str, TradeRules], cost_ticks: int
+) -> tuple[DataFrame, DataFrame]:
     """The numbered bars, and the finished trades of every entry type and exit style, one at a time each."""
-    bars = materialize(number_rows(_listed_bars(spark, data_dir), BY_BAR_NO))
+    bars = materialize(number_rows(inputs.listed_range_bars(spark, data_dir), BY_BAR_NO))
     entries = clusters.cluster_entries(clusters.price_clusters(bars), bars)
     rules = {
         f"{entry_type}/{style}": replace(chosen, limit_entry=entry_type == "retest")
@@ -47,7 +45,7 @@ def _bars_and_trades(spark: SparkSession, data_dir: str, styles: Mapping[str, Tr
 
 def price_clusters(spark: SparkSession, data_dir: str, min_bars: int = 15, envelope_ticks: int = 220) -> DataFrame:
     """Stretches in which many range bars stay within a narrow envelope, a sign of two-sided trade."""
-    return clusters.price_clusters(_listed_bars(spark, data_dir), min_bars, envelope_ticks).drop("last_seq")
+    return clusters.price_clusters(inputs.listed_range_bars(spark, data_dir), min_bars, envelope_ticks).drop("last_seq")
 
 
 def cluster_entry_study(
@@ -91,7 +89,12 @@ def cluster_entry_ranking(spark: SparkSession, data_dir: str, shifts: int = 199,
     bars, trades = _bars_and_trades(spark, data_dir, {"even": replace(_PLAIN, target_r=1.0)}, cost_ticks)
     signed = ("imbalance", "imbalance_5", "imbalance_15", "imbalance_60")
     before_entry = project(
-        with_formulas(bars, flow.delta_measures(), BY_BAR_NO), "symbol", *signed, "max_delta_rel", "min_delta_rel", seq="seq + 1"
+        with_formulas(bars, flow.delta_measures(), BY_BAR_NO),
+        "symbol",
+        *signed,
+        "max_delta_rel",
+        "min_delta_rel",
+        seq="seq + 1",
     )
     features = {name: f"direction * {name}" for name in signed} | {
         "delta_swing": "max_delta_rel - min_delta_rel",
@@ -100,15 +103,22 @@ def cluster_entry_ranking(spark: SparkSession, data_dir: str, shifts: int = 199,
         "is_retest": "int(entry_type = 'retest')",
         "direction": "direction",
     }
-    entries = project(trades.join(before_entry, ["symbol", "seq"]), "symbol", "seq", "exit_seq", **features, won="int(net_ticks > 0)")
+    entries = project(
+        trades.join(before_entry, ["symbol", "seq"]), "symbol", "seq", "exit_seq", **features, won="int(net_ticks > 0)"
+    )
     folds, series = datasets.Folds.equal_blocks(4), Series(["symbol"], ["seq", "is_retest"], "seq")
     samples = materialize(derive(datasets.number_samples(materialize(entries), series), fold=folds.fold))
-    starts = summarize(samples, ["symbol"], **{f"start_{k}": f"min(IF(fold = {k}, seq, NULL))" for k in range(len(folds))})
+    starts = summarize(
+        samples, ["symbol"], **{f"start_{k}": f"min(IF(fold = {k}, seq, NULL))" for k in range(len(folds))}
+    )
     samples = Scaling.fit(samples.where("fold < 0"), list(features)).apply(samples)
 
-    fits = [Fit(f"IF(exit_seq < start_{k}, won, NULL)", penalty=10.0) for k in range(len(folds))]
-    coefficients = fit_linear(join_lookup(samples, starts, ["symbol"]), len(features), fits, logistic=True)
-    scored = with_prediction(samples.where("fold >= 0"), coefficients, "fold", "score", logistic=True)
+    def training(fold: int) -> Fit:
+        return Fit(f"IF(exit_seq < start_{fold}, won, NULL)", penalty=10.0)
+
+    dated = join_lookup(samples, starts, ["symbol"])
+    models = LinearGrid.fit(dated, len(features), training, logistic=True, fold=range(len(folds)))
+    scored = models.predict(samples.where("fold >= 0"), "score")
     scored = materialize(scored.select("symbol", "sample_no", "score", "won"))
     test = evaluation.circular_shift_test(scored, ["symbol"], "sample_no", "score", "won", shifts)
     return test.join(evaluation.roc_auc(scored, ["symbol"], "score", "won"), "symbol")

@@ -23,7 +23,8 @@ WITH {RANGE_BARS}, ticks AS (
 sized AS (
     SELECT *, greatest(100, round_even(sd * sqrt(horizon), 0))::BIGINT AS barrier_ticks,
            unnest(range(1, horizon + 1)) AS step
-    FROM (SELECT *, unnest([10, 30]) AS horizon FROM (SELECT *, {last_bars("stddev_samp", "change", 60)} AS sd FROM ticks))
+    FROM (SELECT *, unnest([10, 30]) AS horizon
+        FROM (SELECT *, {last_bars("stddev_samp", "change", 60)} AS sd FROM ticks))
     WHERE seq >= 200),
 touches AS (
     SELECT b.symbol, b.bar_no, horizon, barrier_ticks,
@@ -35,7 +36,8 @@ touches AS (
     FROM sized b JOIN ticks t ON t.symbol = b.symbol AND t.seq = b.seq + step
     GROUP BY b.symbol, b.bar_no, horizon, barrier_ticks HAVING count(*) = horizon AND max(t.waited) <= 2700e6)
 SELECT symbol, bar_no, horizon, barrier_ticks, {for_each(_SIDE_OUTCOME, "long", "short")},
-       if(short_stop IS NOT DISTINCT FROM long_stop, NULL, coalesce(short_stop, 99) < coalesce(long_stop, 99)) AS up_first
+       if(short_stop IS NOT DISTINCT FROM long_stop, NULL,
+           coalesce(short_stop, 99) < coalesce(long_stop, 99)) AS up_first
 FROM touches"""
 
 ATR_BARRIER_RETURNS = f"""
@@ -53,7 +55,8 @@ touches AS (
            CASE WHEN down <= coalesce(up, 120) THEN -distance WHEN up IS NOT NULL THEN distance
                 ELSE closes[-1] - close END AS move
     FROM (SELECT *, atr_multiple * atr AS distance
-          FROM (SELECT *, unnest([4.5, 7.5, 15]::DOUBLE[]) AS atr_multiple FROM futures WHERE atr > 1e-9 AND len(closes) > 0)))
+          FROM (SELECT *, unnest([4.5, 7.5, 15]::DOUBLE[]) AS atr_multiple FROM futures
+              WHERE atr > 1e-9 AND len(closes) > 0)))
 SELECT symbol, ts, atr_multiple, (move > 0)::INT AS label, 100 * move / close AS pnl_pct,
        coalesce(up, down) IS NOT NULL AS resolved, least(up, down, len(closes))::INT AS bars_held
 FROM touches"""
@@ -81,7 +84,8 @@ trained AS (
         "avg(#_raw) AS #_mean, if(min(#_raw) = max(#_raw), 1, stddev_pop(#_raw)) AS #_sd", "return", "range", "volume"
     )}
     FROM folds WHERE trains GROUP BY symbol, fold)
-SELECT symbol, ts, fold, coalesce(train_rows, 0) AS train_rows, count(*) OVER (PARTITION BY symbol, fold) >= 180 AS usable,
+SELECT symbol, ts, fold, coalesce(train_rows, 0) AS train_rows,
+       count(*) OVER (PARTITION BY symbol, fold) >= 180 AS usable,
        {for_each("(#_raw - #_mean) / #_sd AS #_z", "return", "range", "volume")}
 FROM folds LEFT JOIN trained USING (symbol, fold) WHERE NOT trains"""
 
@@ -98,6 +102,7 @@ FROM windows WHERE seq >= 59 AND seq % 5 = 4 AND len(ahead) = 15"""
 FORECAST_HISTORIES = f"""
 WITH {MINUTE_BARS}, known AS (
     SELECT f.symbol, made_at, unnest(range(seq - 219, seq + 1)) AS seq
-    FROM (SELECT DISTINCT symbol, made_at FROM forecast_log) f ASOF JOIN bars b ON b.symbol = f.symbol AND made_at >= ts)
+    FROM (SELECT DISTINCT symbol, made_at FROM forecast_log) f
+    ASOF JOIN bars b ON b.symbol = f.symbol AND made_at >= ts)
 SELECT symbol, made_at, list(close ORDER BY seq) AS closes, list(volume ORDER BY seq) AS volumes
 FROM known JOIN bars USING (symbol, seq) GROUP BY symbol, made_at HAVING count(*) = 220"""

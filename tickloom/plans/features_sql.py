@@ -16,7 +16,10 @@ windows AS (
            {for_each(f"{last_bars('min', 'close')} = {last_bars('max', 'close')} AS flat_#", 20, 60)}
     FROM steps)
 SELECT symbol, ts, volatility_5, volatility_10, volatility_20, volatility_60, atr_14, atr_60,
-       {for_each("if(flat_#, 0, sd_#) AS bb_std_#, if(flat_#, 0, (close - mean_#) / (2 * sd_# + 1e-10)) AS bb_position_#", 20, 60)},
+       {for_each(
+           "if(flat_#, 0, sd_#) AS bb_std_#, if(flat_#, 0, (close - mean_#) / (2 * sd_# + 1e-10)) AS bb_position_#",
+           20, 60,
+       )},
        CASE WHEN mean_variance >= 0 THEN sqrt(mean_variance) END AS garman_klass_30
 FROM windows"""
 
@@ -30,9 +33,13 @@ WITH {MINUTE_BARS}, steps AS (
            {for_each(f"{last_bars('avg', 'tp')} AS mean_#, {last_bars('stddev_samp', 'tp')} AS sd_#", 20, 60)}
     FROM bars)
 SELECT symbol, ts,
-       {for_each(f"100 - 100 / (1 + {last_bars('avg', 'gain')} / ({last_bars('avg', 'loss')} + 1e-10)) AS rsi_#", 14, 20, 60)},
+       {for_each(
+           f"100 - 100 / (1 + {last_bars('avg', 'gain')} / ({last_bars('avg', 'loss')} + 1e-10)) AS rsi_#", 14, 20, 60
+       )},
        stoch_k_14, stoch_k_60, {last_bars("avg", "stoch_k_14", 3)} AS stoch_d_14,
-       {for_each(f"100 - 100 / (1 + {last_bars('sum', 'inflow')} / ({last_bars('sum', 'outflow')} + 1e-10)) AS mfi_#", 14, 60)},
+       {for_each(
+           f"100 - 100 / (1 + {last_bars('sum', 'inflow')} / ({last_bars('sum', 'outflow')} + 1e-10)) AS mfi_#", 14, 60
+       )},
        {for_each("-100 * (hh_# - close) / nullif(hh_# - ll_#, 0) AS williams_r_#", 14, 60)},
        {for_each("if(sd_# < 1e-9, NULL, (tp - mean_#) / (0.015 * sd_#)) AS cci_#", 20, 60)}
 FROM steps"""
@@ -44,12 +51,16 @@ WITH {MINUTE_BARS}, steps AS (SELECT *, lag(close) {SERIES} AS before FROM bars)
 running AS (SELECT *, sum(coalesce(sign(close - before), 0) * volume) {SERIES} AS obv FROM steps)
 SELECT symbol, ts,
        {for_each(f"volume / nullif(lag(volume, #) {SERIES}, 0) - 1 AS volume_change_#", 1, 5)},
-       {for_each(f"{last_bars('avg', 'volume')} AS volume_sma_#, volume / (volume_sma_# + 1e-10) AS volume_ratio_#", 5, 10, 20, 60)},
+       {for_each(
+           f"{last_bars('avg', 'volume')} AS volume_sma_#, volume / (volume_sma_# + 1e-10) AS volume_ratio_#",
+           5, 10, 20, 60,
+       )},
        obv, obv / ({last_bars("avg", "obv", 20)} + 1e-10) AS obv_ratio,
        sum(volume * (close / before - 1)) {SERIES} AS vpt,
        {for_each(f"close / nullif({_VWAP}, 0) - 1 AS close_to_vwap_#", 20, 60)},
        {for_each(f"lag(volume, #) {SERIES} AS volume_lag_#", 1, 5, 15, 30, 60)},
-       if(seq >= 29, regr_slope(obv, seq) OVER (PARTITION BY symbol ORDER BY seq ROWS 29 PRECEDING), NULL) AS obv_slope_30,
+       if(seq >= 29, regr_slope(obv, seq) OVER (PARTITION BY symbol ORDER BY seq ROWS 29 PRECEDING),
+           NULL) AS obv_slope_30,
        sum(tp * volume) {SERIES} / nullif(sum(volume) {SERIES}, 0) AS cumulative_vwap
 FROM running"""
 
@@ -96,7 +107,8 @@ _SLICE_PAIRS = f"""{VENUE_ROWS}, pairs AS (
     WHERE p.venue = 'perp' AND p.close > 0 AND c.venue = 'combined')"""
 
 VENUE_FLOW_FEATURES = f"""
-WITH {_SLICE_PAIRS}, sized AS (SELECT *, p.volume + 1e-10 AS traded, p.volume / (p.trade_count + 1e-10) AS size FROM pairs)
+WITH {_SLICE_PAIRS}, sized AS (SELECT *, p.volume + 1e-10 AS traded, p.volume / (p.trade_count + 1e-10) AS size
+    FROM pairs)
 SELECT symbol, ts,
        list_sum([0, {for_each("c.vd_b#", 2, 3)}]) / traded AS retail_ratio,
        list_sum([0, {for_each("c.vd_b#", *range(4, 10))}]) / traded AS mid_ratio,
@@ -121,7 +133,8 @@ SELECT symbol, ts,
        (c.bid_depth_1pct - c.ask_depth_1pct) / depth AS depth_imbalance,
        depth / ({last_bars("avg", "depth", 240)} + 1e-10) AS depth_vs_sma,
        speed / ({last_bars("avg", "speed", 240)} + 1e-10) AS tps_avg_ratio,
-       c.tps_max / speed AS tps_burst, (c.tps_max - c.tps_min) / speed AS tps_range, c.tps_inst / speed AS tps_inst_ratio
+       c.tps_max / speed AS tps_burst, (c.tps_max - c.tps_min) / speed AS tps_range,
+       c.tps_inst / speed AS tps_inst_ratio
 FROM known"""
 
 CUMULATIVE_DELTA = f"""

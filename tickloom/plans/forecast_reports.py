@@ -53,17 +53,21 @@ def confidence_thresholds(spark: SparkSession, data_dir: str, days: int = 14) ->
     )
 
 
-def signal_accuracy(spark: SparkSession, data_dir: str, days: int = 14, strong: float = 8, weak: float = 3) -> DataFrame:
+def signal_accuracy(
+    spark: SparkSession, data_dir: str, days: int = 14, strong: float = 8, weak: float = 3
+) -> DataFrame:
     """How often recent signals of each strength were right an hour later, and what they earned."""
     pairs = _recent(_pairs(spark, data_dir), data_dir, days)
     signals = derive(
         pairs.where("confidence_60m IS NOT NULL AND actual_60m_price IS NOT NULL AND last_price > 0"),
         {
-            "strength": f"CASE WHEN confidence_60m >= {strong} THEN 'STRONG_BUY' WHEN confidence_60m >= {weak} THEN 'BUY'"
+            "strength": "CASE"
+            f" WHEN confidence_60m >= {strong} THEN 'STRONG_BUY' WHEN confidence_60m >= {weak} THEN 'BUY'"
             f" WHEN confidence_60m <= {-strong} THEN 'STRONG_SELL' WHEN confidence_60m <= {-weak} THEN 'SELL'"
-            " ELSE 'NEUTRAL' END"
+            " ELSE 'NEUTRAL' END",
+            "move_pct": "100 * (actual_60m_price - last_price) / last_price",
         },
-        earned="IF(strength = 'NEUTRAL', NULL, sign(confidence_60m) * 100 * (actual_60m_price - last_price) / last_price)",
+        earned="IF(strength = 'NEUTRAL', NULL, sign(confidence_60m) * move_pct)",
     )
     return summarize(
         signals,
@@ -92,7 +96,9 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The distribution of each symbol's one-hour errors, to show bias and fat tails that a mean hides."""
     residuals = project(_pairs(spark, data_dir), "symbol", residual="round(actual_60m_price - pred_60m, 6)").dropna()
-    return forecasts.histogram(materialize(residuals), ["symbol"], "residual", bins).withColumnRenamed("total_size", "abs_error")
+    return forecasts.histogram(
+        materialize(residuals), ["symbol"], "residual", bins
+    ).withColumnRenamed("total_size", "abs_error")
 
 
 def quantile_loss(spark: SparkSession, data_dir: str, direction_weight: float = 0.3) -> DataFrame:
@@ -113,11 +119,13 @@ def quantile_loss(spark: SparkSession, data_dir: str, direction_weight: float =
     )
 
 
-def long_flat_returns(spark: SparkSession, data_dir: str, threshold_pct: float = 0.05, switch_cost: float = 0.001) -> DataFrame:
+def long_flat_returns(
+    spark: SparkSession, data_dir: str, threshold_pct: float = 0.05, switch_cost: float = 0.001
+) -> DataFrame:
     """What holding each symbol only while its one-hour forecast points up returned, against buy and hold."""
     pairs = project(
         _pairs(spark, data_dir).where("last_price > 0"),
-        *("symbol", "made_at", "last_price"),
+        "symbol", "made_at", "last_price",
         predicted_pct="round(100 * (pred_60m - last_price) / last_price, 9)",
         mark="IF(actual_60m_price > 0, actual_60m_price, last_price)",
     )

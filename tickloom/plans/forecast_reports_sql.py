@@ -36,7 +36,8 @@ WITH {FORECAST_PAIRS}, residuals AS (
            if(width = 0, 0, least(49, floor((residual - lo) / width + 1e-7)))::INT AS bin
     FROM pairs WHERE residual IS NOT NULL WINDOW whole AS (PARTITION BY symbol))
 SELECT symbol, bin, lo + bin * width AS bin_low, count(*) AS n, sum(abs(residual)) AS abs_error,
-       sum(count(*)) OVER (PARTITION BY symbol ORDER BY bin) / sum(count(*)) OVER (PARTITION BY symbol) AS cumulative_share
+       sum(count(*)) OVER (PARTITION BY symbol ORDER BY bin) / sum(count(*))
+           OVER (PARTITION BY symbol) AS cumulative_share
 FROM residuals GROUP BY symbol, bin, lo, width"""
 
 QUANTILE_LOSS = f"""
@@ -47,7 +48,8 @@ losses AS (
     SELECT s.symbol, model_name, list_avg([{for_each(
                "greatest(0.# * (close - q.q#), (0.# - 1) * (close - q.q#))", "02", 10, 25, 50, 75, 90, 98
            )}]) AS pinball,
-           coalesce((1 - tanh(10 * (q.q50 - lag(q.q50) OVER path)) * tanh(10 * (close - lag(close) OVER path))) / 2, 0) AS penalty
+           coalesce((1 - tanh(10 * (q.q50 - lag(q.q50) OVER path)) * tanh(10 * (close - lag(close) OVER path))) / 2,
+               0) AS penalty
     FROM steps s JOIN bars b ON b.symbol = s.symbol AND b.seq = s.seq + step
     WINDOW path AS (PARTITION BY output_id ORDER BY step))
 SELECT symbol, model_name, count(*) AS steps, avg(pinball) AS pinball, avg(penalty) AS direction_penalty,

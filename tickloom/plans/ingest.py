@@ -4,28 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions import clock
 from tickloom.operators import cleaning
-from tickloom.operators.frames import derive, summarize
+from tickloom.operators.frames import derive, project, summarize
 from tickloom.operators.series import number_rows
 from tickloom.runtime import materialize, output_folder, run_all
 from tickloom.sources import bar_store, landed
-from tickloom.sources.logs import append_by_month, append_log, run_stamp, write_reports
+from tickloom.sources.logs import append_log, log_exists, read_log, run_stamp, write_reports
 from tickloom.sources.tables import read_table
 
 _FILE = ("file_id", "symbol", "file_name")
 
 
 def _store_bars(bars: DataFrame, folder: str, **reports: DataFrame) -> DataFrame:
-    """Append the bars that are new or come from a later file, and write the reports."""
-    bars = materialize(bars)
+    """Append the bars that are new or that a later file corrects, and write the reports."""
+    spark, path = bars.sparkSession, f"{folder}/bars"
+    bars = changed = materialize(bars)
+    if log_exists(spark, path):
+        values = f"struct({', '.join(name for name in bars.columns if name != 'file_id')})"
+        stored = project(read_ingested_bars(spark, folder), "symbol", "ts", stored=values, stored_id="file_id")
+        differs = f"stored_id IS NULL OR (file_id > stored_id AND NOT stored <=> {values})"
+        changed = bars.join(stored, ["symbol", "ts"], "left").where(differs).select(*bars.columns)
     run_all(
-        bars.sparkSession,
-        lambda: append_by_month(bars, f"{folder}/bars", ["symbol", "ts", "file_id"]),
+        spark,
+        lambda: append_log(derive(changed, month=clock.utc_month("ts")), path, ["month"]),
         lambda: write_reports(folder, **reports),
     )
     return bars
 
 
+def read_ingested_bars(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per bar that the page loaders have stored in ``out_dir``, corrections applied."""
+    return cleaning.keep_latest(read_log(spark, f"{out_dir}/bars"), ["symbol", "ts", "month"], "file_id")
+
+
 def ingest_history_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Minute bars from the history vendor's overlapping JSON pages, the latest page winning.
 
@@ -54,7 +66,9 @@ def ingest_live_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def ingest_bar_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def ingest_bar_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """One ordered series of order-flow bars per symbol from overlapping chart exports.
 
     A new file can renumber a series, so each run writes its own copy under ``bars``. Reports
@@ -64,7 +78,11 @@ def ingest_bar_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     values = materialize(landed.export_values(exports, strict))
     bars = materialize(landed.export_bars(values))
     read = summarize(
-        values, ["symbol"], lines="count(*)", invalid_lines="count_if(NOT valid)", unreadable_percents="sum(unreadable_percents)"
+        values,
+        ["symbol"],
+        lines="count(*)",
+        invalid_lines="count_if(NOT valid)",
+        unreadable_percents="sum(unreadable_percents)",
     )
     counts = read.join(summarize(bars, ["symbol"], bars="count(*)"), "symbol", "left").fillna(0, ["bars"])
     folder = output_folder(spark, out_dir, "ingest_bar_exports")
@@ -87,7 +105,9 @@ def ingest_session_csv(spark: SparkSession, data_dir: str, lookback_days: float
     return cleaning.filter_lookback(regular, lookback_days)
 
 
-def clean_minute_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: str | None = None) -> DataFrame:
+def clean_minute_bars(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
     """Merge the delivered minute bars into the table ``bars`` and return one numbered version of each.
 
     The latest valid delivery wins, so a broken correction never displaces a good bar. Run it again

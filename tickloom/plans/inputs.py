@@ -23,6 +23,11 @@ def range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.valid_range_bars(read_table(spark, data_dir, "range_bars"))
 
 
+def listed_range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range bars of the symbols in the symbol master, with their ``tick_size``."""
+    return with_instrument(range_bars(spark, data_dir), data_dir, "tick_size")
+
+
 def perp_bars(spark: SparkSession, data_dir: str, *flows: str) -> DataFrame:
     """The perpetual venue's minute bars: prices, volume, delta and the named further measures."""
     bars = cleaning.valid_venue_bars(read_table(spark, data_dir, "venue_minutes"))

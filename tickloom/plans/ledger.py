@@ -50,8 +50,8 @@ def ledger_summary(spark: SparkSession, data_dir: str, costs_bps: Sequence[int]
     """Each account's key figures under several round-trip costs, to show how much friction it can bear."""
     trades = ledger.net_of_costs(inputs.trades(spark, data_dir), costs_bps)
     return ledger.summarize_trades(trades, ["account_id", "cost_bps"], _ENTRY_DAY, "side = 'buy'").select(
-        *("account_id", "cost_bps", "trades", "days_traded", "win_share", "long_share", "mean_net", "mean_net_long"),
-        *("mean_net_short", "total_net", "worst_net", "profit_factor", "t_value", "months", "months_in_profit"),
+        "account_id", "cost_bps", "trades", "days_traded", "win_share", "long_share", "mean_net", "mean_net_long",
+        "mean_net_short", "total_net", "worst_net", "profit_factor", "t_value", "months", "months_in_profit",
     )
 
 
@@ -74,5 +74,7 @@ def risk_limit_audit(spark: SparkSession, data_dir: str, limits: ledger.RiskLimi
     Results are measured in R, the multiple of what a trade stood to lose at its stop.
     """
     with_stops = _exited_trades(spark, data_dir).where("stop_price != entry_price")
-    in_r = project(with_stops, "account_id", "exit_ts", "trade_id", r="try_divide(pnl, qty * abs(entry_price - stop_price))")
+    in_r = project(
+        with_stops, "account_id", "exit_ts", "trade_id", r="try_divide(pnl, qty * abs(entry_price - stop_price))"
+    )
     return ledger.audit_risk(in_r, limits)

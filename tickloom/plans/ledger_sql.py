@@ -53,12 +53,14 @@ WITH {TRADES}, risked AS (
 running AS (
     SELECT *, round(sum(r) {_BY_EXIT}, 9) AS total,
            round(sum(r) OVER (PARTITION BY account_id, exit_day ORDER BY exit_ts, trade_id), 9) AS today,
-           CASE WHEN total <= -10 THEN 'total_loss' WHEN today <= -3 THEN 'daily_loss' WHEN total >= 20 THEN 'goal' END AS met
+           CASE WHEN total <= -10 THEN 'total_loss' WHEN today <= -3 THEN 'daily_loss'
+                WHEN total >= 20 THEN 'goal' END AS met
     FROM risked),
 falls AS (SELECT *, greatest(0, max(total) {_BY_EXIT}) - total AS fall FROM running)
 SELECT account_id, count(*) AS trades, sum(r) AS total_r, least(min(today), 0) AS worst_day_r,
        max(fall) AS max_drawdown_r,
-       least(if(max_drawdown_r = 0, 99, 5 / max_drawdown_r), if(worst_day_r = 0, 99, -1.5 / worst_day_r)) AS safe_risk_pct,
+       least(if(max_drawdown_r = 0, 99, 5 / max_drawdown_r),
+           if(worst_day_r = 0, 99, -1.5 / worst_day_r)) AS safe_risk_pct,
        coalesce(first(met ORDER BY exit_ts, trade_id) FILTER (met IS NOT NULL), 'running') AS outcome,
        first(trade_id ORDER BY exit_ts, trade_id) FILTER (met IS NOT NULL) AS outcome_trade_id
 FROM falls GROUP BY account_id"""

@@ -27,8 +27,8 @@ def session_vwap_speed(spark: SparkSession, data_dir: str, gap_minutes: float =
     weighed = sessions.with_time_weights(materialize(sessions.sessionize(bars, gap_minutes)))
     priced = sessions.session_prices(weighed, "time_weight")
     return with_formulas(priced, bar_speed([60]) + sessions.rolling_twap([60], "time_weight"), BY_BAR_NO).select(
-        *("symbol", "bar_no", "session_no", "bars_since_start", "bar_seconds"),
-        *("speed_rel_60", "session_vwap", "session_twap", "twap_60"),
+        "symbol", "bar_no", "session_no", "bars_since_start", "bar_seconds",
+        "speed_rel_60", "session_vwap", "session_twap", "twap_60",
     )
 
 
@@ -38,16 +38,16 @@ def session_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     Trading days start at 18:00 New York time. Ranges appear only as far as they were known.
     """
     return sessions.session_levels(inputs.range_bars(spark, data_dir)).select(
-        *("symbol", "bar_no", "trade_date", "prev_high", "prev_low", "prev_close", "prev_session_delta"),
-        *("prev_delta_sum", "prev_vwap", "is_night", "night_high", "night_low", "or_high", "or_low", "or_position"),
+        "symbol", "bar_no", "trade_date", "prev_high", "prev_low", "prev_close", "prev_session_delta",
+        "prev_delta_sum", "prev_vwap", "is_night", "night_high", "night_low", "or_high", "or_low", "or_position",
     )
 
 
 def prior_period_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute bar with the day's open, the last day's and week's levels and the first hour's range."""
     return levels.prior_levels(_dated_bars(spark, data_dir)).select(
-        *("symbol", "ts", "day_open", "prev_high", "prev_low", "prev_close", "prev_mid"),
-        *("prev_day_vwap", "prev_week_vwap", "ib_high", "ib_low", "ib_position"),
+        "symbol", "ts", "day_open", "prev_high", "prev_low", "prev_close", "prev_mid",
+        "prev_day_vwap", "prev_week_vwap", "ib_high", "ib_low", "ib_position",
     )
 
 

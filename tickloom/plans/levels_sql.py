@@ -12,7 +12,8 @@ sessions AS (
            greatest(coalesce(bar_seconds, median(bar_seconds) OVER (PARTITION BY symbol), 1), 1) AS weight
     FROM timed)
 SELECT symbol, bar_no, session_no, row_number() OVER session - 1 AS bars_since_start, bar_seconds,
-       bar_seconds / nullif(median(bar_seconds) OVER (PARTITION BY symbol ORDER BY seq ROWS 59 PRECEDING), 0) AS speed_rel_60,
+       bar_seconds / nullif(median(bar_seconds) OVER (PARTITION BY symbol ORDER BY seq ROWS 59 PRECEDING),
+           0) AS speed_rel_60,
        sum(tp * volume) OVER session / nullif(sum(volume) OVER session, 0) AS session_vwap,
        sum(tp * weight) OVER session / sum(weight) OVER session AS session_twap,
        {last_bars("sum", "tp * weight", 60)} / {last_bars("sum", "weight", 60)} AS twap_60
@@ -36,7 +37,8 @@ shifted AS (
 SELECT symbol, bar_no, trade_date, COLUMNS('^prev_'), is_night,
        max(high) FILTER (is_night) OVER today AS night_high, min(low) FILTER (is_night) OVER today AS night_low,
        {for_each("if(is_night OR opening, NULL, first_#) AS or_#", "high", "low")},
-       CASE WHEN or_high IS NULL THEN NULL WHEN close > or_high THEN 1 WHEN close < or_low THEN -1 ELSE 0 END AS or_position
+       CASE WHEN or_high IS NULL THEN NULL WHEN close > or_high THEN 1 WHEN close < or_low THEN -1
+            ELSE 0 END AS or_position
 FROM dated JOIN shifted USING (symbol, trade_date) WINDOW today AS (PARTITION BY symbol, trade_date ORDER BY seq)"""
 
 PRIOR_PERIOD_LEVELS = f"""
@@ -52,19 +54,22 @@ weeks AS (
     FROM bars GROUP BY symbol, week)
 SELECT symbol, ts, day_open, prev_high, prev_low, prev_close, (prev_high + prev_low) / 2 AS prev_mid, prev_day_vwap,
        prev_week_vwap, {for_each("if(minute >= 630, first_#, NULL) AS ib_#", "high", "low")},
-       CASE WHEN ib_high IS NULL THEN NULL WHEN close > ib_high THEN 1 WHEN close < ib_low THEN -1 ELSE 0 END AS ib_position
+       CASE WHEN ib_high IS NULL THEN NULL WHEN close > ib_high THEN 1 WHEN close < ib_low THEN -1
+            ELSE 0 END AS ib_position
 FROM bars JOIN days USING (symbol, day) JOIN weeks USING (symbol, week)"""
 
 _ANCHORED = "OVER (PARTITION BY symbol, anchor_# ORDER BY ts)"
 
 ANCHORED_VWAP = f"""
 WITH {MINUTE_BARS}, anchors AS (
-    SELECT *, {for_each("arg_min(ts, (-high, ts)) OVER (PARTITION BY symbol, # ORDER BY ts) AS anchor_#_high", "day", "week")},
+    SELECT *, {for_each(
+        "arg_min(ts, (-high, ts)) OVER (PARTITION BY symbol, # ORDER BY ts) AS anchor_#_high", "day", "week"
+    )},
            {for_each("arg_min(ts, (low, ts)) OVER (PARTITION BY symbol, # ORDER BY ts) AS anchor_#_low", "day", "week")}
     FROM bars)
 SELECT symbol, ts, {for_each(
     f"sum(tp * volume) {_ANCHORED} / nullif(sum(volume) {_ANCHORED}, 0) AS vwap_#",
-    *("day_high", "day_low", "week_high", "week_low"),
+    "day_high", "day_low", "week_high", "week_low",
 )}
 FROM anchors"""
 
@@ -79,8 +84,10 @@ ranged AS (
     FROM members WINDOW whole AS (PARTITION BY symbol, period, period_start)),
 bins AS (
     SELECT symbol, period, period_start, lo, hi,
-           if(hi = lo, 0, least(49, floor(50 * (close - lo) / (hi - lo) + 1e-7))) AS bin, sum(volume) AS volume, count(*) AS n
+           if(hi = lo, 0, least(49, floor(50 * (close - lo) / (hi - lo) + 1e-7))) AS bin, sum(volume) AS volume,
+           count(*) AS n
     FROM ranged GROUP BY ALL)
 SELECT symbol, period, period_start, sum(n)::BIGINT AS bars,
-       if(sum(n) < 2 OR sum(volume) = 0, NULL, lo + (first(bin ORDER BY volume DESC, bin) + 0.5) * (hi - lo) / 50) AS poc
+       if(sum(n) < 2 OR sum(volume) = 0, NULL,
+           lo + (first(bin ORDER BY volume DESC, bin) + 0.5) * (hi - lo) / 50) AS poc
 FROM bins GROUP BY symbol, period, period_start, lo, hi"""

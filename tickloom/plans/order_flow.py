@@ -37,7 +37,17 @@ _WHALE_BUBBLE = flow.delta_bubble("whale_bubble", "vd_b10 + vd_b11", 8)
 _TRAP = _HEAVY + reversals.OPEN_INTEREST_ROSE
 
 _ZONE_COLUMNS = ("symbol", "zone_ts", "zone_low", "zone_high", "direction", "proof_ts", "end_ts", "status")
-_TRADE_COLUMNS = ("symbol", "setup", "entry_ts", "direction", "entry_price", "risk_bps", "exit_ts", "exit_reason", "net_bps")
+_TRADE_COLUMNS = (
+    "symbol",
+    "setup",
+    "entry_ts",
+    "direction",
+    "entry_price",
+    "risk_bps",
+    "exit_ts",
+    "exit_reason",
+    "net_bps",
+)
 
 
 def _marked_bars(spark: SparkSession, data_dir: str, marks: Formulas) -> DataFrame:
@@ -79,8 +89,8 @@ def zone_flow_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each retested volume zone, whether flow diverged and which way large and small traders leaned."""
     bars = materialize(_marked_bars(spark, data_dir, _HEAVY))
     return zones.tag_retests(_volume_zones(bars), bars).select(
-        *("symbol", "zone_ts", "entry_ts", "direction", "divergence"),
-        *("whale_flow", "retail_flow", "whale_tag", "retail_against"),
+        "symbol", "zone_ts", "entry_ts", "direction", "divergence",
+        "whale_flow", "retail_flow", "whale_tag", "retail_against",
     )
 
 
@@ -125,7 +135,9 @@ def _zone_events(bars: DataFrame, data_dir: str, rules: Mapping[str, TradeRules]
     """Every zone of the three retest setups; those that give an entry have the ``seq`` of its bar."""
 
     def followed(found: DataFrame) -> DataFrame:
-        return derive(found, proven="proof_ts IS NOT NULL", seq="IF(status = 'filled', end_seq, NULL)", entry_ts="end_ts")
+        return derive(
+            found, proven="proof_ts IS NOT NULL", seq="IF(status = 'filled', end_seq, NULL)", entry_ts="end_ts"
+        )
 
     def stacked() -> DataFrame:
         touches = imbalances.zone_touches(stacked_imbalances(bars.sparkSession, data_dir), bars)
@@ -134,10 +146,12 @@ def _zone_events(bars: DataFrame, data_dir: str, rules: Mapping[str, TradeRules]
         located = derive(entries, ts="coalesce(entry_ts, zone_ts)").join(places, ["symbol", "ts"], "left")
         return materialize(derive(located, seq="IF(is_entry, place, NULL)"))
 
-    found = run_all(bars.sparkSession, lambda: followed(_volume_zones(bars)), lambda: followed(_multi_venue_zones(bars)), stacked)
+    found = run_all(
+        bars.sparkSession, lambda: followed(_volume_zones(bars)), lambda: followed(_multi_venue_zones(bars)), stacked
+    )
     events = project(
         union_sources(dict(zip(ZONE_RULES, found)), "setup"),
-        *("symbol", "setup", "status", "proven", "seq", "entry_ts", "direction"),
+        "symbol", "setup", "status", "proven", "seq", "entry_ts", "direction",
         entry_price=toward("direction", "zone_high", "zone_low"),
         stop_ref=toward("-direction", "zone_high", "zone_low"),
     )
@@ -153,7 +167,7 @@ def _reversal_events(bars: DataFrame, rules: Mapping[str, TradeRules]) -> DataFr
     }
     events = project(
         union_sources(found, "setup"),
-        *("symbol", "setup", "direction", "entry_price", "stop_ref", "level"),
+        "symbol", "setup", "direction", "entry_price", "stop_ref", "level",
         status="coalesce(status, IF(signal_ts IS NULL, 'expired', 'confirmed'))",
         proven="signal_ts IS NOT NULL",
         seq="signal_seq",
@@ -187,7 +201,12 @@ def reversal_trades(spark: SparkSession, data_dir: str, rules: Mapping[str, Trad
 def _funnel(events: DataFrame, trades: DataFrame) -> DataFrame:
     """How many of each setup's events got how far. Skipped entries were too risky or met an open trade."""
     return summarize(
-        union_all([events.select("symbol", "setup", "status", "proven", "seq"), project(trades, "symbol", "setup", taken="true")]),
+        union_all(
+            [
+                events.select("symbol", "setup", "status", "proven", "seq"),
+                project(trades, "symbol", "setup", taken="true"),
+            ]
+        ),
         ["symbol", "setup"],
         formed="count(status)",
         proven="count_if(proven)",
@@ -214,13 +233,17 @@ def order_flow_study_report(
     bars = materialize(_marked_bars(spark, data_dir, _AGGRESSION + _BUBBLE + _WHALE_BUBBLE + _TRAP))
     events = materialize(union_all([_zone_events(bars, data_dir, rules), _reversal_events(bars, rules)]))
     trades = materialize(exits.take_trades(events.where("seq IS NOT NULL"), bars, rules))
-    market = summarize(bars, ["symbol"], bars="count(*)", move_pct="100 * (max_by(close, seq) / min_by(close, seq) - 1)")
+    market = summarize(
+        bars, ["symbol"], bars="count(*)", move_pct="100 * (max_by(close, seq) / min_by(close, seq) - 1)"
+    )
     write_reports(output_folder(spark, out_dir, "order_flow_study"), funnel=_funnel(events, trades), market_move=market)
 
-    segments = "array('all', IF(direction = 1, 'long', 'short'), IF(exit_seq < bars div 2, 'first_half', 'second_half'))"
+    segments = (
+        "array('all', IF(direction = 1, 'long', 'short'), IF(exit_seq < bars div 2, 'first_half', 'second_half'))"
+    )
     results = project(
         join_lookup(trades.where("exit_reason != 'open'"), market, ["symbol"]),
-        *("symbol", "setup", "seq", "exit_reason", "net_bps"),
+        "symbol", "setup", "seq", "exit_reason", "net_bps",
         r="net_bps / risk_bps",
         segment=f"explode({segments})",
     )
@@ -240,7 +263,9 @@ def order_flow_study_report(
     )
 
 
-def signal_free_benchmark(spark: SparkSession, data_dir: str, stop_bps: float = 25, target_bps: float = 37.5) -> DataFrame:
+def signal_free_benchmark(
+    spark: SparkSession, data_dir: str, stop_bps: float = 25, target_bps: float = 37.5
+) -> DataFrame:
     """What regularly spaced long and short trades earn before fees. A setup's edge is its lead over this."""
     trades = exits.spaced_trades(inputs.perp_bars(spark, data_dir), stop_bps, target_bps)
     return summarize(

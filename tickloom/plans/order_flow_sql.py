@@ -36,7 +36,8 @@ touched AS (
                AND if(direction = 1, low <= zone_high * 0.9999, high >= zone_low * 1.0001)) AS touch_ts
     FROM armed z)
 SELECT * EXCLUDE (last_ts),
-       CASE WHEN touch_ts IS NOT NULL THEN 'touched' WHEN last_ts IS NOT NULL THEN 'overwritten' ELSE 'open' END AS status,
+       CASE WHEN touch_ts IS NOT NULL THEN 'touched' WHEN last_ts IS NOT NULL THEN 'overwritten'
+            ELSE 'open' END AS status,
        touch_ts IS NOT NULL AND count(DISTINCT direction) OVER bar = 1
            AND row_number() OVER (bar ORDER BY if(direction = 1, -zone_high, zone_low), zone_ts) = 1 AS is_entry
 FROM touched WINDOW bar AS (PARTITION BY symbol, touch_ts)"""

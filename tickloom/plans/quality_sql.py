@@ -40,10 +40,12 @@ FROM monthly GROUP BY symbol, venue, measure"""
 VENUE_SERIES_AUDIT = f"""
 WITH {VENUE_ROWS}, {_MEASURE_VALUES}, constants AS (
     SELECT symbol, venue, list(measure ORDER BY measure) AS names
-    FROM (SELECT symbol, venue, measure FROM measure_values GROUP BY ALL HAVING count(DISTINCT value) = 1) GROUP BY ALL),
+    FROM (SELECT symbol, venue, measure FROM measure_values GROUP BY ALL HAVING count(DISTINCT value) = 1)
+        GROUP BY ALL),
 loaded AS (SELECT symbol, venue, count(*) AS loaded_rows FROM venue_minutes GROUP BY ALL),
 spaced AS (
-    SELECT *, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY symbol, venue ORDER BY ts))) // 60000000 - 1 AS missing
+    SELECT *, (epoch_us(ts) - epoch_us(lag(ts)
+               OVER (PARTITION BY symbol, venue ORDER BY ts))) // 60000000 - 1 AS missing
     FROM venue_rows)
 SELECT symbol, venue, count(*) AS minutes, loaded_rows - count(*) AS duplicate_rows, min(ts) AS first_ts,
        max(ts) AS last_ts, count(*) FILTER (missing > 0) AS gaps, coalesce(sum(missing), 0)::BIGINT AS missing_minutes,
@@ -53,7 +55,16 @@ SELECT symbol, venue, count(*) AS minutes, loaded_rows - count(*) AS duplicate_r
 FROM spaced JOIN loaded USING (symbol, venue) LEFT JOIN constants USING (symbol, venue)
 GROUP BY symbol, venue, loaded_rows, names"""
 
-_REPAIRABLE = ("mark_price", "funding_rate", "ask_depth_1pct", "bid_depth_1pct", "tps_avg", "tps_max", "tps_min", "tps_inst")
+_REPAIRABLE = (
+    "mark_price",
+    "funding_rate",
+    "ask_depth_1pct",
+    "bid_depth_1pct",
+    "tps_avg",
+    "tps_max",
+    "tps_min",
+    "tps_inst",
+)
 
 REPAIRED_VENUE_MINUTES = f"""
 WITH {VENUE_ROWS}, flagged AS (
@@ -74,7 +85,8 @@ WITH {MINUTE_BARS}, raw AS (
     FROM (SELECT *, [close / lag(close) {SERIES} - 1, volume / nullif(lag(volume) {SERIES}, 0) - 1, vwap] AS features
           FROM bars)),
 filled AS (
-    SELECT *, coalesce(arg_max(raw_value, ts) OVER (whole ORDER BY ts), arg_min(raw_value, ts) OVER whole) AS filled_value
+    SELECT *, coalesce(arg_max(raw_value, ts) OVER (whole ORDER BY ts),
+               arg_min(raw_value, ts) OVER whole) AS filled_value
     FROM raw WINDOW whole AS (PARTITION BY symbol, feature))
 SELECT *, least(greatest(filled_value, quantile_cont(filled_value, 0.001) OVER whole),
                 quantile_cont(filled_value, 0.999) OVER whole) AS clipped_value

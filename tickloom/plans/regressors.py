@@ -5,64 +5,100 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
+import pyarrow as pa
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions import metrics
-from tickloom.functions.feature_sets import COMPACT, MULTISCALE
+from tickloom.functions.feature_sets import COMPACT, MULTISCALE, WARMUP_BARS, FeatureSet
 from tickloom.functions.numeric import clip, literal
-from tickloom.models.linear import Fit, fit_linear, with_prediction
+from tickloom.functions.windows import Formulas
+from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.scaling import Scaling
 from tickloom.models.trees import TreeSettings, fit_trees, tree_inputs, with_tree_prediction
 from tickloom.operators import datasets, levels
 from tickloom.operators.frames import derive, project, summarize, union_all
-from tickloom.operators.labels import future_closes
-from tickloom.operators.series import number_rows, with_formulas
 from tickloom.plans import inputs
 from tickloom.runtime import concurrently, materialize, output_folder, run_all
 from tickloom.sources.logs import write_reports
 
-WARMUP_BARS = 120
+KINDS = ("boosting", "forest", "ridge")
 
 _BAR = ["symbol", "ts"]
 _LEVELS = ("day_open", "prev_high", "prev_low", "prev_close")
+_PRICE_FEATURES = COMPACT + FeatureSet(Formulas(), [f"dist_{level}" for level in _LEVELS])
+_PRICE_ERRORS = {
+    "n": "count(*)",
+    "naive_rmse": metrics.regression_figures("close", "close_in_1")["rmse"],
+    **metrics.regression_figures("predicted", "close_in_1"),
+}
 _RIDGE_PENALTY = 1000.0
-_MAX_TRAINING_RETURN_PCT = 1.0
-"""Per root of a bar. Jumps over holes in the history would otherwise be all that a squared loss sees."""
 
 
-def _tamed(return_pct: str, horizon: int) -> str:
-    limit = _MAX_TRAINING_RETURN_PCT * horizon**0.5
-    return clip(return_pct, -limit, limit)
+def _return_pct(horizon: int) -> str:
+    return f"(100 * (close_in_{horizon} / close - 1))"
 
 
-class _Regressors:
-    """Regressors of several kinds, each fitted once per label; a label is null on rows that must not train."""
+def _training_return(horizon: int, trains: str) -> str:
+    """The return on the rows that pass ``trains``, limited to 1% per root of a bar.
 
-    def __init__(self, samples: DataFrame, width: int, kinds: Sequence[str], labels: Sequence[str], trees: TreeSettings):
-        spark = samples.sparkSession
-        ensembles = [(kind, i) for kind, i in product(kinds, range(len(labels))) if kind != "ridge"]
-        ridges = [Fit(label, _RIDGE_PENALTY) for label in labels]
-        self._coefficients, fitted = run_all(
-            spark,
-            lambda: fit_linear(samples, width, ridges) if "ridge" in kinds else None,
-            lambda: concurrently(spark, lambda which: fit_trees(samples, _BAR, labels[which[1]], which[0], trees), ensembles),
-        )
-        self._ensembles, self._width = dict(zip(ensembles, fitted)), width
+    Jumps over holes in the history would otherwise be all that a squared loss sees.
+    """
+    return f"IF({trains}, {clip(_return_pct(horizon), -(horizon**0.5), horizon**0.5)}, NULL)"
+
+
+class _NextCloseModels:
+    """Regressors of the next close: one of each kind per ``part``, a condition for its training rows."""
+
+    def __init__(self, samples: DataFrame, kinds: Sequence[str], parts: Sequence[str], trees: TreeSettings):
+        spark, width = samples.sparkSession, len(_PRICE_FEATURES.columns)
+        labels = [_training_return(1, trains) for trains in parts]
+        wanted = [(kind, part) for kind, part in product(kinds, range(len(parts))) if kind != "ridge"]
 
-    def predict(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
+        def ridges() -> LinearGrid:
+            return LinearGrid.fit(
+                samples, width, lambda part: Fit(labels[part], _RIDGE_PENALTY), part=range(len(parts))
+            )
+
+        def ensemble(which: tuple[str, int]) -> Model | None:
+            kind, part = which
+            return fit_trees(samples, _BAR, labels[part], kind, trees)
+
+        self._ridges, ensembles = run_all(spark, ridges, lambda: concurrently(spark, ensemble, wanted))
+        self._ensembles = dict(zip(wanted, ensembles))
+
+    def predict(self, rows: DataFrame, kind: str, part: int) -> DataFrame:
         """Add ``model`` and the ``predicted`` close. A model that had nothing to learn predicts no change."""
+        rows = derive(rows, model=literal(kind), part=str(part))
         if kind == "ridge":
-            rows = with_prediction(rows, self._coefficients, number, "predicted_pct")
+            rows = self._ridges.predict(rows, "predicted_pct")
         else:
-            rows = with_tree_prediction(rows, self._ensembles[kind, number], "predicted_pct")
-        return derive(rows, model=literal(kind), predicted="close * (1 + coalesce(predicted_pct, 0) / 100)")
+            rows = with_tree_prediction(rows, self._ensembles[kind, part], "predicted_pct")
+        return derive(rows, predicted="close * (1 + coalesce(predicted_pct, 0) / 100)")
 
-    def weights(self, kind: str, number: int) -> list[float]:
-        """Each input's coefficient or importance."""
+    def weights(self, kind: str, part: int) -> list[dict]:
+        """Each feature's coefficient or importance."""
         if kind == "ridge":
-            return self._coefficients[number][:-1]
-        model = self._ensembles[kind, number]
-        return model.featureImportances.toArray().tolist() if model else [0.0] * self._width
+            values = self._ridges.coefficients[part]
+        else:
+            model = self._ensembles[kind, part]
+            values = model.featureImportances.toArray() if model else [0.0] * len(_PRICE_FEATURES.columns)
+        return [{"model": kind, "feature": name, "weight": w} for name, w in zip(_PRICE_FEATURES.columns, values)]
+
+
+def _report_refit(samples: DataFrame, winners: DataFrame, trees: TreeSettings, folder: str) -> None:
+    """Refit the kinds that won for any symbol without the held-out samples, and score those."""
+    kinds = sorted(winners.selectExpr("collect_set(model)").first()[0])
+    if not kinds:
+        return
+    models = _NextCloseModels(samples, kinds, ["NOT held_out"], trees)
+    scored = union_all(models.predict(samples.where("held_out"), kind, 0) for kind in kinds)
+    weights = pa.Table.from_pylist([row for kind in kinds for row in models.weights(kind, 0)])
+    write_reports(
+        folder,
+        holdout=summarize(scored, winners.columns, **_PRICE_ERRORS).join(winners, winners.columns),
+        feature_weights=samples.sparkSession.createDataFrame(weights),
+    )
 
 
 def compare_regressors(
@@ -78,45 +114,29 @@ def compare_regressors(
     ``naive_rmse`` is the error of repeating the last close, which is hard to beat. Each symbol's ``best``
     kind is refitted without the last samples; reports its ``holdout`` error and its ``feature_weights``.
     """
-    folds, kinds = datasets.Folds.equal_blocks(), ("boosting", "forest", "ridge")
-    bars = materialize(number_rows(inputs.minute_bars(spark, data_dir), length="bars"))
-    located = levels.with_distances(levels.prior_levels(levels.with_periods(bars)), _LEVELS, "close")
-    features = [*COMPACT.columns, *(f"dist_{level}" for level in _LEVELS)]
-    # A sample is described by the bar before it, so each row predicts the close that follows.
-    samples = project(
-        with_formulas(located, COMPACT.formulas + future_closes([1])),
-        *(*_BAR, "close", *features),
-        actual="close_in_1",
-        sample_no=f"seq + 1 - {WARMUP_BARS}",
-        samples=f"bars - {WARMUP_BARS}",
-    ).where(f"sample_no >= 0 AND actual IS NOT NULL AND samples >= {min_samples}")
-    samples = materialize(derive(samples, fold=folds.fold, held_out=f"samples > {holdout_samples} AND sample_no >= samples - {holdout_samples}"))
-    scaling = Scaling.fit(samples.where("fold < 0 AND NOT held_out"), features)
-    samples = materialize(scaling.apply(samples).drop(*features))
-    change = _tamed("(100 * (actual / close - 1))", 1)
-
-    by_fold = _Regressors(samples, len(features), kinds, [f"IF(fold < {k}, {change}, NULL)" for k in range(len(folds))], trees)
-    validated = union_all(by_fold.predict(samples.where(f"fold = {k}"), kind, k) for kind, k in product(kinds, range(len(folds))))
-    errors = {"n": "count(*)", "naive_rmse": metrics.regression_figures("close", "actual")["rmse"]}
-    errors |= metrics.regression_figures("predicted", "actual")
+    folds = datasets.Folds.equal_blocks()
+    located = levels.prior_levels(levels.with_periods(inputs.minute_bars(spark, data_dir)))
+    # A row describes the bar before the one that it predicts, so its warm-up is one bar shorter.
+    samples = datasets.horizon_samples(
+        levels.with_distances(located, _LEVELS, "close"), _PRICE_FEATURES, [1], WARMUP_BARS - 1
+    )
+    held_out = f"samples > {holdout_samples} AND sample_no >= samples - {holdout_samples}"
+    samples = materialize(derive(samples.where(f"samples >= {min_samples}"), fold=folds.fold, held_out=held_out))
+    samples = Scaling.fit(samples.where("fold < 0 AND NOT held_out"), _PRICE_FEATURES.columns).apply(samples)
+
+    models = _NextCloseModels(samples, KINDS, [f"fold < {fold}" for fold in range(len(folds))], trees)
+    scored = union_all(
+        models.predict(samples.where(f"fold = {fold}"), kind, fold) for kind, fold in product(KINDS, range(len(folds)))
+    )
     results = summarize(
-        summarize(validated, ["symbol", "model", "fold"], **errors),
+        summarize(scored, ["symbol", "model", "fold"], **_PRICE_ERRORS),
         ["symbol", "model"],
         n="sum(n)",
         **{name: f"avg({name})" for name in ("naive_rmse", "rmse", "mae", "r_squared")},
     )
     results = materialize(derive(results, best="row_number() OVER (PARTITION BY symbol ORDER BY rmse, model) = 1"))
-
-    winners = results.where("best").select("symbol", "model")
-    if winning_kinds := sorted(winners.selectExpr("collect_set(model)").first()[0]):
-        refitted = _Regressors(samples, len(features), winning_kinds, [f"IF(held_out, NULL, {change})"], trees)
-        held_out = union_all(refitted.predict(samples.where("held_out"), kind, 0) for kind in winning_kinds)
-        weights = [(kind, *pair) for kind in winning_kinds for pair in zip(features, refitted.weights(kind, 0))]
-        write_reports(
-            output_folder(spark, out_dir, "compare_regressors"),
-            holdout=summarize(held_out, ["symbol", "model"], **errors).join(winners, ["symbol", "model"]),
-            feature_weights=spark.createDataFrame(weights, "model string, feature string, weight double"),
-        )
+    folder = output_folder(spark, out_dir, "compare_regressors")
+    _report_refit(samples, results.where("best").select("symbol", "model"), trees, folder)
     return results
 
 
@@ -131,22 +151,19 @@ def multi_horizon_regression(
 
     Each horizon has its own model, whose labels stop short of the held-out bars. Reports the ``quality``.
     """
-    bars = number_rows(inputs.minute_bars(spark, data_dir), length="bars")
-    samples = project(
-        with_formulas(bars, MULTISCALE.formulas + future_closes(horizons)),
-        *_BAR,
-        x=tree_inputs(MULTISCALE.columns),
-        **{f"return_{h}": f"100 * (close_in_{h} / close - 1)" for h in horizons},
-        sample_no=f"seq - {WARMUP_BARS}",
-        samples=f"bars - {WARMUP_BARS + max(horizons)}",
-    )
-    samples = materialize(derive(samples.where("sample_no >= 0 AND sample_no < samples"), stage=datasets.split_by_share()))
+    samples = datasets.horizon_samples(inputs.minute_bars(spark, data_dir), MULTISCALE, horizons)
+    samples = materialize(derive(samples, x=tree_inputs(MULTISCALE.columns)).drop(*MULTISCALE.columns))
+    held_out = samples.where(f"{datasets.split_by_share()} = 'validation'")
 
     def predicted(horizon: int) -> DataFrame:
-        settled = f"IF({datasets.split_by_share(purge=horizon)} = 'train', {_tamed(f'return_{horizon}', horizon)}, NULL)"
-        model = fit_trees(samples, _BAR, settled, "boosting", trees)
-        scored = with_tree_prediction(samples.where("stage = 'validation'"), model, "predicted")
-        return project(scored, *_BAR, horizon=str(horizon), actual_return_pct=f"return_{horizon}", predicted_return_pct="coalesce(predicted, 0)")
+        label = _training_return(horizon, f"{datasets.split_by_share(purge=horizon)} = 'train'")
+        return project(
+            with_tree_prediction(held_out, fit_trees(samples, _BAR, label, "boosting", trees), "predicted"),
+            *_BAR,
+            horizon=str(horizon),
+            actual_return_pct=_return_pct(horizon),
+            predicted_return_pct="coalesce(predicted, 0)",
+        )
 
     results = materialize(union_all(concurrently(spark, predicted, horizons)))
     quality = summarize(

@@ -13,16 +13,20 @@ paths AS (
 FORECAST_MOVE_TRADES = f"""
 WITH {_TICK_PATHS}, moves AS (
     SELECT *, [round_even(q.q50 / tick_size, 0)::BIGINT - close FOR q IN quantiles[:span]] AS distances,
-           list_max([abs(d) FOR d IN distances]) AS move_ticks, if(list_contains(distances, move_ticks), 1, -1) AS direction
+           list_max([abs(d) FOR d IN distances]) AS move_ticks,
+           if(list_contains(distances, move_ticks), 1, -1) AS direction
     FROM (SELECT output_id, symbol, origin_ts AS ts, quantiles, unnest([15, 60]) AS span FROM model_outputs)
     JOIN paths USING (symbol, ts)
     WHERE len(quantiles) >= span AND len(gaps) >= span AND list_max(gaps[:span]) <= 300),
 touches AS (
-    SELECT *, list_position([direction * (x - close) <= -30 FOR x IN if(direction = 1, lows, highs)[:span]], true) AS stop,
-           list_position([direction * (x - close) > move_ticks FOR x IN if(direction = 1, highs, lows)[:span]], true) AS target
+    SELECT *, list_position([direction * (x - close) <= -30 FOR x IN if(direction = 1, lows, highs)[:span]],
+               true) AS stop,
+           list_position([direction * (x - close) > move_ticks FOR x IN if(direction = 1, highs, lows)[:span]],
+               true) AS target
     FROM moves WHERE move_ticks >= 10)
 SELECT output_id, span, direction, move_ticks,
-       CASE WHEN stop <= coalesce(target, span) THEN 'stop' WHEN target IS NOT NULL THEN 'target' ELSE 'time' END AS exit_reason,
+       CASE WHEN stop <= coalesce(target, span) THEN 'stop' WHEN target IS NOT NULL THEN 'target'
+            ELSE 'time' END AS exit_reason,
        least(stop, target, span) AS bars_held,
        CASE exit_reason WHEN 'stop' THEN -30 WHEN 'target' THEN move_ticks
             ELSE direction * (closes[span] - close) END - 2 AS net_ticks

@@ -22,7 +22,8 @@ FROM returns GROUP BY symbol, window_start HAVING n >= 2"""
 
 SESSION_TOTALS = f"""
 WITH {RANGE_BARS}, pauses AS (
-    SELECT *, if(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY symbol ORDER BY ts)) <= 2700e6, 0, 1) AS opens FROM bars)
+    SELECT *, if(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY symbol ORDER BY ts)) <= 2700e6, 0, 1) AS opens
+    FROM bars)
 SELECT symbol, min(ts) AS session_start, max(ts) AS session_end, count(*) AS bars, max(high) AS high, min(low) AS low,
        sum(volume) AS volume, sum(delta) AS delta, sum(tp * volume) / nullif(sum(volume), 0) AS vwap
 FROM (SELECT *, sum(opens) OVER (PARTITION BY symbol ORDER BY ts) AS session FROM pauses) GROUP BY symbol, session"""

@@ -33,7 +33,9 @@ def _decisions(spark: SparkSession, data_dir: str, policy: TradingPolicy) -> Dat
     return broker.decide(read_table(spark, data_dir, "broker_snapshots"), log, inputs.trades(spark, data_dir), policy)
 
 
-def trade_signals(spark: SparkSession, data_dir: str, profiles: Mapping[str, Thresholds] = signals.PROFILES) -> DataFrame:
+def trade_signals(
+    spark: SparkSession, data_dir: str, profiles: Mapping[str, Thresholds] = signals.PROFILES
+) -> DataFrame:
     """The trade that each forecast calls for under each threshold profile, to compare them side by side."""
     classified = fan_out(
         inputs.forecasts(spark, data_dir).where("last_price IS NOT NULL"),
@@ -42,7 +44,7 @@ def trade_signals(spark: SparkSession, data_dir: str, profiles: Mapping[str, Thr
     )
     return project(
         classified.where("trade_type IS NOT NULL"),
-        *("symbol", "made_at", "profile"),
+        "symbol", "made_at", "profile",
         side=signals.SIDE,
         trade_type="trade_type",
         confidence=signals.for_hold("confidence_{}m"),
@@ -81,8 +83,8 @@ def bracket_orders(
     )
     insert_rows(entries.to(read_table(spark, data_dir, "trade_log").schema), ledger, _TRADE_KEY)
     return orders.select(
-        *("snapshot_id", "symbol", "account_id", "side", "trade_type", "qty"),
-        *("entry_price", "stop_price", "target_price", "max_hold_minutes"),
+        "snapshot_id", "symbol", "account_id", "side", "trade_type", "qty",
+        "entry_price", "stop_price", "target_price", "max_hold_minutes",
     )
 
 
@@ -104,7 +106,9 @@ def close_open_trades(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def position_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every position at every poll, whether it should be held, closed and why, or is an orphan."""
-    return broker.flag_positions(read_table(spark, data_dir, "broker_snapshots"), read_table(spark, data_dir, "trade_log"))
+    return broker.flag_positions(
+        read_table(spark, data_dir, "broker_snapshots"), read_table(spark, data_dir, "trade_log")
+    )
 
 
 def account_status(spark: SparkSession, data_dir: str, recent_trades: int = 30) -> DataFrame:

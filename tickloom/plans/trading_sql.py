@@ -30,7 +30,8 @@ _DECISIONS = f"""{TRADES}, quoted AS (
     FROM (SELECT *, unnest(quotes) AS quote, generate_subscripts(quotes, 1) AS place FROM broker_snapshots)
     QUALIFY place = min(place) OVER (PARTITION BY snapshot_id, quote.symbol)),
 informed AS (
-    SELECT q.*, f.* EXCLUDE (symbol), {DEFAULT_TRADE_TYPE} AS kind, greatest(1, floor({NOTIONAL} / live_price)) AS shares,
+    SELECT q.*, f.* EXCLUDE (symbol), {DEFAULT_TRADE_TYPE} AS kind,
+           greatest(1, floor({NOTIONAL} / live_price)) AS shares,
            (SELECT coalesce(sum(pnl), 0) FROM trades t
             WHERE t.account_id = q.account_id AND entry_day = local::DATE AND exit_ts <= taken_at) AS day_pnl
     FROM quoted q LEFT JOIN (SELECT * FROM forecast_log WHERE confidence_60m IS NOT NULL) f
@@ -57,8 +58,10 @@ WITH {_DECISIONS}, orders AS (
            if(sign = 1, if(quick, q10_15m, q10_60m), if(quick, q90_15m, q90_60m)) AS band
     FROM decisions WHERE decision IN ('buy', 'sell'))
 SELECT snapshot_id, symbol, account_id, decision AS side, trade_type, qty, live_price AS entry_price,
-       live_price * if(sign * band < sign * last_price, band / last_price, 1 - sign * if(quick, 0.002, 0.005)) AS stop_price,
-       live_price * if(sign * pred > sign * last_price, pred / last_price, 1 + sign * if(quick, 0.003, 0.005)) AS target_price,
+       live_price * if(sign * band < sign * last_price, band / last_price,
+           1 - sign * if(quick, 0.002, 0.005)) AS stop_price,
+       live_price * if(sign * pred > sign * last_price, pred / last_price,
+           1 + sign * if(quick, 0.003, 0.005)) AS target_price,
        if(quick, 15, 60) AS max_hold_minutes
 FROM orders"""
 

@@ -30,7 +30,9 @@ def merge_deliveries(deliveries: DataFrame, path: str, batch: str) -> None:
     Each batch stores its own best version of a minute. Since taking the best is associative, reading
     combines batches and nothing that is already stored has to be rewritten.
     """
-    counted = derive(deliveries, row_id=f"IF({POSITIVE_PRICES}, row_id, NULL)", volume="coalesce(volume, 0)", deliveries="1L")
+    counted = derive(
+        deliveries, row_id=f"IF({POSITIVE_PRICES}, row_id, NULL)", volume="coalesce(volume, 0)", deliveries="1L"
+    )
     by_month = derive(_best_delivery(counted), month=clock.utc_month("ts"))
     append_new(by_month, f"{path}/batch={batch}", _KEY, ["month"])
 

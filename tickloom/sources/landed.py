@@ -16,7 +16,10 @@ from tickloom.operators.cleaning import HAS_TIME_AND_PRICES, PRICES, keep_latest
 from tickloom.operators.frames import derive, derive_once, project, spread, summarize
 from tickloom.operators.series import Series, number_rows
 
-HISTORY_PAGE = "status string, results array<struct<t bigint, o double, h double, l double, c double, v double, vw double, n double>>"
+HISTORY_PAGE = (
+    "status string,"
+    " results array<struct<t bigint, o double, h double, l double, c double, v double, vw double, n double>>"
+)
 LIVE_PAGE = (
     "code string, message string,"
     " values array<struct<datetime string, open string, high string, low string, close string, volume string>>"
@@ -87,7 +90,7 @@ def history_bars(pages: DataFrame) -> DataFrame:
     values = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v", "vwap": "vw"}
     bars = project(
         pages.where("usable").selectExpr("symbol", "file_id", "posexplode(page.results) AS (place, bar)"),
-        *("symbol", "place"),
+        "symbol", "place",
         ts="timestamp_micros(try_multiply(bar.t, 1000))",
         **{name: finite(f"bar.{field}") for name, field in values.items()},
         trade_count="try_cast(bar.n AS bigint)",
@@ -115,7 +118,7 @@ def live_bars(pages: DataFrame, instruments: DataFrame, zone: str = clock.NEW_YO
     aliases = summarize(project(instruments, "vendor_symbol AS symbol", own="symbol"), ["symbol"], own="min(own)")
     elements = project(
         pages.where("usable").join(aliases, "symbol", "left"),
-        *("file_id", "page.values"),
+        "file_id", "page.values",
         symbol="coalesce(own, symbol)",
         has_volume="exists(page.values, bar -> bar.volume IS NOT NULL)",
     ).selectExpr("symbol", "file_id", "has_volume", "posexplode(values) AS (place, bar)")
@@ -137,7 +140,9 @@ def index_levels(files: DataFrame) -> DataFrame:
 def plain_bars(files: DataFrame, columns: Sequence[str] = PLAIN_COLUMNS) -> DataFrame:
     """One bar per symbol and time from comma-separated files whose cells mean ``columns``, in order."""
     schema = ", ".join(f"{name} string" for name in columns)
-    lines = files.where("kind = 'plain_csv'").selectExpr("symbol", "file_id", f"posexplode({text.lines('body')}) AS (place, line)")
+    lines = files.where("kind = 'plain_csv'").selectExpr(
+        "symbol", "file_id", f"posexplode({text.lines('body')}) AS (place, line)"
+    )
     values = {"ts": text.iso_instant("cells.ts")} | {name: text.number(f"cells.{name}") for name in (*PRICES, "volume")}
     bars = derive_once(lines.where("place > 0"), {"cells": f"from_csv(line, {literal(schema)})"}, values)
     return _latest_bars(bars.select("symbol", "place", *values, "file_id"))
@@ -146,7 +151,9 @@ def plain_bars(files: DataFrame, columns: Sequence[str] = PLAIN_COLUMNS) -> Data
 def export_files(files: DataFrame, required: Sequence[str] = tuple(EXPORT_COLUMNS.values())) -> DataFrame:
     """The chart exports with their ``header`` names and the required ones that are ``missing``."""
     names = f"split(ltrim({literal(text.BYTE_ORDER_MARK)}, {text.first_line('body')}), ';')"
-    headed = derive_once(files.where("kind = 'export_csv'"), {"header": f"coalesce(transform({names}, name -> trim(name)), array())"})
+    headed = derive_once(
+        files.where("kind = 'export_csv'"), {"header": f"coalesce(transform({names}, name -> trim(name)), array())"}
+    )
     return derive(headed, missing=f"array_except({literal(list(required))}, header)")
 
 
@@ -167,7 +174,9 @@ def export_lines(exports: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     data_lines = f"filter({text.lines('body')}, (line, i) -> i > 0 AND line != '')"
     lines = accepted.selectExpr(*file, "width", "places", f"posexplode({data_lines}) AS (line_no, line_text)")
     cells = ", ".join(f"trim(get(cells, places[{i}])) AS {name}" for i, name in enumerate(columns))
-    return derive(lines, {"cells": "split(line_text, ';')"}, line_no="line_no + 1", cell=f"struct({cells})").drop("places")
+    return derive(
+        lines, {"cells": "split(line_text, ';')"}, line_no="line_no + 1", cell=f"struct({cells})"
+    ).drop("places")
 
 
 def export_values(exports: DataFrame, strict: bool = False) -> DataFrame:
@@ -197,7 +206,9 @@ def export_bars(values: DataFrame) -> DataFrame:
     Several range bars can form within a second, so only lines that agree in every value are merged.
     """
     measures = [*EXPORT_NUMBERS, *EXPORT_PERCENTS]
-    merged = summarize(values.where("valid"), ["symbol", "ts", *measures], origin="max(struct(file_name, file_id, line_no))")
+    merged = summarize(
+        values.where("valid"), ["symbol", "ts", *measures], origin="max(struct(file_name, file_id, line_no))"
+    )
     numbered = number_rows(merged, Series(["symbol"], ["ts", "origin"], "unix_seconds(ts) / 60"))
     return numbered.select("symbol", "seq", "ts", *measures, "origin.file_id")
 
@@ -214,6 +225,8 @@ def write_annotated(exports: DataFrame, lines: DataFrame, added: Sequence[str],
         value=f"concat({text.first_line('body')}, {literal(';' + ';'.join(added))})",
     )
     cells = ", ".join(f"coalesce(string({name}), '')" for name in added)
-    bodies = project(lines, "file_id", "line_no", value=f"concat_ws(';', line_text || repeat(';', width - size(cells)), {cells})")
+    bodies = project(
+        lines, "file_id", "line_no", value=f"concat_ws(';', line_text || repeat(';', width - size(cells)), {cells})"
+    )
     in_order = spread(headers.unionByName(bodies), "file_id").sortWithinPartitions("file_id", "line_no")
     in_order.drop("line_no").write.partitionBy("file_id").text(path)

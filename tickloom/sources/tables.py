@@ -15,10 +15,10 @@ SIZE_BUCKETS = tuple(f"vd_b{number}" for number in range(1, 12))
 """Delta by rising trade size."""
 
 VENUE_MEASURES = (
-    *("open", "high", "low", "close", "volume", "delta", "trade_count"),
+    "open", "high", "low", "close", "volume", "delta", "trade_count",
     *SIZE_BUCKETS,
-    *("mark_price", "funding_rate", "oi_close", "net_liq", "liq_total", "ask_depth_1pct", "bid_depth_1pct"),
-    *("tps_avg", "tps_max", "tps_min", "tps_inst"),
+    "mark_price", "funding_rate", "oi_close", "net_liq", "liq_total", "ask_depth_1pct", "bid_depth_1pct",
+    "tps_avg", "tps_max", "tps_min", "tps_inst",
 )
 
 

@@ -38,7 +38,9 @@ def live_volatility(
 
 def live_sessions(range_bars: DataFrame, gap: str = "45 minutes", lateness: str = "10 minutes") -> DataFrame:
     """The totals and VWAP of each session of range bars, emitted once a pause has ended it."""
-    unique = range_bars.where(HAS_TIME_AND_PRICES).withWatermark("ts", lateness).dropDuplicates(["symbol", "bar_no", "ts"])
+    unique = range_bars.where(HAS_TIME_AND_PRICES).withWatermark("ts", lateness).dropDuplicates(
+        ["symbol", "bar_no", "ts"]
+    )
     sessions = summarize(
         unique,
         ["symbol", F.session_window("ts", gap)],

@@ -36,7 +36,9 @@ def _around(table: StreamTable, arrivals: DataFrame, batch: int, unit_minutes: i
     if batch == 0:
         return arrivals
     unit = clock.floor_time("ts", unit_minutes)
-    touched = arrivals.selectExpr("symbol", f"{unit} AS unit").distinct().selectExpr("*", f"explode(sequence({-reach}, {reach})) AS offset")
+    touched = arrivals.selectExpr("symbol", f"{unit} AS unit").distinct().selectExpr(
+        "*", f"explode(sequence({-reach}, {reach})) AS offset"
+    )
     wanted = project(touched, "symbol", unit=clock.plus_minutes("unit", f"offset * {unit_minutes}"))
     stored = derive(table.read(arrivals.sparkSession, batch, in_months_of(wanted, "unit")), unit=unit)
     return arrivals.unionByName(stored.join(wanted, ["symbol", "unit"], "left_semi").drop("unit"))
@@ -48,7 +50,9 @@ def _newer_than_stored(table: StreamTable, arrivals: DataFrame, batch: int) -> D
     if batch > 0:
         stored = table.read(arrivals.sparkSession, batch, in_months_of(arrivals, table.ts))
         known = project(stored, *table.keys, stored_id="row_id")
-        latest = latest.join(known, list(table.keys), "left").where("stored_id IS NULL OR row_id > stored_id").drop("stored_id")
+        latest = latest.join(known, list(table.keys), "left").where(
+            "stored_id IS NULL OR row_id > stored_id"
+        ).drop("stored_id")
     return materialize(latest)
 
 
@@ -58,7 +62,9 @@ class BarView:
     def __init__(self, folder: str, minutes: int = 5):
         self.minutes = minutes
         self.history = _table(folder, "minutes", "ts timestamp", "open high low close volume delta")
-        self.results = _table(folder, "bars", "bucket_start timestamp", "open high low close volume delta", "minutes int")
+        self.results = _table(
+            folder, "bars", "bucket_start timestamp", "open high low close volume delta", "minutes int"
+        )
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         arrivals = materialize(cleaning.valid_venue_bars(rows).select(*_MINUTE, *cleaning.PRICES, "volume", "delta"))
@@ -74,7 +80,9 @@ class VolatilityView:
     def __init__(self, folder: str, window_minutes: int = 60, slide_minutes: int = 15):
         self.window_minutes, self.slide_minutes = window_minutes, slide_minutes
         self.history = _table(folder, "closes", "ts timestamp", "close", "row_id bigint")
-        self.results = _table(folder, "windows", "window_start timestamp", others="n int, realized_vol double, vol_regime string")
+        self.results = _table(
+            folder, "windows", "window_start timestamp", others="n int, realized_vol double, vol_regime string"
+        )
 
     def _by_window(self, rows: DataFrame) -> DataFrame:
         window = F.window("ts", f"{self.window_minutes} minutes", f"{self.slide_minutes} minutes")
@@ -83,7 +91,9 @@ class VolatilityView:
     def absorb(self, rows: DataFrame, batch: int) -> None:
         arrivals = _newer_than_stored(self.history, rows, batch)
         roles = [{"ts": "ts", "ends_return": "true"}, {"ts": clock.plus_minutes("ts", 1), "ends_return": "false"}]
-        closes = fan_out(_around(self.history, arrivals, batch, self.window_minutes, reach=1), ["symbol", "close", "row_id"], roles)
+        closes = fan_out(
+            _around(self.history, arrivals, batch, self.window_minutes, reach=1), ["symbol", "close", "row_id"], roles
+        )
         now, before = (f"max_by(close, IF({role}, row_id, NULL))" for role in ("ends_return", "NOT ends_return"))
         returns = summarize(closes, _MINUTE, change=f"{now} / {before} - 1").dropna()
         windows = summarize(
@@ -93,9 +103,13 @@ class VolatilityView:
             realized_vol=f"stddev_pop(change) * sqrt({indicators.BARS_PER_DAY})",
         ).where("n >= 2")
         if batch > 0:
-            windows = windows.join(self._by_window(fan_out(arrivals, ["symbol"], roles)), self.results.keys, "left_semi")
+            windows = windows.join(
+                self._by_window(fan_out(arrivals, ["symbol"], roles)), self.results.keys, "left_semi"
+            )
         windows = derive(windows, vol_regime=indicators.volatility_regime("realized_vol"))
-        run_all(rows.sparkSession, lambda: self.history.write(arrivals, batch), lambda: self.results.write(windows, batch))
+        run_all(
+            rows.sparkSession, lambda: self.history.write(arrivals, batch), lambda: self.results.write(windows, batch)
+        )
 
 
 class SessionView:
@@ -112,13 +126,21 @@ class SessionView:
     def __init__(self, folder: str, gap_minutes: int = 45):
         self.gap_minutes = gap_minutes
         self.history = _table(folder, "seen_bars", "ts timestamp, bar_no bigint")
-        self.results = _table(folder, "sessions", "session_start timestamp", "high low volume delta turnover", "session_end timestamp, bars bigint")
+        self.results = _table(
+            folder,
+            "sessions",
+            "session_start timestamp",
+            "high low volume delta turnover",
+            "session_end timestamp, bars bigint",
+        )
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
         arrivals = cleaning.valid_range_bars(rows).select(*self.history.keys, "high", "low", "close", "volume", "delta")
         if batch > 0:
-            arrivals = arrivals.join(self.history.read(spark, batch, in_months_of(arrivals, "ts")), self.history.keys, "left_anti")
+            arrivals = arrivals.join(
+                self.history.read(spark, batch, in_months_of(arrivals, "ts")), self.history.keys, "left_anti"
+            )
         arrivals = materialize(arrivals)
         # No pause fits inside a slot as long as the gap, so slots are totalled first and a symbol's
         # window below holds a few rows per day, however many bars there are.
@@ -133,7 +155,9 @@ class SessionView:
         pieces, touched = summarize(slotted, ["symbol", "slot"], **self._TOTALS).drop("slot"), None
         if batch > 0:
             stored = with_since(self.results.read(spark, batch), earliest_per_symbol(arrivals))
-            touched = materialize(stored.where(f"{clock.plus_minutes('session_end', self.gap_minutes)} >= since").drop("since"))
+            touched = materialize(
+                stored.where(f"{clock.plus_minutes('session_end', self.gap_minutes)} >= since").drop("since")
+            )
             pieces = pieces.unionByName(touched)
         order = "PARTITION BY symbol ORDER BY session_start"
         end_so_far = f"max(session_end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -143,7 +167,9 @@ class SessionView:
             session=f"sum(opens) OVER ({order})",
         )
         sessions = summarize(numbered, ["symbol", "session"], **self._TOTALS).drop("session")
-        run_all(spark, lambda: self.history.write(arrivals, batch), lambda: self.results.write(sessions, batch, touched))
+        run_all(
+            spark, lambda: self.history.write(arrivals, batch), lambda: self.results.write(sessions, batch, touched)
+        )
 
 
 class IndicatorView:
@@ -166,7 +192,9 @@ class IndicatorView:
         }
         running["_obv_since"] = running_step_sum(indicators.SIGNED_VOLUME, "close", "volume")
         running["_obv_before"] = running_sum("IF(is_resumed, stored.obv, 0)")
-        carried = Formulas([indicators.macd_lines(*self._SPANS) | {"obv": "_obv_before + _obv_since"}], carried=[running])
+        carried = Formulas(
+            [indicators.macd_lines(*self._SPANS) | {"obv": "_obv_before + _obv_since"}], carried=[running]
+        )
         return carried + indicators.rsi([self._WINDOW]) + indicators.atr([self._WINDOW])
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
@@ -198,7 +226,10 @@ class ZoneView:
         self.rules = rules
         self.history = _table(folder, "minutes", "ts timestamp", "high low close volume")
         self.results = _table(
-            folder, "events", "zone_ts timestamp, event string", others="event_ts timestamp, zone_low double, zone_high double, direction int"
+            folder,
+            "events",
+            "zone_ts timestamp, event string",
+            others="event_ts timestamp, zone_low double, zone_high double, direction int",
         )
 
     def _events(self, bars: DataFrame) -> DataFrame:
@@ -218,11 +249,15 @@ class ZoneView:
         else:
             starts = earliest_per_symbol(arrivals)
             stored = materialize(with_since(self.results.read(spark, batch), starts))
-            past = summarize(stored.where("event_ts < since"), ["symbol", "zone_ts"], ended="any(event NOT IN ('formed', 'proven'))")
+            past = summarize(
+                stored.where("event_ts < since"), ["symbol", "zone_ts"], ended="any(event NOT IN ('formed', 'proven'))"
+            )
             alive = project(past.where("NOT ended"), "symbol", alive_ts="zone_ts")
             context = self.history.since(starts, batch, max(self.rules.lifetime_bars + 1, heavy.lookback)).drop("since")
             bars = with_formulas(materialize(arrivals.unionByName(context).dropDuplicates(_MINUTE)), heavy)
-            bars = derive(with_since(bars, starts.join(alive, "symbol", "left")), heavy="IF(ts < since, ts <=> alive_ts, heavy)")
+            bars = derive(
+                with_since(bars, starts.join(alive, "symbol", "left")), heavy="IF(ts < since, ts <=> alive_ts, heavy)"
+            )
             events = with_since(self._events(bars), starts).where("event_ts >= since").drop("since")
             outdated = stored.where("event_ts >= since").drop("since")
         run_all(spark, lambda: self.history.write(arrivals, batch), lambda: self.results.write(events, batch, outdated))
@@ -238,9 +273,15 @@ class ActualsView:
     def __init__(self, folder: str):
         predictions = " ".join(f"pred_{h}m" for h in LOG_HORIZONS)
         self.closes = _table(folder, "closes", "ts timestamp", "close", "row_id bigint")
-        self.forecasts = _table(folder, "forecasts", "made_at timestamp", f"last_price {predictions}", "base_ts timestamp, row_id bigint")
-        self.actuals = _table(folder, "actuals", "made_at timestamp, horizon int", others="actual_ts timestamp, actual double")
-        self.errors = _table(folder, "errors", "made_at timestamp, horizon int", "abs_error", "direction_correct boolean")
+        self.forecasts = _table(
+            folder, "forecasts", "made_at timestamp", f"last_price {predictions}", "base_ts timestamp, row_id bigint"
+        )
+        self.actuals = _table(
+            folder, "actuals", "made_at timestamp, horizon int", others="actual_ts timestamp, actual double"
+        )
+        self.errors = _table(
+            folder, "errors", "made_at timestamp, horizon int", "abs_error", "direction_correct boolean"
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The outcomes with their errors."""
@@ -252,7 +293,9 @@ class ActualsView:
         before = self.closes.since(starts, batch, 1).where("ts < since")
         settled = starts.join(project(before, "symbol", settled_ts="ts"), "symbol", "left")
         stored = with_since(self.forecasts.read(made.sparkSession, batch).join(made, _FORECAST, "left_anti"), settled)
-        reopened = stored.where(f"settled_ts IS NULL OR {clock.plus_minutes('base_ts', max(LOG_HORIZONS))} > settled_ts")
+        reopened = stored.where(
+            f"settled_ts IS NULL OR {clock.plus_minutes('base_ts', max(LOG_HORIZONS))} > settled_ts"
+        )
         affected = materialize(made.unionByName(reopened.drop("since", "settled_ts")))
         needed = self.closes.since(earliest_per_symbol(affected.dropna(subset=["base_ts"]), "base_ts"), batch, 1)
         return affected, materialize(cleaning.keep_latest(closes.unionByName(needed.drop("since")), _MINUTE, "row_id"))
@@ -268,7 +311,9 @@ class ActualsView:
         )
         affected, prices = self._affected(made, closes, batch) if batch > 0 else (made, closes)
         newest = summarize(prices, ["symbol"], newest_ts="max(ts)")
-        due = join_lookup(affected, newest, ["symbol"]).where(f"newest_ts >= {clock.plus_minutes('base_ts', max(LOG_HORIZONS))}")
+        due = join_lookup(affected, newest, ["symbol"]).where(
+            f"newest_ts >= {clock.plus_minutes('base_ts', max(LOG_HORIZONS))}"
+        )
         scored = materialize(forecasts.match_actuals(due, prices, LOG_HORIZONS))
 
         def publish(table: StreamTable) -> None:
