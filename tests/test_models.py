@@ -249,10 +249,12 @@ def test_barrier_study_has_skill_and_ignores_test_bars(spark, built_tables, tmp_
     assert_same(again.where("stage = 'validation'"), result.where("stage = 'validation'"), tolerance=1e-12)
 
 
-def test_importance_favours_momentum_over_random_flow(spark, built_tables):
-    rows = rows_of(
-        barrier_models.permutation_importance(spark, built_tables, max_rows=200, trees=FEW_TREES), "importance_rank"
-    )
+def test_importance_favours_momentum_over_random_flow(spark, tmp_path):
+    """The history is long enough for its validation stretch to hold both rises and falls."""
+    bars = market.range_bars(random.Random(7), count=12_000)
+    tables = write_tables(tmp_path, instruments=market.INSTRUMENTS, range_bars=bars)
+    ranked = barrier_models.permutation_importance(spark, tables, max_rows=200, trees=FEW_TREES)
+    rows = rows_of(ranked, "importance_rank")
     assert (
         [row.importance_rank for row in rows] == list(range(1, 13))
         and len({(row.n, row.base_auc) for row in rows}) == 1
@@ -323,9 +325,11 @@ def test_family_ablation(spark, built_tables):
     assert all(row.accuracy > 0.55 and abs(row.lift) < 0.05 for row in rows_of(result))
 
 
-def test_size_sweep(spark, built_tables, tmp_path):
-    result = classifiers.barrier_size_sweep(spark, built_tables, tmp_path, up_bps=[20, 60], down_bps=[15, 40])
-    expected = [validation_labels(built_tables, *cell, 120) for cell in product([20, 60], [15, 40], [60, 120])]
+def test_size_sweep(spark, tmp_path):
+    """Labels overlap by up to 120 bars, so a long history is needed to measure accuracy at all."""
+    tables = write_tables(tmp_path / "tables", venue_minutes=market.order_flow(random.Random(7), count=15_000)[0])
+    result = classifiers.barrier_size_sweep(spark, tables, tmp_path, up_bps=[20, 60], down_bps=[15, 40])
+    expected = [validation_labels(tables, *cell, 120) for cell in product([20, 60], [15, 40], [60, 120])]
     assert_same(result.drop("accuracy", "ev_bps"), expected)
     assert all(row.accuracy > 0.55 for row in rows_of(result))
     assert read_log(spark, f"{tmp_path}/reports/ev_matrix").count() == 4

@@ -67,8 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     options = parser.parse_args(argv)
     if options.job is None:
-        for name, job in available.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:28} {inspect.getdoc(job).splitlines()[0]}" for name, job in available.items()))
         return
     if options.data is None:
         parser.error("--data is required to run a job")
