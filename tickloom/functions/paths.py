@@ -13,8 +13,12 @@ def first_step(path: str, test: str, after: object = 0, until: object = None) ->
 
 
 def first_reach(path: str, level: str, sign: str, after: object = 0, until: object = None) -> str:
-    """The first step at or above ``level`` for sign 1, and at or below it for sign -1."""
-    return first_step(path, f"({sign}) * (x - ({level})) >= 0", after, until)
+    """The first step at or above ``level`` for sign 1, and at or below it for sign -1.
+
+    Lambdas are interpreted for every element, so sign and level are settled outside them.
+    """
+    rising, falling = (first_step(path, f"x {test} wanted", after, until) for test in (">=", "<="))
+    return f"transform(array({level}), wanted -> CASE sign({sign}) WHEN 1 THEN {rising} WHEN -1 THEN {falling} END)[0]"
 
 
 def between(path: str, after: object, until: object) -> str:

@@ -7,6 +7,7 @@ with its own block. :func:`tickloom.operators.series.accumulate` evaluates them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -156,6 +157,8 @@ def smoothed(value: str, alpha: float, from_zero: bool = False) -> Running:
     row_start = "0D" if from_zero else f"first({value}, true) {{so_far}}"
 
     def step(level: float | None, block: dict) -> float | None:
+        if not math.isfinite(block["added"] or 0):
+            raise ValueError("An exponential average needs finite values and at most one row per slot.")
         start = block["start"] if level is None else level
         return start * keep ** block["count"] + block["added"] if block["count"] else level
 

@@ -45,24 +45,32 @@ def daily_coverage(bars: DataFrame, short_day_bars: int = 300, zone: str = clock
 def profile_columns(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], sparse_share: float = 0.5, accuracy: int = 1000
 ) -> DataFrame:
-    """Per key and measure: counts, moments, extremes, and quartiles to a rank error of ``1 / accuracy``."""
+    """Per key and measure: counts, moments, extremes, and quartiles to a rank error of ``1 / accuracy``.
+
+    The sketches are built side by side on the wide rows. Among the unpivoted figures they would force
+    Spark to sort every value instead of hashing.
+    """
     values = f"array({', '.join(f'double({name})' for name in measures)})"
-    long = derive(rows.selectExpr(*keys, f"posexplode({values}) AS (place, raw)"), value=finite("raw"))
-    figures = {
-        "n": "count(value)",
-        "null_count": "count_if(raw IS NULL)",
-        "non_finite_count": "count(raw) - count(value)",
-        "zero_count": "count_if(value = 0)",
-        "mean": "avg(value)",
-        "sd": "stddev_samp(value)",
-        "min_value": "min(value)",
-        "max_value": "max(value)",
-        "sparse": f"count_if(raw IS NULL) > {sparse_share} * count(*)",
-    }
-    quartiles = f"percentile_approx(value, array(0.25D, 0.5D, 0.75D), {accuracy})"
+    figures = summarize(
+        derive(rows.selectExpr(*keys, f"posexplode({values}) AS (place, raw)"), value=finite("raw")),
+        [*keys, "place"],
+        n="count(value)",
+        null_count="count(*) - count(raw)",
+        non_finite_count="count(raw) - count(value)",
+        zero_count="count_if(value = 0)",
+        mean="avg(value)",
+        sd="stddev_samp(value)",
+        min_value="min(value)",
+        max_value="max(value)",
+        sparse=f"count(*) - count(raw) > {sparse_share} * count(*)",
+    )
+    sketches = (
+        f"percentile_approx(double({finite(name)}), array(0.25D, 0.5D, 0.75D), {accuracy})" for name in measures
+    )
+    quartiles = summarize(rows, keys, sketches=f"array({', '.join(sketches)})")
     return project(
-        summarize(long, [*keys, "place"], **figures, quartiles=quartiles),
-        *keys, f"{literal(list(measures))}[place] AS measure", *figures,
+        figures.join(quartiles.selectExpr(*keys, "posexplode(sketches) AS (place, quartiles)"), [*keys, "place"]),
+        *keys, f"{literal(list(measures))}[place] AS measure", *figures.columns[len(keys) + 1 :],
         **{name: f"quartiles[{i}]" for i, name in enumerate(("p25", "p50", "p75"))},
     )
 

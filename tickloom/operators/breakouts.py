@@ -157,7 +157,7 @@ def tradable_days(days: DataFrame, rules: BreakoutRules = BreakoutRules()) -> Da
 
 def _with_day(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Join the packed days, which are as large as the bar table and must never be broadcast."""
-    return spread(rows, *_DAY).join(spread(days, *_DAY).hint("merge"), _DAY)
+    return rows.join(spread(days, *_DAY).hint("merge"), _DAY)
 
 
 def breakout_entries(
@@ -219,43 +219,54 @@ def _target_distance(rule: str) -> str:
     return f"{literal(2.0 if rule == 'partial' else float(rule.removesuffix('R')))} * risk_ticks"
 
 
-def _with_exits(entries: DataFrame, days: DataFrame, grid: BreakoutGrid, rules: BreakoutRules) -> DataFrame:
-    """One row per entry, target rule and false-breakout rule, with the exit's reason and net result."""
+def _paths_from_entry(entries: DataFrame, days: DataFrame, rules: BreakoutRules) -> DataFrame:
+    """Each entry with the rest of its day, counted from the entry bar."""
     early = f"entry_bar, {rules.false_exit_candles * _CANDLE_MINUTES + 1}"
-    kept = [*entries.columns, "period", "tick_value"]
-    paths = project(
-        entries.join(spread(days, *_DAY).hint("merge"), _DAY),
-        *kept,
+    return project(
+        _with_day(entries, days),
+        *entries.columns, "period", "tick_value",
         favourable=f"slice({toward('direction')}, entry_bar, size(minutes))",
         adverse=f"slice({toward('-direction')}, entry_bar, size(minutes))",
         early_minutes=f"slice(minutes, {early})",
         early_closes=f"slice(closes, {early})",
+        last_step="size(minutes) - entry_bar + 1",
         closing_gain="direction * (element_at(closes, -1) - entry_ticks)",
         prev_distance=f"direction * ({toward('direction', 'prev_high', 'prev_low')} - entry_ticks)",
     )
 
+
+def _exit_steps(paths: DataFrame, target_rules: Sequence[str], rules: BreakoutRules) -> DataFrame:
+    """One row per entry and target rule, with the step at which each way out first applies."""
+
     def passes(distance: str, after: str, until: str) -> str:
-        return first_step("favourable", f"direction * (x - entry_ticks) >= {distance} + 1", after, until)
+        return first_reach("favourable", f"entry_ticks + direction * ceil({distance} + 1)", "direction", after, until)
 
-    distances = list(dict.fromkeys(map(_target_distance, [*grid.target_rule, "partial"])))
-    half = f"target_{distances.index(_target_distance('partial'))}"
+    distances = dict.fromkeys(map(_target_distance, [*target_rules, "partial"]))
+    step_of = {distance: f"target_{i}" for i, distance in enumerate(distances)}
+    half_closed, until_stop = step_of[_target_distance("partial")], "coalesce(stop_step, last_step)"
     new_candle = f"NOT get(early_minutes, i) div {_CANDLE_MINUTES} <=> early_minutes[i - 1] div {_CANDLE_MINUTES}"
     candle_ends = f"slice(filter(sequence(1, size(early_minutes)), i -> {new_candle}), 1, {rules.false_exit_candles})"
-    before_stop = "coalesce(stop_step, size(adverse))"
     searched = derive_once(
         paths,
         {
-            "stop_step": first_step("adverse", "direction * (entry_ticks - x) >= risk_ticks"),
+            "stop_step": first_reach("adverse", "entry_ticks - direction * risk_ticks", "-direction"),
             "false_step": f"get(filter({candle_ends}, i -> direction * (early_closes[i - 1] - level) < 0), 0)",
         },
+        {step: passes(distance, "int(entry_rule = 'retest')", until_stop) for distance, step in step_of.items()},
         {
-            f"target_{i}": passes(distance, "int(entry_rule = 'retest')", before_stop)
-            for i, distance in enumerate(distances)
+            "runner_stop": first_reach("adverse", "entry_ticks", "-direction", half_closed, until_stop),
+            "runner_target": passes("4 * risk_ticks", half_closed, until_stop),
         },
-        {"runner_stop": first_reach("adverse", "entry_ticks", "-direction", half, before_stop)},
-        {"runner_target": passes("4 * risk_ticks", half, "coalesce(runner_stop, size(adverse))")},
     )
-    _, runner = earliest({"stop": "runner_stop", "target": "runner_target", "flat_eod": "last_step"})
+    targets = (
+        {"target_rule": literal(rule), "target_gain": distance, "target_step": step_of[distance]}
+        for rule, distance in zip(target_rules, map(_target_distance, target_rules))
+    )
+    return fan_out(searched, ["*"], targets)
+
+
+def _outcome(cost_ticks: float) -> list[dict[str, str]]:
+    """Steps that turn :func:`_exit_steps` and a ``false_exit`` setting into the exit's reason and result."""
     _, first_leg = earliest(
         {
             "stop": "stop_step",
@@ -264,38 +275,19 @@ def _with_exits(entries: DataFrame, days: DataFrame, grid: BreakoutGrid, rules:
             "flat_eod": "last_step",
         }
     )
-    targets = (
-        record(
-            target_rule=literal(rule),
-            target_gain=_target_distance(rule),
-            target_step=f"target_{distances.index(_target_distance(rule))}",
-        )
-        for rule in grid.target_rule
-    )
-    legs = project(
-        searched,
-        *kept, "stop_step", "false_step", "runner_stop", "runner_target", "closing_gain",
-        f"inline(array({', '.join(targets)}))",
-        last_step="size(adverse)",
-        false_gain=f"direction * ({at('early_closes', 'false_step')} - entry_ticks)",
-    )
-    legs = derive(
-        legs.selectExpr("*", f"explode({literal(list(grid.false_exit))}) AS false_exit"),
-        first_leg=first_leg,
-        runner=runner,
-    )
-    runs_on = "target_rule = 'partial' AND first_leg = 'target'"
-    first_gain = (
-        "CASE first_leg WHEN 'stop' THEN -risk_ticks WHEN 'target' THEN target_gain"
-        " WHEN 'false_breakout' THEN false_gain ELSE closing_gain END"
-    )
+    _, runner = earliest({"stop": "runner_stop", "target": "runner_target", "flat_eod": "last_step"})
+    first_gain = f"""CASE first_leg WHEN 'stop' THEN -risk_ticks WHEN 'target' THEN target_gain
+        WHEN 'false_breakout' THEN direction * ({at("early_closes", "false_step")} - entry_ticks) ELSE closing_gain END"""
     runner_gain = "CASE runner WHEN 'stop' THEN 0 WHEN 'target' THEN 4 * risk_ticks ELSE closing_gain END"
-    return project(
-        legs,
-        *kept, "target_rule", "false_exit",
-        exit_reason=f"IF({runs_on}, runner, first_leg)",
-        net_ticks=f"IF({runs_on}, (target_gain + {runner_gain}) / 2, {first_gain}) - {rules.cost_ticks}",
-    )
+    runs_on = "target_rule = 'partial' AND first_leg = 'target'"
+    return [
+        {"first_leg": first_leg, "runner": runner},
+        {
+            "exit_reason": f"IF({runs_on}, runner, first_leg)",
+            "net_ticks": f"IF({runs_on}, (target_gain + {runner_gain}) / 2, {first_gain}) - {cost_ticks}",
+        },
+        {"money": "net_ticks * tick_value"},
+    ]
 
 
 def distinct_trades(
@@ -306,7 +298,12 @@ def distinct_trades(
     Within a bar the stop comes before the target, which must be passed by a tick. A false breakout
     is an early candle that closes back inside the range. Whatever is left goes flat at the day's end.
     """
-    return derive(_with_exits(_first_of_day(entries, grid), days, grid, rules), money="net_ticks * tick_value")
+    taken = _first_of_day(entries, grid)
+    steps = _exit_steps(_paths_from_entry(taken, days, rules), grid.target_rule, rules)
+    trades = derive(expand_grid(steps, false_exit=grid.false_exit), *_outcome(rules.cost_ticks))
+    return trades.select(
+        *taken.columns, "period", "tick_value", "target_rule", "false_exit", "exit_reason", "net_ticks", "money"
+    )
 
 
 def per_configuration(trades: DataFrame) -> DataFrame:

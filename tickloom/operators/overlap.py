@@ -5,7 +5,10 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tickloom.operators.frames import derive, project, record, summarize
@@ -15,6 +18,19 @@ from tickloom.runtime import block_slots, materialize
 _NEVER = 2**63 - 1
 
 
+def _route_ends(spans: pa.Array, openings: pa.Array) -> pa.Array:
+    """Per block, the first free bar after it when it is entered at each of its first ``openings`` events."""
+    ends = []
+    for block, count in zip(spans, openings.to_pylist()):
+        starts, frees = (field.to_numpy() for field in block.values.flatten())
+        following = np.searchsorted(starts, frees)
+        last_kept = np.where(following < len(starts), following, np.arange(len(starts)))
+        for _ in range(len(starts).bit_length()):
+            last_kept = last_kept[last_kept]
+        ends.append(frees[last_kept[:count]])
+    return pa.array(ends, pa.list_(pa.int64()))
+
+
 def _leave_block(free_from: int | None, routes: dict) -> int | None:
     """The first free bar after a block, given the first free bar before it."""
     route = 0 if free_from is None else bisect_left(routes["starts"], free_from)
@@ -33,7 +49,9 @@ def select_non_overlapping(events: DataFrame, keys: Sequence[str], start: str, f
     scan over those summaries finds the route actually taken, which each block then follows.
     """
     size = block_slots(events.sparkSession)
-    span = record(start=f"bigint({start})", free=f"coalesce(bigint({free_from}), {_NEVER})")
+    out_of_reach = f"({free_from}) - ({start}) NOT BETWEEN 1 AND {reach}"
+    checked = f"IF({out_of_reach}, raise_error('An event must last from 1 to {reach} bars.'), bigint({free_from}))"
+    span = record(start=f"bigint({start})", free=f"coalesce({checked}, {_NEVER})")
     payload = ", ".join(name for name in events.columns if name not in keys)
     blocks = summarize(
         derive(events, block=f"floor(({start}) / {size})"),
@@ -43,8 +61,10 @@ def select_non_overlapping(events: DataFrame, keys: Sequence[str], start: str, f
     blocks = materialize(project(blocks, "block", *keys, spans="items.span", events="items.event"))
 
     openings = f"slice(spans.start, 1, 1 + size(filter(spans, s -> s.start < block * {size} + {reach})))"
-    ends = "aggregate(spans, starts, (free, s) -> transform(free, f -> IF(s.start >= f, s.free, f)))"
-    routes = project(derive(blocks, starts=openings), "block", *keys, entered=record(starts="starts", ends=ends))
+    routed = derive(blocks, starts=openings).withColumn(
+        "ends", F.arrow_udf(_route_ends, "array<bigint>")("spans", F.size("starts"))
+    )
+    routes = project(routed, "block", *keys, entered="struct(starts, ends)")
     entered = fold_blocks(routes, keys, {"entered": _leave_block}, LongType())
 
     walk = f"""aggregate(

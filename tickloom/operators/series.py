@@ -181,10 +181,10 @@ def with_paths(events: DataFrame, bars: DataFrame, length: int, /, **paths: str)
     """
     size = block_slots(bars.sparkSession)
     pages = summarize(
-        _padded(project(bars, "symbol", "seq", **paths), "page", size, 0, length),
+        spread(_padded(project(bars, "symbol", "seq", **paths), "page", size, 0, length), "page", "symbol"),
         ["page", "symbol"],
         bars=f"sort_array(collect_list(struct(seq, {', '.join(paths)})))",
     )
     pages = project(pages, "page", "symbol", **{name: f"bars.{name}" for name in paths})
-    joined = derive(events, page=f"seq div {size}").join(pages, ["page", "symbol"], "left")
+    joined = derive(events, page=f"seq div {size}").join(pages.hint("merge"), ["page", "symbol"], "left")
     return derive(joined, {name: f"slice({name}, int(seq % {size}) + 2, {length})" for name in paths}).drop("page")

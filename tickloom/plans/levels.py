@@ -1,4 +1,4 @@
-"""Jobs that find the price levels traders watch: session, day and week references and volume profiles."""
+"""Jobs that find the price levels traders watch: those of past sessions, days and weeks, and volume profiles."""
 
 from __future__ import annotations
 
