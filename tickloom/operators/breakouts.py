@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions import clock
 from tickloom.functions.numeric import literal, side_of, ticks
-from tickloom.functions.paths import at, earliest, first_reach, first_step, toward
-from tickloom.operators.cleaning import filter_session
-from tickloom.operators.frames import derive, derive_once, fan_out, project, record, spread, summarize
+from tickloom.functions.paths import at, earliest, first_reach, toward
+from tickloom.operators.cleaning import PRICES, filter_session
+from tickloom.operators.frames import derive, derive_once, expand_grid, fan_out, project, record, spread, summarize
 
 _OPEN = clock.minutes(clock.MARKET_OPEN)
 _DAY = ["symbol", "trade_date"]
@@ -78,12 +78,8 @@ def complete_days(bars: DataFrame, rules: BreakoutRules = BreakoutRules()) -> Da
     )
 
 
-def breakout_candles(days: DataFrame, or_minutes: Sequence[int], rules: BreakoutRules = BreakoutRules()) -> DataFrame:
-    """Five-minute candles that close outside an opening range during the entry hours.
-
-    ``volume_ok`` compares a candle with the same time of day on recent days, and passes without
-    enough of those. ``next_bar`` is the place in the day's ``bars`` of the first bar after it.
-    """
+def _calendar(days: DataFrame, or_minutes: Sequence[int], rules: BreakoutRules) -> DataFrame:
+    """Each day's opening ``ranges``, its number and ``period``, and the extremes of the day before."""
 
     def opening_range(minutes: int) -> str:
         opening = f"filter(slice(bars, 1, {minutes}), b -> b.minute < {_OPEN + minutes})"
@@ -94,14 +90,31 @@ def breakout_candles(days: DataFrame, or_minutes: Sequence[int], rules: Breakout
             covered=f"size({opening}) >= {rules.min_range_coverage} * {minutes}",
         )
 
+    def within_last(months: int) -> str:
+        return f"trade_date >= add_months(max(trade_date) OVER (PARTITION BY symbol), {-months})"
+
+    by_date = "OVER (PARTITION BY symbol ORDER BY trade_date)"
+    return project(
+        project(days, *_DAY, "day_high", "day_low", ranges=f"array({', '.join(map(opening_range, or_minutes))})"),
+        *_DAY, "ranges",
+        day_no=f"row_number() {by_date}",
+        prev_high=f"lag(day_high) {by_date}",
+        prev_low=f"lag(day_low) {by_date}",
+        period=f"CASE WHEN {within_last(rules.test_months)} THEN 'test'"
+        f" WHEN {within_last(rules.test_months + rules.validation_months)} THEN 'validation' ELSE 'optimization' END",
+    )
+
+
+def breakout_candles(days: DataFrame, or_minutes: Sequence[int], rules: BreakoutRules = BreakoutRules()) -> DataFrame:
+    """Five-minute candles that close outside an opening range during the entry hours.
+
+    ``volume_ok`` compares a candle with the same time of day on recent days, and passes without
+    enough of those. ``next_bar`` is the place in the day's ``bars`` of the first bar after it.
+    """
+
     def ends_within(hours: tuple[str, str]) -> str:
         return f"end_minute BETWEEN {clock.minutes(hours[0])} AND {clock.minutes(hours[1])}"
 
-    calendar = project(
-        project(days, *_DAY, ranges=f"array({', '.join(map(opening_range, or_minutes))})"),
-        "*",
-        day_no="row_number() OVER (PARTITION BY symbol ORDER BY trade_date)",
-    )
     minutes = derive(
         days.selectExpr(*_DAY, "posexplode(bars) AS (place, bar)"),
         end_minute=f"bar.minute - bar.minute % {_CANDLE_MINUTES} + {_CANDLE_MINUTES}",
@@ -115,8 +128,9 @@ def breakout_candles(days: DataFrame, or_minutes: Sequence[int], rules: Breakout
     )
     same_slot = "PARTITION BY end_minute, symbol ORDER BY day_no"
     recent = f"OVER ({same_slot} RANGE BETWEEN {rules.volume_days} PRECEDING AND 1 PRECEDING)"
+    in_hours = candles.where(f"{ends_within(rules.morning)} OR {ends_within(rules.afternoon)}")
     candles = derive(
-        candles.where(f"{ends_within(rules.morning)} OR {ends_within(rules.afternoon)}").join(calendar, _DAY, "left"),
+        in_hours.join(_calendar(days, or_minutes, rules), _DAY, "left"),
         volume_ok=f"count(*) {recent} < {rules.min_volume_days} OR volume > avg(volume) {recent}",
     )
     breaks = derive(
@@ -130,29 +144,13 @@ def breakout_candles(days: DataFrame, or_minutes: Sequence[int], rules: Breakout
 
 
 def tradable_days(days: DataFrame, rules: BreakoutRules = BreakoutRules()) -> DataFrame:
-    """Each day's prices before the flat time as arrays of ticks, its ``period`` and the day before.
-
-    ``days`` needs ``tick_size`` and ``tick_value``.
-    """
-    by_date = "OVER (PARTITION BY symbol ORDER BY trade_date)"
-    last_day = "max(trade_date) OVER (PARTITION BY symbol)"
-    context = project(
-        days,
-        *_DAY,
-        prev_high=f"lag({ticks('day_high')}) {by_date}",
-        prev_low=f"lag({ticks('day_low')}) {by_date}",
-        period=f"CASE WHEN trade_date >= add_months({last_day}, {-rules.test_months}) THEN 'test'"
-        f" WHEN trade_date >= add_months({last_day}, {-rules.test_months - rules.validation_months}) THEN 'validation'"
-        " ELSE 'optimization' END",
-    )
-    paths = project(
+    """Each day's prices before the flat time as arrays of ticks. ``days`` needs ``tick_size`` and ``tick_value``."""
+    return project(
         derive(days, usable=f"filter(bars, b -> b.minute < {clock.minutes(rules.flat_time)})"),
-        *_DAY, "tick_value",
+        *_DAY, "tick_size", "tick_value",
         minutes="usable.minute",
-        **{f"{price}s": f"transform(usable.{price}, x -> {ticks('x')})" for price in ("open", "high", "low", "close")},
-        tick_size="tick_size",
+        **{f"{price}s": f"transform(usable.{price}, x -> {ticks('x')})" for price in PRICES},
     )
-    return paths.join(context, _DAY, "left")
 
 
 def _with_day(rows: DataFrame, days: DataFrame) -> DataFrame:
@@ -168,13 +166,14 @@ def breakout_entries(
     ``days`` comes from :func:`tradable_days`. A retest is a limit order at the broken level, which
     fills only if price trades a tick through it.
     """
-    candle = [*_DAY, "or_minutes", "candle_end", "direction", "morning", "volume_ok"]
+    candle = [*_DAY, "or_minutes", "candle_end", "direction", "morning", "volume_ok", "period"]
     soon = f"next_bar, {rules.retest_minutes + 1}"
     nearby = project(
         _with_day(candles, days),
         *candle, "end_minute", "next_bar",
         level=ticks(toward("direction", "or_high", "or_low")),
         opposite=ticks(toward("-direction", "or_high", "or_low")),
+        prev_extreme=ticks(toward("direction", "prev_high", "prev_low")),
         minutes=f"slice(minutes, {soon})",
         opens=f"slice(opens, {soon})",
         adverse=f"slice({toward('-direction')}, {soon})",
@@ -185,7 +184,7 @@ def breakout_entries(
     opened = at("opens", "step")
     entries = project(
         filled.where("step <= size(opens)"),
-        *candle, "level", "opposite", "entry_rule",
+        *candle, "level", "opposite", "prev_extreme", "entry_rule",
         entry_bar="next_bar + step - 1",
         entry_ts=clock.plus_minutes("candle_end", f"{at('minutes', 'step')} - end_minute"),
         entry_ticks=f"IF(entry_rule = 'retest' AND direction * ({opened} - level) > 0, level, {opened})",
@@ -224,14 +223,14 @@ def _paths_from_entry(entries: DataFrame, days: DataFrame, rules: BreakoutRules)
     early = f"entry_bar, {rules.false_exit_candles * _CANDLE_MINUTES + 1}"
     return project(
         _with_day(entries, days),
-        *entries.columns, "period", "tick_value",
+        *entries.columns, "tick_value",
         favourable=f"slice({toward('direction')}, entry_bar, size(minutes))",
         adverse=f"slice({toward('-direction')}, entry_bar, size(minutes))",
         early_minutes=f"slice(minutes, {early})",
         early_closes=f"slice(closes, {early})",
         last_step="size(minutes) - entry_bar + 1",
         closing_gain="direction * (element_at(closes, -1) - entry_ticks)",
-        prev_distance=f"direction * ({toward('direction', 'prev_high', 'prev_low')} - entry_ticks)",
+        prev_distance="direction * (prev_extreme - entry_ticks)",
     )
 
 
@@ -277,7 +276,8 @@ def _outcome(cost_ticks: float) -> list[dict[str, str]]:
     )
     _, runner = earliest({"stop": "runner_stop", "target": "runner_target", "flat_eod": "last_step"})
     first_gain = f"""CASE first_leg WHEN 'stop' THEN -risk_ticks WHEN 'target' THEN target_gain
-        WHEN 'false_breakout' THEN direction * ({at("early_closes", "false_step")} - entry_ticks) ELSE closing_gain END"""
+        WHEN 'false_breakout' THEN direction * ({at("early_closes", "false_step")} - entry_ticks)
+        ELSE closing_gain END"""
     runner_gain = "CASE runner WHEN 'stop' THEN 0 WHEN 'target' THEN 4 * risk_ticks ELSE closing_gain END"
     runs_on = "target_rule = 'partial' AND first_leg = 'target'"
     return [
@@ -301,9 +301,7 @@ def distinct_trades(
     taken = _first_of_day(entries, grid)
     steps = _exit_steps(_paths_from_entry(taken, days, rules), grid.target_rule, rules)
     trades = derive(expand_grid(steps, false_exit=grid.false_exit), *_outcome(rules.cost_ticks))
-    return trades.select(
-        *taken.columns, "period", "tick_value", "target_rule", "false_exit", "exit_reason", "net_ticks", "money"
-    )
+    return trades.select(*taken.columns, "tick_value", "target_rule", "false_exit", "exit_reason", "net_ticks", "money")
 
 
 def per_configuration(trades: DataFrame) -> DataFrame:
