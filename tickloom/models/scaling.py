@@ -21,6 +21,15 @@ def plausible(feature: str) -> str:
     return f"IF(abs({feature}) < {MAX_PLAUSIBLE}D, double({feature}), NULL)"
 
 
+def credibility(samples: int, overlap: int, doubt: int = 200) -> float:
+    """How far to trust an estimate, from 0 to 1, when each label shares ``overlap`` bars with the next.
+
+    It is one half at ``doubt`` independent labels. Shrinking by it keeps a short history from passing
+    off its one trend as a rule.
+    """
+    return samples / (samples + doubt * overlap)
+
+
 def stable(value: float) -> float:
     """A fitted number without its last digits, which depend on the order in which tasks finished."""
     return float(f"{round(value, 12):.7g}")

@@ -14,7 +14,7 @@ from tickloom.functions.feature_sets import COMPACT, MULTISCALE, WARMUP_BARS, Fe
 from tickloom.functions.numeric import clip, literal
 from tickloom.functions.windows import Formulas
 from tickloom.models.linear import Fit, LinearGrid
-from tickloom.models.scaling import Scaling
+from tickloom.models.scaling import Scaling, credibility
 from tickloom.models.trees import TreeSettings, fit_trees, tree_inputs, with_tree_prediction
 from tickloom.operators import datasets, levels
 from tickloom.operators.frames import derive, project, summarize, union_all
@@ -149,11 +149,13 @@ def multi_horizon_regression(
 ) -> DataFrame:
     """Percent returns over several horizons, predicted by boosted trees for each symbol's last fifth.
 
-    Each horizon has its own model, whose labels stop short of the held-out bars. Reports the ``quality``.
+    Each horizon has its own model, whose labels stop short of the held-out bars, and whose predictions
+    are shrunk towards 0 while there is little history. Reports the ``quality``.
     """
     samples = datasets.horizon_samples(inputs.minute_bars(spark, data_dir), MULTISCALE, horizons)
     samples = materialize(derive(samples, x=tree_inputs(MULTISCALE.columns)).drop(*MULTISCALE.columns))
     held_out = samples.where(f"{datasets.split_by_share()} = 'validation'")
+    training_rows = samples.where(f"{datasets.split_by_share()} = 'train'").count()
 
     def predicted(horizon: int) -> DataFrame:
         label = _training_return(horizon, f"{datasets.split_by_share(purge=horizon)} = 'train'")
@@ -162,7 +164,7 @@ def multi_horizon_regression(
             *_BAR,
             horizon=str(horizon),
             actual_return_pct=_return_pct(horizon),
-            predicted_return_pct="coalesce(predicted, 0)",
+            predicted_return_pct=f"{literal(credibility(training_rows, horizon))} * coalesce(predicted, 0)",
         )
 
     results = materialize(union_all(concurrently(spark, predicted, horizons)))
