@@ -21,7 +21,16 @@ from tickloom.models.forecaster import OutsideForecaster, QuantileForecaster
 from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.trees import TreeSettings
 from tickloom.operators.forecasts import HORIZONS
-from tickloom.plans import barrier_models, classifiers, clusters, datasets_sql, experiments, forecasting, regressors
+from tickloom.plans import (
+    barrier_models,
+    classifiers,
+    clusters,
+    datasets_sql,
+    experiments,
+    exports,
+    forecasting,
+    regressors,
+)
 from tickloom.sources.logs import read_current, read_log
 from tickloom.sources.tables import QUANTILE_LEVELS
 
@@ -158,7 +167,7 @@ def test_recomputing_the_log(spark, trending, tmp_path):
         "2026-03-05 11:39:00",
     )
     assert rows[2].pred_60m == rows[3].pred_60m != rows[2].old_pred_60m == rows[4].pred_60m == 1
-    path = f"{tmp_path}/recomputed_forecast_log"
+    path = f"{tmp_path}/forecast_log"
     stored = rows_of(read_current(spark, path, ["row_id"]), "row_id")
     assert [(row.pred_60m, row.q10_60m) for row in stored] == [(row.pred_60m, 0.5) for row in rows]
 
@@ -202,7 +211,7 @@ def test_annotated_exports_keep_their_text(spark, built_tables, tmp_path):
         tmp_path / "tables", landed_files=files, range_bars=duck(built_tables, "FROM range_bars").to_pylist()
     )
     low, high = grouped(
-        rows_of(forecasting.annotate_bar_exports(spark, tables, tmp_path), "file_id", "line_no"), "file_id"
+        rows_of(exports.annotate_bar_exports(spark, tables, tmp_path), "file_id", "line_no"), "file_id"
     ).values()
 
     assert [row.line_text for row in low] == export(0)[1:]

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+PRICE_PATHS = {"times": "ts", "highs": "high", "lows": "low", "closes": "close"}
+"""The usual paths, by the bar column that each is made of."""
+
 
 def first_step(path: str, test: str, after: object = 0, until: object = None) -> str:
     """The first step in ``(after, until]`` whose element ``x`` passes ``test``, else null."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.feature_sets import FeatureSet
 from tickloom.functions.numeric import listed, lookup
-from tickloom.functions.paths import at, between, earliest, first_reach, first_step, toward
+from tickloom.functions.paths import PRICE_PATHS, at, between, earliest, first_reach, first_step, toward
 from tickloom.functions.windows import Formulas, lead
 from tickloom.operators.frames import derive, derive_once, fan_out, project, record
 from tickloom.operators.labels import percent_touches
@@ -81,28 +81,18 @@ def _trailing_stop() -> str:
         (s, bar) -> IF(s.found, s, {moved}), s -> IF(s.found, s, NULL))"""
 
 
-def resolve_exits(entries: DataFrame, bars: DataFrame, longest_hold: int) -> DataFrame:
-    """Add each entry's exit and result, as if it were the only trade.
-
-    ``entries`` comes from :func:`with_risk` and has the ``seq`` of its bar. Within a bar the stop
-    comes first, then the target, invalidation and the time limit. Unfinished trades are ``open``.
-    """
+def _exit_steps(paths: DataFrame) -> DataFrame:
+    """The step of every event along paths that begin with the entry bar, and the one that ends the trade."""
 
     def in_r(multiple: str) -> str:
         return f"entry_price + direction * {multiple} * risk"
 
-    def if_set(setting: str, search: str) -> str:
-        return f"IF({setting} IS NULL, NULL, {search})"
-
-    def gain_of(multiple: str) -> str:
-        return if_set(multiple, first_reach("favourable", in_r(multiple), "direction"))
-
     def later(path: str) -> str:
         return between(path, 1, "rules.hold_bars + 1")
 
-    own_columns = [name for name in entries.columns if name != "rules"]
-    from_entry_bar = derive(entries, {} if "level" in own_columns else {"level": "double(NULL)"}, seq="seq - 1")
-    paths = with_paths(from_entry_bar, bars, longest_hold + 1, times="ts", highs="high", lows="low", closes="close")
+    def reaches(level: str) -> str:
+        return f"IF(({level}) IS NULL, NULL, {first_reach('favourable', level, 'direction')})"
+
     stopped_at_once = f"rules.limit_entry AND direction * ({at(toward('-direction'), 1)} - stop) <= 0"
     held, reason = earliest(
         {
@@ -112,8 +102,8 @@ def resolve_exits(entries: DataFrame, bars: DataFrame, longest_hold: int) -> Dat
             "time": "IF(size(times) > rules.hold_bars, rules.hold_bars, NULL)",
         }
     )
-    searched = derive_once(
-        derive(paths, seq="seq + 1"),
+    return derive_once(
+        paths,
         {
             "stop": in_r("-1"),
             "target": f"coalesce(entry_price * (1 + direction * rules.target_bps / 1e4), {in_r('rules.target_r')})",
@@ -122,15 +112,19 @@ def resolve_exits(entries: DataFrame, bars: DataFrame, longest_hold: int) -> Dat
         },
         {
             "first_stop": f"IF({stopped_at_once}, 0, {first_reach('adverse', 'stop', '-direction')})",
-            "target_step": if_set("target", first_reach("favourable", "target", "direction")),
-            "partial_step": gain_of("rules.partial_r"),
-            "breakeven_step": gain_of("rules.breakeven_r"),
-            "trailed": if_set("rules.trail_r", _trailing_stop()),
+            "target_step": reaches("target"),
+            "partial_step": reaches(in_r("rules.partial_r")),
+            "breakeven_step": reaches(in_r("rules.breakeven_r")),
+            "trailed": f"IF(rules.trail_r IS NULL, NULL, {_trailing_stop()})",
             "invalid_step": first_step(later("closes"), "direction * (x - level) < 0", until="rules.invalidation_bars"),
         },
         {"stop_at_entry": first_reach("adverse", "entry_price", "-direction", "least(partial_step, breakeven_step)")},
         {"bars_held": held, "exit_reason": f"coalesce({reason}, 'open')"},
     )
+
+
+def _with_result(trades: DataFrame) -> DataFrame:
+    """Add the ``gain`` in price and ``net_bps`` after fees, allowing for a part that was closed early."""
     stop_gain = (
         "greatest(-risk, IF(stop_at_entry = bars_held, 0, NULL),"
         " IF(trailed.step = bars_held, direction * (trailed.level - entry_price), NULL))"
@@ -140,20 +134,32 @@ def resolve_exits(entries: DataFrame, bars: DataFrame, longest_hold: int) -> Dat
         f" ELSE direction * ({at('closes', 'bars_held + 1')} - entry_price) END"
     )
     fees = (
-        "IF(rules.limit_entry, rules.maker_bps, rules.taker_bps) + taken * rules.maker_bps"
-        " + (1 - taken) * IF(exit_reason = 'target', rules.maker_bps, rules.taker_bps)"
+        "IF(rules.limit_entry, rules.maker_bps, rules.taker_bps) + closed_early * rules.maker_bps"
+        " + (1 - closed_early) * IF(exit_reason = 'target', rules.maker_bps, rules.taker_bps)"
     )
-    results = derive(
-        searched,
-        {"taken": "IF(partial_step + int(exit_reason = 'stop') <= bars_held, rules.partial_share, 0)"},
-        gain=f"taken * coalesce(rules.partial_r, 0) * risk + (1 - taken) * {last_gain}",
+    return derive(
+        trades,
+        {"closed_early": "IF(partial_step + int(exit_reason = 'stop') <= bars_held, rules.partial_share, 0)"},
+        {"gain": f"closed_early * coalesce(rules.partial_r, 0) * risk + (1 - closed_early) * {last_gain}"},
+        net_bps=f"1e4 * gain / entry_price - ({fees})",
     )
+
+
+def resolve_exits(entries: DataFrame, bars: DataFrame, longest_hold: int) -> DataFrame:
+    """Add each entry's exit and result, as if it were the only trade.
+
+    ``entries`` comes from :func:`with_risk` and has the ``seq`` of its bar. Within a bar the stop
+    comes first, then the target, invalidation and the time limit. Unfinished trades are ``open``.
+    """
+    own_columns = [name for name in entries.columns if name != "rules"]
+    if "level" not in own_columns:
+        entries = derive(entries, level="double(NULL)")
+    paths = with_paths(derive(entries, seq="seq - 1"), bars, longest_hold + 1, **PRICE_PATHS)
     return project(
-        results,
-        *own_columns, "exit_reason", "gain",
+        _with_result(_exit_steps(derive(paths, seq="seq + 1"))),
+        *own_columns, "exit_reason", "gain", "net_bps",
         exit_seq="seq + bars_held",
         exit_ts=at("times", "bars_held + 1"),
-        net_bps=f"1e4 * gain / entry_price - ({fees})",
     )
 
 

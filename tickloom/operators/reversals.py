@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.functions.numeric import beyond
-from tickloom.functions.paths import at, between, earliest, first_reach, first_step, toward
+from tickloom.functions.paths import PRICE_PATHS, at, between, earliest, first_reach, first_step, toward
 from tickloom.functions.running import last_known_before
 from tickloom.functions.windows import Formulas, lead
 from tickloom.operators.frames import derive, derive_once, project, record
 from tickloom.operators.overlap import select_non_overlapping
 from tickloom.operators.series import with_paths
 
-_PRICES = {"times": "ts", "highs": "high", "lows": "low", "closes": "close"}
 _PRICE_SLACK = 1e-9
 _FLOW_SLACK = 1e-6
 
@@ -71,7 +70,7 @@ def bubble_reclaims(bars: DataFrame, bubble: str, watch_bars: int = 8, level: st
     bubbles = project(bars.where(f"{bubble} != 0"), "symbol", "seq", "ts", "high", "low", side=bubble, level=level)
     last_tested = f"coalesce({first_step('bubbles', 'x != 0')}, {watch_bars})"
     watched = derive_once(
-        with_paths(bubbles, bars, watch_bars, **_PRICES, bubbles=bubble),
+        with_paths(bubbles, bars, watch_bars, **PRICE_PATHS, bubbles=bubble),
         {"signal": first_step("closes", "side * (level - x) > 0", until=last_tested)},
     )
     return project(watched, "symbol", "seq", "ts", "side", "level", direction="-side", **_signal("side"))
@@ -117,7 +116,9 @@ def bubble_resolutions(
             "replaced": "successor",
         }
     )
-    paths = with_paths(bubbles, bars, watch_bars + retest_bars + 1, **_PRICES, bubbles=bubble, spikes=f"{bubble}_spike")
+    paths = with_paths(
+        bubbles, bars, watch_bars + retest_bars + 1, **PRICE_PATHS, bubbles=bubble, spikes=f"{bubble}_spike"
+    )
     watched = derive_once(
         paths,
         {"extends": f"transform({between(toward('side'), 0, watch_bars)}, x -> side * (x - extreme) > 0)"},
@@ -163,6 +164,6 @@ def trapped_traders(
         (s, bar) -> IF(s.found, s, {record(step="s.step + 1", recovered=recovered, found=sprung)}),
         s -> IF(s.found, s.step, NULL))"""
     watched = derive_once(
-        with_paths(traps, bars, watch_bars, **_PRICES, deltas="delta", traps=is_trap), {"signal": signal}
+        with_paths(traps, bars, watch_bars, **PRICE_PATHS, deltas="delta", traps=is_trap), {"signal": signal}
     )
     return project(watched, "symbol", "seq", "ts AS trap_ts", "direction", "level", "oi_rose", **_signal("-direction"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions import flow
 from tickloom.functions.numeric import beyond, factor
-from tickloom.functions.paths import at, between, earliest, first_reach, first_step, path_sum, toward
+from tickloom.functions.paths import PRICE_PATHS, at, between, earliest, first_reach, first_step, path_sum, toward
 from tickloom.functions.windows import Formulas, combine
 from tickloom.operators.frames import derive, derive_once, project
 from tickloom.operators.overlap import select_non_overlapping
@@ -72,9 +72,8 @@ def follow_zones(bars: DataFrame, trigger: str, bias: str = "NULL", rules: ZoneR
             "expired": f"IF(size(times) > {life}, {life + 1}, NULL)",
         }
     )
-    paths = {"times": "ts", "highs": "high", "lows": "low", "closes": "close", "triggers": trigger}
     fates = derive_once(
-        with_paths(zone_triggers(bars, trigger, bias), bars, life + 1, **paths),
+        with_paths(zone_triggers(bars, trigger, bias), bars, life + 1, **PRICE_PATHS, triggers=trigger),
         {"next_trigger": first_step("triggers", "x", until=life)},
         {"proof": first_step("closes", proves, until=f"coalesce(next_trigger, {life})")},
         {"direction": f"coalesce(bias, 2 * int({at('closes', 'proof')} >= {above}) - 1)"},

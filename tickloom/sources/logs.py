@@ -48,15 +48,7 @@ def not_yet_logged(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame
     if not log_exists(spark, path):
         return rows
     stored = spark.read.schema(rows.select(*keys).schema).parquet(path)
-    return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
-
-
-def append_numbered(rows: DataFrame, path: str) -> None:
-    """Append rows under ``row_id`` values that are higher than all the log holds."""
-    spark = rows.sparkSession
-    stored = spark.read.schema("row_id bigint").parquet(path) if log_exists(spark, path) else None
-    highest = stored.selectExpr("coalesce(max(row_id), 0)").first()[0] if stored is not None else 0
-    append_log(derive(rows, row_id=f"{highest + 1} + monotonically_increasing_id()"), path)
+    return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
 
 
 def append_by_month(rows: DataFrame, path: str, keys: Sequence[str], ts: str = "ts") -> None:
@@ -97,6 +89,14 @@ def insert_rows(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     append_log(not_yet_logged(rows, path, keys), f"{path}/revision=0")
 
 
+def insert_numbered(rows: DataFrame, path: str) -> None:
+    """Add rows to a keyed table under ``row_id`` values that are higher than all it holds."""
+    spark, highest = rows.sparkSession, 0
+    if log_exists(spark, path):
+        highest = spark.read.schema("row_id bigint").parquet(path).selectExpr("coalesce(max(row_id), 0)").first()[0]
+    append_log(derive(rows, row_id=f"{highest + 1} + monotonically_increasing_id()"), f"{path}/revision=0")
+
+
 def update_rows(updates: DataFrame, path: str, keys: Sequence[str], on: Sequence[str] | None = None) -> DataFrame:
     """Set the columns of ``updates`` on the stored rows that match ``on``, by default the keys.
 

@@ -1 +1,6 @@
-"""Structured Streaming versions of the bar, indicator, zone and forecast jobs."""
+"""Structured Streaming versions of the bar, indicator, zone and forecast jobs.
+
+A *view* keeps result tables up to date whatever the order of arrival. Its ``absorb`` method takes one
+micro-batch and recomputes only what that can have changed. It does so with the batch operators, so a
+large catch-up batch is as parallel as a batch job.
+"""

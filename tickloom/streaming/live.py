@@ -1,7 +1,7 @@
 """Low-latency streams that keep their state in Spark's state store, bounded by a watermark.
 
 They suit dashboards and alerts on any streaming source. Rows later than ``lateness`` are ignored; where
-every row must count, use :mod:`tickloom.streaming.views`.
+every row must count, use the views beside this module.
 """
 
 from __future__ import annotations
