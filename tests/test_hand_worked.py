@@ -57,6 +57,12 @@ def test_flat_prices(spark):
     assert column(with_formulas(flat, indicators.wilder_rsi([14])), "rsi_14", "ts") == [None] * 14 + [50] * 2
 
 
+def test_formulas_that_claim_the_same_column_cannot_be_added():
+    with pytest.raises(ValueError, match="rsi_14"):
+        indicators.rsi([14]) + indicators.wilder_rsi([14])
+    assert (indicators.macd() + indicators.ema_distance([9])).carried[0].keys() == {"_ema_9", "_ema_12", "_ema_26"}
+
+
 def test_first_true_range_and_adverse_moves(spark):
     bars = bars_of(spark, (9, 11, 10), (12, 13, 12), (7, 12, 8))
     rows = rows_of(with_formulas(bars, indicators.atr([2], first_bar_range=True) + labels.adverse_moves(2)), "ts")

@@ -24,7 +24,6 @@ from tickloom.operators.forecasts import HORIZONS
 from tickloom.plans import (
     barrier_models,
     classifiers,
-    clusters,
     datasets_sql,
     experiments,
     exports,
@@ -367,17 +366,3 @@ def test_multi_horizon_regression(spark, trending):
     assert_same(result.drop("predicted_return_pct"), expected)
     near = result.where("horizon = 5").toArrow().to_pandas()
     assert ((near.predicted_return_pct - near.actual_return_pct) ** 2).mean() < 0.8 * (near.actual_return_pct**2).mean()
-
-
-def test_cluster_study_chooses_on_the_first_half(spark, built_tables):
-    groups = grouped(rows_of(clusters.cluster_entry_study(spark, built_tables, min_trades=2)), "symbol", "entry_type")
-    assert {entry_type for _, entry_type in groups} == {"retest", "reclaim"}
-    for rows in groups.values():
-        eligible = [row.fit_mean_net_ticks for row in rows if row.fit_trades >= 2]
-        assert [row.fit_mean_net_ticks for row in rows if row.chosen] == pytest.approx(sorted(eligible)[-1:])
-
-
-def test_cluster_ranking_finds_nothing_in_random_flow(spark, built_tables):
-    (row,) = rows_of(clusters.cluster_entry_ranking(spark, built_tables).where("symbol = 'FUT'"))
-    assert row.shifts == row.entries - 1 and row.gain == pytest.approx(row.top_rate - row.rest_rate)
-    assert 1 / row.entries <= row.p_value <= 1 and 0 <= row.auc <= 1

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class Running:
 
     summary: str
     """An aggregate over the rows of one block."""
-    carry: str | Callable
+    carry: str | Callable = field(compare=False)
     """What a block is handed, from ``{summary}``; or a step ``(carry, summary) -> next carry``."""
     value: str
     """The result on a row, from ``{carry}``."""

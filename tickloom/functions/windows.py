@@ -107,6 +107,9 @@ def combine(parts: Iterable[Formulas]) -> Formulas:
 
 
 def _merged(left: Sequence[Mapping], right: Sequence[Mapping]) -> list[dict]:
+    ours, theirs = ({name: formula for step in side for name, formula in step.items()} for side in (left, right))
+    if clashes := [name for name in ours if theirs.get(name, ours[name]) != ours[name]]:
+        raise ValueError(f"Two different formulas define {', '.join(clashes)}.")
     return [{**a, **b} for a, b in zip_longest(left, right, fillvalue={})]
 
 

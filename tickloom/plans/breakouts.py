@@ -26,6 +26,10 @@ STANDARD_ENTRY = BreakoutGrid(
 )
 """The textbook entry, with every way of leaving it."""
 
+_TRADE_COLUMNS = (
+    "symbol", "trade_date", "period", "direction", "entry_ts",
+    "risk_ticks", "exit_reason", "net_ticks", "tick_value", "money",
+)
 _PERIODS = {"opt": "optimization", "val": "validation", "test": "test"}
 _TIE = 1e-9
 
@@ -140,52 +144,30 @@ def breakout_sensitivity(
     ).select("parameter", "setting", "period", "results", "mean_net_r", "profitable_share", "significant_share")
 
 
-def breakout_selection(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    grid: BreakoutGrid = BreakoutGrid(),
-    rules: BreakoutRules = BreakoutRules(),
-    min_opt_trades: int = 100,
-    min_val_trades: int = 30,
-    cost_scenarios: Sequence[int] = (2, 4, 6),
-) -> DataFrame:
-    """Every configuration judged on all symbols together, with the most dependable one ``chosen``.
-
-    The score is the lower of its t-values in optimization and validation, so the test period has no
-    say. Exports ``chosen_trades`` and reports their months and their test result at higher costs.
-    """
-    kept = ["symbol", "trade_date", "period", "direction", "entry_ts", "risk_ticks", "exit_reason", "net_ticks"]
-    distinct = _trades(spark, data_dir, grid, rules)
-    distinct = distinct.select(
-        *kept, *(p for p in PARAMETERS if p in distinct.columns), "tick_value", "money", "filters"
-    )
-    trades = breakouts.per_configuration(materialize(distinct))
-
+def _ranked(trades: DataFrame, grid: BreakoutGrid, min_opt_trades: int, min_val_trades: int) -> DataFrame:
+    """One row per configuration, also without trades, with its pooled figures, score and choice."""
     money = {prefix: f"IF(period = '{period}', money, NULL)" for prefix, period in _PERIODS.items()}
     counts = {f"{prefix}_trades": f"count({amount})" for prefix, amount in money.items()}
     t_values = {f"{prefix}_t": metrics.t_value(amount) for prefix, amount in money.items()}
     pooled = summarize(trades, PARAMETERS, **counts, **t_values, test_money=f"sum({money['test']})")
-    configurations = expand_grid(spark.range(1), **asdict(grid)).drop("id")
+    configurations = expand_grid(trades.sparkSession.range(1), **asdict(grid)).drop("id")
     eligible = f"opt_trades >= {min_opt_trades} AND val_trades >= {min_val_trades} AND opt_t + val_t IS NOT NULL"
     # There is one row per configuration from here on, so the unpartitioned window is small.
-    ranked = derive(
+    return derive(
         configurations.join(pooled, list(PARAMETERS), "left").fillna(0, [*counts, "test_money"]),
         {"score": f"IF({eligible}, least(opt_t, val_t), NULL)"},
         chosen=f"coalesce(score >= max(score) OVER () - {_TIE}, false)",
     )
-    ranked = materialize(ranked)
 
-    winner = ranked.where("chosen").orderBy(*PARAMETERS).limit(1)
-    chosen = materialize(trades.join(winner, list(PARAMETERS), "left_semi"))
+
+def _report_choice(chosen: DataFrame, rules: BreakoutRules, cost_scenarios: Sequence[int], folder: str) -> None:
     at_cost = derive(
         expand_grid(chosen.where("period = 'test'"), cost_ticks=cost_scenarios),
         money=f"(net_ticks + {rules.cost_ticks} - cost_ticks) * tick_value",
     )
     figures = metrics.trade_figures("money", "direction = 1")
-    folder = output_folder(spark, out_dir, "breakout_selection")
     run_all(
-        spark,
+        chosen.sparkSession,
         lambda: write_delimited(chosen, f"{folder}/chosen_trades"),
         lambda: write_reports(
             folder,
@@ -193,4 +175,28 @@ def breakout_selection(
             monthly=summarize(derive(chosen, month="trunc(trade_date, 'month')"), ["period", "month"], **figures),
         ),
     )
+
+
+def breakout_selection(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: BreakoutGrid = BreakoutGrid(),
+    rules: BreakoutRules = BreakoutRules(),
+    min_opt_trades: int = 100,
+    min_val_trades: int = 30,
+    cost_scenarios: Sequence[int] = (2, 4, 6),
+) -> DataFrame:
+    """Every configuration judged on all symbols together, with the most dependable one ``chosen``.
+
+    The score is the lower of its t-values in optimization and validation, so the test period has no
+    say. Exports ``chosen_trades`` and reports their months and their test result at higher costs.
+    """
+    distinct = _trades(spark, data_dir, grid, rules)
+    settings = [name for name in distinct.columns if name in (*PARAMETERS, "filters")]
+    trades = breakouts.per_configuration(materialize(distinct.select(*_TRADE_COLUMNS, *settings)))
+    ranked = materialize(_ranked(trades, grid, min_opt_trades, min_val_trades))
+    first_of_equals = ranked.where("chosen").orderBy(*PARAMETERS).limit(1)
+    chosen = materialize(trades.join(first_of_equals, list(PARAMETERS), "left_semi"))
+    _report_choice(chosen, rules, cost_scenarios, output_folder(spark, out_dir, "breakout_selection"))
     return ranked

@@ -102,7 +102,11 @@ def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> Da
 
 
 def quantile_loss(spark: SparkSession, data_dir: str, direction_weight: float = 0.3) -> DataFrame:
-    """Each model's whole forecast paths scored against later closes, for both level and direction."""
+    """Each model's whole forecast paths scored against later closes, for both level and direction.
+
+    ``loss`` blends the mean pinball loss of the seven quantiles with a penalty for steps on which the
+    median path and the price move opposite ways.
+    """
     outputs = read_table(spark, data_dir, "model_outputs").select("symbol", "origin_ts", "model_name", "quantiles")
     bars, longest_path = run_all(
         spark,
@@ -122,7 +126,10 @@ def quantile_loss(spark: SparkSession, data_dir: str, direction_weight: float =
 def long_flat_returns(
     spark: SparkSession, data_dir: str, threshold_pct: float = 0.05, switch_cost: float = 0.001
 ) -> DataFrame:
-    """What holding each symbol only while its one-hour forecast points up returned, against buy and hold."""
+    """What holding each symbol only while its one-hour forecast points up returned, against buy and hold.
+
+    It buys above ``threshold_pct``, sells below its negative, and pays ``switch_cost`` for each switch.
+    """
     pairs = project(
         _pairs(spark, data_dir).where("last_price > 0"),
         "symbol", "made_at", "last_price",

@@ -47,7 +47,10 @@ def pnl_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_summary(spark: SparkSession, data_dir: str, costs_bps: Sequence[int] = (0, 1, 11)) -> DataFrame:
-    """Each account's key figures under several round-trip costs, to show how much friction it can bear."""
+    """Each account's key figures under several round-trip costs, to show how much friction it can bear.
+
+    Results are recomputed from entry and exit prices. ``t_value`` is the mean over its standard error.
+    """
     trades = ledger.net_of_costs(inputs.trades(spark, data_dir), costs_bps)
     return ledger.summarize_trades(trades, ["account_id", "cost_bps"], _ENTRY_DAY, "side = 'buy'").select(
         "account_id", "cost_bps", "trades", "days_traded", "win_share", "long_share", "mean_net", "mean_net_long",

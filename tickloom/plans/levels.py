@@ -44,7 +44,11 @@ def session_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_period_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute bar with the day's open, the last day's and week's levels and the first hour's range."""
+    """Each minute bar with the day's open, the last day's and week's levels and the first hour's range.
+
+    Previous means the symbol's last New York day or week with bars. The initial balance ``ib`` covers
+    09:30 to 10:30 and shows only afterwards; ``ib_position`` is 1 above it and -1 below.
+    """
     return levels.prior_levels(_dated_bars(spark, data_dir)).select(
         "symbol", "ts", "day_open", "prev_high", "prev_low", "prev_close", "prev_mid",
         "prev_day_vwap", "prev_week_vwap", "ib_high", "ib_low", "ib_position",
@@ -52,14 +56,21 @@ def prior_period_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anchored_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The average price paid since the running high and low of the day and of the week were set."""
+    """The average price paid since the running high and low of the day and of the week were set.
+
+    Only a strictly more extreme bar moves an anchor. Price above such an average means that those who
+    traded since the extreme are in profit if they bought.
+    """
     return levels.anchored_vwaps(_dated_bars(spark, data_dir)).select(
         "symbol", "ts", "vwap_day_high", "vwap_day_low", "vwap_week_high", "vwap_week_low"
     )
 
 
 def point_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price at which most volume traded in each hour, New York day and week."""
+    """The price at which most volume traded in each hour, New York day and week.
+
+    Volume is counted at each bar's close, in 50 bins between the period's lowest and highest close.
+    """
     controls = profiles.points_of_control(_dated_bars(spark, data_dir))
     return controls.select("symbol", "period", "period_start", "bars", "poc")
 

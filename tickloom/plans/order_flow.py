@@ -36,6 +36,7 @@ _BUBBLE = flow.delta_bubble("bubble", "delta", 4) + reversals.NEXT_BAR
 _WHALE_BUBBLE = flow.delta_bubble("whale_bubble", "vd_b10 + vd_b11", 8)
 _TRAP = _HEAVY + reversals.OPEN_INTEREST_ROSE
 
+_BAR = ["symbol", "ts"]
 _ZONE_COLUMNS = ("symbol", "zone_ts", "zone_low", "zone_high", "direction", "proof_ts", "end_ts", "status")
 _TRADE_COLUMNS = (
     "symbol",
@@ -86,7 +87,11 @@ def multi_venue_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_flow_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each retested volume zone, whether flow diverged and which way large and small traders leaned."""
+    """For each retested volume zone, whether flow diverged and which way large and small traders leaned.
+
+    ``divergence`` means that net delta since the zone's bar went against the trade. Whale and retail flow
+    cover the pullback after the proof and are positive when they go with it. The entry bar never counts.
+    """
     bars = materialize(_marked_bars(spark, data_dir, _HEAVY))
     return zones.tag_retests(_volume_zones(bars), bars).select(
         "symbol", "zone_ts", "entry_ts", "direction", "divergence",
@@ -95,33 +100,52 @@ def zone_flow_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trapped_traders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heavy one-sided bars, and the moment their aggressors are losing while the flow turns on them."""
+    """Heavy one-sided bars, and the moment their aggressors are losing while the flow turns on them.
+
+    ``direction`` is that of a trade against them, since their covering should push price on. ``stop_ref``
+    is the worst price since the trap, and ``oi_rose`` says that they opened positions rather than closed.
+    """
     traps = reversals.trapped_traders(materialize(_marked_bars(spark, data_dir, _TRAP)))
     return traps.select("symbol", "trap_ts", "direction", "signal_ts", "entry_price", "stop_ref", "oi_rose")
 
 
 def delta_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delta spikes at fresh highs and lows, confirmed as exhaustion if the next bar goes no further."""
+    """Delta spikes at fresh highs and lows, confirmed as exhaustion if the next bar goes no further.
+
+    ``strength`` is the delta over its usual size, more than 4. A confirmed bubble is faded at that next
+    close; one whose extreme was exceeded is ``void``.
+    """
     bubbles = reversals.bubble_entries(_marked_bars(spark, data_dir, _BUBBLE), "bubble")
     return bubbles.select("symbol", "ts", "side", "strength", "stop_ref", "status", "signal_ts", "entry_price")
 
 
 def bubble_reclaims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of large trades at fresh extremes, and the first close back through where they began."""
+    """Bursts of large trades at fresh extremes, and the first close back through where they began.
+
+    A burst is whale delta over 8 times its usual size. A close through its bar's open within 8 bars shows
+    that it failed, and is the signal for a trade against ``side``.
+    """
     bars = materialize(_marked_bars(spark, data_dir, _WHALE_BUBBLE))
     reclaims = reversals.bubble_reclaims(bars, "whale_bubble")
     return reclaims.select("symbol", "ts", "side", "level", "signal_ts", "entry_price", "stop_ref")
 
 
 def bubble_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each burst of large trades was absorbed, or carried price on and was then retested."""
+    """Whether each burst of large trades was absorbed, or carried price on and was then retested.
+
+    It has three bars to decide, or is ``unresolved``. A continuation that is not retested within 240 bars
+    has ``expired``, and a watch that a newer burst cuts short is ``replaced``.
+    """
     bars = materialize(_marked_bars(spark, data_dir, _WHALE_BUBBLE))
     resolved = reversals.bubble_resolutions(bars, "whale_bubble")
     return resolved.select("symbol", "ts", "side", "continued_ts", "end_ts", "status")
 
 
 def stacked_imbalances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The longest run of prices in each minute's footprint at which one side overwhelmed the other."""
+    """The longest run of prices in each minute's footprint at which one side overwhelmed the other.
+
+    A stack is at least five adjacent rows, each with three times its diagonal neighbour's volume.
+    """
     return imbalances.stacked_imbalances(venues.footprint_rows(read_table(spark, data_dir, "footprints")))
 
 
@@ -131,26 +155,30 @@ def imbalance_zone_touches(spark: SparkSession, data_dir: str) -> DataFrame:
     return imbalances.zone_touches(stacked_imbalances(spark, data_dir), bars)
 
 
-def _zone_events(bars: DataFrame, data_dir: str, rules: Mapping[str, TradeRules]) -> DataFrame:
-    """Every zone of the three retest setups; those that give an entry have the ``seq`` of its bar."""
+def _retests(followed: DataFrame) -> DataFrame:
+    return derive(
+        followed, proven="proof_ts IS NOT NULL", seq="IF(status = 'filled', end_seq, NULL)", entry_ts="end_ts"
+    )
+
 
-    def followed(found: DataFrame) -> DataFrame:
-        return derive(
-            found, proven="proof_ts IS NOT NULL", seq="IF(status = 'filled', end_seq, NULL)", entry_ts="end_ts"
-        )
+def _imbalance_retests(bars: DataFrame, data_dir: str) -> DataFrame:
+    touches = imbalances.zone_touches(stacked_imbalances(bars.sparkSession, data_dir), bars)
+    # Zones without an entry join on their own minute, so that they do not pile up under one null key.
+    located = derive(touches, ts="IF(is_entry, touch_ts, zone_ts)").join(bars.select(*_BAR, "seq"), _BAR, "left")
+    entry = {"entry_ts": "IF(is_entry, ts, NULL)", "seq": "IF(is_entry, seq, NULL)"}
+    return materialize(derive(located, entry, proven="armed_ts IS NOT NULL"))
 
-    def stacked() -> DataFrame:
-        touches = imbalances.zone_touches(stacked_imbalances(bars.sparkSession, data_dir), bars)
-        entries = derive(touches, proven="armed_ts IS NOT NULL", entry_ts="IF(is_entry, touch_ts, NULL)")
-        places = project(bars, "symbol", "ts", place="seq")
-        located = derive(entries, ts="coalesce(entry_ts, zone_ts)").join(places, ["symbol", "ts"], "left")
-        return materialize(derive(located, seq="IF(is_entry, place, NULL)"))
 
-    found = run_all(
-        bars.sparkSession, lambda: followed(_volume_zones(bars)), lambda: followed(_multi_venue_zones(bars)), stacked
+def _zone_events(bars: DataFrame, data_dir: str, rules: Mapping[str, TradeRules]) -> DataFrame:
+    """Every zone of the three retest setups; those that give an entry have the ``seq`` of its bar."""
+    volume, multi_venue, imbalance = run_all(
+        bars.sparkSession,
+        lambda: _retests(_volume_zones(bars)),
+        lambda: _retests(_multi_venue_zones(bars)),
+        lambda: _imbalance_retests(bars, data_dir),
     )
     events = project(
-        union_sources(dict(zip(ZONE_RULES, found)), "setup"),
+        union_sources({"volume": volume, "multi_venue": multi_venue, "imbalance": imbalance}, "setup"),
         "symbol", "setup", "status", "proven", "seq", "entry_ts", "direction",
         entry_price=toward("direction", "zone_high", "zone_low"),
         stop_ref=toward("-direction", "zone_high", "zone_low"),

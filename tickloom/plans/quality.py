@@ -36,7 +36,10 @@ def _venue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resample_bars(spark: SparkSession, data_dir: str, minutes: Sequence[int] = (5, 15, 30, 60)) -> DataFrame:
-    """Minute bars rolled up to longer bars and to New York days."""
+    """Minute bars rolled up to longer bars and to New York days.
+
+    One row per symbol, ``timeframe`` and bucket with bars. Buckets are aligned to the full hour.
+    """
     return resample(inputs.minute_bars(spark, data_dir), minutes, daily=True)
 
 
@@ -46,7 +49,10 @@ def daily_coverage(spark: SparkSession, data_dir: str, short_day_bars: int = 300
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics of every order-flow measure per symbol and venue, flagging mostly empty ones."""
+    """Summary statistics of every order-flow measure per symbol and venue, flagging mostly empty ones.
+
+    Everything is exact except the quartiles, which are observed values within 0.1% of their rank.
+    """
     return audits.profile_columns(_venue_rows(spark, data_dir), _SERIES, VENUE_MEASURES).drop("non_finite_count")
 
 
@@ -56,7 +62,10 @@ def zero_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def venue_series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The check after each order-flow load: copies, gaps, blank minutes, stuck columns and bad sums."""
+    """The check after each order-flow load: copies, gaps, blank minutes, stuck columns and bad sums.
+
+    One row per symbol and venue. A mismatch is a minute whose size buckets do not add up to its delta.
+    """
     return audits.audit_minutes(read_table(spark, data_dir, "venue_minutes"), _SERIES, VENUE_MEASURES, SIZE_BUCKETS)
 
 
