@@ -1,4 +1,4 @@
-"""Aggregates that judge trades, forecasts and classifiers. All of them combine across tasks."""
+"""Aggregates that assess trades, forecasts and classifiers. All of them combine across tasks."""
 
 from __future__ import annotations
 

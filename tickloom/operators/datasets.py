@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,12 @@ from tickloom.operators.series import BY_MINUTE, Series, accumulate, number_rows
 FLOAT16_EPSILON = 2**-10
 
 
+def share_of(count: str, share: float) -> str:
+    """A share of a count, rounded down, in exact whole-number arithmetic."""
+    fraction = Fraction(share).limit_denominator()
+    return f"({count} * {fraction.numerator} div {fraction.denominator})"
+
+
 @dataclass(frozen=True)
 class Folds:
     """Expanding walk-forward folds: each validates one block and trains on everything before it.
@@ -44,7 +51,7 @@ class Folds:
     @classmethod
     def from_end(cls, count: int = 5, share: float = 0.08) -> Folds:
         """Blocks of a fixed share at the end, leaving out those that would train on under half."""
-        return cls([f"(samples - {n} * floor(samples * {share}))" for n in range(count, 0, -1) if n * share <= 0.5])
+        return cls([f"(samples - {n} * {share_of('samples', share)})" for n in range(count, 0, -1) if n * share <= 0.5])
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -77,13 +84,13 @@ def horizon_samples(
 
 def split_by_share(train_share: float = 0.8, purge: int = 0, number: str = "sample_no", count: str = "samples") -> str:
     """``train`` for the first share of samples less the ``purged`` ones at its end, then ``validation``."""
-    cut = f"floor({train_share} * {count})"
+    cut = share_of(count, train_share)
     return (
         f"CASE WHEN {number} >= {cut} THEN 'validation' WHEN {number} >= {cut} - {purge} THEN 'purged' ELSE 'train' END"
     )
 
 
-def test_starts(bars: DataFrame, test_months: int = 12) -> DataFrame:
+def holdout_starts(bars: DataFrame, test_months: int = 12) -> DataFrame:
     """Per symbol, ``test_start``: how many of its bars lie before its last calendar months.
 
     As a position, the cut keeps stages in bar order even where times step back.
@@ -93,7 +100,7 @@ def test_starts(bars: DataFrame, test_months: int = 12) -> DataFrame:
 
 
 def with_stage(rows: DataFrame, starts: DataFrame, train_share: float = 0.8, purge_bars: int = 30) -> DataFrame:
-    """Add ``stage`` by ``seq``: ``test`` from :func:`test_starts` on, and a split by share before."""
+    """Add ``stage`` by ``seq``: ``test`` from :func:`holdout_starts` on, and a split by share before."""
     earlier = split_by_share(train_share, purge_bars, "seq", "test_start")
     return derive(join_lookup(rows, starts, ["symbol"]), stage=f"IF(seq >= test_start, 'test', {earlier})")
 

@@ -17,7 +17,7 @@ from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.scaling import Scaling, credibility
 from tickloom.models.trees import TreeSettings, fit_trees, tree_inputs, with_tree_prediction
 from tickloom.operators import datasets, levels
-from tickloom.operators.frames import derive, project, summarize, union_all
+from tickloom.operators.frames import derive, fan_out, project, summarize, union_all
 from tickloom.plans import inputs
 from tickloom.runtime import concurrently, materialize, output_folder, run_all
 from tickloom.sources.logs import write_reports
@@ -65,16 +65,18 @@ class _NextCloseModels:
             return fit_trees(samples, _BAR, labels[part], kind, trees)
 
         self._ridges, ensembles = run_all(spark, ridges, lambda: concurrently(spark, ensemble, wanted))
-        self._ensembles = dict(zip(wanted, ensembles))
-
-    def predict(self, rows: DataFrame, kind: str, part: int) -> DataFrame:
-        """Add ``model`` and the ``predicted`` close. A model that had nothing to learn predicts no change."""
-        rows = derive(rows, model=literal(kind), part=str(part))
-        if kind == "ridge":
-            rows = self._ridges.predict(rows, "predicted_pct")
-        else:
-            rows = with_tree_prediction(rows, self._ensembles[kind, part], "predicted_pct")
-        return derive(rows, predicted="close * (1 + coalesce(predicted_pct, 0) / 100)")
+        self._kinds, self._ensembles = kinds, dict(zip(wanted, ensembles))
+
+    def predict(self, rows: DataFrame, part: int) -> DataFrame:
+        """One row per row and ``model`` with its ``predicted`` close; no change if it had nothing to learn."""
+        rows = self._ridges.predict(derive(rows, part=str(part)), "ridge")
+        for (kind, number), model in self._ensembles.items():
+            if number == part:
+                rows = with_tree_prediction(rows, model, kind)
+        per_kind = (
+            {"model": literal(kind), "predicted": f"close * (1 + coalesce({kind}, 0) / 100)"} for kind in self._kinds
+        )
+        return fan_out(rows, ["symbol", "fold", "close", "close_in_1"], per_kind)
 
     def weights(self, kind: str, part: int) -> list[dict]:
         """Each feature's coefficient or importance."""
@@ -92,7 +94,7 @@ def _report_refit(samples: DataFrame, winners: DataFrame, trees: TreeSettings, f
     if not kinds:
         return
     models = _NextCloseModels(samples, kinds, ["NOT held_out"], trees)
-    scored = union_all(models.predict(samples.where("held_out"), kind, 0) for kind in kinds)
+    scored = models.predict(samples.where("held_out"), 0)
     weights = pa.Table.from_pylist([row for kind in kinds for row in models.weights(kind, 0)])
     write_reports(
         folder,
@@ -122,12 +124,11 @@ def compare_regressors(
     )
     held_out = f"samples > {holdout_samples} AND sample_no >= samples - {holdout_samples}"
     samples = materialize(derive(samples.where(f"samples >= {min_samples}"), fold=folds.fold, held_out=held_out))
-    samples = Scaling.fit(samples.where("fold < 0 AND NOT held_out"), _PRICE_FEATURES.columns).apply(samples)
+    scaling = Scaling.fit(samples.where("fold < 0 AND NOT held_out"), _PRICE_FEATURES.columns)
+    samples = materialize(scaling.apply(samples).drop(*scaling.features))
 
     models = _NextCloseModels(samples, KINDS, [f"fold < {fold}" for fold in range(len(folds))], trees)
-    scored = union_all(
-        models.predict(samples.where(f"fold = {fold}"), kind, fold) for kind, fold in product(KINDS, range(len(folds)))
-    )
+    scored = union_all(models.predict(samples.where(f"fold = {fold}"), fold) for fold in range(len(folds)))
     results = summarize(
         summarize(scored, ["symbol", "model", "fold"], **_PRICE_ERRORS),
         ["symbol", "model"],
