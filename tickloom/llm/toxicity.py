@@ -35,7 +35,7 @@ ADDRESSING_WORDS = frozenset("you your yours yourself yourselves".split())
 LOOKALIKES = str.maketrans("013457", "oieast")
 
 CONTEXT_WORDS = 4
-QUOTED, DISTANCED, ADDRESSED = 0.3, 0.3, 1.5
+QUOTED, DISTANCED, ADDRESSED = 0.1, 0.2, 1.5
 PER_EDIT = 0.7
 # Evidence per word at which the density feature reaches one half, and words added to steady it in short texts.
 HALF_DENSITY, PADDING_WORDS = 0.01, 20
