@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock, signals
 from tickloom.functions.numeric import lookup
-from tickloom.functions.running import running_sum
+from tickloom.functions.running import running_sum, series_total
 from tickloom.functions.signals import SIGN, TradingPolicy
 from tickloom.operators.asof import asof_join, with_neighbours
 from tickloom.operators.cleaning import keep_latest
-from tickloom.operators.frames import derive, derive_once, join_lookup, project, summarize, top_k, union_all
+from tickloom.operators.frames import derive, join_lookup, project, summarize, top_k, union_all
 from tickloom.operators.ledger import gross_pnl
 from tickloom.operators.series import accumulate, by_second
 from tickloom.runtime import materialize
@@ -88,7 +89,8 @@ def find_exits(open_trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     broker's bracket must have filled, and the exit is taken from its closed orders.
 
     Any poll from a trade's deadline on closes it, so a trade meets only the polls of its holding
-    time and the first one after, joined by quarter hour.
+    time and the first one after, joined by quarter hour. Polls are first cut up by symbol, so a busy
+    account is spread over many tasks and no pair carries a poll's whole lists.
     """
 
     def bucket(ts: str) -> str:
@@ -101,17 +103,36 @@ def find_exits(open_trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     visits = bounded.selectExpr(
         *open_trades.columns, f"explode(array_union({while_held}, array({bucket('after.taken_at')}))) AS bucket"
     )
-    polls = project(
-        snapshots, "account_id", "snapshot_id", "taken_at", "positions", "closed_orders", bucket=bucket("taken_at")
-    )
-
-    is_fill = (
-        "o.symbol = symbol AND o.filled_avg_price IS NOT NULL"
-        " AND NOT o.order_id <=> trade_id AND o.filled_at > entry_ts"
-    )
-    checks = derive_once(
-        visits.join(polls, ["account_id", "bucket"]).where("taken_at > entry_ts"),
-        {"held": _first_listed("positions"), "fill": f"get(filter(closed_orders, o -> {is_fill}), 0)"},
+    visits = materialize(visits)
+    held = (
+        snapshots.select("snapshot_id", F.posexplode("positions").alias("place", "held"))
+        .groupBy("snapshot_id", F.col("held.symbol").alias("symbol"))
+        .agg(F.min_by("held", "place").alias("held"))
+    )
+    fills = (
+        snapshots.select("snapshot_id", F.posexplode("closed_orders").alias("place", "order"))
+        .where(F.col("order.filled_avg_price").isNotNull())
+        .groupBy("snapshot_id", F.col("order.symbol").alias("symbol"))
+        .agg(F.array_sort(F.collect_list(F.struct("place", "order")))["order"].alias("fills"))
+    )
+    polls = (
+        visits.select("account_id", "symbol", "bucket")
+        .distinct()
+        .join(
+            snapshots.select("account_id", "snapshot_id", "taken_at", F.expr(bucket("taken_at")).alias("bucket")),
+            ["account_id", "bucket"],
+        )
+        .join(held, ["snapshot_id", "symbol"], "left")
+        .join(fills, ["snapshot_id", "symbol"], "left")
+    )
+
+    later_fills = F.filter(
+        "fills", lambda fill: ~fill["order_id"].eqNullSafe(F.col("trade_id")) & (fill["filled_at"] > F.col("entry_ts"))
+    )
+    checks = (
+        visits.join(polls, ["account_id", "symbol", "bucket"])
+        .where(F.col("taken_at") > F.col("entry_ts"))
+        .withColumn("fill", F.get(later_fills, 0))
     )
     filled_as = lookup("fill.order_type", {"stop": "stop_loss", "limit": "take_profit"}, "bracket_filled")
     closings = project(
@@ -129,21 +150,53 @@ def find_exits(open_trades: DataFrame, snapshots: DataFrame) -> DataFrame:
 def flag_positions(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
     """Per poll and held symbol, the exit that is due, ``hold``, or ``orphan`` without an open trade.
 
-    A position belongs to the account's newest earlier trade in its symbol.
+    A position belongs to the newest trade of its account and symbol that was entered by the time of the
+    poll and had not exited yet.
+
+    Trades never meet polls pair by pair. With the polls numbered, a trade is open for a range of numbers,
+    which a few aligned spans of 1, 2, 4, ... polls cover. Each span keeps its newest trade, and a poll
+    looks up the one span of each length that it lies in.
     """
-    held = project(
-        snapshots.selectExpr("*", "explode(array_distinct(positions.symbol)) AS symbol"),
-        "snapshot_id", "account_id", "taken_at", "symbol",
-        current_price=f"{_first_listed('positions')}.current_price",
-    )
-    terms = ("trade_id", "side", "stop_price", "target_price", "max_hold_minutes", "exit_ts")
-    entries = keep_latest(
-        trades.select("account_id", "symbol", "entry_ts", *terms), ["account_id", "symbol", "entry_ts"], "trade_id"
-    )
-    owned = asof_join(held, "taken_at", entries, "entry_ts", ["account_id", "symbol"])
-    owned = derive(owned, fact="IF(fact.exit_ts < taken_at, NULL, fact)").select(*held.columns, "fact.*")
-    due = signals.exit_reason("taken_at", "current_price")
-    return project(owned, *held.columns, "trade_id", action=f"IF(trade_id IS NULL, 'orphan', coalesce({due}, 'hold'))")
+    owner = ["account_id", "symbol"]
+    held = (
+        snapshots.select("snapshot_id", "account_id", "taken_at", F.posexplode("positions").alias("place", "held"))
+        .groupBy("snapshot_id", "account_id", "taken_at", F.col("held.symbol").alias("symbol"))
+        .agg(F.min_by("held.current_price", "place").alias("current_price"))
+    )
+    trade = F.struct("entry_ts", "trade_id", "side", "stop_price", "target_price", "max_hold_minutes", "exit_ts")
+    trade_ends = trades.where(F.col("exit_ts").isNull() | (F.col("exit_ts") > F.col("entry_ts"))).select(
+        *owner, trade.alias("trade"), F.explode(F.array_compact(F.array("entry_ts", "exit_ts"))).alias("taken_at")
+    )
+    timeline = held.unionByName(trade_ends, allowMissingColumns=True)
+    timeline = timeline.withColumn("is_poll", F.col("trade").isNull().cast("int"))
+    in_time = by_second(owner, "taken_at", "is_poll", "snapshot_id")
+    timeline = materialize(accumulate(timeline, in_time, so_far=running_sum("is_poll"), polls=series_total("is_poll")))
+
+    so_far, polls, length = F.col("so_far").cast("long"), F.col("polls").cast("long"), F.col("length")
+    lengths = F.transform(F.sequence(F.lit(0), F.floor(F.log2(polls + 1))), lambda power: F.pow(2, power).cast("long"))
+    first_span = F.ceil(F.col("begin") / length)
+    last_span = F.floor(F.when(F.col("trade.exit_ts").isNull(), polls).otherwise(F.col("end")) / length) - 1
+    newest_per_span = (
+        timeline.where(F.col("is_poll") == 0)
+        .groupBy(*owner, "trade", "polls")
+        .agg(F.min(so_far).alias("begin"), F.max(so_far).alias("end"))
+        .withColumn("length", F.explode(lengths))
+        .where(first_span <= last_span)
+        .withColumn("span", F.explode(F.array(first_span, last_span)))
+        .groupBy(*owner, "length", "span")
+        .agg(F.max("trade").alias("trade"))
+    )
+    due = F.coalesce(F.expr(signals.exit_reason("taken_at", "current_price")), F.lit("hold"))
+    return (
+        timeline.where(F.col("is_poll") == 1)
+        .select(*held.columns, "so_far", F.explode(lengths).alias("length"))
+        .withColumn("span", F.floor((so_far - 1) / length))
+        .join(newest_per_span, [*owner, "length", "span"], "left")
+        .groupBy(*held.columns)
+        .agg(F.max("trade").alias("trade"))
+        .select(*held.columns, "trade.*")
+        .select(*held.columns, "trade_id", F.when(F.col("trade_id").isNull(), "orphan").otherwise(due).alias("action"))
+    )
 
 
 def account_states(snapshots: DataFrame, trades: DataFrame, recent: int = 30) -> DataFrame:

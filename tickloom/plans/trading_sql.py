@@ -94,9 +94,9 @@ WITH {TRADES}, holdings AS (
     FROM (SELECT *, unnest(positions) AS held, generate_subscripts(positions, 1) AS place FROM broker_snapshots)
     QUALIFY place = min(place) OVER (PARTITION BY snapshot_id, held.symbol))
 SELECT snapshot_id, h.account_id, taken_at, held.symbol AS symbol, held.current_price,
-       if(exit_ts < taken_at, NULL, t.trade_id) AS trade_id,
-       if(t.trade_id IS NULL OR exit_ts < taken_at, 'orphan', coalesce({_EXIT_DUE}, 'hold')) AS action
-FROM holdings h LEFT JOIN trades t ON t.account_id = h.account_id AND t.symbol = held.symbol AND entry_ts <= taken_at
+       t.trade_id, if(t.trade_id IS NULL, 'orphan', coalesce({_EXIT_DUE}, 'hold')) AS action
+FROM holdings h LEFT JOIN trades t ON t.account_id = h.account_id AND t.symbol = held.symbol
+    AND entry_ts <= taken_at AND (exit_ts IS NULL OR exit_ts > taken_at)
 QUALIFY row_number() OVER (PARTITION BY snapshot_id, held.symbol ORDER BY entry_ts DESC, t.trade_id DESC) = 1"""
 
 ACCOUNT_STATUS = f"""
