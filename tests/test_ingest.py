@@ -185,6 +185,24 @@ CLEAN_BARS = f"""WITH {MINUTE_BARS}
     FROM bars JOIN (SELECT symbol, ts, count(*) AS deliveries FROM minute_bars GROUP BY ALL) USING (symbol, ts)"""
 
 
+def test_a_page_with_anything_after_it_is_not_json(spark):
+    endings = ["", " \r\n", "}", "<html>x{}", "{}", ',{"end_mark": 1}', "]", ',{"end_mark": 1}]']
+    for kind, page, parse in (
+        ("epoch_json", history_page((0, {"c": 1.0})), landed.history_pages),
+        ("text_json", live_page(("2025-06-02 10:00:00", {})), landed.live_pages),
+    ):
+        rows = [(number, kind, page + ending) for number, ending in enumerate(endings)]
+        pages = parse(spark.createDataFrame(rows, "file_id long, kind string, body string"))
+        assert column(pages.where("usable"), "file_id") == [0, 1]
+
+
+def test_clean_bars_from_a_growing_table_and_overlapping_batches(spark, built_tables, tmp_path):
+    rows = duck(built_tables, "FROM minute_bars ORDER BY row_id").to_pylist()
+    for folder, added in (("growing", rows[:-200]), ("growing", rows[-200:-50]), ("other", rows[-400:])):
+        merged = ingest.clean_minute_bars(spark, write_tables(tmp_path / folder, minute_bars=added), tmp_path / "out")
+    assert_same(merged, duck(built_tables, CLEAN_BARS))
+
+
 def test_clean_bars(spark, shared_tables, tmp_path):
     expected = duck(shared_tables, CLEAN_BARS)
     assert_same(ingest.clean_minute_bars(spark, shared_tables, tmp_path), expected)

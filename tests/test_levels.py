@@ -7,7 +7,7 @@ import math
 from tests import plain
 from tests.support import assert_same, grouped, new_york, records
 from tickloom.plans import levels, levels_sql
-from tickloom.sources.logs import read_log
+from tickloom.sources.logs import read_latest
 
 
 def value_area(bars):
@@ -53,7 +53,7 @@ def test_value_areas(spark, tables, tmp_path):
                     areas.append(before | {"symbol": symbol, "period": period, "period_start": start})
         shown += per_bar.values()
     assert_same(levels.value_areas(spark, tables, tmp_path), areas)
-    stored = read_log(spark, f"{tmp_path}/prior_value_areas")
+    stored = read_latest(spark, f"{tmp_path}/prior_value_areas")
     assert_same(stored.select("symbol", "ts", stored.colRegex("`dist_.*`")), shown)
 
 

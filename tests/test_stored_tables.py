@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from tests.support import assert_same, column, duck, rows_of
-from tickloom.plans import forecast_log, quality, trading, trading_sql
+import random
+
+from tests import market
+from tests.support import MINUTE, assert_same, column, duck, rows_of, utc, write_tables
+from tickloom.plans import forecast_log, levels, quality, trading, trading_sql
 from tickloom.sources import logs
 from tickloom.sources.tables import VENUE_MEASURES, read_table
 
@@ -75,9 +78,33 @@ def test_orders_and_exits_share_one_ledger(spark, shared_tables, tmp_path):
 
 def test_repairing_a_repaired_table_changes_nothing(spark, shared_tables, tmp_path):
     repaired = quality.repair_venue_minutes(spark, shared_tables, tmp_path)
-    stored = logs.read_log(spark, f"{tmp_path}/venue_minutes")
+    stored = logs.read_latest(spark, f"{tmp_path}/venue_minutes")
     assert stored.columns == ["symbol", "venue", "ts", *VENUE_MEASURES, "date"]
     stored.write.parquet(f"{tmp_path}/again/venue_minutes.parquet")
     assert_same(
         quality.repair_venue_minutes(spark, f"{tmp_path}/again", tmp_path).drop("repaired"), repaired.drop("repaired")
     )
+
+
+def test_changed_rules_reach_the_stored_table(spark, shared_tables, tmp_path):
+    quality.repair_venue_minutes(spark, shared_tables, tmp_path, rules=[], clock_offset_minutes=7)
+    repaired = quality.repair_venue_minutes(spark, shared_tables, tmp_path).drop("repaired")
+    (tmp_path / "venue_minutes/run=9999-unfinished").mkdir()
+    assert_same(logs.read_latest(spark, f"{tmp_path}/venue_minutes").select(*repaired.columns), repaired)
+
+
+def test_a_corrected_bar_reaches_the_stored_tables(spark, tmp_path):
+    times = [utc("2025-01-06 00:00") + 10 * k * MINUTE for k in range(300)]
+    bars = market.walk(random.Random(1), "INDEX", times)
+    *first, corrected = market.deliveries([*bars, bars[70] | {"high": 230.0, "close": 230.0, "volume": 1e6}])
+    made = [{"row_id": k, "symbol": "INDEX", "made_at": times[k]} for k in (65, 80)]
+    out, versions = f"{tmp_path}/out", []
+    for delivered in (first, [corrected]):
+        tables = write_tables(tmp_path / "tables", minute_bars=delivered, forecast_log=made, landed_files=[])
+        levels.value_areas(spark, tables, out)
+        versions.append(rows_of(forecast_log.volatility_context(spark, tables, out), "made_at"))
+    levels.value_areas(spark, tables, tmp_path / "fresh")
+
+    assert_same(*(logs.read_latest(spark, f"{tmp_path}/{name}/prior_value_areas") for name in ("out", "fresh")))
+    assert [before == after for before, after in zip(*versions)] == [True, False]
+    assert_same(logs.read_current(spark, f"{out}/volatility_context", ["symbol", "made_at"]), map(vars, versions[1]))

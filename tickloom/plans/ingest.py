@@ -105,27 +105,23 @@ def ingest_session_csv(spark: SparkSession, data_dir: str, lookback_days: float
     return cleaning.filter_lookback(regular, lookback_days)
 
 
-def clean_minute_bars(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: str | None = None
-) -> DataFrame:
+def clean_minute_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the delivered minute bars into the table ``bars`` and return one numbered version of each.
 
     The latest valid delivery wins, so a broken correction never displaces a good bar. Run it again
-    with the same ``out_dir`` for each later delivery; a ``batch`` is by default named after its
-    rows. Reports how many ``deliveries`` were invalid or superseded.
+    with the same ``out_dir`` for each later delivery; rows that were loaded before are skipped.
+    Reports how many ``deliveries`` were invalid or superseded.
     """
     deliveries = read_table(spark, data_dir, "minute_bars")
     valid = f"coalesce({cleaning.POSITIVE_PRICES}, false)"
     folder = output_folder(spark, out_dir, "clean_minute_bars")
-    if batch is None:
-        batch = deliveries.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(row_id, symbol, ts))))").first()[0]
     per_minute = summarize(deliveries, ["symbol", "ts"], rows="count(*)", valid=f"count_if({valid})")
     counts = summarize(
         per_minute, ["symbol"], rows="sum(rows)", invalid="sum(rows - valid)", superseded="sum(greatest(valid - 1, 0))"
     )
     run_all(
         spark,
-        lambda: bar_store.merge_deliveries(deliveries, f"{folder}/bars", batch),
+        lambda: bar_store.merge_deliveries(deliveries, f"{folder}/bars"),
         lambda: write_reports(folder, deliveries=counts),
     )
     return number_rows(bar_store.read_bars(spark, f"{folder}/bars")).select(

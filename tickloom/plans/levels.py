@@ -10,7 +10,7 @@ from tickloom.operators.series import BY_BAR_NO, with_formulas
 from tickloom.operators.untapped import nearest_untapped
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder
-from tickloom.sources.logs import append_new
+from tickloom.sources.logs import run_stamp
 
 
 def _dated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +78,13 @@ def point_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_areas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The price band that held 70% of each day's and week's volume.
 
-    Also writes ``prior_value_areas``: every bar with the previous day's and week's band and its
-    distances to it. A bar never sees its own period, whose band is not known yet.
+    Also writes a new version of ``prior_value_areas``: every bar with the previous day's and week's band
+    and its distances to it. A bar never sees its own period, whose band is not known yet.
     """
     bars = materialize(_dated_bars(spark, data_dir).drop("open", "vwap", "minute"))
     areas = materialize(profiles.value_areas(bars))
     features = profiles.with_prior_value_areas(bars.drop("high", "low", "volume"), areas)
-    append_new(features, f"{output_folder(spark, out_dir, 'value_areas')}/prior_value_areas", ["symbol", "ts"])
+    features.write.parquet(f"{output_folder(spark, out_dir, 'value_areas')}/prior_value_areas/run={run_stamp()}")
     return areas
 
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.functions.running import previous
 from tickloom.operators import audits, cleaning
 from tickloom.operators.cleaning import ZeroRule
-from tickloom.operators.frames import derive, fan_out, project, summarize
+from tickloom.operators.frames import fan_out, project
 from tickloom.operators.resampling import resample
 from tickloom.operators.series import BY_MINUTE, accumulate
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder
-from tickloom.sources.logs import append_new
+from tickloom.sources.logs import run_stamp
 from tickloom.sources.tables import SIZE_BUCKETS, VENUE_MEASURES, read_table
 
 _SERIES = ["symbol", "venue"]
@@ -78,15 +79,17 @@ def repair_venue_minutes(
 ) -> DataFrame:
     """The order-flow table without copies and with false zeros as nulls, so models do not learn from them.
 
-    Writes all columns to ``venue_minutes``, divided by UTC date, and returns those that the rules cover.
+    Writes all columns as a new version of ``venue_minutes``, divided by UTC date, for ``logs.read_latest``.
+    Returns the columns that the rules cover.
     """
     key = [*_SERIES, "ts"]
     repaired = cleaning.repair_series(_venue_rows(spark, data_dir), rules, clock_offset_minutes)
-    path = f"{output_folder(spark, out_dir, 'repair_venue_minutes')}/venue_minutes"
-    append_new(derive(repaired.drop("repaired"), date=clock.utc_date("ts")), path, key, ["date"])
+    path = f"{output_folder(spark, out_dir, 'repair_venue_minutes')}/venue_minutes/run={run_stamp()}"
+    by_date = repaired.drop("repaired").withColumn("date", F.expr(clock.utc_date("ts")))
+    by_date.hint("rebalance", "date").write.partitionBy("date").parquet(path)
 
     written = spark.read.schema(repaired.select(*key).schema).parquet(path)
-    if not summarize(written, key, copies="count(*)").where("copies > 1").isEmpty():
+    if not written.groupBy(*key).count().where(F.col("count") > 1).isEmpty():
         raise RuntimeError(f"{path} has more than one row for some minute and venue.")
     return repaired.select(*key, *dict.fromkeys(name for rule in rules for name in rule.columns), "repaired")
 

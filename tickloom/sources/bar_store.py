@@ -3,43 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.operators.cleaning import POSITIVE_PRICES, PRICES
-from tickloom.operators.frames import derive, summarize
-from tickloom.sources.logs import append_new, scan_log
+from tickloom.sources.logs import log_exists, scan_log
 
-_KEY = ["symbol", "ts"]
+_DELIVERY = ["symbol", "ts", "row_id"]
 _VALUES = (*PRICES, "volume", "vwap")
-_SCHEMA = (
-    "symbol string, ts timestamp, row_id bigint, "
-    + "".join(f"{name} double, " for name in _VALUES)
-    + "deliveries bigint, batch string, month date"
-)
+_SCHEMA = f"symbol string, ts timestamp, row_id bigint, {', '.join(f'{name} double' for name in _VALUES)}, month date"
 
 
-def _best_delivery(rows: DataFrame) -> DataFrame:
-    """Per minute, the values under the highest ``row_id`` and the total of ``deliveries``."""
-    values = {name: f"max_by({name}, row_id)" for name in _VALUES}
-    return summarize(rows, _KEY, row_id="max(row_id)", **values, deliveries="sum(deliveries)")
+def merge_deliveries(deliveries: DataFrame, path: str) -> None:
+    """Add the raw rows whose ``row_id`` the table lacks, so that batches may repeat or overlap.
 
-
-def merge_deliveries(deliveries: DataFrame, path: str, batch: str) -> None:
-    """Add a named batch of raw rows. Loading the same batch again changes nothing.
-
-    Each batch stores its own best version of a minute. Since taking the best is associative, reading
-    combines batches and nothing that is already stored has to be rewritten.
+    Only the months that the batch touches are read back, and nothing that is stored has to be rewritten.
     """
-    counted = derive(
-        deliveries, row_id=f"IF({POSITIVE_PRICES}, row_id, NULL)", volume="coalesce(volume, 0)", deliveries="1L"
-    )
-    by_month = derive(_best_delivery(counted), month=clock.utc_month("ts"))
-    append_new(by_month, f"{path}/batch={batch}", _KEY, ["month"])
+    spark = deliveries.sparkSession
+    new = deliveries.select(*_DELIVERY, *_VALUES, F.expr(clock.utc_month("ts")).alias("month"))
+    if log_exists(spark, path):
+        months = new.agg(F.collect_set("month")).first()[0]
+        stored = spark.read.schema(_SCHEMA).parquet(path).where(F.col("month").isin(months))
+        new = new.join(stored, _DELIVERY, "left_anti")
+    by_month = new.hint("rebalance", "month").sortWithinPartitions("month", "symbol", "ts")
+    by_month.write.mode("append").partitionBy("month").parquet(path)
 
 
 def read_bars(
     spark: SparkSession, path: str, symbol: str | None = None, start: str | None = None, end: str | None = None
 ) -> DataFrame:
-    """The valid version of each stored bar, optionally for one symbol and inclusive UTC dates."""
-    stored = scan_log(spark.read.schema(_SCHEMA).parquet(path), "ts", symbol, start, end)
-    return _best_delivery(stored).where("row_id IS NOT NULL")
+    """The latest valid delivery of each stored bar, optionally for one symbol and inclusive UTC dates."""
+    valid_id = F.when(F.expr(POSITIVE_PRICES), F.col("row_id"))
+    return (
+        scan_log(spark.read.schema(_SCHEMA).parquet(path), "ts", symbol, start, end)
+        .fillna(0.0, ["volume"])
+        .groupBy("symbol", "ts")
+        .agg(
+            F.max(valid_id).alias("row_id"),
+            *(F.max_by(name, valid_id).alias(name) for name in _VALUES),
+            F.count("*").alias("deliveries"),
+        )
+        .dropna(subset=["row_id"])
+    )

@@ -19,6 +19,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has finished writing a folder."""
+    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(marker)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. An existing file is an error, never replaced."""
     file_system, location = _resolve(spark, path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock, text
 from tickloom.functions.numeric import finite, literal
@@ -66,10 +67,18 @@ def read_landed_folder(spark: SparkSession, path: str, kind: str, symbol_pattern
 
 
 def _json_pages(files: DataFrame, kind: str, schema: str) -> DataFrame:
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    closed = "endswith(rtrim(' \\t\\r\\n', body), '}')"
-    parsed = {"page": f"from_json(IF({closed}, body, NULL), {literal(schema)}, {strict})"}
-    return derive_once(files.where(f"kind = {literal(kind)}"), parsed).drop("body", "kind")
+    """The files of a kind with their body parsed as ``page``, which is null unless all of it is one JSON object.
+
+    The parser stops after the first value. So the body is also parsed in a list, followed by a mark that it cannot
+    hold itself; the mark comes second only if nothing else follows that value.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    mark = F.xxhash64("body")
+    marked = F.concat(F.lit("["), "body", F.lit(',{"end_mark":'), mark, F.lit("}]"))
+    values = F.from_json(marked, "array<struct<end_mark: bigint>>", strict)
+    page = F.from_json(F.when(F.get(values, 1)["end_mark"] == mark, F.col("body")), schema, strict)
+    # As the output of a generator, the page is parsed once however many filters refer to it.
+    return files.where(F.col("kind") == kind).withColumn("page", F.explode(F.array(page))).drop("body", "kind")
 
 
 def _latest_bars(bars: DataFrame) -> DataFrame:

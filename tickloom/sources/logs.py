@@ -17,7 +17,7 @@ from tickloom.functions.numeric import literal
 from tickloom.operators.cleaning import keep_latest
 from tickloom.operators.frames import derive, project
 from tickloom.runtime import concurrently, materialize
-from tickloom.sources.files import list_names
+from tickloom.sources.files import is_complete, list_names
 
 
 def log_exists(spark: SparkSession, path: str) -> bool:
@@ -124,6 +124,14 @@ def run_stamp() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table that each run writes anew, as ``<path>/run=<stamp>``."""
+    for name in reversed(list_names(spark, path)):
+        if is_complete(spark, f"{path}/{name}"):
+            return spark.read.parquet(f"{path}/{name}")
+    raise FileNotFoundError(f"No run has finished writing {path}.")
+
+
 def write_reports(folder: str, /, **reports: DataFrame) -> None:
     """Append each report to ``<folder>/reports/<name>``, stamped with this ``run``."""
     spark, run = next(iter(reports.values())).sparkSession, literal(run_stamp())
