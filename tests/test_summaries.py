@@ -12,6 +12,7 @@ import pytest
 
 from tests import plain
 from tests.support import MINUTE, assert_same, duck, grouped, records, rows_of, utc, write_tables
+from tickloom.operators.evaluation import fold_verdicts
 from tickloom.plans import datasets, features_sql, forecast_reports, quality
 
 
@@ -65,11 +66,8 @@ def test_confidence_thresholds(spark, tmp_path):
 def test_future_calendar(spark, built_tables):
     expected = []
     for symbol, bars in plain.minute_bars(built_tables).items():
-        if len(bars) > 1:
-            spacing = statistics.median(after.ts - before.ts for before, after in pairwise(bars))
-            expected += [
-                {"symbol": symbol, "ts": bars[-1].ts + k * spacing, "close": bars[-1].close} for k in range(1, 61)
-            ]
+        spacing = statistics.median([after.ts - before.ts for before, after in pairwise(bars)] or [MINUTE])
+        expected += [{"symbol": symbol, "ts": bars[-1].ts + k * spacing, "close": bars[-1].close} for k in range(1, 61)]
     assert_same(datasets.future_calendar(spark, built_tables).dropna().select("symbol", "ts", "close"), expected)
 
 
@@ -80,3 +78,12 @@ def test_delta_feature_correlations(spark, built_tables):
         pairs = combinations(matrix.columns, 2)
         expected += [{"symbol": symbol, "feature": a, "other": b, "n": len(rows), "r": matrix[a][b]} for a, b in pairs]
     assert_same(datasets.delta_feature_correlations(spark, built_tables), expected)
+
+
+def test_a_fold_that_could_not_be_judged_fails_the_verdict(spark):
+    rows = [("whole", 0, 0.1, 1.0), ("whole", 0, 0.2, 1.0), ("partial", 0, 0.1, 1.0), ("partial", 0, None, None)]
+    results = spark.createDataFrame(rows, "name string, trial int, edge double, ev double")
+    assert {row.name: row.passed for row in rows_of(fold_verdicts(results, ["name"]))} == {
+        "whole": True,
+        "partial": False,
+    }

@@ -177,10 +177,12 @@ def steps_ahead(ts: str, steps: str) -> str:
 
 
 def pad_future(bars: DataFrame, count: int) -> DataFrame:
-    """Append flat bars marked ``is_future``, so that calendar features exist for the forecast period."""
-    newest = summarize(
-        bars, ["symbol"], last_ts="max(ts)", last_close="max_by(close, ts)"
-    ).join(median_spacing(bars), "symbol")
+    """Append flat bars marked ``is_future``, so that calendar features exist for the forecast period.
+
+    They follow at a symbol's median spacing, or a minute apart if it has only one bar.
+    """
+    newest = summarize(bars, ["symbol"], last_ts="max(ts)", last_close="max_by(close, ts)")
+    newest = newest.join(median_spacing(bars), "symbol", "left").fillna(60.0, ["spacing"])
     future = project(
         newest.selectExpr("*", f"explode(sequence(1, {count})) AS step"),
         "symbol",
