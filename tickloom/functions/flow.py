@@ -1,6 +1,7 @@
 """Order-flow measures: who was aggressive, at what size, and how the market was positioned.
 
-The venue measures may have holes, so a window that holds a null is null.
+The venue measures may have holes, so a window that holds a null is null. Where a function takes ``epsilon``,
+that is added to divisors; with 0, a ratio to nothing is null instead of enormous, which is what models need.
 """
 
 from __future__ import annotations
@@ -35,10 +36,10 @@ def delta_measures(periods: Sequence[int] = (5, 15, 60), lags: Sequence[int] = (
     return Formulas([per_bar, sums, ratios], max(periods)) + lagged("delta", lags) + lagged("session_delta", [15])
 
 
-def size_cohorts(cohorts: Mapping[str, Sequence[int]] = SIZE_COHORTS) -> Formulas:
+def size_cohorts(cohorts: Mapping[str, Sequence[int]] = SIZE_COHORTS, epsilon: float = EPSILON) -> Formulas:
     """Each cohort's delta as a share of volume, and the largest cohort's less the smallest's."""
     shares = {
-        f"{name}_ratio": f"{total(f'vd_b{bucket}' for bucket in buckets)} / (volume + {EPSILON})"
+        f"{name}_ratio": f"try_divide({total(f'vd_b{bucket}' for bucket in buckets)}, volume + {epsilon})"
         for name, buckets in cohorts.items()
     }
     smallest, *_, largest = cohorts
@@ -54,20 +55,20 @@ def _against_mean(name: str) -> str:
     return f"_{name} / (_{name}_mean + {EPSILON})"
 
 
-def trade_size(bars: int = 60) -> Formulas:
+def trade_size(bars: int = 60, epsilon: float = EPSILON) -> Formulas:
     """Delta as a share of volume, and the mean trade size against its recent mean."""
-    return _with_mean("size", f"volume / (trade_count + {EPSILON})", bars).then(
-        {"delta_ratio": f"delta / (volume + {EPSILON})", "trade_size_ratio": _against_mean("size")}
+    return _with_mean("size", f"try_divide(volume, trade_count + {epsilon})", bars).then(
+        {"delta_ratio": f"try_divide(delta, volume + {epsilon})", "trade_size_ratio": _against_mean("size")}
     )
 
 
-def liquidations(bars: int = 240) -> Formulas:
+def liquidations(bars: int = 240, epsilon: float = EPSILON) -> Formulas:
     """Forced closes: their size against the recent mean and against volume, and their net side."""
     return _with_mean("liquidated", "liq_total", bars).then(
         {
             "liq_intensity": _against_mean("liquidated"),
-            "liq_imbalance": f"net_liq / (liq_total + {EPSILON})",
-            "liq_vs_volume": f"liq_total / (volume + {EPSILON})",
+            "liq_imbalance": f"try_divide(net_liq, liq_total + {epsilon})",
+            "liq_vs_volume": f"try_divide(liq_total, volume + {epsilon})",
         }
     )
 
@@ -118,30 +119,35 @@ def heavy_volume(bars: int = 60, multiple: float = 4.0) -> Formulas:
     )
 
 
-def delta_spike(name: str, delta: str, multiple: float, span: int = 60) -> Formulas:
+def delta_spike(name: str, delta: str, multiple: float, span: int = 60, resumed_from: str | None = None) -> Formulas:
     """The sign of a delta that exceeds a multiple of its usual size, else 0, with ``<name>_strength``.
 
     The usual size is the exponential average of the absolute delta before the bar. It starts at 0,
-    so the first ``span`` bars are skipped.
+    so the first ``span`` bars are skipped. To continue a series, ``resumed_from`` names a column that
+    holds the stored ``<name>_average`` on the first row and null on all others.
     """
-    usual = f"_{name}_usual"
+    usual, size = f"_{name}_usual", f"abs({delta})"
+    if resumed_from:
+        size = f"coalesce({resumed_from} / {literal(span_alpha(span))}, {size})"
     spiking = f"seq >= {span} AND {usual} > 0 AND abs({delta}) > {literal(float(multiple))} * {usual}"
     return Formulas(
         [
-            {usual: lag(f"_{name}_average")},
+            {usual: lag(f"{name}_average")},
             {name: f"IF({spiking}, int(sign({delta})), 0)", f"{name}_strength": f"try_divide(abs({delta}), {usual})"},
         ],
         lookback=1,
-        carried=[{f"_{name}_average": smoothed(f"abs({delta})", span_alpha(span), from_zero=True)}],
+        carried=[{f"{name}_average": smoothed(size, span_alpha(span), from_zero=True)}],
     )
 
 
-def delta_bubble(name: str, delta: str, multiple: float, span: int = 60, swing_bars: int = 20) -> Formulas:
+def delta_bubble(
+    name: str, delta: str, multiple: float, span: int = 60, swing_bars: int = 20, resumed_from: str | None = None
+) -> Formulas:
     """The sign of a :func:`delta_spike` that sets the high or low of the recent swing, else 0.
 
     The spike itself is in ``<name>_spike``.
     """
     spike = f"{name}_spike"
     swing = {"_swing_high": Rolling("max", "high", swing_bars), "_swing_low": Rolling("min", "low", swing_bars)}
-    marks = delta_spike(spike, delta, multiple, span) + Formulas([{}, swing], swing_bars)
+    marks = delta_spike(spike, delta, multiple, span, resumed_from) + Formulas([{}, swing], swing_bars)
     return marks.then({name: f"IF(IF({spike} > 0, high >= _swing_high, low <= _swing_low), {spike}, 0)"})

@@ -39,18 +39,22 @@ def with_day_pnl(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
     return totals.where("is_poll").select(*snapshots.columns, "day_pnl")
 
 
-def decide(snapshots: DataFrame, forecast_log: DataFrame, trades: DataFrame, policy: TradingPolicy) -> DataFrame:
-    """Per poll and quoted symbol, ``buy``, ``sell`` or the first reason not to, with the forecast used."""
+def quoted_symbols(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
+    """Per poll and quoted symbol, the live price and all that a decision needs to know about the account."""
     polls = with_day_pnl(snapshots.drop("closed_orders"), trades)
     quoted = derive(
         polls.selectExpr("*", "explode(array_distinct(quotes.symbol)) AS symbol"), quote=_first_listed("quotes")
     )
-    quoted = project(
+    return project(
         quoted,
         "snapshot_id", "account_id", "taken_at", "symbol", "portfolio_value", "buying_power", "day_pnl",
         live_price="CASE WHEN quote.ap > 0 THEN quote.ap WHEN quote.bp > 0 THEN quote.bp END",
         holding="array_contains(positions.symbol, symbol)",
     )
+
+
+def decide(quoted: DataFrame, forecast_log: DataFrame, policy: TradingPolicy) -> DataFrame:
+    """For each of :func:`quoted_symbols`, ``buy``, ``sell`` or the first reason not to, with the forecast used."""
     usable = keep_latest(forecast_log.where("confidence_60m IS NOT NULL"), ["symbol", "made_at"], "row_id")
     informed = asof_join(quoted, "taken_at", usable, "made_at", max_age_minutes=policy.max_forecast_age_minutes)
     decision = f"""CASE
@@ -72,11 +76,13 @@ def decide(snapshots: DataFrame, forecast_log: DataFrame, trades: DataFrame, pol
 
 
 def brackets(decisions: DataFrame) -> DataFrame:
-    """The accepted :func:`decide` rows as orders: the forecast's far band is the stop, its median the target."""
+    """Add the order of each accepted decision: the forecast's far band is the stop, its median the target."""
     far_band = f"IF(side = 'buy', {signals.for_hold('q10_{}m')}, {signals.for_hold('q90_{}m')})"
+    hold = F.expr(signals.HOLD_MINUTES)
+    terms = {"side": F.col("decision"), "entry_price": F.col("live_price"), "max_hold_minutes": hold}
+    is_order = F.col("decision").isin("buy", "sell")
     return derive(
-        decisions.where("decision IN ('buy', 'sell')"),
-        {"side": "decision", "entry_price": "live_price", "max_hold_minutes": signals.HOLD_MINUTES},
+        decisions.withColumns({name: F.when(is_order, term) for name, term in terms.items()}),
         stop_price=signals.bracket_level(far_band, f"-{SIGN}", 0.005, 0.002),
         target_price=signals.bracket_level(signals.for_hold("pred_{}m"), SIGN, 0.005, 0.003),
     )

@@ -30,7 +30,8 @@ def _stored_ledger(spark: SparkSession, data_dir: str, folder: str) -> str:
 def _decisions(spark: SparkSession, data_dir: str, policy: TradingPolicy) -> DataFrame:
     used = [f"{name}_{h}m" for name in ("pred", "q10", "q90", "confidence") for h in (15, 60)]
     log = read_table(spark, data_dir, "forecast_log").select("row_id", "symbol", "made_at", "last_price", *used)
-    return broker.decide(read_table(spark, data_dir, "broker_snapshots"), log, inputs.trades(spark, data_dir), policy)
+    quoted = broker.quoted_symbols(read_table(spark, data_dir, "broker_snapshots"), inputs.trades(spark, data_dir))
+    return broker.decide(quoted, log, policy)
 
 
 def trade_signals(
@@ -71,7 +72,7 @@ def bracket_orders(
     """
     orders, ledger = run_all(
         spark,
-        lambda: materialize(broker.brackets(_decisions(spark, data_dir, policy))),
+        lambda: materialize(broker.brackets(_decisions(spark, data_dir, policy)).dropna(subset=["side"])),
         lambda: _stored_ledger(spark, data_dir, output_folder(spark, out_dir, "bracket_orders")),
     )
     entries = derive(

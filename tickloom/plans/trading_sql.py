@@ -65,6 +65,12 @@ SELECT snapshot_id, symbol, account_id, decision AS side, trade_type, qty, live_
        if(quick, 15, 60) AS max_hold_minutes
 FROM orders"""
 
+DECISIONS_WITH_ORDERS = f"""
+SELECT snapshot_id, symbol, s.account_id, forecast_row_id, decision, d.trade_type, d.qty,
+       entry_price, stop_price, target_price, max_hold_minutes
+FROM ({TRADE_DECISIONS}) d LEFT JOIN ({BRACKET_ORDERS}) USING (snapshot_id, symbol)
+JOIN broker_snapshots s USING (snapshot_id)"""
+
 _EXIT_DUE = f"""CASE
     WHEN strftime(timezone({NEW_YORK}, taken_at), '%H:%M') BETWEEN '15:50' AND '15:59' THEN 'eod_close'
     WHEN taken_at >= entry_ts + to_minutes(coalesce(max_hold_minutes, 60)) THEN 'timeout'

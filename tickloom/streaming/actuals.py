@@ -1,17 +1,23 @@
-"""Scoring forecasts against a stream of bars as soon as their longest horizon has passed."""
+"""Matching a stream of forecasts with later bars to score them, and with broker polls to trade them."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock
+from tickloom.functions.signals import TradingPolicy
+from tickloom.operators import broker
 from tickloom.operators.cleaning import keep_latest
 from tickloom.operators.forecasts import match_actuals
 from tickloom.operators.frames import derive, join_lookup, project, summarize
 from tickloom.runtime import materialize, run_all
 from tickloom.sources.tables import LOG_HORIZONS
 from tickloom.streaming.bars import CLOSE_VALUES
-from tickloom.streaming.tables import StreamTable, earliest_per_symbol, with_since
+from tickloom.streaming.tables import StreamTable, earliest_per_symbol, time_range, with_since
 
 _FORECAST_VALUES = "row_id bigint, base_ts timestamp, last_price double, " + ", ".join(
     f"pred_{horizon}m double" for horizon in LOG_HORIZONS
@@ -42,10 +48,14 @@ class ActualsView:
         """The stored forecasts that reach past the last bar before these arriving ones."""
         starts = earliest_per_symbol(closes)
         last_settled = project(self.closes.since(starts, batch, 1).where("ts < since"), "symbol", settled_ts="ts")
-        stored = with_since(
-            self.forecasts.read(closes.sparkSession, batch), starts.join(last_settled, "symbol", "left")
-        )
-        return stored.where(f"settled_ts IS NULL OR {_DUE_AT} > settled_ts").select(*self.forecasts.columns)
+        starts = materialize(starts.join(last_settled, "symbol", "left"))
+        is_open = F.col("settled_ts").isNull() | (F.expr(_DUE_AT) > F.col("settled_ts"))
+        # Unless a symbol gets its first bars, the files' statistics rule out all but the latest forecasts.
+        recent = None
+        if starts.where(F.col("settled_ts").isNull()).isEmpty():
+            recent = F.col("base_ts") > time_range(starts, "settled_ts")[0] - timedelta(minutes=max(LOG_HORIZONS))
+        found = materialize(with_since(self.forecasts.read(closes.sparkSession, batch, recent), starts).where(is_open))
+        return self.forecasts.alongside(found, batch).join(found, self.forecasts.keys, "left_semi")
 
     def _prices_for(self, forecasts: DataFrame, closes: DataFrame, batch: int) -> DataFrame:
         """The arriving closes, and the stored ones from just before each symbol's earliest forecast on."""
@@ -81,3 +91,54 @@ class ActualsView:
             lambda: publish(self.actuals),
             lambda: publish(self.errors),
         )
+
+
+class OrderView:
+    """Decisions and orders from the union of a forecast and a poll stream, told apart by ``snapshot_id``.
+
+    A poll is judged when it arrives, and again whenever a forecast arrives that was made shortly before it.
+    """
+
+    def __init__(self, folder: str, trade_log: DataFrame, policy: TradingPolicy = TradingPolicy()):
+        self.trade_log, self.policy = trade_log, policy
+        bands = ", ".join(f"{name}_{h}m double" for name in ("pred", "q10", "q90", "confidence") for h in (15, 60))
+        self.forecasts = StreamTable(f"{folder}/forecasts", "made_at", f"row_id bigint, last_price double, {bands}")
+        self.polls = StreamTable(
+            f"{folder}/polls",
+            "taken_at",
+            "snapshot_id bigint, account_id bigint, portfolio_value double, buying_power double, day_pnl double, "
+            "live_price double, holding boolean",
+            other_keys=["snapshot_id"],
+        )
+        self.results = StreamTable(
+            f"{folder}/orders",
+            "taken_at",
+            "snapshot_id bigint, account_id bigint, forecast_row_id bigint, decision string, trade_type string, "
+            "qty bigint, entry_price double, stop_price double, target_price double, max_hold_minutes int",
+            other_keys=["snapshot_id"],
+        )
+
+    def absorb(self, rows: DataFrame, batch: int) -> None:
+        """Judge a micro-batch's polls and the stored ones that its forecasts may apply to."""
+        spark, age = rows.sparkSession, ceil(self.policy.max_forecast_age_minutes)
+        snapshots = rows.where(F.col("snapshot_id").isNotNull()).select(
+            "snapshot_id", "account_id", "taken_at", "portfolio_value", "buying_power", "quotes", "positions"
+        )
+        # Only trades entered on a poll's own local day count towards its loss limit.
+        first, last = time_range(snapshots, "taken_at")
+        trades = self.trade_log.where(F.col("entry_ts").between(first - timedelta(days=2), last + timedelta(days=2)))
+        polled, made = run_all(
+            spark,
+            lambda: materialize(broker.quoted_symbols(snapshots, trades.dropDuplicates(["trade_id"]))),
+            lambda: self.forecasts.superseding(rows.where(F.col("confidence_60m").isNotNull()), batch),
+        )
+        reopened = self.polls.around(made.withColumnRenamed("made_at", "taken_at"), batch, age, reach=1)
+        affected = materialize(polled.unionByName(reopened).dropDuplicates(self.polls.keys))
+        stored = self.forecasts.around(affected.withColumnRenamed("taken_at", "made_at"), batch, age, reach=1)
+        orders = broker.brackets(broker.decide(affected, made.unionByName(stored), self.policy))
+        run_all(
+            spark,
+            lambda: self.forecasts.write(made, batch),
+            lambda: self.polls.write(polled, batch),
+            lambda: self.results.write(orders, batch),
+        )

@@ -9,7 +9,7 @@ from tickloom.functions.indicators import TYPICAL_PRICE
 from tickloom.operators.cleaning import valid_range_bars
 from tickloom.operators.frames import derive, summarize
 from tickloom.runtime import run_all
-from tickloom.streaming.tables import StreamTable, earliest_per_symbol, with_since
+from tickloom.streaming.tables import StreamTable, earliest_per_symbol
 
 _SESSION_VALUES = (
     "session_end timestamp, bars bigint, high double, low double, volume double, delta double, turnover double"
@@ -61,7 +61,7 @@ class SessionView:
         arrivals = self.seen.unseen(bars, batch)
         pieces, reachable = self._pieces(arrivals), None
         if batch > 0:
-            stored = with_since(self.results.read(spark, batch), earliest_per_symbol(arrivals))
+            stored = self.results.since(earliest_per_symbol(arrivals), batch, earlier_rows=1)
             reachable = stored.where(f"{clock.plus_minutes('session_end', self.gap_minutes)} >= since").drop("since")
             pieces = pieces.unionByName(reachable)
         sessions = self._merged(pieces)

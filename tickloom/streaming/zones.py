@@ -1,16 +1,18 @@
-"""Alerts for the life of heavy-volume zones."""
+"""Alerts for the life of heavy-volume zones, delta bubbles and traps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions.flow import heavy_volume
+from tickloom.functions.flow import delta_bubble, heavy_volume
+from tickloom.operators import reversals
 from tickloom.operators.cleaning import valid_venue_bars
-from tickloom.operators.frames import derive, fan_out, project, summarize
-from tickloom.operators.series import with_formulas
+from tickloom.operators.frames import derive, fan_out, join_lookup, project, summarize
+from tickloom.operators.series import with_formulas, with_paths
 from tickloom.operators.zones import ZoneRules, follow_zones
 from tickloom.runtime import materialize, run_all
-from tickloom.streaming.tables import StreamTable, earliest_per_symbol, with_since
+from tickloom.streaming.tables import StreamTable, earliest_per_symbol, time_range, with_since
 
 _TRIGGER = heavy_volume()
 _EVENT_VALUES = "event string, event_ts timestamp, zone_low double, zone_high double, direction int"
@@ -20,6 +22,16 @@ _EVENTS = (
     {"event": "IF(status = 'missed', 'expired', status)", "event_ts": "end_ts", "direction": "direction"},
 )
 
+_RECLAIM_BARS, _TRAP_BARS = 8, 240
+_AVERAGES = ["bubble_spike_average", "whale_bubble_spike_average"]
+_MINUTE = ["symbol", "ts", "open", "high", "low", "close", "volume", "delta", "whale_delta"]
+_ORIGINS = (
+    delta_bubble("bubble", "delta", 4, resumed_from=f"start_{_AVERAGES[0]}")
+    + delta_bubble("whale_bubble", "whale_delta", 8, resumed_from=f"start_{_AVERAGES[1]}")
+    + reversals.NEXT_BAR
+    + _TRIGGER
+)
+
 
 class ZoneView:
     """Zone events from rows of ``venue_minutes``.
@@ -40,15 +52,18 @@ class ZoneView:
     def _replay(self, arrivals: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
         """Each symbol's events from its earliest arrival on: as they are now, and as they were stored."""
         starts = earliest_per_symbol(arrivals)
-        stored = materialize(with_since(self.results.read(arrivals.sparkSession, batch), starts))
+        context = self.history.since(starts, batch, max(self.rules.lifetime_bars + 1, _TRIGGER.lookback))
+        bars = materialize(arrivals.unionByName(context.drop("since")))
+        # A zone that formed before these bars has ended by now.
+        young = self.results.from_time(time_range(bars, "ts")[0])
+        stored = materialize(with_since(self.results.read(arrivals.sparkSession, batch, young), starts))
         earlier_zones = summarize(
             stored.where("event_ts < since"), ["symbol", "zone_ts"], alive="every(event IN ('formed', 'proven'))"
         )
         starts_with_zone = starts.join(project(earlier_zones.where("alive"), "symbol", "zone_ts"), "symbol", "left")
 
-        context = self.history.since(starts, batch, max(self.rules.lifetime_bars + 1, _TRIGGER.lookback))
-        bars = with_formulas(materialize(arrivals.unionByName(context.drop("since"))), _TRIGGER)
-        bars = derive(with_since(bars, starts_with_zone), heavy="IF(ts < since, ts <=> zone_ts, heavy)")
+        bars = with_since(with_formulas(bars, _TRIGGER), starts_with_zone)
+        bars = derive(bars, heavy="IF(ts < since, ts <=> zone_ts, heavy)")
         replayed = with_since(self._events(bars), starts)
         return replayed.where("event_ts >= since"), stored.where("event_ts >= since")
 
@@ -64,3 +79,78 @@ class ZoneView:
             lambda: self.history.write(arrivals, batch),
             lambda: self.results.write(events, batch, outdated),
         )
+
+
+class ReversalView:
+    """The events of bubbles and traps from rows of ``venue_minutes``.
+
+    Each stored minute keeps the averages that bubbles are measured against. A batch resumes them far enough
+    before its earliest bar to find every origin that is still watched, and withdraws the events that no longer happen.
+    """
+
+    def __init__(self, folder: str):
+        values = ", ".join(f"{name} double" for name in (*_MINUTE[2:], *_AVERAGES))
+        self.history = StreamTable(f"{folder}/minutes", "ts", values)
+        self.results = StreamTable(
+            f"{folder}/events",
+            "origin_ts",
+            "setup string, event string, event_ts timestamp, direction int, entry_price double, stop_ref double",
+            other_keys=["setup", "event"],
+        )
+
+    @staticmethod
+    def _events(bars: DataFrame) -> DataFrame:
+        """Each origin's ``formed`` event and, if its bar exists, its ending."""
+        found = {
+            "fade": reversals.bubble_entries(bars, "bubble"),
+            "reclaim": reversals.bubble_reclaims(bars, "whale_bubble", _RECLAIM_BARS),
+            "trap": reversals.trapped_traders(bars.withColumn("oi_rose", F.lit(False)), watch_bars=_TRAP_BARS),
+        }
+        kept = ["symbol", "seq", "origin_ts", "direction", "signal_ts", "entry_price", "stop_ref"]
+        renamed = {"ts": "origin_ts", "trap_ts": "origin_ts"}
+        fades, reclaims, traps = (
+            rows.withColumnsRenamed(renamed).select(*kept, F.lit(name).alias("setup")) for name, rows in found.items()
+        )
+        origins = with_paths(
+            fades.unionByName(reclaims).unionByName(traps),
+            bars.withColumns({"reclaim": F.col("whale_bubble") != 0, "trap": F.col("heavy") & (F.col("delta") != 0)}),
+            _TRAP_BARS + 1,
+            times="ts",
+            reclaim="reclaim",
+            trap="trap",
+        )
+
+        def event(name: str, at: Column) -> Column:
+            return F.struct(F.lit(name).alias("event"), at.alias("event_ts"))
+
+        ending = F.when(F.col("signal_ts").isNotNull(), event("signal", F.col("signal_ts")))
+        for setup, last_bar in (("reclaim", _RECLAIM_BARS), ("trap", _TRAP_BARS + 1)):
+            successor, is_setup = F.array_position(setup, True).cast("int"), F.col("setup") == setup
+            is_replaced = is_setup & successor.between(1, last_bar - 1)
+            ending = ending.when(is_replaced, event("replaced", F.get("times", successor - 1)))
+            ending = ending.when(is_setup, event("expired", F.get("times", last_bar - 1)))
+        events = F.array(event("formed", F.col("origin_ts")), ending.otherwise(event("void", F.get("times", 0))))
+        prices = {name: F.when(F.col("event") == "signal", F.col(name)) for name in ("entry_price", "stop_ref")}
+        return origins.select(*kept, "setup", F.inline(events)).where(F.col("event_ts").isNotNull()).withColumns(prices)
+
+    def absorb(self, rows: DataFrame, batch: int) -> None:
+        """Bring the events up to date with a micro-batch's new bars."""
+        spark = rows.sparkSession
+        minutes = valid_venue_bars(rows).withColumn("whale_delta", F.col("vd_b10") + F.col("vd_b11"))
+        arrivals = self.history.unseen(minutes.select(*_MINUTE), batch)
+        starts = earliest_per_symbol(arrivals)
+        stored = materialize(self.history.since(starts, batch, _TRAP_BARS + 1 + _ORIGINS.lookback))
+        firsts = stored.where(F.col("ts") < F.col("since")).groupBy("symbol").agg(F.min("ts").alias("first_ts"))
+        states = (F.when(F.col("ts") == F.col("first_ts"), F.col(name)).alias(f"start_{name}") for name in _AVERAGES)
+        resumed = join_lookup(stored, firsts, ["symbol"]).select(*_MINUTE, *states)
+        bars = materialize(with_formulas(resumed.unionByName(arrivals, allowMissingColumns=True), _ORIGINS))
+
+        young = self.results.read(spark, batch, self.results.from_time(time_range(bars, "ts")[0]))
+        events, outdated = (
+            with_since(side, starts).where(F.col("event_ts") >= F.col("since")) for side in (self._events(bars), young)
+        )
+        run_all(
+            spark,
+            lambda: self.history.write(with_since(bars, starts).where(F.col("ts") >= F.col("since")), batch),
+            lambda: self.results.write(events, batch, outdated),
+        )
