@@ -17,9 +17,10 @@ from pyspark.ml.functions import array_to_vector
 from tests import market, plain
 from tests.support import MINUTE, NEW_YORK, assert_same, column, duck, grouped, new_york, rows_of, write_tables
 from tickloom.models import store
-from tickloom.models.forecaster import OutsideForecaster, QuantileForecaster
+from tickloom.models.forecaster import INPUT_SETS, OutsideForecaster, QuantileForecaster
 from tickloom.models.linear import Fit, LinearGrid
-from tickloom.models.trees import TreeSettings
+from tickloom.models.trees import TreeSettings, tree_inputs
+from tickloom.operators import series
 from tickloom.operators.forecasts import HORIZONS
 from tickloom.plans import (
     barrier_models,
@@ -27,7 +28,9 @@ from tickloom.plans import (
     datasets_sql,
     experiments,
     exports,
+    features_sql,
     forecasting,
+    inputs,
     regressors,
 )
 from tickloom.sources.logs import read_current, read_log
@@ -143,11 +146,27 @@ def test_serving_trains_once_then_loads(spark, trending, tmp_path):
     assert read_log(spark, f"{tmp_path}/forecast_log").count() == 2
 
     (saved,) = tmp_path.glob("forecaster/*/model.json")
-    store.save_model(spark, f"{tmp_path}/forecaster", json.loads(saved.read_text().replace("rsi_14", "rsi_15")))
-    with pytest.raises(ValueError, match="rsi_15"):
+    store.save_model(spark, f"{tmp_path}/forecaster", json.loads(saved.read_text().replace("returns_1m", "returns_2m")))
+    with pytest.raises(ValueError, match="returns_2m"):
         forecasting.forecast_latest_bar(spark, trending, tmp_path)
 
 
+def test_serving_features_only_the_bars_that_it_needs(spark, trending, monkeypatch):
+    bars, features, windowed = inputs.minute_bars(spark, trending), INPUT_SETS["standard"], []
+    wanted = spark.createDataFrame([("STOCK", 4299), ("INDEX", 500), ("INDEX", 510)], "symbol string, seq long")
+    columns = ["symbol", "seq", *features.columns]
+    expected = series.with_formulas(bars, features.formulas).join(wanted, wanted.columns).select(*columns)
+    padded_chunks = series.padded_chunks
+    monkeypatch.setattr(series, "padded_chunks", lambda *given: windowed.append(given[0]) or padded_chunks(*given))
+    assert_same(series.with_formulas_at(bars, features.formulas, wanted).select(*columns), expected)
+    assert len(features.columns) == 78 and windowed[0].count() == 2 * features.formulas.lookback + 12
+
+
+def test_large_flows_reach_the_trees_unchanged(spark):
+    flows = spark.createDataFrame([(2e6, -3e12, float("nan"), float("inf"))], "a double, b double, c double, d double")
+    assert flows.select(tree_inputs(flows.columns)).first()[0] == [2e6, -3e12, 0, 0]
+
+
 def test_serving_an_outside_model(spark, trending):
     model = OutsideForecaster(lambda: lambda features: np.tile(np.linspace(0.97, 1.03, 7), (len(features), 7, 1)))
     for row in rows_of(forecasting.forecast_latest_bar(spark, trending, symbols=["INDEX"], model=model)):
@@ -227,8 +246,10 @@ def test_annotated_exports_keep_their_text(spark, built_tables, tmp_path):
 def test_forecaster_variants_find_the_drift(spark, trending):
     results = grouped(rows_of(experiments.forecaster_experiments(spark, trending, horizons=[15])), "variant")
     assert len(results) == 6 and all(len(rows) == 5 for rows in results.values())
-    assert all(plain.mean([row.direction_accuracy for row in rows]) > 0.6 for rows in results.values())
+    errors = {name: plain.mean([row.mae_pct for row in rows]) for name, rows in results.items()}
+    assert len(set(errors.values())) == 6
     assert {row.direction_lift for row in results["baseline"]} == {0}
+    assert all(plain.mean([row.direction_accuracy for row in rows]) > 0.6 for rows in results.values())
 
 
 def test_barrier_study_has_skill_and_ignores_test_bars(spark, built_tables, tmp_path):
@@ -245,7 +266,9 @@ def test_barrier_study_has_skill_and_ignores_test_bars(spark, built_tables, tmp_
     assert read_log(spark, f"{tmp_path}/barrier_runs").count() == 12
     assert GBTClassificationModel.load(
         f"{store.version_folder(spark, f'{tmp_path}/barrier_models')}/p_up_10"
-    ).getNumTrees == 4
+    ).getNumTrees in range(1, 5)
+    exported = spark.read.csv(f"{tmp_path}/test_scores", sep=";", header=True).dropna(subset=["ts", "close", "p_up"])
+    assert exported.count() == sum(row["stage"] == "test" for row in expected)
 
     first_test = min(row["bar_no"] for row in expected if row["stage"] == "test")
     bars = duck(
@@ -302,10 +325,50 @@ def test_direction_classifier(spark, built_tables, tmp_path):
     assert auc((row.p_up for row in rows), (row.went_up for row in rows)) > 0.55
     assert "oi_change_1" in store.load_description(spark, f"{tmp_path}/direction_model")["scaling"]["features"]
 
+    served = classifiers.serve_flow_direction(spark, built_tables, tmp_path).toArrow().to_pandas()
+    assert_same(result.drop("went_up"), served[served.stage == "validation"].to_dict("records"))
+    assert len(served) == sum(max(len(bars) - 60, 0) for bars in plain.perp_bars(built_tables).values())
+    assert (served.stage == "pending").sum() == 120 and served.p_up.between(0, 1).all()
+
     classifiers.flow_direction_classifier(spark, built_tables, tmp_path, price_only=True)
     assert "oi_change_1" not in store.load_description(spark, f"{tmp_path}/direction_model")["scaling"]["features"]
 
 
+def test_a_short_history_trains_on_all_of_its_training_samples(spark, tmp_path):
+    minutes = [row for row in market.order_flow(random.Random(3), count=190)[0] if row["symbol"] == "COIN"]
+    result = classifiers.flow_direction_classifier(spark, write_tables(tmp_path, venue_minutes=minutes))
+    assert len(set(column(result, "p_up")) - {0.5}) == 14
+
+
+def test_feature_windows_and_an_outside_model_on_them(spark, shared_tables, tmp_path):
+    pairs = f"""FROM ({features_sql.VENUE_FLOW_FEATURES})
+        JOIN (SELECT DISTINCT symbol, ts, close, volume FROM venue_minutes WHERE venue = 'perp') USING (symbol, ts)"""
+    expected = []
+    for symbol, rows in duck(shared_tables, f"{pairs} ORDER BY ts").to_pandas().groupby("symbol"):
+        raw = rows[classifiers.WINDOW_FEATURES[1:]].mask(rows.volume == 0)
+        raw.insert(0, "bar_return", rows.close.pct_change())
+        cut, closes = 4 * len(rows) // 5, rows.close.tolist()
+        scales = raw[:cut].std(ddof=0).where(raw[:cut].nunique() > 1, 1)
+        scaled = ((raw - raw[:cut].mean()) / scales).fillna(0).to_numpy()
+        expected += [
+            {"symbol": symbol, "ts": rows.ts.iloc[i], "stage": "train" if i < cut else "validation"}
+            | {"features": scaled[i - 59 : i + 1].tolist()}
+            | {"went_up": closes[i + 60] > closes[i] if i + 60 < len(rows) else None}
+            for i in [*range(59, cut), *range(cut + 59, len(rows))]
+        ]
+    assert_same(classifiers.feature_windows(spark, shared_tables, tmp_path), expected, tolerance=1e-6)
+
+    served = classifiers.serve_flow_direction(
+        spark, shared_tables, tmp_path, lambda: lambda windows: (np.tanh(windows[:, -1, 1]) + 1) / 2
+    )
+    scores = {(row.symbol, row.ts): row.p_up for row in rows_of(served)}
+    shared = [row for row in expected if (row["symbol"], row["ts"]) in scores]
+    assert len(shared) > 0.9 * len(expected)
+    assert [scores[row["symbol"], row["ts"]] for row in shared] == pytest.approx(
+        [(np.tanh(row["features"][-1][1]) + 1) / 2 for row in shared]
+    )
+
+
 def validation_labels(folder, up_bps, down_bps, hold, warmup):
     validated = []
     for bars in plain.perp_bars(folder).values():
@@ -333,6 +396,20 @@ def test_family_ablation(spark, built_tables):
     assert all(row.accuracy > 0.55 and abs(row.lift) < 0.05 for row in rows_of(result))
 
 
+def test_only_the_family_with_a_planted_signal_lifts_the_edge(spark, tmp_path):
+    """Net liquidations are made up to give away the next 20 minutes of a walk that has no drift."""
+    times = [START + k * MINUTE for k in range(3000)]
+    bars = market.walk(random.Random(5), "COIN", times, step_ticks=15)
+    minutes = [bar | {"venue": "perp"} for bar in bars] + [
+        bar | {"venue": "combined", "net_liq": then["close"] - bar["close"], "liq_total": 9, "oi_close": bar["volume"]}
+        for bar, then in zip(bars, bars[20:])
+    ]
+    tables = write_tables(tmp_path, venue_minutes=minutes)
+    result = classifiers.flow_family_ablation(spark, tables, families=["liq", "oi"], holds=[30])
+    lifts = {row.family: row.lift for row in rows_of(result)}
+    assert lifts["liq"] > 0.2 and lifts["all"] > 0.2 and abs(lifts["oi"]) < 0.05
+
+
 def test_size_sweep(spark, tmp_path):
     """Labels overlap by up to 120 bars, so a long history is needed to measure accuracy at all."""
     tables = write_tables(tmp_path / "tables", venue_minutes=market.order_flow(random.Random(7), count=15_000)[0])
@@ -366,3 +443,18 @@ def test_multi_horizon_regression(spark, trending):
     assert_same(result.drop("predicted_return_pct"), expected)
     near = result.where("horizon = 5").toArrow().to_pandas()
     assert ((near.predicted_return_pct - near.actual_return_pct) ** 2).mean() < 0.8 * (near.actual_return_pct**2).mean()
+
+
+def test_default_models_keep_their_bounds_on_the_ready_made_tables(spark, shared_tables):
+    forecasts = forecasting.retrain_forecaster(spark, shared_tables).toArrow().to_pandas()
+    levels, base = np.array(list(QUANTILE_LEVELS.values())), forecasts[["base_price"]].to_numpy()
+    misses = (forecasts[["actual"]].to_numpy() - guess for guess in (forecasts[list(QUANTILE_LEVELS)].to_numpy(), base))
+    model_loss, naive_loss = ((np.maximum(levels * miss, (levels - 1) * miss) / base).mean() for miss in misses)
+    assert model_loss < naive_loss
+
+    for _, rows in regressors.multi_horizon_regression(spark, shared_tables).toArrow().to_pandas().groupby("horizon"):
+        errors = rows.predicted_return_pct - rows.actual_return_pct
+        assert np.linalg.norm(errors) <= 1.5 * np.linalg.norm(rows.actual_return_pct)
+
+    decided = rows_of(barrier_models.barrier_study(spark, shared_tables).dropna(subset=["up_first"]))
+    assert auc((row.p_up for row in decided), (row.up_first for row in decided)) > 0.5

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from tickloom.functions import flow
 from tickloom.functions import indicators as ind
 from tickloom.functions.calendar import calendar
+from tickloom.functions.numeric import EPSILON
 from tickloom.functions.windows import Formulas
 
 
@@ -105,27 +106,28 @@ CALENDAR = FeatureSet(calendar(), ["hour_sin", "hour_cos", "minute_sin", "minute
 STANDARD = TREND + CANDLE + VOLATILITY + OSCILLATORS + VOLUME + CALENDAR
 """The full indicator set of a minute bar, for one symbol at a time."""
 
-SCALE_FREE = (
-    TREND.without("macd", "macd_histogram")
-    + CANDLE
-    + VOLATILITY.without("atr_14", "atr_60", "bb_std_20", "bb_std_60")
-    + OSCILLATORS
-    + FeatureSet(
-        ind.relative_volume(SHORT_PERIODS) + ind.rolling_vwap((20, 60)) + ind.signed_volume_share(20),
-        [
-            "macd_rel", "macd_histogram_rel", "atr_14_rel", "atr_60_rel", "bb_std_20_rel", "bb_std_60_rel",
-            *_named(SHORT_PERIODS, "volume_ratio_{}"),
-            "close_to_vwap_20", "close_to_vwap_60", "obv_flow_20",
-        ],
-    )
-    + CALENDAR
+_VOLUME_LEVELS = [*_named(SHORT_PERIODS, "volume_sma_{}"), *_named(LAGS, "volume_lag_{}"), "obv_slope_30"]
+_RELATIVE_LEVELS = {
+    **{f"{name}_rel": f"try_divide({name}, volume_sma_120)" for name in _VOLUME_LEVELS},
+    **{f"{name}_rel": f"try_divide({name}, _traded)" for name in ("obv", "vpt")},
+    "cumulative_vwap_rel": "try_divide(close, cumulative_vwap) - 1",
+}
+_SCALE_FREE_FORMULAS = (
+    (TREND + VOLATILITY + OSCILLATORS + VOLUME + CALENDAR).formulas
+    + ind.candle_shape(epsilon=0)
+    + ind.relative_volume([120])
+).then(_RELATIVE_LEVELS)
+
+SCALE_FREE = FeatureSet(
+    _SCALE_FREE_FORMULAS,
+    [f"{name}_rel" if f"{name}_rel" in _SCALE_FREE_FORMULAS.names else name for name in STANDARD.columns],
 )
-"""The standard set with price and volume levels made relative, so that symbols can share a model."""
+"""The whole standard set with price and volume levels made relative, so that symbols can share a model."""
 
 COMPACT = FeatureSet(
     ind.returns(LAGS)
     + ind.sma((20, 120))
-    + ind.candle_shape()
+    + ind.candle_shape(epsilon=0)
     + ind.atr((14, 60))
     + ind.rsi((14, 60))
     + ind.relative_volume((20, 60))
@@ -189,19 +191,17 @@ TICK_FLOW = (
 )
 """Shape, speed, momentum and flow of range bars that have ``tick_size`` and ``bar_seconds``."""
 
-FLOW_FAMILIES = {
-    "vd": FeatureSet(flow.size_cohorts(), ["retail_ratio", "mid_ratio", "whale_ratio", "whale_vs_retail"]),
-    "delta": FeatureSet(flow.trade_size(), ["delta_ratio", "trade_size_ratio"]),
-    "liq": FeatureSet(flow.liquidations(), ["liq_intensity", "liq_imbalance", "liq_vs_volume"]),
-    "funding": FeatureSet(flow.funding(), ["funding_z"]),
-    "mark": FeatureSet(flow.funding(), ["mark_dislocation_bps"]),
-    "oi": FeatureSet(flow.open_interest(), ["oi_change_1", "oi_change_15", "oi_vs_sma"]),
-    "depth": FeatureSet(flow.book_depth(), ["depth_imbalance", "depth_vs_sma"]),
-    "tape": FeatureSet(flow.tape_speed(), ["tps_avg_ratio", "tps_burst", "tps_range", "tps_inst_ratio"]),
-}
-"""Features of the joined price and aggregate-flow slices, by the feed that they come from."""
-
 
-def flow_families(*names: str) -> FeatureSet:
-    """The features of several order-flow families, in the order given."""
-    return sum((FLOW_FAMILIES[name] for name in names), NO_FEATURES)
+def flow_families(*names: str, epsilon: float = EPSILON) -> FeatureSet:
+    """Features of the joined price and aggregate-flow slices, by the feeds that they come from, in the order given."""
+    families = {
+        "vd": (flow.size_cohorts(epsilon=epsilon), ["retail_ratio", "mid_ratio", "whale_ratio", "whale_vs_retail"]),
+        "delta": (flow.trade_size(epsilon=epsilon), ["delta_ratio", "trade_size_ratio"]),
+        "liq": (flow.liquidations(epsilon=epsilon), ["liq_intensity", "liq_imbalance", "liq_vs_volume"]),
+        "funding": (flow.funding(), ["funding_z"]),
+        "mark": (flow.funding(), ["mark_dislocation_bps"]),
+        "oi": (flow.open_interest(), ["oi_change_1", "oi_change_15", "oi_vs_sma"]),
+        "depth": (flow.book_depth(), ["depth_imbalance", "depth_vs_sma"]),
+        "tape": (flow.tape_speed(), ["tps_avg_ratio", "tps_burst", "tps_range", "tps_inst_ratio"]),
+    }
+    return sum((FeatureSet(*families[name]) for name in names), NO_FEATURES)

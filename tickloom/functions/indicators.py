@@ -454,9 +454,9 @@ def bar_speed(periods: Sequence[int]) -> Formulas:
     )
 
 
-def candle_shape() -> Formulas:
+def candle_shape(epsilon: float = EPSILON) -> Formulas:
     """Ratios of a bar's four prices, and its body and wicks in price and as shares of its range."""
-    span = f"(high - low + {EPSILON})"
+    span = f"(high - low + {epsilon})"
     mean = "((open + high + low + close) / 4)"
     squares = " + ".join(f"pow({price} - {mean}, 2)" for price in ("open", "high", "low", "close"))
     sizes = {

@@ -5,29 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import literal
 from tickloom.operators.correlation import pair_correlations
-from tickloom.operators.frames import derive, summarize
 
-MAX_DEVIATIONS = 5
-MAX_PLAUSIBLE = 1e6
-"""A scale-free feature beyond this is a ratio whose divisor was all but 0, and counts as missing."""
 
-
-def plausible(feature: str) -> str:
-    """A feature as a double, or null if it is absurdly large or not a number."""
-    return f"IF(abs({feature}) < {MAX_PLAUSIBLE}D, double({feature}), NULL)"
-
-
-def credibility(samples: int, overlap: int, doubt: int = 200) -> float:
-    """How far to trust an estimate, from 0 to 1, when each label shares ``overlap`` bars with the next.
-
-    It is one half at ``doubt`` independent labels. Shrinking by it keeps a short history from passing
-    off its one trend as a rule.
-    """
-    return samples / (samples + doubt * overlap)
+def finite_or_null(feature: str) -> Column:
+    """A feature as a double of any size, or null if it is infinite or not a number."""
+    value = F.col(feature).cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def stable(value: float) -> float:
@@ -39,7 +26,8 @@ def stable(value: float) -> float:
 class Scaling:
     """The ordered features of a model, with the centre and scale that each had in training.
 
-    Features are standardised and clipped, and a missing one sits at the centre.
+    Features are standardised, and a missing one sits at the centre. They then pass through the inverse hyperbolic
+    sine, which keeps every value distinct and in order but stops a far outlier from dominating a linear model.
     """
 
     features: Sequence[str]
@@ -49,8 +37,8 @@ class Scaling:
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str]) -> Scaling:
         """Measure the features on training rows."""
-        long = training.selectExpr(f"posexplode(array({', '.join(map(plausible, features))})) AS (place, value)")
-        moments = summarize(long.dropna(), ["place"], mean="avg(value)", sd="stddev_pop(value)").collect()
+        long = training.select(F.posexplode(F.array(*map(finite_or_null, features))).alias("place", "value"))
+        moments = long.dropna().groupBy("place").agg(F.avg("value"), F.stddev_pop("value")).collect()
         centers, scales = [0.0] * len(features), [1.0] * len(features)
         for place, mean, sd in moments:
             centers[place], scales[place] = stable(mean), stable(sd) or 1.0
@@ -59,11 +47,10 @@ class Scaling:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the input vector as the array ``x``."""
         scores = (
-            f"least(greatest(coalesce(({plausible(name)} - {literal(center)}) * {literal(1 / scale)}, 0),"
-            f" {-MAX_DEVIATIONS}), {MAX_DEVIATIONS})"
+            F.coalesce(F.asinh((finite_or_null(name) - center) * (1 / scale)), F.lit(0.0))
             for name, center, scale in zip(self.features, self.centers, self.scales)
         )
-        return derive(rows, x=f"array({', '.join(scores)})")
+        return rows.withColumn("x", F.array(*scores))
 
     def places(self, features: Sequence[str]) -> list[int]:
         """Where the given features sit in the input vector."""
@@ -72,8 +59,8 @@ class Scaling:
     def pruned(self, training: DataFrame, threshold: float = 0.95) -> Scaling:
         """Without the features that correlate with an earlier one beyond the threshold."""
         pairs = pair_correlations(
-            derive(self.apply(training), pooled="true"), ["pooled"], "x", len(self.features), centered=True
+            self.apply(training).withColumn("pooled", F.lit(True)), ["pooled"], "x", len(self.features), centered=True
         )
-        redundant = set(pairs.where(f"abs(r) > {threshold}").selectExpr("collect_set(j)").first()[0])
+        redundant = set(pairs.where(F.abs("r") > threshold).agg(F.collect_set("j")).first()[0])
         kept = [place for place in range(len(self.features)) if place not in redundant]
         return Scaling(*([values[place] for place in kept] for values in (self.features, self.centers, self.scales)))

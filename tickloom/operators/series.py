@@ -17,12 +17,13 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
 from tickloom.functions.running import Running, position, series_length
 from tickloom.functions.windows import PLACE_IN_CHUNK, Formulas
-from tickloom.operators.frames import derive, project, spread, summarize
+from tickloom.operators.frames import derive, join_lookup, project, spread, summarize
 from tickloom.operators.rolling import with_scans
 from tickloom.runtime import block_slots, chunk_rows, materialize
 
@@ -162,6 +163,23 @@ def with_formulas(bars: DataFrame, formulas: Formulas, series: Series = BY_MINUT
     return derive(_accumulate_steps(bars, series, formulas.carried), *formulas.steps).drop(*_intermediates(formulas))
 
 
+def with_formulas_at(bars: DataFrame, formulas: Formulas, wanted: DataFrame) -> DataFrame:
+    """Like :func:`with_formulas` on minute bars, but only for the ``wanted`` pairs of ``symbol`` and ``seq``.
+
+    Whole-history values are still carried through all blocks. Windows, which cost far more, see only the
+    stretch of each symbol from its first wanted bar to its last and the bars that these reach.
+    """
+    carried = [dict(step) for step in formulas.carried] or [{}]
+    carried[0]["seq"] = position()
+    stretches = wanted.groupBy("symbol").agg(
+        (F.min("seq") - formulas.lookback).alias("_from"), (F.max("seq") + formulas.lookahead).alias("_to")
+    )
+    near = join_lookup(_accumulate_steps(bars, BY_MINUTE, carried), stretches, ["symbol"], "inner")
+    near = near.where(F.col("seq").between(F.col("_from"), F.col("_to"))).drop("_from", "_to")
+    featured = with_formulas(near, replace(formulas, carried=())).drop(*_intermediates(formulas))
+    return wanted.join(featured, ["symbol", "seq"])
+
+
 def _accumulate_steps(bars: DataFrame, series: Series, steps: Sequence[Mapping[str, Running]]) -> DataFrame:
     for number, step in enumerate(filter(None, steps)):
         bars = accumulate(materialize(bars) if number else bars, series, **step)

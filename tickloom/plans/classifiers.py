@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from itertools import product
 from typing import NamedTuple
 
+import numpy as np
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tickloom.functions import metrics
 from tickloom.functions.feature_sets import COMPACT, NO_FEATURES, WARMUP_BARS, FeatureSet, flow_families
 from tickloom.functions.numeric import literal, uniform
-from tickloom.functions.running import running_sum, series_total
+from tickloom.functions.running import running_sum, series_length, series_total
+from tickloom.functions.windows import Formulas, lag
 from tickloom.models import store
 from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.scaling import Scaling
 from tickloom.operators import cleaning, datasets, evaluation, labels, venues
-from tickloom.operators.frames import derive, expand_grid, project, summarize, top_k
-from tickloom.operators.series import BY_MINUTE, accumulate
+from tickloom.operators.frames import derive, expand_grid, join_lookup, project, summarize, top_k
+from tickloom.operators.series import BY_MINUTE, accumulate, with_formulas, with_paths
 from tickloom.plans import inputs
 from tickloom.plans.datasets import ATR_MULTIPLES, minute_bar_outcomes
 from tickloom.runtime import materialize, output_folder
-from tickloom.sources.logs import write_reports
+from tickloom.sources.logs import run_stamp, write_reports
 from tickloom.sources.tables import read_table
 
 PENALTY = 100.0
 """The ridge penalty of these models. Neighbouring samples overlap, so they carry less than they seem to."""
 
+WINDOW_BARS = 60
+"""The bars in a feature window, and the earlier bars that the direction classifier waits for."""
+
+_DIRECTION_FEATURES = COMPACT + flow_families("vd", "liq", "oi", "depth", "funding", epsilon=0)
+_WINDOW_FLOW = flow_families("vd", "delta", "liq")
+_BAR_COUNT = Formulas(carried=[{"bars": series_length()}])
+
+WINDOW_FEATURES = ["bar_return", *_WINDOW_FLOW.columns]
+
 
 def walk_forward_control(
     spark: SparkSession,
@@ -87,10 +101,10 @@ def flow_direction_classifier(
     Run it with ``price_only`` to see what order flow adds. Saves the model in ``direction_model`` and
     reports its ``scorecard``, its ``calibration`` and its accuracy in both ``halves`` of the period.
     """
-    features = COMPACT if price_only else COMPACT + flow_families("vd", "liq", "oi", "depth", "funding")
+    features = COMPACT if price_only else _DIRECTION_FEATURES
     samples = derive(
-        materialize(datasets.horizon_samples(_paired_bars(spark, data_dir), features, [horizon], warmup_bars=60)),
-        {"went_up": f"close_in_{horizon} > close", "stage": datasets.split_by_share(purge=horizon)},
+        materialize(datasets.horizon_samples(_paired_bars(spark, data_dir), features, [horizon], WINDOW_BARS)),
+        {"went_up": f"close_in_{horizon} > close", "stage": datasets.split_by_share()},
         label="int(went_up)",
         half="IF(sample_no < floor(0.9 * samples), 1, 2)",
     )
@@ -112,6 +126,105 @@ def flow_direction_classifier(
     return cases.drop("label", "half")
 
 
+def _window_features(pairs: DataFrame) -> DataFrame:
+    """The ``WINDOW_FEATURES`` of every pair of slices as the array ``raw``, with its position and the later close."""
+    formulas = _WINDOW_FLOW.formulas + Formulas([{"close_before": lag("close")}], 1) + _BAR_COUNT
+    flows = (F.when(~F.col("volume").eqNullSafe(0), F.col(name)) for name in _WINDOW_FLOW.columns)
+    return materialize(
+        with_formulas(pairs, formulas + labels.future_closes([WINDOW_BARS])).select(
+            "symbol", "ts", "seq", "bars", "close",
+            F.col(f"close_in_{WINDOW_BARS}").alias("later_close"),
+            F.array(F.col("close") / F.col("close_before") - 1, *flows).alias("raw"),
+        )
+    )
+
+
+def _scaled_windows(featured: DataFrame, scaling: DataFrame) -> DataFrame:
+    """The rows that end a full window, with its standardised ``features``; what cannot be standardised is 0."""
+    scores = ((F.col("raw")[i] - F.col("means")[i]) / F.col("scales")[i] for i in range(len(WINDOW_FEATURES)))
+    scaled = join_lookup(featured, scaling, ["symbol"]).withColumn("scores", F.array(*map(F.zeroifnull, scores)))
+    before_window = featured.drop("raw").withColumn("seq", F.col("seq") - WINDOW_BARS).where(F.col("seq") >= -1)
+    windows = with_paths(before_window, scaled, WINDOW_BARS, features="scores")
+    return windows.withColumn("seq", F.col("seq") + WINDOW_BARS)
+
+
+def feature_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The last hour of each coin's minutes as a matrix of price and flow features, to train sequence classifiers.
+
+    A window lies wholly in the first 80% of a symbol's minutes, which ``train``, or wholly in the rest. Its label is
+    whether the close an hour later is higher. Features are standardised on the training minutes alone; the feature
+    list and each symbol's means and scales are saved in ``window_scaling``.
+    """
+    featured = _window_features(venues.join_slices(read_table(spark, data_dir, "venue_minutes")))
+    seq, cut = F.col("seq"), F.floor(F.col("bars") * 4 / 5)
+    values = [F.col("raw")[i] for i in range(len(WINDOW_FEATURES))]
+    scales = (F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(1.0) for value in values)
+    scaling = featured.where(seq < cut).groupBy("symbol").agg(
+        F.array(*map(F.avg, values)).alias("means"), F.array(*scales).alias("scales")
+    )
+    model_dir, version = f"{output_folder(spark, out_dir, 'feature_windows')}/window_scaling", run_stamp()
+    scaling.write.parquet(f"{model_dir}/{version}/scaling")
+    store.save_model(spark, model_dir, {"features": WINDOW_FEATURES, "horizon": WINDOW_BARS}, version)
+
+    return (
+        _scaled_windows(featured, spark.read.parquet(f"{model_dir}/{version}/scaling"))
+        .where((seq < cut) | (seq - WINDOW_BARS + 1 >= cut))
+        .select(
+            "symbol", "ts",
+            F.when(seq < cut, "train").otherwise("validation").alias("stage"),
+            "features",
+            (F.col("later_close") > F.col("close")).alias("went_up"),
+        )
+    )
+
+
+WindowModelLoader = Callable[[], Callable[[np.ndarray], np.ndarray]]
+"""Loads, once per worker, a function from an array of rows by bars by features to one probability per row."""
+
+
+def serve_flow_direction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, window_model: WindowModelLoader | None = None
+) -> DataFrame:
+    """The probability of a higher close an hour later for every coin minute, the newest included.
+
+    It comes from the model that :func:`flow_direction_classifier` saved in ``out_dir``, or from an outside
+    ``window_model`` with the scaling that :func:`feature_windows` saved there. That job runs first if it has not yet.
+    """
+    folder = output_folder(spark, out_dir, "serve_flow_direction")
+    model_dir = f"{folder}/window_scaling" if window_model else f"{folder}/direction_model"
+    if not store.latest_version(spark, model_dir):
+        (feature_windows if window_model else flow_direction_classifier)(spark, data_dir, folder)
+    return score_flow_direction(_paired_bars(spark, data_dir), model_dir, window_model)
+
+
+def score_flow_direction(bars: DataFrame, model_dir: str, window_model: WindowModelLoader | None = None) -> DataFrame:
+    """Score paired price and flow slices with what is stored in ``model_dir``.
+
+    ``stage`` tells whether a bar would train or validate the classifier, or its outcome is still ``pending``.
+    """
+    spark = bars.sparkSession
+    version = store.latest_version(spark, model_dir)
+    saved = store.load_description(spark, model_dir, version)
+    if window_model:
+        if saved["features"] != WINDOW_FEATURES:
+            raise ValueError(f"The scaling in {model_dir} belongs to another list of features.")
+        shape = [WINDOW_BARS, len(WINDOW_FEATURES)]
+        predict = predict_batch_udf(window_model, return_type=DoubleType(), batch_size=256, input_tensor_shapes=[shape])
+        windows = _scaled_windows(_window_features(bars), spark.read.parquet(f"{model_dir}/{version}/scaling"))
+        scored = windows.withColumn("p_up", predict(F.flatten("features")))
+    else:
+        scaling = Scaling(**saved["scaling"])
+        if unknown := sorted(set(scaling.features) - set(_DIRECTION_FEATURES.columns)):
+            raise ValueError(f"The model in {model_dir} was trained on features that are not available: {unknown}")
+        featured = with_formulas(bars, _DIRECTION_FEATURES.formulas + _BAR_COUNT)
+        scored = LinearGrid(**saved["model"]).predict(scaling.apply(featured), "p_up")
+
+    number, samples = F.col("seq") - WINDOW_BARS, F.col("bars") - WINDOW_BARS - saved["horizon"]
+    trains = number < F.floor(samples * 4 / 5)
+    stage = F.when(number >= samples, "pending").when(trains, "train").otherwise("validation")
+    return scored.where(number >= 0).select("symbol", "ts", "close", stage.alias("stage"), "p_up")
+
+
 class _Cell(NamedTuple):
     up_bps: int
     down_bps: int
@@ -178,7 +291,7 @@ def flow_family_ablation(
     cases = _validation_cases(
         _paired_bars(spark, data_dir),
         [_Cell(barrier_bps, barrier_bps, hold) for hold in holds],
-        {name: COMPACT + flow_families(*members) for name, members in added.items()},
+        {name: COMPACT + flow_families(*members, epsilon=0) for name, members in added.items()},
         warmup_bars=480,
     )
     edges = summarize(cases, ["family", "hold"], **metrics.edge_figures("p", "label"))

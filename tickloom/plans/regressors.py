@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.ml import Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tickloom.functions import metrics
+from tickloom.functions import indicators, metrics
 from tickloom.functions.feature_sets import COMPACT, MULTISCALE, WARMUP_BARS, FeatureSet
-from tickloom.functions.numeric import clip, literal
 from tickloom.functions.windows import Formulas
+from tickloom.models.forecaster import HUBER_MOVE
 from tickloom.models.linear import Fit, LinearGrid
-from tickloom.models.scaling import Scaling, credibility
-from tickloom.models.trees import TreeSettings, fit_trees, tree_inputs, with_tree_prediction
+from tickloom.models.scaling import Scaling
+from tickloom.models.trees import SIZING_SHARE, TreeSettings, fit_trees, lay_out, tree_inputs, with_tree_prediction
 from tickloom.operators import datasets, levels
-from tickloom.operators.frames import derive, fan_out, project, summarize, union_all
+from tickloom.operators.frames import summarize
 from tickloom.plans import inputs
-from tickloom.runtime import concurrently, materialize, output_folder, run_all
+from tickloom.runtime import concurrently, materialize, output_folder
 from tickloom.sources.logs import write_reports
 
 KINDS = ("boosting", "forest", "ridge")
@@ -35,72 +34,42 @@ _PRICE_ERRORS = {
 _RIDGE_PENALTY = 1000.0
 
 
-def _return_pct(horizon: int) -> str:
-    return f"(100 * (close_in_{horizon} / close - 1))"
+def _return_pct(horizon: int) -> Column:
+    return 100 * (F.col(f"close_in_{horizon}") / F.col("close") - 1)
 
 
-def _training_return(horizon: int, trains: str) -> str:
-    """The return on the rows that pass ``trains``, limited to 1% per root of a bar.
+def _usual_return_pct(horizon: int) -> Column:
+    """The unit in which returns are learned, so that calm and wild symbols can share a model. It is never 0."""
+    return 100 * (F.col("atr_60_rel") + 1e-5) * horizon**0.5
 
-    Jumps over holes in the history would otherwise be all that a squared loss sees.
-    """
-    return f"IF({trains}, {clip(_return_pct(horizon), -(horizon**0.5), horizon**0.5)}, NULL)"
-
-
-class _NextCloseModels:
-    """Regressors of the next close: one of each kind per ``part``, a condition for its training rows."""
 
-    def __init__(self, samples: DataFrame, kinds: Sequence[str], parts: Sequence[str], trees: TreeSettings):
-        spark, width = samples.sparkSession, len(_PRICE_FEATURES.columns)
-        labels = [_training_return(1, trains) for trains in parts]
-        wanted = [(kind, part) for kind, part in product(kinds, range(len(parts))) if kind != "ridge"]
+def _huber_weight(move: Column) -> Column:
+    return 1 / F.greatest(F.abs(move) / HUBER_MOVE, F.lit(1))
 
-        def ridges() -> LinearGrid:
-            return LinearGrid.fit(
-                samples, width, lambda part: Fit(labels[part], _RIDGE_PENALTY), part=range(len(parts))
-            )
 
-        def ensemble(which: tuple[str, int]) -> Model | None:
-            kind, part = which
-            return fit_trees(samples, _BAR, labels[part], kind, trees)
+def _predict_next_close(
+    samples: DataFrame, training_samples: Column, scored: DataFrame, kind: str, trees: TreeSettings
+) -> tuple[DataFrame, list[float]]:
+    """Scale and fit one kind of model on each symbol's first ``training_samples``, and apply it to ``scored``.
 
-        self._ridges, ensembles = run_all(spark, ridges, lambda: concurrently(spark, ensemble, wanted))
-        self._kinds, self._ensembles = kinds, dict(zip(wanted, ensembles))
-
-    def predict(self, rows: DataFrame, part: int) -> DataFrame:
-        """One row per row and ``model`` with its ``predicted`` close; no change if it had nothing to learn."""
-        rows = self._ridges.predict(derive(rows, part=str(part)), "ridge")
-        for (kind, number), model in self._ensembles.items():
-            if number == part:
-                rows = with_tree_prediction(rows, model, kind)
-        per_kind = (
-            {"model": literal(kind), "predicted": f"close * (1 + coalesce({kind}, 0) / 100)"} for kind in self._kinds
-        )
-        return fan_out(rows, ["symbol", "fold", "close", "close_in_1"], per_kind)
-
-    def weights(self, kind: str, part: int) -> list[dict]:
-        """Each feature's coefficient or importance."""
-        if kind == "ridge":
-            values = self._ridges.coefficients[part]
-        else:
-            model = self._ensembles[kind, part]
-            values = model.featureImportances.toArray() if model else [0.0] * len(_PRICE_FEATURES.columns)
-        return [{"model": kind, "feature": name, "weight": w} for name, w in zip(_PRICE_FEATURES.columns, values)]
-
-
-def _report_refit(samples: DataFrame, winners: DataFrame, trees: TreeSettings, folder: str) -> None:
-    """Refit the kinds that won for any symbol without the held-out samples, and score those."""
-    kinds = sorted(winners.selectExpr("collect_set(model)").first()[0])
-    if not kinds:
-        return
-    models = _NextCloseModels(samples, kinds, ["NOT held_out"], trees)
-    scored = models.predict(samples.where("held_out"), 0)
-    weights = pa.Table.from_pylist([row for kind in kinds for row in models.weights(kind, 0)])
-    write_reports(
-        folder,
-        holdout=summarize(scored, winners.columns, **_PRICE_ERRORS).join(winners, winners.columns),
-        feature_weights=samples.sparkSession.createDataFrame(weights),
-    )
+    Returns those rows with the ``predicted`` close, which is no change if there was nothing to learn, and each
+    feature's coefficient or importance.
+    """
+    features, move = _PRICE_FEATURES.columns, _return_pct(1) / _usual_return_pct(1)
+    training = samples.where(F.col("sample_no") < training_samples)
+    if kind == "ridge":
+        scaling = Scaling.fit(training, features)
+        weighted = scaling.apply(training).withColumns({"move": move, "weight": _huber_weight(move)})
+        ridge = LinearGrid.fit(weighted, len(features), lambda: Fit("move", _RIDGE_PENALTY, "weight"))
+        scored, weights = ridge.predict(scaling.apply(scored), "move"), ridge.coefficients[0]
+    else:
+        is_latest = F.col("sample_no") >= (1 - SIZING_SHARE) * training_samples
+        model = fit_trees(training, move, is_latest, kind, trees, _huber_weight(move))
+        scored = with_tree_prediction(scored, model, "move")
+        weights = model.featureImportances.toArray().tolist() if model else [0.0] * len(features)
+    predicted = F.col("close") * (1 + F.coalesce("move", F.lit(0)) * _usual_return_pct(1) / 100)
+    scored = scored.withColumns({"model": F.lit(kind), "predicted": predicted})
+    return scored.select("symbol", "fold", "model", "close", "close_in_1", "predicted"), weights
 
 
 def compare_regressors(
@@ -113,31 +82,46 @@ def compare_regressors(
 ) -> DataFrame:
     """Ridge, random forest and boosting at predicting the next close, per symbol over five time-ordered folds.
 
-    ``naive_rmse`` is the error of repeating the last close, which is hard to beat. Each symbol's ``best``
-    kind is refitted without the last samples; reports its ``holdout`` error and its ``feature_weights``.
+    Each fold scales and trains on the samples before it. ``naive_rmse`` is the error of repeating the last close,
+    which is hard to beat. Each symbol's ``best`` kind is refitted without the last samples; reports its ``holdout``
+    error and its ``feature_weights``.
     """
-    folds = datasets.Folds.equal_blocks()
+    folds, features = datasets.Folds.equal_blocks(), _PRICE_FEATURES.columns
     located = levels.prior_levels(levels.with_periods(inputs.minute_bars(spark, data_dir)))
     # A row describes the bar before the one that it predicts, so its warm-up is one bar shorter.
     samples = datasets.horizon_samples(
         levels.with_distances(located, _LEVELS, "close"), _PRICE_FEATURES, [1], WARMUP_BARS - 1
     )
-    held_out = f"samples > {holdout_samples} AND sample_no >= samples - {holdout_samples}"
-    samples = materialize(derive(samples.where(f"samples >= {min_samples}"), fold=folds.fold, held_out=held_out))
-    scaling = Scaling.fit(samples.where("fold < 0 AND NOT held_out"), _PRICE_FEATURES.columns)
-    samples = materialize(scaling.apply(samples).drop(*scaling.features))
-
-    models = _NextCloseModels(samples, KINDS, [f"fold < {fold}" for fold in range(len(folds))], trees)
-    scored = union_all(models.predict(samples.where(f"fold = {fold}"), fold) for fold in range(len(folds)))
-    results = summarize(
-        summarize(scored, ["symbol", "model", "fold"], **_PRICE_ERRORS),
-        ["symbol", "model"],
-        n="sum(n)",
-        **{name: f"avg({name})" for name in ("naive_rmse", "rmse", "mae", "r_squared")},
+    samples = materialize(samples.where(F.col("samples") >= min_samples).withColumn("fold", F.expr(folds.fold)))
+    samples = lay_out(samples, _BAR).withColumn("x", tree_inputs(features))
+
+    def validated(case: tuple[str, int]) -> DataFrame:
+        kind, fold = case
+        block = samples.where(F.col("fold") == fold)
+        return _predict_next_close(samples, F.expr(folds.starts[fold]), block, kind, trees)[0]
+
+    cases = [(kind, fold) for kind in KINDS for fold in range(len(folds))]
+    scored = reduce(DataFrame.unionByName, concurrently(spark, validated, cases))
+    results = materialize(
+        summarize(scored, ["symbol", "model", "fold"], **_PRICE_ERRORS)
+        .groupBy("symbol", "model")
+        .agg(F.sum("n").alias("n"), *(F.avg(name).alias(name) for name in ("naive_rmse", "rmse", "mae", "r_squared")))
+        .withColumn("best", F.row_number().over(Window.partitionBy("symbol").orderBy("rmse", "model")) == 1)
     )
-    results = materialize(derive(results, best="row_number() OVER (PARTITION BY symbol ORDER BY rmse, model) = 1"))
-    folder = output_folder(spark, out_dir, "compare_regressors")
-    _report_refit(samples, results.where("best").select("symbol", "model"), trees, folder)
+
+    winners = results.where(F.col("best")).select("symbol", "model")
+    if kinds := sorted(winners.agg(F.collect_set("model")).first()[0]):
+        count = F.col("samples")
+        kept = F.when(count > holdout_samples, count - holdout_samples).otherwise(count)
+        held_out = samples.where(F.col("sample_no") >= kept)
+        refits = concurrently(spark, lambda kind: _predict_next_close(samples, kept, held_out, kind, trees), kinds)
+        rescored = reduce(DataFrame.unionByName, (rows for rows, _ in refits))
+        weights = [(kind, *pair) for kind, (_, values) in zip(kinds, refits) for pair in zip(features, values)]
+        write_reports(
+            output_folder(spark, out_dir, "compare_regressors"),
+            holdout=summarize(rescored, winners.columns, **_PRICE_ERRORS).join(winners, winners.columns),
+            feature_weights=spark.createDataFrame(weights, "model string, feature string, weight double"),
+        )
     return results
 
 
@@ -150,25 +134,30 @@ def multi_horizon_regression(
 ) -> DataFrame:
     """Percent returns over several horizons, predicted by boosted trees for each symbol's last fifth.
 
-    Each horizon has its own model, whose labels stop short of the held-out bars, and whose predictions
-    are shrunk towards 0 while there is little history. Reports the ``quality``.
+    Each horizon has its own model, which trains on every label that stops short of the held-out bars. Returns
+    are learned in units of the recent true range, with Huber weights. Reports the ``quality``.
     """
-    samples = datasets.horizon_samples(inputs.minute_bars(spark, data_dir), MULTISCALE, horizons)
-    samples = materialize(derive(samples, x=tree_inputs(MULTISCALE.columns)).drop(*MULTISCALE.columns))
-    held_out = samples.where(f"{datasets.split_by_share()} = 'validation'")
-    training_rows = samples.where(f"{datasets.split_by_share()} = 'train'").count()
+    features = MULTISCALE + FeatureSet(indicators.atr([60]), [], ["atr_60_rel"])
+    samples = materialize(
+        datasets.horizon_samples(inputs.minute_bars(spark, data_dir), features, horizons)
+        .withColumns({"x": tree_inputs(features.columns), "cut": F.expr(datasets.share_of("samples", 0.8))})
+        .drop(*features.columns)
+    )
+    number, cut = F.col("sample_no"), F.col("cut")
+    training, held_out = lay_out(samples.where(number < cut), _BAR), samples.where(number >= cut)
 
     def predicted(horizon: int) -> DataFrame:
-        label = _training_return(horizon, f"{datasets.split_by_share(purge=horizon)} = 'train'")
-        return project(
-            with_tree_prediction(held_out, fit_trees(samples, _BAR, label, "boosting", trees), "predicted"),
+        move, is_latest = _return_pct(horizon) / _usual_return_pct(horizon), number >= (1 - SIZING_SHARE) * cut
+        known = training.where(number + horizon < cut)
+        model = fit_trees(known, move, is_latest, "boosting", trees, _huber_weight(move))
+        return with_tree_prediction(held_out, model, "move").select(
             *_BAR,
-            horizon=str(horizon),
-            actual_return_pct=_return_pct(horizon),
-            predicted_return_pct=f"{literal(credibility(training_rows, horizon))} * coalesce(predicted, 0)",
+            F.lit(horizon).alias("horizon"),
+            _return_pct(horizon).alias("actual_return_pct"),
+            (F.coalesce("move", F.lit(0)) * _usual_return_pct(horizon)).alias("predicted_return_pct"),
         )
 
-    results = materialize(union_all(concurrently(spark, predicted, horizons)))
+    results = materialize(reduce(DataFrame.unionByName, concurrently(spark, predicted, horizons)))
     quality = summarize(
         results,
         ["horizon"],
