@@ -217,6 +217,7 @@ def trade(bars, setup, entries, max_risk_bps, fees, limit_order):
             row |= {
                 "exit_ts": bars[i].ts,
                 "exit_reason": reason,
+                "gross_bps": 1e4 * gain / price,
                 "net_bps": 1e4 * gain / price - fees[reason != "target"],
             }
             row["half"], busy_until = "first_half" if i < len(bars) // 2 else "second_half", i
@@ -290,13 +291,53 @@ def signal_free_benchmark(bars, folder):
         yield counts | {"symbol": bars[0].symbol, "direction": side, "mean_gross_bps": plain.mean(gains)}
 
 
+def trade_means(trades):
+    means = {f"mean_{name}": plain.mean([getattr(t, name) for t in trades]) for name in ("gross_bps", "net_bps")}
+    return means | {"trades": len(trades), "win_share": plain.mean([t.net_bps > 0 for t in trades])}
+
+
+def flow_tag_results(bars, folder):
+    sources = {
+        "volume": ({z["entry_ts"]: z for z in zone_flow_tags(bars, folder)}, "divergence whale_tag retail_against"),
+        "trap": ({t.get("signal_ts"): t for t in trapped_traders(bars, folder)}, "oi_rose"),
+    }
+    tagged = []
+    for t in (*zone_retest_trades(bars, folder), *reversal_trades(bars, folder)):
+        if t["setup"] in sources and t["exit_reason"] != "open":
+            origins, tags = sources[t["setup"]]
+            tagged += [SimpleNamespace(**t, tag=k, label=str(origins[t["entry_ts"]][k]).lower()) for k in tags.split()]
+    for trades in grouped(tagged, "setup", "tag", "label").values():
+        yield vars(trades[0]) | trade_means(trades)
+
+
+def setup_benchmark_edge(bars, folder):
+    trades = [SimpleNamespace(**t) for t in (*zone_retest_trades(bars, folder), *reversal_trades(bars, folder))]
+    closed = (t for t in trades if t.exit_reason != "open")
+    for (setup, side), finished in grouped(closed, "setup", "direction").items():
+        gains, entered, price, stop = [], -60, None, None
+        for i, bar in enumerate(bars):
+            if price and -top(bar, -side) <= side * price * (1 - side * stop / 1e4) + 1e-9:
+                gains, price = [*gains, -stop], None
+            elif price and top(bar, side) >= side * price * (1 + side * 1.5 * stop / 1e4) - 1e-9:
+                gains, price = [*gains, 1.5 * stop], None
+            elif price and i - entered == 240:
+                gains, price = [*gains, side * 1e4 * (bar.close / price - 1)], None
+            if price is None and i - entered >= 60:
+                risks = [t.risk_bps for t in trades if t.setup == setup and t.entry_ts <= bar.ts]
+                entered, price, stop = i, bar.close, plain.mean(risks) or (20 if setup == "imbalance" else 25)
+        row = vars(finished[0]) | trade_means(finished)
+        edge = row["mean_gross_bps"] - plain.mean(gains) if gains else None
+        yield row | {"benchmark_trades": len(gains), "benchmark_gross_bps": plain.mean(gains), "edge_bps": edge}
+
+
 def by_loop(loop, folder):
     return [row for bars in plain.perp_bars(folder).values() for row in loop(bars, folder)]
 
 
 LOOPS = [
     volume_zones, multi_venue_zones, zone_flow_tags, trapped_traders, delta_bubbles, bubble_reclaims,
-    bubble_resolutions, zone_retest_trades, reversal_trades, signal_free_benchmark,
+    bubble_resolutions, zone_retest_trades, reversal_trades, signal_free_benchmark, flow_tag_results,
+    setup_benchmark_edge,
 ]
 
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import flow, metrics
 from tickloom.functions.paths import toward
-from tickloom.functions.running import equity
-from tickloom.functions.windows import Formulas
+from tickloom.functions.running import equity, running_sum
+from tickloom.functions.windows import Formulas, Touch, lead
 from tickloom.operators import exits, imbalances, reversals, venues, zones
 from tickloom.operators.exits import TradeRules
 from tickloom.operators.frames import derive, join_lookup, project, summarize, union_all, union_sources
-from tickloom.operators.series import Series, accumulate, with_formulas
+from tickloom.operators.labels import TOUCH_SLACK
+from tickloom.operators.overlap import select_non_overlapping
+from tickloom.operators.series import BY_MINUTE, Series, accumulate, with_formulas
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder, run_all
 from tickloom.sources.logs import write_reports
@@ -304,3 +307,114 @@ def signal_free_benchmark(
         targets="count_if(exit_reason = 'target')",
         mean_gross_bps="avg(gross_bps)",
     )
+
+
+def flow_tag_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished volume-zone and trap trades by the value of each flow tag, to show whether a tag pays.
+
+    Zone trades are tagged as in :func:`zone_flow_tags`, and traps by whether open interest rose. Tags only sort the
+    trades and never change which are taken.
+    """
+    bars = materialize(_marked_bars(spark, data_dir, _TRAP))
+    followed, traps = materialize(_volume_zones(bars)), reversals.trapped_traders(bars)
+    rules = {"volume": ZONE_RULES["volume"], "trap": REVERSAL_RULES["trap"]}
+
+    def tags(*names: str) -> Column:
+        pairs = (F.struct(F.lit(name).alias("tag"), F.col(name).cast("string").alias("label")) for name in names)
+        return F.array(*pairs).alias("tags")
+
+    zone_tags = zones.tag_retests(followed, bars).select(
+        "symbol", "zone_ts", tags("divergence", "whale_tag", "retail_against")
+    )
+    is_long = F.col("direction") == 1
+    retests = followed.join(zone_tags, ["symbol", "zone_ts"]).select(
+        "symbol", "direction", "tags",
+        F.lit("volume").alias("setup"),
+        F.col("end_seq").alias("seq"),
+        F.when(is_long, F.col("zone_high")).otherwise(F.col("zone_low")).alias("entry_price"),
+        F.when(is_long, F.col("zone_low")).otherwise(F.col("zone_high")).alias("stop_ref"),
+    )
+    sprung = traps.where(F.col("signal_seq").isNotNull()).select(
+        "symbol", "direction", tags("oi_rose"),
+        F.lit("trap").alias("setup"),
+        F.col("signal_seq").alias("seq"),
+        "entry_price", "stop_ref",
+    )
+    entries = exits.with_risk(exits.with_rules(retests, rules), buffered="entry_price").unionByName(
+        exits.with_risk(exits.with_rules(sprung, rules))
+    )
+    return (
+        exits.take_trades(entries, bars, rules)
+        .where(F.col("exit_reason") != "open")
+        .select("*", F.inline("tags"))
+        .groupBy("symbol", "setup", "tag", "label")
+        .agg(
+            F.count("*").alias("trades"),
+            F.avg((F.col("net_bps") > 0).cast("int")).alias("win_share"),
+            F.avg(1e4 * F.col("gain") / F.col("entry_price")).alias("mean_gross_bps"),
+            F.avg("net_bps").alias("mean_net_bps"),
+        )
+    )
+
+
+def setup_benchmark_edge(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Mapping[str, TradeRules] = ZONE_RULES | REVERSAL_RULES,
+    target_r: float = 1.5,
+    hold_bars: int = 240,
+    spacing_bars: int = 60,
+) -> DataFrame:
+    """Each setup's gain per side over trades without a signal that risk what the setup usually does.
+
+    Each setup is set against the long and short books of :func:`signal_free_benchmark`, with a stop as far away as
+    the mean risk of the setup's trades so far, or its least risk before the first. ``edge_bps`` is before fees.
+    """
+    bars = materialize(_marked_bars(spark, data_dir, _AGGRESSION + _BUBBLE + _WHALE_BUBBLE + _TRAP))
+    events = _zone_events(bars, data_dir, rules).unionByName(_reversal_events(bars, rules), allowMissingColumns=True)
+    trades = materialize(exits.take_trades(materialize(events.where(F.col("seq").isNotNull())), bars, rules))
+
+    per_setup, books = BY_MINUTE.per("symbol", "setup"), ["symbol", "setup", "direction"]
+    least_risks = F.map_from_arrays(F.lit(list(rules)), F.lit([chosen.min_risk_bps for chosen in rules.values()]))
+    copies = bars.select(*_BAR, "seq", "high", "low", "close", F.explode(least_risks).alias("setup", "least"))
+    with_entries = copies.join(trades.select("symbol", "setup", "seq", "risk_bps"), ["symbol", "setup", "seq"], "left")
+    risked = accumulate(
+        materialize(with_entries), per_setup, risks=running_sum("risk_bps"), entries=running_sum("sign(risk_bps)")
+    ).withColumn("stop_bps", F.coalesce(F.try_divide("risks", "entries"), "least"))
+
+    sides, searches, outcomes = {"long": 1, "short": -1}, {}, []
+    for side, direction in sides.items():
+        gains = {"stop": -F.col("stop_bps"), "target": target_r * F.col("stop_bps")}
+        for kind, gain in gains.items():
+            upward = (kind == "target") == (direction == 1)
+            level = F.col("close") * (1 + direction * gain / 1e4) + (-TOUCH_SLACK if upward else TOUCH_SLACK)
+            risked = risked.withColumn(f"{side}_{kind}", level)
+            searches[f"{side}_{kind}_step"] = Touch(f"{side}_{kind}", hold_bars, upward)
+        stop_step, target_step = (F.col(f"{side}_{kind}_step") for kind in gains)
+        held = F.least(stop_step, target_step, F.when(F.col("last_close").isNotNull(), hold_bars))
+        gross = (
+            F.when(held == stop_step, gains["stop"])
+            .when(held == target_step, gains["target"])
+            .otherwise(direction * 1e4 * (F.col("last_close") / F.col("close") - 1))
+        )
+        outcomes.append(F.struct(F.lit(direction).alias("direction"), held.alias("held"), gross.alias("gross_bps")))
+    free_from = F.when(F.col("held").isNotNull(), F.col("seq") + F.greatest("held", F.lit(spacing_bars)))
+    ahead = Formulas([{"last_close": lead("close", hold_bars)}, searches], lookahead=hold_bars)
+    candidates = with_formulas(risked, ahead, per_setup).select("symbol", "setup", "seq", F.inline(F.array(*outcomes)))
+    taken = select_non_overlapping(
+        candidates.withColumn("free_from", free_from), books, "seq", "free_from", max(hold_bars, spacing_bars)
+    )
+    benchmark = taken.groupBy(*books).agg(
+        F.count("gross_bps").alias("benchmark_trades"), F.avg("gross_bps").alias("benchmark_gross_bps")
+    )
+    return (
+        trades.where(F.col("exit_reason") != "open")
+        .groupBy(*books)
+        .agg(
+            F.count("*").alias("trades"),
+            F.avg(1e4 * F.col("gain") / F.col("entry_price")).alias("mean_gross_bps"),
+            F.avg("net_bps").alias("mean_net_bps"),
+        )
+        .join(benchmark, books, "left")
+        .withColumn("edge_bps", F.col("mean_gross_bps") - F.col("benchmark_gross_bps"))
+    )
