@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 from dataclasses import asdict
 from functools import cache
+from hashlib import md5
 from itertools import product
 from types import SimpleNamespace
 
 import pandas as pd
 
 from tests import plain
-from tests.support import assert_same, column, grouped, records
+from tests.support import assert_same, column, grouped, records, rows_of
 from tickloom.operators.breakouts import PARAMETERS, BreakoutGrid
 from tickloom.plans import breakouts, breakouts_sql
 from tickloom.sources.logs import read_log
@@ -20,25 +21,25 @@ GRID = BreakoutGrid()
 
 
 def play(path, entry, target, false_exit, runs_on):
-    """The exit reason and gain of a long along ``path``, whose prices are relative to the entry."""
+    """The exit reason, gain and exit step of a long along ``path``, whose prices are relative to the entry."""
     risk, candles_closed, banked = entry.risk_ticks, 0, None
     for i, bar in enumerate(path):
         if banked is not None:
             if bar.low <= 0:
-                return "stop", banked / 2
+                return "stop", banked / 2, i
             if bar.high >= 4 * risk + 1:
-                return "target", (banked + 4 * risk) / 2
+                return "target", (banked + 4 * risk) / 2, i
         elif bar.low <= -risk:
-            return "stop", -risk
+            return "stop", -risk, i
         elif bar.high >= target + 1 and (i > 0 or entry.entry_rule != "retest"):
             if not runs_on:
-                return "target", target
+                return "target", target, i
             banked = target
         elif i + 1 == len(path) or path[i + 1].candle != bar.candle:
             candles_closed += 1
             if false_exit and candles_closed <= 2 and bar.close < bar.level:
-                return "false_breakout", bar.close
-    return "flat_eod", path[-1].close if banked is None else (banked + path[-1].close) / 2
+                return "false_breakout", bar.close, i
+    return "flat_eod", path[-1].close if banked is None else (banked + path[-1].close) / 2, len(path) - 1
 
 
 def outcomes(entry, day, day_before):
@@ -61,19 +62,22 @@ def outcomes(entry, day, day_before):
 
 
 @cache
-def all_trades(folder):
-    """Each configuration's trades, by date."""
+def entries_and_days(folder):
     sql = f"""FROM ({breakouts_sql.BREAKOUT_ENTRIES}) JOIN ({breakouts_sql.BREAKOUT_CANDLES})
               USING (symbol, or_minutes, candle_end, direction) JOIN instruments USING (symbol) ORDER BY candle_end"""
     kept_days = {}
     for symbol, bars in plain.minute_bars(folder).items():
         days = grouped((bar for bar in bars if 570 <= bar.minute < 960), "day")
         kept_days[symbol] = {date: day for date, day in days.items() if len(day) >= 60 and day[0].minute <= 575}
+    return records(folder, sql), kept_days
+
 
+@cache
+def all_trades(folder):
+    """Each configuration's trades, by date."""
+    all_entries, kept_days = entries_and_days(folder)
     trades = defaultdict(list)
-    for (symbol, date, *rules), entries in grouped(
-        records(folder, sql), "symbol", "trade_date", *PARAMETERS[:3]
-    ).items():
+    for (symbol, date, *rules), entries in grouped(all_entries, "symbol", "trade_date", *PARAMETERS[:3]).items():
         days, played = kept_days[symbol], {}
         day_before = days.get(max((d for d in days if d < date), default=None), [])
         years_back = sum(date < (pd.Timestamp(max(days)) - pd.DateOffset(months=months)).date() for months in (12, 24))
@@ -87,7 +91,7 @@ def all_trades(folder):
                 continue
             if entry.candle_end not in played:
                 played[entry.candle_end] = outcomes(entry, days[date], day_before)
-            for exits, (reason, gain) in played[entry.candle_end].items():
+            for exits, (reason, gain, _) in played[entry.candle_end].items():
                 result = SimpleNamespace(
                     entry=entry, symbol=symbol, reason=reason, net=gain - 2, money=(gain - 2) * entry.tick_value
                 )
@@ -168,3 +172,44 @@ def test_selection(spark, tables, tmp_path):
     assert_same(breakouts.breakout_selection(spark, tables, tmp_path, min_opt_trades=4, min_val_trades=3), expected)
     totals = column(read_log(spark, f"{tmp_path}/reports/test_costs"), "total_net", "cost_ticks")
     assert totals == sorted(totals, reverse=True)
+
+
+def test_daily_cap(spark, tables):
+    entries, kept_days = entries_and_days(tables)
+    standard = grouped(entries, *PARAMETERS[:3], "volume_ok")[15, "next_open", "level_40", True]
+    expected = []
+    for (symbol, date), candidates in grouped(standard, "symbol", "trade_date").items():
+        day, taken = [bar for bar in kept_days[symbol][date] if bar.minute < 955], []
+        for entry in candidates:
+            candle_last = max(bar.ts for bar in day if bar.ts < entry.candle_end)
+            if taken and (candle_last <= taken[-1]["exit_ts"] or taken[-1]["net_ticks"] > 0):
+                continue
+            reason, gain, held = outcomes(entry, day, [])["3R", True]
+            exit_ts = [bar.ts for bar in day if bar.ts >= entry.entry_ts][held]
+            result = {"trade_no": len(taken) + 1, "exit_ts": exit_ts, "exit_reason": reason, "net_ticks": gain - 2}
+            taken.append(vars(entry) | result)
+        expected += [trade | {"daily_cap": cap} for cap in (1, 2, 3) for trade in taken[:cap]]
+    assert any(trade["trade_no"] > 1 for trade in expected)
+    assert_same(breakouts.breakout_daily_cap(spark, tables), expected)
+
+
+def test_direction_edge(spark, shared_tables):
+    _, kept_days = entries_and_days(shared_tables)
+    result = breakouts.breakout_direction_edge(spark, shared_tables, min_opt_trades=3, min_val_trades=3)
+    rows, expected = rows_of(result), []
+    assert any(row.chosen for row in rows) and sum(row.standard for row in rows) == 1
+    for row in rows:
+        taken = all_trades(shared_tables)[tuple(getattr(row, name) for name in PARAMETERS)]
+        tested, flipped = [trade for trade in taken if trade.period == "test"], []
+        for trade, run in product(tested, range(5)):
+            entry, days = trade.entry, kept_days[trade.symbol]
+            side = 1 if md5(f"{entry.symbol}:{entry.trade_date}:{run}".encode()).hexdigest() < "8" else -1
+            day_before = days.get(max((d for d in days if d < entry.trade_date), default=None), [])
+            played = outcomes(SimpleNamespace(**vars(entry) | {"direction": side}), days[entry.trade_date], day_before)
+            net = played[row.target_rule, False][1] - 2
+            flipped.append((net / entry.risk_ticks, net * entry.tick_value / 5))
+        own, random = plain.mean([t.net / t.entry.risk_ticks for t in tested]), plain.mean([r for r, _ in flipped])
+        figures = {"trades": len(tested), "mean_net_r": own, "random_mean_net_r": random, "edge_r": own - random}
+        money = {"total_money": sum(t.money for t in tested), "random_total_money": sum(m for _, m in flipped)}
+        expected.append(vars(row) | figures | money)
+    assert_same(result, expected)

@@ -11,6 +11,7 @@ from dataclasses import dataclass, fields
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.functions.numeric import literal, side_of, ticks
@@ -174,6 +175,7 @@ def breakout_entries(
         level=ticks(toward("direction", "or_high", "or_low")),
         opposite=ticks(toward("-direction", "or_high", "or_low")),
         prev_extreme=ticks(toward("direction", "prev_high", "prev_low")),
+        prev_opposite=ticks(toward("-direction", "prev_high", "prev_low")),
         minutes=f"slice(minutes, {soon})",
         opens=f"slice(opens, {soon})",
         adverse=f"slice({toward('-direction')}, {soon})",
@@ -184,7 +186,7 @@ def breakout_entries(
     opened = at("opens", "step")
     entries = project(
         filled.where("step <= size(opens)"),
-        *candle, "level", "opposite", "prev_extreme", "entry_rule",
+        *candle, "level", "opposite", "prev_extreme", "prev_opposite", "entry_rule",
         entry_bar="next_bar + step - 1",
         entry_ts=clock.plus_minutes("candle_end", f"{at('minutes', 'step')} - end_minute"),
         entry_ticks=f"IF(entry_rule = 'retest' AND direction * ({opened} - level) > 0, level, {opened})",
@@ -226,6 +228,7 @@ def _paths_from_entry(entries: DataFrame, days: DataFrame, rules: BreakoutRules)
         *entries.columns, "tick_value",
         favourable=f"slice({toward('direction')}, entry_bar, size(minutes))",
         adverse=f"slice({toward('-direction')}, entry_bar, size(minutes))",
+        minutes="slice(minutes, entry_bar, size(minutes))",
         early_minutes=f"slice(minutes, {early})",
         early_closes=f"slice(closes, {early})",
         last_step="size(minutes) - entry_bar + 1",
@@ -266,7 +269,7 @@ def _exit_steps(paths: DataFrame, target_rules: Sequence[str], rules: BreakoutRu
 
 def _outcome(cost_ticks: float) -> list[dict[str, str]]:
     """Steps that turn :func:`_exit_steps` and a ``false_exit`` setting into the exit's reason and result."""
-    _, first_leg = earliest(
+    first_step, first_leg = earliest(
         {
             "stop": "stop_step",
             "target": "target_step",
@@ -274,7 +277,7 @@ def _outcome(cost_ticks: float) -> list[dict[str, str]]:
             "flat_eod": "last_step",
         }
     )
-    _, runner = earliest({"stop": "runner_stop", "target": "runner_target", "flat_eod": "last_step"})
+    runner_step, runner = earliest({"stop": "runner_stop", "target": "runner_target", "flat_eod": "last_step"})
     first_gain = f"""CASE first_leg WHEN 'stop' THEN -risk_ticks WHEN 'target' THEN target_gain
         WHEN 'false_breakout' THEN direction * ({at("early_closes", "false_step")} - entry_ticks)
         ELSE closing_gain END"""
@@ -284,24 +287,36 @@ def _outcome(cost_ticks: float) -> list[dict[str, str]]:
         {"first_leg": first_leg, "runner": runner},
         {
             "exit_reason": f"IF({runs_on}, runner, first_leg)",
+            "exit_step": f"IF({runs_on}, {runner_step}, {first_step})",
             "net_ticks": f"IF({runs_on}, (target_gain + {runner_gain}) / 2, {first_gain}) - {cost_ticks}",
         },
         {"money": "net_ticks * tick_value"},
     ]
 
 
-def distinct_trades(
+def resolve_exits(
     entries: DataFrame, days: DataFrame, grid: BreakoutGrid = BreakoutGrid(), rules: BreakoutRules = BreakoutRules()
 ) -> DataFrame:
-    """Every trade that some configuration takes, with the ``filters`` under which it is the day's first.
+    """Each entry's exit under every ``target_rule`` and ``false_exit`` of the grid, as if it were the only trade.
 
     Within a bar the stop comes before the target, which must be passed by a tick. A false breakout
     is an early candle that closes back inside the range. Whatever is left goes flat at the day's end.
     """
-    taken = _first_of_day(entries, grid)
-    steps = _exit_steps(_paths_from_entry(taken, days, rules), grid.target_rule, rules)
+    steps = _exit_steps(_paths_from_entry(entries, days, rules), grid.target_rule, rules)
     trades = derive(expand_grid(steps, false_exit=grid.false_exit), *_outcome(rules.cost_ticks))
-    return trades.select(*taken.columns, "tick_value", "target_rule", "false_exit", "exit_reason", "net_ticks", "money")
+    minutes_held = F.element_at("minutes", F.col("exit_step")) - F.col("minutes")[0]
+    return trades.select(
+        *entries.columns, "tick_value", "target_rule", "false_exit", "exit_reason", "net_ticks", "money",
+        (F.col("entry_bar") + F.col("exit_step") - 1).alias("exit_bar"),
+        F.timestamp_seconds(F.unix_seconds("entry_ts") + 60 * minutes_held).alias("exit_ts"),
+    )
+
+
+def distinct_trades(
+    entries: DataFrame, days: DataFrame, grid: BreakoutGrid = BreakoutGrid(), rules: BreakoutRules = BreakoutRules()
+) -> DataFrame:
+    """Every trade that some configuration takes, with the ``filters`` under which it is the day's first."""
+    return resolve_exits(_first_of_day(entries, grid), days, grid, rules)
 
 
 def per_configuration(trades: DataFrame) -> DataFrame:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import metrics
 from tickloom.operators import breakouts
 from tickloom.operators.breakouts import PARAMETERS, BreakoutGrid, BreakoutRules
 from tickloom.operators.frames import derive, expand_grid, spread, summarize
-from tickloom.operators.ledger import breakdown
+from tickloom.operators.ledger import breakdown, limit_per_day
+from tickloom.operators.series import Series
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder, run_all
 from tickloom.sources.logs import write_delimited, write_reports
@@ -26,6 +28,9 @@ STANDARD_ENTRY = BreakoutGrid(
 )
 """The textbook entry, with every way of leaving it."""
 
+STANDARD = replace(STANDARD_ENTRY, target_rule=["3R"], false_exit=[True])
+"""The textbook configuration."""
+
 _TRADE_COLUMNS = (
     "symbol", "trade_date", "period", "direction", "entry_ts",
     "risk_ticks", "exit_reason", "net_ticks", "tick_value", "money",
@@ -111,6 +116,41 @@ def breakout_trades(
     return trades
 
 
+def breakout_daily_cap(
+    spark: SparkSession,
+    data_dir: str,
+    daily_caps: Sequence[int] = (1, 2, 3),
+    stop_after_win: bool = True,
+    rules: BreakoutRules = BreakoutRules(),
+) -> DataFrame:
+    """A day's standard breakouts traded one after another, under each limit on the trades of a day.
+
+    A breakout is taken only if its candle's last bar comes after the exit of the trade before.
+    """
+    day = ["symbol", "trade_date"]
+    columns = ["direction", "entry_ts", "risk_ticks", "exit_ts", "exit_reason", "net_ticks"]
+    entries, days = _entries(spark, data_dir, STANDARD, rules)
+    candidates = breakouts.resolve_exits(entries.where(F.col("volume_ok")), days, STANDARD, rules)
+
+    def take_if_flat(taken: Column, candidate: Column) -> Column:
+        is_busy = candidate["entry_bar"] - 1 <= F.try_element_at(taken, F.lit(-1))["exit_bar"]
+        return F.when(is_busy, taken).otherwise(F.array_append(taken, candidate))
+
+    # A day has at most one candidate per five-minute candle.
+    in_turn = (
+        candidates.groupBy(*day)
+        .agg(F.array_sort(F.collect_list(F.struct("candle_end", "entry_bar", "exit_bar", *columns))).alias("all"))
+        .select(*day, F.posexplode(F.aggregate("all", F.slice("all", 1, 0), take_if_flat)).alias("place", "trade"))
+        .select(*day, (F.col("place") + 1).alias("trade_no"), "trade.*")
+    )
+    by_number = Series(day, ["trade_no"], "trade_no")
+    return (
+        limit_per_day(in_turn, by_number, max(daily_caps), "net_ticks > 0" if stop_after_win else None)
+        .select(*day, F.explode(F.lit(list(daily_caps))).alias("daily_cap"), "trade_no", *columns)
+        .where(F.col("trade_no") <= F.col("daily_cap"))
+    )
+
+
 def breakout_grid(
     spark: SparkSession,
     data_dir: str,
@@ -200,3 +240,54 @@ def breakout_selection(
     chosen = materialize(trades.join(first_of_equals, list(PARAMETERS), "left_semi"))
     _report_choice(chosen, rules, cost_scenarios, output_folder(spark, out_dir, "breakout_selection"))
     return ranked
+
+
+def breakout_direction_edge(
+    spark: SparkSession,
+    data_dir: str,
+    rules: BreakoutRules = BreakoutRules(),
+    min_opt_trades: int = 100,
+    min_val_trades: int = 30,
+    random_runs: int = 5,
+) -> DataFrame:
+    """The test trades of the chosen and the standard configuration against coin flips on the same entries.
+
+    A flipped trade keeps its entry and risk, and exits by the same rules for its own side, though never as a false
+    breakout. The coin is a hash of symbol, date and run. Without an ``edge_r``, the direction of the breakout has
+    added nothing to the exit rules.
+    """
+    grid = BreakoutGrid()
+    entries, days = _entries(spark, data_dir, grid, rules)
+    trades = breakouts.per_configuration(materialize(breakouts.distinct_trades(entries, days, grid, rules)))
+    is_standard = F.least(*(F.col(name).isin(values) for name, values in asdict(STANDARD).items()))
+    ranked = _ranked(trades, grid, min_opt_trades, min_val_trades)
+    wanted = ranked.select(*PARAMETERS, "chosen", is_standard.alias("standard"))
+    # There is at most one row per configuration of the grid to broadcast.
+    tested = materialize(
+        trades.where(F.col("period") == "test").join(
+            F.broadcast(wanted.where(F.col("chosen") | F.col("standard"))), list(PARAMETERS)
+        )
+    )
+
+    entry = ["symbol", "trade_date", "entry_rule", "entry_bar", "entry_ts", "entry_ticks", "risk_ticks", "level"]
+    sides = (
+        F.struct((sign * F.col("direction")).alias("direction"), F.col(extreme).alias("prev_extreme"))
+        for sign, extreme in ((1, "prev_extreme"), (-1, "prev_opposite"))
+    )
+    both_ways = tested.select(*entry, F.struct(*PARAMETERS).alias("settings"), F.inline(F.array(*sides)))
+    goes_long = F.md5(F.concat_ws(":", "symbol", "trade_date", "run")) < "8"
+    mean_net_r = F.avg(F.col("net_ticks") / F.col("risk_ticks"))
+    flipped = (
+        breakouts.resolve_exits(both_ways, days, replace(grid, false_exit=[False]), rules)
+        .where(F.col("target_rule") == F.col("settings.target_rule"))
+        .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(random_runs - 1))))
+        .where(goes_long == (F.col("direction") == 1))
+        .groupBy(*(F.col("settings")[name].alias(name) for name in PARAMETERS))
+        .agg(mean_net_r.alias("random_mean_net_r"), (F.sum("money") / random_runs).alias("random_total_money"))
+    )
+    return (
+        tested.groupBy(*PARAMETERS, "chosen", "standard")
+        .agg(F.count("*").alias("trades"), mean_net_r.alias("mean_net_r"), F.sum("money").alias("total_money"))
+        .join(flipped, list(PARAMETERS))
+        .withColumn("edge_r", F.col("mean_net_r") - F.col("random_mean_net_r"))
+    )
