@@ -9,6 +9,7 @@ import pytest
 
 from tests import market, plain
 from tests.support import assert_same, grouped, records, rows_of, write_tables
+from tickloom import runtime
 from tickloom.plans import clusters, clusters_sql
 
 
@@ -114,3 +115,34 @@ def test_ranking_finds_a_link_only_where_there_is_one(spark, tmp_path, planted):
     (result,) = rows_of(clusters.cluster_entry_ranking(spark, folder).where("symbol = 'FUT'"))
     assert result.gain == pytest.approx(result.top_rate - result.rest_rate)
     assert (result.auc > 0.75) == (result.p_value < 0.05) == planted
+
+
+@pytest.mark.parametrize("page_bars", [2, 100])
+def test_entries_are_watched_without_a_time_limit(spark, shared_tables, page_bars):
+    expected, all_bars = [], plain.range_bars(shared_tables)
+    for cluster in records(shared_tables, clusters_sql.PRICE_CLUSTERS):
+        bars = all_bars[cluster.symbol]
+        last, tick = next(bar.seq for bar in bars if bar.bar_no == cluster.last_bar_no), bars[0].tick_size
+        low, high = round(cluster.cluster_low / tick), round(cluster.cluster_high / tick)
+        side, is_proven, entry = 0, False, None
+        for bar in bars[last + 14 :]:
+            close = round(bar.close / tick)
+            side = side or (close > high) - (close < low)
+            edge = high if side > 0 else low
+            if is_proven and side * (round((bar.low if side > 0 else bar.high) / tick) - edge) < 0:
+                entry = "retest", side, (min if side > 0 else max)(round(bar.open / tick), edge)
+            elif not is_proven and side * (close - edge) < 0:
+                entry = "reclaim", -side, close
+            is_proven |= side * (close - edge) >= 200
+            if entry:
+                found = dict(zip(("entry_type", "direction", "entry_ticks"), entry))
+                expected.append(vars(cluster) | found | {"entry_bar_no": bar.bar_no, "wait_bars": bar.seq - last})
+                break
+    assert {row["entry_type"] for row in expected} == {"retest", "reclaim"}
+
+    usual = runtime.block_slots(spark)
+    spark.conf.set(runtime.BLOCK_SLOTS, page_bars)
+    try:
+        assert_same(clusters.cluster_entries(spark, shared_tables), expected)
+    finally:
+        spark.conf.set(runtime.BLOCK_SLOTS, usual)

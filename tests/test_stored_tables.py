@@ -108,3 +108,19 @@ def test_a_corrected_bar_reaches_the_stored_tables(spark, tmp_path):
     assert_same(*(logs.read_latest(spark, f"{tmp_path}/{name}/prior_value_areas") for name in ("out", "fresh")))
     assert [before == after for before, after in zip(*versions)] == [True, False]
     assert_same(logs.read_current(spark, f"{out}/volatility_context", ["symbol", "made_at"]), map(vars, versions[1]))
+
+
+def test_sparse_measures_go_before_incomplete_rows(spark, tmp_path):
+    values = [{"delta": 0.0, "trade_count": 7}, {"delta": 1.0, "trade_count": 8, "close": 5.0}, {"delta": 2.0}, {}]
+    rows = [row | {"symbol": "A", "venue": "perp", "ts": utc(f"2025-01-06 00:0{k}")} for k, row in enumerate(values)]
+    tables = write_tables(tmp_path / "tables", venue_minutes=[*rows, *rows[2:], rows[3] | {"venue": "a/b"}])
+    result = rows_of(quality.drop_sparse_measures(spark, tables, tmp_path), "venue", "ts")
+    assert [(row.venue, row.measure_names, row.measure_values) for row in result] == [
+        ("a/b", [], []),
+        ("perp", ["delta", "trade_count"], [0, 7]),
+        ("perp", ["delta", "trade_count"], [1, 8]),
+    ]
+    stored = logs.read_latest(spark, f"{tmp_path}/complete_minutes/venue-perp")
+    assert (stored.columns[3:], stored.count()) == (["delta", "trade_count"], 2)
+    report = rows_of(logs.read_log(spark, f"{tmp_path}/reports/sparse_measures"), "venue")
+    assert [(len(row.dropped), row.rows_before, row.rows_after) for row in report] == [(29, 1, 1), (27, 4, 2)]

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import flow, metrics
 from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.scaling import Scaling
 from tickloom.operators import clusters, datasets, evaluation, exits
+from tickloom.operators.cleaning import PRICES
 from tickloom.operators.exits import TradeRules
 from tickloom.operators.frames import derive, expand_grid, join_lookup, project, summarize
 from tickloom.operators.series import BY_BAR_NO, Series, number_rows, with_formulas
 from tickloom.plans import inputs
-from tickloom.runtime import materialize
+from tickloom.runtime import block_slots, materialize
 
 _PLAIN = TradeRules(stop_buffer_bps=0.5, min_risk_bps=3.0, max_risk_bps=None, target_r=None, hold_bars=120)
 
@@ -48,6 +50,96 @@ def price_clusters(spark: SparkSession, data_dir: str, min_bars: int = 15, envel
     return clusters.price_clusters(inputs.listed_range_bars(spark, data_dir), min_bars, envelope_ticks).drop("last_seq")
 
 
+def cluster_entries(
+    spark: SparkSession, data_dir: str, min_bars: int = 15, envelope_ticks: int = 220, away_ticks: int = 200
+) -> DataFrame:
+    """Each finished cluster's entry: the retest of a break that held, or the reclaim after one that failed.
+
+    A cluster is watched without a time limit from the bar on which it is known to be over. It breaks at the first
+    close outside it. If a close gets ``away_ticks`` beyond that edge before one is back behind it, the first later
+    trade through the edge is a ``retest`` in the direction of the break. Otherwise that close back is a ``reclaim``
+    against it. Prices are whole ticks.
+    """
+    bars = materialize(number_rows(inputs.listed_range_bars(spark, data_dir), BY_BAR_NO))
+    in_ticks = {
+        name: F.rint(F.col(name) / F.col("tick_size")).cast("long").alias(name)
+        for name in (*PRICES, "cluster_low", "cluster_high")
+    }
+    bar = F.struct("seq", "bar_no", *(in_ticks[price] for price in PRICES))
+    pages = bars.groupBy("symbol", F.floor(F.col("seq") / block_slots(spark)).alias("page"))
+    pages = materialize(pages.agg(F.array_sort(F.collect_list(bar)).alias("bars")))
+
+    found = inputs.with_instrument(clusters.price_clusters(bars, min_bars, envelope_ticks), data_dir, "tick_size")
+    watched = found.select(
+        "symbol", "first_bar_no", "last_seq",
+        (F.col("last_seq") + min_bars - 1).alias("start"),
+        in_ticks["cluster_low"].alias("floor"),
+        in_ticks["cluster_high"].alias("ceiling"),
+    )
+    went_up, side, edge = F.col("hit.close") > F.col("ceiling"), F.col("side"), F.col("edge")
+    short_of_proof = edge + side * (away_ticks - 1)
+    broken = (
+        _first_outside(watched, pages, "close", "close")
+        .withColumn("side", F.when(went_up, 1).otherwise(-1))
+        .withColumn("edge", F.when(went_up, F.col("ceiling")).otherwise(F.col("floor")))
+        .withColumn("start", F.col("hit.seq"))
+        .withColumns({"floor": F.least(edge, short_of_proof), "ceiling": F.greatest(edge, short_of_proof)})
+    )
+    decided = materialize(_first_outside(broken, pages, "close", "close"))
+
+    has_failed = side * (F.col("hit.close") - edge) < 0
+    reclaims = decided.where(has_failed).withColumns(
+        {"entry_type": F.lit("reclaim"), "direction": -side, "entry_ticks": F.col("hit.close")}
+    )
+    proven = decided.where(~has_failed).withColumns(
+        {"start": F.col("hit.seq") + 1, "floor": F.when(side == 1, edge), "ceiling": F.when(side == -1, edge)}
+    )
+    fill = side * F.least(side * F.col("hit.open"), side * edge)
+    retests = _first_outside(proven, pages, "low", "high").withColumns(
+        {"entry_type": F.lit("retest"), "direction": side, "entry_ticks": fill}
+    )
+    return reclaims.unionByName(retests).select(
+        "symbol", "first_bar_no", "entry_type", "direction",
+        F.col("hit.bar_no").alias("entry_bar_no"),
+        "entry_ticks",
+        (F.col("hit.seq") - F.col("last_seq")).alias("wait_bars"),
+    )
+
+
+def _first_outside(watches: DataFrame, pages: DataFrame, low: str, high: str) -> DataFrame:
+    """The watches with ``hit``: the first bar from ``start`` on whose price is below ``floor`` or above ``ceiling``.
+
+    That bar lies on the page of ``start``, or on the first later page whose extremes are outside. Such a page is
+    looked for among ever more of the following pages' extremes, so the work follows the distance to the hit.
+    """
+
+    def is_outside(lowest: Column, highest: Column) -> Column:
+        return (lowest < F.col("floor")) | (highest > F.col("ceiling"))
+
+    extremes = pages.select(
+        "symbol", "page", F.array_min(f"bars.{low}").alias("lowest"), F.array_max(f"bars.{high}").alias("highest")
+    )
+    own_page = F.floor(F.col("start") / block_slots(pages.sparkSession))
+    waiting = watches = materialize(watches.drop("hit"))
+    visits, searched, reach = watches.withColumn("page", own_page), 0, 16
+    while not waiting.isEmpty():
+        ahead = materialize(
+            waiting.withColumn("page", F.explode(F.sequence(own_page + searched + 1, own_page + reach)))
+            .join(extremes, ["symbol", "page"])
+            .groupBy(*watches.columns)
+            .agg(
+                F.min(F.when(is_outside(F.col("lowest"), F.col("highest")), F.col("page"))).alias("page"),
+                (F.count("*") == reach - searched).alias("goes_on"),
+            )
+        )
+        visits = visits.unionByName(ahead.where(F.col("page").isNotNull()).drop("goes_on"))
+        waiting = ahead.where(F.col("page").isNull() & F.col("goes_on")).select(*watches.columns)
+        searched, reach = reach, 8 * reach
+    hits = F.filter("bars", lambda bar: (bar["seq"] >= F.col("start")) & is_outside(bar[low], bar[high]))
+    earliest = visits.join(pages, ["symbol", "page"]).groupBy(*watches.columns).agg(F.min(F.get(hits, 0)).alias("hit"))
+    return earliest.where(F.col("hit").isNotNull())
+
+
 def cluster_entry_study(
     spark: SparkSession,
     data_dir: str,

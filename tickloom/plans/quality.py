@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote_plus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.functions.running import previous
 from tickloom.operators import audits, cleaning
 from tickloom.operators.cleaning import ZeroRule
-from tickloom.operators.frames import fan_out, project
+from tickloom.operators.frames import fan_out, join_lookup, project
 from tickloom.operators.resampling import resample
 from tickloom.operators.series import BY_MINUTE, accumulate
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder
-from tickloom.sources.logs import run_stamp
+from tickloom.sources.logs import run_stamp, write_reports
 from tickloom.sources.tables import SIZE_BUCKETS, VENUE_MEASURES, read_table
 
 _SERIES = ["symbol", "venue"]
@@ -94,6 +95,39 @@ def repair_venue_minutes(
     return repaired.select(*key, *dict.fromkeys(name for rule in rules for name in rule.columns), "repaired")
 
 
+def drop_sparse_measures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_null_share: float = 0.5
+) -> DataFrame:
+    """Each venue's order-flow minutes without holes: mostly empty measures go first, then the rows still incomplete.
+
+    Venues differ in what they measure, so each row lists its ``measure_names`` and ``measure_values``. Every venue
+    is also written as a table of just its kept columns under ``complete_minutes``. Reports the ``sparse_measures``
+    and the row counts before and after.
+    """
+    rows, names = materialize(_venue_rows(spark, data_dir)), sorted(VENUE_MEASURES)
+    is_kept = (F.count_if(F.col(name).isNull()) <= max_null_share * F.count("*") for name in names)
+    venues = materialize(rows.groupBy("venue").agg(F.array(*is_kept).alias("kept"), F.count("*").alias("rows_before")))
+
+    def kept(values: Column) -> Column:
+        return F.filter(values, lambda _, place: F.col("kept")[place])
+
+    complete = (
+        join_lookup(rows, venues, ["venue"])
+        .withColumn("measure_values", kept(F.array(*(F.col(name).cast("double") for name in names))))
+        .where(F.forall("measure_values", F.isnotnull))
+    )
+    folder, version = output_folder(spark, out_dir, "drop_sparse_measures"), run_stamp()
+    for venue, columns in venues.select("venue", kept(F.lit(names))).collect():
+        own = complete.where(F.col("venue") == venue).select(*_SERIES, "ts", *columns)
+        own.write.parquet(f"{folder}/complete_minutes/venue-{quote_plus(venue)}/run={version}")
+    remaining = complete.groupBy("venue").agg(F.count("*").alias("rows_after"))
+    report = venues.join(remaining, "venue", "left").select(
+        "venue", F.array_except(F.lit(names), kept(F.lit(names))).alias("dropped"), "rows_before", "rows_after"
+    )
+    write_reports(folder, sparse_measures=report.fillna(0))
+    return complete.select(*_SERIES, "ts", kept(F.lit(names)).alias("measure_names"), "measure_values")
+
+
 def fill_and_winsorize(spark: SparkSession, data_dir: str, low: float = 0.001, high: float = 0.999) -> DataFrame:
     """Three features per minute bar, raw, with holes filled from neighbours, and clipped at the tails.
 
