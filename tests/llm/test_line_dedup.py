@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from tickloom.llm import line_dedup
 from tickloom.llm.line_dedup import deduplicated_documents, remove_repeated_lines
 
 SCHEMA = "doc_id long, text string"
@@ -44,7 +45,7 @@ def mutated_corpus(seed: int) -> dict[int, str]:
 
 @pytest.mark.parametrize(
     ("threshold", "tile_rows", "count_bits"),
-    [(Fraction(4, 5), 2048, 12), (Fraction(4, 5), 3, 4), (Fraction(1, 2), 9, 8)],
+    [(Fraction(4, 5), 2048, 4), (Fraction(4, 5), 3, 12), (Fraction(1, 2), 9, 12)],
 )
 def test_matches_all_pairs_comparison(spark, threshold, tile_rows, count_bits):
     texts = mutated_corpus(tile_rows)
@@ -53,6 +54,15 @@ def test_matches_all_pairs_comparison(spark, threshold, tile_rows, count_bits):
     assert {row.doc_id: row.text for row in result.collect()} == brute_force(texts, threshold)
 
 
+def test_a_huge_group_of_near_copies_is_settled_without_listing_its_pairs(spark, monkeypatch):
+    common, verify, verified = " ".join(f"w{number}" for number in range(30)), line_dedup._verify, []
+    monkeypatch.setattr(line_dedup, "_verify", lambda *given: verified.append(given[0].count()) or verify(*given))
+    documents = spark.createDataFrame([(number, f"{common} own{number}") for number in range(5000)], SCHEMA)
+    result = remove_repeated_lines(documents.coalesce(2), tile_rows=50, count_bits=16)
+    assert [row.doc_id for row in result.collect() if row.text] == [0]
+    assert len(verified) == 3 and sum(verified) < 6 * 5000
+
+
 def test_whole_table_matches_all_pairs_comparison(spark, shared_tables):
     smallest = f"{shared_tables}/../sf0.001"
     texts = dict(spark.read.parquet(f"{smallest}/documents.parquet").select("doc_id", "text").collect())

@@ -5,14 +5,15 @@ with A-Z folded). Words are ordered by rarity, so that two similar lines must sh
 their *prefix*. Lines that do are screened by length, by the position of the shared word and by a bitmap of their
 words; none of these filters can lose a match. The rest are verified on the words themselves.
 
-Only one earlier match is needed to remove a line, so the join runs twice. The first pass verifies just the most
+Only one earlier match is needed to remove a line, so the join runs in passes. The first verifies just the most
 promising partner per prefix word, which settles large groups of near copies without listing their pairs. The
-second pass gives the few lines that are still in doubt all of their partners.
+last one gives the few lines that are still in doubt all of their partners.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -87,15 +88,22 @@ def remove_repeated_lines(
     )
     load = _count_cells(lines.select("prefix"), _prefix_counts, count_bits)
 
-    likeliest = _candidates(lines.withColumn("asks", F.lit(True)), load, None, threshold, tile_rows)
-    matched = _verify(likeliest.where(F.col("earlier_doc_id").isNotNull()), texts, threshold)
-    in_doubt = likeliest.select(*LINE).join(matched, LINE, "left_anti")
-    asking = _checkpoint_and_release(lines.join(in_doubt, LINE, "left_semi"))
-    if not asking.isEmpty():
-        asked = _count_cells(asking.select("prefix"), _prefix_counts, count_bits)
+    matches, asking, asked = [], lines, load
+    while True:
+        likeliest = _candidates(asking.withColumn("asks", F.lit(True)), asked, None, threshold, tile_rows)
+        matches.append(_verify(likeliest.where(F.col("earlier_doc_id").isNotNull()), texts, threshold))
+        # Only a pass over all lines can clear a line, by finding no partner for it.
+        in_doubt = (likeliest if asking is lines else asking).select(*LINE).join(matches[-1], LINE, "left_anti")
+        asking = _checkpoint_and_release(asking.join(in_doubt, LINE, "left_semi"))
+        crowd, asked = asked.value.max(), _count_cells(asking.select("prefix"), _prefix_counts, count_bits)
+        # A huge group leaves the first line of each tile in doubt. While those are many, they meet each other.
+        if not tile_rows < asked.value.max() <= crowd / 2:
+            break
+    if asked.value.any():
         both = lines.withColumn("asks", F.lit(False)).unionByName(asking.withColumn("asks", F.lit(True)))
-        matched = matched.unionByName(_verify(_candidates(both, load, asked, threshold, tile_rows), texts, threshold))
+        matches.append(_verify(_candidates(both, load, asked, threshold, tile_rows), texts, threshold))
 
+    matched = reduce(DataFrame.unionByName, matches)
     kept = lines.join(matched, LINE, "left_anti").groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
     rows = documents.select("doc_id", F.struct("*").alias("row")).join(kept.hint("shuffle_hash"), "doc_id", "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
@@ -231,6 +239,8 @@ def _candidates(
     the counts of the asking lines' words, those lines visit every tile and get all partners.
     """
     exhaustive = asked is not None
+    # In a large corpus every cell counts many rare words together, and only a cell far above that is worth splitting.
+    tile_rows = max(tile_rows, 4 * int(np.median(load.value)))
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(2 * partitions, int(load.value.sum(dtype=np.float64)) // BUCKET_POSTINGS)
 
@@ -285,9 +295,9 @@ def _postings(
 def _probe(postings: np.ndarray, threshold: float, exhaustive: bool) -> pa.Table:
     """Walk every asking posting through the postings of its word and tile that have a fitting size."""
     _, group = np.unique(postings["tile"].astype(np.int64) << 32 | postings["word"], return_inverse=True)
-    in_time = np.lexsort((postings["line_no"], postings["doc_id"]))
-    time = np.argsort((group << 32 | postings["size"])[in_time], kind="stable")
-    postings, group = postings[in_time[time]], group[in_time[time]] << 32
+    time = np.unique(postings["doc_id"], return_inverse=True)[1] << 32 | postings["line_no"]
+    order = np.lexsort((time, group << 32 | postings["size"]))
+    postings, group, time = postings[order], group[order] << 32, time[order]
     size, reach, low_bits, high_bits, answers = (
         np.ascontiguousarray(postings[name]) for name in ("size", "reach", "low_bits", "high_bits", "answers")
     )
@@ -322,8 +332,6 @@ def _probe(postings: np.ndarray, threshold: float, exhaustive: bool) -> pa.Table
     else:
         asker = np.flatnonzero((best >= 0) | postings["tiled"])
         partner = best[asker]
-    is_other = (partner < 0) | (postings[LINE][asker] != postings[LINE][partner])
-    asker, partner = asker[is_other], partner[is_other]
     return pa.table(
         {name: postings[name][asker] for name in LINE}
         | {f"earlier_{name}": pa.array(postings[name][partner], mask=partner < 0) for name in LINE}
