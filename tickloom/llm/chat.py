@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, batched
+from hashlib import sha256
+from itertools import accumulate, batched, groupby
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,7 +32,7 @@ TURN_PATTERN = r"(?s)<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>"
 # A backslash, or the first character of this template's markers or of those of other common templates.
 ESCAPED = r"\\|<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-WINDOWS_PER_BATCH = 256
+ROWS_PER_BATCH = 256
 
 WINDOW_SCHEMA = pa.schema(
     {
@@ -45,6 +47,18 @@ WINDOW_SCHEMA = pa.schema(
         "over_budget": pa.bool_(),
     }
 )
+AUDIT_SCHEMA = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+        "n_windows": pa.int64(),
+        "n_tokens": pa.int64(),
+    }
+)
 
 
 def format_conversations(
@@ -127,7 +141,7 @@ def format_conversations(
             for section in batch.to_struct_array()
             for window in _section_windows(section.as_py(), tokenizer, max_tokens, history_tokens, history_turns)
         )
-        for some in batched(windows, WINDOWS_PER_BATCH):
+        for some in batched(windows, ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, WINDOW_SCHEMA)
 
     return sections.mapInArrow(render, from_arrow_schema(WINDOW_SCHEMA))
@@ -191,7 +205,8 @@ def audit_windows(windows: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line feed, text, line feed for each turn that is not
     repeated context), ``loss_chars`` and ``loss_sha256`` (of all text under the loss), ``formatted_chars``,
-    ``n_windows`` and ``n_tokens``. A SHA-256 cannot be computed in pieces, so here a conversation must fit into a row.
+    ``n_windows`` and ``n_tokens``. A SHA-256 cannot be computed in parallel, so a conversation's windows stream
+    through one task in order, but are never held together.
     """
 
     def unescaped(text: Column) -> Column:
@@ -203,28 +218,34 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     targets = F.transform(
         "loss_spans", lambda span: unescaped(F.col("text").substr(span["start"] + 1, span["end"] - span["start"]))
     )
-    all_turns, all_targets = F.flatten("pieces.turns"), F.array_join(F.flatten("pieces.targets"), "")
-    return (
-        windows.select(
-            "conv_id",
-            F.struct("first_turn", new_turns.alias("turns"), targets.alias("targets")).alias("piece"),
-            F.length("text").alias("chars"),
-            F.size("input_ids").alias("tokens"),
-        )
-        .groupBy("conv_id")
-        .agg(
-            F.array_sort(F.collect_list("piece")).alias("pieces"),
-            F.sum("chars").alias("formatted_chars"),
-            F.sum("tokens").alias("n_tokens"),
-        )
-        .select(
-            "conv_id",
-            F.size(all_turns).cast("long").alias("n_turns"),
-            F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
-            F.length(all_targets).cast("long").alias("loss_chars"),
-            F.sha2(all_targets, 256).alias("loss_sha256"),
-            "formatted_chars",
-            F.size("pieces").alias("n_windows"),
-            "n_tokens",
-        )
+    pieces = windows.withColumns({"turns": new_turns, "targets": F.array_join(targets, "")}).select(
+        "conv_id",
+        "first_turn",
+        F.array_join("turns", "").cast("binary").alias("turns"),
+        F.col("targets").cast("binary"),
+        F.struct(
+            F.size("turns").alias("n_turns"),
+            F.length("targets").alias("loss_chars"),
+            F.length("text").alias("formatted_chars"),
+            F.lit(1).alias("n_windows"),
+            F.size("input_ids").alias("n_tokens"),
+        ).alias("counts"),
     )
+
+    def conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for conv_id, own in groupby(rows, key=lambda row: row["conv_id"]):
+            turns_digest, loss_digest, counts = sha256(), sha256(), Counter()
+            for piece in own:
+                turns_digest.update(piece["turns"])
+                loss_digest.update(piece["targets"])
+                counts.update(piece["counts"])
+            digests = {"turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest()}
+            yield {"conv_id": conv_id, **digests, **counts}
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(conversations(batches), ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, AUDIT_SCHEMA)
+
+    in_order = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return in_order.mapInArrow(digest, from_arrow_schema(AUDIT_SCHEMA))

@@ -64,7 +64,7 @@ def top_k_search(
     k: int = 5,
     exclude_own_id: bool = True,
     shard_postings: int = 1 << 20,
-    block_queries: int = 256,
+    block_queries: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -139,14 +139,14 @@ class InvertedIndex:
         """The ids and scores of the best rows for one query, found a term at a time from the strongest bound down."""
         query = {term: weight for term, weight in zip(terms, weights) if weight and term in self.postings}
         extremes = {term: [weight * value for value in self.postings[term][2:]] for term, weight in query.items()}
-        if sum(max(map(abs, products)) for products in extremes.values()) >= 2**62:
+        if sum(max(map(abs, products)) for products in extremes.values()) >= 2**63:
             raise OverflowError("inner products of these weights might not fit 64 bits")
         bounds = {term: max(0, *products) for term, products in extremes.items()}
         waiting, reserve = sorted(bounds, key=bounds.get), sum(bounds.values())
 
         rivals = np.flatnonzero(self.ids != own_id)
         scores = np.zeros(len(self.ids), np.int64)
-        threshold, rescore_at = -(2**62), min(FIRST_RESCORING, 1 + len(query) // FIRST_RESCORING)
+        threshold, rescore_at = -(2**63), min(FIRST_RESCORING, 1 + len(query) // FIRST_RESCORING)
         # A term is essential as long as it and the weaker ones could lift a row from nothing to the threshold.
         while waiting and reserve >= threshold:
             term = waiting.pop()

@@ -160,25 +160,24 @@ class SecretScanner:
         data = SEPARATOR.join(texts)
         states = self.beginnings.states(data[::-1])[::-1]
         starts = np.flatnonzero(self.beginnings.accepts.any(axis=1)[states])
-        places, rules = np.nonzero(self.beginnings.accepts[states[starts]])
-        text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-
-        found = [[] for _ in texts]
-        taken_until = [0] * len(self.kinds)
-        counted_bytes = counted_points = 0
-        for start, rule in zip(starts[places].tolist(), rules.tolist()):
-            if start < taken_until[rule]:
-                continue
-            taken_until[rule] = self.matchers[rule].longest_match(data, start)
-            match = data[start : taken_until[rule]]
-            if self.confirmers[rule] and self.confirmers[rule].longest_match(match) != len(match):
-                continue
-            text = np.searchsorted(text_starts, start, side="right") - 1
+        matches = []
+        for rule, (matcher, confirmer) in enumerate(zip(self.matchers, self.confirmers)):
+            own_starts, end = starts[self.beginnings.accepts[states[starts], rule]], 0
+            while (following := own_starts.searchsorted(end)) < len(own_starts):
+                start = int(own_starts[following])
+                end = matcher.longest_match(data, start)
+                if not confirmer or confirmer.longest_match(data[start:end]) == end - start:
+                    matches.append((start, rule, end))
+
+        found, text_starts = [[] for _ in texts], np.cumsum([0, *(len(text) + 1 for text in texts)])
+        counted_bytes = offset = 0
+        for start, rule, end in sorted(matches):
+            text = text_starts.searchsorted(start, side="right") - 1
             if not found[text]:
-                counted_bytes, counted_points = text_starts[text], 0
-            counted_points += len(data[counted_bytes:start].decode(errors="replace"))
+                counted_bytes, offset = text_starts[text], 0
+            offset += len(data[counted_bytes:start].decode(errors="replace"))
             counted_bytes = start
-            found[text].append((self.kinds[rule], counted_points, counted_points + len(match.decode(errors="replace"))))
+            found[text].append((self.kinds[rule], offset, offset + len(data[start:end].decode(errors="replace"))))
         return found
 
 
