@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from itertools import compress
 
 import numpy as np
@@ -83,7 +83,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(),
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(model)
         for texts in batches:
-            found = np.array([scanner.measure(text.as_py() or "") for text in texts]).reshape(-1, 4)
+            found = np.array([scanner.measure(text.as_py() or "", model.terms) for text in texts]).reshape(-1, 4)
             score = _sigmoid(_features(found[:, 0], found[:, 1]) @ model.coefficients)
             counts = [values.astype(np.int32) for values in (score >= threshold, found[:, 2], found[:, 3])]
             yield pa.StructArray.from_arrays([score, *counts], names)
@@ -150,16 +150,15 @@ def train_toxicity_model(
         .limit(max_terms)
         .collect()
     )
-    *fold_models, model = (
-        ToxicityModel({word: weights[k] for word, weights in learned if weights[k]} | ToxicityModel().terms)
-        for k in range(FOLDS + 1)
+    *fold_terms, terms = (
+        {word: weights[k] for word, weights in learned if weights[k]} | ToxicityModel().terms for k in range(FOLDS + 1)
     )
 
     @F.arrow_udf("boolean")
     def resembles_term(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = Scanner(model)
+        scanner = Scanner(ToxicityModel(terms))
         for batch in batches:
-            yield pa.array([word not in model.terms and bool(scanner[word]) for word in batch.to_pylist()], pa.bool_())
+            yield pa.array([word not in terms and bool(scanner[word]) for word in batch.to_pylist()], pa.bool_())
 
     neighbours = (
         vocabulary.select("word", F.col("in_clean")[FOLDS].alias("documents"))
@@ -170,15 +169,16 @@ def train_toxicity_model(
     ordinary_words = frozenset(row.word for row in neighbours.collect())
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanners = [Scanner(replace(m, ordinary_words=ordinary_words), CACHED_WORDS // FOLDS) for m in fold_models]
+        scanner = Scanner(ToxicityModel(terms, ordinary_words))
         for batch in batches:
-            found = [scanners[k.as_py()].measure(text.as_py()) for text, k in zip(batch["text"], batch["fold"])]
+            folds = batch["fold"].to_pylist()
+            found = [scanner.measure(text.as_py(), fold_terms[k]) for text, k in zip(batch["text"], folds)]
             evidence, n_words = np.array(found, float).reshape(-1, 4).T[:2]
             yield pa.record_batch({"toxic": batch["toxic"], "evidence": evidence, "n_words": n_words})
 
     measured = sample.mapInArrow(gather, "toxic int, evidence double, n_words double").collect()
     outcome, evidence, n_words = np.array(measured, float).reshape(-1, 3).T
-    return ToxicityModel(model.terms, ordinary_words, _fit_logistic(_features(evidence, n_words), outcome))
+    return ToxicityModel(terms, ordinary_words, _fit_logistic(_features(evidence, n_words), outcome))
 
 
 def _features(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -229,7 +229,7 @@ class LexiconAutomaton:
                     self.budget.append(0)
             for node in path:
                 self.budget[node] = max(self.budget[node], allowed_edits(term))
-            self.term_at[path[-1]] = term
+            self.term_at[path[-1]] = term, allowed_edits(term)
         self.alphabet = {letter for term in terms for letter in term}
         self.numbers, self.states, self.moves, self.accepted = {}, [], [], []
         self.dead, self.start = self._state([]), self._state([(0, 0)])
@@ -249,8 +249,10 @@ class LexiconAutomaton:
         if letter not in self.moves[state]:
             reached = []
             for node, edits in self.states[state]:
-                reached.append((node, edits + 1))
-                reached += [(child, edits + (wanted != letter)) for wanted, child in self.children[node].items()]
+                if edits < self.budget[node]:
+                    reached += [(other, edits + 1) for other in (node, *self.children[node].values())]
+                if letter in self.children[node]:
+                    reached.append((self.children[node][letter], edits))
             self.moves[state][letter] = self._state(reached)
         return self.moves[state][letter]
 
@@ -261,39 +263,35 @@ class LexiconAutomaton:
             node, edits = reached.pop()
             if edits < fewest.get(node, self.budget[node] + 1):
                 fewest[node] = edits
-                reached += [(child, edits + 1) for child in self.children[node].values()]
+                if edits < self.budget[node]:
+                    reached += [(child, edits + 1) for child in self.children[node].values()]
         members = tuple(sorted(fewest.items()))
         if members not in self.numbers:
             self.numbers[members] = len(self.states)
             self.states.append(members)
             self.moves.append({})
-            ended = [(self.term_at[node], edits) for node, edits in members if node in self.term_at]
-            self.accepted.append([(term, edits) for term, edits in ended if edits <= allowed_edits(term)])
+            ended = [(*self.term_at[node], edits) for node, edits in members if node in self.term_at]
+            self.accepted.append([(term, edits) for term, allowed, edits in ended if edits <= allowed])
         return self.numbers[members]
 
 
 class Scanner(dict):
-    """Maps a word to its (weight, whether it is misspelled) or None, remembering a bounded number of words."""
+    """Maps a word to the terms that it may stand for and their distances, remembering a bounded number of words."""
 
-    def __init__(self, model: ToxicityModel, capacity: int = CACHED_WORDS) -> None:
+    def __init__(self, model: ToxicityModel) -> None:
         super().__init__()
-        self.model, self.capacity, self.automaton = model, capacity, LexiconAutomaton(model.terms)
+        self.model, self.automaton = model, LexiconAutomaton(model.terms)
 
-    def __missing__(self, word: str) -> tuple[float, bool] | None:
-        if len(self) >= self.capacity:
+    def __missing__(self, word: str) -> list[tuple[str, int]]:
+        if len(self) >= CACHED_WORDS:
             self.clear()
-        terms = self.model.terms
-        spelled = word if word.isalpha() or word.isdigit() or word in terms else word.translate(LOOKALIKES)
-        found = self.automaton.matches(spelled)
-        self[word] = None
-        if found and word not in self.model.ordinary_words:
-            # A doubtful term is even weaker evidence when it has to be misspelled to fit.
-            weight = max(terms[term] * (PER_EDIT * terms[term]) ** edits for term, edits in found)
-            self[word] = weight, word not in terms
-        return self[word]
+        is_plain = word.isalpha() or word.isdigit() or word in self.model.terms
+        found = self.automaton.matches(word if is_plain else word.translate(LOOKALIKES))
+        self[word] = found = [] if found and word in self.model.ordinary_words else found
+        return found
 
-    def measure(self, text: str) -> tuple[float, int, int, int]:
-        """A text's summed evidence, and its numbers of words, hits and misspelled hits."""
+    def measure(self, text: str, weights: Mapping[str, float]) -> tuple[float, int, int, int]:
+        """A text's evidence under these weights of the terms, and its numbers of words, hits and misspelled hits."""
         text = text.lower()
         words = WORD.findall(text)
         hits = list(compress(range(len(words)), map(self.__getitem__, words)))
@@ -301,7 +299,8 @@ class Scanner(dict):
         offsets = [word.start() for word in WORD.finditer(text)] if quote_edges else []
         evidence, misspelled = 0.0, 0
         for at in hits:
-            weight, is_misspelled = self[words[at]]
+            # A doubtful term is even weaker evidence when it has to be misspelled to fit.
+            weight = max(weights.get(term, 0) ** (1 + edits) * PER_EDIT**edits for term, edits in self[words[at]])
             before, after = words[max(0, at - CONTEXT_WORDS) : at], words[at + 1 : at + 1 + CONTEXT_WORDS]
             is_quoted = bool(quote_edges) and bisect_right(quote_edges, offsets[at]) % 2 == 1
             is_distanced = not DISTANCING_WORDS.isdisjoint(before)
@@ -310,5 +309,5 @@ class Scanner(dict):
             elif not ADDRESSING_WORDS.isdisjoint(before + after):
                 weight *= ADDRESSED
             evidence += weight
-            misspelled += is_misspelled
+            misspelled += words[at] not in weights
         return evidence, len(words), len(hits), misspelled
