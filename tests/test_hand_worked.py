@@ -6,17 +6,18 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import MINUTE, column, new_york, rows_of, utc
 from tickloom.functions import clock, indicators, metrics
 from tickloom.functions.signals import Thresholds
-from tickloom.operators import cleaning, clusters, datasets, evaluation, exits, forecasts, labels, ledger, levels
+from tickloom.operators import cleaning, clusters, datasets, evaluation, exits, forecasts, labels, levels
 from tickloom.operators import profiles, reversals, sessions, zones
 from tickloom.operators.correlation import judge_features
 from tickloom.operators.exits import TradeRules
-from tickloom.operators.frames import derive, summarize
+from tickloom.operators.frames import derive
 from tickloom.operators.resampling import resample
-from tickloom.operators.series import BY_MINUTE, with_formulas
+from tickloom.operators.series import with_formulas
 
 OPEN = new_york("2025-01-06 09:30")
 
@@ -63,11 +64,10 @@ def test_formulas_that_claim_the_same_column_cannot_be_added():
     assert (indicators.macd() + indicators.ema_distance([9])).carried[0].keys() == {"_ema_9", "_ema_12", "_ema_26"}
 
 
-def test_first_true_range_and_adverse_moves(spark):
+def test_first_true_range(spark):
     bars = bars_of(spark, (9, 11, 10), (12, 13, 12), (7, 12, 8))
-    rows = rows_of(with_formulas(bars, indicators.atr([2], first_bar_range=True) + labels.adverse_moves(2)), "ts")
+    rows = rows_of(with_formulas(bars, indicators.atr([2], first_bar_range=True)), "ts")
     assert [row.atr_2 for row in rows] == [None, 2.5, 4]
-    assert [(row.long_adverse_2, row.short_adverse_2) for row in rows] == [(3, 3), (None, None), (None, None)]
 
 
 def test_clock_changes_and_boundaries(spark):
@@ -131,11 +131,10 @@ def test_stops_need_a_touch_and_targets_a_tick_more(spark, next_bar, expected):
 def test_signals_and_confidence(spark):
     confidences = [(8.0, 5.0), (8.0, -3.0), (3.0, 5.0), (9.0, -6.0), (-8.0, 3.0), (9.0, None)]
     rows = spark.createDataFrame(confidences, "confidence_60m double, confidence_15m double")
-    kinds = [row[0] for row in rows.selectExpr(Thresholds().trade_type()).collect()]
+    kinds = [row[0] for row in rows.select(Thresholds().trade_type()).collect()]
     assert kinds == ["BOOSTED_SWING", "SWING", "SCALP", None, "SWING", None]
-    assert evaluate(
-        spark, forecasts.confidence("101", "103", "100"), forecasts.confidence("103", "101", "100")
-    ) == [1, 0]
+    bands = (forecasts.confidence(F.lit(low), F.lit(high), F.lit(100)) for low, high in ((101, 103), (103, 101)))
+    assert tuple(spark.range(1).select(*bands).first()) == (1, 0)
 
 
 def test_exit_styles(spark):
@@ -194,23 +193,16 @@ def test_a_zone_that_was_only_grazed_is_missed(spark):
     assert (zone.status, zone.end_seq) == ("missed", 3)
 
 
-def test_daily_limits(spark):
-    trades = derive(bars_of(spark, -1, 2, -1, -1, -1, -1, -1), day="int(seq > 2)")
-    kept = ledger.limit_per_day(trades, BY_MINUTE.per("symbol", "day"), 3, stop_after="close > 0")
-    assert column(kept, "seq") == [0, 1, 3, 4, 5]
-
-
 def test_trade_figures_and_focal_loss(spark):
-    (figures,) = rows_of(summarize(bars_of(spark, -5, 10, -3), **metrics.trade_figures("close", "seq > 0")))
+    (figures,) = rows_of(bars_of(spark, -5, 10, -3).agg(*metrics.trade_figures(F.col("close"), F.col("seq") > 0)))
     assert (figures.profit_factor, figures.mean_net_long, figures.worst_net) == (1.25, 3.5, -5)
-    (figures,) = rows_of(summarize(bars_of(spark, 0.75), **metrics.probability_figures("close", "1", 10)))
+    (figures,) = rows_of(bars_of(spark, 0.75).agg(*metrics.probability_figures(F.col("close"), F.lit(1), 10)))
     assert (figures.focal_loss, figures.n_eff) == (pytest.approx(-0.5 * 0.125 * math.log(0.75)), 1)
 
 
 def test_repairs(spark):
-    bars = derive(bars_of(spark, math.nan, 1, math.inf, 0), sparse="IF(seq = 0, 1, NULL)", venue="'x'")
+    bars = derive(bars_of(spark, math.nan, 1, math.inf, 0), venue="'x'")
     assert column(cleaning.fill_gaps(bars, ["close"], default=-1.0), "close", "ts") == [-1, 1, 1, 0]
-    assert set(bars.columns) - set(cleaning.drop_sparse_columns(bars).columns) == {"sparse"}
     last = rows_of(
         cleaning.repair_series(bars, [cleaning.ZeroRule(["close"], "x")], clock_offset_minutes=-60), "ts"
     )[-1]

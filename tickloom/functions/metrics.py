@@ -2,96 +2,93 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def varies(value: str) -> str:
-    """Whether a group's values differ, which a computed deviation cannot tell exactly."""
-    return f"min({value}) < max({value})"
 
+def t_value(net: Column) -> Column:
+    """The mean over its standard error; null unless the values differ, which a deviation cannot tell exactly."""
+    return F.when(F.min(net) < F.max(net), F.try_divide(F.avg(net), F.stddev_samp(net)) * F.sqrt(F.count(net)))
 
-def t_value(net: str) -> str:
-    """The mean over its standard error; null unless the values differ."""
-    return f"IF({varies(net)}, try_divide(avg({net}), stddev_samp({net})) * sqrt(count({net})), NULL)"
 
-
-def share(condition: str) -> str:
-    """The fraction of rows that meet a condition, among those where it is not null."""
-    return f"avg(int({condition}))"
-
-
-def profit_factor(net: str) -> str:
+def profit_factor(net: Column) -> Column:
     """Summed gains over summed losses; null without losses."""
-    return f"try_divide(sum(greatest({net}, 0)), -sum(least({net}, 0)))"
+    return F.try_divide(F.sum(F.greatest(net, F.lit(0))), -F.sum(F.least(net, F.lit(0))))
 
 
-def trade_figures(net: str, is_long: str) -> dict[str, str]:
+def trade_figures(net: Column, is_long: Column) -> list[Column]:
     """The usual figures of a group of trades."""
-    return {
-        "trades": "count(*)",
-        "win_share": share(f"{net} > 0"),
-        "long_share": share(is_long),
-        "mean_net": f"avg({net})",
-        "mean_net_long": f"avg(IF({is_long}, {net}, NULL))",
-        "mean_net_short": f"avg(IF({is_long}, NULL, {net}))",
-        "total_net": f"sum({net})",
-        "worst_net": f"min({net})",
-        "profit_factor": profit_factor(net),
-        "t_value": t_value(net),
-    }
-
-
-def regression_figures(predicted: str, actual: str) -> dict[str, str]:
+    return [
+        F.count("*").alias("trades"),
+        F.avg((net > 0).cast("int")).alias("win_share"),
+        F.avg(is_long.cast("int")).alias("long_share"),
+        F.avg(net).alias("mean_net"),
+        F.avg(F.when(is_long, net)).alias("mean_net_long"),
+        F.avg(F.when(~is_long, net)).alias("mean_net_short"),
+        F.sum(net).alias("total_net"),
+        F.min(net).alias("worst_net"),
+        profit_factor(net).alias("profit_factor"),
+        t_value(net).alias("t_value"),
+    ]
+
+
+def regression_figures(predicted: Column, actual: Column) -> list[Column]:
     """Absolute, squared and percent error, and the share of variance explained."""
-    error = f"({predicted} - {actual})"
-    return {
-        "mae": f"avg(abs({error}))",
-        "rmse": f"sqrt(avg({error} * {error}))",
-        "mape": f"100 * avg(abs(try_divide({error}, {actual})))",
-        "r_squared": f"IF({varies(actual)}, 1 - try_divide(avg({error} * {error}), var_pop({actual})), NULL)",
-    }
+    error = predicted - actual
+    explained = 1 - F.try_divide(F.avg(error * error), F.var_pop(actual))
+    return [
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        (100 * F.avg(F.abs(F.try_divide(error, actual)))).alias("mape"),
+        F.when(F.min(actual) < F.max(actual), explained).alias("r_squared"),
+    ]
 
 
-def same_direction(predicted: str, actual: str, base: str, flat: str = "skip_either") -> str:
+def same_direction(predicted: Column, actual: Column, base: Column, flat: str = "skip_either") -> Column:
     """Per row, whether forecast and outcome lie on the same side of ``base``.
 
     ``flat`` says what no move means: ``skip_either`` gives null if either is flat, ``skip_actual``
     only if the outcome is, and ``down`` counts it as a fall.
     """
-    expected, happened = f"sign({predicted} - {base})", f"sign({actual} - {base})"
+    expected, happened = F.sign(predicted - base), F.sign(actual - base)
     return {
-        "skip_either": f"nullif({expected}, 0) = nullif({happened}, 0)",
-        "skip_actual": f"{expected} = nullif({happened}, 0)",
-        "down": f"({expected} > 0) = ({happened} > 0)",
+        "skip_either": F.nullifzero(expected) == F.nullifzero(happened),
+        "skip_actual": expected == F.nullifzero(happened),
+        "down": (expected > 0) == (happened > 0),
     }[flat]
 
 
-def skill_figures(predicted: str, actual: str, base: str, flat: str = "skip_actual") -> dict[str, str]:
+def skill_figures(predicted: Column, actual: Column, base: Column, flat: str = "skip_actual") -> list[Column]:
     """The error relative to forecasting no change, and how often the direction was right."""
-    return {
-        "mae_vs_naive": f"try_divide(avg(abs({predicted} - {actual})), avg(abs({base} - {actual})))",
-        "direction_accuracy": share(same_direction(predicted, actual, base, flat)),
-    }
+    return [
+        F.try_divide(F.avg(F.abs(predicted - actual)), F.avg(F.abs(base - actual))).alias("mae_vs_naive"),
+        F.avg(same_direction(predicted, actual, base, flat).cast("int")).alias("direction_accuracy"),
+    ]
 
 
-def edge_figures(score: str, label: str) -> dict[str, str]:
+def edge_figures(score: Column, label: Column) -> list[Column]:
     """Accuracy at a score above 0.5, and its edge over always predicting the commoner 0/1 label."""
-    hits = f"sum(int(int({score} > 0.5) = {label}))"
-    return {
-        "n": "count(*)",
-        "base_rate": f"avg({label})",
-        "accuracy": f"{hits} / count(*)",
-        "edge": f"({hits} - greatest(sum({label}), count(*) - sum({label}))) / count(*)",
-    }
-
-
-def probability_figures(score: str, label: str, overlap: int, alpha: float = 0.5, gamma: float = 1.5) -> dict[str, str]:
+    cases, hits = F.count("*"), F.sum(((score > 0.5).cast("int") == label).cast("int"))
+    return [
+        cases.alias("n"),
+        F.avg(label).alias("base_rate"),
+        (hits / cases).alias("accuracy"),
+        ((hits - F.greatest(F.sum(label), cases - F.sum(label))) / cases).alias("edge"),
+    ]
+
+
+def probability_figures(
+    score: Column, label: Column, overlap: int, alpha: float = 0.5, gamma: float = 1.5
+) -> list[Column]:
     """Brier score, focal loss, and the sample size left when labels overlap by ``overlap`` bars."""
-    effective = f"greatest(1, count(*) div {overlap})"
-    right = f"greatest(IF({label} = 1, {score}, 1 - {score}), 1e-12)"
-    return {
-        "mean_score": f"avg({score})",
-        "brier": f"avg(({score} - {label}) * ({score} - {label}))",
-        "brier_constant": f"avg({label}) * (1 - avg({label}))",
-        "focal_loss": f"avg(-IF({label} = 1, {alpha}, {1 - alpha}) * pow(1 - {right}, {gamma}) * ln({right}))",
-        "n_eff": effective,
-        "standard_error": f"sqrt(0.25D / {effective})",
-    }
+    effective = F.greatest(F.floor(F.count("*") / overlap), F.lit(1))
+    right = F.greatest(F.when(label == 1, score).otherwise(1 - score), F.lit(1e-12))
+    class_weight = F.when(label == 1, alpha).otherwise(1 - alpha)
+    return [
+        F.avg(score).alias("mean_score"),
+        F.avg((score - label) * (score - label)).alias("brier"),
+        (F.avg(label) * (1 - F.avg(label))).alias("brier_constant"),
+        F.avg(-class_weight * F.pow(1 - right, gamma) * F.log(right)).alias("focal_loss"),
+        effective.alias("n_eff"),
+        F.sqrt(0.25 / effective).alias("standard_error"),
+    ]

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
@@ -74,9 +74,8 @@ def complete_days(bars: DataFrame, rules: BreakoutRules = BreakoutRules()) -> Da
         day_high="max(high)",
         day_low="min(low)",
     )
-    return days.where(
-        f"size(bars) >= {rules.min_day_bars} AND bars[0].minute <= {clock.minutes(rules.latest_first_bar)}"
-    )
+    is_punctual = F.col("bars")[0]["minute"] <= clock.minutes(rules.latest_first_bar)
+    return days.where((F.size("bars") >= rules.min_day_bars) & is_punctual)
 
 
 def _calendar(days: DataFrame, or_minutes: Sequence[int], rules: BreakoutRules) -> DataFrame:
@@ -113,11 +112,11 @@ def breakout_candles(days: DataFrame, or_minutes: Sequence[int], rules: Breakout
     enough of those. ``next_bar`` is the place in the day's ``bars`` of the first bar after it.
     """
 
-    def ends_within(hours: tuple[str, str]) -> str:
-        return f"end_minute BETWEEN {clock.minutes(hours[0])} AND {clock.minutes(hours[1])}"
+    def ends_within(hours: tuple[str, str]) -> Column:
+        return F.col("end_minute").between(*map(clock.minutes, hours))
 
     minutes = derive(
-        days.selectExpr(*_DAY, "posexplode(bars) AS (place, bar)"),
+        days.select(*_DAY, F.posexplode("bars").alias("place", "bar")),
         end_minute=f"bar.minute - bar.minute % {_CANDLE_MINUTES} + {_CANDLE_MINUTES}",
     )
     candles = summarize(
@@ -129,19 +128,19 @@ def breakout_candles(days: DataFrame, or_minutes: Sequence[int], rules: Breakout
     )
     same_slot = "PARTITION BY end_minute, symbol ORDER BY day_no"
     recent = f"OVER ({same_slot} RANGE BETWEEN {rules.volume_days} PRECEDING AND 1 PRECEDING)"
-    in_hours = candles.where(f"{ends_within(rules.morning)} OR {ends_within(rules.afternoon)}")
+    in_hours = candles.where(ends_within(rules.morning) | ends_within(rules.afternoon))
     candles = derive(
         in_hours.join(_calendar(days, or_minutes, rules), _DAY, "left"),
         volume_ok=f"count(*) {recent} < {rules.min_volume_days} OR volume > avg(volume) {recent}",
     )
     breaks = derive(
-        candles.selectExpr("*", "inline(ranges)"),
+        candles.select("*", F.inline("ranges"), ends_within(rules.morning).alias("morning")),
         direction=side_of("close", "or_low", "or_high"),
-        morning=ends_within(rules.morning),
         candle_end=clock.at_local_time("trade_date", "end_minute"),
     )
-    after_range = f"end_minute - {_CANDLE_MINUTES} >= {_OPEN} + or_minutes"
-    return breaks.where(f"covered AND {after_range} AND direction != 0").drop("ranges", "covered", "day_no", "volume")
+    is_after_range = F.col("end_minute") - _CANDLE_MINUTES >= _OPEN + F.col("or_minutes")
+    breaks = breaks.where(F.col("covered") & is_after_range & (F.col("direction") != 0))
+    return breaks.drop("ranges", "covered", "day_no", "volume")
 
 
 def tradable_days(days: DataFrame, rules: BreakoutRules = BreakoutRules()) -> DataFrame:
@@ -185,7 +184,7 @@ def breakout_entries(
     filled = fan_out(nearby, ["*"], ({"entry_rule": literal(rule), "step": steps[rule]} for rule in grid.entry_rule))
     opened = at("opens", "step")
     entries = project(
-        filled.where("step <= size(opens)"),
+        filled.where(F.col("step") <= F.size("opens")),
         *candle, "level", "opposite", "prev_extreme", "prev_opposite", "entry_rule",
         entry_bar="next_bar + step - 1",
         entry_ts=clock.plus_minutes("candle_end", f"{at('minutes', 'step')} - end_minute"),
@@ -196,7 +195,7 @@ def breakout_entries(
         stop = "opposite" if rule == "opposite" else f"(level - direction * {int(rule.removeprefix('level_'))})"
         return {"stop_rule": literal(rule), "risk_ticks": f"direction * (entry_ticks - {stop})"}
 
-    return fan_out(entries, ["*"], map(stopped, grid.stop_rule)).where(f"risk_ticks >= {rules.min_risk_ticks}")
+    return fan_out(entries, ["*"], map(stopped, grid.stop_rule)).where(F.col("risk_ticks") >= rules.min_risk_ticks)
 
 
 def _first_of_day(entries: DataFrame, grid: BreakoutGrid) -> DataFrame:
@@ -211,7 +210,7 @@ def _first_of_day(entries: DataFrame, grid: BreakoutGrid) -> DataFrame:
 
     choices = (if_first(*choice) for choice in product(grid.volume_filter, grid.morning_only, grid.sides))
     marked = derive(entries, _choices=f"array({', '.join(choices)})")
-    return derive_once(marked, {"filters": "array_compact(_choices)"}).where("size(filters) > 0").drop("_choices")
+    return derive_once(marked, {"filters": "array_compact(_choices)"}).where(F.size("filters") > 0).drop("_choices")
 
 
 def _target_distance(rule: str) -> str:
@@ -321,4 +320,4 @@ def distinct_trades(
 
 def per_configuration(trades: DataFrame) -> DataFrame:
     """One row per configuration and day, from :func:`distinct_trades`."""
-    return trades.selectExpr("*", "inline(filters)").drop("filters")
+    return trades.select("*", F.inline("filters")).drop("filters")

@@ -2,89 +2,89 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock, signals
-from tickloom.functions.numeric import lookup
 from tickloom.functions.running import running_sum, series_total
-from tickloom.functions.signals import SIGN, TradingPolicy
+from tickloom.functions.signals import TradingPolicy
 from tickloom.operators.asof import asof_join, with_neighbours
 from tickloom.operators.cleaning import keep_latest
-from tickloom.operators.frames import derive, join_lookup, project, summarize, top_k, union_all
-from tickloom.operators.ledger import gross_pnl
+from tickloom.operators.frames import join_lookup
 from tickloom.operators.series import accumulate, by_second
 from tickloom.runtime import materialize
 
 _POLL_BUCKET_SECONDS = 900
 
 
-def _first_listed(entries: str) -> str:
-    """The first element of a snapshot's list that is about the row's ``symbol``, else null."""
-    return f"get({entries}, int(array_position({entries}.symbol, symbol)) - 1)"
-
-
 def with_day_pnl(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
     """Add ``day_pnl``: what the account had realised, at each poll, on trades entered that local day."""
-    exits = project(
-        trades.where("exit_ts IS NOT NULL"),
-        "account_id",
-        "pnl",
-        day=clock.local_date("entry_ts"),
-        taken_at="exit_ts",
-        is_poll="false",
-    )
-    timeline = union_all([derive(snapshots, day=clock.local_date("taken_at"), is_poll="true"), exits])
+    exits = trades.where(F.col("exit_ts").isNotNull()).select(
+        "account_id", "pnl", F.expr(clock.local_date("entry_ts")).alias("day"), F.col("exit_ts").alias("taken_at")
+    )
+    timeline = (
+        snapshots.withColumns({"day": F.expr(clock.local_date("taken_at")), "is_poll": F.lit(True)})
+        .unionByName(exits.withColumn("is_poll", F.lit(False)), allowMissingColumns=True)
+    )
     totals = accumulate(timeline, by_second(["account_id", "day"], "taken_at", "is_poll"), day_pnl=running_sum("pnl"))
-    return totals.where("is_poll").select(*snapshots.columns, "day_pnl")
+    return totals.where(F.col("is_poll")).select(*snapshots.columns, "day_pnl")
 
 
 def quoted_symbols(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
     """Per poll and quoted symbol, the live price and all that a decision needs to know about the account."""
-    polls = with_day_pnl(snapshots.drop("closed_orders"), trades)
-    quoted = derive(
-        polls.selectExpr("*", "explode(array_distinct(quotes.symbol)) AS symbol"), quote=_first_listed("quotes")
-    )
-    return project(
-        quoted,
-        "snapshot_id", "account_id", "taken_at", "symbol", "portfolio_value", "buying_power", "day_pnl",
-        live_price="CASE WHEN quote.ap > 0 THEN quote.ap WHEN quote.bp > 0 THEN quote.bp END",
-        holding="array_contains(positions.symbol, symbol)",
+    quote = F.get("quotes", F.array_position("quotes.symbol", F.col("symbol")).cast("int") - 1)
+    return (
+        with_day_pnl(snapshots.drop("closed_orders"), trades)
+        .withColumn("symbol", F.explode(F.array_distinct("quotes.symbol")))
+        .select(
+            "snapshot_id", "account_id", "taken_at", "symbol", "portfolio_value", "buying_power", "day_pnl",
+            F.when(quote["ap"] > 0, quote["ap"]).when(quote["bp"] > 0, quote["bp"]).alias("live_price"),
+            F.array_contains("positions.symbol", F.col("symbol")).alias("holding"),
+        )
     )
 
 
 def decide(quoted: DataFrame, forecast_log: DataFrame, policy: TradingPolicy) -> DataFrame:
     """For each of :func:`quoted_symbols`, ``buy``, ``sell`` or the first reason not to, with the forecast used."""
-    usable = keep_latest(forecast_log.where("confidence_60m IS NOT NULL"), ["symbol", "made_at"], "row_id")
+    usable = keep_latest(forecast_log.where(F.col("confidence_60m").isNotNull()), ["symbol", "made_at"], "row_id")
     informed = asof_join(quoted, "taken_at", usable, "made_at", max_age_minutes=policy.max_forecast_age_minutes)
-    decision = f"""CASE
-        WHEN NOT {clock.in_trading_window("taken_at", policy.market_buffer_minutes)} THEN 'closed'
-        WHEN day_pnl < {-policy.daily_loss_limit} * portfolio_value THEN 'loss_limit'
-        WHEN holding THEN 'holding'
-        WHEN row_id IS NULL THEN 'no_forecast'
-        WHEN live_price IS NULL THEN 'no_price'
-        WHEN trade_type IS NULL OR coalesce(last_price, 0) <= 0 THEN 'no_signal'
-        WHEN qty * live_price > least(buying_power, {policy.max_position_share} * portfolio_value) THEN 'too_large'
-        ELSE {signals.SIDE} END"""
-    return derive(
-        informed.select(*quoted.columns, "fact.*"),
-        {"trade_type": policy.thresholds.trade_type()},
-        {"qty": policy.quantity("live_price")},
-        {"decision": decision},
-        {name: f"IF(decision IN ('buy', 'sell'), {name}, NULL)" for name in ("trade_type", "qty")},
-    ).withColumnRenamed("row_id", "forecast_row_id")
+    value, decision = F.col("portfolio_value"), F.col("decision")
+    spendable = F.least("buying_power", policy.max_position_share * value)
+    first_reason = (
+        F.when(~F.expr(clock.in_trading_window("taken_at", policy.market_buffer_minutes)), "closed")
+        .when(F.col("day_pnl") < -policy.daily_loss_limit * value, "loss_limit")
+        .when(F.col("holding"), "holding")
+        .when(F.col("row_id").isNull(), "no_forecast")
+        .when(F.col("live_price").isNull(), "no_price")
+        .when(F.col("trade_type").isNull() | (F.coalesce("last_price", F.lit(0)) <= 0), "no_signal")
+        .when(F.col("qty") * F.col("live_price") > spendable, "too_large")
+    )
+    return (
+        informed.select(*quoted.columns, "fact.*")
+        .withColumn("trade_type", policy.thresholds.trade_type())
+        .withColumn("qty", policy.quantity("live_price"))
+        .withColumn("decision", first_reason.otherwise(signals.side()))
+        .withColumns({name: F.when(decision.isin("buy", "sell"), F.col(name)) for name in ("trade_type", "qty")})
+        .withColumnRenamed("row_id", "forecast_row_id")
+    )
 
 
 def brackets(decisions: DataFrame) -> DataFrame:
     """Add the order of each accepted decision: the forecast's far band is the stop, its median the target."""
-    far_band = f"IF(side = 'buy', {signals.for_hold('q10_{}m')}, {signals.for_hold('q90_{}m')})"
-    hold = F.expr(signals.HOLD_MINUTES)
-    terms = {"side": F.col("decision"), "entry_price": F.col("live_price"), "max_hold_minutes": hold}
-    is_order = F.col("decision").isin("buy", "sell")
-    return derive(
-        decisions.withColumns({name: F.when(is_order, term) for name, term in terms.items()}),
-        stop_price=signals.bracket_level(far_band, f"-{SIGN}", 0.005, 0.002),
-        target_price=signals.bracket_level(signals.for_hold("pred_{}m"), SIGN, 0.005, 0.003),
+    entry, seen, is_order = F.col("entry_price"), F.col("last_price"), F.col("decision").isin("buy", "sell")
+
+    def level(forecast: Column, sign: Column, swing_share: float, scalp_share: float) -> Column:
+        """The forecast rebased to the entry, or a fixed share away if it is missing or on the wrong side."""
+        fallback = entry * (1 + sign * F.when(F.col("trade_type") == "SCALP", scalp_share).otherwise(swing_share))
+        return F.when(sign * (forecast - seen) > 0, forecast * (entry / seen)).otherwise(fallback)
+
+    gaining = F.when(F.col("side") == "buy", 1).otherwise(-1)
+    far_band = F.when(gaining == 1, signals.for_hold("q10_{}m")).otherwise(signals.for_hold("q90_{}m"))
+    terms = {"side": F.col("decision"), "entry_price": F.col("live_price"), "max_hold_minutes": signals.hold_minutes()}
+    return (
+        decisions.withColumns({name: F.when(is_order, term) for name, term in terms.items()})
+        .withColumn("stop_price", level(far_band, -gaining, 0.005, 0.002))
+        .withColumn("target_price", level(signals.for_hold("pred_{}m"), gaining, 0.005, 0.003))
     )
 
 
@@ -99,17 +99,18 @@ def find_exits(open_trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     account is spread over many tasks and no pair carries a poll's whole lists.
     """
 
-    def bucket(ts: str) -> str:
-        return f"floor(unix_seconds({ts}) / {_POLL_BUCKET_SECONDS})"
+    def bucket(ts: Column | str) -> Column:
+        return F.floor(F.unix_seconds(ts) / _POLL_BUCKET_SECONDS)
 
-    last_undecided = f"greatest(entry_ts, timestamp_micros(unix_micros({signals.deadline()}) - 1))"
+    just_before_deadline = F.timestamp_micros(F.unix_micros(signals.deadline()) - 1)
+    probes = open_trades.withColumn("last_undecided", F.greatest("entry_ts", just_before_deadline))
     poll_times = snapshots.select("account_id", "taken_at").distinct()
-    bounded = with_neighbours(open_trades, last_undecided, poll_times, "taken_at", ["account_id"])
-    while_held = f"sequence({bucket('entry_ts')}, {bucket('greatest(entry_ts, before.taken_at)')})"
-    visits = bounded.selectExpr(
-        *open_trades.columns, f"explode(array_union({while_held}, array({bucket('after.taken_at')}))) AS bucket"
+    while_held = F.sequence(bucket("entry_ts"), bucket(F.greatest("entry_ts", "before.taken_at")))
+    visits = materialize(
+        with_neighbours(probes, "last_undecided", poll_times, "taken_at", ["account_id"])
+        .withColumn("bucket", F.explode(F.array_union(while_held, F.array(bucket("after.taken_at")))))
+        .select(*open_trades.columns, "bucket")
     )
-    visits = materialize(visits)
     held = (
         snapshots.select("snapshot_id", F.posexplode("positions").alias("place", "held"))
         .groupBy("snapshot_id", F.col("held.symbol").alias("symbol"))
@@ -125,7 +126,7 @@ def find_exits(open_trades: DataFrame, snapshots: DataFrame) -> DataFrame:
         visits.select("account_id", "symbol", "bucket")
         .distinct()
         .join(
-            snapshots.select("account_id", "snapshot_id", "taken_at", F.expr(bucket("taken_at")).alias("bucket")),
+            snapshots.select("account_id", "snapshot_id", "taken_at", bucket("taken_at").alias("bucket")),
             ["account_id", "bucket"],
         )
         .join(held, ["snapshot_id", "symbol"], "left")
@@ -135,22 +136,32 @@ def find_exits(open_trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     later_fills = F.filter(
         "fills", lambda fill: ~fill["order_id"].eqNullSafe(F.col("trade_id")) & (fill["filled_at"] > F.col("entry_ts"))
     )
-    checks = (
+    is_gone, fill, entry, qty = F.col("held").isNull(), F.col("fill"), F.col("entry_price"), F.col("qty")
+    reason = (
+        F.when(~is_gone, signals.exit_reason("taken_at", F.col("held.current_price")))
+        .when(fill["order_type"] == "stop", "stop_loss")
+        .when(fill["order_type"] == "limit", "take_profit")
+        .otherwise("bracket_filled")
+    )
+    price = F.when(is_gone, F.coalesce(fill["filled_avg_price"], entry)).otherwise(F.col("held.current_price"))
+    pnl = F.when(F.col("side") == "buy", 1).otherwise(-1) * (qty * (price - entry))
+    closing = F.struct(
+        F.col("taken_at").alias("exit_ts"),
+        price.alias("exit_price"),
+        reason.alias("exit_reason"),
+        pnl.alias("pnl"),
+        (100 * pnl / (qty * entry)).alias("pnl_pct"),
+        F.floor((F.unix_micros("taken_at") - F.unix_micros("entry_ts")) / 60_000_000).alias("hold_minutes"),
+    )
+    return (
         visits.join(polls, ["account_id", "symbol", "bucket"])
         .where(F.col("taken_at") > F.col("entry_ts"))
         .withColumn("fill", F.get(later_fills, 0))
+        .where(reason.isNotNull())
+        .groupBy("trade_id")
+        .agg(F.min_by(closing, F.struct("taken_at", "snapshot_id")).alias("first"))
+        .select("trade_id", "first.*")
     )
-    filled_as = lookup("fill.order_type", {"stop": "stop_loss", "limit": "take_profit"}, "bracket_filled")
-    closings = project(
-        derive(checks, exit_price="IF(held IS NULL, coalesce(fill.filled_avg_price, entry_price), held.current_price)"),
-        "trade_id", "snapshot_id", "taken_at AS exit_ts", "exit_price",
-        exit_reason=f"IF(held IS NULL, {filled_as}, {signals.exit_reason('taken_at', 'held.current_price')})",
-        pnl=gross_pnl(),
-        pnl_pct=f"100 * {gross_pnl()} / (qty * entry_price)",
-        hold_minutes="(unix_micros(taken_at) - unix_micros(entry_ts)) div 60000000",
-    )
-    closings = closings.where("exit_reason IS NOT NULL")
-    return keep_latest(closings, ["trade_id"], "struct(exit_ts, snapshot_id)", first=True).drop("snapshot_id")
 
 
 def flag_positions(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
@@ -192,7 +203,7 @@ def flag_positions(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
         .groupBy(*owner, "length", "span")
         .agg(F.max("trade").alias("trade"))
     )
-    due = F.coalesce(F.expr(signals.exit_reason("taken_at", "current_price")), F.lit("hold"))
+    due = F.coalesce(signals.exit_reason("taken_at", F.col("current_price")), F.lit("hold"))
     return (
         timeline.where(F.col("is_poll") == 1)
         .select(*held.columns, "so_far", F.explode(lengths).alias("length"))
@@ -207,31 +218,39 @@ def flag_positions(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
 
 def account_states(snapshots: DataFrame, trades: DataFrame, recent: int = 30) -> DataFrame:
     """Each account at its newest poll, with what the ledger said about it then."""
-    held = project(
-        snapshots, "account_id", "snapshot_id", "taken_at", "portfolio_value", "buying_power", held="positions.symbol"
-    )
-    newest = materialize(keep_latest(held, ["account_id"], "struct(taken_at, snapshot_id)"))
-    known = derive(
-        join_lookup(trades, newest.select("account_id", "taken_at"), ["account_id"]).where("entry_ts <= taken_at"),
-        is_open="coalesce(exit_ts > taken_at, true)",
-        today=f"{clock.local_date('entry_ts')} = {clock.local_date('taken_at')}",
-    )
-    totals = summarize(
-        known, ["account_id"], open_trades="count_if(is_open)", daily_pnl="sum(IF(today AND NOT is_open, pnl, NULL))"
-    )
-    positions = newest.selectExpr("account_id", "explode(held) AS symbol")
-    unexplained = positions.join(
-        known.where("is_open").select("account_id", "symbol").distinct(), positions.columns, "left_anti"
-    )
-    orphans = summarize(unexplained, ["account_id"], orphan_positions="int(count(*))")
-    latest = top_k(
-        known.select("account_id", "entry_ts", "trade_id"), "entry_ts DESC, trade_id", recent, ["account_id"]
-    )
-    ids = summarize(latest, ["account_id"], ids="sort_array(collect_list(struct(rank, trade_id))).trade_id")
-    return project(
-        newest.join(totals, "account_id", "left").join(orphans, "account_id", "left").join(ids, "account_id", "left"),
-        "account_id", "taken_at", "portfolio_value", "buying_power",
-        position_count="size(held)",
-        **{name: f"coalesce({name}, 0)" for name in ("open_trades", "orphan_positions", "daily_pnl")},
-        recent_trade_ids="coalesce(ids, array())",
+    held = snapshots.withColumn("held", F.col("positions.symbol")).drop("quotes", "positions", "closed_orders")
+    newest = materialize(keep_latest(held, ["account_id"], F.struct("taken_at", "snapshot_id")))
+    known = join_lookup(trades, newest.select("account_id", "taken_at"), ["account_id"])
+    known = known.where(F.col("entry_ts") <= F.col("taken_at"))
+
+    is_open = F.coalesce(F.col("exit_ts") > F.col("taken_at"), F.lit(True))
+    is_from_today = F.expr(clock.local_date("entry_ts")) == F.expr(clock.local_date("taken_at"))
+    totals = known.groupBy("account_id").agg(
+        F.count_if(is_open).alias("open_trades"),
+        F.sum(F.when(is_from_today & ~is_open, F.col("pnl"))).alias("daily_pnl"),
+    )
+    orphans = (
+        newest.select("account_id", F.explode("held").alias("symbol"))
+        .join(known.where(is_open).select("account_id", "symbol").distinct(), ["account_id", "symbol"], "left_anti")
+        .groupBy("account_id")
+        .agg(F.count("*").cast("int").alias("orphan_positions"))
+    )
+    newest_first = Window.partitionBy("account_id").orderBy(F.desc("entry_ts"), "trade_id")
+    ids = (
+        known.select("account_id", "trade_id", F.row_number().over(newest_first).alias("rank"))
+        .where(F.col("rank") <= recent)
+        .groupBy("account_id")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "trade_id")))["trade_id"].alias("ids"))
+    )
+    return (
+        newest.join(totals, "account_id", "left")
+        .join(orphans, "account_id", "left")
+        .join(ids, "account_id", "left")
+        .fillna(0, ["open_trades", "orphan_positions", "daily_pnl"])
+        .select(
+            "account_id", "taken_at", "portfolio_value", "buying_power",
+            F.size("held").alias("position_count"),
+            "open_trades", "orphan_positions", "daily_pnl",
+            F.coalesce("ids", F.array()).alias("recent_trade_ids"),
+        )
     )

@@ -4,36 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.functions.numeric import clip, finite, listed, literal
+from tickloom.functions.numeric import finite
 from tickloom.functions.running import first_known, last_known
-from tickloom.operators.frames import derive, join_lookup, summarize
+from tickloom.operators.frames import join_lookup
 from tickloom.operators.quantiles import exact_quantiles
 from tickloom.operators.series import BY_MINUTE, Series, accumulate
 
 PRICES = ("open", "high", "low", "close")
-POSITIVE_PRICES = " AND ".join(f"{price} > 0" for price in PRICES)
-HAS_TIME_AND_PRICES = " AND ".join(f"{column} IS NOT NULL" for column in ("ts", *PRICES))
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], version: str, first: bool = False) -> DataFrame:
-    """Per key, the row with the highest ``version`` expression, or the lowest with ``first``.
+def has_positive_prices() -> Column:
+    """Whether all four prices are known and above 0."""
+    return (F.col("open") > 0) & (F.col("high") > 0) & (F.col("low") > 0) & (F.col("close") > 0)
+
+
+def keep_latest(rows: DataFrame, keys: Sequence[str], version: Column | str) -> DataFrame:
+    """Per key, the row with the highest ``version``.
 
     Rows that tie on the version must be copies. This is an aggregate, so however many deliveries
     a key has, they collapse in the tasks that read them.
     """
-    pick = "min_by" if first else "max_by"
-    values = [name for name in rows.columns if name not in keys]
-    return summarize(rows, keys, **{name: f"{pick}(`{name}`, {version})" for name in values})
-
-
-def drop_incomplete(rows: DataFrame, required: Sequence[str], zero_fill: Sequence[str] = ()) -> DataFrame:
-    """Drop rows that lack a ``required`` value, and read null as 0 in the ``zero_fill`` columns."""
-    complete = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in required))
-    return derive(complete, {name: f"coalesce({name}, 0)" for name in zero_fill})
+    return rows.groupBy(*keys).agg(*(F.max_by(name, version).alias(name) for name in rows.columns if name not in keys))
 
 
 def _measures(rows: DataFrame) -> list[str]:
@@ -42,13 +40,12 @@ def _measures(rows: DataFrame) -> list[str]:
 
 def valid_minute_bars(deliveries: DataFrame) -> DataFrame:
     """The latest delivery with four positive prices of each minute; null volume is 0."""
-    latest = keep_latest(deliveries.where(POSITIVE_PRICES), ["symbol", "ts"], "row_id")
-    return derive(latest, volume="coalesce(volume, 0)")
+    return keep_latest(deliveries.where(has_positive_prices()), ["symbol", "ts"], "row_id").fillna(0.0, ["volume"])
 
 
 def valid_range_bars(exports: DataFrame) -> DataFrame:
     """One copy of each range bar that has a time and four prices; other nulls are 0."""
-    return drop_incomplete(exports, ["ts", *PRICES], _measures(exports)).dropDuplicates(["symbol", "bar_no"])
+    return exports.dropna(subset=["ts", *PRICES]).fillna(0, _measures(exports)).dropDuplicates(["symbol", "bar_no"])
 
 
 def distinct_venue_rows(rows: DataFrame) -> DataFrame:
@@ -58,30 +55,31 @@ def distinct_venue_rows(rows: DataFrame) -> DataFrame:
 
 def valid_venue_bars(venue_minutes: DataFrame, venue: str = "perp") -> DataFrame:
     """One copy of each of a venue's minutes that has four positive prices; other nulls are 0."""
-    priced = venue_minutes.where(f"venue = {literal(venue)} AND {POSITIVE_PRICES}").drop("venue")
-    return drop_incomplete(priced, ["ts"], _measures(priced)).dropDuplicates(["symbol", "ts"])
+    priced = venue_minutes.where((F.col("venue") == venue) & has_positive_prices() & F.col("ts").isNotNull())
+    return priced.drop("venue").fillna(0, _measures(priced)).dropDuplicates(["symbol", "ts"])
 
 
 def only_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
     """The rows of the given symbols, or all rows for ``None``."""
-    if symbols is None:
-        return rows
-    return rows.where(f"symbol IN ({listed(symbols)})" if symbols else "false")
+    return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
 
 
 def filter_session(
     bars: DataFrame, start: str = clock.MARKET_OPEN, end: str = clock.MARKET_CLOSE, zone: str = clock.NEW_YORK
 ) -> DataFrame:
     """Bars from ``start`` until before ``end`` local time, with their ``trade_date`` and ``minute``."""
-    local = derive(bars, trade_date=clock.local_date("ts", zone), minute=clock.minute_of_day("ts", zone))
-    return local.where(clock.during("minute", start, end))
+    return (
+        bars.withColumn("trade_date", F.expr(clock.local_date("ts", zone)))
+        .withColumn("minute", F.expr(clock.minute_of_day("ts", zone)))
+        .where((F.col("minute") >= clock.minutes(start)) & (F.col("minute") < clock.minutes(end)))
+    )
 
 
 def filter_lookback(rows: DataFrame, days: float, ts: str = "ts", keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Rows at most ``days`` times 24 hours older than the newest of their key."""
-    newest = summarize(rows, keys, _newest=f"max({ts})")
-    recent = join_lookup(rows, newest, keys).where(f"{clock.seconds_between(ts, '_newest')} <= {days * 86400}")
-    return recent.select(*rows.columns)
+    newest = rows.groupBy(*keys).agg(F.max(ts).alias("_newest"))
+    age_seconds = (F.unix_micros("_newest") - F.unix_micros(ts)) / 1e6
+    return join_lookup(rows, newest, keys).where(age_seconds <= days * 86400).select(*rows.columns)
 
 
 def fill_gaps(
@@ -101,10 +99,10 @@ def fill_gaps(
     if backfill:
         known |= {f"_first_{name}": first_known(finite(name)) for name in columns}
     filled = {
-        name + suffix: f"coalesce(_last_{name}, {f'_first_{name}' if backfill else 'NULL'}, {literal(default)})"
+        name + suffix: F.coalesce(f"_last_{name}", *([f"_first_{name}"] if backfill else []), F.lit(default))
         for name in columns
     }
-    return derive(accumulate(rows, series, **known), filled).drop(*known)
+    return accumulate(rows, series, **known).withColumns(filled).drop(*known)
 
 
 def winsorize(
@@ -112,14 +110,8 @@ def winsorize(
 ) -> DataFrame:
     """Add ``name``, the value clipped to two exact quantiles of its key."""
     limits = exact_quantiles(rows, keys, value, _floor=low, _ceiling=high)
-    clipped = derive(join_lookup(rows, limits, keys), {name: clip(value, "_floor", "_ceiling")})
-    return clipped.drop("_floor", "_ceiling")
-
-
-def drop_sparse_columns(rows: DataFrame, share: float = 0.5) -> DataFrame:
-    """Drop the columns in which more than ``share`` of the values are null."""
-    missing = summarize(rows, **{name: f"avg(int(`{name}` IS NULL))" for name in rows.columns}).first()
-    return rows.drop(*(name for name, rate in missing.asDict().items() if rate is not None and rate > share))
+    clipped = F.when(F.col(value).isNotNull(), F.least(F.greatest(value, "_floor"), "_ceiling"))
+    return join_lookup(rows, limits, keys).withColumn(name, clipped).drop("_floor", "_ceiling")
 
 
 @dataclass(frozen=True)
@@ -135,27 +127,27 @@ class ZeroRule:
     only_together: bool = False
     """Whether the zeros are false only in rows where all of ``columns`` are 0."""
 
-    def applies(self) -> str:
+    def applies(self) -> Column:
         """The rows that this rule covers, as a condition."""
-        tests = [f"{name} = 0" for name in self.columns] if self.only_together else []
+        date = F.expr(clock.utc_date("ts"))
+        tests = [F.col(name) == 0 for name in self.columns] if self.only_together else []
         if self.venue:
-            tests.append(f"venue = {literal(self.venue)}")
+            tests.append(F.col("venue") == self.venue)
         if self.start:
-            tests.append(f"{clock.utc_date('ts')} >= date({literal(self.start)})")
+            tests.append(date >= F.lit(self.start).cast("date"))
         if self.end:
-            tests.append(f"{clock.utc_date('ts')} < date({literal(self.end)})")
-        return "(" + (" AND ".join(tests) or "true") + ")"
+            tests.append(date < F.lit(self.end).cast("date"))
+        return reduce(and_, tests, F.lit(True))
 
 
 def repair_series(rows: DataFrame, rules: Sequence[ZeroRule], clock_offset_minutes: int = 0) -> DataFrame:
     """Shift ``ts`` by a fixed offset, then turn false zeros into nulls and count them in ``repaired``."""
-    false_zero = {
-        name: f"({name} = 0 AND ({' OR '.join(rule.applies() for rule in rules if name in rule.columns)}))"
+    is_false_zero = {
+        name: (F.col(name) == 0) & reduce(or_, (rule.applies() for rule in rules if name in rule.columns))
         for name in dict.fromkeys(name for rule in rules for name in rule.columns)
     }
-    return derive(
-        rows,
-        {"ts": clock.plus_minutes("ts", clock_offset_minutes)} if clock_offset_minutes else {},
-        {"repaired": " + ".join(f"IF({test}, 1, 0)" for test in false_zero.values()) or "0"},
-        {name: f"IF({test}, NULL, {name})" for name, test in false_zero.items()},
+    return (
+        rows.withColumn("ts", F.expr(clock.plus_minutes("ts", clock_offset_minutes)))
+        .withColumn("repaired", sum((F.when(test, 1).otherwise(0) for test in is_false_zero.values()), F.lit(0)))
+        .withColumns({name: F.when(test, None).otherwise(F.col(name)) for name, test in is_false_zero.items()})
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import ticks
 from tickloom.functions.paths import at, between, first_reach, first_step, toward
@@ -45,7 +46,7 @@ def price_clusters(bars: DataFrame, min_bars: int = 15, envelope_ticks: int = 22
         lookahead=min_bars,
     )
     members = project(
-        padded_chunks(bars, membership, BY_BAR_NO).where("own AND inside"),
+        padded_chunks(bars, membership, BY_BAR_NO).where(F.col("own") & F.col("inside")),
         "chunk", "symbol", "start", "volume",
         **dict.fromkeys(("first_bar_no", "last_bar_no"), "bar_no"),
         **dict.fromkeys(("start_ts", "end_ts"), "ts"),
@@ -104,10 +105,10 @@ def cluster_entries(
     }
     entries = fan_out(
         searched, ["symbol", "seq AS known_seq", "tick_size"], [retest, reclaim]
-    ).where("waited IS NOT NULL")
+    ).where(F.col("waited").isNotNull())
     details = ("tick_size", "waited", "direction", "entry_price", "stop_ref")
     return summarize(
-        entries.selectExpr("*", "known_seq + waited AS seq"),
+        entries.withColumn("seq", F.col("known_seq") + F.col("waited")),
         ["symbol", "entry_type", "seq"],
         **{name: f"max_by({name}, known_seq)" for name in details},
     )

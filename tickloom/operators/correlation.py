@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.numeric import clip, literal
@@ -102,10 +103,12 @@ def judge_features(
 
 def target_correlations(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
     """Per key and feature, the correlation with ``target`` over the rows where both are present."""
-    values = f"array({', '.join(f'double({name})' for name in features)})"
-    pairs = rows.selectExpr(
-        *keys, f"{target} AS target", f"posexplode({values}) AS (place, value)"
-    ).dropna(subset=["target", "value"])
-    r = "try_divide(covar_pop(value, target), stddev_pop(value) * stddev_pop(target))"
-    judged = summarize(pairs, [*keys, "place"], n="count(*)", r=r)
-    return judged.selectExpr(*keys, f"{literal(list(features))}[place] AS feature", "n", "r")
+    values = F.array(*(F.col(name).cast("double") for name in features))
+    r = F.try_divide(F.covar_pop("value", target), F.stddev_pop("value") * F.stddev_pop(target))
+    return (
+        rows.select(*keys, target, F.posexplode(values).alias("place", "value"))
+        .dropna(subset=[target, "value"])
+        .groupBy(*keys, "place")
+        .agg(F.count("*").alias("n"), r.alias("r"))
+        .select(*keys, F.lit(list(features))[F.col("place")].alias("feature"), "n", "r")
+    )

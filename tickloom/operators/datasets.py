@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.functions.feature_sets import WARMUP_BARS, FeatureSet
@@ -14,7 +15,7 @@ from tickloom.functions.paths import path_sum
 from tickloom.functions.running import previous, series_length
 from tickloom.functions.windows import Formulas
 from tickloom.operators.cleaning import PRICES
-from tickloom.operators.frames import derive, derive_once, join_lookup, project, summarize, union_all
+from tickloom.operators.frames import derive, derive_once, join_lookup, project, summarize
 from tickloom.operators.labels import future_closes
 from tickloom.operators.quantiles import exact_quantiles
 from tickloom.operators.series import BY_MINUTE, Series, accumulate, number_rows, with_formulas, with_paths
@@ -79,7 +80,7 @@ def horizon_samples(
         sample_no=f"seq - {warmup_bars}",
         samples=f"bars - {warmup_bars + max(horizons)}",
     )
-    return samples.where("sample_no >= 0 AND sample_no < samples")
+    return samples.where((F.col("sample_no") >= 0) & (F.col("sample_no") < F.col("samples")))
 
 
 def split_by_share(train_share: float = 0.8, purge: int = 0, number: str = "sample_no", count: str = "samples") -> str:
@@ -112,19 +113,23 @@ def standardize_by_fold(
 
     ``samples`` comes from :func:`number_samples`. A feature that is constant in training is only centred.
     """
-    assigned = derive(samples, fold=folds.fold)
-    memberships = assigned.selectExpr(
-        *keys, *features, "fold AS own_fold", f"explode(sequence(greatest(fold, 0), {len(folds) - 1})) AS fold"
+    fold, own_fold = F.col("fold"), F.col("own_fold")
+    assigned = samples.withColumn("fold", F.expr(folds.fold))
+    memberships = assigned.select(*keys, *features, fold.alias("own_fold")).withColumn(
+        "fold", F.explode(F.sequence(F.greatest(own_fold, F.lit(0)), F.lit(len(folds) - 1)))
     )
-    statistics = {}
+    statistics, scores = {}, {}
     for name in features:
-        trained = f"IF(own_fold < fold, `{name}`, NULL)"
-        statistics[f"_mean_{name}"] = f"avg({trained})"
-        statistics[f"_scale_{name}"] = f"IF(min({trained}) < max({trained}), stddev_pop({trained}), 1)"
-    counts = {"train_rows": "count_if(own_fold < fold)", "validation_rows": "count_if(own_fold = fold)"}
-    per_fold = summarize(memberships, [*keys, "fold"], **counts, **statistics)
-    scores = {f"{name}_z": f"try_divide(`{name}` - _mean_{name}, _scale_{name})" for name in features}
-    return derive(join_lookup(assigned.where("fold >= 0"), per_fold, [*keys, "fold"]), scores).drop(*statistics)
+        trained = F.when(own_fold < fold, F.col(name))
+        statistics[f"_mean_{name}"] = F.avg(trained)
+        statistics[f"_scale_{name}"] = F.when(F.min(trained) < F.max(trained), F.stddev_pop(trained)).otherwise(1)
+        scores[f"{name}_z"] = F.try_divide(F.col(name) - F.col(f"_mean_{name}"), f"_scale_{name}")
+    per_fold = memberships.groupBy(*keys, fold).agg(
+        F.count_if(own_fold < fold).alias("train_rows"),
+        F.count_if(own_fold == fold).alias("validation_rows"),
+        *(statistic.alias(name) for name, statistic in statistics.items()),
+    )
+    return join_lookup(assigned.where(fold >= 0), per_fold, [*keys, "fold"]).withColumns(scores).drop(*statistics)
 
 
 def _deviation(values: str, lost_degrees: int) -> str:
@@ -142,7 +147,7 @@ def sequence_windows(
     window's last close and its sample deviation. With ``softplus`` closes first go through the
     inverse softplus, which keeps restored forecasts positive, and these are mean and deviation.
     """
-    ends = bars.where(f"seq >= {length - 1} AND (seq - {length - 1}) % {stride} = 0")
+    ends = bars.where((F.col("seq") >= length - 1) & ((F.col("seq") - length + 1) % stride == 0))
     value = {"last": "close", "softplus": "close + ln(-expm1(-close))"}[normalize]
     paths = with_paths(
         project(ends, "symbol", "ts", seq=f"seq - {length}"), bars, length + horizon, path=value, volumes="volume"
@@ -152,7 +157,7 @@ def sequence_windows(
     else:
         center, scale = f"{path_sum('seen')} / {length}", f"{_deviation('seen', 0)} + {FLOAT16_EPSILON}"
     windows = derive_once(
-        paths.where(f"size(path) = {length + horizon}"),
+        paths.where(F.size("path") == length + horizon),
         {"seen": f"slice(path, 1, {length})"},
         {"center": center, "scale": scale},
     )
@@ -181,14 +186,18 @@ def pad_future(bars: DataFrame, count: int) -> DataFrame:
 
     They follow at a symbol's median spacing, or a minute apart if it has only one bar.
     """
-    newest = summarize(bars, ["symbol"], last_ts="max(ts)", last_close="max_by(close, ts)")
-    newest = newest.join(median_spacing(bars), "symbol", "left").fillna(60.0, ["spacing"])
-    future = project(
-        newest.selectExpr("*", f"explode(sequence(1, {count})) AS step"),
-        "symbol",
-        ts=steps_ahead("last_ts", "step"),
-        **dict.fromkeys(PRICES, "last_close"),
-        volume="0D",
-        is_future="true",
+    future = (
+        bars.groupBy("symbol")
+        .agg(F.max("ts").alias("last_ts"), F.max_by("close", "ts").alias("last_close"))
+        .join(median_spacing(bars), "symbol", "left")
+        .fillna(60.0, ["spacing"])
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .select(
+            "symbol",
+            F.expr(steps_ahead("last_ts", "step")).alias("ts"),
+            *(F.col("last_close").alias(price) for price in PRICES),
+            F.lit(0.0).alias("volume"),
+            F.lit(True).alias("is_future"),
+        )
     )
-    return union_all([derive(bars, is_future="false"), future])
+    return bars.withColumn("is_future", F.lit(False)).unionByName(future, allowMissingColumns=True)

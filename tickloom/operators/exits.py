@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.feature_sets import FeatureSet
-from tickloom.functions.numeric import listed, lookup
+from tickloom.functions.numeric import lookup
 from tickloom.functions.paths import PRICE_PATHS, at, between, earliest, first_reach, first_step, toward
 from tickloom.functions.windows import Formulas, lead
 from tickloom.operators.frames import derive, derive_once, fan_out, project, record
@@ -54,7 +55,7 @@ def with_rules(entries: DataFrame, rules: Mapping[str, TradeRules]) -> DataFrame
         values = {setup: getattr(chosen, name) for setup, chosen in rules.items()}
         return f"{kinds.get(name, 'double')}({lookup('setup', values)})"
 
-    wanted = entries.where(f"setup IN ({listed(rules)})")
+    wanted = entries.where(F.col("setup").isin(list(rules)))
     return derive(wanted, rules=record(**{field.name: by_setup(field.name) for field in fields(TradeRules)}))
 
 
@@ -166,7 +167,7 @@ def resolve_exits(entries: DataFrame, bars: DataFrame, longest_hold: int) -> Dat
 def take_trades(entries: DataFrame, bars: DataFrame, rules: Mapping[str, TradeRules]) -> DataFrame:
     """The trades of each symbol and setup when an entry is taken only after the last trade's exit bar."""
     longest = max(chosen.hold_bars for chosen in rules.values())
-    resolved = resolve_exits(entries.where("NOT too_wide"), bars, longest)
+    resolved = resolve_exits(entries.where(~F.col("too_wide")), bars, longest)
     return select_non_overlapping(resolved, ["symbol", "setup"], "seq", "exit_seq + 1", longest + 1)
 
 

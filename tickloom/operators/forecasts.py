@@ -3,25 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock, metrics
-from tickloom.functions.numeric import literal, ticks
+from tickloom.functions.numeric import ticks
 from tickloom.functions.paths import at, earliest, first_reach, toward
 from tickloom.operators.asof import nearest_join
-from tickloom.operators.frames import (
-    derive,
-    derive_once,
-    expand_grid,
-    fan_out,
-    join_lookup,
-    project,
-    summarize,
-    top_k,
-    union_all,
-)
+from tickloom.operators.frames import derive, derive_once, project
 from tickloom.operators.series import with_paths
+from tickloom.sources.tables import QUANTILE_LEVELS
 
 HORIZONS = (1, 5, 10, 15, 30, 45, 60)
 """The steps of a forecast path that are published."""
@@ -29,56 +22,63 @@ HORIZONS = (1, 5, 10, 15, 30, 45, 60)
 MIN_BAND_WIDTH = 1e-8
 
 
-def confidence(low: str, high: str, base: str) -> str:
+def confidence(low: Column, high: Column, base: Column) -> Column:
     """How far the middle of a forecast band lies from the price, in band widths; 0 without a band."""
-    return f"IF({high} - {low} < {MIN_BAND_WIDTH}, 0, (({low} + {high}) / 2 - {base}) / ({high} - {low}))"
+    return F.when(high - low < MIN_BAND_WIDTH, 0).otherwise(((low + high) / 2 - base) / (high - low))
 
 
 def at_horizons(outputs: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """One row per model output and horizon that its path reaches, with those quantiles as ``step``."""
-    picked = fan_out(outputs, ["*"], ({"horizon": h, "step": at("quantiles", h)} for h in horizons))
-    return picked.where("horizon <= size(quantiles)")
+    steps = (F.struct(F.lit(h).alias("horizon"), F.get("quantiles", h - 1).alias("step")) for h in horizons)
+    return outputs.select("*", F.inline(F.array(*steps))).where(F.col("horizon") <= F.size("quantiles"))
 
 
 def published(outputs: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Per output and horizon, the forecast and its band after adding the symbol's ``forecast_bias``."""
-    shift = "base_price * coalesce(forecast_bias, 0)"
-    return derive(
-        at_horizons(outputs, horizons),
-        {"pred": f"step.q50 + {shift}", "q10": f"step.q10 + {shift}", "q90": f"step.q90 + {shift}"},
-        return_pct="100 * (pred - base_price) / base_price",
-        confidence=confidence("q10", "q90", "base_price"),
-        uncertainty="100 * (q90 - q10) / base_price",
+    base, low, high = F.col("base_price"), F.col("q10"), F.col("q90")
+    shift = base * F.coalesce("forecast_bias", F.lit(0))
+    shifted = {"pred": F.col("step.q50") + shift, "q10": F.col("step.q10") + shift, "q90": F.col("step.q90") + shift}
+    return (
+        at_horizons(outputs, horizons)
+        .withColumns(shifted)
+        .withColumn("return_pct", 100 * (F.col("pred") - base) / base)
+        .withColumn("confidence", confidence(low, high, base))
+        .withColumn("uncertainty", 100 * (high - low) / base)
     )
 
 
 def to_wide(rows: DataFrame, keys: Sequence[str], horizons: Sequence[int], columns: Mapping[str, str]) -> DataFrame:
-    """One row per key from one per key and ``horizon``. ``columns`` maps name patterns to values."""
-    cells = {
-        name.format(h): f"max(IF(horizon = {h}, {value}, NULL))" for h in horizons for name, value in columns.items()
-    }
-    return summarize(rows, keys, **cells)
+    """One row per key from one per key and ``horizon``. ``columns`` maps name patterns to columns."""
+    cells = (
+        F.max(F.when(F.col("horizon") == horizon, F.col(source))).alias(pattern.format(horizon))
+        for horizon in horizons
+        for pattern, source in columns.items()
+    )
+    return rows.groupBy(*keys).agg(*cells)
 
 
 def to_long(rows: DataFrame, kept: Sequence[str], horizons: Sequence[int], /, **columns: str) -> DataFrame:
     """One row per row and ``horizon`` from wide ones. ``columns`` maps names to patterns."""
-    return fan_out(
-        rows, kept, ({"horizon": h} | {name: wide.format(h) for name, wide in columns.items()} for h in horizons)
+    long = (
+        F.struct(F.lit(h).alias("horizon"), *(F.col(wide.format(h)).alias(name) for name, wide in columns.items()))
+        for h in horizons
     )
+    return rows.select(*kept, F.inline(F.array(*long)))
 
 
 def importance_rows(outputs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per entry of each output's variable importances."""
-    entries = outputs.selectExpr(*keys, "posexplode(importance) AS (element_no, entry)")
-    return project(
-        entries, *keys, "element_no", "entry.variable_type", "entry.variable_name", weight="bround(entry.score, 6)"
+    return outputs.select(*keys, F.posexplode("importance").alias("element_no", "entry")).select(
+        *keys, "element_no", "entry.variable_type", "entry.variable_name", F.bround("entry.score", 6).alias("weight")
     )
 
 
 def attention_rows(outputs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per input bar of each output's attention; the newest bar has offset -1."""
-    entries = outputs.selectExpr(*keys, "size(attention) AS bars", "posexplode(attention) AS (element_no, entry)")
-    return project(entries, *keys, "element_no", timestep_offset="element_no - bars", weight="bround(entry, 6)")
+    offset = F.col("element_no") - F.size("attention")
+    return outputs.select(*keys, "attention", F.posexplode("attention").alias("element_no", "entry")).select(
+        *keys, "element_no", offset.alias("timestep_offset"), F.bround("entry", 6).alias("weight")
+    )
 
 
 def ensembles(outputs: DataFrame, members: int = 3, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -86,14 +86,20 @@ def ensembles(outputs: DataFrame, members: int = 3, horizons: Sequence[int] = HO
 
     ``outputs`` has one row per model and origin. Models rank by validation loss, then by name.
     """
-    keys = ["symbol", "origin_ts", "horizon"]
-    covering = project(
-        at_horizons(outputs, horizons), *keys, "model_name", "val_loss", steps="size(quantiles)", pred="step.q50"
-    )
-    best = top_k(covering, "val_loss NULLS LAST, model_name", members, keys)
-    shortest = "min(struct(steps, val_loss IS NULL, val_loss, model_name, pred))"
-    return summarize(best, keys, members="int(count(*))", ensemble_pred="avg(pred)").join(
-        summarize(covering, keys, shortest_model=f"{shortest}.model_name", shortest_pred=f"{shortest}.pred"), keys
+    keys, loss, pred = ["symbol", "origin_ts", "horizon"], F.col("val_loss"), F.col("pred")
+    is_member = F.row_number().over(Window.partitionBy(*keys).orderBy(loss.asc_nulls_last(), "model_name")) <= members
+    shortest = F.min(F.struct("steps", loss.isNull(), loss, "model_name", pred))
+    return (
+        at_horizons(outputs, horizons)
+        .select(*keys, "model_name", loss, F.size("quantiles").alias("steps"), F.col("step.q50").alias("pred"))
+        .withColumn("is_member", is_member)
+        .groupBy(*keys)
+        .agg(
+            F.count_if("is_member").cast("int").alias("members"),
+            F.avg(F.when(F.col("is_member"), pred)).alias("ensemble_pred"),
+            shortest["model_name"].alias("shortest_model"),
+            shortest["pred"].alias("shortest_pred"),
+        )
     )
 
 
@@ -102,35 +108,34 @@ def merge_shortest(by_length: Mapping[int, DataFrame], keys: Sequence[str]) -> D
 
     Fails if a model has two forecasts for the same key and horizon.
     """
-    stacked = union_all(derive(rows, _length=str(length)) for length, rows in by_length.items())
-    values = [name for name in stacked.columns if name not in (*keys, "horizon", "_length")]
-    most = ", ".join(f"count_if(_length = {length})" for length in by_length)
-    merged = summarize(
-        stacked,
-        [*keys, "horizon"],
-        _most=f"greatest(0, {most})",
-        **{name: f"min_by({name}, _length)" for name in values},
+    stacked = reduce(DataFrame.unionByName, (rows.withColumn("length", F.lit(n)) for n, rows in by_length.items()))
+    values = [name for name in stacked.columns if name not in (*keys, "horizon", "length")]
+    most = F.array_max(F.array(*(F.count_if(F.col("length") == length) for length in by_length)))
+    return (
+        stacked.groupBy(*keys, "horizon")
+        .agg(most.alias("most"), *(F.min_by(name, "length").alias(name) for name in values))
+        .where(F.assert_true(F.col("most") == 1, "A model gave several forecasts for one row and horizon.").isNull())
+        .drop("most")
     )
-    return merged.where(
-        "assert_true(_most = 1, 'A model gave several forecasts for one row and horizon.') IS NULL"
-    ).drop("_most")
 
 
 def forecast_calendar(
     symbols: DataFrame, start: str | None, end: str, hours: Sequence[int] = range(10, 17), default_days: int = 30
 ) -> DataFrame:
     """Each symbol with every ``made_at`` on the given local hours of each weekday ``day``, holidays included."""
-    last = f"date({literal(end)})"
-    first = f"date({literal(start)})" if start else f"date_sub({last}, {default_days - 1})"
-    days = symbols.selectExpr("symbol", f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL)) AS day")
-    return derive(
-        expand_grid(days.where("weekday(day) < 5"), hour=hours), made_at=clock.at_local_time("day", "60 * hour")
-    ).drop("hour")
+    last = F.lit(end).cast("date")
+    first = F.lit(start).cast("date") if start else F.date_sub(last, default_days - 1)
+    return (
+        symbols.select("symbol", F.explode(F.when(first <= last, F.sequence(first, last))).alias("day"))
+        .where(F.weekday("day") < 5)
+        .withColumn("minute", F.explode(F.lit([60 * hour for hour in hours])))
+        .select("symbol", "day", F.expr(clock.at_local_time("day", "minute")).alias("made_at"))
+    )
 
 
 def with_base_time(forecasts: DataFrame) -> DataFrame:
     """The logged forecasts whose local ``last_price_time`` is readable, with that instant as ``base_ts``."""
-    return derive(forecasts, base_ts=clock.parse_local("last_price_time")).where("base_ts IS NOT NULL")
+    return forecasts.withColumn("base_ts", F.expr(clock.parse_local("last_price_time"))).dropna(subset=["base_ts"])
 
 
 def match_actuals(
@@ -138,46 +143,28 @@ def match_actuals(
 ) -> DataFrame:
     """Per forecast from :func:`with_base_time` and horizon, the nearest bar's close and the errors."""
     probes = to_long(forecasts, ["symbol", "made_at", "last_price", "base_ts"], horizons, pred="pred_{}m")
-    due = clock.plus_minutes("base_ts", "horizon")
-    return derive(
-        nearest_join(
-            probes, due, bars.select("symbol", "ts", "close"), tolerance_minutes=tolerance_minutes, name="bar"
-        ),
-        {"actual_ts": "bar.ts", "actual": "bar.close", "abs_error": "abs(pred - bar.close)"},
-        pct_error="try_divide(100 * abs_error, actual)",
-        direction_correct=metrics.same_direction("pred", "actual", "last_price"),
-    ).drop("bar")
+    due, closes = clock.plus_minutes("base_ts", "horizon"), bars.select("symbol", "ts", "close")
+    pred, actual = F.col("pred"), F.col("bar.close")
+    return nearest_join(probes, due, closes, tolerance_minutes=tolerance_minutes, name="bar").select(
+        *probes.columns,
+        F.col("bar.ts").alias("actual_ts"),
+        actual.alias("actual"),
+        F.abs(pred - actual).alias("abs_error"),
+        F.try_divide(100 * F.abs(pred - actual), actual).alias("pct_error"),
+        metrics.same_direction(pred, actual, F.col("last_price")).alias("direction_correct"),
+    )
 
 
-def _with_future(outputs: DataFrame, bars: DataFrame, steps: int, /, **paths: str) -> DataFrame:
+def with_future(outputs: DataFrame, bars: DataFrame, steps: int, /, **paths: str) -> DataFrame:
     """The outputs that have a bar at their origin, with its ``close`` and the bars after it."""
     origins = project(bars, "symbol", "seq", "close", origin_ts="ts")
     return with_paths(outputs.join(origins, ["symbol", "origin_ts"]), bars, steps, **paths)
 
 
-def pinball_loss(actual: str, quantiles: Mapping[str, float]) -> str:
-    """The mean pinball loss of forecasts, given as a mapping from each one's column to its level."""
-    losses = (
-        f"greatest({literal(q)} * ({actual} - {name}), {literal(q - 1)} * ({actual} - {name}))"
-        for name, q in quantiles.items()
-    )
-    return f"(({' + '.join(losses)}) / {len(quantiles)})"
-
-
-def path_losses(outputs: DataFrame, bars: DataFrame, levels: Mapping[str, float], longest_path: int) -> DataFrame:
-    """Per output and step with a known close, the ``pinball`` loss and a smooth direction ``penalty``.
-
-    The penalty nears 1 where the median path and the price step opposite ways. ``bars`` must be numbered.
-    """
-    steps = _with_future(outputs, bars, longest_path, closes="close").selectExpr(
-        "*", "posexplode(slice(closes, 1, size(quantiles))) AS (k, actual)"
-    )
-    agreement = "tanh(10 * (quantiles[k].q50 - quantiles[k - 1].q50)) * tanh(10 * (actual - closes[k - 1]))"
-    return derive(
-        steps,
-        pinball=pinball_loss("actual", {f"quantiles[k].{name}": level for name, level in levels.items()}),
-        penalty=f"IF(k = 0, 0, (1 - {agreement}) / 2)",
-    )
+def pinball_loss(actual: Column, quantiles: Sequence[Column]) -> Column:
+    """The mean pinball loss of the forecasts at the seven ``QUANTILE_LEVELS``."""
+    misses = ((level, actual - quantile) for level, quantile in zip(QUANTILE_LEVELS.values(), quantiles, strict=True))
+    return sum(F.greatest(level * miss, (level - 1) * miss) for level, miss in misses) / len(quantiles)
 
 
 def largest_move_trades(
@@ -189,9 +176,11 @@ def largest_move_trades(
     since the bar before. Spans that run into a pause or past the data are left out.
     """
     medians = derive(outputs, medians=f"transform(quantiles.q50, x -> {ticks('x')})").drop("quantiles")
-    futures = _with_future(medians, bars, max(spans), gaps="gap_seconds", highs="high", lows="low", closes="close")
-    tradable = expand_grid(futures, span=spans).where(
-        f"least(size(medians), size(gaps)) >= span AND array_max(slice(gaps, 1, span)) <= {60 * max_gap_minutes}"
+    futures = with_future(medians, bars, max(spans), gaps="gap_seconds", highs="high", lows="low", closes="close")
+    tradable = (
+        futures.withColumn("span", F.explode(F.lit(list(spans))))
+        .where(F.least(F.size("medians"), F.size("gaps")) >= F.col("span"))
+        .where(F.array_max(F.slice("gaps", 1, "span")) <= 60 * max_gap_minutes)
     )
     held, reason = earliest({"stop": "stop_step", "target": "target_step", "time": "span"})
     trades = derive_once(
@@ -209,18 +198,3 @@ def largest_move_trades(
         gain_ticks=f"CASE exit_reason WHEN 'stop' THEN {-stop_ticks} WHEN 'target' THEN move_ticks"
         f" ELSE direction * ({at('closes', 'span')} - close) END",
     )
-
-
-def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:
-    """Per key, equally wide bins from its least to its greatest value, with counts and summed sizes."""
-    ranges = summarize(rows, keys, lo=f"min({value})", width=f"(max({value}) - min({value})) / {bins}")
-    binned = derive(
-        join_lookup(rows, ranges, keys),
-        {"bin": f"IF(width = 0, 0, int(least({bins - 1}, floor(({value} - lo) / width + 1e-7))))"},
-        bin_low="lo + bin * width",
-    )
-    group = f"PARTITION BY {', '.join(keys)}"
-    return derive(
-        summarize(binned, [*keys, "bin", "bin_low"], n="count(*)", total_size=f"sum(abs({value}))"),
-        cumulative_share=f"sum(n) OVER ({group} ORDER BY bin) / sum(n) OVER ({group})",
-    )

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import literal
 from tickloom.runtime import broadcast_rows, materialize
 
 _SALTS = 64
@@ -55,18 +54,14 @@ def fan_out(rows: DataFrame, kept: Sequence[str], variants: Iterable[Mapping[str
 def expand_grid(rows: DataFrame, /, **axes: Sequence[object]) -> DataFrame:
     """Repeat every row for each combination of parameter values, without a join."""
     for name, values in axes.items():
-        rows = rows.selectExpr("*", f"explode({literal(list(values))}) AS {name}")
+        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
     return rows
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; columns that a frame lacks are null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def union_sources(frames: Mapping[str, DataFrame], label: str = "source") -> DataFrame:
     """Stack frames and note in ``label`` which one each row came from."""
-    return union_all(derive(rows, {label: literal(name)}) for name, rows in frames.items())
+    labelled = (rows.withColumn(label, F.lit(name)) for name, rows in frames.items())
+    return reduce(lambda stacked, rows: stacked.unionByName(rows, allowMissingColumns=True), labelled)
 
 
 def count_each(**frames: DataFrame) -> DataFrame:
@@ -100,12 +95,3 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(F.broadcast(lookup), list(keys), how)
     salted = derive(rows, _salt=f"spark_partition_id() % {_SALTS}")
     return salted.join(expand_grid(lookup, _salt=range(_SALTS)).hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def top_k(rows: DataFrame, order: str, k: int, keys: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows by ``order`` per key, numbered from 1 in ``rank``.
-
-    Spark trims each task's rows to ``k`` per key before shuffling, so a large group is harmless.
-    """
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return derive(rows, rank=f"row_number() OVER ({partition} ORDER BY {order})").where(f"rank <= {k}")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.functions.numeric import beyond
 from tickloom.functions.paths import toward
 from tickloom.functions.windows import Formulas, lead
-from tickloom.operators.frames import derive, join_lookup, project, summarize
+from tickloom.operators.frames import join_lookup, project, summarize
 from tickloom.operators.series import BY_MINUTE, with_formulas
 from tickloom.operators.touches import first_touch
 from tickloom.runtime import materialize
@@ -20,32 +21,31 @@ def stacked_imbalances(rows: DataFrame, ratio: float = 3, min_volume: float = 13
     ``rows`` comes from ``venues.footprint_rows``. Buying is compared with selling one row lower and
     selling with buying one row higher, in whole millionths so that equal volumes are exactly equal.
     """
-    minute = "PARTITION BY ts, symbol"
+    by_price = Window.partitionBy("ts", "symbol").orderBy("row_no")
 
-    def overwhelms(own: str, other: str, shift: str, offset: int) -> str:
-        neighbour = f"{shift}(struct(row_no, {other} AS volume)) OVER ({minute} ORDER BY row_no)"
-        return (
-            f"{own} >= {round(min_volume * 1e6)} AND ({neighbour}).row_no = row_no + {offset}"
-            f" AND {own} >= {ratio} * nullif(greatest(({neighbour}).volume, 0), 0)"
-        )
+    def overwhelms(own: str, other: str, offset: int) -> Column:
+        neighbour = F.lead(F.struct("row_no", other), offset).over(by_price)
+        is_adjacent = (neighbour["row_no"] == F.col("row_no") + offset) & (neighbour[other] > 0)
+        return is_adjacent & (F.col(own) >= round(min_volume * 1e6)) & (F.col(own) >= ratio * neighbour[other])
 
-    marked = derive(
-        rows,
-        {side: f"bigint(rint({side} * 1e6))" for side in ("buy", "sell")},
-        buying=overwhelms("buy", "sell", "lag", -1),
-        selling=overwhelms("sell", "buy", "lead", 1),
-    )
-    imbalanced = marked.selectExpr("*", "explode(array(IF(buying, 1, 0), IF(selling, -1, 0))) AS direction")
-    runs = derive(
-        imbalanced.where("direction != 0"), run=f"row_no - row_number() OVER ({minute}, direction ORDER BY row_no)"
-    )
-    zone = ["symbol", "ts", "direction", "row_size"]
-    stacks = summarize(runs, [*zone, "run"], length="int(count(*))", first="min(row_no)").where(f"length >= {min_rows}")
-    return project(
-        summarize(stacks, zone, stack_rows="max(length)", first="max_by(first, struct(length, -first))"),
-        "symbol", "ts", "direction", "stack_rows",
-        zone_low="first * row_size",
-        zone_high="(first + stack_rows) * row_size",
+    marked = rows.withColumns({side: F.rint(F.col(side) * 1e6).cast("long") for side in ("buy", "sell")})
+    marked = marked.withColumns({"buying": overwhelms("buy", "sell", -1), "selling": overwhelms("sell", "buy", 1)})
+    directions = F.array_compact(F.array(F.when(F.col("buying"), 1), F.when(F.col("selling"), -1)))
+    upwards = Window.partitionBy("ts", "symbol", "direction").orderBy("row_no")
+    zone, first, length = ["symbol", "ts", "direction", "row_size"], F.col("first"), F.col("length")
+    return (
+        marked.withColumn("direction", F.explode(directions))
+        .withColumn("run", F.col("row_no") - F.row_number().over(upwards))
+        .groupBy(*zone, "run")
+        .agg(F.count("*").cast("int").alias("length"), F.min("row_no").alias("first"))
+        .where(length >= min_rows)
+        .groupBy(*zone)
+        .agg(F.max(length).alias("stack_rows"), F.max_by(first, F.struct(length, -first)).alias("first"))
+        .select(
+            "symbol", "ts", "direction", "stack_rows",
+            (first * F.col("row_size")).alias("zone_low"),
+            ((first + F.col("stack_rows")) * F.col("row_size")).alias("zone_high"),
+        )
     )
 
 

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock, indicators
 from tickloom.functions.feature_sets import NO_FEATURES, FeatureSet
-from tickloom.functions.numeric import factor, literal, ticks
+from tickloom.functions.numeric import factor, literal
 from tickloom.functions.paths import earliest
 from tickloom.functions.windows import Formulas, Rolling, Touch, lag, lead, next_value
 from tickloom.operators.cleaning import PRICES
@@ -110,7 +111,8 @@ def barrier_outcomes(
         for kind, extra in (("reached", 0), ("passed", 1))
     }
     formulas = setup.unit().then(sizes, touches) + Formulas([ahead], lookahead=longest) + features.formulas
-    steps = with_formulas(derive(bars, {price: ticks(price) for price in PRICES}), formulas, series).where("is_warm")
+    in_ticks = bars.withColumns({price: F.rint(F.col(price) / F.col("tick_size")).cast("long") for price in PRICES})
+    steps = with_formulas(in_ticks, formulas, series).where(F.col("is_warm"))
     keys = ["symbol", *series.order, "seq", *features.columns]
 
     def trade(name: str, sign: str, favour: str, against: str, h: int) -> dict[str, str]:
@@ -125,7 +127,8 @@ def barrier_outcomes(
         | {"up_first": first_direction(f"up_reached_{h}", f"down_reached_{h}", h)}
         for h in setup.horizons
     )
-    return fan_out(steps, [*keys, "clear_bars"], per_horizon).where("horizon <= clear_bars").drop("clear_bars")
+    outcomes = fan_out(steps, [*keys, "clear_bars"], per_horizon)
+    return outcomes.where(F.col("horizon") <= F.col("clear_bars")).drop("clear_bars")
 
 
 def barrier_returns(
@@ -174,7 +177,7 @@ def barrier_returns(
             "bars_held": held,
         }
 
-    labelled = steps.where(f"atr_{atr_bars} > {TOUCH_SLACK} AND bars_ahead > 0")
+    labelled = steps.where((F.col(f"atr_{atr_bars}") > TOUCH_SLACK) & (F.col("bars_ahead") > 0))
     outcomes = ", ".join(record(**outcome(i)) for i in range(len(distances)))
     return project(labelled, *kept, outcomes=f"array({outcomes})")
 
@@ -196,11 +199,3 @@ def percent_touches(
     kept = ["symbol", "ts", "seq", *features.columns]
     steps = with_formulas(bars, features.formulas + Formulas([{}, ups | downs], lookahead=hold))
     return project(steps, *kept, up_steps=f"array({', '.join(ups)})", down_steps=f"array({', '.join(downs)})")
-
-
-def adverse_moves(horizon: int) -> Formulas:
-    """The worst move against a long and against a short from the close within the horizon."""
-    low, high = f"_low_ahead_{horizon}", f"_high_ahead_{horizon}"
-    extremes = {low: Rolling("min", "low", horizon, -horizon), high: Rolling("max", "high", horizon, -horizon)}
-    moves = {f"long_adverse_{horizon}": f"close - {low}", f"short_adverse_{horizon}": f"{high} - close"}
-    return Formulas([{}, extremes, moves], lookahead=horizon)

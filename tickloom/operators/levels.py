@@ -8,23 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.functions.indicators import TYPICAL_PRICE
-from tickloom.functions.numeric import side_of
-from tickloom.operators.frames import derive, project, spread, summarize
+from tickloom.operators.frames import spread
 
 
 def with_periods(bars: DataFrame, zone: str = clock.NEW_YORK) -> DataFrame:
     """Add the local ``day``, the Monday of its ``week`` and the ``minute`` of the day."""
-    local = {"day": clock.local_date("ts", zone), "minute": clock.minute_of_day("ts", zone)}
-    return derive(bars, local, week=clock.week_of("day"))
+    local = {"day": F.expr(clock.local_date("ts", zone)), "minute": F.expr(clock.minute_of_day("ts", zone))}
+    return bars.withColumns(local).withColumn("week", F.trunc("day", "week"))
 
 
-def with_distances(bars: DataFrame, levels: Iterable[str], unit: str = "1") -> DataFrame:
-    """Add ``dist_<level>``, how far the close lies above each level, in multiples of ``unit``."""
-    return derive(bars, {f"dist_{level}": f"try_divide(close - {level}, {unit})" for level in levels})
+def with_distances(bars: DataFrame, levels: Iterable[str], unit: str | None = None) -> DataFrame:
+    """Add ``dist_<level>``, how far the close lies above each level, in price or in multiples of a ``unit`` column."""
+    scale = F.col(unit) if unit else F.lit(1)
+    return bars.withColumns({f"dist_{level}": F.try_divide(F.col("close") - F.col(level), scale) for level in levels})
 
 
 def prior_levels(bars: DataFrame, balance_minutes: int = 60, causal: bool = True) -> DataFrame:
@@ -33,33 +33,35 @@ def prior_levels(bars: DataFrame, balance_minutes: int = 60, causal: bool = True
     ``bars`` comes from :func:`with_periods`. The balance is the range of the first minutes after the
     open. It shows only once complete, or on the whole day if ``causal`` is off.
     """
+    minute, close = F.col("minute"), F.col("close")
     balance_end = clock.minutes(clock.MARKET_OPEN) + balance_minutes
-    in_balance = f"minute >= {clock.minutes(clock.MARKET_OPEN)} AND minute < {balance_end}"
-    days = summarize(
-        bars,
-        ["symbol", "week", "day"],
-        day_open="min_by(open, ts)",
-        high="max(high)",
-        low="min(low)",
-        close="max_by(close, ts)",
-        day_vwap="max_by(vwap, IF(vwap IS NULL, NULL, ts))",
-        ib_high=f"max(IF({in_balance}, high, NULL))",
-        ib_low=f"min(IF({in_balance}, low, NULL))",
-    )
-    in_week = "OVER (PARTITION BY symbol, week ORDER BY day)"
+    in_balance = (minute >= clock.minutes(clock.MARKET_OPEN)) & (minute < balance_end)
+    in_week = Window.partitionBy("symbol", "week").orderBy("day")
+    in_symbol = Window.partitionBy("symbol").orderBy("week", "day")
     carried_over = ("high", "low", "close", "day_vwap", "week_vwap")
-    days = derive(
-        days.repartition("symbol"),
-        {"week_vwap": f"last(day_vwap, true) {in_week}"},
-        {f"prev_{name}": f"lag({name}) OVER (PARTITION BY symbol ORDER BY week, day)" for name in carried_over},
-        prev_week_vwap=f"first(prev_week_vwap) {in_week}",
-        prev_mid="(prev_high + prev_low) / 2",
-    ).drop("week", *carried_over)
-    shown = f"minute >= {balance_end}" if causal else "true"
-    return derive(
-        bars.join(days, ["symbol", "day"], "left"),
-        {name: f"IF({shown}, {name}, NULL)" for name in ("ib_high", "ib_low")},
-        ib_position=side_of("close", "ib_low", "ib_high"),
+    days = (
+        bars.groupBy("symbol", "week", "day")
+        .agg(
+            F.min_by("open", "ts").alias("day_open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by(close, "ts").alias("close"),
+            F.max_by("vwap", F.when(F.col("vwap").isNotNull(), F.col("ts"))).alias("day_vwap"),
+            F.max(F.when(in_balance, F.col("high"))).alias("ib_high"),
+            F.min(F.when(in_balance, F.col("low"))).alias("ib_low"),
+        )
+        .repartition("symbol")
+        .withColumn("week_vwap", F.last("day_vwap", ignorenulls=True).over(in_week))
+        .withColumns({f"prev_{name}": F.lag(name).over(in_symbol) for name in carried_over})
+        .withColumn("prev_week_vwap", F.first("prev_week_vwap").over(in_week))
+        .withColumn("prev_mid", (F.col("prev_high") + F.col("prev_low")) / 2)
+        .drop("week", *carried_over)
+    )
+    is_shown, high, low = minute >= balance_end if causal else F.lit(True), F.col("ib_high"), F.col("ib_low")
+    return (
+        bars.join(days, ["symbol", "day"], "left")
+        .withColumns({"ib_high": F.when(is_shown, high), "ib_low": F.when(is_shown, low)})
+        .withColumn("ib_position", F.when(close > high, 1).when(close < low, -1).when(high.isNotNull(), 0))
     )
 
 
@@ -71,14 +73,16 @@ def anchored_vwaps(bars: DataFrame, periods: Sequence[str] = ("day", "week"), ca
     is a period of one bar.
     """
     anchors, prices = {}, {}
+    turnover = (F.col("high") + F.col("low") + F.col("close")) / 3 * F.col("volume")
     for period in periods:
-        group = "PARTITION BY " + ", ".join(dict.fromkeys(["week", "symbol", period]))
-        for side, height in (("high", "high"), ("low", "-low")):
+        keys = list(dict.fromkeys(["week", "symbol", period]))
+        whole = Window.partitionBy(*keys)
+        for side, height in (("high", F.col("high")), ("low", -F.col("low"))):
             anchor = f"_anchor_{period}_{side}"
-            anchors[anchor] = f"max({height}) OVER ({group} ORDER BY ts ROWS UNBOUNDED PRECEDING)"
-            since = f"OVER ({group}, {anchor} ORDER BY ts ROWS UNBOUNDED PRECEDING)"
-            price = f"try_divide(sum({TYPICAL_PRICE} * volume) {since}, sum(volume) {since})"
+            anchors[anchor] = F.max(height).over(whole.orderBy("ts").rowsBetween(Window.unboundedPreceding, 0))
+            since = Window.partitionBy(*keys, anchor).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+            price = F.try_divide(F.sum(turnover).over(since), F.sum("volume").over(since))
             if not causal:
-                price = f"IF({anchor} = max({height}) OVER ({group}) AND count(*) OVER ({group}) > 1, {price}, NULL)"
+                price = F.when((F.col(anchor) == F.max(height).over(whole)) & (F.count("*").over(whole) > 1), price)
             prices[f"vwap_{period}_{side}"] = price
-    return project(derive(spread(bars, "week", "symbol"), anchors), *bars.columns, **prices)
+    return spread(bars, "week", "symbol").withColumns(anchors).withColumns(prices).drop(*anchors)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.functions.numeric import literal
@@ -96,7 +97,7 @@ def value_areas(
         return f"int(least({bins - 1}, floor(try_divide({price} - lo, width) + {_BIN_EDGE_SLACK})))"
 
     memberships = fan_out(
-        spread(bars.where("low <= high"), "week", "symbol"),
+        spread(bars.where(F.col("low") <= F.col("high")), "week", "symbol"),
         ["week", "symbol", "low", "high", "volume"],
         ({"period": literal(period), "period_start": period} for period in periods),
     )
@@ -106,7 +107,7 @@ def value_areas(
         {"width": f"(hi - lo) / {bins}"},
         first_bin=bin_of("low"),
         last_bin=bin_of("high"),
-    ).selectExpr("*", "explode(sequence(first_bin, last_bin)) AS bin")
+    ).withColumn("bin", F.explode(F.sequence("first_bin", "last_bin")))
     period = [*_PERIOD, "lo", "width", "bars"]
     per_bin = summarize(binned, [*period, "bin"], volume="sum(volume / (last_bin - first_bin + 1))")
     areas = derive(
@@ -123,7 +124,7 @@ def with_prior_value_areas(bars: DataFrame, areas: DataFrame, periods: Sequence[
     for period in periods:
         earlier = "OVER (PARTITION BY symbol ORDER BY period_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         own = project(
-            areas.where(f"period = '{period}'"), "symbol", "period_start", area="struct(poc, va_low, va_high)"
+            areas.where(F.col("period") == period), "symbol", "period_start", area="struct(poc, va_low, va_high)"
         )
         calendar = project(bars, "symbol", period_start=period).distinct().join(own, ["symbol", "period_start"], "left")
         levels = {f"prev_{period}_{level}": f"area.{level}" for level in VALUE_LEVELS}

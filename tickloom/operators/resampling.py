@@ -5,19 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.operators.frames import derive, fan_out, summarize
 
-CANDLE = {
-    "open": "min_by(open, ts)",
-    "high": "max(high)",
-    "low": "min(low)",
-    "close": "max_by(close, ts)",
-    "volume": "sum(volume)",
-}
-"""The aggregates that make one bar out of several."""
+
+def candle() -> list[Column]:
+    """The aggregates that make one bar out of several."""
+    return [
+        F.min_by("open", "ts").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "ts").alias("close"),
+        F.sum("volume").alias("volume"),
+    ]
 
 
 def resample(
@@ -29,21 +31,15 @@ def resample(
     rolled up to the coarsest grid that all timeframes share, so only that is repeated per timeframe.
     """
     finest = math.gcd(*minutes, origin_minutes, 15 if daily else 0)
-    pieces = summarize(
-        derive(bars, piece=clock.floor_time("ts", finest)),
-        ["symbol", "piece"],
-        **CANDLE,
-        vwap_sum="sum(vwap)",
-        vwap_count="count(vwap)",
-        bars="count(*)",
-    ).withColumnRenamed("piece", "ts")
-    starts = {f"{length}m": clock.floor_time("ts", length, origin_minutes) for length in minutes}
+    starts = {f"{length}m": F.expr(clock.floor_time("ts", length, origin_minutes)) for length in minutes}
     if daily:
-        starts["1d"] = clock.at_local_time(clock.local_date("ts", zone), zone=zone)
-    return summarize(
-        fan_out(pieces, ["*"], ({"timeframe": f"'{name}'", "bucket_start": start} for name, start in starts.items())),
-        ["symbol", "timeframe", "bucket_start"],
-        **CANDLE,
-        vwap="try_divide(sum(vwap_sum), sum(vwap_count))",
-        bars="sum(bars)",
+        starts["1d"] = F.expr(clock.at_local_time(clock.local_date("ts", zone), zone=zone))
+    buckets = (F.struct(F.lit(name).alias("timeframe"), start.alias("bucket_start")) for name, start in starts.items())
+    return (
+        bars.groupBy("symbol", F.expr(clock.floor_time("ts", finest)).alias("piece"))
+        .agg(*candle(), F.sum("vwap").alias("vwap_sum"), F.count("vwap").alias("vwaps"), F.count("*").alias("bars"))
+        .withColumnRenamed("piece", "ts")
+        .select("*", F.inline(F.array(*buckets)))
+        .groupBy("symbol", "timeframe", "bucket_start")
+        .agg(*candle(), F.try_divide(F.sum("vwap_sum"), F.sum("vwaps")).alias("vwap"), F.sum("bars").alias("bars"))
     )

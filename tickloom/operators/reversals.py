@@ -7,6 +7,7 @@ Every function takes numbered, materialized bars that already carry the marks fr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import beyond
 from tickloom.functions.paths import PRICE_PATHS, at, between, earliest, first_reach, first_step, toward
@@ -47,7 +48,7 @@ def bubble_entries(bars: DataFrame, bubble: str, mode: str = "confirm") -> DataF
     ``confirm`` fades it at the next close if that bar makes no new extreme, ``fade`` does so at
     once, and ``follow`` joins it at once with a stop at the bar's other end.
     """
-    bubbles = derive(bars.where(f"{bubble} != 0"), side=bubble, strength=f"{bubble}_spike_strength")
+    bubbles = derive(bars.where(F.col(bubble) != 0), side=bubble, strength=f"{bubble}_spike_strength")
     direction = {"confirm": "-side", "fade": "-side", "follow": "side"}[mode]
     if mode == "confirm":
         extended = toward("side", "next_bar.high > high", "next_bar.low < low")
@@ -67,7 +68,7 @@ def bubble_entries(bars: DataFrame, bubble: str, mode: str = "confirm") -> DataF
 
 def bubble_reclaims(bars: DataFrame, bubble: str, watch_bars: int = 8, level: str = "open") -> DataFrame:
     """Each bubble with the first close back through ``level``, until the next bubble takes over."""
-    bubbles = project(bars.where(f"{bubble} != 0"), "symbol", "seq", "ts", "high", "low", side=bubble, level=level)
+    bubbles = project(bars.where(F.col(bubble) != 0), "symbol", "seq", "ts", "high", "low", side=bubble, level=level)
     last_tested = f"coalesce({first_step('bubbles', 'x != 0')}, {watch_bars})"
     watched = derive_once(
         with_paths(bubbles, bars, watch_bars, **PRICE_PATHS, bubbles=bubble),
@@ -90,7 +91,7 @@ def bubble_resolutions(
     the very bar that continued the watched one or clustered with it, which starts no watch.
     """
     bubbles = project(
-        bars.where(f"{bubble} != 0"),
+        bars.where(F.col(bubble) != 0),
         "symbol", "seq", "ts",
         side=bubble,
         extreme=toward(bubble, "high", "low"),

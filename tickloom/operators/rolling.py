@@ -118,4 +118,4 @@ def with_scans(chunks: DataFrame, place: str, columns: Mapping[str, Rolling | To
     inputs = record(place=place, **{f"value_{i}": f"double({value})" for i, value in enumerate(values)})
     # Non-deterministic only so that the optimiser moves no filter below it.
     scanned = F.arrow_udf(scan, schema).asNondeterministic()(F.expr(inputs))
-    return chunks.withColumn("_scanned", scanned).selectExpr("* EXCEPT (_scanned)", "_scanned.*")
+    return chunks.withColumn("_scanned", scanned).select(*chunks.columns, "_scanned.*")

@@ -132,8 +132,8 @@ def number_rows(rows: DataFrame, series: Series = BY_MINUTE, seq: str = "seq", l
 
 
 def _padded(bars: DataFrame, name: str, size: int, lookback: int, lookahead: int) -> DataFrame:
-    units = f"sequence(greatest(seq - {lookahead}, 0) div {size}, (seq + {lookback}) div {size})"
-    return bars.selectExpr("*", f"explode({units}) AS {name}")
+    first, last = F.greatest(F.col("seq") - lookahead, F.lit(0)), F.col("seq") + lookback
+    return bars.withColumn(name, F.explode(F.sequence(F.floor(first / size), F.floor(last / size))))
 
 
 def padded_chunks(bars: DataFrame, formulas: Formulas, series: Series = BY_MINUTE) -> DataFrame:
@@ -159,7 +159,7 @@ def padded_chunks(bars: DataFrame, formulas: Formulas, series: Series = BY_MINUT
 def with_formulas(bars: DataFrame, formulas: Formulas, series: Series = BY_MINUTE) -> DataFrame:
     """Add the columns of ``formulas`` to every bar, numbering the bars in ``seq`` if windows need it."""
     if formulas.lookback or formulas.lookahead:
-        return padded_chunks(bars, formulas, series).where("own").drop("own", "chunk")
+        return padded_chunks(bars, formulas, series).where(F.col("own")).drop("own", "chunk")
     return derive(_accumulate_steps(bars, series, formulas.carried), *formulas.steps).drop(*_intermediates(formulas))
 
 

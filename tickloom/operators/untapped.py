@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from tickloom.operators.frames import derive, fan_out, spread, union_all
+from tickloom.operators.frames import fan_out, spread
 from tickloom.operators.profiles import points_of_control
 from tickloom.operators.series import fold_blocks
 from tickloom.runtime import materialize
@@ -127,20 +128,22 @@ def nearest_untapped(bars: DataFrame, list_lengths: Mapping[str, int] = LIST_LEN
         return spread(rows, "week", "symbol").groupBy("week", "symbol")
 
     bars = materialize(bars.select("symbol", "ts", "week", "day", "minute", "low", "high", "close", "volume"))
-    weeks = bars.selectExpr("week", "symbol", "unix_micros(ts) AS micros", "low", "high", "close")
+    weeks = bars.select("week", "symbol", F.unix_micros("ts").alias("micros"), "low", "high", "close")
     own = fan_out(
         points_of_control(bars, list(lengths)),
         ["week", "symbol", "period", "unix_micros(last_ts) AS set_at"],
         ({"source": f"'{source}'", "level": level} for source, level in LEVEL_SOURCES.items()),
     )
-    own = materialize(own.where("level IS NOT NULL"))
+    own = materialize(own.where(F.col("level").isNotNull()))
 
     effects = by_week(weeks).cogroup(by_week(own)).applyInArrow(describe, _EFFECT_SCHEMA)
     lists = fold_blocks(effects, ["symbol", "period", "source"], {"inherited": _apply_week}, ArrayType(DoubleType()))
-    inherited = lists.selectExpr("block AS week", "symbol", "period", "source", "posexplode(inherited) AS (age, level)")
+    inherited = lists.select(
+        F.col("block").alias("week"), "symbol", "period", "source", F.posexplode("inherited").alias("age", "level")
+    )
     # Inherited levels sort before every real instant, in their order in the list.
-    inherited = derive(inherited, set_at=f"age - {2**62}").drop("age")
+    inherited = inherited.withColumn("set_at", F.col("age") - 2**62).drop("age")
 
     schema = "symbol string, micros bigint, period string, " + ", ".join(f"{side} double" for side in sides)
-    nearest = by_week(weeks).cogroup(by_week(union_all([own, inherited]))).applyInArrow(annotate, schema)
-    return nearest.selectExpr("symbol", "timestamp_micros(micros) AS ts", "period", *sides)
+    nearest = by_week(weeks).cogroup(by_week(own.unionByName(inherited))).applyInArrow(annotate, schema)
+    return nearest.select("symbol", F.timestamp_micros("micros").alias("ts"), "period", *sides)

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import listed, literal, total
 from tickloom.functions.running import position, running_sum
 from tickloom.operators.cleaning import PRICES, distinct_venue_rows
-from tickloom.operators.frames import derive, project, summarize
 from tickloom.operators.series import BY_MINUTE, accumulate
 
 TRADING_VENUES = ("perp", "spot", "inverse")
@@ -26,30 +25,34 @@ def join_slices(venue_minutes: DataFrame, price_venue: str = "perp", flow_venue:
 
     Copies agree in every value, so a single aggregate removes them and pairs the slices.
     """
-    price, flow = f"venue = {literal(price_venue)}", f"venue = {literal(flow_venue)}"
-    measures = [name for name in venue_minutes.columns if name not in ("symbol", "venue", "ts")]
-    paired = summarize(
-        venue_minutes.where(f"({price} AND close > 0) OR {flow}"),
-        ["symbol", "ts"],
-        _paired=f"any({price}) AND any({flow})",
-        **{name: f"max(IF({price if name in PRICE_SLICE else flow}, {name}, NULL))" for name in measures},
+    is_price, is_flow = F.col("venue") == price_venue, F.col("venue") == flow_venue
+    measures = (
+        F.max(F.when(is_price if name in PRICE_SLICE else is_flow, F.col(name))).alias(name)
+        for name in venue_minutes.columns
+        if name not in ("symbol", "venue", "ts")
+    )
+    return (
+        venue_minutes.where((is_price & (F.col("close") > 0)) | is_flow)
+        .groupBy("symbol", "ts")
+        .agg((F.bool_or(is_price) & F.bool_or(is_flow)).alias("is_paired"), *measures)
+        .where(F.col("is_paired"))
+        .drop("is_paired")
     )
-    return paired.where("_paired").drop("_paired")
 
 
 def combine_venues(venue_minutes: DataFrame, venues: Sequence[str], /, **flows: Sequence[str]) -> DataFrame:
     """Per symbol and minute, the number of ``venues`` present and each named sum of flow columns."""
-    rows = distinct_venue_rows(venue_minutes.where(f"venue IN ({listed(venues)})"))
-    sums = {name: f"sum({total(columns)})" for name, columns in flows.items()}
-    return summarize(rows, ["symbol", "ts"], venues="int(count(*))", **sums)
+    rows = distinct_venue_rows(venue_minutes.where(F.col("venue").isin(list(venues))))
+    sums = (F.sum(sum(F.coalesce(part, F.lit(0.0)) for part in parts)).alias(name) for name, parts in flows.items())
+    return rows.groupBy("symbol", "ts").agg(F.count("*").cast("int").alias("venues"), *sums)
 
 
 def with_venue_deltas(bars: DataFrame, venue_minutes: DataFrame, venues: Sequence[str] = TRADING_VENUES) -> DataFrame:
     """Give each bar ``<venue>_delta`` for every venue, 0 where that venue has nothing."""
-    deltas = summarize(
-        venue_minutes.where(f"venue IN ({listed(venues)})"),
-        ["symbol", "ts"],
-        **{f"{venue}_delta": f"max(IF(venue = {literal(venue)}, delta, NULL))" for venue in venues},
+    deltas = (
+        venue_minutes.where(F.col("venue").isin(list(venues)))
+        .groupBy("symbol", "ts")
+        .agg(*(F.max(F.when(F.col("venue") == venue, F.col("delta"))).alias(f"{venue}_delta") for venue in venues))
     )
     return bars.join(deltas, ["symbol", "ts"], "left").fillna(0.0, [f"{venue}_delta" for venue in venues])
 
@@ -71,11 +74,10 @@ def cumulative_deltas(
         **{f"_{tier}_active": running_sum(f"int(round({tier}_delta, 6) != 0)") for tier in tiers},
     )
     sums = [*(f"{p}delta" for p in prefixes), "cvd", "cvd_before", *(f"{tier}_cvd" for tier in tiers)]
-    return project(
-        derive(running, cvd_before="cvd - delta"),
+    return running.withColumn("cvd_before", F.col("cvd") - F.col("delta")).select(
         "symbol", "ts", "venues",
-        **{name: f"round({name}, 6)" for name in sums},
-        **{f"{tier}_active_share": f"_{tier}_active / (_earlier + 1)" for tier in tiers},
+        *(F.round(name, 6).alias(name) for name in sums),
+        *((F.col(f"_{tier}_active") / (F.col("_earlier") + 1)).alias(f"{tier}_active_share") for tier in tiers),
     )
 
 
@@ -85,16 +87,14 @@ def footprint_rows(footprints: DataFrame, min_row_size: float = 0.0, venues: Seq
     Rows are as wide as the minute's coarsest venue, and at least ``min_row_size``.
     """
     if venues is not None:
-        footprints = footprints.where(f"venue IN ({listed(venues)})")
-    sized = derive(
-        distinct_venue_rows(footprints),
-        row_size=f"greatest({literal(float(min_row_size))}, max(bin_size) OVER (PARTITION BY ts, symbol))",
-    )
-    levels = derive(sized.selectExpr("symbol", "ts", "row_size", "inline(levels)"), row_no="floor(price / row_size)")
-    return summarize(
-        levels,
-        ["symbol", "ts", "row_no", "row_size"],
-        row_price="(row_no + 0.5D) * row_size",
-        buy="sum(buy)",
-        sell="sum(sell)",
+        footprints = footprints.where(F.col("venue").isin(list(venues)))
+    coarsest, row_size = F.max("bin_size").over(Window.partitionBy("ts", "symbol")), F.col("row_size")
+    return (
+        distinct_venue_rows(footprints)
+        .withColumn("row_size", F.greatest(coarsest, F.lit(float(min_row_size))))
+        .select("symbol", "ts", row_size, F.inline("levels"))
+        .groupBy("symbol", "ts", F.floor(F.col("price") / row_size).alias("row_no"), row_size)
+        .agg(F.sum("buy").alias("buy"), F.sum("sell").alias("sell"))
+        .withColumn("row_price", (F.col("row_no") + 0.5) * row_size)
+        .select("symbol", "ts", "row_no", row_size, "row_price", "buy", "sell")
     )

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions import flow
 from tickloom.functions.numeric import beyond, factor
@@ -102,10 +103,9 @@ def tag_retests(
     def signed_flow(path: str, since: str) -> str:
         return f"round({path_sum(between(path, f'int({since} - seq)', 'int(end_seq - seq - 1)'))}, 6) * direction + 0D"
 
+    filled = zones.where(F.col("status") == "filled")
     flows = derive_once(
-        with_paths(
-            zones.where("status = 'filled'"), bars, rules.lifetime_bars, deltas="delta", large=whale, small=retail
-        ),
+        with_paths(filled, bars, rules.lifetime_bars, deltas="delta", large=whale, small=retail),
         {
             "divergence": f"{signed_flow('deltas', 'seq')} < 0",
             "whale_flow": signed_flow("large", "proof_seq"),

@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import metrics
 from tickloom.operators import breakouts
 from tickloom.operators.breakouts import PARAMETERS, BreakoutGrid, BreakoutRules
-from tickloom.operators.frames import derive, expand_grid, spread, summarize
-from tickloom.operators.ledger import breakdown, limit_per_day
-from tickloom.operators.series import Series
+from tickloom.operators.frames import expand_grid, spread
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder, run_all
 from tickloom.sources.logs import write_delimited, write_reports
@@ -59,24 +57,22 @@ def _trades(spark: SparkSession, data_dir: str, grid: BreakoutGrid, rules: Break
 
 def _grid_results(trades: DataFrame) -> DataFrame:
     """Figures per symbol, configuration and period. Such a group has at most one trade a day."""
-    keys = ["symbol", *PARAMETERS, "period"]
-    shared = [key for key in keys if key in trades.columns]
-    so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY trade_date ROWS UNBOUNDED PRECEDING)"
-    curves = derive(
-        breakouts.per_configuration(spread(trades, *shared)),
-        {"equity": f"sum(money) {so_far}"},
-        drawdown=f"greatest(max(equity) {so_far}, 0) - equity",
-    )
-    return summarize(
-        curves,
-        keys,
-        trades="count(*)",
-        win_share=metrics.share("net_ticks > 0"),
-        mean_net_r="avg(net_ticks / risk_ticks)",
-        total_money="sum(money)",
-        profit_factor=metrics.profit_factor("money"),
-        t_value=metrics.t_value("money"),
-        max_drawdown="max(drawdown)",
+    keys, money, equity = ["symbol", *PARAMETERS, "period"], F.col("money"), F.col("equity")
+    so_far = Window.partitionBy(*keys).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        breakouts.per_configuration(spread(trades, *(key for key in keys if key in trades.columns)))
+        .withColumn("equity", F.sum(money).over(so_far))
+        .withColumn("drawdown", F.greatest(F.max(equity).over(so_far), F.lit(0)) - equity)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("trades"),
+            F.avg((F.col("net_ticks") > 0).cast("int")).alias("win_share"),
+            F.avg(F.col("net_ticks") / F.col("risk_ticks")).alias("mean_net_r"),
+            F.sum(money).alias("total_money"),
+            metrics.profit_factor(money).alias("profit_factor"),
+            metrics.t_value(money).alias("t_value"),
+            F.max("drawdown").alias("max_drawdown"),
+        )
     )
 
 
@@ -112,7 +108,7 @@ def breakout_trades(
     )
     trades = materialize(trades)
     folder = output_folder(spark, out_dir, "breakout_trades")
-    write_delimited(trades.where("target_rule = '3R' AND false_exit"), f"{folder}/standard_trades")
+    write_delimited(trades.where((F.col("target_rule") == "3R") & F.col("false_exit")), f"{folder}/standard_trades")
     return trades
 
 
@@ -143,9 +139,10 @@ def breakout_daily_cap(
         .select(*day, F.posexplode(F.aggregate("all", F.slice("all", 1, 0), take_if_flat)).alias("place", "trade"))
         .select(*day, (F.col("place") + 1).alias("trade_no"), "trade.*")
     )
-    by_number = Series(day, ["trade_no"], "trade_no")
+    earlier = Window.partitionBy(*day).orderBy("trade_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        limit_per_day(in_turn, by_number, max(daily_caps), "net_ticks > 0" if stop_after_win else None)
+        in_turn.withColumn("wins_before", F.count_if(F.col("net_ticks") > 0).over(earlier))
+        .where((F.col("wins_before") == 0) | F.lit(not stop_after_win))
         .select(*day, F.explode(F.lit(list(daily_caps))).alias("daily_cap"), "trade_no", *columns)
         .where(F.col("trade_no") <= F.col("daily_cap"))
     )
@@ -172,47 +169,55 @@ def breakout_sensitivity(
     spark: SparkSession, data_dir: str, grid: BreakoutGrid = BreakoutGrid(), rules: BreakoutRules = BreakoutRules()
 ) -> DataFrame:
     """Grid results averaged per parameter value and period, to show which parameters matter at all."""
-    return breakdown(
-        _grid_results(_trades(spark, data_dir, grid, rules)),
-        ["period"],
-        {name: f"string({name})" for name in PARAMETERS},
-        ("parameter", "setting"),
-        results="count(*)",
-        mean_net_r="avg(mean_net_r)",
-        profitable_share=metrics.share(f"mean_net_r > {_TIE}"),
-        significant_share=metrics.share(f"coalesce(t_value >= 2 - {_TIE}, false)"),
-    ).select("parameter", "setting", "period", "results", "mean_net_r", "profitable_share", "significant_share")
+    settings = F.map_from_arrays(F.lit(list(PARAMETERS)), F.array(*(F.col(name).cast("string") for name in PARAMETERS)))
+    return (
+        _grid_results(_trades(spark, data_dir, grid, rules))
+        .select("period", "mean_net_r", "t_value", F.explode(settings).alias("parameter", "setting"))
+        .groupBy("parameter", "setting", "period")
+        .agg(
+            F.count("*").alias("results"),
+            F.avg("mean_net_r").alias("mean_net_r"),
+            F.avg((F.col("mean_net_r") > _TIE).cast("int")).alias("profitable_share"),
+            (F.count_if(F.col("t_value") >= 2 - _TIE) / F.count("*")).alias("significant_share"),
+        )
+    )
 
 
 def _ranked(trades: DataFrame, grid: BreakoutGrid, min_opt_trades: int, min_val_trades: int) -> DataFrame:
     """One row per configuration, also without trades, with its pooled figures, score and choice."""
-    money = {prefix: f"IF(period = '{period}', money, NULL)" for prefix, period in _PERIODS.items()}
-    counts = {f"{prefix}_trades": f"count({amount})" for prefix, amount in money.items()}
-    t_values = {f"{prefix}_t": metrics.t_value(amount) for prefix, amount in money.items()}
-    pooled = summarize(trades, PARAMETERS, **counts, **t_values, test_money=f"sum({money['test']})")
+    money = {prefix: F.when(F.col("period") == period, F.col("money")) for prefix, period in _PERIODS.items()}
+    pooled = trades.groupBy(*PARAMETERS).agg(
+        *(F.count(amount).alias(f"{prefix}_trades") for prefix, amount in money.items()),
+        *(metrics.t_value(amount).alias(f"{prefix}_t") for prefix, amount in money.items()),
+        F.sum(money["test"]).alias("test_money"),
+    )
     configurations = expand_grid(trades.sparkSession.range(1), **asdict(grid)).drop("id")
-    eligible = f"opt_trades >= {min_opt_trades} AND val_trades >= {min_val_trades} AND opt_t + val_t IS NOT NULL"
+    has_enough = (F.col("opt_trades") >= min_opt_trades) & (F.col("val_trades") >= min_val_trades)
+    is_eligible = has_enough & F.col("opt_t").isNotNull() & F.col("val_t").isNotNull()
     # There is one row per configuration from here on, so the unpartitioned window is small.
-    return derive(
-        configurations.join(pooled, list(PARAMETERS), "left").fillna(0, [*counts, "test_money"]),
-        {"score": f"IF({eligible}, least(opt_t, val_t), NULL)"},
-        chosen=f"coalesce(score >= max(score) OVER () - {_TIE}, false)",
+    is_best = F.col("score") >= F.max("score").over(Window.partitionBy()) - _TIE
+    return (
+        configurations.join(pooled, list(PARAMETERS), "left")
+        .fillna(0, [*(f"{prefix}_trades" for prefix in money), "test_money"])
+        .withColumn("score", F.when(is_eligible, F.least("opt_t", "val_t")))
+        .withColumn("chosen", F.coalesce(is_best, F.lit(False)))
     )
 
 
 def _report_choice(chosen: DataFrame, rules: BreakoutRules, cost_scenarios: Sequence[int], folder: str) -> None:
-    at_cost = derive(
-        expand_grid(chosen.where("period = 'test'"), cost_ticks=cost_scenarios),
-        money=f"(net_ticks + {rules.cost_ticks} - cost_ticks) * tick_value",
+    at_cost = (
+        chosen.where(F.col("period") == "test")
+        .withColumn("cost_ticks", F.explode(F.lit(list(cost_scenarios))))
+        .withColumn("money", (F.col("net_ticks") + rules.cost_ticks - F.col("cost_ticks")) * F.col("tick_value"))
     )
-    figures = metrics.trade_figures("money", "direction = 1")
+    figures = metrics.trade_figures(F.col("money"), F.col("direction") == 1)
     run_all(
         chosen.sparkSession,
         lambda: write_delimited(chosen, f"{folder}/chosen_trades"),
         lambda: write_reports(
             folder,
-            test_costs=summarize(at_cost, ["cost_ticks"], **figures),
-            monthly=summarize(derive(chosen, month="trunc(trade_date, 'month')"), ["period", "month"], **figures),
+            test_costs=at_cost.groupBy("cost_ticks").agg(*figures),
+            monthly=chosen.groupBy("period", F.trunc("trade_date", "month").alias("month")).agg(*figures),
         ),
     )
 
@@ -236,7 +241,7 @@ def breakout_selection(
     settings = [name for name in distinct.columns if name in (*PARAMETERS, "filters")]
     trades = breakouts.per_configuration(materialize(distinct.select(*_TRADE_COLUMNS, *settings)))
     ranked = materialize(_ranked(trades, grid, min_opt_trades, min_val_trades))
-    first_of_equals = ranked.where("chosen").orderBy(*PARAMETERS).limit(1)
+    first_of_equals = ranked.where(F.col("chosen")).orderBy(*PARAMETERS).limit(1)
     chosen = materialize(trades.join(first_of_equals, list(PARAMETERS), "left_semi"))
     _report_choice(chosen, rules, cost_scenarios, output_folder(spark, out_dir, "breakout_selection"))
     return ranked

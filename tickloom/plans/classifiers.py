@@ -9,20 +9,20 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tickloom.functions import metrics
 from tickloom.functions.feature_sets import COMPACT, NO_FEATURES, WARMUP_BARS, FeatureSet, flow_families
-from tickloom.functions.numeric import literal, uniform
+from tickloom.functions.numeric import uniform
 from tickloom.functions.running import running_sum, series_length, series_total
 from tickloom.functions.windows import Formulas, lag
 from tickloom.models import store
 from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.scaling import Scaling
 from tickloom.operators import cleaning, datasets, evaluation, labels, venues
-from tickloom.operators.frames import derive, expand_grid, join_lookup, project, summarize, top_k
+from tickloom.operators.frames import join_lookup, project
 from tickloom.operators.series import BY_MINUTE, accumulate, with_formulas, with_paths
 from tickloom.plans import inputs
 from tickloom.plans.datasets import ATR_MULTIPLES, minute_bar_outcomes
@@ -59,9 +59,10 @@ def walk_forward_control(
     ``results`` has the figures per trial.
     """
     folds = datasets.Folds.over_second_half()
-    labelled = materialize(minute_bar_outcomes(spark, data_dir, atr_multiples, COMPACT).where(f"seq >= {WARMUP_BARS}"))
-    samples = materialize(derive(datasets.number_samples(labelled), fold=folds.fold))
-    scaling = Scaling.fit(samples.where("fold < 0"), COMPACT.columns)
+    outcomes = minute_bar_outcomes(spark, data_dir, atr_multiples, COMPACT)
+    labelled = materialize(outcomes.where(F.col("seq") >= WARMUP_BARS))
+    samples = materialize(datasets.number_samples(labelled).withColumn("fold", F.expr(folds.fold)))
+    scaling = Scaling.fit(samples.where(F.col("fold") < 0), COMPACT.columns)
     samples = scaling.apply(samples)
 
     def training(atr_multiple: float, trial: int, fold: int) -> Fit:
@@ -70,16 +71,23 @@ def walk_forward_control(
 
     axes = {"atr_multiple": atr_multiples, "trial": range(trials), "fold": range(len(folds))}
     models = LinearGrid.fit(samples, len(scaling.features), training, logistic=True, **axes)
-    cases = samples.where("fold >= 0").selectExpr("symbol", "fold", "x", "inline(outcomes)")
-    results = summarize(
-        models.predict(expand_grid(cases, trial=range(trials)), "p"),
-        ["symbol", *axes],
-        **metrics.edge_figures("p", "label"),
-        resolved_share=metrics.share("resolved"),
-        ev_pct=f"avg(IF(p > 0.5, pnl_pct, -pnl_pct)) - {cost_pct}",
+    cases = (
+        samples.where(F.col("fold") >= 0)
+        .select("symbol", "fold", "x", F.inline("outcomes"))
+        .withColumn("trial", F.explode(F.lit(list(range(trials)))))
+    )
+    gain_pct = F.when(F.col("p") > 0.5, F.col("pnl_pct")).otherwise(-F.col("pnl_pct"))
+    judged = (F.when(F.col("n") >= min_fold_rows, F.col(name)).alias(name) for name in ("accuracy", "edge", "ev_pct"))
+    results = materialize(
+        models.predict(cases, "p")
+        .groupBy("symbol", *axes)
+        .agg(
+            *metrics.edge_figures(F.col("p"), F.col("label")),
+            F.avg(F.col("resolved").cast("int")).alias("resolved_share"),
+            (F.avg(gain_pct) - cost_pct).alias("ev_pct"),
+        )
+        .select("symbol", *axes, "n", "base_rate", "resolved_share", *judged)
     )
-    judged = {name: f"IF(n >= {min_fold_rows}, {name}, NULL)" for name in ("accuracy", "edge", "ev_pct")}
-    results = materialize(project(results, "symbol", *axes, "n", "base_rate", "resolved_share", **judged))
     write_reports(
         output_folder(spark, out_dir, "walk_forward_control"),
         results=evaluation.fold_verdicts(results, ["symbol", "atr_multiple", "trial"], "ev_pct"),
@@ -90,7 +98,7 @@ def walk_forward_control(
 
 def _paired_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = venues.join_slices(read_table(spark, data_dir, "venue_minutes"))
-    return pairs.where(cleaning.POSITIVE_PRICES).fillna(0.0, ["volume"])
+    return pairs.where(cleaning.has_positive_prices()).fillna(0.0, ["volume"])
 
 
 def flow_direction_classifier(
@@ -102,16 +110,17 @@ def flow_direction_classifier(
     reports its ``scorecard``, its ``calibration`` and its accuracy in both ``halves`` of the period.
     """
     features = COMPACT if price_only else _DIRECTION_FEATURES
-    samples = derive(
-        materialize(datasets.horizon_samples(_paired_bars(spark, data_dir), features, [horizon], WINDOW_BARS)),
-        {"went_up": f"close_in_{horizon} > close", "stage": datasets.split_by_share()},
-        label="int(went_up)",
-        half="IF(sample_no < floor(0.9 * samples), 1, 2)",
+    samples = (
+        materialize(datasets.horizon_samples(_paired_bars(spark, data_dir), features, [horizon], WINDOW_BARS))
+        .withColumn("stage", F.expr(datasets.split_by_share()))
+        .withColumn("went_up", F.col(f"close_in_{horizon}") > F.col("close"))
+        .withColumn("label", F.col("went_up").cast("int"))
+        .withColumn("half", F.when(F.col("sample_no") < F.floor(F.col("samples") * 9 / 10), 1).otherwise(2))
     )
-    training = samples.where("stage = 'train'")
+    training = samples.where(F.col("stage") == "train")
     scaling = Scaling.fit(training, features.columns).pruned(training)
     model = LinearGrid.fit(scaling.apply(training), len(scaling.features), lambda: Fit("label", PENALTY), logistic=True)
-    scored = model.predict(scaling.apply(samples.where("stage = 'validation'")), "p_up")
+    scored = model.predict(scaling.apply(samples.where(F.col("stage") == "validation")), "p_up")
     cases = materialize(scored.select("symbol", "ts", "went_up", "p_up", "label", "half"))
 
     folder = output_folder(spark, out_dir, "flow_direction_classifier")
@@ -121,7 +130,7 @@ def flow_direction_classifier(
         folder,
         scorecard=evaluation.scorecard(cases, ["symbol"], "p_up", "label", horizon),
         calibration=evaluation.calibration(cases, ["symbol"], "p_up", "label"),
-        halves=summarize(cases, ["symbol", "half"], **metrics.edge_figures("p_up", "label")),
+        halves=cases.groupBy("symbol", "half").agg(*metrics.edge_figures(F.col("p_up"), F.col("label"))),
     )
     return cases.drop("label", "half")
 
@@ -242,7 +251,7 @@ def _cell_samples(bars: DataFrame, cells: Sequence[_Cell], features: FeatureSet,
         up, down = f"up_steps[{ups.index(cell.up_bps)}]", f"down_steps[{downs.index(cell.down_bps)}]"
         return f"int({labels.first_direction(up, down, cell.hold)})"
 
-    touched = labels.percent_touches(bars, ups, downs, max(holds), features).where(f"seq >= {warmup_bars}")
+    touched = labels.percent_touches(bars, ups, downs, max(holds), features).where(F.col("seq") >= warmup_bars)
     labelled = project(touched, "symbol", "ts", *features.columns, labels=f"array({', '.join(map(label, cells))})")
     counts, trains = {}, []
     for i in range(len(cells)):
@@ -259,7 +268,8 @@ def _validation_cases(
     """The held-out ``label`` and probability ``p`` of one classifier per cell and ``family`` of features."""
     features = sum(families.values(), NO_FEATURES)
     samples = _cell_samples(bars, cells, features, warmup_bars)
-    scaling = Scaling.fit(samples.where("array_min(trains) AND array_max(labels) IS NOT NULL"), features.columns)
+    trains_every_cell = F.array_min("trains") & F.array_max("labels").isNotNull()
+    scaling = Scaling.fit(samples.where(trains_every_cell), features.columns)
     samples = scaling.apply(samples)
 
     def training(cell: int, family: str) -> Fit:
@@ -269,10 +279,13 @@ def _validation_cases(
 
     axes = {"cell": range(len(cells)), "family": list(families)}
     models = LinearGrid.fit(samples, len(scaling.features), training, logistic=True, **axes)
-    cases = samples.selectExpr("x", "trains", "posexplode(labels) AS (cell, label)")
-    cases = expand_grid(cases.where("label IS NOT NULL AND NOT trains[cell]"), family=list(families))
-    settings = {name: f"{literal(values)}[cell]" for name, values in zip(_Cell._fields, zip(*cells))}
-    return derive(models.predict(cases, "p"), settings)
+    cases = (
+        samples.select("x", "trains", F.posexplode("labels").alias("cell", "label"))
+        .where(F.col("label").isNotNull() & ~F.col("trains")[F.col("cell")])
+        .withColumn("family", F.explode(F.lit(list(families))))
+    )
+    settings = {name: F.lit(list(values))[F.col("cell")] for name, values in zip(_Cell._fields, zip(*cells))}
+    return models.predict(cases, "p").withColumns(settings)
 
 
 def flow_family_ablation(
@@ -294,11 +307,13 @@ def flow_family_ablation(
         {name: COMPACT + flow_families(*members, epsilon=0) for name, members in added.items()},
         warmup_bars=480,
     )
-    edges = summarize(cases, ["family", "hold"], **metrics.edge_figures("p", "label"))
-    results = materialize(evaluation.with_lift(edges, ["hold"], "edge", "family = 'price'"))
-    helped = summarize(results, ["family"], holds="count_if(lift > 0)", least_lift="min(lift)")
+    edges = cases.groupBy("family", "hold").agg(*metrics.edge_figures(F.col("p"), F.col("label")))
+    results = materialize(evaluation.with_lift(edges, ["hold"], F.col("edge"), F.col("family") == "price"))
+    helped = results.groupBy("family").agg(
+        F.count_if(F.col("lift") > 0).alias("holds"), F.min("lift").alias("least_lift")
+    )
     folder = output_folder(spark, out_dir, "flow_family_ablation")
-    write_reports(folder, helpful_families=helped.where(f"holds = {len(holds)}"))
+    write_reports(folder, helpful_families=helped.where(F.col("holds") == len(holds)))
     return results
 
 
@@ -316,17 +331,19 @@ def barrier_size_sweep(
     Reports the ``ev_matrix`` of targets by stops for each hold, and the eight ``best_cells``.
     """
     cells = [_Cell(*values) for values in product(up_bps, down_bps, holds)]
-    results = summarize(
-        _validation_cases(inputs.perp_bars(spark, data_dir), cells, {"price": COMPACT}, WARMUP_BARS),
-        _Cell._fields,
-        **metrics.edge_figures("p", "label"),
-        ev_bps=f"avg(IF(label = 1, up_bps, -down_bps) * IF(p > 0.5, 1, -1)) - {cost_bps}",
+    gain_bps = F.when(F.col("label") == 1, F.col("up_bps")).otherwise(-F.col("down_bps"))
+    side = F.when(F.col("p") > 0.5, 1).otherwise(-1)
+    results = materialize(
+        _validation_cases(inputs.perp_bars(spark, data_dir), cells, {"price": COMPACT}, WARMUP_BARS)
+        .groupBy(*_Cell._fields)
+        .agg(*metrics.edge_figures(F.col("p"), F.col("label")), (F.avg(gain_bps * side) - cost_bps).alias("ev_bps"))
+        .drop("edge")
     )
-    results = materialize(results.drop("edge"))
-    by_stop = {f"stop_{stop}": f"max(IF(down_bps = {stop}, ev_bps, NULL))" for stop in down_bps}
+    by_stop = (F.max(F.when(F.col("down_bps") == stop, F.col("ev_bps"))).alias(f"stop_{stop}") for stop in down_bps)
+    ranked = results.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("ev_bps"), *_Cell._fields)))
     write_reports(
         output_folder(spark, out_dir, "barrier_size_sweep"),
-        ev_matrix=summarize(results, ["hold", "up_bps"], **by_stop),
-        best_cells=top_k(results, "ev_bps DESC, up_bps, down_bps, hold", 8),
+        ev_matrix=results.groupBy("hold", "up_bps").agg(*by_stop),
+        best_cells=ranked.where(F.col("rank") <= 8),
     )
     return results

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import flow, metrics
@@ -14,7 +14,7 @@ from tickloom.models.scaling import Scaling
 from tickloom.operators import clusters, datasets, evaluation, exits
 from tickloom.operators.cleaning import PRICES
 from tickloom.operators.exits import TradeRules
-from tickloom.operators.frames import derive, expand_grid, join_lookup, project, summarize
+from tickloom.operators.frames import join_lookup
 from tickloom.operators.series import BY_BAR_NO, Series, number_rows, with_formulas
 from tickloom.plans import inputs
 from tickloom.runtime import block_slots, materialize
@@ -40,9 +40,11 @@ def _bars_and_trades(
         for entry_type in ("retest", "reclaim")
         for style, chosen in styles.items()
     }
-    styled = derive(expand_grid(entries, exit_style=list(styles)), setup="concat(entry_type, '/', exit_style)")
+    styled = entries.withColumn("exit_style", F.explode(F.lit(list(styles))))
+    styled = styled.withColumn("setup", F.concat_ws("/", "entry_type", "exit_style"))
     trades = exits.take_trades(exits.with_risk(exits.with_rules(styled, rules)), bars, rules)
-    return bars, derive(trades.where("exit_reason != 'open'"), net_ticks=f"gain / tick_size - {cost_ticks}")
+    finished = trades.where(F.col("exit_reason") != "open")
+    return bars, finished.withColumn("net_ticks", F.col("gain") / F.col("tick_size") - cost_ticks)
 
 
 def price_clusters(spark: SparkSession, data_dir: str, min_bars: int = 15, envelope_ticks: int = 220) -> DataFrame:
@@ -154,20 +156,26 @@ def cluster_entry_study(
     Results are measured from the actual entry price.
     """
     bars, trades = _bars_and_trades(spark, data_dir, styles, cost_ticks)
-    figures = {}
-    for half, test in (("fit", "exit_seq < bars div 2"), ("test", "exit_seq >= bars div 2")):
-        net = f"IF({test}, net_ticks, NULL)"
-        figures[f"{half}_trades"] = f"count({net})"
-        figures[f"{half}_win_share"] = metrics.share(f"{net} > 0")
-        figures[f"{half}_mean_net_ticks"] = f"avg({net})"
-        figures[f"{half}_t_value"] = metrics.t_value(net)
-    sized = join_lookup(trades, summarize(bars, ["symbol"], bars="count(*)"), ["symbol"])
-    eligible = f"fit_trades >= {min_trades}"
-    ranking = f"PARTITION BY symbol, entry_type ORDER BY {eligible} DESC, round(fit_mean_net_ticks, 9) DESC, exit_style"
-    return derive(
-        summarize(sized, ["symbol", "entry_type", "exit_style"], **figures),
-        chosen=f"{eligible} AND row_number() OVER ({ranking}) = 1",
-        holds_up="coalesce(fit_mean_net_ticks > 0 AND test_mean_net_ticks > 0, false)",
+    ended_early, figures = F.col("exit_seq") < F.floor(F.col("bars") / 2), []
+    for half, belongs in (("fit", ended_early), ("test", ~ended_early)):
+        net = F.when(belongs, F.col("net_ticks"))
+        figures += [
+            F.count(net).alias(f"{half}_trades"),
+            F.avg((net > 0).cast("int")).alias(f"{half}_win_share"),
+            F.avg(net).alias(f"{half}_mean_net_ticks"),
+            metrics.t_value(net).alias(f"{half}_t_value"),
+        ]
+    is_eligible = F.col("fit_trades") >= min_trades
+    ranking = Window.partitionBy("symbol", "entry_type").orderBy(
+        is_eligible.desc(), F.round("fit_mean_net_ticks", 9).desc(), "exit_style"
+    )
+    paid_twice = (F.col("fit_mean_net_ticks") > 0) & (F.col("test_mean_net_ticks") > 0)
+    return (
+        join_lookup(trades, bars.groupBy("symbol").agg(F.count("*").alias("bars")), ["symbol"])
+        .groupBy("symbol", "entry_type", "exit_style")
+        .agg(*figures)
+        .withColumn("chosen", is_eligible & (F.row_number().over(ranking) == 1))
+        .withColumn("holds_up", F.coalesce(paid_twice, F.lit(False)))
     )
 
 
@@ -180,37 +188,30 @@ def cluster_entry_ranking(spark: SparkSession, data_dir: str, shifts: int = 199,
     """
     bars, trades = _bars_and_trades(spark, data_dir, {"even": replace(_PLAIN, target_r=1.0)}, cost_ticks)
     signed = ("imbalance", "imbalance_5", "imbalance_15", "imbalance_60")
-    before_entry = project(
-        with_formulas(bars, flow.delta_measures(), BY_BAR_NO),
-        "symbol",
-        *signed,
-        "max_delta_rel",
-        "min_delta_rel",
-        seq="seq + 1",
+    before_entry = with_formulas(bars, flow.delta_measures(), BY_BAR_NO).select(
+        "symbol", *signed, "max_delta_rel", "min_delta_rel", (F.col("seq") + 1).alias("seq")
     )
-    features = {name: f"direction * {name}" for name in signed} | {
-        "delta_swing": "max_delta_rel - min_delta_rel",
-        "waited": "waited",
-        "risk_bps": "risk_bps",
-        "is_retest": "int(entry_type = 'retest')",
-        "direction": "direction",
-    }
-    entries = project(
-        trades.join(before_entry, ["symbol", "seq"]), "symbol", "seq", "exit_seq", **features, won="int(net_ticks > 0)"
+    features = [*signed, "delta_swing", "waited", "risk_bps", "is_retest", "direction"]
+    entries = (
+        trades.join(before_entry, ["symbol", "seq"])
+        .withColumns({name: F.col("direction") * F.col(name) for name in signed})
+        .withColumn("delta_swing", F.col("max_delta_rel") - F.col("min_delta_rel"))
+        .withColumn("is_retest", (F.col("entry_type") == "retest").cast("int"))
+        .select("symbol", "seq", "exit_seq", *features, (F.col("net_ticks") > 0).cast("int").alias("won"))
     )
     folds, series = datasets.Folds.equal_blocks(4), Series(["symbol"], ["seq", "is_retest"], "seq")
-    samples = materialize(derive(datasets.number_samples(materialize(entries), series), fold=folds.fold))
-    starts = summarize(
-        samples, ["symbol"], **{f"start_{k}": f"min(IF(fold = {k}, seq, NULL))" for k in range(len(folds))}
+    samples = materialize(datasets.number_samples(materialize(entries), series).withColumn("fold", F.expr(folds.fold)))
+    starts = samples.groupBy("symbol").agg(
+        *(F.min(F.when(F.col("fold") == fold, F.col("seq"))).alias(f"start_{fold}") for fold in range(len(folds)))
     )
-    samples = Scaling.fit(samples.where("fold < 0"), list(features)).apply(samples)
+    samples = Scaling.fit(samples.where(F.col("fold") < 0), list(features)).apply(samples)
 
     def training(fold: int) -> Fit:
         return Fit(f"IF(exit_seq < start_{fold}, won, NULL)", penalty=10.0)
 
     dated = join_lookup(samples, starts, ["symbol"])
     models = LinearGrid.fit(dated, len(features), training, logistic=True, fold=range(len(folds)))
-    scored = models.predict(samples.where("fold >= 0"), "score")
+    scored = models.predict(samples.where(F.col("fold") >= 0), "score")
     scored = materialize(scored.select("symbol", "sample_no", "score", "won"))
     test = evaluation.circular_shift_test(scored, ["symbol"], "sample_no", "score", "won", shifts)
     return test.join(evaluation.roc_auc(scored, ["symbol"], "score", "won"), "symbol")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import metrics, text
 from tickloom.models.forecaster import INPUT_SETS, QuantileForecaster
 from tickloom.operators import forecasts
 from tickloom.operators.cleaning import PRICES
 from tickloom.operators.forecasts import HORIZONS
-from tickloom.operators.frames import derive, summarize
 from tickloom.operators.labels import close_at_horizon, future_closes
 from tickloom.operators.series import BY_BAR_NO, Series, with_formulas
 from tickloom.plans import inputs
@@ -29,7 +29,7 @@ _PREDICTIONS = [f"pred_{horizon}" for horizon in HORIZONS]
 def _with_inputs(closes: DataFrame, series: Series) -> DataFrame:
     """The closes that have enough earlier ones, with the forecaster's inputs and the later closes."""
     formulas = INPUT_SETS["closes"].formulas + future_closes(HORIZONS)
-    return materialize(with_formulas(closes, formulas, series).where("noise IS NOT NULL"))
+    return materialize(with_formulas(closes, formulas, series).where(F.col("noise").isNotNull()))
 
 
 def annotate_bar_exports(
@@ -45,7 +45,7 @@ def annotate_bar_exports(
     folder = output_folder(spark, out_dir, "annotate_bar_exports")
     exports = landed.export_files(read_table(spark, data_dir, "landed_files"), _REQUIRED)
     lines = landed.export_lines(exports, {"close": landed.EXPORT_NUMBERS["close"]})
-    lines = derive(lines, close=text.number("cell.close"))
+    lines = lines.withColumn("close", F.expr(text.number("cell.close")))
     training, scorable = run_all(
         spark,
         lambda: _with_inputs(inputs.range_bars(spark, data_dir).select("symbol", "bar_no", "close"), BY_BAR_NO),
@@ -61,9 +61,11 @@ def annotate_bar_exports(
 
     by_length = dict(zip(model_lengths, concurrently(spark, forecast_with, model_lengths)))
     merged = materialize(forecasts.merge_shortest(by_length, _LINE))
-    wide = derive(forecasts.to_wide(merged, _LINE, HORIZONS, {"pred_{}": "q50"}), scored="true")
+    wide = forecasts.to_wide(merged, _LINE, HORIZONS, {"pred_{}": "q50"}).withColumn("scored", F.lit(True))
     annotated = lines.join(wide, _LINE, "left").fillna(False, ["scored"])
-    skill = summarize(merged.dropna(), ["horizon"], n="count(*)", **metrics.skill_figures("q50", "actual", "close"))
+    skill = merged.dropna().groupBy("horizon").agg(
+        F.count("*").alias("n"), *metrics.skill_figures(F.col("q50"), F.col("actual"), F.col("close"))
+    )
     path = f"{folder}/annotated_exports/run={run_stamp()}"
     run_all(
         spark,

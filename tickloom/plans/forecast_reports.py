@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import metrics
-from tickloom.functions.numeric import literal
-from tickloom.operators import forecasts, ledger
-from tickloom.operators.frames import derive, project, summarize
-from tickloom.operators.series import number_rows
+from tickloom.functions.running import last_known_before, previous
+from tickloom.operators import forecasts
+from tickloom.operators.frames import join_lookup
+from tickloom.operators.series import Series, accumulate, number_rows
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, run_all
 from tickloom.sources.tables import LOG_HORIZONS, QUANTILE_LEVELS, read_table
 
+TRADING_DAYS_PER_YEAR = 252
+
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.forecasts(spark, data_dir).join(inputs.actuals(spark, data_dir), list(inputs.FORECAST_KEY))
@@ -22,7 +24,7 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _recent(rows: DataFrame, data_dir: str, days: int) -> DataFrame:
     """The rows made at most ``days`` times 24 hours before the newest logged forecast."""
     log = read_table(rows.sparkSession, data_dir, "forecast_log")
-    oldest = log.selectExpr(f"timestamp_micros(unix_micros(max(made_at)) - {days * 86_400_000_000})")
+    oldest = log.agg(F.timestamp_micros(F.unix_micros(F.max("made_at")) - days * 86_400_000_000))
     return rows.where(F.col("made_at") >= oldest.scalar())
 
 
@@ -32,24 +34,28 @@ def confidence_thresholds(spark: SparkSession, data_dir: str, days: int = 14) ->
     A signal is suggested from the median of its side, and a strong one from the outer quartile.
     Quantiles come from a sketch and are always observed values.
     """
-    sides = {
-        "true": {"p10": 0.1, "p20": 0.2, "p50": 0.5, "p70": 0.7, "p90": 0.9},
-        "confidence_60m > 0": {"buy_cut": 0.5, "strong_buy_cut": 0.75},
-        "confidence_60m < 0": {"sell_cut": 0.5, "strong_sell_cut": 0.25},
-    }
-    quantiles = {
-        name: f"percentile_approx(IF({side}, confidence_60m, NULL), {literal(list(levels.values()))})[{i}]"
-        for side, levels in sides.items()
-        for i, name in enumerate(levels)
-    }
-    return summarize(
-        _recent(inputs.forecasts(spark, data_dir), data_dir, days).where("confidence_60m IS NOT NULL"),
-        ["symbol"],
-        n="count(*)",
-        min_conf="min(confidence_60m)",
-        max_conf="max(confidence_60m)",
-        mean_abs_conf="avg(abs(confidence_60m))",
-        **quantiles,
+    confidence = F.col("confidence_60m")
+    sides = [
+        (confidence, {"p10": 0.1, "p20": 0.2, "p50": 0.5, "p70": 0.7, "p90": 0.9}),
+        (F.when(confidence > 0, confidence), {"buy_cut": 0.5, "strong_buy_cut": 0.75}),
+        (F.when(confidence < 0, confidence), {"sell_cut": 0.5, "strong_sell_cut": 0.25}),
+    ]
+    quantiles = (
+        F.percentile_approx(values, list(levels.values()))[place].alias(name)
+        for values, levels in sides
+        for place, name in enumerate(levels)
+    )
+    return (
+        _recent(inputs.forecasts(spark, data_dir), data_dir, days)
+        .where(confidence.isNotNull())
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("n"),
+            F.min(confidence).alias("min_conf"),
+            F.max(confidence).alias("max_conf"),
+            F.avg(F.abs(confidence)).alias("mean_abs_conf"),
+            *quantiles,
+        )
     )
 
 
@@ -57,25 +63,27 @@ def signal_accuracy(
     spark: SparkSession, data_dir: str, days: int = 14, strong: float = 8, weak: float = 3
 ) -> DataFrame:
     """How often recent signals of each strength were right an hour later, and what they earned."""
-    pairs = _recent(_pairs(spark, data_dir), data_dir, days)
-    signals = derive(
-        pairs.where("confidence_60m IS NOT NULL AND actual_60m_price IS NOT NULL AND last_price > 0"),
-        {
-            "strength": "CASE"
-            f" WHEN confidence_60m >= {strong} THEN 'STRONG_BUY' WHEN confidence_60m >= {weak} THEN 'BUY'"
-            f" WHEN confidence_60m <= {-strong} THEN 'STRONG_SELL' WHEN confidence_60m <= {-weak} THEN 'SELL'"
-            " ELSE 'NEUTRAL' END",
-            "move_pct": "100 * (actual_60m_price - last_price) / last_price",
-        },
-        earned="IF(strength = 'NEUTRAL', NULL, sign(confidence_60m) * move_pct)",
+    confidence, price = F.col("confidence_60m"), F.col("last_price")
+    strength = (
+        F.when(confidence >= strong, "STRONG_BUY")
+        .when(confidence >= weak, "BUY")
+        .when(confidence <= -strong, "STRONG_SELL")
+        .when(confidence <= -weak, "SELL")
+        .otherwise("NEUTRAL")
     )
-    return summarize(
-        signals,
-        ["strength"],
-        n="count(*)",
-        share="count(*) / sum(count(*)) OVER ()",
-        accuracy=metrics.share("earned > 0"),
-        mean_pnl_pct="avg(earned)",
+    move_pct = 100 * (F.col("actual_60m_price") - price) / price
+    earned = F.when(F.col("strength") != "NEUTRAL", F.sign(confidence) * move_pct)
+    return (
+        _recent(_pairs(spark, data_dir), data_dir, days)
+        .where(confidence.isNotNull() & F.col("actual_60m_price").isNotNull() & (price > 0))
+        .withColumn("strength", strength)
+        .groupBy("strength")
+        .agg(
+            F.count("*").alias("n"),
+            (F.count("*") / F.sum(F.count("*")).over(Window.partitionBy())).alias("share"),
+            F.avg((earned > 0).cast("int")).alias("accuracy"),
+            F.avg(earned).alias("mean_pnl_pct"),
+        )
     )
 
 
@@ -84,42 +92,60 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = forecasts.to_long(
         _pairs(spark, data_dir), ["symbol", "last_price"], LOG_HORIZONS, pred="pred_{}m", actual="actual_{}m_price"
     )
-    return summarize(
-        cases.dropna(),
-        ["symbol", "horizon"],
-        n="count(*)",
-        **metrics.regression_figures("pred", "actual"),
-        **metrics.skill_figures("pred", "actual", "last_price"),
+    predicted, actual = F.col("pred"), F.col("actual")
+    return cases.dropna().groupBy("symbol", "horizon").agg(
+        F.count("*").alias("n"),
+        *metrics.regression_figures(predicted, actual),
+        *metrics.skill_figures(predicted, actual, F.col("last_price")),
     )
 
 
 def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    """The distribution of each symbol's one-hour errors, to show bias and fat tails that a mean hides."""
-    residuals = project(_pairs(spark, data_dir), "symbol", residual="round(actual_60m_price - pred_60m, 6)").dropna()
-    return forecasts.histogram(
-        materialize(residuals), ["symbol"], "residual", bins
-    ).withColumnRenamed("total_size", "abs_error")
+    """The distribution of each symbol's one-hour errors, to show bias and fat tails that a mean hides.
+
+    The bins are equally wide and run from the symbol's least error to its greatest.
+    """
+    error = F.round(F.col("actual_60m_price") - F.col("pred_60m"), 6)
+    residuals = materialize(_pairs(spark, data_dir).select("symbol", error.alias("residual")).dropna())
+    residual, least, width = F.col("residual"), F.col("least"), F.col("width")
+    ranges = residuals.groupBy("symbol").agg(
+        F.min(residual).alias("least"), ((F.max(residual) - F.min(residual)) / bins).alias("width")
+    )
+    bin_no = F.when(width == 0, 0).otherwise(F.least(F.floor((residual - least) / width + 1e-7), F.lit(bins - 1)))
+    symbol = Window.partitionBy("symbol")
+    return (
+        join_lookup(residuals, ranges, ["symbol"])
+        .withColumn("bin", bin_no.cast("int"))
+        .groupBy("symbol", "bin", (least + F.col("bin") * width).alias("bin_low"))
+        .agg(F.count("*").alias("n"), F.sum(F.abs(residual)).alias("abs_error"))
+        .withColumn("cumulative_share", F.sum("n").over(symbol.orderBy("bin")) / F.sum("n").over(symbol))
+    )
 
 
 def quantile_loss(spark: SparkSession, data_dir: str, direction_weight: float = 0.3) -> DataFrame:
     """Each model's whole forecast paths scored against later closes, for both level and direction.
 
-    ``loss`` blends the mean pinball loss of the seven quantiles with a penalty for steps on which the
-    median path and the price move opposite ways.
+    ``loss`` blends the mean pinball loss of the seven quantiles with a smooth penalty that nears 1 for steps
+    on which the median path and the price move opposite ways.
     """
     outputs = read_table(spark, data_dir, "model_outputs").select("symbol", "origin_ts", "model_name", "quantiles")
     bars, longest_path = run_all(
         spark,
         lambda: materialize(number_rows(inputs.minute_bars(spark, data_dir).select("symbol", "ts", "close"))),
-        lambda: outputs.selectExpr("coalesce(max(size(quantiles.q50)), 0)").first()[0],
+        lambda: outputs.agg(F.max(F.size("quantiles.q50"))).first()[0] or 0,
     )
-    return summarize(
-        forecasts.path_losses(outputs, bars, QUANTILE_LEVELS, longest_path),
-        ["symbol", "model_name"],
-        steps="count(*)",
-        pinball="avg(pinball)",
-        direction_penalty="avg(penalty)",
-        loss=f"(1 - {direction_weight}) * avg(pinball) + {direction_weight} * avg(penalty)",
+    steps = forecasts.with_future(outputs, bars, longest_path, closes="close").select(
+        "*", F.posexplode(F.slice("closes", 1, F.size("quantiles"))).alias("step", "actual")
+    )
+    step, actual, path = F.col("step"), F.col("actual"), F.col("quantiles")
+    expected, happened = path[step]["q50"] - path[step - 1]["q50"], actual - F.col("closes")[step - 1]
+    penalty = F.avg(F.when(step == 0, 0).otherwise((1 - F.tanh(10 * expected) * F.tanh(10 * happened)) / 2))
+    pinball = F.avg(forecasts.pinball_loss(actual, [path[step][name] for name in QUANTILE_LEVELS]))
+    return steps.groupBy("symbol", "model_name").agg(
+        F.count("*").alias("steps"),
+        pinball.alias("pinball"),
+        penalty.alias("direction_penalty"),
+        ((1 - direction_weight) * pinball + direction_weight * penalty).alias("loss"),
     )
 
 
@@ -128,12 +154,31 @@ def long_flat_returns(
 ) -> DataFrame:
     """What holding each symbol only while its one-hour forecast points up returned, against buy and hold.
 
-    It buys above ``threshold_pct``, sells below its negative, and pays ``switch_cost`` for each switch.
+    It buys above ``threshold_pct``, sells below its negative, and pays ``switch_cost`` for each switch. The
+    position is the last decisive forecast, so each row's growth follows from that row and the one before.
     """
-    pairs = project(
-        _pairs(spark, data_dir).where("last_price > 0"),
-        "symbol", "made_at", "last_price",
-        predicted_pct="round(100 * (pred_60m - last_price) / last_price, 9)",
-        mark="IF(actual_60m_price > 0, actual_60m_price, last_price)",
+    price, later_price = F.col("last_price"), F.col("actual_60m_price")
+    predicted_pct = F.round(100 * (F.col("pred_60m") - price) / price, 9)
+    pairs = _pairs(spark, data_dir).where(price > 0).select(
+        "symbol", "made_at", price,
+        F.when(predicted_pct > threshold_pct, True).when(predicted_pct < -threshold_pct, False).alias("wish"),
+        F.when(later_price > 0, later_price).otherwise(price).alias("mark"),
+    )
+    in_time = Series(["symbol"], ["made_at"], "unix_seconds(made_at) / 60")
+    steps = accumulate(materialize(pairs), in_time, last_wish=last_known_before("wish"), mark_before=previous("mark"))
+
+    was_invested = F.coalesce("last_wish", F.lit(False))
+    is_invested = F.coalesce("wish", was_invested)
+    has_switched = is_invested != was_invested
+    value_before = F.when(was_invested, F.col("mark_before")).otherwise(price)
+    value_after = F.when(is_invested, F.col("mark")).otherwise(price)
+    growth = F.when(has_switched, 1 - switch_cost).otherwise(1) * (value_after / value_before)
+    change = F.when(F.col("mark_before").isNotNull(), growth - 1)
+    sharpe = F.try_divide(F.avg(change), F.stddev_samp(change)) * TRADING_DAYS_PER_YEAR**0.5
+    return steps.groupBy("symbol").agg(
+        F.count("*").alias("n"),
+        F.count_if(has_switched).alias("switches"),
+        (100 * F.expm1(F.sum(F.log(growth)))).alias("total_return_pct"),
+        (100 * (F.max_by(price, "made_at") / F.min_by(price, "made_at") - 1)).alias("buy_hold_pct"),
+        F.when(F.min(change) < F.max(change), sharpe).alias("sharpe"),
     )
-    return ledger.long_flat_returns(materialize(pairs), threshold_pct, switch_cost)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.operators import cleaning
-from tickloom.operators.frames import derive, project, summarize
 from tickloom.operators.series import number_rows
 from tickloom.runtime import materialize, output_folder, run_all
 from tickloom.sources import bar_store, landed
-from tickloom.sources.logs import append_log, log_exists, read_log, run_stamp, write_reports
+from tickloom.sources.logs import log_exists, read_log, run_stamp, write_reports
 from tickloom.sources.tables import read_table
 
 _FILE = ("file_id", "symbol", "file_name")
@@ -21,13 +21,17 @@ def _store_bars(bars: DataFrame, folder: str, **reports: DataFrame) -> DataFrame
     spark, path = bars.sparkSession, f"{folder}/bars"
     bars = changed = materialize(bars)
     if log_exists(spark, path):
-        values = f"struct({', '.join(name for name in bars.columns if name != 'file_id')})"
-        stored = project(read_ingested_bars(spark, folder), "symbol", "ts", stored=values, stored_id="file_id")
-        differs = f"stored_id IS NULL OR (file_id > stored_id AND NOT stored <=> {values})"
-        changed = bars.join(stored, ["symbol", "ts"], "left").where(differs).select(*bars.columns)
+        values = F.struct(*(name for name in bars.columns if name != "file_id"))
+        stored = read_ingested_bars(spark, folder).select(
+            "symbol", "ts", values.alias("stored"), F.col("file_id").alias("stored_id")
+        )
+        is_correction = (F.col("file_id") > F.col("stored_id")) & ~F.col("stored").eqNullSafe(values)
+        is_new = F.col("stored_id").isNull()
+        changed = bars.join(stored, ["symbol", "ts"], "left").where(is_new | is_correction).select(*bars.columns)
+    by_month = changed.withColumn("month", F.expr(clock.utc_month("ts"))).hint("rebalance", "month")
     run_all(
         spark,
-        lambda: append_log(derive(changed, month=clock.utc_month("ts")), path, ["month"]),
+        lambda: by_month.write.mode("append").partitionBy("month").parquet(path),
         lambda: write_reports(folder, **reports),
     )
     return bars
@@ -48,7 +52,7 @@ def ingest_history_pages(spark: SparkSession, data_dir: str, out_dir: str | None
     return _store_bars(
         landed.history_bars(pages),
         output_folder(spark, out_dir, "ingest_history_pages"),
-        unusable_pages=pages.where("NOT usable").select(*_FILE, "status"),
+        unusable_pages=pages.where(~F.col("usable")).select(*_FILE, "status"),
     )
 
 
@@ -62,7 +66,7 @@ def ingest_live_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _store_bars(
         landed.live_bars(pages, read_table(spark, data_dir, "instruments")),
         output_folder(spark, out_dir, "ingest_live_pages"),
-        error_pages=pages.where("NOT usable").select(*_FILE, "code", "message"),
+        error_pages=pages.where(~F.col("usable")).select(*_FILE, "code", "message"),
     )
 
 
@@ -77,22 +81,25 @@ def ingest_bar_exports(
     exports = landed.export_files(read_table(spark, data_dir, "landed_files"))
     values = materialize(landed.export_values(exports, strict))
     bars = materialize(landed.export_bars(values))
-    read = summarize(
-        values,
-        ["symbol"],
-        lines="count(*)",
-        invalid_lines="count_if(NOT valid)",
-        unreadable_percents="sum(unreadable_percents)",
+    counts = (
+        values.groupBy("symbol")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(~F.col("valid")).alias("invalid_lines"),
+            F.sum("unreadable_percents").alias("unreadable_percents"),
+        )
+        .join(bars.groupBy("symbol").agg(F.count("*").alias("bars")), "symbol", "left")
+        .fillna(0, ["bars"])
+        .withColumn("exact_duplicates", F.col("lines") - F.col("invalid_lines") - F.col("bars"))
     )
-    counts = read.join(summarize(bars, ["symbol"], bars="count(*)"), "symbol", "left").fillna(0, ["bars"])
     folder = output_folder(spark, out_dir, "ingest_bar_exports")
     run_all(
         spark,
-        lambda: append_log(bars, f"{folder}/bars/run={run_stamp()}"),
+        lambda: bars.write.parquet(f"{folder}/bars/run={run_stamp()}"),
         lambda: write_reports(
             folder,
-            rejected_files=exports.where("size(missing) > 0").select(*_FILE, "missing"),
-            line_counts=derive(counts, exact_duplicates="lines - invalid_lines - bars"),
+            rejected_files=exports.where(F.size("missing") > 0).select(*_FILE, "missing"),
+            line_counts=counts,
         ),
     )
     return bars
@@ -113,11 +120,16 @@ def clean_minute_bars(spark: SparkSession, data_dir: str, out_dir: str | None =
     Reports how many ``deliveries`` were invalid or superseded.
     """
     deliveries = read_table(spark, data_dir, "minute_bars")
-    valid = f"coalesce({cleaning.POSITIVE_PRICES}, false)"
     folder = output_folder(spark, out_dir, "clean_minute_bars")
-    per_minute = summarize(deliveries, ["symbol", "ts"], rows="count(*)", valid=f"count_if({valid})")
-    counts = summarize(
-        per_minute, ["symbol"], rows="sum(rows)", invalid="sum(rows - valid)", superseded="sum(greatest(valid - 1, 0))"
+    counts = (
+        deliveries.groupBy("symbol", "ts")
+        .agg(F.count("*").alias("rows"), F.count_if(cleaning.has_positive_prices()).alias("valid"))
+        .groupBy("symbol")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum(F.col("rows") - F.col("valid")).alias("invalid"),
+            F.sum(F.greatest(F.col("valid") - 1, F.lit(0))).alias("superseded"),
+        )
     )
     run_all(
         spark,

@@ -3,46 +3,70 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock, metrics
-from tickloom.operators import ledger
-from tickloom.operators.frames import project
-from tickloom.plans import inputs
+from tickloom.functions.running import equity, running_sum, streak
+from tickloom.operators.series import accumulate, by_second
+from tickloom.runtime import materialize
+from tickloom.sources.tables import SCHEMAS
 
-_ENTRY_DAY = clock.local_date("entry_ts")
+BY_EXIT = by_second(["account_id"], "exit_ts", "trade_id")
+_NOISE = 1e-9
+
+
+@dataclass(frozen=True)
+class RiskLimits:
+    """An account's risk per trade, its loss limits and its goal, all in percent of the account."""
+
+    risk_pct: float = 0.5
+    daily_loss_pct: float = 1.5
+    total_loss_pct: float = 5.0
+    goal_pct: float = 10.0
 
 
 def periodic_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's realised result per day and month of entry. A trade that broke even is a loss."""
-    return ledger.breakdown(
-        inputs.trades(spark, data_dir).where("pnl IS NOT NULL"),
-        ["account_id"],
-        {"day": _ENTRY_DAY, "month": f"trunc({_ENTRY_DAY}, 'month')"},
-        ("period", "period_start"),
-        trades="count(*)",
-        wins="count_if(pnl > 0)",
-        losses="count_if(pnl <= 0)",
-        total_pnl="sum(pnl)",
-        mean_pnl_pct="avg(pnl_pct)",
-        mean_hold_minutes="avg(hold_minutes)",
+    trades = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
+    day = F.expr(clock.local_date("entry_ts"))
+    periods = F.create_map(F.lit("day"), day, F.lit("month"), F.trunc(day, "month"))
+    return (
+        trades.where(F.col("pnl").isNotNull())
+        .dropDuplicates(["trade_id"])
+        .select("*", F.explode(periods).alias("period", "period_start"))
+        .groupBy("account_id", "period", "period_start")
+        .agg(
+            F.count("*").alias("trades"),
+            F.count_if(F.col("pnl") > 0).alias("wins"),
+            F.count_if(F.col("pnl") <= 0).alias("losses"),
+            F.sum("pnl").alias("total_pnl"),
+            F.avg("pnl_pct").alias("mean_pnl_pct"),
+            F.avg("hold_minutes").alias("mean_hold_minutes"),
+        )
     )
 
 
 def pnl_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each account makes and loses money: by trade type, exit reason, side and symbol, and in all."""
-    labels = {name: f"coalesce({name}, 'unknown')" for name in ("trade_type", "exit_reason", "side", "symbol")}
-    return ledger.breakdown(
-        inputs.trades(spark, data_dir).where("pnl IS NOT NULL"),
-        ["account_id"],
-        labels | {"all": "'all'"},
-        ("dimension", "label"),
-        trades="count(*)",
-        win_rate_pct=f"100 * {metrics.share('pnl > 0')}",
-        mean_pnl="avg(pnl)",
-        total_pnl="sum(pnl)",
-        mean_hold_minutes="avg(hold_minutes)",
+    trades = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
+    dimensions = ["trade_type", "exit_reason", "side", "symbol"]
+    labels = F.map_from_arrays(F.lit([*dimensions, "all"]), F.array(*dimensions, F.lit("all")))
+    return (
+        trades.where(F.col("pnl").isNotNull())
+        .dropDuplicates(["trade_id"])
+        .fillna("unknown", dimensions)
+        .select("*", F.explode(labels).alias("dimension", "label"))
+        .groupBy("account_id", "dimension", "label")
+        .agg(
+            F.count("*").alias("trades"),
+            (100 * F.avg((F.col("pnl") > 0).cast("int"))).alias("win_rate_pct"),
+            F.avg("pnl").alias("mean_pnl"),
+            F.sum("pnl").alias("total_pnl"),
+            F.avg("hold_minutes").alias("mean_hold_minutes"),
+        )
     )
 
 
@@ -51,33 +75,89 @@ def ledger_summary(spark: SparkSession, data_dir: str, costs_bps: Sequence[int]
 
     Results are recomputed from entry and exit prices. ``t_value`` is the mean over its standard error.
     """
-    trades = ledger.net_of_costs(inputs.trades(spark, data_dir), costs_bps)
-    return ledger.summarize_trades(trades, ["account_id", "cost_bps"], _ENTRY_DAY, "side = 'buy'").select(
-        "account_id", "cost_bps", "trades", "days_traded", "win_share", "long_share", "mean_net", "mean_net_long",
+    trades = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
+    keys, is_long = ["account_id", "cost_bps"], F.col("side") == "buy"
+    gross = F.when(is_long, 1).otherwise(-1) * (F.col("qty") * (F.col("exit_price") - F.col("entry_price")))
+    net = gross - F.col("qty") * F.col("entry_price") * F.col("cost_bps") / 10_000
+    priced = (
+        trades.where(F.col("exit_price").isNotNull())
+        .dropDuplicates(["trade_id"])
+        .withColumn("cost_bps", F.explode(F.lit(list(costs_bps))))
+        .withColumn("net", F.when(F.abs(net) < _NOISE, 0.0).otherwise(net))
+    )
+    calendar = (
+        priced.groupBy(*keys, F.expr(clock.local_date("entry_ts")).alias("day"))
+        .agg(F.sum("net").alias("net"))
+        .groupBy(*keys, F.trunc("day", "month"))
+        .agg(F.count("*").alias("days"), F.sum("net").alias("net"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("days").alias("days_traded"),
+            F.count("*").alias("months"),
+            F.count_if(F.col("net") > _NOISE).alias("months_in_profit"),
+        )
+    )
+    figures = priced.groupBy(*keys).agg(*metrics.trade_figures(F.col("net"), is_long))
+    return figures.join(calendar, keys).select(
+        *keys, "trades", "days_traded", "win_share", "long_share", "mean_net", "mean_net_long",
         "mean_net_short", "total_net", "worst_net", "profit_factor", "t_value", "months", "months_in_profit",
     )
 
 
-def _exited_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.trades(spark, data_dir).where("pnl IS NOT NULL AND exit_ts IS NOT NULL")
-
-
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's cumulative profit, drawdown and losing streak after every trade, in order of exit.
 
     The peak starts at 0, so a first loss already counts as a drawdown.
     """
-    trades = _exited_trades(spark, data_dir).select("trade_id", "account_id", "exit_ts", "pnl")
-    return ledger.with_equity(trades, "pnl", ledger.BY_EXIT).drop("pnl")
+    trades = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
+    exited = trades.select("trade_id", "account_id", "exit_ts", "pnl").dropna().dropDuplicates(["trade_id"])
+    return accumulate(exited, BY_EXIT, curve=equity("pnl"), losing_streak=streak("pnl < 0")).select(
+        "trade_id", "account_id", "exit_ts", "curve.equity", "curve.peak",
+        (F.col("curve.peak") - F.col("curve.equity")).alias("drawdown"),
+        "curve.max_drawdown", "losing_streak",
+    )
 
 
-def risk_limit_audit(spark: SparkSession, data_dir: str, limits: ledger.RiskLimits = ledger.RiskLimits()) -> DataFrame:
+def risk_limit_audit(spark: SparkSession, data_dir: str, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """Whether each account would have hit a loss limit or its goal first when risking a fixed share per trade.
 
-    Results are measured in R, the multiple of what a trade stood to lose at its stop.
+    Results are measured in R, the multiple of what a trade stood to lose at its stop. ``safe_risk_pct`` is the
+    largest risk per trade that would have met no loss limit.
     """
-    with_stops = _exited_trades(spark, data_dir).where("stop_price != entry_price")
-    in_r = project(
-        with_stops, "account_id", "exit_ts", "trade_id", r="try_divide(pnl, qty * abs(entry_price - stop_price))"
+    trades = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
+    risked = F.col("qty") * F.abs(F.col("entry_price") - F.col("stop_price"))
+    in_r = (
+        trades.dropna(subset=["pnl", "exit_ts"])
+        .where(F.col("stop_price") != F.col("entry_price"))
+        .dropDuplicates(["trade_id"])
+        .select("account_id", "exit_ts", "trade_id", F.try_divide("pnl", risked).alias("r"))
+        .withColumn("day", F.expr(clock.local_date("exit_ts")))
+    )
+    daily = materialize(accumulate(in_r, BY_EXIT.per("account_id", "day"), day_r=running_sum("r")))
+
+    total_r, day_r = F.round("curve.equity", 9), F.round("day_r", 9)
+    outcome = (
+        F.when(total_r <= -limits.total_loss_pct / limits.risk_pct, "total_loss")
+        .when(day_r <= -limits.daily_loss_pct / limits.risk_pct, "daily_loss")
+        .when(total_r >= limits.goal_pct / limits.risk_pct, "goal")
+    )
+    decisive = F.when(outcome.isNotNull(), F.struct("exit_ts", "trade_id", outcome.alias("outcome")))
+    safe_risks = (
+        F.coalesce(F.try_divide(F.lit(limit), F.abs(loss)), F.lit(99))
+        for limit, loss in ((limits.total_loss_pct, "max_drawdown_r"), (limits.daily_loss_pct, "worst_day_r"))
+    )
+    return (
+        accumulate(daily, BY_EXIT, curve=equity("r"))
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("trades"),
+            F.max_by(total_r, F.struct("exit_ts", "trade_id")).alias("total_r"),
+            F.least(F.min(day_r), F.lit(0)).alias("worst_day_r"),
+            F.round(F.max("curve.max_drawdown"), 9).alias("max_drawdown_r"),
+            F.min(decisive).alias("decisive"),
+        )
+        .withColumn("safe_risk_pct", F.least(*safe_risks))
+        .withColumn("outcome", F.coalesce("decisive.outcome", F.lit("running")))
+        .withColumn("outcome_trade_id", F.col("decisive.trade_id"))
+        .drop("decisive")
     )
-    return ledger.audit_risk(in_r, limits)

@@ -7,13 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions import flow, metrics
-from tickloom.functions.paths import toward
+from tickloom.functions import flow
 from tickloom.functions.running import equity, running_sum
 from tickloom.functions.windows import Formulas, Touch, lead
 from tickloom.operators import exits, imbalances, reversals, venues, zones
 from tickloom.operators.exits import TradeRules
-from tickloom.operators.frames import derive, join_lookup, project, summarize, union_all, union_sources
+from tickloom.operators.frames import join_lookup, union_sources
 from tickloom.operators.labels import TOUCH_SLACK
 from tickloom.operators.overlap import select_non_overlapping
 from tickloom.operators.series import BY_MINUTE, Series, accumulate, with_formulas
@@ -86,7 +85,7 @@ def multi_venue_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = materialize(_marked_bars(spark, data_dir, _AGGRESSION))
     fates = _multi_venue_zones(bars).select("symbol", "seq", "proof_ts", "end_ts", "status")
     triggers = zones.zone_triggers(bars, "aggression != 0", "aggression").join(fates, ["symbol", "seq"], "left")
-    return derive(triggers, direction="bias", status="coalesce(status, 'ignored')").select(*_ZONE_COLUMNS)
+    return triggers.withColumnRenamed("bias", "direction").fillna("ignored", ["status"]).select(*_ZONE_COLUMNS)
 
 
 def zone_flow_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,17 +158,20 @@ def imbalance_zone_touches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _retests(followed: DataFrame) -> DataFrame:
-    return derive(
-        followed, proven="proof_ts IS NOT NULL", seq="IF(status = 'filled', end_seq, NULL)", entry_ts="end_ts"
-    )
+    entry_seq = F.when(F.col("status") == "filled", F.col("end_seq"))
+    return followed.withColumns({"proven": F.isnotnull("proof_ts"), "seq": entry_seq, "entry_ts": F.col("end_ts")})
 
 
 def _imbalance_retests(bars: DataFrame, data_dir: str) -> DataFrame:
     touches = imbalances.zone_touches(stacked_imbalances(bars.sparkSession, data_dir), bars)
     # Zones without an entry join on their own minute, so that they do not pile up under one null key.
-    located = derive(touches, ts="IF(is_entry, touch_ts, zone_ts)").join(bars.select(*_BAR, "seq"), _BAR, "left")
-    entry = {"entry_ts": "IF(is_entry, ts, NULL)", "seq": "IF(is_entry, seq, NULL)"}
-    return materialize(derive(located, entry, proven="armed_ts IS NOT NULL"))
+    is_entry = F.col("is_entry")
+    return materialize(
+        touches.withColumn("ts", F.when(is_entry, F.col("touch_ts")).otherwise(F.col("zone_ts")))
+        .join(bars.select(*_BAR, "seq"), _BAR, "left")
+        .withColumns({"entry_ts": F.when(is_entry, F.col("ts")), "seq": F.when(is_entry, F.col("seq"))})
+        .withColumn("proven", F.col("armed_ts").isNotNull())
+    )
 
 
 def _zone_events(bars: DataFrame, data_dir: str, rules: Mapping[str, TradeRules]) -> DataFrame:
@@ -180,11 +182,11 @@ def _zone_events(bars: DataFrame, data_dir: str, rules: Mapping[str, TradeRules]
         lambda: _retests(_multi_venue_zones(bars)),
         lambda: _imbalance_retests(bars, data_dir),
     )
-    events = project(
-        union_sources({"volume": volume, "multi_venue": multi_venue, "imbalance": imbalance}, "setup"),
+    is_long = F.col("direction") > 0
+    events = union_sources({"volume": volume, "multi_venue": multi_venue, "imbalance": imbalance}, "setup").select(
         "symbol", "setup", "status", "proven", "seq", "entry_ts", "direction",
-        entry_price=toward("direction", "zone_high", "zone_low"),
-        stop_ref=toward("-direction", "zone_high", "zone_low"),
+        F.when(is_long, F.col("zone_high")).otherwise(F.col("zone_low")).alias("entry_price"),
+        F.when(is_long, F.col("zone_low")).otherwise(F.col("zone_high")).alias("stop_ref"),
     )
     return exits.with_risk(exits.with_rules(events, rules), buffered="IF(setup = 'imbalance', stop_ref, entry_price)")
 
@@ -196,13 +198,13 @@ def _reversal_events(bars: DataFrame, rules: Mapping[str, TradeRules]) -> DataFr
         "reclaim": reversals.bubble_reclaims(bars, "whale_bubble"),
         "trap": reversals.trapped_traders(bars),
     }
-    events = project(
-        union_sources(found, "setup"),
+    has_signal = F.col("signal_ts").isNotNull()
+    events = union_sources(found, "setup").select(
         "symbol", "setup", "direction", "entry_price", "stop_ref", "level",
-        status="coalesce(status, IF(signal_ts IS NULL, 'expired', 'confirmed'))",
-        proven="signal_ts IS NOT NULL",
-        seq="signal_seq",
-        entry_ts="signal_ts",
+        F.coalesce("status", F.when(has_signal, "confirmed").otherwise("expired")).alias("status"),
+        has_signal.alias("proven"),
+        F.col("signal_seq").alias("seq"),
+        F.col("signal_ts").alias("entry_ts"),
     )
     return exits.with_risk(exits.with_rules(events, rules))
 
@@ -214,7 +216,7 @@ def zone_retest_trades(spark: SparkSession, data_dir: str, rules: Mapping[str, T
     symbol and setup has one position at a time.
     """
     bars = materialize(_marked_bars(spark, data_dir, _HEAVY + _AGGRESSION))
-    entries = _zone_events(bars, data_dir, rules).where("seq IS NOT NULL")
+    entries = _zone_events(bars, data_dir, rules).where(F.col("seq").isNotNull())
     return exits.take_trades(entries, bars, rules).select(*_TRADE_COLUMNS)
 
 
@@ -225,27 +227,25 @@ def reversal_trades(spark: SparkSession, data_dir: str, rules: Mapping[str, Trad
     loses the reclaimed level again. Each symbol and setup has one position at a time.
     """
     bars = materialize(_marked_bars(spark, data_dir, _BUBBLE + _WHALE_BUBBLE + _TRAP))
-    entries = _reversal_events(bars, rules).where("seq IS NOT NULL")
+    entries = _reversal_events(bars, rules).where(F.col("seq").isNotNull())
     return exits.take_trades(entries, bars, rules).select(*_TRADE_COLUMNS)
 
 
 def _funnel(events: DataFrame, trades: DataFrame) -> DataFrame:
     """How many of each setup's events got how far. Skipped entries were too risky or met an open trade."""
-    return summarize(
-        union_all(
-            [
-                events.select("symbol", "setup", "status", "proven", "seq"),
-                project(trades, "symbol", "setup", taken="true"),
-            ]
-        ),
-        ["symbol", "setup"],
-        formed="count(status)",
-        proven="count_if(proven)",
-        voided="count_if(status IN ('void', 'replaced'))",
-        expired="count_if(status IN ('expired', 'overwritten'))",
-        missed="count_if(status = 'missed')",
-        skipped="count(seq) - count(taken)",
-        traded="count(taken)",
+    status, taken = F.col("status"), trades.select("symbol", "setup", F.lit(True).alias("taken"))
+    return (
+        events.unionByName(taken, allowMissingColumns=True)
+        .groupBy("symbol", "setup")
+        .agg(
+            F.count(status).alias("formed"),
+            F.count_if("proven").alias("proven"),
+            F.count_if(status.isin("void", "replaced")).alias("voided"),
+            F.count_if(status.isin("expired", "overwritten")).alias("expired"),
+            F.count_if(status == "missed").alias("missed"),
+            (F.count("seq") - F.count("taken")).alias("skipped"),
+            F.count("taken").alias("traded"),
+        )
     )
 
 
@@ -262,35 +262,31 @@ def order_flow_study_report(
     ``funnel`` from events to trades, and the ``market_move`` that a result should be read against.
     """
     bars = materialize(_marked_bars(spark, data_dir, _AGGRESSION + _BUBBLE + _WHALE_BUBBLE + _TRAP))
-    events = materialize(union_all([_zone_events(bars, data_dir, rules), _reversal_events(bars, rules)]))
-    trades = materialize(exits.take_trades(events.where("seq IS NOT NULL"), bars, rules))
-    market = summarize(
-        bars, ["symbol"], bars="count(*)", move_pct="100 * (max_by(close, seq) / min_by(close, seq) - 1)"
-    )
+    events = _zone_events(bars, data_dir, rules).unionByName(_reversal_events(bars, rules), allowMissingColumns=True)
+    events = materialize(events)
+    trades = materialize(exits.take_trades(events.where(F.col("seq").isNotNull()), bars, rules))
+    move_pct = 100 * (F.max_by("close", "seq") / F.min_by("close", "seq") - 1)
+    market = bars.groupBy("symbol").agg(F.count("*").alias("bars"), move_pct.alias("move_pct"))
     write_reports(output_folder(spark, out_dir, "order_flow_study"), funnel=_funnel(events, trades), market_move=market)
 
-    segments = (
-        "array('all', IF(direction = 1, 'long', 'short'), IF(exit_seq < bars div 2, 'first_half', 'second_half'))"
-    )
-    results = project(
-        join_lookup(trades.where("exit_reason != 'open'"), market, ["symbol"]),
-        "symbol", "setup", "seq", "exit_reason", "net_bps",
-        r="net_bps / risk_bps",
-        segment=f"explode({segments})",
+    side = F.when(F.col("direction") == 1, "long").otherwise("short")
+    half = F.when(F.col("exit_seq") < F.floor(F.col("bars") / 2), "first_half").otherwise("second_half")
+    keys, reason, net = ["symbol", "setup", "segment"], F.col("exit_reason"), F.col("net_bps")
+    results = (
+        join_lookup(trades.where(reason != "open"), market, ["symbol"])
+        .withColumn("segment", F.explode(F.array(F.lit("all"), side, half)))
+        .select(*keys, "seq", reason, net, (net / F.col("risk_bps")).alias("r"))
     )
-    keys = ["symbol", "setup", "segment"]
-    return summarize(
-        accumulate(results, Series(keys, ["seq"], "seq"), curve=equity("r")),
-        keys,
-        trades="count(*)",
-        stops="count_if(exit_reason = 'stop')",
-        targets="count_if(exit_reason = 'target')",
-        timeouts="count_if(exit_reason = 'time')",
-        win_share=metrics.share("net_bps > 0"),
-        mean_net_bps="avg(net_bps)",
-        total_r="sum(r)",
-        max_drawdown_r="max(curve.max_drawdown)",
-        total_money=f"{money_per_r} * sum(r)",
+    return accumulate(results, Series(keys, ["seq"], "seq"), curve=equity("r")).groupBy(*keys).agg(
+        F.count("*").alias("trades"),
+        F.count_if(reason == "stop").alias("stops"),
+        F.count_if(reason == "target").alias("targets"),
+        F.count_if(reason == "time").alias("timeouts"),
+        F.avg((net > 0).cast("int")).alias("win_share"),
+        F.avg(net).alias("mean_net_bps"),
+        F.sum("r").alias("total_r"),
+        F.max("curve.max_drawdown").alias("max_drawdown_r"),
+        (money_per_r * F.sum("r")).alias("total_money"),
     )
 
 
@@ -299,13 +295,11 @@ def signal_free_benchmark(
 ) -> DataFrame:
     """What regularly spaced long and short trades earn before fees. A setup's edge is its lead over this."""
     trades = exits.spaced_trades(inputs.perp_bars(spark, data_dir), stop_bps, target_bps)
-    return summarize(
-        trades,
-        ["symbol", "direction"],
-        trades="count(exit_reason)",
-        stops="count_if(exit_reason = 'stop')",
-        targets="count_if(exit_reason = 'target')",
-        mean_gross_bps="avg(gross_bps)",
+    return trades.groupBy("symbol", "direction").agg(
+        F.count("exit_reason").alias("trades"),
+        F.count_if(F.col("exit_reason") == "stop").alias("stops"),
+        F.count_if(F.col("exit_reason") == "target").alias("targets"),
+        F.avg("gross_bps").alias("mean_gross_bps"),
     )
 
 

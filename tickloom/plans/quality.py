@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import quote_plus
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.functions.running import previous
-from tickloom.operators import audits, cleaning
+from tickloom.operators import cleaning
 from tickloom.operators.cleaning import ZeroRule
-from tickloom.operators.frames import fan_out, join_lookup, project
+from tickloom.operators.frames import join_lookup
 from tickloom.operators.resampling import resample
 from tickloom.operators.series import BY_MINUTE, accumulate
 from tickloom.plans import inputs
@@ -23,6 +23,7 @@ from tickloom.sources.tables import SIZE_BUCKETS, VENUE_MEASURES, read_table
 _SERIES = ["symbol", "venue"]
 _DEPTH = ("ask_depth_1pct", "bid_depth_1pct")
 _TAPE_SPEED = ("tps_avg", "tps_max", "tps_min", "tps_inst")
+_FILLED = "struct<feature: string, raw_value: double, filled_value: double>"
 _FEED_UPGRADE = "2025-09-01"
 
 COMBINED_ZERO_RULES = (
@@ -47,7 +48,33 @@ def resample_bars(spark: SparkSession, data_dir: str, minutes: Sequence[int] = (
 
 def daily_coverage(spark: SparkSession, data_dir: str, short_day_bars: int = 300) -> DataFrame:
     """Each symbol's short days, idle bars and price range, to spot incomplete or implausible downloads."""
-    return audits.daily_coverage(inputs.minute_bars(spark, data_dir), short_day_bars)
+    count = F.col("n")
+    return (
+        inputs.minute_bars(spark, data_dir)
+        .groupBy("symbol", F.expr(clock.local_date("ts")).alias("day"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("volume") == 0).alias("idle"),
+            F.min("close").alias("min_close"),
+            F.max("close").alias("max_close"),
+            F.sum(F.col("high") - F.col("low")).alias("spreads"),
+        )
+        .groupBy("symbol")
+        .agg(
+            F.sum(count).alias("bars"),
+            F.count("*").alias("days"),
+            F.avg(count).alias("mean_bars"),
+            F.min(count).alias("min_bars"),
+            F.min(F.struct(count, "day"))["day"].alias("min_date"),
+            F.max(count).alias("max_bars"),
+            F.min(F.struct(-count, "day"))["day"].alias("max_date"),
+            F.count_if(count < short_day_bars).alias("short_days"),
+            F.sum("idle").alias("zero_volume_bars"),
+            F.min("min_close").alias("min_close"),
+            F.max("max_close").alias("max_close"),
+            (F.sum("spreads") / F.sum(count)).alias("mean_spread"),
+        )
+    )
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +82,61 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Everything is exact except the quartiles, which are observed values within 0.1% of their rank.
     """
-    return audits.profile_columns(_venue_rows(spark, data_dir), _SERIES, VENUE_MEASURES).drop("non_finite_count")
+    rows, value = _venue_rows(spark, data_dir), F.col("value")
+    measures = [F.col(name).cast("double") for name in VENUE_MEASURES]
+    figures = (
+        rows.select(*_SERIES, F.posexplode(F.array(*measures)).alias("place", "value"))
+        .groupBy(*_SERIES, "place")
+        .agg(
+            F.count(value).alias("n"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.count_if(value == 0).alias("zero_count"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("sd"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+        .withColumn("sparse", F.col("null_count") > F.col("n"))
+    )
+    # Among the unpivoted figures, the sketches would force Spark to sort every value instead of hashing.
+    sketches = F.array(*(F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000) for measure in measures))
+    quartiles = (
+        rows.groupBy(*_SERIES)
+        .agg(sketches.alias("sketches"))
+        .select(*_SERIES, F.posexplode("sketches").alias("place", "quartiles"))
+    )
+    return figures.join(quartiles, [*_SERIES, "place"]).select(
+        *_SERIES,
+        F.lit(list(VENUE_MEASURES))[F.col("place")].alias("measure"),
+        "n", "null_count", "zero_count", "mean", "sd", "min_value", "max_value", "sparse",
+        *(F.col("quartiles")[place].alias(name) for place, name in enumerate(("p25", "p50", "p75"))),
+    )
 
 
-def zero_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order-flow measures whose early zeros are more likely a gap in collection than real values."""
-    return audits.zero_rates(_venue_rows(spark, data_dir), _SERIES, VENUE_MEASURES)
+def zero_rate_audit(
+    spark: SparkSession, data_dir: str, months: int = 5, early: float = 0.95, late: float = 0.5
+) -> DataFrame:
+    """Order-flow measures whose early zeros are more likely a gap in collection than real values.
+
+    A measure is ``suspect`` if it is nearly all zeros in the first UTC ``months`` and mostly filled in the last.
+    """
+    zero_shares = (F.avg(F.col(name).eqNullSafe(0).cast("int")).alias(name) for name in VENUE_MEASURES)
+    series = Window.partitionBy(*_SERIES)
+    return (
+        _venue_rows(spark, data_dir)
+        .groupBy(*_SERIES, F.expr(clock.utc_month("ts")).alias("month"))
+        .agg(*zero_shares)
+        .withColumn("is_early", F.row_number().over(series.orderBy("month")) <= months)
+        .withColumn("is_late", F.row_number().over(series.orderBy(F.desc("month"))) <= months)
+        .unpivot([*_SERIES, "is_early", "is_late"], list(VENUE_MEASURES), "measure", "rate")
+        .groupBy(*_SERIES, "measure")
+        .agg(
+            F.count("*").cast("int").alias("months"),
+            F.avg(F.when(F.col("is_early"), F.col("rate"))).alias("early_rate"),
+            F.avg(F.when(F.col("is_late"), F.col("rate"))).alias("late_rate"),
+        )
+        .withColumn("suspect", (F.round("early_rate", 9) > early) & (F.round("late_rate", 9) < late))
+    )
 
 
 def venue_series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +144,30 @@ def venue_series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per symbol and venue. A mismatch is a minute whose size buckets do not add up to its delta.
     """
-    return audits.audit_minutes(read_table(spark, data_dir, "venue_minutes"), _SERIES, VENUE_MEASURES, SIZE_BUCKETS)
+    minutes = (
+        read_table(spark, data_dir, "venue_minutes")
+        .groupBy(*_SERIES, "ts")
+        .agg(F.count("*").alias("copies"), *(F.max(name).alias(name) for name in VENUE_MEASURES))
+    )
+    missing = F.coalesce(F.floor((F.unix_seconds("ts") - F.unix_seconds("ts_before")) / 60) - 1, F.lit(0))
+    bucket_total = sum(F.coalesce(name, F.lit(0.0)) for name in SIZE_BUCKETS)
+    constants = (F.when(F.min(name) == F.max(name), name) for name in sorted(VENUE_MEASURES))
+    return (
+        accumulate(minutes, BY_MINUTE.per(*_SERIES), ts_before=previous("ts"))
+        .groupBy(*_SERIES)
+        .agg(
+            F.count("*").alias("minutes"),
+            F.sum(F.col("copies") - 1).alias("duplicate_rows"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count_if(missing > 0).alias("gaps"),
+            F.sum(missing).alias("missing_minutes"),
+            F.max(missing).alias("longest_gap_minutes"),
+            F.count_if(F.col("trade_count") == 0).alias("zero_trade_minutes"),
+            F.count_if(F.abs(F.col("delta") - bucket_total) > 1e-6).alias("bucket_mismatches"),
+            F.array_compact(F.array(*constants)).alias("constant_columns"),
+        )
+    )
 
 
 def repair_venue_minutes(
@@ -134,17 +233,15 @@ def fill_and_winsorize(spark: SparkSession, data_dir: str, low: float = 0.001, h
     Models cannot take missing values, and a few extreme ones would dominate their scaling.
     """
     features = {
-        "returns_1m": "close / close_before - 1",
-        "volume_change": "try_divide(volume, volume_before) - 1",
-        "vwap": "vwap",
+        "returns_1m": F.col("close") / F.col("close_before") - 1,
+        "volume_change": F.try_divide("volume", "volume_before") - 1,
+        "vwap": F.col("vwap"),
     }
     bars = inputs.minute_bars(spark, data_dir)
     lagged = accumulate(bars, BY_MINUTE, close_before=previous("close"), volume_before=previous("volume"))
-    raw = materialize(project(lagged, "symbol", "ts", **features))
-    filled = fan_out(
-        materialize(cleaning.fill_gaps(raw, list(features), backfill=True, suffix="_filled")),
-        ["symbol", "ts"],
-        ({"feature": f"'{name}'", "raw_value": name, "filled_value": f"{name}_filled"} for name in features),
-    )
+    raw = materialize(lagged.withColumns(features).select("symbol", "ts", *features))
+    per_feature = F.array(*(F.struct(F.lit(name), name, f"{name}_filled").cast(_FILLED) for name in features))
+    filled = materialize(cleaning.fill_gaps(raw, list(features), backfill=True, suffix="_filled"))
+    filled = filled.select("symbol", "ts", F.inline(per_feature))
     clipped = cleaning.winsorize(filled, ["symbol", "feature"], "filled_value", "clipped_value", low, high)
     return clipped.select(*filled.columns, "clipped_value")

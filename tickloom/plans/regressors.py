@@ -16,7 +16,6 @@ from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.scaling import Scaling
 from tickloom.models.trees import SIZING_SHARE, TreeSettings, fit_trees, lay_out, tree_inputs, with_tree_prediction
 from tickloom.operators import datasets, levels
-from tickloom.operators.frames import summarize
 from tickloom.plans import inputs
 from tickloom.runtime import concurrently, materialize, output_folder
 from tickloom.sources.logs import write_reports
@@ -26,11 +25,6 @@ KINDS = ("boosting", "forest", "ridge")
 _BAR = ["symbol", "ts"]
 _LEVELS = ("day_open", "prev_high", "prev_low", "prev_close")
 _PRICE_FEATURES = COMPACT + FeatureSet(Formulas(), [f"dist_{level}" for level in _LEVELS])
-_PRICE_ERRORS = {
-    "n": "count(*)",
-    "naive_rmse": metrics.regression_figures("close", "close_in_1")["rmse"],
-    **metrics.regression_figures("predicted", "close_in_1"),
-}
 _RIDGE_PENALTY = 1000.0
 
 
@@ -47,6 +41,15 @@ def _huber_weight(move: Column) -> Column:
     return 1 / F.greatest(F.abs(move) / HUBER_MOVE, F.lit(1))
 
 
+def _price_errors() -> list[Column]:
+    change = F.col("close_in_1") - F.col("close")
+    return [
+        F.count("*").alias("n"),
+        F.sqrt(F.avg(change * change)).alias("naive_rmse"),
+        *metrics.regression_figures(F.col("predicted"), F.col("close_in_1")),
+    ]
+
+
 def _predict_next_close(
     samples: DataFrame, training_samples: Column, scored: DataFrame, kind: str, trees: TreeSettings
 ) -> tuple[DataFrame, list[float]]:
@@ -103,7 +106,8 @@ def compare_regressors(
     cases = [(kind, fold) for kind in KINDS for fold in range(len(folds))]
     scored = reduce(DataFrame.unionByName, concurrently(spark, validated, cases))
     results = materialize(
-        summarize(scored, ["symbol", "model", "fold"], **_PRICE_ERRORS)
+        scored.groupBy("symbol", "model", "fold")
+        .agg(*_price_errors())
         .groupBy("symbol", "model")
         .agg(F.sum("n").alias("n"), *(F.avg(name).alias(name) for name in ("naive_rmse", "rmse", "mae", "r_squared")))
         .withColumn("best", F.row_number().over(Window.partitionBy("symbol").orderBy("rmse", "model")) == 1)
@@ -119,7 +123,7 @@ def compare_regressors(
         weights = [(kind, *pair) for kind, (_, values) in zip(kinds, refits) for pair in zip(features, values)]
         write_reports(
             output_folder(spark, out_dir, "compare_regressors"),
-            holdout=summarize(rescored, winners.columns, **_PRICE_ERRORS).join(winners, winners.columns),
+            holdout=rescored.groupBy(*winners.columns).agg(*_price_errors()).join(winners, winners.columns),
             feature_weights=spark.createDataFrame(weights, "model string, feature string, weight double"),
         )
     return results
@@ -158,12 +162,11 @@ def multi_horizon_regression(
         )
 
     results = materialize(reduce(DataFrame.unionByName, concurrently(spark, predicted, horizons)))
-    quality = summarize(
-        results,
-        ["horizon"],
-        n="count(*)",
-        **metrics.regression_figures("predicted_return_pct", "actual_return_pct"),
-        **metrics.skill_figures("predicted_return_pct", "actual_return_pct", "0", flat="down"),
+    guess, actual = F.col("predicted_return_pct"), F.col("actual_return_pct")
+    quality = results.groupBy("horizon").agg(
+        F.count("*").alias("n"),
+        *metrics.regression_figures(guess, actual),
+        *metrics.skill_figures(guess, actual, F.lit(0), flat="down"),
     )
     write_reports(output_folder(spark, out_dir, "multi_horizon_regression"), quality=quality.drop("mape"))
     return results

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import signals
-from tickloom.functions.numeric import literal
 from tickloom.functions.signals import Thresholds, TradingPolicy
 from tickloom.operators import broker
-from tickloom.operators.frames import derive, fan_out, project
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder, run_all
 from tickloom.sources.logs import insert_rows, read_current, update_rows
@@ -38,18 +37,22 @@ def trade_signals(
     spark: SparkSession, data_dir: str, profiles: Mapping[str, Thresholds] = signals.PROFILES
 ) -> DataFrame:
     """The trade that each forecast calls for under each threshold profile, to compare them side by side."""
-    classified = fan_out(
-        inputs.forecasts(spark, data_dir).where("last_price IS NOT NULL"),
-        ["*"],
-        ({"profile": literal(name), "trade_type": thresholds.trade_type()} for name, thresholds in profiles.items()),
+    classified = (
+        F.struct(F.lit(name).alias("profile"), thresholds.trade_type().alias("trade_type"))
+        for name, thresholds in profiles.items()
     )
-    return project(
-        classified.where("trade_type IS NOT NULL"),
-        "symbol", "made_at", "profile",
-        side=signals.SIDE,
-        trade_type="trade_type",
-        confidence=signals.for_hold("confidence_{}m"),
-        max_hold_minutes=signals.HOLD_MINUTES,
+    return (
+        inputs.forecasts(spark, data_dir)
+        .where(F.col("last_price").isNotNull())
+        .select("*", F.inline(F.array(*classified)))
+        .where(F.col("trade_type").isNotNull())
+        .select(
+            "symbol", "made_at", "profile",
+            signals.side().alias("side"),
+            "trade_type",
+            signals.for_hold("confidence_{}m").alias("confidence"),
+            signals.hold_minutes().alias("max_hold_minutes"),
+        )
     )
 
 
@@ -75,12 +78,10 @@ def bracket_orders(
         lambda: materialize(broker.brackets(_decisions(spark, data_dir, policy)).dropna(subset=["side"])),
         lambda: _stored_ledger(spark, data_dir, output_folder(spark, out_dir, "bracket_orders")),
     )
-    entries = derive(
-        orders,
-        trade_id="concat_ws('-', 'poll', snapshot_id, symbol)",
-        entry_ts="taken_at",
-        stop_price="bround(stop_price, 2)",
-        target_price="bround(target_price, 2)",
+    entries = (
+        orders.withColumnRenamed("taken_at", "entry_ts")
+        .withColumn("trade_id", F.concat_ws("-", F.lit("poll"), "snapshot_id", "symbol"))
+        .withColumns({level: F.bround(level, 2) for level in ("stop_price", "target_price")})
     )
     insert_rows(entries.to(read_table(spark, data_dir, "trade_log").schema), ledger, _TRADE_KEY)
     return orders.select(
@@ -94,13 +95,13 @@ def close_open_trades(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Exits are merged into ``trade_log``, where closed trades and all entry columns stay as they are.
     """
-    open_trades = inputs.trades(spark, data_dir).where("exit_ts IS NULL").drop(*_EXIT_COLUMNS)
+    open_trades = inputs.trades(spark, data_dir).where(F.col("exit_ts").isNull()).drop(*_EXIT_COLUMNS)
     exits, ledger = run_all(
         spark,
         lambda: materialize(broker.find_exits(open_trades, read_table(spark, data_dir, "broker_snapshots"))),
         lambda: _stored_ledger(spark, data_dir, output_folder(spark, out_dir, "close_open_trades")),
     )
-    still_open = read_current(spark, ledger, _TRADE_KEY).where("exit_ts IS NULL")
+    still_open = read_current(spark, ledger, _TRADE_KEY).where(F.col("exit_ts").isNull())
     update_rows(exits.join(still_open, _TRADE_KEY, "left_semi"), ledger, _TRADE_KEY)
     return open_trades.select(*_TRADE_KEY).join(exits, _TRADE_KEY, "left")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.operators.cleaning import POSITIVE_PRICES, PRICES
+from tickloom.operators.cleaning import PRICES, has_positive_prices
 from tickloom.sources.logs import log_exists, scan_log
 
 _DELIVERY = ["symbol", "ts", "row_id"]
@@ -33,7 +33,7 @@ def read_bars(
     spark: SparkSession, path: str, symbol: str | None = None, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """The latest valid delivery of each stored bar, optionally for one symbol and inclusive UTC dates."""
-    valid_id = F.when(F.expr(POSITIVE_PRICES), F.col("row_id"))
+    valid_id = F.when(has_positive_prices(), F.col("row_id"))
     return (
         scan_log(spark.read.schema(_SCHEMA).parquet(path), "ts", symbol, start, end)
         .fillna(0.0, ["volume"])

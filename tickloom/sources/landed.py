@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import clock, text
 from tickloom.functions.numeric import finite, literal
-from tickloom.operators.cleaning import HAS_TIME_AND_PRICES, PRICES, keep_latest
-from tickloom.operators.frames import derive, derive_once, project, spread, summarize
+from tickloom.operators.cleaning import PRICES, keep_latest
+from tickloom.operators.frames import derive_once, project, spread
 from tickloom.operators.series import Series, number_rows
 
 HISTORY_PAGE = (
@@ -82,39 +82,40 @@ def _json_pages(files: DataFrame, kind: str, schema: str) -> DataFrame:
 
 
 def _latest_bars(bars: DataFrame) -> DataFrame:
-    return keep_latest(bars.where(HAS_TIME_AND_PRICES), ["symbol", "ts"], "struct(file_id, place)").drop("place")
+    priced = bars.dropna(subset=["ts", *PRICES])
+    return keep_latest(priced, ["symbol", "ts"], F.struct("file_id", "place")).drop("place")
 
 
 def history_pages(files: DataFrame) -> DataFrame:
     """The history vendor's pages, parsed, with their ``status`` and whether they are ``usable``."""
-    return derive(
-        _json_pages(files, "epoch_json", HISTORY_PAGE),
-        status="coalesce(page.status, 'unreadable')",
-        usable="page.results IS NOT NULL AND coalesce(page.status IN ('OK', 'DELAYED'), false)",
+    return (
+        _json_pages(files, "epoch_json", HISTORY_PAGE)
+        .withColumn("status", F.coalesce("page.status", F.lit("unreadable")))
+        .withColumn("usable", F.col("page.results").isNotNull() & F.col("status").isin("OK", "DELAYED"))
     )
 
 
 def history_bars(pages: DataFrame) -> DataFrame:
     """One bar per symbol and time from :func:`history_pages`."""
     values = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v", "vwap": "vw"}
-    bars = project(
-        pages.where("usable").selectExpr("symbol", "file_id", "posexplode(page.results) AS (place, bar)"),
+    elements = pages.where(F.col("usable")).select("*", F.posexplode("page.results").alias("place", "bar"))
+    bars = elements.select(
         "symbol", "place",
-        ts="timestamp_micros(try_multiply(bar.t, 1000))",
-        **{name: finite(f"bar.{field}") for name, field in values.items()},
-        trade_count="try_cast(bar.n AS bigint)",
-        file_id="file_id",
+        F.timestamp_micros(F.try_multiply("bar.t", F.lit(1000))).alias("ts"),
+        *(F.expr(finite(f"bar.{field}")).alias(name) for name, field in values.items()),
+        F.col("bar.n").try_cast("long").alias("trade_count"),
+        "file_id",
     )
     return _latest_bars(bars)
 
 
 def live_pages(files: DataFrame) -> DataFrame:
     """The live vendor's pages, parsed, with any error ``code`` and ``message`` and whether they are ``usable``."""
-    return derive(
-        _json_pages(files, "text_json", LIVE_PAGE),
-        code="page.code",
-        message="page.message",
-        usable="page.values IS NOT NULL AND (page.code IS NULL OR try_cast(page.code AS double) <=> 200)",
+    is_fine = F.col("code").isNull() | F.col("code").try_cast("double").eqNullSafe(200)
+    return (
+        _json_pages(files, "text_json", LIVE_PAGE)
+        .withColumns({"code": F.col("page.code"), "message": F.col("page.message")})
+        .withColumn("usable", F.col("page.values").isNotNull() & is_fine)
     )
 
 
@@ -124,13 +125,14 @@ def live_bars(pages: DataFrame, instruments: DataFrame, zone: str = clock.NEW_YO
     The vendor gives no volume for coins. Such pages get a volume of 1, which makes volume-weighted
     prices plain means.
     """
-    aliases = summarize(project(instruments, "vendor_symbol AS symbol", own="symbol"), ["symbol"], own="min(own)")
-    elements = project(
-        pages.where("usable").join(aliases, "symbol", "left"),
-        "file_id", "page.values",
-        symbol="coalesce(own, symbol)",
-        has_volume="exists(page.values, bar -> bar.volume IS NOT NULL)",
-    ).selectExpr("symbol", "file_id", "has_volume", "posexplode(values) AS (place, bar)")
+    aliases = instruments.groupBy(F.col("vendor_symbol").alias("symbol")).agg(F.min(instruments.symbol).alias("own"))
+    elements = (
+        pages.where(F.col("usable"))
+        .join(aliases, "symbol", "left")
+        .withColumn("symbol", F.coalesce("own", "symbol"))
+        .withColumn("has_volume", F.exists("page.values", lambda bar: bar["volume"].isNotNull()))
+        .select("symbol", "file_id", "has_volume", F.posexplode("page.values").alias("place", "bar"))
+    )
     values = {
         "ts": clock.parse_local("bar.datetime", zone),
         **{price: text.number(f"bar.{price}") for price in PRICES},
@@ -143,27 +145,26 @@ def index_levels(files: DataFrame) -> DataFrame:
     """The volatility index per ``landed_at``: the quote's close, else its previous close."""
     level = f"coalesce({text.number('page.close')}, {text.number('page.previous_close')})"
     quotes = project(_json_pages(files, "index_quote", INDEX_QUOTE), "landed_at", "file_id", level=level)
-    return keep_latest(quotes.where("level IS NOT NULL"), ["landed_at"], "file_id").drop("file_id")
+    return keep_latest(quotes.where(F.col("level").isNotNull()), ["landed_at"], "file_id").drop("file_id")
 
 
 def plain_bars(files: DataFrame, columns: Sequence[str] = PLAIN_COLUMNS) -> DataFrame:
     """One bar per symbol and time from comma-separated files whose cells mean ``columns``, in order."""
     schema = ", ".join(f"{name} string" for name in columns)
-    lines = files.where("kind = 'plain_csv'").selectExpr(
-        "symbol", "file_id", f"posexplode({text.lines('body')}) AS (place, line)"
+    lines = files.where(F.col("kind") == "plain_csv").select(
+        "symbol", "file_id", F.posexplode(F.expr(text.lines("body"))).alias("place", "line")
     )
     values = {"ts": text.iso_instant("cells.ts")} | {name: text.number(f"cells.{name}") for name in (*PRICES, "volume")}
-    bars = derive_once(lines.where("place > 0"), {"cells": f"from_csv(line, {literal(schema)})"}, values)
+    bars = derive_once(lines.where(F.col("place") > 0), {"cells": f"from_csv(line, {literal(schema)})"}, values)
     return _latest_bars(bars.select("symbol", "place", *values, "file_id"))
 
 
 def export_files(files: DataFrame, required: Sequence[str] = tuple(EXPORT_COLUMNS.values())) -> DataFrame:
     """The chart exports with their ``header`` names and the required ones that are ``missing``."""
     names = f"split(ltrim({literal(text.BYTE_ORDER_MARK)}, {text.first_line('body')}), ';')"
-    headed = derive_once(
-        files.where("kind = 'export_csv'"), {"header": f"coalesce(transform({names}, name -> trim(name)), array())"}
-    )
-    return derive(headed, missing=f"array_except({literal(list(required))}, header)")
+    header = {"header": f"coalesce(transform({names}, name -> trim(name)), array())"}
+    headed = derive_once(files.where(F.col("kind") == "export_csv"), header)
+    return headed.withColumn("missing", F.array_except(F.lit(list(required)), "header"))
 
 
 def export_lines(exports: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -171,21 +172,17 @@ def export_lines(exports: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     ``line_no`` counts these lines from 1. The struct ``cell`` has one field per entry of ``columns``.
     """
-    places = ", ".join(f"int(array_position(header, {literal(title)})) - 1" for title in columns.values())
-    file = ["file_id", "symbol", "file_name"]
-    accepted = project(
-        exports.where("size(missing) = 0"),
-        *file,
-        width="size(header)",
-        places=f"array({places})",
-        body="body",
+    places = F.array(*(F.array_position("header", title).cast("int") - 1 for title in columns.values()))
+    data_lines = F.filter(F.expr(text.lines("body")), lambda line, number: (number > 0) & (line != ""))
+    cells = (F.trim(F.get("cells", F.col("places")[i])).alias(name) for i, name in enumerate(columns))
+    return (
+        exports.where(F.size("missing") == 0)
+        .select("file_id", "symbol", "file_name", "body", F.size("header").alias("width"), places.alias("places"))
+        .select("*", F.posexplode(data_lines).alias("line_no", "line_text"))
+        .withColumns({"line_no": F.col("line_no") + 1, "cells": F.split("line_text", ";")})
+        .withColumn("cell", F.struct(*cells))
+        .drop("body", "places")
     )
-    data_lines = f"filter({text.lines('body')}, (line, i) -> i > 0 AND line != '')"
-    lines = accepted.selectExpr(*file, "width", "places", f"posexplode({data_lines}) AS (line_no, line_text)")
-    cells = ", ".join(f"trim(get(cells, places[{i}])) AS {name}" for i, name in enumerate(columns))
-    return derive(
-        lines, {"cells": "split(line_text, ';')"}, line_no="line_no + 1", cell=f"struct({cells})"
-    ).drop("places")
 
 
 def export_values(exports: DataFrame, strict: bool = False) -> DataFrame:
@@ -199,11 +196,12 @@ def export_values(exports: DataFrame, strict: bool = False) -> DataFrame:
         **{name: text.number(f"cell.{name}") for name in EXPORT_NUMBERS},
         **{name: f"{text.number(text.percent_digits(f'cell.{name}'))} / 100" for name in EXPORT_PERCENTS},
     }
-    invalid = "raise_error(format_string('Unreadable line %d of %s', line_no, file_name))" if strict else "false"
-    typed = derive(
-        derive_once(export_lines(exports, EXPORT_COLUMNS), values),
-        valid=f"IF({HAS_TIME_AND_PRICES}, true, {invalid})",
-        unreadable_percents=" + ".join(f"int({name} IS NULL)" for name in EXPORT_PERCENTS),
+    is_valid = F.least(*(F.col(name).isNotNull() for name in ("ts", *PRICES)))
+    complaint = F.raise_error(F.format_string("Unreadable line %d of %s", "line_no", "file_name"))
+    typed = (
+        derive_once(export_lines(exports, EXPORT_COLUMNS), values)
+        .withColumn("valid", F.when(is_valid, True).otherwise(complaint) if strict else is_valid)
+        .withColumn("unreadable_percents", sum(F.col(name).isNull().cast("int") for name in EXPORT_PERCENTS))
     )
     kept = typed.select("symbol", "file_name", "file_id", "line_no", "valid", "unreadable_percents", *values)
     return kept.fillna(0.0, [*EXPORT_NUMBERS, *EXPORT_PERCENTS])
@@ -215,9 +213,8 @@ def export_bars(values: DataFrame) -> DataFrame:
     Several range bars can form within a second, so only lines that agree in every value are merged.
     """
     measures = [*EXPORT_NUMBERS, *EXPORT_PERCENTS]
-    merged = summarize(
-        values.where("valid"), ["symbol", "ts", *measures], origin="max(struct(file_name, file_id, line_no))"
-    )
+    origin = F.max(F.struct("file_name", "file_id", "line_no"))
+    merged = values.where(F.col("valid")).groupBy("symbol", "ts", *measures).agg(origin.alias("origin"))
     numbered = number_rows(merged, Series(["symbol"], ["ts", "origin"], "unix_seconds(ts) / 60"))
     return numbered.select("symbol", "seq", "ts", *measures, "origin.file_id")
 
@@ -227,15 +224,10 @@ def write_annotated(exports: DataFrame, lines: DataFrame, added: Sequence[str],
 
     ``lines`` comes from :func:`export_lines`. Short lines get empty cells so that the new ones line up.
     """
-    headers = project(
-        exports.where("size(missing) = 0"),
-        "file_id",
-        line_no="0",
-        value=f"concat({text.first_line('body')}, {literal(';' + ';'.join(added))})",
-    )
-    cells = ", ".join(f"coalesce(string({name}), '')" for name in added)
-    bodies = project(
-        lines, "file_id", "line_no", value=f"concat_ws(';', line_text || repeat(';', width - size(cells)), {cells})"
-    )
+    header = F.concat_ws(";", F.expr(text.first_line("body")), *map(F.lit, added))
+    headers = exports.where(F.size("missing") == 0).select("file_id", F.lit(0).alias("line_no"), header.alias("value"))
+    padded = F.concat("line_text", F.repeat(F.lit(";"), F.col("width") - F.size("cells")))
+    cells = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in added)
+    bodies = lines.select("file_id", "line_no", F.concat_ws(";", padded, *cells).alias("value"))
     in_order = spread(headers.unionByName(bodies), "file_id").sortWithinPartitions("file_id", "line_no")
     in_order.drop("line_no").write.partitionBy("file_id").text(path)

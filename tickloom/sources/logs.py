@@ -8,14 +8,14 @@ and running it again completes it. Each table is meant to have one writer at a t
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions import clock
 from tickloom.functions.numeric import literal
 from tickloom.operators.cleaning import keep_latest
-from tickloom.operators.frames import derive, project
+from tickloom.operators.frames import derive
 from tickloom.runtime import concurrently, materialize
 from tickloom.sources.files import is_complete, list_names
 
@@ -51,26 +51,22 @@ def not_yet_logged(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
 
 
-def append_by_month(rows: DataFrame, path: str, keys: Sequence[str], ts: str = "ts") -> None:
-    """Append new keys to a table divided by the UTC ``month`` of ``ts``, for :func:`scan_log`."""
-    append_new(derive(rows, month=clock.utc_month(ts)), path, keys, ["month"])
-
-
 def scan_log(
     rows: DataFrame, ts: str, symbol: str | None = None, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """Rows of one symbol and of inclusive UTC dates, each optional, as filters that reach the files."""
-    tests = [f"symbol = {literal(symbol)}"] if symbol else []
     by_month = "month" in rows.columns
+    if symbol:
+        rows = rows.where(F.col("symbol") == symbol)
     if start:
-        first = f"date({literal(start)})"
-        tests.append(f"{ts} >= {clock.at_local_time(first, zone='UTC')}")
-        tests += [f"month >= trunc({first}, 'month')"] if by_month else []
+        first = datetime.fromisoformat(start).replace(tzinfo=timezone.utc)
+        rows = rows.where(F.col(ts) >= first)
+        rows = rows.where(F.col("month") >= first.date().replace(day=1)) if by_month else rows
     if end:
-        last = f"date({literal(end)})"
-        tests.append(f"{ts} < {clock.at_local_time(last, 24 * 60, 'UTC')}")
-        tests += [f"month <= {last}"] if by_month else []
-    return rows.where(" AND ".join(tests)) if tests else rows
+        last = datetime.fromisoformat(end).replace(tzinfo=timezone.utc)
+        rows = rows.where(F.col(ts) < last + timedelta(days=1))
+        rows = rows.where(F.col("month") <= last.date()) if by_month else rows
+    return rows
 
 
 def revisions(spark: SparkSession, path: str) -> list[int]:
@@ -93,8 +89,8 @@ def insert_numbered(rows: DataFrame, path: str) -> None:
     """Add rows to a keyed table under ``row_id`` values that are higher than all it holds."""
     spark, highest = rows.sparkSession, 0
     if log_exists(spark, path):
-        highest = spark.read.schema("row_id bigint").parquet(path).selectExpr("coalesce(max(row_id), 0)").first()[0]
-    append_log(derive(rows, row_id=f"{highest + 1} + monotonically_increasing_id()"), f"{path}/revision=0")
+        highest = spark.read.schema("row_id bigint").parquet(path).agg(F.max("row_id")).first()[0] or 0
+    append_log(rows.withColumn("row_id", highest + 1 + F.monotonically_increasing_id()), f"{path}/revision=0")
 
 
 def update_rows(updates: DataFrame, path: str, keys: Sequence[str], on: Sequence[str] | None = None) -> DataFrame:
@@ -106,10 +102,14 @@ def update_rows(updates: DataFrame, path: str, keys: Sequence[str], on: Sequence
     spark = updates.sparkSession
     on = list(on or keys)
     columns = [name for name in updates.columns if name not in on]
-    values = f"struct({', '.join(columns)})"
-    matched = read_current(spark, path, keys).join(project(updates, *on, _new=values), on)
-    changed = derive(matched, old=values).where("NOT (old <=> _new)")
-    changed = materialize(derive(changed, {name: f"_new.{name}" for name in columns}).drop("_new"))
+    changed = materialize(
+        read_current(spark, path, keys)
+        .join(updates.select(*on, F.struct(*columns).alias("_new")), on)
+        .withColumn("old", F.struct(*columns))
+        .where(~F.col("old").eqNullSafe(F.col("_new")))
+        .withColumns({name: F.col("_new")[name] for name in columns})
+        .drop("_new")
+    )
     append_log(changed.drop("old"), f"{path}/revision={revisions(spark, path)[-1] + 1}")
     return changed
 

@@ -13,7 +13,7 @@ from tickloom.functions.signals import TradingPolicy
 from tickloom.operators import broker
 from tickloom.operators.cleaning import keep_latest
 from tickloom.operators.forecasts import match_actuals
-from tickloom.operators.frames import derive, join_lookup, project, summarize
+from tickloom.operators.frames import join_lookup
 from tickloom.runtime import materialize, run_all
 from tickloom.sources.tables import LOG_HORIZONS
 from tickloom.streaming.bars import CLOSE_VALUES
@@ -47,7 +47,8 @@ class ActualsView:
     def _reopened(self, closes: DataFrame, batch: int) -> DataFrame:
         """The stored forecasts that reach past the last bar before these arriving ones."""
         starts = earliest_per_symbol(closes)
-        last_settled = project(self.closes.since(starts, batch, 1).where("ts < since"), "symbol", settled_ts="ts")
+        last_bars = self.closes.since(starts, batch, 1).where(F.col("ts") < F.col("since"))
+        last_settled = last_bars.select("symbol", F.col("ts").alias("settled_ts"))
         starts = materialize(starts.join(last_settled, "symbol", "left"))
         is_open = F.col("settled_ts").isNull() | (F.expr(_DUE_AT) > F.col("settled_ts"))
         # Unless a symbol gets its first bars, the files' statistics rule out all but the latest forecasts.
@@ -59,25 +60,25 @@ class ActualsView:
 
     def _prices_for(self, forecasts: DataFrame, closes: DataFrame, batch: int) -> DataFrame:
         """The arriving closes, and the stored ones from just before each symbol's earliest forecast on."""
-        starts = earliest_per_symbol(forecasts.where("base_ts IS NOT NULL"), "base_ts")
+        starts = earliest_per_symbol(forecasts.where(F.col("base_ts").isNotNull()), "base_ts")
         stored = self.closes.since(starts, batch, 1).drop("since")
         return materialize(keep_latest(closes.unionByName(stored), self.closes.keys, "row_id"))
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         """Score the forecasts that a micro-batch brings, makes due or changes."""
         spark, key = rows.sparkSession, self.forecasts.keys
-        logged = derive(rows.where("NOT is_bar"), base_ts=clock.parse_local("last_price_time"))
+        logged = rows.where(~F.col("is_bar")).withColumn("base_ts", F.expr(clock.parse_local("last_price_time")))
         made, closes = run_all(
             spark,
             lambda: self.forecasts.superseding(logged, batch),
-            lambda: self.closes.superseding(rows.where("is_bar"), batch),
+            lambda: self.closes.superseding(rows.where(F.col("is_bar")), batch),
         )
         affected, prices = made, closes
         if batch > 0:
             affected = materialize(made.unionByName(self._reopened(closes, batch).join(made, key, "left_anti")))
             prices = self._prices_for(affected, closes, batch)
-        newest = summarize(prices, ["symbol"], newest_ts="max(ts)")
-        due = join_lookup(affected, newest, ["symbol"]).where(f"newest_ts >= {_DUE_AT}")
+        newest = prices.groupBy("symbol").agg(F.max("ts").alias("newest_ts"))
+        due = join_lookup(affected, newest, ["symbol"]).where(F.col("newest_ts") >= F.expr(_DUE_AT))
         scored = materialize(match_actuals(due, prices, LOG_HORIZONS))
 
         def publish(table: StreamTable) -> None:

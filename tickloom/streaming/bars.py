@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import clock, indicators
 from tickloom.operators.cleaning import valid_venue_bars
-from tickloom.operators.frames import derive, fan_out, summarize
-from tickloom.operators.resampling import CANDLE
+from tickloom.operators.resampling import candle
 from tickloom.runtime import materialize, run_all
 from tickloom.streaming.tables import StreamTable
 
@@ -29,8 +28,11 @@ class BarView:
         """Rebuild the bars that a micro-batch touches."""
         arrivals = materialize(valid_venue_bars(rows).select(*self.history.columns))
         minutes = arrivals.unionByName(self.history.around(arrivals, batch, self.minutes))
-        bucketed = derive(minutes.dropDuplicates(self.history.keys), bucket_start=clock.floor_time("ts", self.minutes))
-        bars = summarize(bucketed, self.results.keys, **CANDLE, delta="sum(delta)", minutes="int(count(*))")
+        bars = (
+            minutes.dropDuplicates(self.history.keys)
+            .groupBy("symbol", F.expr(clock.floor_time("ts", self.minutes)).alias("bucket_start"))
+            .agg(*candle(), F.sum("delta").alias("delta"), F.count("*").cast("int").alias("minutes"))
+        )
         run_all(rows.sparkSession, lambda: self.history.write(arrivals, batch), lambda: self.results.write(bars, batch))
 
 
@@ -45,23 +47,24 @@ class VolatilityView:
     @staticmethod
     def _by_return(closes: DataFrame) -> DataFrame:
         """Each close under the ``ts`` of both returns that it is part of."""
-        roles = [{"ts": "ts", "is_end": "true"}, {"ts": clock.plus_minutes("ts", 1), "is_end": "false"}]
-        return fan_out(closes, ["symbol", "close", "row_id"], roles)
+        roles = F.create_map(F.lit(True), "ts", F.lit(False), F.expr(clock.plus_minutes("ts", 1)))
+        return closes.select("symbol", "close", "row_id", F.explode(roles).alias("is_end", "ts"))
 
     def _by_window(self, returns: DataFrame) -> DataFrame:
         window = F.window("ts", f"{self.window_minutes} minutes", f"{self.slide_minutes} minutes")
         return returns.withColumn("window_start", window.start)
 
     def _windows(self, closes: DataFrame) -> DataFrame:
-        end, start = (f"max_by(close, IF({role}, row_id, NULL))" for role in ("is_end", "NOT is_end"))
-        returns = summarize(self._by_return(closes), self.history.keys, change=f"{end} / {start} - 1").dropna()
-        windows = summarize(
-            self._by_window(returns),
-            self.results.keys,
-            n="int(count(*))",
-            realized_vol=f"stddev_pop(change) * sqrt({indicators.BARS_PER_DAY})",
+        end, start = (F.max_by("close", F.when(F.col("is_end") == role, F.col("row_id"))) for role in (True, False))
+        returns = self._by_return(closes).groupBy(*self.history.keys).agg((end / start - 1).alias("change")).dropna()
+        realized = F.stddev_pop("change") * indicators.BARS_PER_DAY**0.5
+        return (
+            self._by_window(returns)
+            .groupBy(*self.results.keys)
+            .agg(F.count("*").cast("int").alias("n"), realized.alias("realized_vol"))
+            .where(F.col("n") >= 2)
+            .withColumn("vol_regime", F.expr(indicators.volatility_regime("realized_vol")))
         )
-        return derive(windows.where("n >= 2"), vol_regime=indicators.volatility_regime("realized_vol"))
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         """Rebuild the windows whose returns a micro-batch adds to or corrects."""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions import indicators
 from tickloom.functions.running import running_step_sum, running_sum, smoothed, span_alpha
 from tickloom.functions.windows import Formulas
 from tickloom.operators.cleaning import valid_venue_bars
-from tickloom.operators.frames import derive, join_lookup, project, summarize
+from tickloom.operators.frames import join_lookup
 from tickloom.operators.series import with_formulas
 from tickloom.runtime import materialize
 from tickloom.streaming.tables import StreamTable, earliest_per_symbol, with_since
@@ -46,18 +47,18 @@ class IndicatorView:
     def _stored_bars(self, starts: DataFrame, batch: int) -> DataFrame:
         """The stored bars from one window before each symbol's ``since``; the first carries its state."""
         stored = materialize(self.results.since(starts, batch, _WINDOW_BARS + 1))
-        first = summarize(stored.where("ts < since"), ["symbol"], first_ts="min(ts)")
-        state = {f"start_{name}": f"IF(ts = first_ts, {name}, NULL)" for name in _STATE}
-        return project(join_lookup(stored, first, ["symbol"]), *_BAR, **state)
+        first = stored.where(F.col("ts") < F.col("since")).groupBy("symbol").agg(F.min("ts").alias("first_ts"))
+        state = (F.when(F.col("ts") == F.col("first_ts"), F.col(name)).alias(f"start_{name}") for name in _STATE)
+        return join_lookup(stored, first, ["symbol"]).select(*_BAR, *state)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         """Compute a micro-batch's new bars, and again the stored ones that come after them."""
         arrivals = self.results.unseen(valid_venue_bars(rows).select(*_BAR), batch)
-        bars = derive(arrivals, {f"start_{name}": "double(NULL)" for name in _STATE})
+        bars = arrivals.withColumns({f"start_{name}": F.lit(None).cast("double") for name in _STATE})
         if batch == 0:
             updated = with_formulas(bars, _FORMULAS)
         else:
             starts = earliest_per_symbol(arrivals)
             continued = with_formulas(bars.unionByName(self._stored_bars(starts, batch)), _FORMULAS)
-            updated = with_since(continued, starts).where("ts >= since")
+            updated = with_since(continued, starts).where(F.col("ts") >= F.col("since"))
         self.results.write(updated, batch)

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.functions.indicators import TYPICAL_PRICE
 from tickloom.operators.cleaning import valid_range_bars
-from tickloom.operators.frames import derive, summarize
 from tickloom.runtime import run_all
 from tickloom.streaming.tables import StreamTable, earliest_per_symbol
 
 _SESSION_VALUES = (
     "session_end timestamp, bars bigint, high double, low double, volume double, delta double, turnover double"
 )
-_TOTALS = {
-    "session_start": "min(session_start)",
-    "session_end": "max(session_end)",
-    "high": "max(high)",
-    "low": "min(low)",
-    **{name: f"sum({name})" for name in ("bars", "volume", "delta", "turnover")},
-}
+
+
+def _totals() -> list[Column]:
+    return [
+        *(F.min(name).alias(name) for name in ("session_start", "low")),
+        *(F.max(name).alias(name) for name in ("session_end", "high")),
+        *(F.sum(name).alias(name) for name in ("bars", "volume", "delta", "turnover")),
+    ]
 
 
 class SessionView:
@@ -33,26 +33,23 @@ class SessionView:
 
     def _pieces(self, bars: DataFrame) -> DataFrame:
         """Totals per slot as long as the gap. No pause fits inside one, and a day has only a few."""
-        slotted = derive(
-            bars,
-            slot=clock.floor_time("ts", self.gap_minutes),
-            session_start="ts",
-            session_end="ts",
-            bars="1L",
-            turnover=f"{TYPICAL_PRICE} * volume",
-        )
-        return summarize(slotted, ["symbol", "slot"], **_TOTALS).drop("slot")
+        turnover = (F.col("high") + F.col("low") + F.col("close")) / 3 * F.col("volume")
+        one_bar = {"session_start": F.col("ts"), "session_end": F.col("ts"), "bars": F.lit(1), "turnover": turnover}
+        slot = F.expr(clock.floor_time("ts", self.gap_minutes))
+        return bars.withColumns(one_bar).groupBy("symbol", slot.alias("slot")).agg(*_totals()).drop("slot")
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """Sessions from pieces of them, which may overlap in time."""
-        order = "PARTITION BY symbol ORDER BY session_start"
-        end_so_far = f"max(session_end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        numbered = derive(
-            pieces,
-            {"opens": f"IF(session_start <= {clock.plus_minutes(end_so_far, self.gap_minutes)}, 0, 1)"},
-            session=f"sum(opens) OVER ({order})",
+        in_time = Window.partitionBy("symbol").orderBy("session_start")
+        end_so_far = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        continues = F.unix_micros("session_start") - F.unix_micros(end_so_far) <= self.gap_minutes * 60_000_000
+        return (
+            pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
+            .withColumn("session", F.sum("opens").over(in_time))
+            .groupBy("symbol", "session")
+            .agg(*_totals())
+            .drop("session")
         )
-        return summarize(numbered, ["symbol", "session"], **_TOTALS).drop("session")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         """Add a micro-batch's new bars to the sessions that they start, extend or join."""
@@ -62,7 +59,8 @@ class SessionView:
         pieces, reachable = self._pieces(arrivals), None
         if batch > 0:
             stored = self.results.since(earliest_per_symbol(arrivals), batch, earlier_rows=1)
-            reachable = stored.where(f"{clock.plus_minutes('session_end', self.gap_minutes)} >= since").drop("since")
+            reachable = stored.where(F.expr(clock.plus_minutes("session_end", self.gap_minutes)) >= F.col("since"))
+            reachable = reachable.drop("since")
             pieces = pieces.unionByName(reachable)
         sessions = self._merged(pieces)
         run_all(spark, lambda: self.seen.write(arrivals, batch), lambda: self.results.write(sessions, batch, reachable))

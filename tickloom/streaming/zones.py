@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.flow import delta_bubble, heavy_volume
 from tickloom.operators import reversals
 from tickloom.operators.cleaning import valid_venue_bars
-from tickloom.operators.frames import derive, fan_out, join_lookup, project, summarize
+from tickloom.operators.frames import fan_out, join_lookup
 from tickloom.operators.series import with_formulas, with_paths
 from tickloom.operators.zones import ZoneRules, follow_zones
 from tickloom.runtime import materialize, run_all
@@ -47,7 +47,7 @@ class ZoneView:
 
     def _events(self, bars: DataFrame) -> DataFrame:
         zones = follow_zones(materialize(bars), "heavy", rules=self.rules)
-        return fan_out(zones, ["symbol", "zone_ts", "zone_low", "zone_high"], _EVENTS).where("event_ts IS NOT NULL")
+        return fan_out(zones, ["symbol", "zone_ts", "zone_low", "zone_high"], _EVENTS).dropna(subset=["event_ts"])
 
     def _replay(self, arrivals: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
         """Each symbol's events from its earliest arrival on: as they are now, and as they were stored."""
@@ -57,15 +57,20 @@ class ZoneView:
         # A zone that formed before these bars has ended by now.
         young = self.results.from_time(time_range(bars, "ts")[0])
         stored = materialize(with_since(self.results.read(arrivals.sparkSession, batch, young), starts))
-        earlier_zones = summarize(
-            stored.where("event_ts < since"), ["symbol", "zone_ts"], alive="every(event IN ('formed', 'proven'))"
+        is_replayed = F.col("event_ts") >= F.col("since")
+        alive = (
+            stored.where(~is_replayed)
+            .groupBy("symbol", "zone_ts")
+            .agg(F.every(F.col("event").isin("formed", "proven")).alias("is_alive"))
+            .where(F.col("is_alive"))
         )
-        starts_with_zone = starts.join(project(earlier_zones.where("alive"), "symbol", "zone_ts"), "symbol", "left")
+        starts_with_zone = starts.join(alive.drop("is_alive"), "symbol", "left")
 
         bars = with_since(with_formulas(bars, _TRIGGER), starts_with_zone)
-        bars = derive(bars, heavy="IF(ts < since, ts <=> zone_ts, heavy)")
+        was_alive = F.col("ts").eqNullSafe(F.col("zone_ts"))
+        bars = bars.withColumn("heavy", F.when(F.col("ts") < F.col("since"), was_alive).otherwise(F.col("heavy")))
         replayed = with_since(self._events(bars), starts)
-        return replayed.where("event_ts >= since"), stored.where("event_ts >= since")
+        return replayed.where(is_replayed), stored.where(is_replayed)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         """Bring the events up to date with a micro-batch's new bars."""
