@@ -8,7 +8,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MINUTE, column, new_york, rows_of, utc
+from tests import market
+from tests.support import MINUTE, column, new_york, rows_of, utc, write_tables
 from tickloom.functions import clock, indicators, metrics
 from tickloom.functions.signals import Thresholds
 from tickloom.operators import cleaning, clusters, datasets, evaluation, exits, forecasts, labels, levels
@@ -18,6 +19,7 @@ from tickloom.operators.exits import TradeRules
 from tickloom.operators.frames import derive
 from tickloom.operators.resampling import resample
 from tickloom.operators.series import with_formulas
+from tickloom.plans import classifier_reports
 
 OPEN = new_york("2025-01-06 09:30")
 
@@ -112,9 +114,8 @@ def test_hours_aligned_to_the_open(spark):
 
 
 def test_value_area_takes_the_upper_neighbour_on_a_tie_and_stops_at_holes(spark):
-    areas = evaluate(
-        spark, *(profiles.grow_value_area(f"array({volumes})", 0.7) for volumes in ("1D, 2, 5, 2, 0", "4D, 0, 5, 0, 5"))
-    )
+    volumes = (F.lit(values).cast("array<double>") for values in ([1, 2, 5, 2, 0], [4, 0, 5, 0, 5]))
+    areas = spark.range(1).select(*(profiles.grow_value_area(values, 0.7) for values in volumes)).first()
     assert [(area.poc, area.va_low, area.va_high) for area in areas] == [(2, 2, 3), (2, 2, 2)]
 
 
@@ -234,3 +235,23 @@ def test_rotating_scores_exposes_a_real_link(spark):
     cases = derive(bars_of(spark, *outcomes), won="int(close)")
     (row,) = rows_of(evaluation.circular_shift_test(cases, ["symbol"], "seq", "close", "won", shifts=99))
     assert (row.gain, row.shifts, row.p_value, row.mean_shifted_gain) == (1, 7, 1 / 8, pytest.approx(-1 / 7))
+
+
+def test_classifier_reports(spark, tmp_path):
+    """Of five scored bars, two rise and two fall over ten bars, and one ends where it began."""
+    closes, scores = [10.0] * 10 + [11.0, 9.0, 12.0, 8.0, 10.0], [0.9, 0.6, 0.6, 0.2, 0.7]
+    bars = [
+        dict.fromkeys(market.PRICES, close) | {"symbol": "FUT", "bar_no": number, "ts": OPEN + number * MINUTE}
+        for number, close in enumerate(closes)
+    ]
+    model = {"symbol": "FUT", "experiment": "price", "trial": 0, "fold": 0, "stage": "test"}
+    scored = [model | {"bar_no": number, "p_up": score} for number, score in enumerate(scores)]
+    tables = write_tables(tmp_path, range_bars=bars, classifier_scores=scored, instruments=market.INSTRUMENTS)
+
+    (card,) = rows_of(classifier_reports.classifier_scorecard(spark, tables))
+    assert (card.n, card.auc, card.accuracy, card.edge, card.brier) == (4, 0.875, 0.75, 0.25, pytest.approx(0.1425))
+    bins = rows_of(classifier_reports.score_calibration(spark, tables), "bin")
+    assert [(row.bin, row.n, row.hit_rate) for row in bins] == [(2, 1, 0), (6, 2, 0.5), (9, 1, 1)]
+    assert bins[0].ece == pytest.approx(0.125)
+    values = rows_of(classifier_reports.expected_value(spark, tables), "threshold_pct")
+    assert [(row.trades, row.total_net_ticks) for row in values] == [(5, 6), (5, 6), (3, 6)]

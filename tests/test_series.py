@@ -17,7 +17,7 @@ from tickloom import runtime
 from tickloom.functions import running as whole
 from tickloom.functions.windows import Formulas, Rolling, Touch
 from tickloom.operators import asof, rolling, untapped
-from tickloom.operators.frames import join_lookup, summarize
+from tickloom.operators.frames import join_lookup
 from tickloom.operators.overlap import select_non_overlapping
 from tickloom.operators.quantiles import exact_quantiles
 from tickloom.operators.series import BY_BAR_NO, accumulate, with_formulas
@@ -176,7 +176,7 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark):
     session.conf.set(runtime.BROADCAST_ROWS, "10")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(0, 6400, numPartitions=64).selectExpr("IF(id % 4 = 0, id, -1) AS key")
-    joined = join_lookup(rows, summarize(rows, ["key"], n="count(*)"), ["key"])
+    joined = join_lookup(rows, rows.groupBy("key").count().toDF("key", "n"), ["key"])
     assert column(joined.groupBy("n").count(), "count") == [1600, 4800]
     assert joined.where("key = -1 OR n < 0").selectExpr("spark_partition_id()").distinct().count() > 1
 

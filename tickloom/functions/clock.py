@@ -34,11 +34,6 @@ def utc_month(ts: str) -> str:
     return f"trunc({utc_date(ts)}, 'month')"
 
 
-def week_of(date: str) -> str:
-    """The Monday of a date's week."""
-    return f"trunc({date}, 'week')"
-
-
 def minute_of_day(ts: str, zone: str = NEW_YORK) -> str:
     """Whole minutes on the local clock since midnight."""
     return f"int(pmod({_local_seconds(ts, zone)}, 86400) div 60)"

@@ -39,11 +39,6 @@ def finite(value: str) -> str:
     return f"IF(abs({value}) < double('inf'), {value}, NULL)"
 
 
-def clip(value: str, low: object, high: object) -> str:
-    """``value`` limited to a range. Null stays null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
-
-
 def total(columns: Iterable[str]) -> str:
     """The sum of several columns, null counting as 0."""
     return "(" + " + ".join(f"coalesce({column}, 0D)" for column in columns) + ")"
@@ -64,11 +59,6 @@ def beyond(price: str, direction: str, bps: float) -> str:
     return f"({price} * IF({direction} > 0, {factor(bps)}, {factor(-bps)}))"
 
 
-def side_of(price: str, low: str, high: str) -> str:
-    """1 above a range, -1 below it, 0 inside, null without a range."""
-    return f"CASE WHEN {price} > {high} THEN 1 WHEN {price} < {low} THEN -1 WHEN {high} IS NOT NULL THEN 0 END"
-
-
 def uniform(*keys: object) -> str:
     """A number in (0, 1) that looks random but depends only on ``keys``, so retried tasks agree."""
     return f"((shiftrightunsigned(xxhash64({', '.join(map(str, keys))}), 12) + 0.5D) / {2**52}D)"

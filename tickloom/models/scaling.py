@@ -58,9 +58,8 @@ class Scaling:
 
     def pruned(self, training: DataFrame, threshold: float = 0.95) -> Scaling:
         """Without the features that correlate with an earlier one beyond the threshold."""
-        pairs = pair_correlations(
-            self.apply(training).withColumn("pooled", F.lit(True)), ["pooled"], "x", len(self.features), centered=True
-        )
+        pooled = self.apply(training).withColumn("pooled", F.lit(True))
+        pairs = pair_correlations(pooled, ["pooled"], F.col("x"), len(self.features), centered=True)
         redundant = set(pairs.where(F.abs("r") > threshold).agg(F.collect_set("j")).first()[0])
         kept = [place for place in range(len(self.features)) if place not in redundant]
         return Scaling(*([values[place] for place in kept] for values in (self.features, self.centers, self.scales)))

@@ -10,14 +10,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.functions.numeric import literal, side_of, ticks
+from tickloom.functions.numeric import literal, ticks
 from tickloom.functions.paths import at, earliest, first_reach, toward
 from tickloom.operators.cleaning import PRICES, filter_session
-from tickloom.operators.frames import derive, derive_once, expand_grid, fan_out, project, record, spread, summarize
+from tickloom.operators.frames import derive, derive_once, expand_grid, fan_out, project, record, spread
 
 _OPEN = clock.minutes(clock.MARKET_OPEN)
 _DAY = ["symbol", "trade_date"]
@@ -67,12 +67,10 @@ class BreakoutRules:
 def complete_days(bars: DataFrame, rules: BreakoutRules = BreakoutRules()) -> DataFrame:
     """One row per day with enough regular-hours bars and a punctual start, holding its ``bars`` in order."""
     session = filter_session(bars).select(*_DAY, "minute", "open", "high", "low", "close", "volume")
-    days = summarize(
-        spread(session, *_DAY),
-        _DAY,
-        bars="sort_array(collect_list(struct(minute, open, high, low, close, volume)))",
-        day_high="max(high)",
-        day_low="min(low)",
+    days = spread(session, *_DAY).groupBy(*_DAY).agg(
+        F.sort_array(F.collect_list(F.struct("minute", *PRICES, "volume"))).alias("bars"),
+        F.max("high").alias("day_high"),
+        F.min("low").alias("day_low"),
     )
     is_punctual = F.col("bars")[0]["minute"] <= clock.minutes(rules.latest_first_bar)
     return days.where((F.size("bars") >= rules.min_day_bars) & is_punctual)
@@ -81,27 +79,30 @@ def complete_days(bars: DataFrame, rules: BreakoutRules = BreakoutRules()) -> Da
 def _calendar(days: DataFrame, or_minutes: Sequence[int], rules: BreakoutRules) -> DataFrame:
     """Each day's opening ``ranges``, its number and ``period``, and the extremes of the day before."""
 
-    def opening_range(minutes: int) -> str:
-        opening = f"filter(slice(bars, 1, {minutes}), b -> b.minute < {_OPEN + minutes})"
-        return record(
-            or_minutes=minutes,
-            or_high=f"array_max({opening}.high)",
-            or_low=f"array_min({opening}.low)",
-            covered=f"size({opening}) >= {rules.min_range_coverage} * {minutes}",
+    def opening_range(minutes: int) -> Column:
+        opening = F.filter(F.slice("bars", 1, minutes), lambda bar: bar["minute"] < _OPEN + minutes)
+        return F.struct(
+            F.lit(minutes).alias("or_minutes"),
+            F.array_max(opening["high"]).alias("or_high"),
+            F.array_min(opening["low"]).alias("or_low"),
+            (F.size(opening) >= round(rules.min_range_coverage * minutes, 9)).alias("covered"),
         )
 
-    def within_last(months: int) -> str:
-        return f"trade_date >= add_months(max(trade_date) OVER (PARTITION BY symbol), {-months})"
+    def within_last(months: int) -> Column:
+        return F.col("trade_date") >= F.add_months(F.max("trade_date").over(Window.partitionBy("symbol")), -months)
 
-    by_date = "OVER (PARTITION BY symbol ORDER BY trade_date)"
-    return project(
-        project(days, *_DAY, "day_high", "day_low", ranges=f"array({', '.join(map(opening_range, or_minutes))})"),
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    period = (
+        F.when(within_last(rules.test_months), "test")
+        .when(within_last(rules.test_months + rules.validation_months), "validation")
+        .otherwise("optimization")
+    )
+    return days.select(*_DAY, "day_high", "day_low", F.array(*map(opening_range, or_minutes)).alias("ranges")).select(
         *_DAY, "ranges",
-        day_no=f"row_number() {by_date}",
-        prev_high=f"lag(day_high) {by_date}",
-        prev_low=f"lag(day_low) {by_date}",
-        period=f"CASE WHEN {within_last(rules.test_months)} THEN 'test'"
-        f" WHEN {within_last(rules.test_months + rules.validation_months)} THEN 'validation' ELSE 'optimization' END",
+        F.row_number().over(by_date).alias("day_no"),
+        F.lag("day_high").over(by_date).alias("prev_high"),
+        F.lag("day_low").over(by_date).alias("prev_low"),
+        period.alias("period"),
     )
 
 
@@ -115,28 +116,24 @@ def breakout_candles(days: DataFrame, or_minutes: Sequence[int], rules: Breakout
     def ends_within(hours: tuple[str, str]) -> Column:
         return F.col("end_minute").between(*map(clock.minutes, hours))
 
-    minutes = derive(
-        days.select(*_DAY, F.posexplode("bars").alias("place", "bar")),
-        end_minute=f"bar.minute - bar.minute % {_CANDLE_MINUTES} + {_CANDLE_MINUTES}",
-    )
-    candles = summarize(
-        minutes,
-        [*_DAY, "end_minute"],
-        close="max_by(bar.close, place)",
-        volume="sum(bar.volume)",
-        next_bar="max(place) + 2",
-    )
-    same_slot = "PARTITION BY end_minute, symbol ORDER BY day_no"
-    recent = f"OVER ({same_slot} RANGE BETWEEN {rules.volume_days} PRECEDING AND 1 PRECEDING)"
-    in_hours = candles.where(ends_within(rules.morning) | ends_within(rules.afternoon))
-    candles = derive(
-        in_hours.join(_calendar(days, or_minutes, rules), _DAY, "left"),
-        volume_ok=f"count(*) {recent} < {rules.min_volume_days} OR volume > avg(volume) {recent}",
-    )
-    breaks = derive(
-        candles.select("*", F.inline("ranges"), ends_within(rules.morning).alias("morning")),
-        direction=side_of("close", "or_low", "or_high"),
-        candle_end=clock.at_local_time("trade_date", "end_minute"),
+    minute, close, volume = F.col("bar.minute"), F.col("close"), F.col("volume")
+    recent = Window.partitionBy("end_minute", "symbol").orderBy("day_no").rangeBetween(-rules.volume_days, -1)
+    has_volume = (F.count("*").over(recent) < rules.min_volume_days) | (volume > F.avg(volume).over(recent))
+    breaks = (
+        days.select(*_DAY, F.posexplode("bars").alias("place", "bar"))
+        .groupBy(*_DAY, (minute - minute % _CANDLE_MINUTES + _CANDLE_MINUTES).alias("end_minute"))
+        .agg(
+            F.max_by("bar.close", "place").alias("close"),
+            F.sum("bar.volume").alias("volume"),
+            (F.max("place") + 2).alias("next_bar"),
+        )
+        .where(ends_within(rules.morning) | ends_within(rules.afternoon))
+        .join(_calendar(days, or_minutes, rules), _DAY, "left")
+        .withColumn("volume_ok", has_volume)
+        .select("*", F.inline("ranges"))
+        .withColumn("direction", F.when(close > F.col("or_high"), 1).when(close < F.col("or_low"), -1).otherwise(0))
+        .withColumn("morning", ends_within(rules.morning))
+        .withColumn("candle_end", F.expr(clock.at_local_time("trade_date", "end_minute")))
     )
     is_after_range = F.col("end_minute") - _CANDLE_MINUTES >= _OPEN + F.col("or_minutes")
     breaks = breaks.where(F.col("covered") & is_after_range & (F.col("direction") != 0))

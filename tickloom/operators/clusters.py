@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import ticks
 from tickloom.functions.paths import at, between, first_reach, first_step, toward
 from tickloom.functions.running import running_max
 from tickloom.functions.windows import Formulas, chunk_so_far, next_value, trailing
-from tickloom.operators.frames import derive_once, fan_out, project, summarize
+from tickloom.operators.frames import derive_once, fan_out, project
 from tickloom.operators.series import BY_BAR_NO, Series, accumulate, padded_chunks, with_paths
 from tickloom.runtime import materialize
 
-_TOTALS = {
-    "first_bar_no": "min(first_bar_no)",
-    "last_bar_no": "max(last_bar_no)",
-    "last_seq": "max(last_seq)",
-    "start_ts": "min_by(start_ts, last_seq)",
-    "end_ts": "max_by(end_ts, last_seq)",
-    "bars": "sum(bars)",
-    "cluster_low": "min(cluster_low)",
-    "cluster_high": "max(cluster_high)",
-    "volume": "sum(volume)",
-}
+
+def _totals() -> list[Column]:
+    """The aggregates that make one piece of a cluster out of several."""
+    return [
+        F.min("first_bar_no").alias("first_bar_no"),
+        F.max("last_bar_no").alias("last_bar_no"),
+        F.max("last_seq").alias("last_seq"),
+        F.min_by("start_ts", "last_seq").alias("start_ts"),
+        F.max_by("end_ts", "last_seq").alias("end_ts"),
+        F.sum("bars").alias("bars"),
+        F.min("cluster_low").alias("cluster_low"),
+        F.max("cluster_high").alias("cluster_high"),
+        F.sum("volume").alias("volume"),
+    ]
 
 
 def price_clusters(bars: DataFrame, min_bars: int = 15, envelope_ticks: int = 220) -> DataFrame:
@@ -45,19 +48,18 @@ def price_clusters(bars: DataFrame, min_bars: int = 15, envelope_ticks: int = 22
         lookback=min_bars,
         lookahead=min_bars,
     )
-    members = project(
-        padded_chunks(bars, membership, BY_BAR_NO).where(F.col("own") & F.col("inside")),
-        "chunk", "symbol", "start", "volume",
-        **dict.fromkeys(("first_bar_no", "last_bar_no"), "bar_no"),
-        **dict.fromkeys(("start_ts", "end_ts"), "ts"),
-        last_seq="seq",
-        bars="1L",
-        cluster_low="low",
-        cluster_high="high",
+    pieces = materialize(
+        padded_chunks(bars, membership, BY_BAR_NO)
+        .where(F.col("own") & F.col("inside"))
+        .withColumns({"first_bar_no": F.col("bar_no"), "start_ts": F.col("ts"), "bars": F.lit(1)})
+        .withColumnsRenamed(
+            {"bar_no": "last_bar_no", "ts": "end_ts", "seq": "last_seq", "low": "cluster_low", "high": "cluster_high"}
+        )
+        .groupBy("chunk", "symbol", "start")
+        .agg(*_totals())
     )
-    pieces = materialize(summarize(members, ["chunk", "symbol", "start"], **_TOTALS))
     joined = accumulate(pieces, Series(["symbol"], ["last_seq"], "last_seq"), cluster=running_max("start"))
-    return summarize(joined, ["symbol", "cluster"], **_TOTALS).drop("cluster")
+    return joined.groupBy("symbol", "cluster").agg(*_totals()).drop("cluster")
 
 
 def cluster_entries(
@@ -107,8 +109,6 @@ def cluster_entries(
         searched, ["symbol", "seq AS known_seq", "tick_size"], [retest, reclaim]
     ).where(F.col("waited").isNotNull())
     details = ("tick_size", "waited", "direction", "entry_price", "stop_ref")
-    return summarize(
-        entries.withColumn("seq", F.col("known_seq") + F.col("waited")),
-        ["symbol", "entry_type", "seq"],
-        **{name: f"max_by({name}, known_seq)" for name in details},
+    return entries.groupBy("symbol", "entry_type", (F.col("known_seq") + F.col("waited")).alias("seq")).agg(
+        *(F.max_by(name, "known_seq").alias(name) for name in details)
     )

@@ -6,12 +6,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.numeric import clip, literal
-from tickloom.operators.frames import derive, join_lookup, project, summarize
+from tickloom.operators.frames import join_lookup
 
 _SUMS = ("n", "sum_i", "sum_j", "square_i", "square_j", "product")
 
@@ -22,7 +21,7 @@ def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def pair_correlations(
-    rows: DataFrame, keys: Sequence[str], vector: str, width: int, centered: bool = False
+    rows: DataFrame, keys: Sequence[str], vector: Column, width: int, centered: bool = False
 ) -> DataFrame:
     """Per key, the correlation ``r`` of every pair of places ``i < j`` in an array column without nulls.
 
@@ -32,10 +31,10 @@ def pair_correlations(
     so that its ``r`` is null.
     """
     keys = list(keys)
-    vectors = project(rows, *keys, _values=vector)
+    vectors = rows.select(*keys, vector.alias("_values"))
     if not centered:
-        vectors = join_lookup(vectors, summarize(vectors, keys, _origin="min(_values)"), keys)
-    shifted = derive(vectors, key=f"struct({', '.join(keys)})").drop(*keys)
+        vectors = join_lookup(vectors, vectors.groupBy(*keys).agg(F.min("_values").alias("_origin")), keys)
+    shifted = vectors.withColumn("key", F.struct(*keys)).drop(*keys)
     first, second = (places.astype(np.int32) for places in np.triu_indices(width, 1))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,18 +55,19 @@ def pair_correlations(
     partial = shifted.mapInArrow(
         partial_sums, StructType([shifted.schema["key"], *terms])
     ).select("key.*", *terms.names)
-    totals = summarize(partial, [*keys, "i", "j"], **{name: f"sum({name})" for name in _SUMS})
-    spreads = {f"spread_{side}": f"sqrt(greatest(square_{side} - sum_{side} * sum_{side} / n, 0))" for side in "ij"}
-    pairs = derive(totals, spreads, r="try_divide(product - sum_i * sum_j / n, spread_i * spread_j)")
-    return project(pairs, *keys, "i", "j", n="bigint(n)", r=clip("r", -1, 1))
+    totals = partial.groupBy(*keys, "i", "j").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    n, sum_i, sum_j, square_i, square_j, product = map(F.col, _SUMS)
+    spread_i = F.sqrt(F.greatest(square_i - sum_i * sum_i / n, F.lit(0)))
+    spread_j = F.sqrt(F.greatest(square_j - sum_j * sum_j / n, F.lit(0)))
+    r = F.try_divide(product - sum_i * sum_j / n, spread_i * spread_j)
+    return totals.select(*keys, "i", "j", n.cast("long"), F.when(F.abs(r) > 1, F.sign(r)).otherwise(r).alias("r"))
 
 
 def correlation_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the correlation ``r`` of each column with each later ``other``, over the complete rows."""
-    names = literal(list(columns))
-    vector = f"array({', '.join(f'double({name})' for name in columns)})"
+    names, vector = F.lit(list(columns)), F.array(*columns).cast("array<double>")
     pairs = pair_correlations(rows.dropna(subset=list(columns)), keys, vector, len(columns))
-    return project(pairs, *keys, feature=f"{names}[i]", other=f"{names}[j]", n="n", r="r")
+    return pairs.select(*keys, names[F.col("i")].alias("feature"), names[F.col("j")].alias("other"), "n", "r")
 
 
 def judge_features(
@@ -84,21 +84,20 @@ def judge_features(
     Of two features whose correlation exceeds the threshold, the ``later`` or the ``earlier`` one is
     dropped, even if the other is dropped as well. ``rows`` must have no nulls in these columns.
     """
-    count = len(features)
-    pairs = pair_correlations(rows, keys, f"array({', '.join([*features, target])})", count + 1)
-    loser = {"later": "j", "earlier": "i"}[drop]
-    judged = summarize(
-        derive(pairs, place=f"IF(j = {count}, i, {loser})"),
-        [*keys, "place", "n"],
-        target_corr=f"max(IF(j = {count}, r, NULL))",
-        rival_corr=f"max(IF(j < {count}, abs(r), NULL))",
+    is_with_target, r = F.col("j") == len(features), F.col("r")
+    place = F.when(is_with_target, F.col("i")).otherwise(F.col({"later": "j", "earlier": "i"}[drop]))
+    is_redundant = (F.col("rival_corr") > threshold) & ~F.col("feature").isin(list(protected))
+    return (
+        pair_correlations(rows, keys, F.array(*features, target), len(features) + 1)
+        .groupBy(*keys, place.alias("place"), "n")
+        .agg(
+            F.max(F.when(is_with_target, r)).alias("target_corr"),
+            F.max(F.when(~is_with_target, F.abs(r))).alias("rival_corr"),
+        )
+        .withColumns({"feature": F.lit(list(features))[F.col("place")], "feature_no": F.col("place") + 1})
+        .withColumn("dropped", F.coalesce(is_redundant, F.lit(False)))
+        .drop("place")
     )
-    unprotected = "".join(f" AND feature != {literal(name)}" for name in protected)
-    return derive(
-        judged,
-        {"feature": f"{literal(list(features))}[place]", "feature_no": "place + 1"},
-        dropped=f"coalesce(rival_corr > {threshold}{unprotected}, false)",
-    ).drop("place")
 
 
 def target_correlations(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tickloom.functions.paths import path_sum
 from tickloom.functions.running import previous, series_length
 from tickloom.functions.windows import Formulas
 from tickloom.operators.cleaning import PRICES
-from tickloom.operators.frames import derive, derive_once, join_lookup, project, summarize
+from tickloom.operators.frames import derive_once, join_lookup, project
 from tickloom.operators.labels import future_closes
 from tickloom.operators.quantiles import exact_quantiles
 from tickloom.operators.series import BY_MINUTE, Series, accumulate, number_rows, with_formulas, with_paths
@@ -74,11 +74,10 @@ def horizon_samples(
     """The minute bars past the warm-up whose later closes are all known, with features and numbered."""
     futures = future_closes(horizons)
     counted = Formulas(carried=[{"bars": series_length()}])
-    samples = project(
-        with_formulas(bars, features.formulas + futures + counted),
+    samples = with_formulas(bars, features.formulas + futures + counted).select(
         "symbol", "ts", "close", *features.companions, *features.columns, *futures.names,
-        sample_no=f"seq - {warmup_bars}",
-        samples=f"bars - {warmup_bars + max(horizons)}",
+        (F.col("seq") - warmup_bars).alias("sample_no"),
+        (F.col("bars") - warmup_bars - max(horizons)).alias("samples"),
     )
     return samples.where((F.col("sample_no") >= 0) & (F.col("sample_no") < F.col("samples")))
 
@@ -96,14 +95,16 @@ def holdout_starts(bars: DataFrame, test_months: int = 12) -> DataFrame:
 
     As a position, the cut keeps stages in bar order even where times step back.
     """
-    cuts = summarize(bars, ["symbol"], _cut=clock.minus_utc_months("max(ts)", test_months))
-    return summarize(join_lookup(bars, cuts, ["symbol"]), ["symbol"], test_start="count_if(ts < _cut)")
+    cuts = bars.groupBy("symbol").agg(F.expr(clock.minus_utc_months("max(ts)", test_months)).alias("cut"))
+    earlier_bars = F.count_if(F.col("ts") < F.col("cut"))
+    return join_lookup(bars, cuts, ["symbol"]).groupBy("symbol").agg(earlier_bars.alias("test_start"))
 
 
 def with_stage(rows: DataFrame, starts: DataFrame, train_share: float = 0.8, purge_bars: int = 30) -> DataFrame:
     """Add ``stage`` by ``seq``: ``test`` from :func:`holdout_starts` on, and a split by share before."""
-    earlier = split_by_share(train_share, purge_bars, "seq", "test_start")
-    return derive(join_lookup(rows, starts, ["symbol"]), stage=f"IF(seq >= test_start, 'test', {earlier})")
+    earlier = F.expr(split_by_share(train_share, purge_bars, "seq", "test_start"))
+    stage = F.when(F.col("seq") >= F.col("test_start"), "test").otherwise(earlier)
+    return join_lookup(rows, starts, ["symbol"]).withColumn("stage", stage)
 
 
 def standardize_by_fold(
@@ -173,7 +174,8 @@ def sequence_windows(
 def median_spacing(bars: DataFrame) -> DataFrame:
     """Per symbol, ``spacing``: the interpolated median of the seconds between consecutive bars."""
     spaced = accumulate(bars.select("symbol", "ts"), BY_MINUTE, ts_before=previous("ts"))
-    return exact_quantiles(spaced, ["symbol"], clock.seconds_between("ts_before", "ts"), spacing=0.5)
+    gaps = spaced.withColumn("seconds", (F.unix_micros("ts") - F.unix_micros("ts_before")) / 1e6)
+    return exact_quantiles(gaps, ["symbol"], "seconds", spacing=0.5)
 
 
 def steps_ahead(ts: str, steps: str) -> str:

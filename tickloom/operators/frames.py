@@ -1,11 +1,11 @@
-"""Shorthands for projecting, grouping, joining and ranking with SQL expressions."""
+"""Evaluating generated formulas, and joins and layouts that stand up to a dominant key."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.runtime import broadcast_rows, materialize
@@ -25,11 +25,6 @@ def project(rows: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
     return rows.selectExpr(*kept, *(f"{sql} AS `{name}`" for name, sql in columns.items()))
 
 
-def summarize(rows: DataFrame, keys: Sequence[str | Column] = (), /, **aggregates: str) -> DataFrame:
-    """One row of named aggregates per combination of ``keys``."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))
-
-
 def record(**fields: object) -> str:
     """A struct expression with the given field expressions."""
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
@@ -67,7 +62,7 @@ def union_sources(frames: Mapping[str, DataFrame], label: str = "source") -> Dat
 def count_each(**frames: DataFrame) -> DataFrame:
     """One row with the number of rows of each named frame."""
     stacked = union_sources({name: rows.select() for name, rows in frames.items()})
-    return summarize(stacked, **{name: f"count_if(source = '{name}')" for name in frames})
+    return stacked.agg(*(F.count_if(F.col("source") == name).alias(name) for name in frames))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

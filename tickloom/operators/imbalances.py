@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.functions.numeric import beyond
-from tickloom.functions.paths import toward
 from tickloom.functions.windows import Formulas, lead
-from tickloom.operators.frames import join_lookup, project, summarize
+from tickloom.operators.frames import join_lookup
 from tickloom.operators.series import BY_MINUTE, with_formulas
 from tickloom.operators.touches import first_touch
 from tickloom.runtime import materialize
@@ -67,26 +66,31 @@ def zone_touches(
         Formulas([{"forgotten_ts": lead("ts", remembered)}], lookahead=remembered),
         BY_MINUTE.per("symbol", "direction"),
     )
-    expires = clock.plus_minutes("ts", expiry_minutes) if expiry_minutes else "timestamp(NULL)"
-    zones = project(
-        join_lookup(zones, summarize(bars, ["symbol"], last_ts="max(ts)"), ["symbol"]),
-        "symbol", "ts AS zone_ts", "direction", "zone_low", "zone_high",
-        edge=toward("direction", "zone_high", "zone_low"),
-        seen_until=f"least(forgotten_ts, last_ts, {expires})",
-        lapse=f"CASE WHEN {expires} < least(forgotten_ts, last_ts) THEN 'expired'"
-        " WHEN forgotten_ts IS NOT NULL THEN 'overwritten' ELSE 'open' END",
+    direction, edge, touch_ts = F.col("direction"), F.col("edge"), F.col("touch_ts")
+    expires = F.expr(clock.plus_minutes("ts", expiry_minutes)) if expiry_minutes else F.lit(None).cast("timestamp")
+    lapse = (
+        F.when(expires < F.least("forgotten_ts", "last_ts"), "expired")
+        .when(F.col("forgotten_ts").isNotNull(), "overwritten")
+        .otherwise("open")
+    )
+    zones = join_lookup(zones, bars.groupBy("symbol").agg(F.max("ts").alias("last_ts")), ["symbol"]).select(
+        "symbol", F.col("ts").alias("zone_ts"), direction, "zone_low", "zone_high",
+        F.when(direction > 0, F.col("zone_high")).otherwise(F.col("zone_low")).alias("edge"),
+        F.least("forgotten_ts", "last_ts", expires).alias("seen_until"),
+        lapse.alias("lapse"),
     )
     prices = bars.select("symbol", "ts", "high", "low", "close")
-    left = f"direction * (close - {beyond('edge', 'direction', away_bps)}) >= 0"
-    back = f"direction * ({toward('-direction', 'high', 'low')} - {beyond('edge', '-direction', through_bps)}) <= 0"
-    armed = first_touch(zones, prices, "zone_ts", "seen_until", left, "armed_ts")
-    touched = first_touch(armed, prices, "armed_ts", "seen_until", back, "touch_ts")
+    nearest_price = F.when(direction > 0, F.col("low")).otherwise(F.col("high"))
+    has_left = direction * (F.col("close") - F.expr(beyond("edge", "direction", away_bps))) >= 0
+    is_back = direction * (nearest_price - F.expr(beyond("edge", "-direction", through_bps))) <= 0
+    armed = first_touch(zones, prices, "zone_ts", "seen_until", has_left, "armed_ts")
+    touched = first_touch(armed, prices, "armed_ts", "seen_until", is_back, "touch_ts")
 
-    same_bar = "PARTITION BY symbol, touch_ts, IF(touch_ts IS NULL, zone_ts, NULL)"
-    return project(
-        touched,
-        "symbol", "zone_ts", "direction", "zone_low", "zone_high", "armed_ts", "touch_ts",
-        status="IF(touch_ts IS NULL, lapse, 'touched')",
-        is_entry=f"touch_ts IS NOT NULL AND abs(avg(direction) OVER ({same_bar})) = 1"
-        f" AND row_number() OVER ({same_bar} ORDER BY direction * edge DESC, zone_ts) = 1",
+    same_bar = Window.partitionBy("symbol", touch_ts, F.when(touch_ts.isNull(), F.col("zone_ts")))
+    is_one_sided = F.abs(F.avg(direction).over(same_bar)) == 1
+    is_met_first = F.row_number().over(same_bar.orderBy((direction * edge).desc(), "zone_ts")) == 1
+    return touched.select(
+        "symbol", "zone_ts", direction, "zone_low", "zone_high", "armed_ts", touch_ts,
+        F.when(touch_ts.isNull(), F.col("lapse")).otherwise("touched").alias("status"),
+        (touch_ts.isNotNull() & is_one_sided & is_met_first).alias("is_entry"),
     )

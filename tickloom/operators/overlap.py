@@ -7,11 +7,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tickloom.operators.frames import derive, project, record, summarize
 from tickloom.operators.series import fold_blocks
 from tickloom.runtime import block_slots, materialize
 
@@ -49,30 +48,32 @@ def select_non_overlapping(events: DataFrame, keys: Sequence[str], start: str, f
     scan over those summaries finds the route actually taken, which each block then follows.
     """
     size = block_slots(events.sparkSession)
-    out_of_reach = f"({free_from}) - ({start}) NOT BETWEEN 1 AND {reach}"
-    checked = f"IF({out_of_reach}, raise_error('An event must last from 1 to {reach} bars.'), bigint({free_from}))"
-    span = record(start=f"bigint({start})", free=f"coalesce({checked}, {_NEVER})")
-    payload = ", ".join(name for name in events.columns if name not in keys)
-    blocks = summarize(
-        derive(events, block=f"floor(({start}) / {size})"),
-        ["block", *keys],
-        items=f"sort_array(collect_list({record(span=span, event=f'struct({payload})')}))",
+    begin, free = F.col(start).cast("long"), F.expr(free_from).cast("long")
+    complaint = F.raise_error(f"An event must last from 1 to {reach} bars.")
+    checked = F.when(~(free - begin).between(1, reach), complaint).otherwise(free)
+    span = F.struct(begin.alias("start"), F.coalesce(checked, F.lit(_NEVER)).alias("free"))
+    event = F.struct(*(name for name in events.columns if name not in keys))
+    blocks = materialize(
+        events.groupBy(F.floor(begin / size).alias("block"), *keys)
+        .agg(F.sort_array(F.collect_list(F.struct(span.alias("span"), event.alias("event")))).alias("items"))
+        .select("block", *keys, F.col("items.span").alias("spans"), F.col("items.event").alias("events"))
     )
-    blocks = materialize(project(blocks, "block", *keys, spans="items.span", events="items.event"))
 
-    openings = f"slice(spans.start, 1, 1 + size(filter(spans, s -> s.start < block * {size} + {reach})))"
-    routed = derive(blocks, starts=openings).withColumn(
-        "ends", F.arrow_udf(_route_ends, "array<bigint>")("spans", F.size("starts"))
+    spans = F.col("spans")
+    within_reach = F.filter(spans, lambda own: own["start"] < F.col("block") * size + reach)
+    routes = (
+        blocks.withColumn("starts", F.slice(spans["start"], 1, 1 + F.size(within_reach)))
+        .withColumn("ends", F.arrow_udf(_route_ends, "array<bigint>")(spans, F.size("starts")))
+        .select("block", *keys, F.struct("starts", "ends").alias("entered"))
     )
-    routes = project(routed, "block", *keys, entered="struct(starts, ends)")
     entered = fold_blocks(routes, keys, {"entered": _leave_block}, LongType())
 
-    walk = f"""aggregate(
-        sequence(0, size(spans) - 1),
-        {record(free="coalesce(entered, spans[0].start)", kept="cast(array() AS array<int>)")},
-        (so_far, i) -> IF(spans[i].start >= so_far.free,
-                          {record(free="spans[i].free", kept="array_append(so_far.kept, i)")},
-                          so_far),
-        so_far -> transform(so_far.kept, i -> events[i]))"""
-    kept = blocks.join(entered, ["block", *keys], "left").selectExpr(*keys, f"inline({walk})")
-    return kept.select(*events.columns)
+    def take_if_free(walk: Column, place: Column) -> Column:
+        taken = F.struct(spans[place]["free"].alias("free"), F.array_append(walk["kept"], place).alias("kept"))
+        return F.when(spans[place]["start"] >= walk["free"], taken).otherwise(walk)
+
+    free_at_first = F.coalesce("entered", spans[0]["start"])
+    outset = F.struct(free_at_first.alias("free"), F.array().cast("array<int>").alias("kept"))
+    places = F.aggregate(F.sequence(F.lit(0), F.size(spans) - 1), outset, take_if_free)["kept"]
+    kept = F.transform(places, lambda place: F.col("events")[place])
+    return blocks.join(entered, ["block", *keys], "left").select(*keys, F.inline(kept)).select(*events.columns)

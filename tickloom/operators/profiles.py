@@ -7,19 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.functions.numeric import literal
-from tickloom.functions.paths import first_step
-from tickloom.operators.frames import derive, fan_out, project, record, spread, summarize
+from tickloom.operators.frames import spread
 from tickloom.operators.levels import with_distances
 
 _PERIOD = ["week", "symbol", "period", "period_start"]
-_OVER_PERIOD = f"OVER (PARTITION BY {', '.join(_PERIOD)})"
 _BIN_EDGE_SLACK = 1e-7
-_ALMOST = literal(1 - 1e-9)
+_ALMOST = 1 - 1e-9
 
 VALUE_LEVELS = ("poc", "va_low", "va_high")
 
@@ -36,53 +33,54 @@ def points_of_control(
         "day": clock.at_local_time("day", zone=zone),
         "week": clock.at_local_time("week", zone=zone),
     }
-    memberships = fan_out(
-        spread(bars, "week", "symbol"),
-        ["week", "symbol", "ts", "close", "volume"],
-        ({"period": literal(period), "period_start": starts[period]} for period in periods),
-    )
-    binned = derive(
-        memberships,
-        {"lo": f"min(close) {_OVER_PERIOD}", "hi": f"max(close) {_OVER_PERIOD}"},
-        bin=f"least({bins - 1}, floor(try_divide({bins} * (close - lo), hi - lo) + {_BIN_EDGE_SLACK}))",
-    )
-    profile = summarize(
-        binned,
-        [*_PERIOD, "lo", "hi", "bin"],
-        volume="sum(volume)",
-        bars="count(*)",
-        ts="max(ts)",
-        close="max_by(close, ts)",
+    memberships = (F.struct(F.lit(p).alias("period"), F.expr(starts[p]).alias("period_start")) for p in periods)
+    period, close, lo, hi = Window.partitionBy(*_PERIOD), F.col("close"), F.col("lo"), F.col("hi")
+    bin_no = F.least(F.floor(F.try_divide(bins * (close - lo), hi - lo) + _BIN_EDGE_SLACK), F.lit(bins - 1))
+    heaviest = F.max_by("bin", F.struct("volume", -F.col("bin")))
+    return (
+        spread(bars, "week", "symbol")
+        .select("week", "symbol", "ts", close, "volume", F.inline(F.array(*memberships)))
+        .withColumns({"lo": F.min(close).over(period), "hi": F.max(close).over(period)})
+        .groupBy(*_PERIOD, lo, hi, bin_no.alias("bin"))
+        .agg(
+            F.sum("volume").alias("volume"),
+            F.count("*").alias("bars"),
+            F.max("ts").alias("ts"),
+            F.max_by(close, "ts").alias("close"),
+        )
+        .groupBy(*_PERIOD, lo, hi)
+        .agg(
+            F.sum("bars").alias("bars"),
+            F.when((F.sum("bars") > 1) & (F.sum("volume") > 0), lo + (heaviest + 0.5) * (hi - lo) / bins).alias("poc"),
+            F.max("ts").alias("last_ts"),
+            F.max_by(close, "ts").alias("last_close"),
+        )
+        .drop("lo", "hi")
     )
-    heaviest = "max_by(bin, struct(volume, -bin))"
-    return summarize(
-        profile,
-        [*_PERIOD, "lo", "hi"],
-        bars="sum(bars)",
-        poc=f"IF(sum(bars) > 1 AND sum(volume) > 0, lo + ({heaviest} + 0.5D) * (hi - lo) / {bins}, NULL)",
-        last_ts="max(ts)",
-        last_close="max_by(close, ts)",
-    ).drop("lo", "hi")
-
-
-def grow_value_area(volumes: str, share: float) -> str:
+
+
+def grow_value_area(volumes: Column, share: float) -> Column:
     """A struct of the heaviest bin and the lowest and highest bin of the area grown around it.
 
     The heavier neighbour joins, the upper on a tie, until the area holds ``share`` of the volume or
     both neighbours are empty. Volumes that differ only by rounding noise count as equal.
     """
-    above, below = f"coalesce(get({volumes}, a.va_high + 1), 0)", f"coalesce(get({volumes}, a.va_low - 1), 0)"
 
-    def area(low: str, high: str, added: str) -> str:
-        return record(poc="a.poc", va_low=low, va_high=high, missing=f"a.missing - {added}")
+    def seed(top: Column) -> Column:
+        peak = F.array_position(F.transform(volumes, lambda volume: volume >= top * _ALMOST), True).cast("int") - 1
+        wanted = share * F.aggregate(volumes, F.lit(0.0), lambda total, volume: total + volume) * _ALMOST
+        return F.struct(*(peak.alias(level) for level in VALUE_LEVELS), (wanted - volumes[peak]).alias("missing"))
+
+    def grow(area: Column, _: Column) -> Column:
+        low, high, missing = area["va_low"] - 1, area["va_high"] + 1, area["missing"]
+        below, above = (F.coalesce(F.get(volumes, place), F.lit(0)) for place in (low, high))
+        return (
+            F.when((missing <= 0) | (above + below == 0), area)
+            .when(above >= below * _ALMOST, area.withField("va_high", high).withField("missing", missing - above))
+            .otherwise(area.withField("va_low", low).withField("missing", missing - below))
+        )
 
-    peak = f"transform(array(array_max({volumes})), top -> {first_step(volumes, f'x >= top * {_ALMOST}')} - 1)"
-    wanted = f"{share} * aggregate({volumes}, 0D, (sum, x) -> sum + x) * {_ALMOST}"
-    seed = record(poc="p", va_low="p", va_high="p", missing=f"{wanted} - {volumes}[p]")
-    return f"""aggregate({volumes}, transform({peak}, p -> {seed})[0], (a, unused) -> CASE
-        WHEN a.missing <= 0 OR {above} + {below} = 0 THEN a
-        WHEN {above} >= {below} * {_ALMOST} THEN {area("a.va_low", "a.va_high + 1", above)}
-        ELSE {area("a.va_low - 1", "a.va_high", below)} END)"""
+    return F.aggregate(volumes, F.transform(F.array(F.array_max(volumes)), seed)[0], grow)
 
 
 def value_areas(
@@ -92,44 +90,51 @@ def value_areas(
 
     Each bar's volume is spread evenly over the bins from its low to its high.
     """
-
-    def bin_of(price: str) -> str:
-        return f"int(least({bins - 1}, floor(try_divide({price} - lo, width) + {_BIN_EDGE_SLACK})))"
-
-    memberships = fan_out(
-        spread(bars.where(F.col("low") <= F.col("high")), "week", "symbol"),
-        ["week", "symbol", "low", "high", "volume"],
-        ({"period": literal(period), "period_start": period} for period in periods),
+    period, lo, width = Window.partitionBy(*_PERIOD), F.col("lo"), F.col("width")
+    first_bin, last_bin = (
+        F.least(F.floor(F.try_divide(F.col(price) - lo, width) + _BIN_EDGE_SLACK), F.lit(bins - 1)).cast("int")
+        for price in ("low", "high")
     )
-    binned = derive(
-        memberships,
-        {"lo": f"min(low) {_OVER_PERIOD}", "hi": f"max(high) {_OVER_PERIOD}", "bars": f"count(*) {_OVER_PERIOD}"},
-        {"width": f"(hi - lo) / {bins}"},
-        first_bin=bin_of("low"),
-        last_bin=bin_of("high"),
-    ).withColumn("bin", F.explode(F.sequence("first_bin", "last_bin")))
-    period = [*_PERIOD, "lo", "width", "bars"]
-    per_bin = summarize(binned, [*period, "bin"], volume="sum(volume / (last_bin - first_bin + 1))")
-    areas = derive(
-        summarize(per_bin, period, by_bin="map_from_entries(collect_list(struct(bin, volume)))", traded="sum(volume)"),
-        {"volumes": f"transform(sequence(0, {bins - 1}), b -> coalesce(by_bin[b], 0))"},
-        area=f"IF(bars > 1 AND traded > 0, {grow_value_area('volumes', share)}, NULL)",
+    memberships = (F.struct(F.lit(name).alias("period"), F.col(name).alias("period_start")) for name in periods)
+    extent = {"lo": F.min("low").over(period), "hi": F.max("high").over(period), "bars": F.count("*").over(period)}
+    volumes = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda n: F.coalesce(F.col("by_bin")[n], F.lit(0)))
+    has_area = (F.col("bars") > 1) & (F.col("traded") > 0)
+    prices = ((lo + (F.col("area")[level] + 0.5) * width).alias(level) for level in VALUE_LEVELS)
+    return (
+        spread(bars.where(F.col("low") <= F.col("high")), "week", "symbol")
+        .select("week", "symbol", "low", "high", "volume", F.inline(F.array(*memberships)))
+        .withColumns(extent)
+        .withColumn("width", (F.col("hi") - lo) / bins)
+        .withColumn("per_bin", F.col("volume") / (last_bin - first_bin + 1))
+        .withColumn("bin", F.explode(F.sequence(first_bin, last_bin)))
+        .groupBy(*_PERIOD, lo, width, "bars", "bin")
+        .agg(F.sum("per_bin").alias("volume"))
+        .groupBy(*_PERIOD, lo, width, "bars")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("bin", "volume"))).alias("by_bin"),
+            F.sum("volume").alias("traded"),
+        )
+        .withColumn("volumes", volumes)
+        .withColumn("area", F.when(has_area, grow_value_area(F.col("volumes"), share)))
+        .select("symbol", "period", "period_start", *prices)
     )
-    prices = {level: f"lo + (area.{level} + 0.5D) * width" for level in VALUE_LEVELS}
-    return project(areas, "symbol", "period", "period_start", **prices)
 
 
 def with_prior_value_areas(bars: DataFrame, areas: DataFrame, periods: Sequence[str] = ("day", "week")) -> DataFrame:
     """Give each bar the value area of the previous day and week, and the close's distances to it."""
     for period in periods:
-        earlier = "OVER (PARTITION BY symbol ORDER BY period_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        own = project(
-            areas.where(F.col("period") == period), "symbol", "period_start", area="struct(poc, va_low, va_high)"
+        earlier = Window.partitionBy("symbol").orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+        own = areas.where(F.col("period") == period).select(
+            "symbol", F.col("period_start").alias(period), F.struct(*VALUE_LEVELS).alias("area")
         )
-        calendar = project(bars, "symbol", period_start=period).distinct().join(own, ["symbol", "period_start"], "left")
-        levels = {f"prev_{period}_{level}": f"area.{level}" for level in VALUE_LEVELS}
-        before = project(
-            derive(calendar, area=f"last(area, true) {earlier}"), "symbol", f"period_start AS {period}", **levels
+        levels = [f"prev_{period}_{level}" for level in VALUE_LEVELS]
+        before = (
+            bars.select("symbol", period)
+            .distinct()
+            .join(own, ["symbol", period], "left")
+            .withColumn("area", F.last("area", ignorenulls=True).over(earlier))
+            .select("symbol", period, "area.*")
+            .toDF("symbol", period, *levels)
         )
         bars = with_distances(bars.join(before, ["symbol", period], "left"), levels)
     return bars

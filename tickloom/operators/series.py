@@ -23,7 +23,7 @@ from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
 from tickloom.functions.running import Running, position, series_length
 from tickloom.functions.windows import PLACE_IN_CHUNK, Formulas
-from tickloom.operators.frames import derive, join_lookup, project, spread, summarize
+from tickloom.operators.frames import derive, join_lookup, project, spread
 from tickloom.operators.rolling import with_scans
 from tickloom.runtime import block_slots, chunk_rows, materialize
 
@@ -118,7 +118,8 @@ def accumulate(rows: DataFrame, series: Series, /, **values: Running) -> DataFra
 
     assigned = derive(rows, block=f"floor(({series.slot}) / {slots})")
     blocks = derive(spread(assigned, *block_keys), helpers)
-    carries = summarize(blocks if helpers else assigned, block_keys, **summaries)
+    aggregates = (F.expr(summary).alias(name) for name, summary in summaries.items())
+    carries = (blocks if helpers else assigned).groupBy(*block_keys).agg(*aggregates)
     if folds:
         carries = fold_blocks(carries, series.keys, folds, DoubleType())
     joined = blocks.join(derive(carries, scans), block_keys, "left")
@@ -198,11 +199,14 @@ def with_paths(events: DataFrame, bars: DataFrame, length: int, /, **paths: str)
     exactly one row however far it looks.
     """
     size = block_slots(bars.sparkSession)
-    pages = summarize(
-        spread(_padded(project(bars, "symbol", "seq", **paths), "page", size, 0, length), "page", "symbol"),
-        ["page", "symbol"],
-        bars=f"sort_array(collect_list(struct(seq, {', '.join(paths)})))",
+    values = bars.select("symbol", "seq", *(F.expr(source).alias(name) for name, source in paths.items()))
+    pages = (
+        spread(_padded(values, "page", size, 0, length), "page", "symbol")
+        .groupBy("page", "symbol")
+        .agg(F.sort_array(F.collect_list(F.struct("seq", *paths))).alias("bars"))
+        .select("page", "symbol", *(F.col("bars")[name].alias(name) for name in paths))
     )
-    pages = project(pages, "page", "symbol", **{name: f"bars.{name}" for name in paths})
-    joined = derive(events, page=f"seq div {size}").join(pages.hint("merge"), ["page", "symbol"], "left")
-    return derive(joined, {name: f"slice({name}, int(seq % {size}) + 2, {length})" for name in paths}).drop("page")
+    # An event may have the position -1, to see a series from its first bar on.
+    page, first = F.floor(F.greatest("seq", F.lit(0)) / size), (F.col("seq") % size).cast("int") + 2
+    joined = events.withColumn("page", page).join(pages.hint("merge"), ["page", "symbol"], "left")
+    return joined.withColumns({name: F.slice(name, first, length) for name in paths}).drop("page")

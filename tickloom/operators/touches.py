@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.operators.frames import derive, summarize
 
 
 def first_touch(
-    events: DataFrame, bars: DataFrame, after: str, until: str, test: str, name: str, bucket_minutes: int = 720
+    events: DataFrame, bars: DataFrame, after: str, until: str, test: Column, name: str, bucket_minutes: int = 720
 ) -> DataFrame:
     """Add ``name``, the ``ts`` of the first bar in ``(after, until]`` that passes ``test``.
 
@@ -17,10 +17,13 @@ def first_touch(
     must be distinct and share no column name with ``bars`` except ``symbol``.
     """
 
-    def bucket(ts: str) -> str:
-        return f"floor(unix_seconds({ts}) / {60 * bucket_minutes})"
+    def bucket(ts: str) -> Column:
+        return F.floor(F.unix_seconds(ts) / (60 * bucket_minutes))
 
-    spans = f"IF({after} < {until}, sequence({bucket(after)}, {bucket(until)}), NULL)"
-    visits = events.selectExpr("*", f"explode_outer({spans}) AS _bucket")
-    pairs = visits.join(derive(bars, _bucket=bucket("ts")), ["_bucket", "symbol"], "left")
-    return summarize(pairs, events.columns, **{name: f"min(IF(ts > {after} AND ts <= {until} AND {test}, ts, NULL))"})
+    spans, ts = F.when(F.col(after) < F.col(until), F.sequence(bucket(after), bucket(until))), F.col("ts")
+    return (
+        events.withColumn("_bucket", F.explode_outer(spans))
+        .join(bars.withColumn("_bucket", bucket("ts")), ["_bucket", "symbol"], "left")
+        .groupBy(*events.columns)
+        .agg(F.min(F.when((ts > F.col(after)) & (ts <= F.col(until)) & test, ts)).alias(name))
+    )
