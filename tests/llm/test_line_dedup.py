@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from tickloom.llm import line_dedup
@@ -63,6 +64,12 @@ def test_a_huge_group_of_near_copies_is_settled_without_listing_its_pairs(spark,
     assert len(verified) == 3 and sum(verified) < 6 * 5000
 
 
+def test_words_of_any_length_hash_alike_only_if_they_are_equal():
+    words = ["a" * length + ending for length in range(40) for ending in ("a", "b", "\x00", "é")]
+    *_, hashes = line_dedup._words(pa.array([" ".join(words), "", "\x0b\n".join(words).replace("a", "A")]))
+    assert hashes[: len(words)].tolist() == hashes[len(words) :].tolist() and len(set(hashes)) == len(words)
+
+
 def test_whole_table_matches_all_pairs_comparison(spark, shared_tables):
     smallest = f"{shared_tables}/../sf0.001"
     texts = dict(spark.read.parquet(f"{smallest}/documents.parquet").select("doc_id", "text").collect())

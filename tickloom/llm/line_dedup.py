@@ -12,6 +12,7 @@ last one gives the few lines that are still in doubt all of their partners.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 
 from tickloom.runtime import shared_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 COUNT_STRIPES = 256
 BUCKET_POSTINGS = 100_000
 # Keeps products such as 0.8 * 15 from landing on the wrong side of a whole number.
 TOLERANCE = 1e-9
+BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 LINE = ["doc_id", "line_no"]
 
 # One prefix word of one line. ``reach`` is the largest partner that can still match from this position on.
@@ -75,7 +77,7 @@ def remove_repeated_lines(
     shared_folder(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
 
-    frequency = _count_cells(texts.select("text"), _word_counts, count_bits)
+    frequency = _count_cells(texts.select("text"), _word_hashes, count_bits)
     sketches = texts.mapInArrow(
         lambda batches: (_sketch(part, frequency.value, threshold) for batch in batches for part in _slices(batch)),
         "doc_id long, line_no int, set_hash long, size int, low_bits long, high_bits long, prefix binary",
@@ -86,7 +88,7 @@ def remove_repeated_lines(
         .agg(F.min(F.struct(*LINE, "prefix")).alias("first"))
         .select("first.*", "size", "low_bits", "high_bits")
     )
-    load = _count_cells(lines.select("prefix"), _prefix_counts, count_bits)
+    load = _count_cells(lines.select("prefix"), _prefix_hashes, count_bits)
 
     matches, asking, asked = [], lines, load
     while True:
@@ -95,7 +97,7 @@ def remove_repeated_lines(
         # Only a pass over all lines can clear a line, by finding no partner for it.
         in_doubt = (likeliest if asking is lines else asking).select(*LINE).join(matches[-1], LINE, "left_anti")
         asking = _checkpoint_and_release(asking.join(in_doubt, LINE, "left_semi"))
-        crowd, asked = asked.value.max(), _count_cells(asking.select("prefix"), _prefix_counts, count_bits)
+        crowd, asked = asked.value.max(), _count_cells(asking.select("prefix"), _prefix_hashes, count_bits)
         # A huge group leaves the first line of each tile in doubt. While those are many, they meet each other.
         if not tile_rows < asked.value.max() <= crowd / 2:
             break
@@ -107,7 +109,9 @@ def remove_repeated_lines(
     kept = lines.join(matched, LINE, "left_anti").groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
     rows = documents.select("doc_id", F.struct("*").alias("row")).join(kept.hint("shuffle_hash"), "doc_id", "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
-    exempt = F.transform("lines", lambda line, number: F.when(F.col("doc_id").isNull() | ~line.rlike(r"\S"), number))
+    exempt = F.transform(
+        "lines", lambda line, n: F.when(F.col("doc_id").isNull() | (F.ltrim(line, F.lit(string.whitespace)) == ""), n)
+    )
     staying = F.array_union(F.coalesce("kept", F.array().cast("array<int>")), F.array_compact(exempt))
     rows = rows.withColumn("staying", F.array_compact(F.transform(F.sort_array(staying), lambda n: F.get("lines", n))))
     rewritten = (
@@ -131,32 +135,51 @@ def _checkpoint_and_release(rows: DataFrame) -> DataFrame:
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A batch in runs of whole documents with a few megabytes of text, which bounds the working arrays."""
+    """A batch in runs of whole documents with about a megabyte of text, which bounds the working arrays."""
     run = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SLICE_BYTES
     _, starts, sizes = np.unique(run, return_index=True, return_counts=True)
     return map(batch.slice, starts, sizes)
 
 
-def _encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
-    """Each word's number in the vocabulary, the vocabulary's hashes, and the number of the empty word or -1."""
-    encoded = words.dictionary_encode()
-    vocabulary = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    return encoded.indices.to_numpy(), hashes, encoded.dictionary.index("").as_py()
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """Mix the bits of 64-bit numbers in place, one to one, with the finaliser of SplitMix64."""
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= multiplier
+    values ^= values >> 31
+    return values
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of the texts, each after a line feed, and the offset and the 64-bit hash of every word in them."""
+    joined = b"\n".join([b"", *texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False), b" " * 16]).lower()
+    data = np.frombuffer(joined, np.uint8)
+    is_space = (data == 0x20) | (data - 0x09 < 5)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    # Nearly all words fit two machine words, which are read in place and cut to length.
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", joined, strides=1)
+    hashes = _scramble(eight_bytes[starts] & BYTE_MASKS.take(lengths, mode="clip")) + lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    rest = eight_bytes[starts[longer] + 8] & BYTE_MASKS.take(lengths[longer] - 8, mode="clip")
+    hashes[longer] = _scramble(_scramble(hashes[longer]) ^ rest)
+    longest = longer[lengths[longer] > 16]
+    spans = zip(starts[longest].tolist(), lengths[longest].tolist())
+    hashes[longest] = np.fromiter((xxhash.xxh3_64_intdigest(joined[at : at + n]) for at, n in spans), np.uint64)
+    return data, starts, hashes
 
 
-def _word_counts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for part in _slices(batch):
-        codes, hashes, _ = _encode(pc.ascii_split_whitespace(pc.ascii_lower(part["text"])).flatten())
-        yield hashes, np.bincount(codes, minlength=len(hashes))
+def _word_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (_words(part["text"])[2] for part in _slices(batch))
 
 
-def _prefix_counts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
-    yield np.frombuffer(b"".join(batch["prefix"].to_numpy(zero_copy_only=False)), np.uint32), 1
+def _prefix_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    yield np.frombuffer(b"".join(batch["prefix"].to_numpy(zero_copy_only=False)), np.uint32)
 
 
-def _count_cells(rows: DataFrame, counts_of: Callable, bits: int) -> Broadcast:
-    """Sum the (hashes, counts) of all batches into a table of fixed size, indexed by a hash's low ``bits``.
+def _count_cells(rows: DataFrame, hashes_of: Callable, bits: int) -> Broadcast:
+    """Count the hashes of all batches in a table of fixed size, indexed by a hash's low ``bits``.
 
     Tasks count locally and send their filled cells in stripes, which are added up in parallel.
     """
@@ -165,8 +188,8 @@ def _count_cells(rows: DataFrame, counts_of: Callable, bits: int) -> Broadcast:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << bits, np.int64)
         for batch in batches:
-            for hashes, counts in counts_of(batch):
-                np.add.at(table, (hashes % len(table)).astype(np.int64), counts)
+            for hashes in hashes_of(batch):
+                np.add.at(table, (hashes & len(table) - 1).astype(np.int64), 1)
         cells = np.flatnonzero(table)
         stripes, starts = np.unique(cells // width, return_index=True)
         offsets = np.append(starts, len(cells)).astype(np.int32)
@@ -196,14 +219,17 @@ def _positions(sizes: np.ndarray) -> np.ndarray:
 
 def _sketch(batch: pa.RecordBatch, frequency: np.ndarray, threshold: float) -> pa.RecordBatch:
     """For each line with words: a hash and the size of its word set, its bitmap, and its prefix as 32-bit hashes."""
-    lines = pc.split_pattern(pc.ascii_lower(batch["text"]), "\n")
-    words = pc.ascii_split_whitespace(lines.flatten())
-    codes, hashes, empty = _encode(words.flatten())
-    by_rarity = np.lexsort((hashes, frequency[hashes % len(frequency)]))
+    data, word_starts, word_hashes = _words(batch["text"])
+    line_feeds = np.flatnonzero(data == ord("\n"))
+    words_per_line = np.diff(word_starts.searchsorted(line_feeds))
+    vocabulary = pa.array(word_hashes).dictionary_encode()
+    codes, hashes = vocabulary.indices.to_numpy(), vocabulary.dictionary.to_numpy()
+    by_hash = np.argsort(hashes)
+    by_rarity = by_hash[np.argsort(frequency[hashes[by_hash] & len(frequency) - 1], kind="stable")]
     rank = np.empty(len(hashes), np.int64)
     rank[by_rarity] = np.arange(len(hashes))
 
-    members = np.sort((pc.list_parent_indices(words).to_numpy() << 32 | rank[codes])[codes != empty])
+    members = np.sort(np.repeat(np.arange(len(words_per_line)) << 32, words_per_line) | rank.take(codes))
     members = members[np.diff(members, prepend=-1) > 0]
     starts = np.flatnonzero(np.diff(members >> 32, prepend=-1))
     sizes = np.diff(starts, append=len(members))
@@ -215,11 +241,13 @@ def _sketch(batch: pa.RecordBatch, frequency: np.ndarray, threshold: float) -> p
     prefixes = ordered[np.repeat(starts, prefix_sizes) + _positions(prefix_sizes)].astype(np.uint32).tobytes()
     ends = (4 * np.cumsum(prefix_sizes)).tolist()
     line = members[starts] >> 32
-    document = pc.list_parent_indices(lines).to_numpy()[line]
+    text_bytes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 1
+    first_lines = line_feeds.searchsorted(np.cumsum(text_bytes) - text_bytes)
+    document = first_lines.searchsorted(line, side="right") - 1
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].to_numpy()[document],
-            "line_no": (line - lines.offsets.to_numpy()[document]).astype(np.int32),
+            "line_no": (line - first_lines[document]).astype(np.int32),
             "set_hash": np.add.reduceat(ordered, starts).view(np.int64),
             "size": sizes.astype(np.int32),
             "low_bits": np.bitwise_xor.reduceat(bit ^ high_bit, starts).view(np.int64),
@@ -250,7 +278,7 @@ def _candidates(
             bucket = (postings["word"].astype(np.int64) + postings["tile"]) % buckets
             order = np.argsort(bucket)
             numbers, starts = np.unique(bucket[order], return_index=True)
-            packed = [part.tobytes() for part in np.split(postings[order], starts)[1:]]
+            packed = [part.tobytes() for part in np.split(postings.take(order), starts)[1:]]
             yield pa.record_batch({"bucket": numbers, "postings": pa.array(packed, pa.binary())})
 
     def probe(bucket: pa.Table) -> pa.Table:
@@ -295,9 +323,9 @@ def _postings(
 def _probe(postings: np.ndarray, threshold: float, exhaustive: bool) -> pa.Table:
     """Walk every asking posting through the postings of its word and tile that have a fitting size."""
     _, group = np.unique(postings["tile"].astype(np.int64) << 32 | postings["word"], return_inverse=True)
+    order = np.argsort(group << 32 | postings["size"])
+    postings, group = postings.take(order), group[order] << 32
     time = np.unique(postings["doc_id"], return_inverse=True)[1] << 32 | postings["line_no"]
-    order = np.lexsort((time, group << 32 | postings["size"]))
-    postings, group, time = postings[order], group[order] << 32, time[order]
     size, reach, low_bits, high_bits, answers = (
         np.ascontiguousarray(postings[name]) for name in ("size", "reach", "low_bits", "high_bits", "answers")
     )
