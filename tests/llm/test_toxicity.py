@@ -21,12 +21,17 @@ DOCUMENTS, LABELS = "doc_id long, text string", "doc_id long, toxic int"
 
 
 def edit_distance(first: str, second: str) -> int:
-    row = list(range(len(second) + 1))
-    for number, letter in enumerate(first, 1):
-        above, row = row, [number]
-        for at, other in enumerate(second):
-            row.append(min(above[at] + (letter != other), above[at + 1] + 1, row[at] + 1))
-    return row[-1]
+    """The fewest additions, omissions, replacements and swaps of adjacent letters."""
+    table = [list(range(len(second) + 1))]
+    for i, letter in enumerate(first):
+        row = [i + 1]
+        for j, other in enumerate(second):
+            ways = [table[i][j] + (letter != other), table[i][j + 1] + 1, row[j] + 1]
+            if i and j and (first[i - 1], letter) == (other, second[j - 1]):
+                ways.append(table[i - 1][j - 1] + 1)
+            row.append(min(ways))
+        table.append(row)
+    return table[-1][-1]
 
 
 @settings(deadline=None, database=None)
@@ -35,17 +40,29 @@ def edit_distance(first: str, second: str) -> int:
 )
 def test_automaton_finds_exactly_the_close_terms(terms, words):
     automaton = LexiconAutomaton(dict.fromkeys(terms, 1.0))
+    words = [*words, *(term[0] + term[2] + term[1] + term[3:] for term in terms)]
     for word in [*words, *(term[1:] + "z" for term in terms), *(term[:2] + "z" + term[2:] for term in terms)]:
         distances = {term: edit_distance(word, term) for term in terms}
         assert sorted(automaton.matches(word)) == sorted((t, d) for t, d in distances.items() if d <= allowed_edits(t))
 
 
+def test_a_stem_matches_any_ending_but_no_misspelling():
+    automaton = LexiconAutomaton({"grob-": 1.0, "grobnik": 1.0})
+    assert automaton.matches("grob") == automaton.matches("grobzzzz") == [("grob-", 0)]
+    assert sorted(automaton.matches("grobink")) == [("grob-", 0), ("grobnik", 1)]
+    assert automaton.matches("grabnik") == [("grobnik", 1)]
+    assert automaton.matches("gro") == automaton.matches("grab") == automaton.matches("agrob") == []
+
+
 def test_misspellings_count_and_quotations_do_not(spark):
     # The insults are made up for the test.
     verdicts = {
         "You are a worthless idiot.": 1,
         "You are a wortless idiiot.": 1,
         "what a 5tup1d m0r0n": 1,
+        "what a stuipd mroon": 1,
+        "what a p@thetic id*ot": 1,
+        "stupid!what a moron!really": 1,
         'The post said "you worthless idiot" and was taken down.': 0,
         "> you worthless idiot\nPlease keep this forum polite.": 0,
         "Asking for help is not stupid.": 0,
@@ -53,7 +70,7 @@ def test_misspellings_count_and_quotations_do_not(spark):
     }
     scored = score_toxicity(spark.createDataFrame([(text,) for text in verdicts], "text string")).collect()
     assert {row.text: row.predicted for row in scored} == verdicts
-    assert [row.n_misspelled for row in scored[:3]] == [0, 2, 2]
+    assert [row.n_misspelled for row in scored[:6]] == [0, 2, 2, 2, 2, 0]
 
 
 def test_learns_new_terms_and_their_innocent_neighbours(spark):
@@ -62,12 +79,23 @@ def test_learns_new_terms_and_their_innocent_neighbours(spark):
     labels = [(n, int(n < 10)) for n in range(60)] + [(0, 0), (1, None), (None, 1), (77, 1), (60, 1)]
     documents = spark.createDataFrame([*texts, texts[0], (60, None)], DOCUMENTS)
     model = train_toxicity_model(documents, spark.createDataFrame(labels, LABELS))
-    assert model.terms.keys() - ToxicityModel().terms.keys() == {"grobnik"}
+    assert model.terms.keys() - ToxicityModel().terms.keys() == {"grobnik", "grobnik-"}
     assert model.ordinary_words == {"closer", "grobnit"}
     fresh = spark.createDataFrame([(1, "such a grobbnik, a real grobnk"), (2, "closer grobnit closer")], DOCUMENTS)
     assert [row.predicted for row in score_toxicity(fresh, model).collect()] == [1, 0]
 
 
+def test_learns_a_stem_from_forms_that_each_occur_once(spark):
+    # The forms of "zarf" are insults made up for the test.
+    forms = [f"zarf{first}{second}" for first in "aeiou" for second in "klmnpr"]
+    texts = [(n, f"note {n} {' '.join(forms[3 * n : 3 * n + 3])} on the matter") for n in range(60)]
+    labels = spark.createDataFrame([(n, int(n < 10)) for n in range(60)], LABELS)
+    model = train_toxicity_model(spark.createDataFrame(texts, DOCUMENTS), labels)
+    assert "zarf-" in model.terms and model.terms.keys().isdisjoint(forms)
+    fresh = spark.createDataFrame([(1, "zarfling and zarfster"), (2, "scarf and zarling")], DOCUMENTS)
+    assert [row.predicted for row in score_toxicity(fresh, model).collect()] == [1, 0]
+
+
 def test_held_out_accuracy(spark, shared_tables):
     largest = f"{shared_tables}/../sf0.1"
     scored = document_toxicity(spark, largest).toPandas()

@@ -1,8 +1,9 @@
 """Score documents for abusive language, including misspelled terms and allowing for quotation.
 
 The lexicon is a trie. Intersecting it with the Levenshtein automaton of a word finds the terms within one or two
-edits of that word in a single walk. Every hit is weighed by its term, its distance and the words and quotation marks
-around it, and a small logistic model turns the amount and density of this evidence into a probability.
+edits of that word in a single walk. A term may also be a stem, which stands for all its inflections and compounds.
+Every hit is weighed by its term, its distance and the words and quotation marks around it, and a small logistic model
+turns the amount and density of this evidence into a probability.
 """
 
 from __future__ import annotations
@@ -31,8 +32,13 @@ DISTANCING_WORDS = frozenset(
 )
 # Words that aim an insult at the reader.
 ADDRESSING_WORDS = frozenset("you your yours yourself yourselves".split())
-# Digits that stand in for the letters they resemble.
-LOOKALIKES = str.maketrans("013457", "oieast")
+# Digits and symbols that stand in for the letters they resemble.
+LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
+# Ends a term that is a stem.
+ANY_ENDING = "-"
+STEM_LENGTHS = range(4, 11)
+# One document can hold several forms of a stem, so this many of its toxic sightings are put down to chance.
+STEM_DISCOUNT = 2
 
 CONTEXT_WORDS = 4
 QUOTED, DISTANCED, ADDRESSED = 0.1, 0.2, 1.5
@@ -44,7 +50,9 @@ PRIOR_COEFFICIENTS, PRIOR_PRECISION = (-5.0, 1.0, 7.0), 0.25
 FOLDS = 5
 CACHED_WORDS = 400_000
 
-WORD = re.compile(r"[^\W_]+")
+# Symbols between letters belong to the word, since they may disguise it.
+WORD = re.compile(r"[^\W_]++(?:[@$!*]++[^\W_]++)*+")
+SYMBOLS = re.compile(r"[@$!*]+")
 QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|^>.*', re.MULTILINE)
 
 
@@ -105,9 +113,10 @@ def train_toxicity_model(
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels and texts are skipped, copies of a text count once,
     and conflicting labels count as toxic. Without any label the result is the default model.
 
-    A word becomes a term if it occurs in several toxic documents and in few others. Frequent neighbours of the terms
-    that occur in clean documents are remembered as ordinary words. The coefficients are fitted on evidence gathered
-    with terms learned from the other folds, so that they do not trust the lexicon more than new text deserves.
+    A word becomes a term if it occurs in several toxic documents and in few others, and so does a stem by the counts
+    of all its forms, which covers the forms that no label has shown. Frequent neighbours of the terms that occur
+    in clean documents are remembered as ordinary words. The coefficients are fitted on evidence gathered with terms
+    learned from the other folds, so that they do not trust the lexicon more than new text deserves.
     """
     shared_folder(documents.sparkSession)
     chosen = (
@@ -140,11 +149,23 @@ def train_toxicity_model(
         )
         .checkpoint()
     )
+    word = F.col("word")
+    beginnings = F.array(*(F.when(F.length(word) >= length, word.substr(1, length)) for length in STEM_LENGTHS))
+    stems = (
+        vocabulary.select(F.explode(beginnings).alias("stem"), "in_toxic", "in_clean")
+        .where(F.col("stem").isNotNull())
+        .groupBy(F.concat("stem", F.lit(ANY_ENDING)).alias("word"))
+        .agg(
+            F.array(*(F.sum(F.col("in_toxic")[k]) - STEM_DISCOUNT for k in range(FOLDS + 1))).alias("in_toxic"),
+            F.array(*(F.sum(F.col("in_clean")[k]) for k in range(FOLDS + 1))).alias("in_clean"),
+        )
+    )
     weights = F.zip_with(
         "in_toxic", "in_clean", lambda bad, good: F.when(bad >= 2 + 3 * good, (bad - 1.5) / (bad + 2 * good + 1))
     )
     learned = (
-        vocabulary.select("word", weights.alias("weights"))
+        vocabulary.unionByName(stems)
+        .select("word", weights.alias("weights"))
         .where(F.col("weights")[FOLDS].isNotNull())
         .orderBy(F.col("weights")[FOLDS].desc(), "word")
         .limit(max_terms)
@@ -161,8 +182,9 @@ def train_toxicity_model(
             yield pa.array([word not in terms and bool(scanner[word]) for word in batch.to_pylist()], pa.bool_())
 
     neighbours = (
-        vocabulary.select("word", F.col("in_clean")[FOLDS].alias("documents"))
+        vocabulary.withColumn("documents", F.col("in_clean")[FOLDS])
         .where((F.col("documents") > 0) & resembles_term("word"))
+        .select("word", "documents")
         .orderBy(F.desc("documents"), "word")
         .limit(max_ordinary_words)
     )
@@ -205,16 +227,17 @@ def _fit_logistic(features: np.ndarray, outcome: np.ndarray) -> tuple[float, ...
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms have too many innocent neighbours to allow for misspelling."""
-    return 0 if len(term) < 5 else 1 if len(term) < 10 else 2
+    """Short terms and stems have too many innocent neighbours to allow for misspelling."""
+    return 0 if len(term) < 5 or term.endswith(ANY_ENDING) else 1 if len(term) < 10 else 2
 
 
 class LexiconAutomaton:
     """The intersection of a trie of terms with the Levenshtein automata of all words, determinised as words come.
 
-    A state is the set of trie nodes within reach of the letters read so far, each with its fewest edits. States and
-    their transitions are kept, so that after a short while a word costs one lookup per letter, and most words reach
-    the empty state after a few. The number of states depends only on the lexicon.
+    An edit adds, omits or replaces a letter, or swaps two adjacent ones. A state is the set of trie nodes within reach
+    of the letters read so far, each with its fewest edits, and of the swaps that the next letter could complete. States
+    and their transitions are kept, so that after a short while a word costs one lookup per letter, and most words
+    reach the empty state after a few. The number of states depends only on the lexicon.
     """
 
     def __init__(self, terms: Mapping[str, float]) -> None:
@@ -231,8 +254,9 @@ class LexiconAutomaton:
                 self.budget[node] = max(self.budget[node], allowed_edits(term))
             self.term_at[path[-1]] = term, allowed_edits(term)
         self.alphabet = {letter for term in terms for letter in term}
+        self.endings = {node for node, (term, _) in self.term_at.items() if term.endswith(ANY_ENDING)}
         self.numbers, self.states, self.moves, self.accepted = {}, [], [], []
-        self.dead, self.start = self._state([]), self._state([(0, 0)])
+        self.dead, self.start = self._state([], []), self._state([(0, 0)], [])
 
     def matches(self, word: str) -> list[tuple[str, int]]:
         """Every term within its allowed edits of ``word``, with the edit distance."""
@@ -247,16 +271,25 @@ class LexiconAutomaton:
     def _read(self, state: int, letter: str) -> int:
         letter = letter if letter in self.alphabet else ""
         if letter not in self.moves[state]:
-            reached = []
-            for node, edits in self.states[state]:
+            members, half_swaps = self.states[state]
+            reached, swaps = [(node, edits) for awaited, node, edits in half_swaps if awaited == letter], []
+            for node, edits in members:
+                children = self.children[node]
                 if edits < self.budget[node]:
-                    reached += [(other, edits + 1) for other in (node, *self.children[node].values())]
-                if letter in self.children[node]:
-                    reached.append((self.children[node][letter], edits))
-            self.moves[state][letter] = self._state(reached)
+                    reached += [(other, edits + 1) for other in (node, *children.values())]
+                    swaps += [
+                        (skipped, self.children[child][letter], edits + 1)
+                        for skipped, child in children.items()
+                        if letter in self.children[child]
+                    ]
+                if letter in children:
+                    reached.append((children[letter], edits))
+                if node in self.endings:
+                    reached.append((node, edits))
+            self.moves[state][letter] = self._state(reached, swaps)
         return self.moves[state][letter]
 
-    def _state(self, reached: list[tuple[int, int]]) -> int:
+    def _state(self, reached: list[tuple[int, int]], half_swaps: list[tuple[str, int, int]]) -> int:
         """The number of the state of these (node, edits) and all that follow from them by omitting letters."""
         fewest: dict[int, int] = {}
         while reached:
@@ -265,14 +298,16 @@ class LexiconAutomaton:
                 fewest[node] = edits
                 if edits < self.budget[node]:
                     reached += [(child, edits + 1) for child in self.children[node].values()]
-        members = tuple(sorted(fewest.items()))
-        if members not in self.numbers:
-            self.numbers[members] = len(self.states)
-            self.states.append(members)
+                if ANY_ENDING in self.children[node]:
+                    reached.append((self.children[node][ANY_ENDING], edits))
+        state = tuple(sorted(fewest.items())), tuple(sorted(half_swaps))
+        if state not in self.numbers:
+            self.numbers[state] = len(self.states)
+            self.states.append(state)
             self.moves.append({})
-            ended = [(*self.term_at[node], edits) for node, edits in members if node in self.term_at]
+            ended = [(*self.term_at[node], edits) for node, edits in fewest.items() if node in self.term_at]
             self.accepted.append([(term, edits) for term, allowed, edits in ended if edits <= allowed])
-        return self.numbers[members]
+        return self.numbers[state]
 
 
 class Scanner(dict):
@@ -287,6 +322,8 @@ class Scanner(dict):
             self.clear()
         is_plain = word.isalpha() or word.isdigit() or word in self.model.terms
         found = self.automaton.matches(word if is_plain else word.translate(LOOKALIKES))
+        if not found and not word.isalnum():
+            found = [match for part in SYMBOLS.split(word) if part != word for match in self[part]]
         self[word] = found = [] if found and word in self.model.ordinary_words else found
         return found
 
@@ -309,5 +346,7 @@ class Scanner(dict):
             elif not ADDRESSING_WORDS.isdisjoint(before + after):
                 weight *= ADDRESSED
             evidence += weight
-            misspelled += words[at] not in weights
+            misspelled += not any(
+                edits == 0 and term.removesuffix(ANY_ENDING) in words[at] for term, edits in self[words[at]]
+            )
         return evidence, len(words), len(hits), misspelled
