@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tickloom.llm.toxicity import (
     LexiconAutomaton,
+    Scanner,
     ToxicityModel,
     allowed_edits,
     document_toxicity,
@@ -46,6 +49,27 @@ def test_automaton_finds_exactly_the_close_terms(terms, words):
         assert sorted(automaton.matches(word)) == sorted((t, d) for t, d in distances.items() if d <= allowed_edits(t))
 
 
+@settings(deadline=None, database=None)
+@given(
+    st.sets(st.from_regex(r"[ab]{3,11}-?", fullmatch=True), max_size=8),
+    st.lists(st.text("aabbz", min_size=1, max_size=20), max_size=30),
+)
+def test_words_that_advance_together_match_as_they_do_alone(terms, words):
+    automaton, words = LexiconAutomaton(terms), [*words, *(term.strip("-") + "z" * n for term in terms for n in (1, 30))]
+    lengths = np.array([len(word) for word in words], np.int64)
+    codes, ends = np.frombuffer("".join(words).encode("utf-32-le"), "<u4"), np.cumsum(lengths)
+    found = automaton.matching_words(codes, ends - lengths, ends)
+    assert sorted(found) == [number for number, word in enumerate(words) if automaton.matches(word)]
+
+
+def test_context_does_not_cross_from_one_text_to_the_next():
+    # The insults are made up for the test.
+    texts, model = ['he said "not', "idiot", 'you" there', "", "...", "> quote", "moron"], ToxicityModel()
+    together = Scanner(model).measure(pa.array(texts), [model.terms] * len(texts))
+    assert together.tolist() == [Scanner(model).measure(pa.array([text]), [model.terms])[0].tolist() for text in texts]
+    assert together[:, :2].tolist() == [[0, 3], [1, 1], [0, 2], [0, 0], [0, 0], [0, 1], [1, 1]]
+
+
 def test_a_stem_matches_any_ending_but_no_misspelling():
     automaton = LexiconAutomaton({"grob-": 1.0, "grobnik": 1.0})
     assert automaton.matches("grob") == automaton.matches("grobzzzz") == [("grob-", 0)]

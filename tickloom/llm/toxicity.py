@@ -9,13 +9,15 @@ turns the amount and density of this evidence into a probability.
 from __future__ import annotations
 
 import re
+import sys
 from bisect import bisect_right
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import compress
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,13 @@ HALF_DENSITY, PADDING_WORDS = 0.01, 20
 PRIOR_COEFFICIENTS, PRIOR_PRECISION = (-5.0, 1.0, 7.0), 0.25
 FOLDS = 5
 CACHED_WORDS = 400_000
+SLICE_BYTES = 2 << 20
 
+CHARACTERS = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+IS_LETTER, IS_LETTER_OR_DIGIT = np.strings.isalpha(CHARACTERS), np.strings.isalnum(CHARACTERS)
+WORD = re.compile(r"[^\W_]+")
 # Symbols between letters belong to the word, since they may disguise it.
-WORD = re.compile(r"[^\W_]++(?:[@$!*]++[^\W_]++)*+")
-SYMBOLS = re.compile(r"[@$!*]+")
+INNER_SYMBOLS = re.compile(r"[@$!*](?<=[^\W_].)[@$!*]*+(?=[^\W_])")
 QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|^>.*', re.MULTILINE)
 
 
@@ -91,7 +96,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(),
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(model)
         for texts in batches:
-            found = np.array([scanner.measure(text.as_py() or "", model.terms) for text in texts]).reshape(-1, 4)
+            found = scanner.measure(texts.fill_null(""), [model.terms] * len(texts))
             score = _sigmoid(_features(found[:, 0], found[:, 1]) @ model.coefficients)
             counts = [values.astype(np.int32) for values in (score >= threshold, found[:, 2], found[:, 3])]
             yield pa.StructArray.from_arrays([score, *counts], names)
@@ -193,9 +198,7 @@ def train_toxicity_model(
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(ToxicityModel(terms, ordinary_words))
         for batch in batches:
-            folds = batch["fold"].to_pylist()
-            found = [scanner.measure(text.as_py(), fold_terms[k]) for text, k in zip(batch["text"], folds)]
-            evidence, n_words = np.array(found, float).reshape(-1, 4).T[:2]
+            evidence, n_words = scanner.measure(batch["text"], [fold_terms[k] for k in batch["fold"].to_pylist()]).T[:2]
             yield pa.record_batch({"toxic": batch["toxic"], "evidence": evidence, "n_words": n_words})
 
     measured = sample.mapInArrow(gather, "toxic int, evidence double, n_words double").collect()
@@ -240,7 +243,7 @@ class LexiconAutomaton:
     reach the empty state after a few. The number of states depends only on the lexicon.
     """
 
-    def __init__(self, terms: Mapping[str, float]) -> None:
+    def __init__(self, terms: Iterable[str]) -> None:
         self.children: list[dict[str, int]] = [{}]
         self.budget, self.term_at = [0], {}
         for term in terms:
@@ -253,7 +256,8 @@ class LexiconAutomaton:
             for node in path:
                 self.budget[node] = max(self.budget[node], allowed_edits(term))
             self.term_at[path[-1]] = term, allowed_edits(term)
-        self.alphabet = {letter for term in terms for letter in term}
+        self.alphabet = {letter for children in self.children for letter in children}
+        self.longest_match = max((len(term) + edits for term, edits in self.term_at.values()), default=0)
         self.endings = {node for node, (term, _) in self.term_at.items() if term.endswith(ANY_ENDING)}
         self.numbers, self.states, self.moves, self.accepted = {}, [], [], []
         self.dead, self.start = self._state([], []), self._state([(0, 0)], [])
@@ -268,6 +272,24 @@ class LexiconAutomaton:
                 break
         return self.accepted[state]
 
+    def matching_words(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The numbers of the words that match a term, of those between ``starts`` and ``ends`` in some code points.
+
+        All words advance together, so each distinct pair of state and letter is looked up once per step.
+        """
+        words, states, found = np.arange(len(starts)), np.full(len(starts), self.start), []
+        for step in range(self.longest_match + 1):
+            pairs = pa.array(states << 32 | codes.take(starts + step)).dictionary_encode()
+            targets = [self._read(pair >> 32, chr(pair & 0xFFFFFFFF)) for pair in pairs.dictionary.to_numpy().tolist()]
+            pair_of_word, is_over = pairs.indices.to_numpy(), starts + (step + 1) == ends
+            accepts = np.array([bool(self.accepted[target]) for target in targets], bool).take(pair_of_word)
+            found.append(words[is_over & accepts])
+            states = np.array(targets, np.int64).take(pair_of_word)
+            alive = np.flatnonzero(~is_over & (states != self.dead))
+            words, states, starts, ends = (values.take(alive) for values in (words, states, starts, ends))
+        # Only the ending of a stem keeps a word alive for longer.
+        return np.concatenate([*found, words])
+
     def _read(self, state: int, letter: str) -> int:
         letter = letter if letter in self.alphabet else ""
         if letter not in self.moves[state]:
@@ -310,12 +332,18 @@ class LexiconAutomaton:
         return self.numbers[state]
 
 
+@lru_cache(maxsize=1)
+def _worker_automaton(terms: tuple[str, ...]) -> LexiconAutomaton:
+    """The automaton that the tasks of one Python worker share, so that its states are worked out once."""
+    return LexiconAutomaton(terms)
+
+
 class Scanner(dict):
     """Maps a word to the terms that it may stand for and their distances, remembering a bounded number of words."""
 
     def __init__(self, model: ToxicityModel) -> None:
         super().__init__()
-        self.model, self.automaton = model, LexiconAutomaton(model.terms)
+        self.model, self.automaton = model, _worker_automaton(tuple(model.terms))
 
     def __missing__(self, word: str) -> list[tuple[str, int]]:
         if len(self) >= CACHED_WORDS:
@@ -323,30 +351,55 @@ class Scanner(dict):
         is_plain = word.isalpha() or word.isdigit() or word in self.model.terms
         found = self.automaton.matches(word if is_plain else word.translate(LOOKALIKES))
         if not found and not word.isalnum():
-            found = [match for part in SYMBOLS.split(word) if part != word for match in self[part]]
+            found = [match for part in WORD.findall(word) for match in self[part]]
         self[word] = found = [] if found and word in self.model.ordinary_words else found
         return found
 
-    def measure(self, text: str, weights: Mapping[str, float]) -> tuple[float, int, int, int]:
-        """A text's evidence under these weights of the terms, and its numbers of words, hits and misspelled hits."""
-        text = text.lower()
-        words = WORD.findall(text)
-        hits = list(compress(range(len(words)), map(self.__getitem__, words)))
-        quote_edges = [edge for quote in QUOTATION.finditer(text) for edge in quote.span()] if hits else []
-        offsets = [word.start() for word in WORD.finditer(text)] if quote_edges else []
-        evidence, misspelled = 0.0, 0
-        for at in hits:
+    def measure(self, texts: pa.Array, weights: Sequence[Mapping[str, float]]) -> np.ndarray:
+        """Per text, its evidence under its own weights of the terms and its numbers of words, hits and misspellings."""
+        run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        _, firsts, sizes = np.unique(run, return_index=True, return_counts=True)
+        found = np.zeros((len(texts), 4))
+        for part in map(slice, firsts.tolist(), (firsts + sizes).tolist()):
+            found[part] = self._measure_slice([text.lower() for text in texts[part].to_pylist()], weights[part])
+        return found
+
+    def _measure_slice(self, texts: list[str], weights: Sequence[Mapping[str, float]]) -> np.ndarray:
+        joined = "\n".join(["", *texts, ""])
+        text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
+        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        in_word = IS_LETTER_OR_DIGIT.take(codes)
+        for symbols in INNER_SYMBOLS.finditer(joined):
+            in_word[symbols.start() : symbols.end()] = True
+        starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+
+        # Words with digits or symbols may be disguised, so they are looked at one by one like the matches.
+        disguised = starts.searchsorted(np.flatnonzero(in_word & ~IS_LETTER.take(codes)), side="right") - 1
+        suspects = np.union1d(self.automaton.matching_words(codes, starts, ends), disguised)
+        owners = text_starts.searchsorted(starts[suspects], side="right") - 1
+        lefts = np.maximum(starts.take(suspects - CONTEXT_WORDS, mode="clip"), text_starts[owners])
+        rights = np.minimum(ends.take(suspects + CONTEXT_WORDS, mode="clip"), text_starts[owners + 1])
+        places = np.column_stack([owners, lefts, starts[suspects], ends[suspects], rights]).tolist()
+
+        evidence, hits, misspelled = ([0] * len(texts) for _ in range(3))
+        line_end, quote_edges = 0, []
+        for owner, left, start, end, right in places:
+            if not (matches := self[word := joined[start:end]]):
+                continue
+            if start > line_end:
+                line_start, line_end = joined.rfind("\n", 0, start), joined.find("\n", start)
+                quotes = QUOTATION.finditer(joined, line_start, line_end)
+                quote_edges = [edge for quote in quotes for edge in quote.span()]
             # A doubtful term is even weaker evidence when it has to be misspelled to fit.
-            weight = max(weights.get(term, 0) ** (1 + edits) * PER_EDIT**edits for term, edits in self[words[at]])
-            before, after = words[max(0, at - CONTEXT_WORDS) : at], words[at + 1 : at + 1 + CONTEXT_WORDS]
-            is_quoted = bool(quote_edges) and bisect_right(quote_edges, offsets[at]) % 2 == 1
+            weight = max(weights[owner].get(term, 0) ** (1 + edits) * PER_EDIT**edits for term, edits in matches)
+            before, after = WORD.findall(joined, left, start), WORD.findall(joined, end, right)
+            is_quoted = bisect_right(quote_edges, start) % 2 == 1
             is_distanced = not DISTANCING_WORDS.isdisjoint(before)
             if is_quoted or is_distanced:
                 weight *= QUOTED**is_quoted * DISTANCED**is_distanced
             elif not ADDRESSING_WORDS.isdisjoint(before + after):
                 weight *= ADDRESSED
-            evidence += weight
-            misspelled += not any(
-                edits == 0 and term.removesuffix(ANY_ENDING) in words[at] for term, edits in self[words[at]]
-            )
-        return evidence, len(words), len(hits), misspelled
+            evidence[owner] += weight
+            hits[owner] += 1
+            misspelled[owner] += all(edits or term.removesuffix(ANY_ENDING) not in word for term, edits in matches)
+        return np.column_stack([evidence, np.diff(starts.searchsorted(text_starts)), hits, misspelled])
