@@ -55,7 +55,8 @@ def test_automaton_finds_exactly_the_close_terms(terms, words):
     st.lists(st.text("aabbz", min_size=1, max_size=20), max_size=30),
 )
 def test_words_that_advance_together_match_as_they_do_alone(terms, words):
-    automaton, words = LexiconAutomaton(terms), [*words, *(term.strip("-") + "z" * n for term in terms for n in (1, 30))]
+    automaton = LexiconAutomaton(terms)
+    words = [*words, *(term.strip("-") + "z" * n for term in terms for n in (1, 30))]
     lengths = np.array([len(word) for word in words], np.int64)
     codes, ends = np.frombuffer("".join(words).encode("utf-32-le"), "<u4"), np.cumsum(lengths)
     found = automaton.matching_words(codes, ends - lengths, ends)
