@@ -36,11 +36,11 @@ def bars_of(spark, *prices, step=MINUTE):
 
 
 def evaluate(spark, *expressions):
-    return list(spark.range(1).selectExpr(*expressions).first())
+    return list(spark.range(1).select(*expressions).first())
 
 
-def instant(text: str) -> str:
-    return f"timestamp_micros({round(utc(text).timestamp() * 1e6)})"
+def instant(text: str):
+    return F.timestamp_micros(F.lit(round(utc(text).timestamp() * 1e6)))
 
 
 @pytest.mark.parametrize(
@@ -87,7 +87,7 @@ def test_clock_changes_and_boundaries(spark):
     ) == [False, True, True, False, False]
     year_before = clock.minus_utc_months(instant("2024-02-29 23:30"), 12)
     assert evaluate(
-        spark, clock.format_local(year_before), clock.format_local("timestamp(NULL)")
+        spark, clock.format_local(year_before), clock.format_local(F.lit(None).cast("timestamp"))
     ) == ["2023-02-28 18:30:00", None]
 
 
@@ -182,7 +182,7 @@ def test_cluster_entries_wait_until_the_cluster_is_known_to_be_over(spark):
 
 def test_entering_zones_on_proof_and_bubbles_at_once(spark):
     bars = derive(bars_of(spark, (99, 100, 100), 100.1, 101, 99), burst="int(seq = 0)", burst_spike_strength="5D")
-    (zone,) = rows_of(zones.follow_zones(bars, "burst = 1", rules=zones.ZoneRules(wait_for_retest=False)))
+    (zone,) = rows_of(zones.follow_zones(bars, F.col("burst") == 1, rules=zones.ZoneRules(wait_for_retest=False)))
     assert (zone.status, zone.proof_seq, zone.end_seq) == ("filled", 2, 2)
     entries = [rows_of(reversals.bubble_entries(bars, "burst", mode))[0] for mode in ("fade", "follow")]
     assert [(entry.direction, entry.entry_price, entry.stop_ref) for entry in entries] == [(-1, 100, 100), (1, 100, 99)]
@@ -190,7 +190,7 @@ def test_entering_zones_on_proof_and_bubbles_at_once(spark):
 
 def test_a_zone_that_was_only_grazed_is_missed(spark):
     bars = bars_of(spark, (99, 100, 100), 101, (100, 101, 101), 102)
-    (zone,) = rows_of(zones.follow_zones(bars, "seq = 0", rules=zones.ZoneRules(lifetime_bars=2)))
+    (zone,) = rows_of(zones.follow_zones(bars, F.col("seq") == 0, rules=zones.ZoneRules(lifetime_bars=2)))
     assert (zone.status, zone.end_seq) == ("missed", 3)
 
 

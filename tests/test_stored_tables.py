@@ -8,7 +8,7 @@ from tests import market
 from tests.support import MINUTE, assert_same, column, duck, rows_of, utc, write_tables
 from tickloom.plans import forecast_log, levels, quality, trading, trading_sql
 from tickloom.sources import logs
-from tickloom.sources.tables import VENUE_MEASURES, read_table
+from tickloom.sources.tables import SCHEMAS, VENUE_MEASURES
 
 
 def test_updates_touch_only_their_rows_and_columns(spark, tmp_path):
@@ -33,13 +33,19 @@ def test_publishing_widens_the_log_once(spark, shared_tables, tmp_path):
     for _ in range(2):
         forecast_log.publish_forecasts(spark, shared_tables, tmp_path)
     log = logs.read_log(spark, f"{tmp_path}/forecast_log")
-    old, new = (read_table(spark, shared_tables, name).count() for name in ("forecast_log", "model_outputs"))
+    old, new = (
+        spark.read.schema(SCHEMAS[name]).parquet(f"{shared_tables}/{name}.parquet").count()
+        for name in ("forecast_log", "model_outputs")
+    )
     assert tuple(
         log.selectExpr("count(*)", "count(DISTINCT row_id)", "count(pred_1m)").first()
     ) == (old + new, old + new, new)
 
 
 def test_backfill_in_parts_records_each_forecast_once(spark, shared_tables, tmp_path):
+    forecast_actuals = spark.read.schema(SCHEMAS["forecast_actuals"]).parquet(
+        f"{shared_tables}/forecast_actuals.parquet"
+    )
     everything = forecast_log.backfill_actuals(spark, shared_tables)
     first = rows_of(everything, "made_at")[0]
     day = str(first.made_at.date())
@@ -48,9 +54,7 @@ def test_backfill_in_parts_records_each_forecast_once(spark, shared_tables, tmp_
 
     forecast_log.backfill_actuals(spark, shared_tables, tmp_path)
     assert_same(logs.read_log(spark, f"{tmp_path}/forecast_errors"), everything)
-    added = logs.read_log(spark, f"{tmp_path}/forecast_actuals").count() - read_table(
-        spark, shared_tables, "forecast_actuals"
-    ).count()
+    added = logs.read_log(spark, f"{tmp_path}/forecast_actuals").count() - forecast_actuals.count()
     assert added == everything.count() / 4 == sum(
         column(logs.read_log(spark, f"{tmp_path}/reports/counts"), "inserted")
     )

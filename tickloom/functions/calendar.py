@@ -20,18 +20,24 @@ def _on_circle(name: str, value: str, period: int) -> dict[str, str]:
 
 def calendar(zone: str = clock.NEW_YORK) -> Formulas:
     """The local clock of ``ts``, session flags and cyclical encodings. Monday is day 0."""
+
+    def during(start: str, end: str) -> str:
+        return f"_minute >= {clock.minutes(start)} AND _minute < {clock.minutes(end)}"
+
+    seconds = f"unix_seconds(from_utc_timestamp(ts, {literal(zone)}))"
+    date = f"date_from_unix_date(int(floor({seconds} / 86400)))"
     day_angle = "2 * pi() * _minute / 1440"
     return Formulas(
         [
-            {"_minute": clock.minute_of_day("ts", zone), "day_of_week": f"weekday({clock.local_date('ts', zone)})"},
+            {"_minute": f"int(pmod({seconds}, 86400) div 60)", "day_of_week": f"weekday({date})"},
             {
                 "hour_of_day": "int(_minute div 60)",
                 "minute_of_hour": "_minute % 60",
-                "is_morning": clock.during("_minute", "09:00", "12:00"),
-                "is_afternoon": clock.during("_minute", "12:00", "16:00"),
-                "is_lunch": clock.during("_minute", "12:00", "13:30"),
-                "is_first_30min": clock.during("_minute", "00:00", "10:00"),
-                "is_last_30min": clock.during("_minute", "15:30", "24:00"),
+                "is_morning": during("09:00", "12:00"),
+                "is_afternoon": during("12:00", "16:00"),
+                "is_lunch": during("12:00", "13:30"),
+                "is_first_30min": during("00:00", "10:00"),
+                "is_last_30min": during("15:30", "24:00"),
                 "minutes_since_open": f"greatest(_minute - {clock.minutes(clock.MARKET_OPEN)}, 0)",
             },
             {

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 EPSILON = 1e-10
 """Added to divisors that may be zero where a finite result is wanted."""
 
@@ -28,12 +31,6 @@ def listed(values: Iterable[object]) -> str:
     return ", ".join(map(literal, values))
 
 
-def lookup(key: str, table: dict, default: object = None) -> str:
-    """The value that a small, fixed ``table`` holds for ``key``."""
-    cases = " ".join(f"WHEN {literal(k)} THEN {literal(v)}" for k, v in table.items())
-    return f"CASE {key} {cases} ELSE {literal(default)} END"
-
-
 def finite(value: str) -> str:
     """``value``, or null if it is NaN or infinite."""
     return f"IF(abs({value}) < double('inf'), {value}, NULL)"
@@ -44,19 +41,19 @@ def total(columns: Iterable[str]) -> str:
     return "(" + " + ".join(f"coalesce({column}, 0D)" for column in columns) + ")"
 
 
-def ticks(price: str) -> str:
+def ticks(price: Column) -> Column:
     """A price in whole steps of the row's ``tick_size``, half to even."""
-    return f"bigint(rint(({price}) / tick_size))"
+    return F.rint(price / F.col("tick_size")).cast("long")
 
 
-def factor(bps: float) -> str:
+def factor(bps: float) -> float:
     """The multiplier that moves a price by ``bps`` basis points."""
-    return literal(round(1 + bps / 1e4, 12))
+    return round(1 + bps / 1e4, 12)
 
 
-def beyond(price: str, direction: str, bps: float) -> str:
+def beyond(price: Column, direction: Column, bps: float) -> Column:
     """``price`` moved ``bps`` basis points up for direction 1 and down for -1."""
-    return f"({price} * IF({direction} > 0, {factor(bps)}, {factor(-bps)}))"
+    return price * F.when(direction > 0, factor(bps)).otherwise(factor(-bps))
 
 
 def uniform(*keys: object) -> str:

@@ -2,49 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 PRICE_PATHS = {"times": "ts", "highs": "high", "lows": "low", "closes": "close"}
 """The usual paths, by the bar column that each is made of."""
 
+Step = Column | int
+
 
-def first_step(path: str, test: str, after: object = 0, until: object = None) -> str:
-    """The first step in ``(after, until]`` whose element ``x`` passes ``test``, else null."""
-    if after != 0 or until is not None:
-        path = between(path, after, f"size({path})" if until is None else until)
-    return f"({after} + nullif(int(array_position(transform({path}, x -> {test}), true)), 0))"
+def first_step(path: Column | str, test: Callable, after: Step = 0, until: Step | None = None) -> Column:
+    """The first step in ``(after, until]`` whose element passes ``test``, else null."""
+    if isinstance(after, Column) or after or until is not None:
+        path = between(path, after, F.size(path) if until is None else until)
+    return after + F.nullif(F.array_position(F.transform(path, test), True).cast("int"), F.lit(0))
 
 
-def first_reach(path: str, level: str, sign: str, after: object = 0, until: object = None) -> str:
+def first_reach(path: Column | str, level: Column, sign: Column, after: Step = 0, until: Step | None = None) -> Column:
     """The first step at or above ``level`` for sign 1, and at or below it for sign -1.
 
     Lambdas are interpreted for every element, so sign and level are settled outside them.
     """
-    rising, falling = (first_step(path, f"x {test} wanted", after, until) for test in (">=", "<="))
-    return f"transform(array({level}), wanted -> CASE sign({sign}) WHEN 1 THEN {rising} WHEN -1 THEN {falling} END)[0]"
 
+    def search(wanted: Column) -> Column:
+        rising = first_step(path, lambda price: price >= wanted, after, until)
+        falling = first_step(path, lambda price: price <= wanted, after, until)
+        return F.when(sign > 0, rising).when(sign < 0, falling)
 
-def between(path: str, after: object, until: object) -> str:
-    """The steps in ``(after, until]``."""
-    return f"slice({path}, {after} + 1, greatest({until} - ({after}), 0))"
+    return F.transform(F.array(level), search)[0]
 
 
-def at(path: str, step: object) -> str:
-    """The element at a step; null if the step is null or the path ends before it."""
-    return f"get({path}, {step} - 1)"
+def between(path: Column | str, after: Step, until: Step) -> Column:
+    """The steps in ``(after, until]``."""
+    return F.slice(path, after + 1, F.greatest(F.lit(until - after), F.lit(0)))
 
 
-def toward(direction: str, up: str = "highs", down: str = "lows") -> str:
+def toward(direction: Column, up: str = "highs", down: str = "lows") -> Column:
     """What lies furthest in a direction: ``up`` for 1 and ``down`` for -1."""
-    return f"IF({direction} > 0, {up}, {down})"
-
-
-def path_sum(path: str) -> str:
-    """The sum of a path's elements."""
-    return f"aggregate({path}, 0D, (sum, x) -> sum + x)"
+    return F.when(direction > 0, F.col(up)).otherwise(F.col(down))
 
 
-def earliest(steps: Mapping[str, object]) -> tuple[str, str]:
+def earliest(steps: Mapping[str, Column]) -> tuple[Column, Column]:
     """The least of several nullable steps, and its name; the first listed wins a tie."""
-    step = f"least({', '.join(map(str, steps.values()))})"
-    return step, f"CASE {step} " + " ".join(f"WHEN {sql} THEN '{name}'" for name, sql in steps.items()) + " END"
+    first = F.least(*steps.values())
+    return first, F.coalesce(*(F.when(step == first, name) for name, step in steps.items()))

@@ -1,40 +1,31 @@
-"""Reading numbers, times and lines out of text. Whatever is unreadable becomes null."""
+"""Reading numbers and times out of text. Whatever is unreadable becomes null."""
 
 from __future__ import annotations
 
-from tickloom.functions.numeric import finite, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
+LINE_END = r"\r?\n"
 
-_DECIMAL = literal(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
-_ISO_INSTANT = literal(r"^\s*\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\s*$")
-_CLOCK_WITHOUT_SECONDS = literal(r"([T ]\d\d:\d\d)(?=[Z+-])")
-_PERCENT_DECORATION = literal("%' ")
-_LINE_END = literal(r"\r?\n")
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_ISO_INSTANT = r"^\s*\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\s*$"
+_CLOCK_WITHOUT_SECONDS = r"([T ]\d\d:\d\d)(?=[Z+-])"
 
 
-def number(text: str) -> str:
+def number(text: Column) -> Column:
     """A finite decimal number."""
-    return f"IF({text} RLIKE {_DECIMAL}, {finite(f'try_cast({text} AS double)')}, NULL)"
+    value = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
-def percent_digits(text: str) -> str:
+def percent_digits(text: Column) -> Column:
     """Percent text such as ``1'250,5 %`` as plain number text. A comma is the mark only without a dot."""
-    bare = f"translate({text}, {_PERCENT_DECORATION}, '')"
-    return f"IF(contains({text}, '.'), {bare}, replace({bare}, ',', '.'))"
+    bare = F.translate(text, "%' ", "")
+    return F.when(text.contains("."), bare).otherwise(F.translate(bare, ",", "."))
 
 
-def iso_instant(text: str) -> str:
+def iso_instant(text: Column) -> Column:
     """An ISO time that states its offset from UTC."""
-    complete = f"regexp_replace({text}, {_CLOCK_WITHOUT_SECONDS}, '$1:00')"
-    return f"IF({text} RLIKE {_ISO_INSTANT}, try_cast({complete} AS timestamp), NULL)"
-
-
-def lines(body: str) -> str:
-    """The lines of a text, without their LF or CRLF ends."""
-    return f"split({body}, {_LINE_END})"
-
-
-def first_line(body: str) -> str:
-    """The first line of a text."""
-    return f"split({body}, {_LINE_END}, 2)[0]"
+    complete = F.regexp_replace(text, _CLOCK_WITHOUT_SECONDS, "$1:00")
+    return F.when(text.rlike(_ISO_INSTANT), complete.try_cast("timestamp"))

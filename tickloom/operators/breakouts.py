@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.functions.numeric import literal, ticks
-from tickloom.functions.paths import at, earliest, first_reach, toward
+from tickloom.functions.numeric import ticks
+from tickloom.functions.paths import earliest, first_reach, toward
 from tickloom.operators.cleaning import PRICES, filter_session
-from tickloom.operators.frames import derive, derive_once, expand_grid, fan_out, project, record, spread
+from tickloom.operators.frames import derive_once, spread
 
 _OPEN = clock.minutes(clock.MARKET_OPEN)
 _DAY = ["symbol", "trade_date"]
@@ -133,7 +133,7 @@ def breakout_candles(days: DataFrame, or_minutes: Sequence[int], rules: Breakout
         .select("*", F.inline("ranges"))
         .withColumn("direction", F.when(close > F.col("or_high"), 1).when(close < F.col("or_low"), -1).otherwise(0))
         .withColumn("morning", ends_within(rules.morning))
-        .withColumn("candle_end", F.expr(clock.at_local_time("trade_date", "end_minute")))
+        .withColumn("candle_end", clock.at_local_time("trade_date", F.col("end_minute")))
     )
     is_after_range = F.col("end_minute") - _CANDLE_MINUTES >= _OPEN + F.col("or_minutes")
     breaks = breaks.where(F.col("covered") & is_after_range & (F.col("direction") != 0))
@@ -142,11 +142,11 @@ def breakout_candles(days: DataFrame, or_minutes: Sequence[int], rules: Breakout
 
 def tradable_days(days: DataFrame, rules: BreakoutRules = BreakoutRules()) -> DataFrame:
     """Each day's prices before the flat time as arrays of ticks. ``days`` needs ``tick_size`` and ``tick_value``."""
-    return project(
-        derive(days, usable=f"filter(bars, b -> b.minute < {clock.minutes(rules.flat_time)})"),
+    flat_minute = clock.minutes(rules.flat_time)
+    return days.withColumn("usable", F.filter("bars", lambda bar: bar["minute"] < flat_minute)).select(
         *_DAY, "tick_size", "tick_value",
-        minutes="usable.minute",
-        **{f"{price}s": f"transform(usable.{price}, x -> {ticks('x')})" for price in PRICES},
+        F.col("usable.minute").alias("minutes"),
+        *(F.transform(F.col("usable")[price], ticks).alias(f"{price}s") for price in PRICES),
     )
 
 
@@ -164,130 +164,156 @@ def breakout_entries(
     fills only if price trades a tick through it.
     """
     candle = [*_DAY, "or_minutes", "candle_end", "direction", "morning", "volume_ok", "period"]
-    soon = f"next_bar, {rules.retest_minutes + 1}"
-    nearby = project(
-        _with_day(candles, days),
+    direction, level, step, end_minute = map(F.col, ("direction", "level", "step", "end_minute"))
+    soon = F.col("next_bar"), rules.retest_minutes + 1
+    nearby = _with_day(candles, days).select(
         *candle, "end_minute", "next_bar",
-        level=ticks(toward("direction", "or_high", "or_low")),
-        opposite=ticks(toward("-direction", "or_high", "or_low")),
-        prev_extreme=ticks(toward("direction", "prev_high", "prev_low")),
-        prev_opposite=ticks(toward("-direction", "prev_high", "prev_low")),
-        minutes=f"slice(minutes, {soon})",
-        opens=f"slice(opens, {soon})",
-        adverse=f"slice({toward('-direction')}, {soon})",
+        ticks(toward(direction, "or_high", "or_low")).alias("level"),
+        ticks(toward(-direction, "or_high", "or_low")).alias("opposite"),
+        ticks(toward(direction, "prev_high", "prev_low")).alias("prev_extreme"),
+        ticks(toward(-direction, "prev_high", "prev_low")).alias("prev_opposite"),
+        F.slice("minutes", *soon).alias("minutes"),
+        F.slice("opens", *soon).alias("opens"),
+        F.slice(toward(-direction), *soon).alias("adverse"),
     )
-    in_time = f"size(filter(minutes, m -> m <= end_minute + {rules.retest_minutes}))"
-    steps = {"next_open": "1", "retest": first_reach("adverse", "level - direction", "-direction", until=in_time)}
-    filled = fan_out(nearby, ["*"], ({"entry_rule": literal(rule), "step": steps[rule]} for rule in grid.entry_rule))
-    opened = at("opens", "step")
-    entries = project(
-        filled.where(F.col("step") <= F.size("opens")),
-        *candle, "level", "opposite", "prev_extreme", "prev_opposite", "entry_rule",
-        entry_bar="next_bar + step - 1",
-        entry_ts=clock.plus_minutes("candle_end", f"{at('minutes', 'step')} - end_minute"),
-        entry_ticks=f"IF(entry_rule = 'retest' AND direction * ({opened} - level) > 0, level, {opened})",
+    in_time = F.size(F.filter("minutes", lambda minute: minute <= end_minute + rules.retest_minutes))
+    steps = {"next_open": F.lit(1), "retest": first_reach("adverse", level - direction, -direction, until=in_time)}
+    fills = (F.struct(F.lit(rule).alias("entry_rule"), steps[rule].alias("step")) for rule in grid.entry_rule)
+    opened = F.get("opens", step - 1)
+    fills_at_level = (F.col("entry_rule") == "retest") & (direction * (opened - level) > 0)
+
+    def stopped(rule: str) -> Column:
+        stop = F.col("opposite") if rule == "opposite" else level - direction * int(rule.removeprefix("level_"))
+        return F.struct(F.lit(rule).alias("stop_rule"), (direction * (F.col("entry_ticks") - stop)).alias("risk_ticks"))
+
+    return (
+        nearby.select("*", F.inline(F.array(*fills)))
+        .where(step <= F.size("opens"))
+        .select(
+            *candle, "level", "opposite", "prev_extreme", "prev_opposite", "entry_rule",
+            (F.col("next_bar") + step - 1).alias("entry_bar"),
+            clock.plus_minutes("candle_end", F.get("minutes", step - 1) - end_minute).alias("entry_ts"),
+            F.when(fills_at_level, level).otherwise(opened).alias("entry_ticks"),
+        )
+        .select("*", F.inline(F.array(*map(stopped, grid.stop_rule))))
+        .where(F.col("risk_ticks") >= rules.min_risk_ticks)
     )
 
-    def stopped(rule: str) -> dict[str, str]:
-        stop = "opposite" if rule == "opposite" else f"(level - direction * {int(rule.removeprefix('level_'))})"
-        return {"stop_rule": literal(rule), "risk_ticks": f"direction * (entry_ticks - {stop})"}
-
-    return fan_out(entries, ["*"], map(stopped, grid.stop_rule)).where(F.col("risk_ticks") >= rules.min_risk_ticks)
-
 
 def _first_of_day(entries: DataFrame, grid: BreakoutGrid) -> DataFrame:
     """The entries that are the day's first under some filters, with the list of those ``filters``."""
-    allowed = {"both": "true", "long": "direction = 1", "short": "direction = -1"}
-    same_rules = "OVER (PARTITION BY symbol, trade_date, or_minutes, entry_rule, stop_rule)"
+    allowed = {"both": F.lit(True), "long": F.col("direction") == 1, "short": F.col("direction") == -1}
+    same_rules, candle_end = Window.partitionBy(*_DAY, "or_minutes", "entry_rule", "stop_rule"), F.col("candle_end")
 
-    def if_first(volume_filter: bool, morning_only: bool, sides: str) -> str:
-        passes = " AND ".join([allowed[sides], *["volume_ok"] * volume_filter, *["morning"] * morning_only])
-        filters = record(**dict(zip(_FILTERS, map(literal, (volume_filter, morning_only, sides)))))
-        return f"IF(candle_end = min(IF({passes}, candle_end, NULL)) {same_rules}, {filters}, NULL)"
+    def if_first(volume_filter: bool, morning_only: bool, sides: str) -> Column:
+        passes = allowed[sides] & (F.col("volume_ok") | (not volume_filter)) & (F.col("morning") | (not morning_only))
+        settings = (F.lit(value).alias(name) for name, value in zip(_FILTERS, (volume_filter, morning_only, sides)))
+        return F.when(candle_end == F.min(F.when(passes, candle_end)).over(same_rules), F.struct(*settings))
 
     choices = (if_first(*choice) for choice in product(grid.volume_filter, grid.morning_only, grid.sides))
-    marked = derive(entries, _choices=f"array({', '.join(choices)})")
-    return derive_once(marked, {"filters": "array_compact(_choices)"}).where(F.size("filters") > 0).drop("_choices")
+    marked = derive_once(entries.withColumn("_choices", F.array(*choices)), {"filters": F.array_compact("_choices")})
+    return marked.where(F.size("filters") > 0).drop("_choices")
 
 
-def _target_distance(rule: str) -> str:
+def _target_distance(rule: str) -> Column:
+    risk, to_previous = F.col("risk_ticks"), F.col("prev_distance")
     if rule == "prev_day":
-        return "IF(prev_distance >= risk_ticks, prev_distance, 2D * risk_ticks)"
-    return f"{literal(2.0 if rule == 'partial' else float(rule.removesuffix('R')))} * risk_ticks"
+        return F.when(to_previous >= risk, to_previous).otherwise(2.0 * risk)
+    return float(rule.removesuffix("R")) * risk
 
 
 def _paths_from_entry(entries: DataFrame, days: DataFrame, rules: BreakoutRules) -> DataFrame:
     """Each entry with the rest of its day, counted from the entry bar."""
-    early = f"entry_bar, {rules.false_exit_candles * _CANDLE_MINUTES + 1}"
-    return project(
-        _with_day(entries, days),
+    direction, entry_bar, entry = F.col("direction"), F.col("entry_bar"), F.col("entry_ticks")
+    day_bars, early_bars = F.size("minutes"), rules.false_exit_candles * _CANDLE_MINUTES + 1
+    return _with_day(entries, days).select(
         *entries.columns, "tick_value",
-        favourable=f"slice({toward('direction')}, entry_bar, size(minutes))",
-        adverse=f"slice({toward('-direction')}, entry_bar, size(minutes))",
-        minutes="slice(minutes, entry_bar, size(minutes))",
-        early_minutes=f"slice(minutes, {early})",
-        early_closes=f"slice(closes, {early})",
-        last_step="size(minutes) - entry_bar + 1",
-        closing_gain="direction * (element_at(closes, -1) - entry_ticks)",
-        prev_distance="direction * (prev_extreme - entry_ticks)",
+        F.slice(toward(direction), entry_bar, day_bars).alias("favourable"),
+        F.slice(toward(-direction), entry_bar, day_bars).alias("adverse"),
+        F.slice("minutes", entry_bar, day_bars).alias("minutes"),
+        F.slice("minutes", entry_bar, early_bars).alias("early_minutes"),
+        F.slice("closes", entry_bar, early_bars).alias("early_closes"),
+        (day_bars - entry_bar + 1).alias("last_step"),
+        (direction * (F.element_at("closes", -1) - entry)).alias("closing_gain"),
+        (direction * (F.col("prev_extreme") - entry)).alias("prev_distance"),
     )
 
 
 def _exit_steps(paths: DataFrame, target_rules: Sequence[str], rules: BreakoutRules) -> DataFrame:
     """One row per entry and target rule, with the step at which each way out first applies."""
+    direction, entry, risk = F.col("direction"), F.col("entry_ticks"), F.col("risk_ticks")
+    until_stop, after_fill = F.coalesce("stop_step", "last_step"), (F.col("entry_rule") == "retest").cast("int")
 
-    def passes(distance: str, after: str, until: str) -> str:
-        return first_reach("favourable", f"entry_ticks + direction * ceil({distance} + 1)", "direction", after, until)
+    def passes(distance: Column, after: Column) -> Column:
+        return first_reach("favourable", entry + direction * F.ceil(distance + 1), direction, after, until_stop)
 
-    distances = dict.fromkeys(map(_target_distance, [*target_rules, "partial"]))
-    step_of = {distance: f"target_{i}" for i, distance in enumerate(distances)}
-    half_closed, until_stop = step_of[_target_distance("partial")], "coalesce(stop_step, last_step)"
-    new_candle = f"NOT get(early_minutes, i) div {_CANDLE_MINUTES} <=> early_minutes[i - 1] div {_CANDLE_MINUTES}"
-    candle_ends = f"slice(filter(sequence(1, size(early_minutes)), i -> {new_candle}), 1, {rules.false_exit_candles})"
+    def ends_candle(step: Column) -> Column:
+        this, following = (F.floor(F.get("early_minutes", index) / _CANDLE_MINUTES) for index in (step - 1, step))
+        return ~this.eqNullSafe(following)
+
+    def closes_inside(step: Column) -> Column:
+        return direction * (F.get("early_closes", step - 1) - F.col("level")) < 0
+
+    # A partial exit closes its first half at 2R, so it shares that search.
+    first_target = {rule: "2R" if rule == "partial" else rule for rule in target_rules}
+    step_of = {target: f"target_{i}" for i, target in enumerate(dict.fromkeys([*first_target.values(), "2R"]))}
+    early_steps = F.sequence(F.lit(1), F.size("early_minutes"))
+    candle_ends = F.slice(F.filter(early_steps, ends_candle), 1, rules.false_exit_candles)
+    half_closed = F.col(step_of["2R"])
     searched = derive_once(
         paths,
         {
-            "stop_step": first_reach("adverse", "entry_ticks - direction * risk_ticks", "-direction"),
-            "false_step": f"get(filter({candle_ends}, i -> direction * (early_closes[i - 1] - level) < 0), 0)",
+            "stop_step": first_reach("adverse", entry - direction * risk, -direction),
+            "false_step": F.get(F.filter(candle_ends, closes_inside), 0),
         },
-        {step: passes(distance, "int(entry_rule = 'retest')", until_stop) for distance, step in step_of.items()},
+        {step: passes(_target_distance(target), after_fill) for target, step in step_of.items()},
         {
-            "runner_stop": first_reach("adverse", "entry_ticks", "-direction", half_closed, until_stop),
-            "runner_target": passes("4 * risk_ticks", half_closed, until_stop),
+            "runner_stop": first_reach("adverse", entry, -direction, half_closed, until_stop),
+            "runner_target": passes(4 * risk, half_closed),
         },
     )
     targets = (
-        {"target_rule": literal(rule), "target_gain": distance, "target_step": step_of[distance]}
-        for rule, distance in zip(target_rules, map(_target_distance, target_rules))
+        F.struct(
+            F.lit(rule).alias("target_rule"),
+            _target_distance(target).alias("target_gain"),
+            F.col(step_of[target]).alias("target_step"),
+        )
+        for rule, target in first_target.items()
     )
-    return fan_out(searched, ["*"], targets)
+    return searched.select("*", F.inline(F.array(*targets)))
 
 
-def _outcome(cost_ticks: float) -> list[dict[str, str]]:
-    """Steps that turn :func:`_exit_steps` and a ``false_exit`` setting into the exit's reason and result."""
-    first_step, first_leg = earliest(
+def _with_outcome(steps: DataFrame, cost_ticks: float) -> DataFrame:
+    """Turn :func:`_exit_steps` and a ``false_exit`` setting into the exit's reason and result."""
+    risk, target_gain, closing_gain = F.col("risk_ticks"), F.col("target_gain"), F.col("closing_gain")
+    first_step, first_reason = earliest(
         {
-            "stop": "stop_step",
-            "target": "target_step",
-            "false_breakout": "IF(false_exit, false_step, NULL)",
-            "flat_eod": "last_step",
+            "stop": F.col("stop_step"),
+            "target": F.col("target_step"),
+            "false_breakout": F.when(F.col("false_exit"), F.col("false_step")),
+            "flat_eod": F.col("last_step"),
         }
     )
-    runner_step, runner = earliest({"stop": "runner_stop", "target": "runner_target", "flat_eod": "last_step"})
-    first_gain = f"""CASE first_leg WHEN 'stop' THEN -risk_ticks WHEN 'target' THEN target_gain
-        WHEN 'false_breakout' THEN direction * ({at("early_closes", "false_step")} - entry_ticks)
-        ELSE closing_gain END"""
-    runner_gain = "CASE runner WHEN 'stop' THEN 0 WHEN 'target' THEN 4 * risk_ticks ELSE closing_gain END"
-    runs_on = "target_rule = 'partial' AND first_leg = 'target'"
-    return [
-        {"first_leg": first_leg, "runner": runner},
-        {
-            "exit_reason": f"IF({runs_on}, runner, first_leg)",
-            "exit_step": f"IF({runs_on}, {runner_step}, {first_step})",
-            "net_ticks": f"IF({runs_on}, (target_gain + {runner_gain}) / 2, {first_gain}) - {cost_ticks}",
-        },
-        {"money": "net_ticks * tick_value"},
-    ]
+    runner_step, runner_reason = earliest(
+        {"stop": F.col("runner_stop"), "target": F.col("runner_target"), "flat_eod": F.col("last_step")}
+    )
+    first_leg, runner = F.col("first_leg"), F.col("runner")
+    false_gain = F.col("direction") * (F.get("early_closes", F.col("false_step") - 1) - F.col("entry_ticks"))
+    first_gain = (
+        F.when(first_leg == "stop", -risk)
+        .when(first_leg == "target", target_gain)
+        .when(first_leg == "false_breakout", false_gain)
+        .otherwise(closing_gain)
+    )
+    runner_gain = F.when(runner == "stop", 0).when(runner == "target", 4 * risk).otherwise(closing_gain)
+    runs_on = (F.col("target_rule") == "partial") & (first_leg == "target")
+    return (
+        steps.withColumns({"first_leg": first_reason, "runner": runner_reason})
+        .withColumn("exit_reason", F.when(runs_on, runner).otherwise(first_leg))
+        .withColumn("exit_step", F.when(runs_on, runner_step).otherwise(first_step))
+        .withColumn("net_ticks", F.when(runs_on, (target_gain + runner_gain) / 2).otherwise(first_gain) - cost_ticks)
+        .withColumn("money", F.col("net_ticks") * F.col("tick_value"))
+    )
 
 
 def resolve_exits(
@@ -299,7 +325,7 @@ def resolve_exits(
     is an early candle that closes back inside the range. Whatever is left goes flat at the day's end.
     """
     steps = _exit_steps(_paths_from_entry(entries, days, rules), grid.target_rule, rules)
-    trades = derive(expand_grid(steps, false_exit=grid.false_exit), *_outcome(rules.cost_ticks))
+    trades = _with_outcome(steps.withColumn("false_exit", F.explode(F.lit(list(grid.false_exit)))), rules.cost_ticks)
     minutes_held = F.element_at("minutes", F.col("exit_step")) - F.col("minutes")[0]
     return trades.select(
         *entries.columns, "tick_value", "target_rule", "false_exit", "exit_reason", "net_ticks", "money",

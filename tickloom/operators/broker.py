@@ -20,10 +20,10 @@ _POLL_BUCKET_SECONDS = 900
 def with_day_pnl(snapshots: DataFrame, trades: DataFrame) -> DataFrame:
     """Add ``day_pnl``: what the account had realised, at each poll, on trades entered that local day."""
     exits = trades.where(F.col("exit_ts").isNotNull()).select(
-        "account_id", "pnl", F.expr(clock.local_date("entry_ts")).alias("day"), F.col("exit_ts").alias("taken_at")
+        "account_id", "pnl", clock.local_date("entry_ts").alias("day"), F.col("exit_ts").alias("taken_at")
     )
     timeline = (
-        snapshots.withColumns({"day": F.expr(clock.local_date("taken_at")), "is_poll": F.lit(True)})
+        snapshots.withColumns({"day": clock.local_date("taken_at"), "is_poll": F.lit(True)})
         .unionByName(exits.withColumn("is_poll", F.lit(False)), allowMissingColumns=True)
     )
     totals = accumulate(timeline, by_second(["account_id", "day"], "taken_at", "is_poll"), day_pnl=running_sum("pnl"))
@@ -51,7 +51,7 @@ def decide(quoted: DataFrame, forecast_log: DataFrame, policy: TradingPolicy) ->
     value, decision = F.col("portfolio_value"), F.col("decision")
     spendable = F.least("buying_power", policy.max_position_share * value)
     first_reason = (
-        F.when(~F.expr(clock.in_trading_window("taken_at", policy.market_buffer_minutes)), "closed")
+        F.when(~clock.in_trading_window("taken_at", policy.market_buffer_minutes), "closed")
         .when(F.col("day_pnl") < -policy.daily_loss_limit * value, "loss_limit")
         .when(F.col("holding"), "holding")
         .when(F.col("row_id").isNull(), "no_forecast")
@@ -224,7 +224,7 @@ def account_states(snapshots: DataFrame, trades: DataFrame, recent: int = 30) ->
     known = known.where(F.col("entry_ts") <= F.col("taken_at"))
 
     is_open = F.coalesce(F.col("exit_ts") > F.col("taken_at"), F.lit(True))
-    is_from_today = F.expr(clock.local_date("entry_ts")) == F.expr(clock.local_date("taken_at"))
+    is_from_today = clock.local_date("entry_ts") == clock.local_date("taken_at")
     totals = known.groupBy("account_id").agg(
         F.count_if(is_open).alias("open_trades"),
         F.sum(F.when(is_from_today & ~is_open, F.col("pnl"))).alias("daily_pnl"),

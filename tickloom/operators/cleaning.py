@@ -69,8 +69,8 @@ def filter_session(
 ) -> DataFrame:
     """Bars from ``start`` until before ``end`` local time, with their ``trade_date`` and ``minute``."""
     return (
-        bars.withColumn("trade_date", F.expr(clock.local_date("ts", zone)))
-        .withColumn("minute", F.expr(clock.minute_of_day("ts", zone)))
+        bars.withColumn("trade_date", clock.local_date("ts", zone))
+        .withColumn("minute", clock.minute_of_day("ts", zone))
         .where((F.col("minute") >= clock.minutes(start)) & (F.col("minute") < clock.minutes(end)))
     )
 
@@ -129,7 +129,7 @@ class ZeroRule:
 
     def applies(self) -> Column:
         """The rows that this rule covers, as a condition."""
-        date = F.expr(clock.utc_date("ts"))
+        date = clock.utc_date("ts")
         tests = [F.col(name) == 0 for name in self.columns] if self.only_together else []
         if self.venue:
             tests.append(F.col("venue") == self.venue)
@@ -147,7 +147,7 @@ def repair_series(rows: DataFrame, rules: Sequence[ZeroRule], clock_offset_minut
         for name in dict.fromkeys(name for rule in rules for name in rule.columns)
     }
     return (
-        rows.withColumn("ts", F.expr(clock.plus_minutes("ts", clock_offset_minutes)))
+        rows.withColumn("ts", clock.plus_minutes("ts", clock_offset_minutes))
         .withColumn("repaired", sum((F.when(test, 1).otherwise(0) for test in is_false_zero.values()), F.lit(0)))
         .withColumns({name: F.when(test, None).otherwise(F.col(name)) for name, test in is_false_zero.items()})
     )

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import ticks
-from tickloom.functions.paths import at, between, first_reach, first_step, toward
+from tickloom.functions.paths import between, first_reach, first_step, toward
 from tickloom.functions.running import running_max
 from tickloom.functions.windows import Formulas, chunk_so_far, next_value, trailing
-from tickloom.operators.frames import derive_once, fan_out, project
+from tickloom.operators.frames import derive_once
 from tickloom.operators.series import BY_BAR_NO, Series, accumulate, padded_chunks, with_paths
 from tickloom.runtime import materialize
 
@@ -35,7 +34,7 @@ def price_clusters(bars: DataFrame, min_bars: int = 15, envelope_ticks: int = 22
     ``bars`` needs ``tick_size``. Each chunk totals its own pieces of clusters, and pieces are then
     joined across chunks, so a cluster can be of any length.
     """
-    is_narrow = f"seq >= {min_bars - 1} AND {ticks('_highest - _lowest')} <= {envelope_ticks}"
+    is_narrow = f"seq >= {min_bars - 1} AND rint((_highest - _lowest) / tick_size) <= {envelope_ticks}"
     membership = Formulas(
         [
             {"_highest": trailing("max(high)", min_bars), "_lowest": trailing("min(low)", min_bars)},
@@ -77,38 +76,40 @@ def cluster_entries(
     ``reclaim`` fades a break at the first close back inside. Where clusters give the same entry, the
     most recent one counts.
     """
-    known = project(clusters, "symbol", "cluster_low", "cluster_high", seq=f"last_seq + {min_bars - 1}")
+    low, high, tick, side, edge = map(F.col, ("cluster_low", "cluster_high", "tick_size", "side", "edge"))
+    broke, reclaimed = F.col("broke"), F.col("reclaim")
+    known = clusters.select("symbol", low, high, (F.col("last_seq") + min_bars - 1).alias("seq"))
     paths = with_paths(known, bars, watch_bars, highs="high", lows="low", closes="close", tick_sizes="tick_size")
     searched = derive_once(
         paths,
-        {"tick_size": at("tick_sizes", 1), "broke": first_step("closes", "x > cluster_high OR x < cluster_low")},
-        {"side": f"int(sign({at('closes', 'broke')} - cluster_high))"},
-        {"edge": toward("side", "cluster_high", "cluster_low")},
-        {"proof": first_reach("closes", f"edge + side * {away_ticks} * tick_size", "side", "broke - 1")},
+        {"tick_size": F.get("tick_sizes", 0), "broke": first_step("closes", lambda close: ~close.between(low, high))},
+        {"side": F.signum(F.get("closes", broke - 1) - high).cast("int")},
+        {"edge": toward(side, "cluster_high", "cluster_low")},
+        {"proof": first_reach("closes", edge + side * away_ticks * tick, side, broke - 1)},
         {
-            "retest": first_reach(toward("-side"), "edge - side * tick_size / 2", "-side", "proof"),
-            "reclaim": first_step("closes", "side * (edge - x) > 0", "broke"),
+            "retest": first_reach(toward(-side), edge - side * tick / 2, -side, F.col("proof")),
+            "reclaim": first_step("closes", lambda close: side * (edge - close) > 0, broke),
         },
     )
-    excursion = between(toward("side"), "broke - 1", "reclaim")
-    retest = {
-        "entry_type": "'retest'",
-        "waited": "retest",
-        "direction": "side",
-        "entry_price": "edge",
-        "stop_ref": f"edge - side * least(cluster_high - cluster_low, {max_stop_ticks} * tick_size)",
-    }
-    reclaim = {
-        "entry_type": "'reclaim'",
-        "waited": "reclaim",
-        "direction": "-side",
-        "entry_price": at("closes", "reclaim"),
-        "stop_ref": toward("side", f"array_max({excursion})", f"array_min({excursion})"),
-    }
-    entries = fan_out(
-        searched, ["symbol", "seq AS known_seq", "tick_size"], [retest, reclaim]
-    ).where(F.col("waited").isNotNull())
+    excursion = between(toward(side), broke - 1, reclaimed)
+    retest = F.struct(
+        F.lit("retest").alias("entry_type"),
+        F.col("retest").alias("waited"),
+        side.alias("direction"),
+        edge.alias("entry_price"),
+        (edge - side * F.least(high - low, max_stop_ticks * tick)).alias("stop_ref"),
+    )
+    reclaim = F.struct(
+        F.lit("reclaim").alias("entry_type"),
+        reclaimed.alias("waited"),
+        (-side).alias("direction"),
+        F.get("closes", reclaimed - 1).alias("entry_price"),
+        F.when(side > 0, F.array_max(excursion)).otherwise(F.array_min(excursion)).alias("stop_ref"),
+    )
     details = ("tick_size", "waited", "direction", "entry_price", "stop_ref")
-    return entries.groupBy("symbol", "entry_type", (F.col("known_seq") + F.col("waited")).alias("seq")).agg(
-        *(F.max_by(name, "known_seq").alias(name) for name in details)
+    return (
+        searched.select("symbol", F.col("seq").alias("known_seq"), "tick_size", F.inline(F.array(retest, reclaim)))
+        .where(F.col("waited").isNotNull())
+        .groupBy("symbol", "entry_type", (F.col("known_seq") + F.col("waited")).alias("seq"))
+        .agg(*(F.max_by(name, "known_seq").alias(name) for name in details))
     )

@@ -6,16 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.functions.feature_sets import WARMUP_BARS, FeatureSet
-from tickloom.functions.paths import path_sum
 from tickloom.functions.running import previous, series_length
 from tickloom.functions.windows import Formulas
 from tickloom.operators.cleaning import PRICES
-from tickloom.operators.frames import derive_once, join_lookup, project
+from tickloom.operators.frames import derive_once, join_lookup
 from tickloom.operators.labels import future_closes
 from tickloom.operators.quantiles import exact_quantiles
 from tickloom.operators.series import BY_MINUTE, Series, accumulate, number_rows, with_formulas, with_paths
@@ -95,7 +94,7 @@ def holdout_starts(bars: DataFrame, test_months: int = 12) -> DataFrame:
 
     As a position, the cut keeps stages in bar order even where times step back.
     """
-    cuts = bars.groupBy("symbol").agg(F.expr(clock.minus_utc_months("max(ts)", test_months)).alias("cut"))
+    cuts = bars.groupBy("symbol").agg(clock.minus_utc_months(F.max("ts"), test_months).alias("cut"))
     earlier_bars = F.count_if(F.col("ts") < F.col("cut"))
     return join_lookup(bars, cuts, ["symbol"]).groupBy("symbol").agg(earlier_bars.alias("test_start"))
 
@@ -133,12 +132,6 @@ def standardize_by_fold(
     return join_lookup(assigned.where(fold >= 0), per_fold, [*keys, "fold"]).withColumns(scores).drop(*statistics)
 
 
-def _deviation(values: str, lost_degrees: int) -> str:
-    mean = f"{path_sum(values)} / size({values})"
-    squares = f"transform(array({mean}), mean -> aggregate({values}, 0D, (sum, x) -> sum + (x - mean) * (x - mean)))[0]"
-    return f"sqrt({squares} / (size({values}) - {lost_degrees}))"
-
-
 def sequence_windows(
     bars: DataFrame, length: int = 60, horizon: int = 15, stride: int = 5, normalize: str = "last"
 ) -> DataFrame:
@@ -148,26 +141,32 @@ def sequence_windows(
     window's last close and its sample deviation. With ``softplus`` closes first go through the
     inverse softplus, which keeps restored forecasts positive, and these are mean and deviation.
     """
-    ends = bars.where((F.col("seq") >= length - 1) & ((F.col("seq") - length + 1) % stride == 0))
-    value = {"last": "close", "softplus": "close + ln(-expm1(-close))"}[normalize]
-    paths = with_paths(
-        project(ends, "symbol", "ts", seq=f"seq - {length}"), bars, length + horizon, path=value, volumes="volume"
-    )
+    seq, close, seen, mean, squares = map(F.col, ("seq", "close", "seen", "mean", "squares"))
+    ends = bars.where((seq >= length - 1) & ((seq - length + 1) % stride == 0))
+    value = {"last": close, "softplus": close + F.ln(-F.expm1(-close))}[normalize]
+    starts = ends.select("symbol", "ts", (seq - length).alias("seq"))
+    paths = with_paths(starts, bars, length + horizon, path=value, volumes="volume")
     if normalize == "last":
-        center, scale = f"seen[{length - 1}]", f"IF(array_min(seen) < array_max(seen), {_deviation('seen', 1)}, 1)"
+        center = seen[length - 1]
+        scale = F.when(F.array_min(seen) < F.array_max(seen), F.sqrt(squares / (length - 1))).otherwise(1.0)
     else:
-        center, scale = f"{path_sum('seen')} / {length}", f"{_deviation('seen', 0)} + {FLOAT16_EPSILON}"
+        center, scale = mean, F.sqrt(squares / length) + FLOAT16_EPSILON
     windows = derive_once(
         paths.where(F.size("path") == length + horizon),
-        {"seen": f"slice(path, 1, {length})"},
+        {"seen": F.slice("path", 1, length)},
+        {"mean": F.aggregate(seen, F.lit(0.0), lambda total, x: total + x) / length},
+        {"squares": F.aggregate(seen, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean))},
         {"center": center, "scale": scale},
     )
-    return project(
-        windows,
+
+    def normalized(x: Column) -> Column:
+        return (x - F.col("center")) / F.col("scale")
+
+    return windows.select(
         "symbol", "ts", "center", "scale",
-        closes="transform(seen, x -> (x - center) / scale)",
-        volumes=f"slice(volumes, 1, {length})",
-        target=f"transform(slice(path, {length + 1}, {horizon}), x -> (x - center) / scale)",
+        F.transform(seen, normalized).alias("closes"),
+        F.slice("volumes", 1, length).alias("volumes"),
+        F.transform(F.slice("path", length + 1, horizon), normalized).alias("target"),
     )
 
 
@@ -178,9 +177,9 @@ def median_spacing(bars: DataFrame) -> DataFrame:
     return exact_quantiles(gaps, ["symbol"], "seconds", spacing=0.5)
 
 
-def steps_ahead(ts: str, steps: str) -> str:
+def steps_ahead(ts: str, steps: str) -> Column:
     """The expected time of the bar that many steps later, at the row's ``spacing``."""
-    return f"timestamp_micros(unix_micros({ts}) + bigint(rint({steps} * spacing * 1e6)))"
+    return F.timestamp_micros(F.unix_micros(ts) + F.rint(F.col(steps) * F.col("spacing") * 1e6).cast("long"))
 
 
 def pad_future(bars: DataFrame, count: int) -> DataFrame:
@@ -196,7 +195,7 @@ def pad_future(bars: DataFrame, count: int) -> DataFrame:
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(count))))
         .select(
             "symbol",
-            F.expr(steps_ahead("last_ts", "step")).alias("ts"),
+            steps_ahead("last_ts", "step").alias("ts"),
             *(F.col("last_close").alias(price) for price in PRICES),
             F.lit(0.0).alias("volume"),
             F.lit(True).alias("is_future"),

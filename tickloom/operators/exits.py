@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.feature_sets import FeatureSet
-from tickloom.functions.numeric import lookup
-from tickloom.functions.paths import PRICE_PATHS, at, between, earliest, first_reach, first_step, toward
+from tickloom.functions.paths import PRICE_PATHS, between, earliest, first_reach, first_step, toward
 from tickloom.functions.windows import Formulas, lead
-from tickloom.operators.frames import derive, derive_once, fan_out, project, record
+from tickloom.operators.frames import derive_once
 from tickloom.operators.labels import percent_touches
 from tickloom.operators.overlap import select_non_overlapping
 from tickloom.operators.series import with_paths
@@ -51,98 +50,111 @@ def with_rules(entries: DataFrame, rules: Mapping[str, TradeRules]) -> DataFrame
     """Give each entry the rules of its ``setup`` as the struct ``rules``; other setups drop out."""
     kinds = {"hold_bars": "int", "invalidation_bars": "int", "limit_entry": "boolean"}
 
-    def by_setup(name: str) -> str:
-        values = {setup: getattr(chosen, name) for setup, chosen in rules.items()}
-        return f"{kinds.get(name, 'double')}({lookup('setup', values)})"
+    def by_setup(name: str) -> Column:
+        values = (F.when(F.col("setup") == setup, getattr(chosen, name)) for setup, chosen in rules.items())
+        return F.coalesce(*values).cast(kinds.get(name, "double")).alias(name)
 
     wanted = entries.where(F.col("setup").isin(list(rules)))
-    return derive(wanted, rules=record(**{field.name: by_setup(field.name) for field in fields(TradeRules)}))
+    return wanted.withColumn("rules", F.struct(*(by_setup(field.name) for field in fields(TradeRules))))
 
 
-def with_risk(entries: DataFrame, buffered: str = "stop_ref") -> DataFrame:
+def with_risk(entries: DataFrame, buffered: Column | None = None) -> DataFrame:
     """Add ``risk``, the distance to a stop beyond ``stop_ref``, and whether it is ``too_wide``.
 
-    ``entries`` comes from :func:`with_rules`. The buffer is a share of the price ``buffered``.
+    ``entries`` comes from :func:`with_rules`. The buffer is a share of the price ``buffered``, or of ``stop_ref``.
     """
-    stop = f"stop_ref - direction * {buffered} * rules.stop_buffer_bps / 1e4"
-    return derive(
-        entries,
-        {"risk": f"greatest(abs(entry_price - ({stop})), entry_price * rules.min_risk_bps / 1e4)"},
-        {"risk_bps": "1e4 * risk / entry_price"},
-        too_wide="coalesce(risk_bps > rules.max_risk_bps, false)",
+    entry, stop_ref, rules = F.col("entry_price"), F.col("stop_ref"), F.col("rules")
+    stop = stop_ref - F.col("direction") * (stop_ref if buffered is None else buffered) * rules["stop_buffer_bps"] / 1e4
+    return (
+        entries.withColumn("risk", F.greatest(F.abs(entry - stop), entry * rules["min_risk_bps"] / 1e4))
+        .withColumn("risk_bps", 1e4 * F.col("risk") / entry)
+        .withColumn("too_wide", F.coalesce(F.col("risk_bps") > rules["max_risk_bps"], F.lit(False)))
     )
 
 
-def _trailing_stop() -> str:
+def _trailing_stop() -> Column:
     """The step at which a stop that follows the best earlier price is reached, and its level then."""
-    followed = "direction * greatest(direction * s.level, direction * bar.favourable - rules.trail_r * risk)"
-    reached = "direction * (bar.adverse - s.level) <= 0"
-    moved = record(step="s.step + 1", level=f"IF({reached}, s.level, {followed})", found=reached)
-    return f"""aggregate(arrays_zip(favourable, adverse), {record(step=0, level="stop", found="false")},
-        (s, bar) -> IF(s.found, s, {moved}), s -> IF(s.found, s, NULL))"""
+    direction, distance = F.col("direction"), F.col("rules.trail_r") * F.col("risk")
+
+    def advance(state: Column, bar: Column) -> Column:
+        followed = direction * F.greatest(direction * state["level"], direction * bar["favourable"] - distance)
+        reached = direction * (bar["adverse"] - state["level"]) <= 0
+        level = F.when(reached, state["level"]).otherwise(followed)
+        moved = F.struct((state["step"] + 1).alias("step"), level.alias("level"), reached.alias("found"))
+        return F.when(state["found"], state).otherwise(moved)
+
+    start = F.struct(F.lit(0).alias("step"), F.col("stop").alias("level"), F.lit(False).alias("found"))
+    return F.aggregate(F.arrays_zip("favourable", "adverse"), start, advance, lambda end: F.when(end["found"], end))
 
 
 def _exit_steps(paths: DataFrame) -> DataFrame:
     """The step of every event along paths that begin with the entry bar, and the one that ends the trade."""
+    entry, direction, stop, rules = map(F.col, ("entry_price", "direction", "stop", "rules"))
+
+    def in_r(multiple: Column | int) -> Column:
+        return entry + direction * multiple * F.col("risk")
 
-    def in_r(multiple: str) -> str:
-        return f"entry_price + direction * {multiple} * risk"
+    def later(path: Column | str) -> Column:
+        return between(path, 1, rules["hold_bars"] + 1)
 
-    def later(path: str) -> str:
-        return between(path, 1, "rules.hold_bars + 1")
+    def reaches(level: Column) -> Column:
+        return F.when(level.isNotNull(), first_reach("favourable", level, direction))
 
-    def reaches(level: str) -> str:
-        return f"IF(({level}) IS NULL, NULL, {first_reach('favourable', level, 'direction')})"
+    def invalidates(close: Column) -> Column:
+        return direction * (close - F.col("level")) < 0
 
-    stopped_at_once = f"rules.limit_entry AND direction * ({at(toward('-direction'), 1)} - stop) <= 0"
+    stopped_at_once = rules["limit_entry"] & (direction * (F.get(toward(-direction), 0) - stop) <= 0)
     held, reason = earliest(
         {
-            "stop": "least(first_stop, stop_at_entry, trailed.step)",
-            "target": "target_step",
-            "invalidated": "invalid_step",
-            "time": "IF(size(times) > rules.hold_bars, rules.hold_bars, NULL)",
+            "stop": F.least("first_stop", "stop_at_entry", "trailed.step"),
+            "target": F.col("target_step"),
+            "invalidated": F.col("invalid_step"),
+            "time": F.when(F.size("times") > rules["hold_bars"], rules["hold_bars"]),
         }
     )
     return derive_once(
         paths,
         {
-            "stop": in_r("-1"),
-            "target": f"coalesce(entry_price * (1 + direction * rules.target_bps / 1e4), {in_r('rules.target_r')})",
-            "favourable": later(toward("direction")),
-            "adverse": later(toward("-direction")),
+            "stop": in_r(-1),
+            "target": F.coalesce(entry * (1 + direction * rules["target_bps"] / 1e4), in_r(rules["target_r"])),
+            "favourable": later(toward(direction)),
+            "adverse": later(toward(-direction)),
         },
         {
-            "first_stop": f"IF({stopped_at_once}, 0, {first_reach('adverse', 'stop', '-direction')})",
-            "target_step": reaches("target"),
-            "partial_step": reaches(in_r("rules.partial_r")),
-            "breakeven_step": reaches(in_r("rules.breakeven_r")),
-            "trailed": f"IF(rules.trail_r IS NULL, NULL, {_trailing_stop()})",
-            "invalid_step": first_step(later("closes"), "direction * (x - level) < 0", until="rules.invalidation_bars"),
+            "first_stop": F.when(stopped_at_once, 0).otherwise(first_reach("adverse", stop, -direction)),
+            "target_step": reaches(F.col("target")),
+            "partial_step": reaches(in_r(rules["partial_r"])),
+            "breakeven_step": reaches(in_r(rules["breakeven_r"])),
+            "trailed": F.when(rules["trail_r"].isNotNull(), _trailing_stop()),
+            "invalid_step": first_step(later("closes"), invalidates, until=rules["invalidation_bars"]),
         },
-        {"stop_at_entry": first_reach("adverse", "entry_price", "-direction", "least(partial_step, breakeven_step)")},
-        {"bars_held": held, "exit_reason": f"coalesce({reason}, 'open')"},
+        {"stop_at_entry": first_reach("adverse", entry, -direction, F.least("partial_step", "breakeven_step"))},
+        {"bars_held": held, "exit_reason": F.coalesce(reason, F.lit("open"))},
     )
 
 
 def _with_result(trades: DataFrame) -> DataFrame:
     """Add the ``gain`` in price and ``net_bps`` after fees, allowing for a part that was closed early."""
-    stop_gain = (
-        "greatest(-risk, IF(stop_at_entry = bars_held, 0, NULL),"
-        " IF(trailed.step = bars_held, direction * (trailed.level - entry_price), NULL))"
+    entry, direction, risk, rules = map(F.col, ("entry_price", "direction", "risk", "rules"))
+    held, reason, early = F.col("bars_held"), F.col("exit_reason"), F.col("closed_early")
+    stop_gain = F.greatest(
+        -risk,
+        F.when(F.col("stop_at_entry") == held, 0.0),
+        F.when(F.col("trailed.step") == held, direction * (F.col("trailed.level") - entry)),
     )
     last_gain = (
-        f"CASE exit_reason WHEN 'stop' THEN {stop_gain} WHEN 'target' THEN direction * (target - entry_price)"
-        f" ELSE direction * ({at('closes', 'bars_held + 1')} - entry_price) END"
+        F.when(reason == "stop", stop_gain)
+        .when(reason == "target", direction * (F.col("target") - entry))
+        .otherwise(direction * (F.get("closes", held) - entry))
     )
-    fees = (
-        "IF(rules.limit_entry, rules.maker_bps, rules.taker_bps) + closed_early * rules.maker_bps"
-        " + (1 - closed_early) * IF(exit_reason = 'target', rules.maker_bps, rules.taker_bps)"
-    )
-    return derive(
-        trades,
-        {"closed_early": "IF(partial_step + int(exit_reason = 'stop') <= bars_held, rules.partial_share, 0)"},
-        {"gain": f"closed_early * coalesce(rules.partial_r, 0) * risk + (1 - closed_early) * {last_gain}"},
-        net_bps=f"1e4 * gain / entry_price - ({fees})",
+    maker, taker = rules["maker_bps"], rules["taker_bps"]
+    entry_fee = F.when(rules["limit_entry"], maker).otherwise(taker)
+    fees = entry_fee + early * maker + (1 - early) * F.when(reason == "target", maker).otherwise(taker)
+    took_partial = F.col("partial_step") + (reason == "stop").cast("int") <= held
+    return (
+        trades.withColumn("closed_early", F.when(took_partial, rules["partial_share"]).otherwise(0.0))
+        .withColumn("gain", early * F.coalesce(rules["partial_r"], F.lit(0.0)) * risk + (1 - early) * last_gain)
+        .withColumn("net_bps", 1e4 * F.col("gain") / entry - fees)
     )
 
 
@@ -152,15 +164,14 @@ def resolve_exits(entries: DataFrame, bars: DataFrame, longest_hold: int) -> Dat
     ``entries`` comes from :func:`with_risk` and has the ``seq`` of its bar. Within a bar the stop
     comes first, then the target, invalidation and the time limit. Unfinished trades are ``open``.
     """
-    own_columns = [name for name in entries.columns if name != "rules"]
+    own_columns, seq = [name for name in entries.columns if name != "rules"], F.col("seq")
     if "level" not in own_columns:
-        entries = derive(entries, level="double(NULL)")
-    paths = with_paths(derive(entries, seq="seq - 1"), bars, longest_hold + 1, **PRICE_PATHS)
-    return project(
-        _with_result(_exit_steps(derive(paths, seq="seq + 1"))),
+        entries = entries.withColumn("level", F.lit(None).cast("double"))
+    paths = with_paths(entries.withColumn("seq", seq - 1), bars, longest_hold + 1, **PRICE_PATHS)
+    return _with_result(_exit_steps(paths.withColumn("seq", seq + 1))).select(
         *own_columns, "exit_reason", "gain", "net_bps",
-        exit_seq="seq + bars_held",
-        exit_ts=at("times", "bars_held + 1"),
+        (seq + F.col("bars_held")).alias("exit_seq"),
+        F.get("times", F.col("bars_held")).alias("exit_ts"),
     )
 
 
@@ -168,7 +179,8 @@ def take_trades(entries: DataFrame, bars: DataFrame, rules: Mapping[str, TradeRu
     """The trades of each symbol and setup when an entry is taken only after the last trade's exit bar."""
     longest = max(chosen.hold_bars for chosen in rules.values())
     resolved = resolve_exits(entries.where(~F.col("too_wide")), bars, longest)
-    return select_non_overlapping(resolved, ["symbol", "setup"], "seq", "exit_seq + 1", longest + 1)
+    resolved = resolved.withColumn("free_from", F.col("exit_seq") + 1)
+    return select_non_overlapping(resolved, ["symbol", "setup"], "seq", "free_from", longest + 1).drop("free_from")
 
 
 def spaced_trades(
@@ -183,14 +195,18 @@ def spaced_trades(
     distances = [stop_bps, target_bps]
     touched = percent_touches(bars, distances, distances, hold_bars, FeatureSet(timeout, timeout.names))
 
-    def book(direction: int, favour: str, against: str) -> dict[str, object]:
-        time_limit = f"IF(move_bps IS NULL, NULL, {hold_bars})"
-        held, reason = earliest({"stop": f"{against}[0]", "target": f"{favour}[1]", "time": time_limit})
-        gross = f"coalesce({lookup(reason, {'stop': -stop_bps, 'target': target_bps})}, {direction} * move_bps)"
-        return {"direction": direction, "bars_held": held, "exit_reason": reason, "gross_bps": gross}
-
-    candidates = fan_out(
-        touched, ["symbol", "seq"], [book(1, "up_steps", "down_steps"), book(-1, "down_steps", "up_steps")]
-    )
-    free_from = f"seq + IF(bars_held < {spacing_bars}, {spacing_bars}, bars_held)"
-    return select_non_overlapping(candidates, ["symbol", "direction"], "seq", free_from, max(hold_bars, spacing_bars))
+    def book(direction: int, favour: str, against: str) -> Column:
+        time_limit = F.when(F.col("move_bps").isNotNull(), hold_bars)
+        held, reason = earliest({"stop": F.col(against)[0], "target": F.col(favour)[1], "time": time_limit})
+        at_barrier = F.when(reason == "stop", -stop_bps).when(reason == "target", target_bps)
+        return F.struct(
+            F.lit(direction).alias("direction"),
+            held.alias("bars_held"),
+            reason.alias("exit_reason"),
+            at_barrier.otherwise(direction * F.col("move_bps")).alias("gross_bps"),
+            (F.col("seq") + F.when(held < spacing_bars, spacing_bars).otherwise(held)).alias("free_from"),
+        )
+
+    books = F.array(book(1, "up_steps", "down_steps"), book(-1, "down_steps", "up_steps"))
+    candidates, reach = touched.select("symbol", "seq", F.inline(books)), max(hold_bars, spacing_bars)
+    return select_non_overlapping(candidates, ["symbol", "direction"], "seq", "free_from", reach).drop("free_from")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import clock, metrics
 from tickloom.functions.numeric import ticks
-from tickloom.functions.paths import at, earliest, first_reach, toward
+from tickloom.functions.paths import earliest, first_reach, toward
 from tickloom.operators.asof import nearest_join
-from tickloom.operators.frames import derive, derive_once, project
+from tickloom.operators.frames import derive_once
 from tickloom.operators.series import with_paths
 from tickloom.sources.tables import QUANTILE_LEVELS
 
@@ -129,13 +129,13 @@ def forecast_calendar(
         symbols.select("symbol", F.explode(F.when(first <= last, F.sequence(first, last))).alias("day"))
         .where(F.weekday("day") < 5)
         .withColumn("minute", F.explode(F.lit([60 * hour for hour in hours])))
-        .select("symbol", "day", F.expr(clock.at_local_time("day", "minute")).alias("made_at"))
+        .select("symbol", "day", clock.at_local_time("day", F.col("minute")).alias("made_at"))
     )
 
 
 def with_base_time(forecasts: DataFrame) -> DataFrame:
     """The logged forecasts whose local ``last_price_time`` is readable, with that instant as ``base_ts``."""
-    return forecasts.withColumn("base_ts", F.expr(clock.parse_local("last_price_time"))).dropna(subset=["base_ts"])
+    return forecasts.withColumn("base_ts", clock.parse_local("last_price_time")).dropna(subset=["base_ts"])
 
 
 def match_actuals(
@@ -143,7 +143,7 @@ def match_actuals(
 ) -> DataFrame:
     """Per forecast from :func:`with_base_time` and horizon, the nearest bar's close and the errors."""
     probes = to_long(forecasts, ["symbol", "made_at", "last_price", "base_ts"], horizons, pred="pred_{}m")
-    due, closes = clock.plus_minutes("base_ts", "horizon"), bars.select("symbol", "ts", "close")
+    due, closes = clock.plus_minutes("base_ts", F.col("horizon")), bars.select("symbol", "ts", "close")
     pred, actual = F.col("pred"), F.col("bar.close")
     return nearest_join(probes, due, closes, tolerance_minutes=tolerance_minutes, name="bar").select(
         *probes.columns,
@@ -157,7 +157,7 @@ def match_actuals(
 
 def with_future(outputs: DataFrame, bars: DataFrame, steps: int, /, **paths: str) -> DataFrame:
     """The outputs that have a bar at their origin, with its ``close`` and the bars after it."""
-    origins = project(bars, "symbol", "seq", "close", origin_ts="ts")
+    origins = bars.select("symbol", "seq", "close", F.col("ts").alias("origin_ts"))
     return with_paths(outputs.join(origins, ["symbol", "origin_ts"]), bars, steps, **paths)
 
 
@@ -175,26 +175,31 @@ def largest_move_trades(
     ``outputs`` needs ``tick_size``. ``bars`` must be numbered, priced in ticks and have ``gap_seconds``
     since the bar before. Spans that run into a pause or past the data are left out.
     """
-    medians = derive(outputs, medians=f"transform(quantiles.q50, x -> {ticks('x')})").drop("quantiles")
+    span, close, direction, move = map(F.col, ("span", "close", "direction", "move_ticks"))
+    medians = outputs.withColumn("medians", F.transform("quantiles.q50", ticks)).drop("quantiles")
     futures = with_future(medians, bars, max(spans), gaps="gap_seconds", highs="high", lows="low", closes="close")
     tradable = (
         futures.withColumn("span", F.explode(F.lit(list(spans))))
-        .where(F.least(F.size("medians"), F.size("gaps")) >= F.col("span"))
-        .where(F.array_max(F.slice("gaps", 1, "span")) <= 60 * max_gap_minutes)
+        .where(F.least(F.size("medians"), F.size("gaps")) >= span)
+        .where(F.array_max(F.slice("gaps", 1, span)) <= 60 * max_gap_minutes)
     )
-    held, reason = earliest({"stop": "stop_step", "target": "target_step", "time": "span"})
+    forecast = F.slice("medians", 1, span)
     trades = derive_once(
         tradable,
-        {"rise": "array_max(slice(medians, 1, span)) - close", "fall": "close - array_min(slice(medians, 1, span))"},
-        {"direction": "IF(rise >= fall, 1, -1)", "move_ticks": "greatest(rise, fall)"},
+        {"rise": F.array_max(forecast) - close, "fall": close - F.array_min(forecast)},
         {
-            "stop_step": first_reach(toward("-direction"), f"close - direction * {stop_ticks}", "-direction"),
-            "target_step": first_reach(toward("direction"), "close + direction * (move_ticks + 1)", "direction"),
+            "direction": F.when(F.col("rise") >= F.col("fall"), 1).otherwise(-1),
+            "move_ticks": F.greatest("rise", "fall"),
+        },
+        {
+            "stop_step": first_reach(toward(-direction), close - direction * stop_ticks, -direction),
+            "target_step": first_reach(toward(direction), close + direction * (move + 1), direction),
         },
     )
-    return derive(
-        trades,
-        {"exit_reason": reason, "bars_held": held},
-        gain_ticks=f"CASE exit_reason WHEN 'stop' THEN {-stop_ticks} WHEN 'target' THEN move_ticks"
-        f" ELSE direction * ({at('closes', 'span')} - close) END",
+    held, reason = earliest({"stop": F.col("stop_step"), "target": F.col("target_step"), "time": span})
+    gain = (
+        F.when(reason == "stop", -stop_ticks)
+        .when(reason == "target", move)
+        .otherwise(direction * (F.get("closes", span - 1) - close))
     )
+    return trades.withColumns({"exit_reason": reason, "bars_held": held, "gain_ticks": gain})

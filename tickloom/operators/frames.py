@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.runtime import broadcast_rows, materialize
@@ -30,14 +30,14 @@ def record(**fields: object) -> str:
     return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
 
 
-def derive_once(rows: DataFrame, /, *steps: Mapping[str, str]) -> DataFrame:
+def derive_once(rows: DataFrame, /, *steps: Mapping[str, Column]) -> DataFrame:
     """Add costly columns, such as searches through arrays, so that each is evaluated once per row.
 
     Spark copies a projected expression into every filter or lambda that it can reach. The output of
     a generator is never copied.
     """
     for step in filter(None, steps):
-        rows = rows.selectExpr("*", f"inline(array({record(**step)}))")
+        rows = rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in step.items())))))
     return rows
 
 
@@ -46,13 +46,6 @@ def fan_out(rows: DataFrame, kept: Sequence[str], variants: Iterable[Mapping[str
     return rows.selectExpr(*kept, f"inline(array({', '.join(record(**variant) for variant in variants)}))")
 
 
-def expand_grid(rows: DataFrame, /, **axes: Sequence[object]) -> DataFrame:
-    """Repeat every row for each combination of parameter values, without a join."""
-    for name, values in axes.items():
-        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
-    return rows
-
-
 def union_sources(frames: Mapping[str, DataFrame], label: str = "source") -> DataFrame:
     """Stack frames and note in ``label`` which one each row came from."""
     labelled = (rows.withColumn(label, F.lit(name)) for name, rows in frames.items())
@@ -88,5 +81,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     lookup = materialize(lookup)
     if lookup.count() <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = derive(rows, _salt=f"spark_partition_id() % {_SALTS}")
-    return salted.join(expand_grid(lookup, _salt=range(_SALTS)).hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

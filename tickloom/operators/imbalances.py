@@ -67,7 +67,7 @@ def zone_touches(
         BY_MINUTE.per("symbol", "direction"),
     )
     direction, edge, touch_ts = F.col("direction"), F.col("edge"), F.col("touch_ts")
-    expires = F.expr(clock.plus_minutes("ts", expiry_minutes)) if expiry_minutes else F.lit(None).cast("timestamp")
+    expires = clock.plus_minutes("ts", expiry_minutes) if expiry_minutes else F.lit(None).cast("timestamp")
     lapse = (
         F.when(expires < F.least("forgotten_ts", "last_ts"), "expired")
         .when(F.col("forgotten_ts").isNotNull(), "overwritten")
@@ -81,8 +81,8 @@ def zone_touches(
     )
     prices = bars.select("symbol", "ts", "high", "low", "close")
     nearest_price = F.when(direction > 0, F.col("low")).otherwise(F.col("high"))
-    has_left = direction * (F.col("close") - F.expr(beyond("edge", "direction", away_bps))) >= 0
-    is_back = direction * (nearest_price - F.expr(beyond("edge", "-direction", through_bps))) <= 0
+    has_left = direction * (F.col("close") - beyond(F.col("edge"), direction, away_bps)) >= 0
+    is_back = direction * (nearest_price - beyond(F.col("edge"), -direction, through_bps)) <= 0
     armed = first_touch(zones, prices, "zone_ts", "seen_until", has_left, "armed_ts")
     touched = first_touch(armed, prices, "armed_ts", "seen_until", is_back, "touch_ts")
 

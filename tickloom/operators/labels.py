@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock, indicators
@@ -18,7 +18,6 @@ from tickloom.functions.numeric import factor, literal
 from tickloom.functions.paths import earliest
 from tickloom.functions.windows import Formulas, Rolling, Touch, lag, lead, next_value
 from tickloom.operators.cleaning import PRICES
-from tickloom.operators.frames import derive, fan_out, project, record
 from tickloom.operators.series import BY_BAR_NO, BY_MINUTE, Series, with_formulas
 
 TOUCH_SLACK = 1e-9
@@ -38,22 +37,27 @@ def close_at_horizon(horizons: Sequence[int]) -> str:
 def horizon_targets(bars: DataFrame, horizons: Sequence[int], series: Series = BY_MINUTE) -> DataFrame:
     """Per bar and horizon, the later close, the return to it and its direction, null if unchanged."""
     times = Formulas([{f"ts_in_{h}": lead("ts", h) for h in horizons}])
-    targets = fan_out(
-        with_formulas(bars, future_closes(horizons) + times, series),
-        bars.columns,
-        ({"horizon": h, "target_ts": f"ts_in_{h}", "target_close": f"close_in_{h}"} for h in horizons),
+    targets = (
+        F.struct(
+            F.lit(h).alias("horizon"),
+            F.col(f"ts_in_{h}").alias("target_ts"),
+            F.col(f"close_in_{h}").alias("target_close"),
+        )
+        for h in horizons
     )
-    return derive(
-        targets,
-        return_pct="try_divide(100 * (target_close - close), close)",
-        went_up="nullif(target_close, close) > close",
+    close, target = F.col("close"), F.col("target_close")
+    return (
+        with_formulas(bars, future_closes(horizons) + times, series)
+        .select(*bars.columns, F.inline(F.array(*targets)))
+        .withColumn("return_pct", F.try_divide(100 * (target - close), close))
+        .withColumn("went_up", F.when(target != close, target > close))
     )
 
 
-def first_direction(up_step: str, down_step: str, horizon: object) -> str:
+def first_direction(up_step: Column, down_step: Column, horizon: int) -> Column:
     """True if the upper barrier came first within the horizon, false if the lower, else null."""
-    up, down = (f"least({step}, {horizon} + 1)" for step in (up_step, down_step))
-    return f"nullif({up}, {down}) < {down}"
+    up, down = (F.least(step, F.lit(horizon + 1)) for step in (up_step, down_step))
+    return F.when(up != down, up < down)
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,8 @@ def barrier_outcomes(
     ``features`` see prices in whole ticks.
     """
     longest = max(setup.horizons)
-    last_before_pause = f"coalesce({clock.seconds_between('ts', lead('ts'))} > {60 * setup.max_gap_minutes}, true)"
+    seconds_to_next = f"(unix_micros({lead('ts')}) - unix_micros(ts)) / 1e6"
+    last_before_pause = f"coalesce({seconds_to_next} > {60 * setup.max_gap_minutes}, true)"
     ahead = {
         "clear_bars": f"{next_value(f'IF({last_before_pause}, seq, NULL)')} - seq",
         **{f"move_{h}": f"{lead('close', h)} - close" for h in setup.horizons},
@@ -115,19 +120,24 @@ def barrier_outcomes(
     steps = with_formulas(in_ticks, formulas, series).where(F.col("is_warm"))
     keys = ["symbol", *series.order, "seq", *features.columns]
 
-    def trade(name: str, sign: str, favour: str, against: str, h: int) -> dict[str, str]:
-        held, kind = earliest({"stop": f"{against}_reached_{h}", "target": f"{favour}_passed_{h}", "time": h})
-        gain = f"CASE {kind} WHEN 'stop' THEN -barrier_{h} WHEN 'target' THEN barrier_{h} ELSE {sign}move_{h} END"
-        return {f"{name}_exit": kind, f"{name}_ticks": gain, f"{name}_bars": held}
+    def trade(name: str, sign: int, favour: str, against: str, h: int) -> list[Column]:
+        barrier, move = F.col(f"barrier_{h}"), F.col(f"move_{h}")
+        stop, target = F.col(f"{against}_reached_{h}"), F.col(f"{favour}_passed_{h}")
+        held, kind = earliest({"stop": stop, "target": target, "time": F.lit(h)})
+        gain = F.when(held == stop, -barrier).when(held == target, barrier).otherwise(sign * move)
+        return [kind.alias(f"{name}_exit"), gain.alias(f"{name}_ticks"), held.alias(f"{name}_bars")]
 
     per_horizon = (
-        {"horizon": h, "barrier_ticks": f"barrier_{h}"}
-        | trade("long", "+", "up", "down", h)
-        | trade("short", "-", "down", "up", h)
-        | {"up_first": first_direction(f"up_reached_{h}", f"down_reached_{h}", h)}
+        F.struct(
+            F.lit(h).alias("horizon"),
+            F.col(f"barrier_{h}").alias("barrier_ticks"),
+            *trade("long", 1, "up", "down", h),
+            *trade("short", -1, "down", "up", h),
+            first_direction(F.col(f"up_reached_{h}"), F.col(f"down_reached_{h}"), h).alias("up_first"),
+        )
         for h in setup.horizons
     )
-    outcomes = fan_out(steps, [*keys, "clear_bars"], per_horizon)
+    outcomes = steps.select(*keys, "clear_bars", F.inline(F.array(*per_horizon)))
     return outcomes.where(F.col("horizon") <= F.col("clear_bars")).drop("clear_bars")
 
 
@@ -163,23 +173,24 @@ def barrier_returns(
     for i, distance in enumerate(distances):
         touches[f"up_{i}"] = Touch(f"close + {distance} - {TOUCH_SLACK}", hold, upward=True)
         touches[f"down_{i}"] = Touch(f"close - {distance} + {TOUCH_SLACK}", hold, upward=False)
-    kept = ["symbol", "ts", "seq", *features.columns]
+    kept, close = ["symbol", "ts", "seq", *features.columns], F.col("close")
     steps = with_formulas(bars, indicators.atr([atr_bars]).then(touches) + ahead + features.formulas)
 
-    def outcome(i: int) -> dict[str, str]:
-        held, kind = earliest({"down": f"down_{i}", "up": f"up_{i}", "time": "bars_ahead"})
-        move = f"CASE {kind} WHEN 'down' THEN -{distances[i]} WHEN 'up' THEN {distances[i]} ELSE last_close - close END"
-        return {
-            "atr_multiple": literal(float(atr_multiples[i])),
-            "label": f"int({move} > 0)",
-            "pnl_pct": f"100 * {move} / close",
-            "resolved": f"{kind} != 'time'",
-            "bars_held": held,
-        }
+    def outcome(i: int, multiple: float) -> Column:
+        down, up, distance = F.col(f"down_{i}"), F.col(f"up_{i}"), multiple * F.col(f"atr_{atr_bars}")
+        held, kind = earliest({"down": down, "up": up, "time": F.col("bars_ahead")})
+        move = F.when(held == down, -distance).when(held == up, distance).otherwise(F.col("last_close") - close)
+        return F.struct(
+            F.lit(multiple).alias("atr_multiple"),
+            (move > 0).cast("int").alias("label"),
+            (100 * move / close).alias("pnl_pct"),
+            (kind != "time").alias("resolved"),
+            held.alias("bars_held"),
+        )
 
     labelled = steps.where((F.col(f"atr_{atr_bars}") > TOUCH_SLACK) & (F.col("bars_ahead") > 0))
-    outcomes = ", ".join(record(**outcome(i)) for i in range(len(distances)))
-    return project(labelled, *kept, outcomes=f"array({outcomes})")
+    outcomes = (outcome(i, float(multiple)) for i, multiple in enumerate(atr_multiples))
+    return labelled.select(*kept, F.array(*outcomes).alias("outcomes"))
 
 
 def percent_touches(
@@ -194,8 +205,10 @@ def percent_touches(
     One search serves every combination of target, stop and a holding time up to ``hold``; turn a
     combination into a label with :func:`first_direction`.
     """
-    ups = {f"up_{i}": Touch(f"close * {factor(bps)}", hold, upward=True) for i, bps in enumerate(up_bps)}
-    downs = {f"down_{i}": Touch(f"close * {factor(-bps)}", hold, upward=False) for i, bps in enumerate(down_bps)}
+    ups = {f"up_{i}": Touch(f"close * {literal(factor(bps))}", hold, upward=True) for i, bps in enumerate(up_bps)}
+    downs = {
+        f"down_{i}": Touch(f"close * {literal(factor(-bps))}", hold, upward=False) for i, bps in enumerate(down_bps)
+    }
     kept = ["symbol", "ts", "seq", *features.columns]
     steps = with_formulas(bars, features.formulas + Formulas([{}, ups | downs], lookahead=hold))
-    return project(steps, *kept, up_steps=f"array({', '.join(ups)})", down_steps=f"array({', '.join(downs)})")
+    return steps.select(*kept, F.array(*ups).alias("up_steps"), F.array(*downs).alias("down_steps"))

@@ -48,7 +48,7 @@ def select_non_overlapping(events: DataFrame, keys: Sequence[str], start: str, f
     scan over those summaries finds the route actually taken, which each block then follows.
     """
     size = block_slots(events.sparkSession)
-    begin, free = F.col(start).cast("long"), F.expr(free_from).cast("long")
+    begin, free = F.col(start).cast("long"), F.col(free_from).cast("long")
     complaint = F.raise_error(f"An event must last from 1 to {reach} bars.")
     checked = F.when(~(free - begin).between(1, reach), complaint).otherwise(free)
     span = F.struct(begin.alias("start"), F.coalesce(checked, F.lit(_NEVER)).alias("free"))

@@ -29,11 +29,11 @@ def points_of_control(
     ``poc`` is null for a single bar or no volume. Rows also give the period's last bar and close.
     """
     starts = {
-        "hour": clock.plus_minutes("ts", "-(minute % 60)"),
+        "hour": clock.plus_minutes("ts", -(F.col("minute") % 60)),
         "day": clock.at_local_time("day", zone=zone),
         "week": clock.at_local_time("week", zone=zone),
     }
-    memberships = (F.struct(F.lit(p).alias("period"), F.expr(starts[p]).alias("period_start")) for p in periods)
+    memberships = (F.struct(F.lit(p).alias("period"), starts[p].alias("period_start")) for p in periods)
     period, close, lo, hi = Window.partitionBy(*_PERIOD), F.col("close"), F.col("lo"), F.col("hi")
     bin_no = F.least(F.floor(F.try_divide(bins * (close - lo), hi - lo) + _BIN_EDGE_SLACK), F.lit(bins - 1))
     heaviest = F.max_by("bin", F.struct("volume", -F.col("bin")))

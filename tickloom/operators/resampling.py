@@ -31,12 +31,12 @@ def resample(
     rolled up to the coarsest grid that all timeframes share, so only that is repeated per timeframe.
     """
     finest = math.gcd(*minutes, origin_minutes, 15 if daily else 0)
-    starts = {f"{length}m": F.expr(clock.floor_time("ts", length, origin_minutes)) for length in minutes}
+    starts = {f"{length}m": clock.floor_time("ts", length, origin_minutes) for length in minutes}
     if daily:
-        starts["1d"] = F.expr(clock.at_local_time(clock.local_date("ts", zone), zone=zone))
+        starts["1d"] = clock.at_local_time(clock.local_date("ts", zone), zone=zone)
     buckets = (F.struct(F.lit(name).alias("timeframe"), start.alias("bucket_start")) for name, start in starts.items())
     return (
-        bars.groupBy("symbol", F.expr(clock.floor_time("ts", finest)).alias("piece"))
+        bars.groupBy("symbol", clock.floor_time("ts", finest).alias("piece"))
         .agg(*candle(), F.sum("vwap").alias("vwap_sum"), F.count("vwap").alias("vwaps"), F.count("*").alias("bars"))
         .withColumnRenamed("piece", "ts")
         .select("*", F.inline(F.array(*buckets)))

@@ -6,14 +6,14 @@ Every function takes numbered, materialized bars that already carry the marks fr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import beyond
-from tickloom.functions.paths import PRICE_PATHS, at, between, earliest, first_reach, first_step, toward
+from tickloom.functions.paths import PRICE_PATHS, between, earliest, first_reach, first_step, toward
 from tickloom.functions.running import last_known_before
 from tickloom.functions.windows import Formulas, lead
-from tickloom.operators.frames import derive, derive_once, project, record
+from tickloom.operators.frames import derive_once
 from tickloom.operators.overlap import select_non_overlapping
 from tickloom.operators.series import with_paths
 
@@ -30,16 +30,17 @@ OPEN_INTEREST_ROSE = Formulas(
 """Whether a bar opened new positions, judged against the last known open interest."""
 
 
-def _signal(side: str) -> dict[str, str]:
+def _signal(side: Column) -> list[Column]:
     """The bar at step ``signal``, and the furthest that price went towards ``side`` up to it."""
-    highest = f"greatest(high, array_max({between('highs', 0, 'signal')}))"
-    lowest = f"least(low, array_min({between('lows', 0, 'signal')}))"
-    return {
-        "signal_seq": "seq + signal",
-        "signal_ts": at("times", "signal"),
-        "entry_price": at("closes", "signal"),
-        "stop_ref": f"IF(signal IS NULL, NULL, {toward(side, highest, lowest)})",
-    }
+    signal = F.col("signal")
+    highest = F.greatest("high", F.array_max(between("highs", 0, signal)))
+    lowest = F.least("low", F.array_min(between("lows", 0, signal)))
+    return [
+        (F.col("seq") + signal).alias("signal_seq"),
+        F.get("times", signal - 1).alias("signal_ts"),
+        F.get("closes", signal - 1).alias("entry_price"),
+        F.when(signal.isNotNull(), F.when(side > 0, highest).otherwise(lowest)).alias("stop_ref"),
+    ]
 
 
 def bubble_entries(bars: DataFrame, bubble: str, mode: str = "confirm") -> DataFrame:
@@ -48,33 +49,37 @@ def bubble_entries(bars: DataFrame, bubble: str, mode: str = "confirm") -> DataF
     ``confirm`` fades it at the next close if that bar makes no new extreme, ``fade`` does so at
     once, and ``follow`` joins it at once with a stop at the bar's other end.
     """
-    bubbles = derive(bars.where(F.col(bubble) != 0), side=bubble, strength=f"{bubble}_spike_strength")
-    direction = {"confirm": "-side", "fade": "-side", "follow": "side"}[mode]
+    side = F.col(bubble)
+    direction = {"confirm": -side, "fade": -side, "follow": side}[mode]
     if mode == "confirm":
-        extended = toward("side", "next_bar.high > high", "next_bar.low < low")
-        status, entry, wait = (
-            f"CASE WHEN {extended} THEN 'void' WHEN NOT {extended} THEN 'confirmed' END", "next_bar.", 1
-        )
+        entry_bar, wait = F.col("next_bar"), 1
+        extended = F.when(side > 0, entry_bar["high"] > F.col("high")).otherwise(entry_bar["low"] < F.col("low"))
+        status = F.when(extended, "void").when(~extended, "confirmed").otherwise("open")
     else:
-        status, entry, wait = "'confirmed'", "", 0
-    signal = {"signal_seq": f"seq + {wait}", "signal_ts": f"{entry}ts", "entry_price": f"{entry}close"}
-    return project(
-        derive(bubbles, status=f"coalesce({status}, 'open')", direction=direction),
-        "symbol", "seq", "ts", "side", "strength", "direction", "status",
-        stop_ref=toward("-direction", "high", "low"),
-        **{name: f"IF(status = 'confirmed', {sql}, NULL)" for name, sql in signal.items()},
+        entry_bar, wait, status = F.struct("ts", "close"), 0, F.lit("confirmed")
+    signal = {"signal_seq": F.col("seq") + wait, "signal_ts": entry_bar["ts"], "entry_price": entry_bar["close"]}
+    return bars.where(side != 0).select(
+        "symbol", "seq", "ts",
+        side.alias("side"),
+        F.col(f"{bubble}_spike_strength").alias("strength"),
+        direction.alias("direction"),
+        status.alias("status"),
+        toward(-direction, "high", "low").alias("stop_ref"),
+        *(F.when(status == "confirmed", value).alias(name) for name, value in signal.items()),
     )
 
 
 def bubble_reclaims(bars: DataFrame, bubble: str, watch_bars: int = 8, level: str = "open") -> DataFrame:
     """Each bubble with the first close back through ``level``, until the next bubble takes over."""
-    bubbles = project(bars.where(F.col(bubble) != 0), "symbol", "seq", "ts", "high", "low", side=bubble, level=level)
-    last_tested = f"coalesce({first_step('bubbles', 'x != 0')}, {watch_bars})"
+    bubbles = bars.where(F.col(bubble) != 0).select(
+        "symbol", "seq", "ts", "high", "low", F.col(bubble).alias("side"), F.col(level).alias("level")
+    )
+    side, last_tested = F.col("side"), F.coalesce(first_step("bubbles", lambda mark: mark != 0), F.lit(watch_bars))
     watched = derive_once(
         with_paths(bubbles, bars, watch_bars, **PRICE_PATHS, bubbles=bubble),
-        {"signal": first_step("closes", "side * (level - x) > 0", until=last_tested)},
+        {"signal": first_step("closes", lambda close: side * (F.col("level") - close) > 0, until=last_tested)},
     )
-    return project(watched, "symbol", "seq", "ts", "side", "level", direction="-side", **_signal("side"))
+    return watched.select("symbol", "seq", "ts", "side", "level", (-side).alias("direction"), *_signal(side))
 
 
 def bubble_resolutions(
@@ -90,56 +95,58 @@ def bubble_resolutions(
     A symbol watches one bubble at a time and a new one replaces it. The exception is a bubble on
     the very bar that continued the watched one or clustered with it, which starts no watch.
     """
-    bubbles = project(
-        bars.where(F.col(bubble) != 0),
+    bubbles = bars.where(F.col(bubble) != 0).select(
         "symbol", "seq", "ts",
-        side=bubble,
-        extreme=toward(bubble, "high", "low"),
-        middle="(high + low) / 2",
+        F.col(bubble).alias("side"),
+        toward(F.col(bubble), "high", "low").alias("extreme"),
+        ((F.col("high") + F.col("low")) / 2).alias("middle"),
+    )
+    side, extreme, middle, decided, verdict = map(F.col, ("side", "extreme", "middle", "decided", "verdict"))
+    continued, consumed, successor = map(F.col, ("continued", "consumed", "successor"))
+    clusters = F.zip_with(
+        F.slice("spikes", 1, F.size("extends")), "extends", lambda spike, further: (spike == side) & ~further
     )
-    clusters = "zip_with(slice(spikes, 1, size(extends)), extends, (spike, further) -> spike = side AND NOT further)"
-    still_inside = f"coalesce({first_step('extends', 'x')} - 1, {watch_bars})"
+    still_inside = F.coalesce(first_step("extends", lambda further: further) - 1, F.lit(watch_bars))
     decision, decided_as = earliest(
         {
-            "continued": first_reach("closes", beyond("extreme", "side", away_bps), "side", until=watch_bars),
-            "cluster": first_step(clusters, "x"),
-            "absorbed": first_step("closes", f"side * (middle - x) > {_PRICE_SLACK}", until=still_inside),
-            "unresolved": f"IF(size(times) >= {watch_bars}, {watch_bars}, NULL)",
+            "continued": first_reach("closes", beyond(extreme, side, away_bps), side, until=watch_bars),
+            "cluster": first_step(clusters, lambda is_cluster: is_cluster),
+            "absorbed": first_step("closes", lambda close: side * (middle - close) > _PRICE_SLACK, until=still_inside),
+            "unresolved": F.when(F.size("times") >= watch_bars, watch_bars),
         }
     )
-    retest_level = beyond("extreme", "-side", through_bps)
+    retest_level = beyond(extreme, -side, through_bps)
     end, ending = earliest(
         {
-            "absorbed": "IF(verdict IN ('cluster', 'absorbed'), decided, NULL)",
-            "unresolved": "IF(verdict = 'unresolved', decided, NULL)",
-            "retested": "retest",
-            "expired": f"IF(size(times) > continued + {retest_bars}, continued + {retest_bars + 1}, NULL)",
-            "replaced": "successor",
+            "absorbed": F.when(verdict.isin("cluster", "absorbed"), decided),
+            "unresolved": F.when(verdict == "unresolved", decided),
+            "retested": F.col("retest"),
+            "expired": F.when(F.size("times") > continued + retest_bars, continued + retest_bars + 1),
+            "replaced": successor,
         }
     )
+    takeovers = F.transform("bubbles", lambda mark, index: (mark != 0) & (index + 1 != consumed))
     paths = with_paths(
         bubbles, bars, watch_bars + retest_bars + 1, **PRICE_PATHS, bubbles=bubble, spikes=f"{bubble}_spike"
     )
-    watched = derive_once(
+    fates = derive_once(
         paths,
-        {"extends": f"transform({between(toward('side'), 0, watch_bars)}, x -> side * (x - extreme) > 0)"},
+        {"extends": F.transform(between(toward(side), 0, watch_bars), lambda price: side * (price - extreme) > 0)},
         {"decided": decision, "verdict": decided_as},
         {
-            "continued": "IF(verdict = 'continued', decided, NULL)",
-            "consumed": "IF(verdict IN ('continued', 'cluster'), decided, 0)",
+            "continued": F.when(verdict == "continued", decided),
+            "consumed": F.when(verdict.isin("continued", "cluster"), decided).otherwise(0),
         },
         {
-            "retest": first_reach(toward("-side"), retest_level, "-side", "continued", f"continued + {retest_bars}"),
-            "successor": first_step("transform(bubbles, (mark, i) -> mark != 0 AND i + 1 != consumed)", "x"),
+            "retest": first_reach(toward(-side), retest_level, -side, continued, continued + retest_bars),
+            "successor": first_step(takeovers, lambda takes_over: takes_over),
         },
-    )
-    fates = project(
-        watched,
+    ).select(
         "symbol", "seq", "ts", "side",
-        continued_ts=at("times", "IF(successor < continued, NULL, continued)"),
-        end_ts=at("times", end),
-        status=f"coalesce({ending}, 'open')",
-        free_from="seq + least(successor, consumed + 1)",
+        F.when(successor < continued, None).otherwise(F.get("times", continued - 1)).alias("continued_ts"),
+        F.get("times", end - 1).alias("end_ts"),
+        F.coalesce(ending, F.lit("open")).alias("status"),
+        (F.col("seq") + F.least(successor, consumed + 1)).alias("free_from"),
     )
     return select_non_overlapping(fates, ["symbol"], "seq", "free_from", watch_bars + 1).drop("free_from")
 
@@ -152,19 +159,27 @@ def trapped_traders(
     That takes a close past the bar's midpoint, or its far end with ``beyond_bar``, while cumulative
     delta has come back from its extreme by ``turn`` times the bar's delta. The next trap takes over.
     """
-    is_trap = f"heavy AND delta != 0 AND abs(delta) >= {min_delta_share} * volume"
-    traps = derive(
-        bars.where(is_trap).select("symbol", "seq", "ts", "high", "low", "delta", "oi_rose"),
-        {"direction": "-int(sign(delta))"},
-        level=toward("direction", "high", "low") if beyond_bar else "(high + low) / 2",
+    delta, direction = F.col("delta"), F.col("direction")
+    is_trap = F.col("heavy") & (delta != 0) & (F.abs(delta) >= min_delta_share * F.col("volume"))
+    traps = (
+        bars.where(is_trap)
+        .select("symbol", "seq", F.col("ts").alias("trap_ts"), "high", "low", "delta", "oi_rose")
+        .withColumn("direction", -F.signum(delta).cast("int"))
+        .withColumn("level", toward(direction, "high", "low") if beyond_bar else (F.col("high") + F.col("low")) / 2)
     )
-    recovered = "greatest(s.recovered + direction * bar.deltas, 0)"
-    sprung = f"direction * (bar.closes - level) > {_PRICE_SLACK} AND {recovered} >= {turn} * abs(delta) - {_FLOW_SLACK}"
-    tested = between("arrays_zip(closes, deltas)", 0, f"coalesce({first_step('traps', 'x')}, {watch_bars})")
-    signal = f"""aggregate({tested}, {record(step=0, recovered="0D", found="false")},
-        (s, bar) -> IF(s.found, s, {record(step="s.step + 1", recovered=recovered, found=sprung)}),
-        s -> IF(s.found, s.step, NULL))"""
+
+    def advance(state: Column, bar: Column) -> Column:
+        recovered = F.greatest(state["recovered"] + direction * bar["deltas"], F.lit(0.0))
+        is_past = direction * (bar["closes"] - F.col("level")) > _PRICE_SLACK
+        sprung = is_past & (recovered >= turn * F.abs(delta) - _FLOW_SLACK)
+        moved = F.struct((state["step"] + 1).alias("step"), recovered.alias("recovered"), sprung.alias("found"))
+        return F.when(state["found"], state).otherwise(moved)
+
+    last_tested = F.coalesce(first_step("traps", lambda is_next: is_next), F.lit(watch_bars))
+    start = F.struct(F.lit(0).alias("step"), F.lit(0.0).alias("recovered"), F.lit(False).alias("found"))
+    tested = between(F.arrays_zip("closes", "deltas"), 0, last_tested)
+    signal = F.aggregate(tested, start, advance, lambda state: F.when(state["found"], state["step"]))
     watched = derive_once(
         with_paths(traps, bars, watch_bars, **PRICE_PATHS, deltas="delta", traps=is_trap), {"signal": signal}
     )
-    return project(watched, "symbol", "seq", "ts AS trap_ts", "direction", "level", "oi_rose", **_signal("-direction"))
+    return watched.select("symbol", "seq", "trap_ts", "direction", "level", "oi_rose", *_signal(-direction))

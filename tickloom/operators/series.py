@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, DoubleType, StructField, StructType
@@ -144,9 +144,9 @@ def padded_chunks(bars: DataFrame, formulas: Formulas, series: Series = BY_MINUT
         carried[0]["seq"] = position()
     size = chunk_rows(bars.sparkSession)
     chunks = _padded(_accumulate_steps(bars, series, carried), "chunk", size, formulas.lookback, formulas.lookahead)
-    chunks = derive(chunks, own=f"chunk = seq div {size}")
+    chunks = chunks.withColumn("own", F.col("chunk") == F.floor(F.col("seq") / size))
     if other_keys := [key for key in series.keys if key != "symbol"]:
-        chunks = derive(chunks, chunk=f"struct(chunk, {', '.join(other_keys)})")
+        chunks = chunks.withColumn("chunk", F.struct("chunk", *other_keys))
     chunks = spread(chunks, "chunk", "symbol")
     formulas += Formulas([{"_place": PLACE_IN_CHUNK}])
     for step in formulas.steps:
@@ -191,7 +191,7 @@ def _intermediates(formulas: Formulas) -> list[str]:
     return [name for step in (*formulas.carried, *formulas.steps) for name in step if name.startswith("_")]
 
 
-def with_paths(events: DataFrame, bars: DataFrame, length: int, /, **paths: str) -> DataFrame:
+def with_paths(events: DataFrame, bars: DataFrame, length: int, /, **paths: Column | str) -> DataFrame:
     """Give each event arrays with the values of the ``length`` bars after its own.
 
     Both sides have ``symbol`` and ``seq``; ``paths`` maps array names to columns of ``bars``. Arrays
@@ -199,7 +199,7 @@ def with_paths(events: DataFrame, bars: DataFrame, length: int, /, **paths: str)
     exactly one row however far it looks.
     """
     size = block_slots(bars.sparkSession)
-    values = bars.select("symbol", "seq", *(F.expr(source).alias(name) for name, source in paths.items()))
+    values = bars.select("symbol", "seq", *paths.values()).toDF("symbol", "seq", *paths)
     pages = (
         spread(_padded(values, "page", size, 0, length), "page", "symbol")
         .groupBy("page", "symbol")

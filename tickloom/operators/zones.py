@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import flow
 from tickloom.functions.numeric import beyond, factor
-from tickloom.functions.paths import PRICE_PATHS, at, between, earliest, first_reach, first_step, path_sum, toward
+from tickloom.functions.paths import PRICE_PATHS, between, earliest, first_reach, first_step, toward
 from tickloom.functions.windows import Formulas, combine
-from tickloom.operators.frames import derive, derive_once, project
+from tickloom.operators.frames import derive_once
 from tickloom.operators.overlap import select_non_overlapping
 from tickloom.operators.series import with_paths
 
@@ -44,53 +44,61 @@ def multi_venue_spikes(venues: Sequence[str], multiple: float = 3, agreeing: int
     return per_venue.then({"aggression": f"IF({unanimous}, int(sign({net})), 0)"})
 
 
-def zone_triggers(bars: DataFrame, trigger: str, bias: str = "NULL") -> DataFrame:
+def zone_triggers(bars: DataFrame, trigger: Column, bias: Column | None = None) -> DataFrame:
     """The bars that pass ``trigger``, as zones that can only be proven towards ``bias``, if given."""
-    return project(
-        bars.where(trigger), "symbol", "seq", zone_ts="ts", zone_low="low", zone_high="high", bias=f"int({bias})"
+    return bars.where(trigger).select(
+        "symbol", "seq",
+        F.col("ts").alias("zone_ts"),
+        F.col("low").alias("zone_low"),
+        F.col("high").alias("zone_high"),
+        F.lit(bias).cast("int").alias("bias"),
     )
 
 
-def follow_zones(bars: DataFrame, trigger: str, bias: str = "NULL", rules: ZoneRules = ZoneRules()) -> DataFrame:
+def follow_zones(
+    bars: DataFrame, trigger: Column, bias: Column | None = None, rules: ZoneRules = ZoneRules()
+) -> DataFrame:
     """One row per zone that a ``trigger`` bar started, with its proof, its end and its ``status``.
 
     ``bars`` must be numbered, and materialized since it is read twice. A trigger replaces an unproven
     zone and is ignored while a proven one lives. ``missed`` is an expiry after price came back to the
     edge without trading through it.
     """
-    life = rules.lifetime_bars
-    above, below = f"zone_high * {factor(rules.away_bps)}", f"zone_low * {factor(-rules.away_bps)}"
-    proves = f"(x >= {above} AND NOT bias <=> -1) OR (x <= {below} AND NOT bias <=> 1)"
-    edge = toward("direction", "zone_high", "zone_low")
+    life, bias_side = rules.lifetime_bars, F.col("bias")
+    seq, direction, proof, next_trigger = map(F.col, ("seq", "direction", "proof", "next_trigger"))
+    above, below = F.col("zone_high") * factor(rules.away_bps), F.col("zone_low") * factor(-rules.away_bps)
+    edge = toward(direction, "zone_high", "zone_low")
+
+    def proves(close: Column) -> Column:
+        return ((close >= above) & ~bias_side.eqNullSafe(-1)) | ((close <= below) & ~bias_side.eqNullSafe(1))
 
-    def returns_to(level: str) -> str:
-        return first_reach(toward("-direction"), level, "-direction", "proof", life)
+    def returns_to(level: Column) -> Column:
+        return first_reach(toward(-direction), level, -direction, proof, life)
 
     end, ending = earliest(
         {
-            "filled": "fill",
-            "replaced": "IF(proof IS NULL, next_trigger, NULL)",
-            "expired": f"IF(size(times) > {life}, {life + 1}, NULL)",
+            "filled": F.col("fill"),
+            "replaced": F.when(proof.isNull(), next_trigger),
+            "expired": F.when(F.size("times") > life, life + 1),
         }
     )
+    status = F.when((ending == "expired") & F.col("grazed"), "missed").otherwise(F.coalesce(ending, F.lit("open")))
     fates = derive_once(
         with_paths(zone_triggers(bars, trigger, bias), bars, life + 1, **PRICE_PATHS, triggers=trigger),
-        {"next_trigger": first_step("triggers", "x", until=life)},
-        {"proof": first_step("closes", proves, until=f"coalesce(next_trigger, {life})")},
-        {"direction": f"coalesce(bias, 2 * int({at('closes', 'proof')} >= {above}) - 1)"},
+        {"next_trigger": first_step("triggers", lambda is_trigger: is_trigger, until=life)},
+        {"proof": first_step("closes", proves, until=F.coalesce(next_trigger, F.lit(life)))},
+        {"direction": F.coalesce(bias_side, 2 * (F.get("closes", proof - 1) >= above).cast("int") - 1)},
         {
-            "fill": returns_to(beyond(edge, "-direction", rules.through_bps)) if rules.wait_for_retest else "proof",
-            "grazed": f"{returns_to(edge)} IS NOT NULL",
+            "fill": returns_to(beyond(edge, -direction, rules.through_bps)) if rules.wait_for_retest else proof,
+            "grazed": returns_to(edge).isNotNull(),
         },
-    )
-    fates = project(
-        fates,
+    ).select(
         "symbol", "seq", "zone_ts", "zone_low", "zone_high", "direction",
-        proof_seq="seq + proof",
-        proof_ts=at("times", "proof"),
-        end_seq=f"seq + {end}",
-        end_ts=at("times", end),
-        status=f"IF({ending} = 'expired' AND grazed, 'missed', coalesce({ending}, 'open'))",
+        (seq + proof).alias("proof_seq"),
+        F.get("times", proof - 1).alias("proof_ts"),
+        (seq + end).alias("end_seq"),
+        F.get("times", end - 1).alias("end_ts"),
+        status.alias("status"),
     )
     return select_non_overlapping(fates, ["symbol"], "seq", "end_seq", life + 1)
 
@@ -100,21 +108,21 @@ def tag_retests(
 ) -> DataFrame:
     """For each filled zone, what the flow did before the entry bar, signed by the trade's direction."""
 
-    def signed_flow(path: str, since: str) -> str:
-        return f"round({path_sum(between(path, f'int({since} - seq)', 'int(end_seq - seq - 1)'))}, 6) * direction + 0D"
+    def signed_flow(path: str, since: str) -> Column:
+        after, until = ((F.col(name) - F.col("seq")).cast("int") for name in (since, "end_seq"))
+        net = F.aggregate(between(path, after, until - 1), F.lit(0.0), lambda total, delta: total + delta)
+        return F.round(net, 6) * F.col("direction") + 0.0
 
     filled = zones.where(F.col("status") == "filled")
     flows = derive_once(
         with_paths(filled, bars, rules.lifetime_bars, deltas="delta", large=whale, small=retail),
         {
-            "divergence": f"{signed_flow('deltas', 'seq')} < 0",
+            "divergence": signed_flow("deltas", "seq") < 0,
             "whale_flow": signed_flow("large", "proof_seq"),
             "retail_flow": signed_flow("small", "proof_seq"),
         },
     )
-    return derive(
-        flows.drop("deltas", "large", "small"),
-        entry_ts="end_ts",
-        whale_tag="CASE WHEN whale_flow > 0 THEN 'with' WHEN whale_flow < 0 THEN 'against' ELSE 'none' END",
-        retail_against="retail_flow < 0",
+    whale_tag = F.when(F.col("whale_flow") > 0, "with").when(F.col("whale_flow") < 0, "against").otherwise("none")
+    return flows.drop("deltas", "large", "small").withColumns(
+        {"entry_ts": F.col("end_ts"), "whale_tag": whale_tag, "retail_against": F.col("retail_flow") < 0}
     )

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tickloom.functions import metrics
 from tickloom.operators import breakouts
 from tickloom.operators.breakouts import PARAMETERS, BreakoutGrid, BreakoutRules
-from tickloom.operators.frames import expand_grid, spread
+from tickloom.operators.frames import spread
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder, run_all
 from tickloom.sources.logs import write_delimited, write_reports
+from tickloom.sources.tables import SCHEMAS
 
 STANDARD_ENTRY = BreakoutGrid(
     or_minutes=[15],
@@ -45,7 +46,10 @@ def _entries(
     spark: SparkSession, data_dir: str, grid: BreakoutGrid, rules: BreakoutRules
 ) -> tuple[DataFrame, DataFrame]:
     """The entries of listed symbols, and the packed days on which they are traded."""
-    days = materialize(inputs.with_instrument(_days(spark, data_dir, rules), data_dir, "tick_size", "tick_value"))
+    instruments = spark.read.schema(SCHEMAS["instruments"]).parquet(f"{data_dir}/instruments.parquet")
+    days = materialize(
+        _days(spark, data_dir, rules).join(instruments.select("symbol", "tick_size", "tick_value"), "symbol")
+    )
     tradable = breakouts.tradable_days(days, rules)
     candles = breakouts.breakout_candles(days, grid.or_minutes, rules)
     return breakouts.breakout_entries(candles, tradable, grid, rules), tradable
@@ -191,7 +195,9 @@ def _ranked(trades: DataFrame, grid: BreakoutGrid, min_opt_trades: int, min_val_
         *(metrics.t_value(amount).alias(f"{prefix}_t") for prefix, amount in money.items()),
         F.sum(money["test"]).alias("test_money"),
     )
-    configurations = expand_grid(trades.sparkSession.range(1), **asdict(grid)).drop("id")
+    configurations = trades.sparkSession.range(1).select()
+    for name, values in asdict(grid).items():
+        configurations = configurations.withColumn(name, F.explode(F.lit(list(values))))
     has_enough = (F.col("opt_trades") >= min_opt_trades) & (F.col("val_trades") >= min_val_trades)
     is_eligible = has_enough & F.col("opt_t").isNotNull() & F.col("val_t").isNotNull()
     # There is one row per configuration from here on, so the unpartitioned window is small.

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -28,7 +28,7 @@ from tickloom.plans import inputs
 from tickloom.plans.datasets import ATR_MULTIPLES, minute_bar_outcomes
 from tickloom.runtime import materialize, output_folder
 from tickloom.sources.logs import run_stamp, write_reports
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import SCHEMAS
 
 PENALTY = 100.0
 """The ridge penalty of these models. Neighbouring samples overlap, so they carry less than they seem to."""
@@ -97,7 +97,8 @@ def walk_forward_control(
 
 
 def _paired_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = venues.join_slices(read_table(spark, data_dir, "venue_minutes"))
+    venue_minutes = spark.read.schema(SCHEMAS["venue_minutes"]).parquet(f"{data_dir}/venue_minutes.parquet")
+    pairs = venues.join_slices(venue_minutes)
     return pairs.where(cleaning.has_positive_prices()).fillna(0.0, ["volume"])
 
 
@@ -164,7 +165,8 @@ def feature_windows(spark: SparkSession, data_dir: str, out_dir: str | None = No
     whether the close an hour later is higher. Features are standardised on the training minutes alone; the feature
     list and each symbol's means and scales are saved in ``window_scaling``.
     """
-    featured = _window_features(venues.join_slices(read_table(spark, data_dir, "venue_minutes")))
+    venue_minutes = spark.read.schema(SCHEMAS["venue_minutes"]).parquet(f"{data_dir}/venue_minutes.parquet")
+    featured = _window_features(venues.join_slices(venue_minutes))
     seq, cut = F.col("seq"), F.floor(F.col("bars") * 4 / 5)
     values = [F.col("raw")[i] for i in range(len(WINDOW_FEATURES))]
     scales = (F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(1.0) for value in values)
@@ -247,12 +249,12 @@ def _cell_samples(bars: DataFrame, cells: Sequence[_Cell], features: FeatureSet,
     """
     ups, downs, holds = (sorted(set(values)) for values in zip(*cells))
 
-    def label(cell: _Cell) -> str:
-        up, down = f"up_steps[{ups.index(cell.up_bps)}]", f"down_steps[{downs.index(cell.down_bps)}]"
-        return f"int({labels.first_direction(up, down, cell.hold)})"
+    def label(cell: _Cell) -> Column:
+        up, down = F.col("up_steps")[ups.index(cell.up_bps)], F.col("down_steps")[downs.index(cell.down_bps)]
+        return labels.first_direction(up, down, cell.hold).cast("int")
 
     touched = labels.percent_touches(bars, ups, downs, max(holds), features).where(F.col("seq") >= warmup_bars)
-    labelled = project(touched, "symbol", "ts", *features.columns, labels=f"array({', '.join(map(label, cells))})")
+    labelled = touched.select("symbol", "ts", *features.columns, F.array(*map(label, cells)).alias("labels"))
     counts, trains = {}, []
     for i in range(len(cells)):
         is_sample = f"int(labels[{i}] IS NOT NULL)"

@@ -18,6 +18,7 @@ from tickloom.operators.frames import join_lookup
 from tickloom.operators.series import BY_BAR_NO, Series, number_rows, with_formulas
 from tickloom.plans import inputs
 from tickloom.runtime import block_slots, materialize
+from tickloom.sources.tables import SCHEMAS
 
 _PLAIN = TradeRules(stop_buffer_bps=0.5, min_risk_bps=3.0, max_risk_bps=None, target_r=None, hold_bars=120)
 
@@ -62,6 +63,7 @@ def cluster_entries(
     trade through the edge is a ``retest`` in the direction of the break. Otherwise that close back is a ``reclaim``
     against it. Prices are whole ticks.
     """
+    instruments = spark.read.schema(SCHEMAS["instruments"]).parquet(f"{data_dir}/instruments.parquet")
     bars = materialize(number_rows(inputs.listed_range_bars(spark, data_dir), BY_BAR_NO))
     in_ticks = {
         name: F.rint(F.col(name) / F.col("tick_size")).cast("long").alias(name)
@@ -71,7 +73,9 @@ def cluster_entries(
     pages = bars.groupBy("symbol", F.floor(F.col("seq") / block_slots(spark)).alias("page"))
     pages = materialize(pages.agg(F.array_sort(F.collect_list(bar)).alias("bars")))
 
-    found = inputs.with_instrument(clusters.price_clusters(bars, min_bars, envelope_ticks), data_dir, "tick_size")
+    found = clusters.price_clusters(bars, min_bars, envelope_ticks).join(
+        instruments.select("symbol", "tick_size"), "symbol"
+    )
     watched = found.select(
         "symbol", "first_bar_no", "last_seq",
         (F.col("last_seq") + min_bars - 1).alias("start"),

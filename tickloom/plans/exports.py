@@ -18,7 +18,7 @@ from tickloom.plans import inputs
 from tickloom.runtime import concurrently, materialize, output_folder, run_all
 from tickloom.sources import landed
 from tickloom.sources.logs import run_stamp, write_reports
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import SCHEMAS
 
 _LINE = ["file_id", "line_no"]
 _BY_LINE = Series(["symbol", "file_id"], ["line_no"], "line_no")
@@ -42,10 +42,11 @@ def annotate_bar_exports(
     files are written to ``annotated_exports`` with their text untouched and the forecasts appended.
     Reports each horizon's ``skill`` against forecasting no change.
     """
+    landed_files = spark.read.schema(SCHEMAS["landed_files"]).parquet(f"{data_dir}/landed_files.parquet")
     folder = output_folder(spark, out_dir, "annotate_bar_exports")
-    exports = landed.export_files(read_table(spark, data_dir, "landed_files"), _REQUIRED)
+    exports = landed.export_files(landed_files, _REQUIRED)
     lines = landed.export_lines(exports, {"close": landed.EXPORT_NUMBERS["close"]})
-    lines = lines.withColumn("close", F.expr(text.number("cell.close")))
+    lines = lines.withColumn("close", text.number(F.col("cell.close")))
     training, scorable = run_all(
         spark,
         lambda: _with_inputs(inputs.range_bars(spark, data_dir).select("symbol", "bar_no", "close"), BY_BAR_NO),

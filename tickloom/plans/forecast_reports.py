@@ -12,7 +12,7 @@ from tickloom.operators.frames import join_lookup
 from tickloom.operators.series import Series, accumulate, number_rows
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, run_all
-from tickloom.sources.tables import LOG_HORIZONS, QUANTILE_LEVELS, read_table
+from tickloom.sources.tables import LOG_HORIZONS, QUANTILE_LEVELS, SCHEMAS
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -23,7 +23,7 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _recent(rows: DataFrame, data_dir: str, days: int) -> DataFrame:
     """The rows made at most ``days`` times 24 hours before the newest logged forecast."""
-    log = read_table(rows.sparkSession, data_dir, "forecast_log")
+    log = rows.sparkSession.read.schema(SCHEMAS["forecast_log"]).parquet(f"{data_dir}/forecast_log.parquet")
     oldest = log.agg(F.timestamp_micros(F.unix_micros(F.max("made_at")) - days * 86_400_000_000))
     return rows.where(F.col("made_at") >= oldest.scalar())
 
@@ -128,7 +128,8 @@ def quantile_loss(spark: SparkSession, data_dir: str, direction_weight: float =
     ``loss`` blends the mean pinball loss of the seven quantiles with a smooth penalty that nears 1 for steps
     on which the median path and the price move opposite ways.
     """
-    outputs = read_table(spark, data_dir, "model_outputs").select("symbol", "origin_ts", "model_name", "quantiles")
+    model_outputs = spark.read.schema(SCHEMAS["model_outputs"]).parquet(f"{data_dir}/model_outputs.parquet")
+    outputs = model_outputs.select("symbol", "origin_ts", "model_name", "quantiles")
     bars, longest_path = run_all(
         spark,
         lambda: materialize(number_rows(inputs.minute_bars(spark, data_dir).select("symbol", "ts", "close"))),

@@ -11,7 +11,7 @@ from tickloom.operators.series import number_rows
 from tickloom.runtime import materialize, output_folder, run_all
 from tickloom.sources import bar_store, landed
 from tickloom.sources.logs import log_exists, read_log, run_stamp, write_reports
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import SCHEMAS
 
 _FILE = ("file_id", "symbol", "file_name")
 
@@ -28,7 +28,7 @@ def _store_bars(bars: DataFrame, folder: str, **reports: DataFrame) -> DataFrame
         is_correction = (F.col("file_id") > F.col("stored_id")) & ~F.col("stored").eqNullSafe(values)
         is_new = F.col("stored_id").isNull()
         changed = bars.join(stored, ["symbol", "ts"], "left").where(is_new | is_correction).select(*bars.columns)
-    by_month = changed.withColumn("month", F.expr(clock.utc_month("ts"))).hint("rebalance", "month")
+    by_month = changed.withColumn("month", clock.utc_month("ts")).hint("rebalance", "month")
     run_all(
         spark,
         lambda: by_month.write.mode("append").partitionBy("month").parquet(path),
@@ -48,7 +48,8 @@ def ingest_history_pages(spark: SparkSession, data_dir: str, out_dir: str | None
     Appends to the table ``bars``, where a correction carries a higher ``file_id``, and reports
     ``unusable_pages`` so that they can be fetched again.
     """
-    pages = landed.history_pages(read_table(spark, data_dir, "landed_files"))
+    landed_files = spark.read.schema(SCHEMAS["landed_files"]).parquet(f"{data_dir}/landed_files.parquet")
+    pages = landed.history_pages(landed_files)
     return _store_bars(
         landed.history_bars(pages),
         output_folder(spark, out_dir, "ingest_history_pages"),
@@ -62,9 +63,11 @@ def ingest_live_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     Appends to the table ``bars``, where a correction carries a higher ``file_id``, and reports
     ``error_pages`` with the vendor's message.
     """
-    pages = landed.live_pages(read_table(spark, data_dir, "landed_files"))
+    instruments = spark.read.schema(SCHEMAS["instruments"]).parquet(f"{data_dir}/instruments.parquet")
+    landed_files = spark.read.schema(SCHEMAS["landed_files"]).parquet(f"{data_dir}/landed_files.parquet")
+    pages = landed.live_pages(landed_files)
     return _store_bars(
-        landed.live_bars(pages, read_table(spark, data_dir, "instruments")),
+        landed.live_bars(pages, instruments),
         output_folder(spark, out_dir, "ingest_live_pages"),
         error_pages=pages.where(~F.col("usable")).select(*_FILE, "code", "message"),
     )
@@ -78,7 +81,8 @@ def ingest_bar_exports(
     A new file can renumber a series, so each run writes its own copy under ``bars``. Reports
     ``rejected_files`` with their missing columns, and ``line_counts`` of what was dropped or zeroed.
     """
-    exports = landed.export_files(read_table(spark, data_dir, "landed_files"))
+    landed_files = spark.read.schema(SCHEMAS["landed_files"]).parquet(f"{data_dir}/landed_files.parquet")
+    exports = landed.export_files(landed_files)
     values = materialize(landed.export_values(exports, strict))
     bars = materialize(landed.export_bars(values))
     counts = (
@@ -107,7 +111,8 @@ def ingest_bar_exports(
 
 def ingest_session_csv(spark: SparkSession, data_dir: str, lookback_days: float = 360) -> DataFrame:
     """Bars from plain CSV files, kept for the regular trading hours of each symbol's last year."""
-    regular = cleaning.filter_session(landed.plain_bars(read_table(spark, data_dir, "landed_files")))
+    landed_files = spark.read.schema(SCHEMAS["landed_files"]).parquet(f"{data_dir}/landed_files.parquet")
+    regular = cleaning.filter_session(landed.plain_bars(landed_files))
     regular = materialize(regular.select("symbol", "ts", "trade_date", *cleaning.PRICES, "volume"))
     return cleaning.filter_lookback(regular, lookback_days)
 
@@ -119,7 +124,7 @@ def clean_minute_bars(spark: SparkSession, data_dir: str, out_dir: str | None =
     with the same ``out_dir`` for each later delivery; rows that were loaded before are skipped.
     Reports how many ``deliveries`` were invalid or superseded.
     """
-    deliveries = read_table(spark, data_dir, "minute_bars")
+    deliveries = spark.read.schema(SCHEMAS["minute_bars"]).parquet(f"{data_dir}/minute_bars.parquet")
     folder = output_folder(spark, out_dir, "clean_minute_bars")
     counts = (
         deliveries.groupBy("symbol", "ts")

@@ -7,48 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import cleaning
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import SCHEMAS
 
 FORECAST_KEY = ("symbol", "made_at")
 
 
 def minute_bars(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
     """One valid bar per symbol and minute."""
-    deliveries = cleaning.only_symbols(read_table(spark, data_dir, "minute_bars"), symbols)
+    raw_minute_bars = spark.read.schema(SCHEMAS["minute_bars"]).parquet(f"{data_dir}/minute_bars.parquet")
+    deliveries = cleaning.only_symbols(raw_minute_bars, symbols)
     return cleaning.valid_minute_bars(deliveries).select("symbol", "ts", *cleaning.PRICES, "volume", "vwap")
 
 
 def range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable range bar per symbol and bar number."""
-    return cleaning.valid_range_bars(read_table(spark, data_dir, "range_bars"))
+    raw_range_bars = spark.read.schema(SCHEMAS["range_bars"]).parquet(f"{data_dir}/range_bars.parquet")
+    return cleaning.valid_range_bars(raw_range_bars)
 
 
 def listed_range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range bars of the symbols in the symbol master, with their ``tick_size``."""
-    return with_instrument(range_bars(spark, data_dir), data_dir, "tick_size")
+    instruments = spark.read.schema(SCHEMAS["instruments"]).parquet(f"{data_dir}/instruments.parquet")
+    return range_bars(spark, data_dir).join(instruments.select("symbol", "tick_size"), "symbol")
 
 
 def perp_bars(spark: SparkSession, data_dir: str, *flows: str) -> DataFrame:
     """The perpetual venue's minute bars: prices, volume, delta and the named further measures."""
-    bars = cleaning.valid_venue_bars(read_table(spark, data_dir, "venue_minutes"))
+    venue_minutes = spark.read.schema(SCHEMAS["venue_minutes"]).parquet(f"{data_dir}/venue_minutes.parquet")
+    bars = cleaning.valid_venue_bars(venue_minutes)
     return bars.select("symbol", "ts", *cleaning.PRICES, "volume", "delta", *flows)
 
 
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest write of each logged forecast."""
-    return cleaning.keep_latest(read_table(spark, data_dir, "forecast_log"), FORECAST_KEY, "row_id")
+    forecast_log = spark.read.schema(SCHEMAS["forecast_log"]).parquet(f"{data_dir}/forecast_log.parquet")
+    return cleaning.keep_latest(forecast_log, FORECAST_KEY, "row_id")
 
 
 def actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest recorded outcome of each forecast."""
-    return cleaning.keep_latest(read_table(spark, data_dir, "forecast_actuals"), FORECAST_KEY, "row_id").drop("row_id")
-
-
-def trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One copy of each trade in the ledger."""
-    return read_table(spark, data_dir, "trade_log").dropDuplicates(["trade_id"])
-
-
-def with_instrument(rows: DataFrame, data_dir: str, *columns: str, how: str = "inner") -> DataFrame:
-    """Add columns of the symbol master. Unlisted symbols drop out unless ``how`` is ``left``."""
-    return rows.join(read_table(rows.sparkSession, data_dir, "instruments").select("symbol", *columns), "symbol", how)
+    forecast_actuals = spark.read.schema(SCHEMAS["forecast_actuals"]).parquet(f"{data_dir}/forecast_actuals.parquet")
+    return cleaning.keep_latest(forecast_actuals, FORECAST_KEY, "row_id").drop("row_id")

@@ -31,7 +31,7 @@ class RiskLimits:
 def periodic_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's realised result per day and month of entry. A trade that broke even is a loss."""
     trades = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
-    day = F.expr(clock.local_date("entry_ts"))
+    day = clock.local_date("entry_ts")
     periods = F.create_map(F.lit("day"), day, F.lit("month"), F.trunc(day, "month"))
     return (
         trades.where(F.col("pnl").isNotNull())
@@ -86,7 +86,7 @@ def ledger_summary(spark: SparkSession, data_dir: str, costs_bps: Sequence[int]
         .withColumn("net", F.when(F.abs(net) < _NOISE, 0.0).otherwise(net))
     )
     calendar = (
-        priced.groupBy(*keys, F.expr(clock.local_date("entry_ts")).alias("day"))
+        priced.groupBy(*keys, clock.local_date("entry_ts").alias("day"))
         .agg(F.sum("net").alias("net"))
         .groupBy(*keys, F.trunc("day", "month"))
         .agg(F.count("*").alias("days"), F.sum("net").alias("net"))
@@ -131,7 +131,7 @@ def risk_limit_audit(spark: SparkSession, data_dir: str, limits: RiskLimits = Ri
         .where(F.col("stop_price") != F.col("entry_price"))
         .dropDuplicates(["trade_id"])
         .select("account_id", "exit_ts", "trade_id", F.try_divide("pnl", risked).alias("r"))
-        .withColumn("day", F.expr(clock.local_date("exit_ts")))
+        .withColumn("day", clock.local_date("exit_ts"))
     )
     daily = materialize(accumulate(in_r, BY_EXIT.per("account_id", "day"), day_r=running_sum("r")))
 

@@ -19,7 +19,7 @@ from tickloom.operators.series import BY_MINUTE, Series, accumulate, with_formul
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder, run_all
 from tickloom.sources.logs import write_reports
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import SCHEMAS
 
 ZONE_RULES = {
     "volume": TradeRules(limit_entry=True, max_risk_bps=None),
@@ -55,18 +55,19 @@ _TRADE_COLUMNS = (
 
 def _marked_bars(spark: SparkSession, data_dir: str, marks: Formulas) -> DataFrame:
     """The numbered bars with the marks that the wanted setups start from."""
+    venue_minutes = spark.read.schema(SCHEMAS["venue_minutes"]).parquet(f"{data_dir}/venue_minutes.parquet")
     bars = inputs.perp_bars(spark, data_dir, "vd_b2", "vd_b10", "vd_b11", "oi_close")
     if "aggression" in marks.names:
-        bars = venues.with_venue_deltas(bars, read_table(spark, data_dir, "venue_minutes"))
+        bars = venues.with_venue_deltas(bars, venue_minutes)
     return with_formulas(bars, marks)
 
 
 def _volume_zones(bars: DataFrame) -> DataFrame:
-    return zones.follow_zones(bars, "heavy")
+    return zones.follow_zones(bars, F.col("heavy"))
 
 
 def _multi_venue_zones(bars: DataFrame) -> DataFrame:
-    return zones.follow_zones(bars, "aggression != 0", bias="aggression")
+    return zones.follow_zones(bars, F.col("aggression") != 0, bias=F.col("aggression"))
 
 
 def volume_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def multi_venue_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bars = materialize(_marked_bars(spark, data_dir, _AGGRESSION))
     fates = _multi_venue_zones(bars).select("symbol", "seq", "proof_ts", "end_ts", "status")
-    triggers = zones.zone_triggers(bars, "aggression != 0", "aggression").join(fates, ["symbol", "seq"], "left")
+    aggression = F.col("aggression")
+    triggers = zones.zone_triggers(bars, aggression != 0, aggression).join(fates, ["symbol", "seq"], "left")
     return triggers.withColumnRenamed("bias", "direction").fillna("ignored", ["status"]).select(*_ZONE_COLUMNS)
 
 
@@ -148,7 +150,8 @@ def stacked_imbalances(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A stack is at least five adjacent rows, each with three times its diagonal neighbour's volume.
     """
-    return imbalances.stacked_imbalances(venues.footprint_rows(read_table(spark, data_dir, "footprints")))
+    footprints = spark.read.schema(SCHEMAS["footprints"]).parquet(f"{data_dir}/footprints.parquet")
+    return imbalances.stacked_imbalances(venues.footprint_rows(footprints))
 
 
 def imbalance_zone_touches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +191,8 @@ def _zone_events(bars: DataFrame, data_dir: str, rules: Mapping[str, TradeRules]
         F.when(is_long, F.col("zone_high")).otherwise(F.col("zone_low")).alias("entry_price"),
         F.when(is_long, F.col("zone_low")).otherwise(F.col("zone_high")).alias("stop_ref"),
     )
-    return exits.with_risk(exits.with_rules(events, rules), buffered="IF(setup = 'imbalance', stop_ref, entry_price)")
+    buffered = F.when(F.col("setup") == "imbalance", F.col("stop_ref")).otherwise(F.col("entry_price"))
+    return exits.with_risk(exits.with_rules(events, rules), buffered)
 
 
 def _reversal_events(bars: DataFrame, rules: Mapping[str, TradeRules]) -> DataFrame:
@@ -334,7 +338,7 @@ def flow_tag_results(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("signal_seq").alias("seq"),
         "entry_price", "stop_ref",
     )
-    entries = exits.with_risk(exits.with_rules(retests, rules), buffered="entry_price").unionByName(
+    entries = exits.with_risk(exits.with_rules(retests, rules), buffered=F.col("entry_price")).unionByName(
         exits.with_risk(exits.with_rules(sprung, rules))
     )
     return (

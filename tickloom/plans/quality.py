@@ -18,7 +18,7 @@ from tickloom.operators.series import BY_MINUTE, accumulate
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder
 from tickloom.sources.logs import run_stamp, write_reports
-from tickloom.sources.tables import SIZE_BUCKETS, VENUE_MEASURES, read_table
+from tickloom.sources.tables import SCHEMAS, SIZE_BUCKETS, VENUE_MEASURES
 
 _SERIES = ["symbol", "venue"]
 _DEPTH = ("ask_depth_1pct", "bid_depth_1pct")
@@ -35,7 +35,8 @@ COMBINED_ZERO_RULES = (
 
 
 def _venue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.distinct_venue_rows(read_table(spark, data_dir, "venue_minutes"))
+    venue_minutes = spark.read.schema(SCHEMAS["venue_minutes"]).parquet(f"{data_dir}/venue_minutes.parquet")
+    return cleaning.distinct_venue_rows(venue_minutes)
 
 
 def resample_bars(spark: SparkSession, data_dir: str, minutes: Sequence[int] = (5, 15, 30, 60)) -> DataFrame:
@@ -51,7 +52,7 @@ def daily_coverage(spark: SparkSession, data_dir: str, short_day_bars: int = 300
     count = F.col("n")
     return (
         inputs.minute_bars(spark, data_dir)
-        .groupBy("symbol", F.expr(clock.local_date("ts")).alias("day"))
+        .groupBy("symbol", clock.local_date("ts").alias("day"))
         .agg(
             F.count("*").alias("n"),
             F.count_if(F.col("volume") == 0).alias("idle"),
@@ -124,7 +125,7 @@ def zero_rate_audit(
     series = Window.partitionBy(*_SERIES)
     return (
         _venue_rows(spark, data_dir)
-        .groupBy(*_SERIES, F.expr(clock.utc_month("ts")).alias("month"))
+        .groupBy(*_SERIES, clock.utc_month("ts").alias("month"))
         .agg(*zero_shares)
         .withColumn("is_early", F.row_number().over(series.orderBy("month")) <= months)
         .withColumn("is_late", F.row_number().over(series.orderBy(F.desc("month"))) <= months)
@@ -144,8 +145,9 @@ def venue_series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per symbol and venue. A mismatch is a minute whose size buckets do not add up to its delta.
     """
+    venue_minutes = spark.read.schema(SCHEMAS["venue_minutes"]).parquet(f"{data_dir}/venue_minutes.parquet")
     minutes = (
-        read_table(spark, data_dir, "venue_minutes")
+        venue_minutes
         .groupBy(*_SERIES, "ts")
         .agg(F.count("*").alias("copies"), *(F.max(name).alias(name) for name in VENUE_MEASURES))
     )
@@ -185,7 +187,7 @@ def repair_venue_minutes(
     key = [*_SERIES, "ts"]
     repaired = cleaning.repair_series(_venue_rows(spark, data_dir), rules, clock_offset_minutes)
     path = f"{output_folder(spark, out_dir, 'repair_venue_minutes')}/venue_minutes/run={run_stamp()}"
-    by_date = repaired.drop("repaired").withColumn("date", F.expr(clock.utc_date("ts")))
+    by_date = repaired.drop("repaired").withColumn("date", clock.utc_date("ts"))
     by_date.hint("rebalance", "date").write.partitionBy("date").parquet(path)
 
     written = spark.read.schema(repaired.select(*key).schema).parquet(path)

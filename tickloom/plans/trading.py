@@ -13,7 +13,7 @@ from tickloom.operators import broker
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder, run_all
 from tickloom.sources.logs import insert_rows, read_current, update_rows
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import SCHEMAS
 
 _TRADE_KEY = ["trade_id"]
 _EXIT_COLUMNS = ("exit_ts", "exit_price", "exit_reason", "pnl", "pnl_pct", "hold_minutes")
@@ -21,15 +21,19 @@ _EXIT_COLUMNS = ("exit_ts", "exit_price", "exit_reason", "pnl", "pnl_pct", "hold
 
 def _stored_ledger(spark: SparkSession, data_dir: str, folder: str) -> str:
     """The path of the writable ledger, created if missing and given any trades that it lacks."""
+    trade_log = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
     path = f"{folder}/trade_log"
-    insert_rows(inputs.trades(spark, data_dir), path, _TRADE_KEY)
+    insert_rows(trade_log.dropDuplicates(["trade_id"]), path, _TRADE_KEY)
     return path
 
 
 def _decisions(spark: SparkSession, data_dir: str, policy: TradingPolicy) -> DataFrame:
+    trade_log = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
+    forecast_log = spark.read.schema(SCHEMAS["forecast_log"]).parquet(f"{data_dir}/forecast_log.parquet")
+    broker_snapshots = spark.read.schema(SCHEMAS["broker_snapshots"]).parquet(f"{data_dir}/broker_snapshots.parquet")
     used = [f"{name}_{h}m" for name in ("pred", "q10", "q90", "confidence") for h in (15, 60)]
-    log = read_table(spark, data_dir, "forecast_log").select("row_id", "symbol", "made_at", "last_price", *used)
-    quoted = broker.quoted_symbols(read_table(spark, data_dir, "broker_snapshots"), inputs.trades(spark, data_dir))
+    log = forecast_log.select("row_id", "symbol", "made_at", "last_price", *used)
+    quoted = broker.quoted_symbols(broker_snapshots, trade_log.dropDuplicates(["trade_id"]))
     return broker.decide(quoted, log, policy)
 
 
@@ -73,6 +77,7 @@ def bracket_orders(
 
     Every order is logged once in ``trade_log`` as an open trade, with its levels rounded to cents.
     """
+    trade_log = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
     orders, ledger = run_all(
         spark,
         lambda: materialize(broker.brackets(_decisions(spark, data_dir, policy)).dropna(subset=["side"])),
@@ -83,7 +88,7 @@ def bracket_orders(
         .withColumn("trade_id", F.concat_ws("-", F.lit("poll"), "snapshot_id", "symbol"))
         .withColumns({level: F.bround(level, 2) for level in ("stop_price", "target_price")})
     )
-    insert_rows(entries.to(read_table(spark, data_dir, "trade_log").schema), ledger, _TRADE_KEY)
+    insert_rows(entries.to(trade_log.schema), ledger, _TRADE_KEY)
     return orders.select(
         "snapshot_id", "symbol", "account_id", "side", "trade_type", "qty",
         "entry_price", "stop_price", "target_price", "max_hold_minutes",
@@ -95,10 +100,12 @@ def close_open_trades(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Exits are merged into ``trade_log``, where closed trades and all entry columns stay as they are.
     """
-    open_trades = inputs.trades(spark, data_dir).where(F.col("exit_ts").isNull()).drop(*_EXIT_COLUMNS)
+    trade_log = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
+    broker_snapshots = spark.read.schema(SCHEMAS["broker_snapshots"]).parquet(f"{data_dir}/broker_snapshots.parquet")
+    open_trades = trade_log.dropDuplicates(["trade_id"]).where(F.col("exit_ts").isNull()).drop(*_EXIT_COLUMNS)
     exits, ledger = run_all(
         spark,
-        lambda: materialize(broker.find_exits(open_trades, read_table(spark, data_dir, "broker_snapshots"))),
+        lambda: materialize(broker.find_exits(open_trades, broker_snapshots)),
         lambda: _stored_ledger(spark, data_dir, output_folder(spark, out_dir, "close_open_trades")),
     )
     still_open = read_current(spark, ledger, _TRADE_KEY).where(F.col("exit_ts").isNull())
@@ -108,12 +115,15 @@ def close_open_trades(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def position_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every position at every poll, whether it should be held, closed and why, or is an orphan."""
+    trade_log = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
+    broker_snapshots = spark.read.schema(SCHEMAS["broker_snapshots"]).parquet(f"{data_dir}/broker_snapshots.parquet")
     return broker.flag_positions(
-        read_table(spark, data_dir, "broker_snapshots"), read_table(spark, data_dir, "trade_log")
+        broker_snapshots, trade_log
     )
 
 
 def account_status(spark: SparkSession, data_dir: str, recent_trades: int = 30) -> DataFrame:
     """Each account's latest value, open trades, positions that no trade explains, and today's profit."""
-    snapshots = read_table(spark, data_dir, "broker_snapshots")
-    return broker.account_states(snapshots, inputs.trades(spark, data_dir), recent_trades)
+    trade_log = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
+    snapshots = spark.read.schema(SCHEMAS["broker_snapshots"]).parquet(f"{data_dir}/broker_snapshots.parquet")
+    return broker.account_states(snapshots, trade_log.dropDuplicates(["trade_id"]), recent_trades)

@@ -20,7 +20,7 @@ def merge_deliveries(deliveries: DataFrame, path: str) -> None:
     Only the months that the batch touches are read back, and nothing that is stored has to be rewritten.
     """
     spark = deliveries.sparkSession
-    new = deliveries.select(*_DELIVERY, *_VALUES, F.expr(clock.utc_month("ts")).alias("month"))
+    new = deliveries.select(*_DELIVERY, *_VALUES, clock.utc_month("ts").alias("month"))
     if log_exists(spark, path):
         months = new.agg(F.collect_set("month")).first()[0]
         stored = spark.read.schema(_SCHEMA).parquet(path).where(F.col("month").isin(months))

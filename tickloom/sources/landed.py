@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock, text
-from tickloom.functions.numeric import finite, literal
 from tickloom.operators.cleaning import PRICES, keep_latest
-from tickloom.operators.frames import derive_once, project, spread
+from tickloom.operators.frames import derive_once, spread
 from tickloom.operators.series import Series, number_rows
 
 HISTORY_PAGE = (
@@ -54,15 +53,15 @@ def read_landed_folder(spark: SparkSession, path: str, kind: str, symbol_pattern
     The symbol is the first group of ``symbol_pattern`` in the file name. ``file_id`` rises with the
     modification time and is the same on every read.
     """
-    landed_at = "_metadata.file_modification_time"
-    return project(
-        spark.read.text(path, wholetext=True),
-        file_id=f"shiftleft(unix_millis({landed_at}), 20) + pmod(xxhash64(_metadata.file_path), {2**20})",
-        kind=literal(kind),
-        symbol=f"regexp_extract(_metadata.file_name, {literal(symbol_pattern)}, 1)",
-        file_name="_metadata.file_name",
-        landed_at=landed_at,
-        body="value",
+    landed_at, file_name = F.col("_metadata.file_modification_time"), F.col("_metadata.file_name")
+    file_id = F.shiftleft(F.unix_millis(landed_at), 20) + F.pmod(F.xxhash64("_metadata.file_path"), F.lit(2**20))
+    return spark.read.text(path, wholetext=True).select(
+        file_id.alias("file_id"),
+        F.lit(kind).alias("kind"),
+        F.regexp_extract(file_name, symbol_pattern, 1).alias("symbol"),
+        file_name.alias("file_name"),
+        landed_at.alias("landed_at"),
+        F.col("value").alias("body"),
     )
 
 
@@ -99,10 +98,11 @@ def history_bars(pages: DataFrame) -> DataFrame:
     """One bar per symbol and time from :func:`history_pages`."""
     values = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v", "vwap": "vw"}
     elements = pages.where(F.col("usable")).select("*", F.posexplode("page.results").alias("place", "bar"))
+    bar = F.col("bar")
     bars = elements.select(
         "symbol", "place",
         F.timestamp_micros(F.try_multiply("bar.t", F.lit(1000))).alias("ts"),
-        *(F.expr(finite(f"bar.{field}")).alias(name) for name, field in values.items()),
+        *(F.when(F.abs(bar[field]) < float("inf"), bar[field]).alias(name) for name, field in values.items()),
         F.col("bar.n").try_cast("long").alias("trade_count"),
         "file_id",
     )
@@ -135,16 +135,16 @@ def live_bars(pages: DataFrame, instruments: DataFrame, zone: str = clock.NEW_YO
     )
     values = {
         "ts": clock.parse_local("bar.datetime", zone),
-        **{price: text.number(f"bar.{price}") for price in PRICES},
-        "volume": f"IF(has_volume, {text.number('bar.volume')}, 1)",
+        **{price: text.number(F.col("bar")[price]) for price in PRICES},
+        "volume": F.when(F.col("has_volume"), text.number(F.col("bar.volume"))).otherwise(1.0),
     }
     return _latest_bars(derive_once(elements, values).select("symbol", "place", *values, "file_id"))
 
 
 def index_levels(files: DataFrame) -> DataFrame:
     """The volatility index per ``landed_at``: the quote's close, else its previous close."""
-    level = f"coalesce({text.number('page.close')}, {text.number('page.previous_close')})"
-    quotes = project(_json_pages(files, "index_quote", INDEX_QUOTE), "landed_at", "file_id", level=level)
+    level = F.coalesce(text.number(F.col("page.close")), text.number(F.col("page.previous_close")))
+    quotes = _json_pages(files, "index_quote", INDEX_QUOTE).select("landed_at", "file_id", level.alias("level"))
     return keep_latest(quotes.where(F.col("level").isNotNull()), ["landed_at"], "file_id").drop("file_id")
 
 
@@ -152,17 +152,18 @@ def plain_bars(files: DataFrame, columns: Sequence[str] = PLAIN_COLUMNS) -> Data
     """One bar per symbol and time from comma-separated files whose cells mean ``columns``, in order."""
     schema = ", ".join(f"{name} string" for name in columns)
     lines = files.where(F.col("kind") == "plain_csv").select(
-        "symbol", "file_id", F.posexplode(F.expr(text.lines("body"))).alias("place", "line")
+        "symbol", "file_id", F.posexplode(F.split("body", text.LINE_END)).alias("place", "line")
     )
-    values = {"ts": text.iso_instant("cells.ts")} | {name: text.number(f"cells.{name}") for name in (*PRICES, "volume")}
-    bars = derive_once(lines.where(F.col("place") > 0), {"cells": f"from_csv(line, {literal(schema)})"}, values)
+    values = {"ts": text.iso_instant(F.col("cells.ts"))}
+    values |= {name: text.number(F.col("cells")[name]) for name in (*PRICES, "volume")}
+    bars = derive_once(lines.where(F.col("place") > 0), {"cells": F.from_csv("line", schema)}, values)
     return _latest_bars(bars.select("symbol", "place", *values, "file_id"))
 
 
 def export_files(files: DataFrame, required: Sequence[str] = tuple(EXPORT_COLUMNS.values())) -> DataFrame:
     """The chart exports with their ``header`` names and the required ones that are ``missing``."""
-    names = f"split(ltrim({literal(text.BYTE_ORDER_MARK)}, {text.first_line('body')}), ';')"
-    header = {"header": f"coalesce(transform({names}, name -> trim(name)), array())"}
+    names = F.split(F.ltrim(F.split("body", text.LINE_END, 2)[0], F.lit(text.BYTE_ORDER_MARK)), ";")
+    header = {"header": F.coalesce(F.transform(names, lambda name: F.trim(name)), F.array())}
     headed = derive_once(files.where(F.col("kind") == "export_csv"), header)
     return headed.withColumn("missing", F.array_except(F.lit(list(required)), "header"))
 
@@ -173,7 +174,7 @@ def export_lines(exports: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     ``line_no`` counts these lines from 1. The struct ``cell`` has one field per entry of ``columns``.
     """
     places = F.array(*(F.array_position("header", title).cast("int") - 1 for title in columns.values()))
-    data_lines = F.filter(F.expr(text.lines("body")), lambda line, number: (number > 0) & (line != ""))
+    data_lines = F.filter(F.split("body", text.LINE_END), lambda line, number: (number > 0) & (line != ""))
     cells = (F.trim(F.get("cells", F.col("places")[i])).alias(name) for i, name in enumerate(columns))
     return (
         exports.where(F.size("missing") == 0)
@@ -192,9 +193,9 @@ def export_values(exports: DataFrame, strict: bool = False) -> DataFrame:
     line fails the job instead.
     """
     values = {
-        "ts": clock.parse_utc("replace(cell.ts, '/', '.')", "d.M.yyyy HH:mm:ss"),
-        **{name: text.number(f"cell.{name}") for name in EXPORT_NUMBERS},
-        **{name: f"{text.number(text.percent_digits(f'cell.{name}'))} / 100" for name in EXPORT_PERCENTS},
+        "ts": clock.parse_utc(F.translate("cell.ts", "/", "."), "d.M.yyyy HH:mm:ss"),
+        **{name: text.number(F.col("cell")[name]) for name in EXPORT_NUMBERS},
+        **{name: text.number(text.percent_digits(F.col("cell")[name])) / 100 for name in EXPORT_PERCENTS},
     }
     is_valid = F.least(*(F.col(name).isNotNull() for name in ("ts", *PRICES)))
     complaint = F.raise_error(F.format_string("Unreadable line %d of %s", "line_no", "file_name"))
@@ -224,7 +225,7 @@ def write_annotated(exports: DataFrame, lines: DataFrame, added: Sequence[str],
 
     ``lines`` comes from :func:`export_lines`. Short lines get empty cells so that the new ones line up.
     """
-    header = F.concat_ws(";", F.expr(text.first_line("body")), *map(F.lit, added))
+    header = F.concat_ws(";", F.split("body", text.LINE_END, 2)[0], *map(F.lit, added))
     headers = exports.where(F.size("missing") == 0).select("file_id", F.lit(0).alias("line_no"), header.alias("value"))
     padded = F.concat("line_text", F.repeat(F.lit(";"), F.col("width") - F.size("cells")))
     cells = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in added)

@@ -13,9 +13,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import literal
 from tickloom.operators.cleaning import keep_latest
-from tickloom.operators.frames import derive
 from tickloom.runtime import concurrently, materialize
 from tickloom.sources.files import is_complete, list_names
 
@@ -134,8 +132,10 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
 
 def write_reports(folder: str, /, **reports: DataFrame) -> None:
     """Append each report to ``<folder>/reports/<name>``, stamped with this ``run``."""
-    spark, run = next(iter(reports.values())).sparkSession, literal(run_stamp())
-    concurrently(spark, lambda name: append_log(derive(reports[name], run=run), f"{folder}/reports/{name}"), reports)
+    spark, run = next(iter(reports.values())).sparkSession, F.lit(run_stamp())
+    concurrently(
+        spark, lambda name: append_log(reports[name].withColumn("run", run), f"{folder}/reports/{name}"), reports
+    )
 
 
 def write_delimited(rows: DataFrame, folder: str) -> None:

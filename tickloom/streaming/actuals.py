@@ -24,7 +24,7 @@ _FORECAST_VALUES = "row_id bigint, base_ts timestamp, last_price double, " + ",
 )
 _ACTUAL_VALUES = "horizon int, actual_ts timestamp, actual double"
 _ERROR_VALUES = "horizon int, abs_error double, direction_correct boolean"
-_DUE_AT = clock.plus_minutes("base_ts", max(LOG_HORIZONS))
+_DUE_MINUTES = max(LOG_HORIZONS)
 
 
 class ActualsView:
@@ -50,7 +50,7 @@ class ActualsView:
         last_bars = self.closes.since(starts, batch, 1).where(F.col("ts") < F.col("since"))
         last_settled = last_bars.select("symbol", F.col("ts").alias("settled_ts"))
         starts = materialize(starts.join(last_settled, "symbol", "left"))
-        is_open = F.col("settled_ts").isNull() | (F.expr(_DUE_AT) > F.col("settled_ts"))
+        is_open = F.col("settled_ts").isNull() | (clock.plus_minutes("base_ts", _DUE_MINUTES) > F.col("settled_ts"))
         # Unless a symbol gets its first bars, the files' statistics rule out all but the latest forecasts.
         recent = None
         if starts.where(F.col("settled_ts").isNull()).isEmpty():
@@ -67,7 +67,7 @@ class ActualsView:
     def absorb(self, rows: DataFrame, batch: int) -> None:
         """Score the forecasts that a micro-batch brings, makes due or changes."""
         spark, key = rows.sparkSession, self.forecasts.keys
-        logged = rows.where(~F.col("is_bar")).withColumn("base_ts", F.expr(clock.parse_local("last_price_time")))
+        logged = rows.where(~F.col("is_bar")).withColumn("base_ts", clock.parse_local("last_price_time"))
         made, closes = run_all(
             spark,
             lambda: self.forecasts.superseding(logged, batch),
@@ -78,7 +78,9 @@ class ActualsView:
             affected = materialize(made.unionByName(self._reopened(closes, batch).join(made, key, "left_anti")))
             prices = self._prices_for(affected, closes, batch)
         newest = prices.groupBy("symbol").agg(F.max("ts").alias("newest_ts"))
-        due = join_lookup(affected, newest, ["symbol"]).where(F.col("newest_ts") >= F.expr(_DUE_AT))
+        due = join_lookup(affected, newest, ["symbol"]).where(
+            F.col("newest_ts") >= clock.plus_minutes("base_ts", _DUE_MINUTES)
+        )
         scored = materialize(match_actuals(due, prices, LOG_HORIZONS))
 
         def publish(table: StreamTable) -> None:

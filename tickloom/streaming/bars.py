@@ -30,7 +30,7 @@ class BarView:
         minutes = arrivals.unionByName(self.history.around(arrivals, batch, self.minutes))
         bars = (
             minutes.dropDuplicates(self.history.keys)
-            .groupBy("symbol", F.expr(clock.floor_time("ts", self.minutes)).alias("bucket_start"))
+            .groupBy("symbol", clock.floor_time("ts", self.minutes).alias("bucket_start"))
             .agg(*candle(), F.sum("delta").alias("delta"), F.count("*").cast("int").alias("minutes"))
         )
         run_all(rows.sparkSession, lambda: self.history.write(arrivals, batch), lambda: self.results.write(bars, batch))
@@ -47,7 +47,7 @@ class VolatilityView:
     @staticmethod
     def _by_return(closes: DataFrame) -> DataFrame:
         """Each close under the ``ts`` of both returns that it is part of."""
-        roles = F.create_map(F.lit(True), "ts", F.lit(False), F.expr(clock.plus_minutes("ts", 1)))
+        roles = F.create_map(F.lit(True), "ts", F.lit(False), clock.plus_minutes("ts", 1))
         return closes.select("symbol", "close", "row_id", F.explode(roles).alias("is_end", "ts"))
 
     def _by_window(self, returns: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ class SessionView:
         """Totals per slot as long as the gap. No pause fits inside one, and a day has only a few."""
         turnover = (F.col("high") + F.col("low") + F.col("close")) / 3 * F.col("volume")
         one_bar = {"session_start": F.col("ts"), "session_end": F.col("ts"), "bars": F.lit(1), "turnover": turnover}
-        slot = F.expr(clock.floor_time("ts", self.gap_minutes))
+        slot = clock.floor_time("ts", self.gap_minutes)
         return bars.withColumns(one_bar).groupBy("symbol", slot.alias("slot")).agg(*_totals()).drop("slot")
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ class SessionView:
         pieces, reachable = self._pieces(arrivals), None
         if batch > 0:
             stored = self.results.since(earliest_per_symbol(arrivals), batch, earlier_rows=1)
-            reachable = stored.where(F.expr(clock.plus_minutes("session_end", self.gap_minutes)) >= F.col("since"))
+            reachable = stored.where(clock.plus_minutes("session_end", self.gap_minutes) >= F.col("since"))
             reachable = reachable.drop("since")
             pieces = pieces.unionByName(reachable)
         sessions = self._merged(pieces)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.flow import delta_bubble, heavy_volume
 from tickloom.operators import reversals
 from tickloom.operators.cleaning import valid_venue_bars
-from tickloom.operators.frames import fan_out, join_lookup
+from tickloom.operators.frames import join_lookup
 from tickloom.operators.series import with_formulas, with_paths
 from tickloom.operators.zones import ZoneRules, follow_zones
 from tickloom.runtime import materialize, run_all
@@ -16,11 +16,6 @@ from tickloom.streaming.tables import StreamTable, earliest_per_symbol, time_ran
 
 _TRIGGER = heavy_volume()
 _EVENT_VALUES = "event string, event_ts timestamp, zone_low double, zone_high double, direction int"
-_EVENTS = (
-    {"event": "'formed'", "event_ts": "zone_ts", "direction": "int(NULL)"},
-    {"event": "'proven'", "event_ts": "proof_ts", "direction": "direction"},
-    {"event": "IF(status = 'missed', 'expired', status)", "event_ts": "end_ts", "direction": "direction"},
-)
 
 _RECLAIM_BARS, _TRAP_BARS = 8, 240
 _AVERAGES = ["bubble_spike_average", "whale_bubble_spike_average"]
@@ -46,8 +41,15 @@ class ZoneView:
         self.results = StreamTable(f"{folder}/events", "zone_ts", _EVENT_VALUES, other_keys=["event"])
 
     def _events(self, bars: DataFrame) -> DataFrame:
-        zones = follow_zones(materialize(bars), "heavy", rules=self.rules)
-        return fan_out(zones, ["symbol", "zone_ts", "zone_low", "zone_high"], _EVENTS).dropna(subset=["event_ts"])
+        zones = follow_zones(materialize(bars), F.col("heavy"), rules=self.rules)
+        ending = F.when(F.col("status") == "missed", "expired").otherwise(F.col("status"))
+        no_direction = F.lit(None).cast("int").alias("direction")
+        events = F.array(
+            F.struct(F.lit("formed").alias("event"), F.col("zone_ts").alias("event_ts"), no_direction),
+            F.struct(F.lit("proven").alias("event"), F.col("proof_ts").alias("event_ts"), "direction"),
+            F.struct(ending.alias("event"), F.col("end_ts").alias("event_ts"), "direction"),
+        )
+        return zones.select("symbol", "zone_ts", "zone_low", "zone_high", F.inline(events)).dropna(subset=["event_ts"])
 
     def _replay(self, arrivals: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
         """Each symbol's events from its earliest arrival on: as they are now, and as they were stored."""
