@@ -10,6 +10,7 @@ import pytest
 from tests import market, plain
 from tests.support import assert_same, grouped, records, rows_of, write_tables
 from tickloom import runtime
+from tickloom.operators.clusters import cluster_entries
 from tickloom.plans import clusters, clusters_sql
 
 
@@ -22,7 +23,7 @@ def entries_of(bars, found):
     entries, tick = {}, bars[0].tick_size
     for cluster in found:
         known = next(bar.seq for bar in bars if bar.bar_no == cluster.last_bar_no) + 14
-        end, low, high = min(known + 121, len(bars)), cluster.cluster_low, cluster.cluster_high
+        end, low, high = len(bars), cluster.cluster_low, cluster.cluster_high
         broke = first(bars, range(known + 1, end), lambda bar: not low <= bar.close <= high)
         if broke is None:
             continue
@@ -97,6 +98,27 @@ def test_study_matches_trading_bar_by_bar(spark, tables):
     assert_same(clusters.cluster_entry_study(spark, tables, min_trades=2), expected, tolerance=1e-6)
 
 
+def test_late_entries_count_and_their_stop_covers_the_whole_excursion(spark):
+    """Price breaks out on bar 200, peaks on bar 1000 and is back on bar 2500. ``DOWN`` mirrors ``UP``."""
+    moves = [0.0] * 200 + [60.0] * 800 + [90.0] + [60.0] * 1499 + [0.0, 150.0]
+    sides = {"DOWN": -1, "UP": 1}
+    bars = spark.createDataFrame(
+        [(name, seq, *[500 + side * move] * 3, 1.0) for name, side in sides.items() for seq, move in enumerate(moves)],
+        "symbol string, seq long, high double, low double, close double, tick_size double",
+    )
+    found = spark.createDataFrame(
+        [(name, 20, 495.0, 505.0) for name in sides],
+        "symbol string, last_seq long, cluster_low double, cluster_high double",
+    )
+    entries = rows_of(cluster_entries(found, bars), "symbol", "entry_type")
+    assert [(row.entry_type, row.seq, row.waited, row.direction, row.entry_price, row.stop_ref) for row in entries] == [
+        ("reclaim", 2500, 2466, 1, 500, 410),
+        ("retest", 2500, 2466, -1, 495, 505),
+        ("reclaim", 2500, 2466, -1, 500, 590),
+        ("retest", 2500, 2466, 1, 505, 495),
+    ]
+
+
 @pytest.mark.parametrize("planted", [False, True])
 def test_ranking_finds_a_link_only_where_there_is_one(spark, tmp_path, planted):
     """Prices have no drift here; a lasting one would by itself favour retests over reclaims."""

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.paths import between, first_reach, first_step, toward
+from tickloom.functions.paths import toward
 from tickloom.functions.running import running_max
 from tickloom.functions.windows import Formulas, chunk_so_far, next_value, trailing
-from tickloom.operators.frames import derive_once
-from tickloom.operators.series import BY_BAR_NO, Series, accumulate, padded_chunks, with_paths
-from tickloom.runtime import materialize
+from tickloom.operators.series import BY_BAR_NO, Series, accumulate, padded_chunks
+from tickloom.runtime import block_slots, materialize
 
 
 def _totals() -> list[Column]:
@@ -61,55 +60,113 @@ def price_clusters(bars: DataFrame, min_bars: int = 15, envelope_ticks: int = 22
     return joined.groupBy("symbol", "cluster").agg(*_totals()).drop("cluster")
 
 
+def first_outside(watches: DataFrame, pages: DataFrame, low: str, high: str, inclusive: bool = False) -> DataFrame:
+    """The watches with ``hit``: the first bar from ``start`` on whose price is below ``floor`` or above ``ceiling``.
+
+    ``pages`` holds each symbol's ``bars`` as sorted arrays. A null bound is never passed, ``inclusive`` also counts a
+    price right on a bound, and watches without a hit drop out.
+
+    The hit lies on the page of ``start``, or on the first later page whose extremes are outside. Such a page is
+    looked for among ever more of the following pages' extremes, so the work follows the distance to the hit.
+    """
+
+    def is_outside(lowest: Column, highest: Column) -> Column:
+        if inclusive:
+            return (lowest <= F.col("floor")) | (highest >= F.col("ceiling"))
+        return (lowest < F.col("floor")) | (highest > F.col("ceiling"))
+
+    extremes = pages.select(
+        "symbol", "page", F.array_min(f"bars.{low}").alias("lowest"), F.array_max(f"bars.{high}").alias("highest")
+    )
+    own_page = F.floor(F.col("start") / block_slots(pages.sparkSession))
+    waiting = watches = materialize(watches.drop("hit"))
+    visits, searched, reach = watches.withColumn("page", own_page), 0, 16
+    while not waiting.isEmpty():
+        ahead = materialize(
+            waiting.withColumn("page", F.explode(F.sequence(own_page + searched + 1, own_page + reach)))
+            .join(extremes, ["symbol", "page"])
+            .groupBy(*watches.columns)
+            .agg(
+                F.min(F.when(is_outside(F.col("lowest"), F.col("highest")), F.col("page"))).alias("page"),
+                (F.count("*") == reach - searched).alias("goes_on"),
+            )
+        )
+        visits = visits.unionByName(ahead.where(F.col("page").isNotNull()).drop("goes_on"))
+        waiting = ahead.where(F.col("page").isNull() & F.col("goes_on")).select(*watches.columns)
+        searched, reach = reach, 8 * reach
+    hits = F.filter("bars", lambda bar: (bar["seq"] >= F.col("start")) & is_outside(bar[low], bar[high]))
+    earliest = visits.join(pages, ["symbol", "page"]).groupBy(*watches.columns).agg(F.min(F.get(hits, 0)).alias("hit"))
+    return earliest.where(F.col("hit").isNotNull())
+
+
 def cluster_entries(
-    clusters: DataFrame,
-    bars: DataFrame,
-    min_bars: int = 15,
-    away_ticks: int = 55,
-    max_stop_ticks: int = 220,
-    watch_bars: int = 120,
+    clusters: DataFrame, bars: DataFrame, min_bars: int = 15, away_ticks: int = 55, max_stop_ticks: int = 220
 ) -> DataFrame:
     """The second interaction of price with each finished cluster, as entries.
 
     A cluster is known to be over ``min_bars - 1`` bars after its last, and nothing earlier is traded.
-    A ``retest`` joins a break that got ``away_ticks`` clear, with a limit order at the edge. A
-    ``reclaim`` fades a break at the first close back inside. Where clusters give the same entry, the
-    most recent one counts.
+    From then on it is watched without a time limit. A ``retest`` joins a break that got ``away_ticks``
+    clear, with a limit order at the edge. A ``reclaim`` fades a break at the first close back inside.
+    Where clusters give the same entry, the most recent one counts.
     """
     low, high, tick, side, edge = map(F.col, ("cluster_low", "cluster_high", "tick_size", "side", "edge"))
-    broke, reclaimed = F.col("broke"), F.col("reclaim")
-    known = clusters.select("symbol", low, high, (F.col("last_seq") + min_bars - 1).alias("seq"))
-    paths = with_paths(known, bars, watch_bars, highs="high", lows="low", closes="close", tick_sizes="tick_size")
-    searched = derive_once(
-        paths,
-        {"tick_size": F.get("tick_sizes", 0), "broke": first_step("closes", lambda close: ~close.between(low, high))},
-        {"side": F.signum(F.get("closes", broke - 1) - high).cast("int")},
-        {"edge": toward(side, "cluster_high", "cluster_low")},
-        {"proof": first_reach("closes", edge + side * away_ticks * tick, side, broke - 1)},
-        {
-            "retest": first_reach(toward(-side), edge - side * tick / 2, -side, F.col("proof")),
-            "reclaim": first_step("closes", lambda close: side * (edge - close) > 0, broke),
-        },
+    page_bars = block_slots(bars.sparkSession)
+    pages = materialize(
+        bars.groupBy("symbol", F.floor(F.col("seq") / page_bars).alias("page")).agg(
+            F.sort_array(F.collect_list(F.struct("seq", "high", "low", "close", "tick_size"))).alias("bars")
+        )
     )
-    excursion = between(toward(side), broke - 1, reclaimed)
-    retest = F.struct(
+
+    def beyond(level: Column, direction: Column) -> dict[str, Column]:
+        return {"floor": F.when(direction < 0, level), "ceiling": F.when(direction > 0, level)}
+
+    known = clusters.select("symbol", low, high, (F.col("last_seq") + min_bars - 1).alias("known_seq"))
+    watched = known.withColumns({"start": F.col("known_seq") + 1, "floor": low, "ceiling": high})
+    broken = materialize(
+        first_outside(watched, pages, "close", "close")
+        .withColumns({"start": F.col("hit.seq"), "tick_size": F.col("hit.tick_size")})
+        .withColumn("side", F.when(F.col("hit.close") > high, 1).otherwise(-1))
+        .withColumn("edge", toward(side, "cluster_high", "cluster_low"))
+    )
+
+    leaving = broken.withColumns(beyond(edge + side * away_ticks * tick, side))
+    proven = first_outside(leaving, pages, "close", "close", inclusive=True)
+    returning = proven.withColumns({"start": F.col("hit.seq") + 1, **beyond(edge - side * tick / 2, -side)})
+    retests = first_outside(returning, pages, "low", "high", inclusive=True).select(
+        "symbol", "known_seq", "tick_size", "hit.seq",
         F.lit("retest").alias("entry_type"),
-        F.col("retest").alias("waited"),
         side.alias("direction"),
         edge.alias("entry_price"),
         (edge - side * F.least(high - low, max_stop_ticks * tick)).alias("stop_ref"),
     )
-    reclaim = F.struct(
-        F.lit("reclaim").alias("entry_type"),
-        reclaimed.alias("waited"),
-        (-side).alias("direction"),
-        F.get("closes", reclaimed - 1).alias("entry_price"),
-        F.when(side > 0, F.array_max(excursion)).otherwise(F.array_min(excursion)).alias("stop_ref"),
+
+    # A reclaim's stop is the furthest price since the break. Only the pages at both ends are read bar by bar.
+    first_page, last_page = (F.floor(F.col(name) / page_bars) for name in ("start", "hit.seq"))
+    is_inner = (F.col("page") > first_page) & (F.col("page") < last_page)
+    excursion = F.filter("bars", lambda bar: bar["seq"].between(F.col("start"), F.col("hit.seq")))
+    extremes = pages.withColumns({"lowest": F.array_min("bars.low"), "highest": F.array_max("bars.high")})
+    reclaims = (
+        first_outside(broken.withColumns(beyond(edge, -side)), pages, "close", "close")
+        .withColumn("page", F.explode(F.sequence(first_page, last_page)))
+        .join(extremes, ["symbol", "page"])
+        .groupBy("symbol", "known_seq", "tick_size", "side", "hit")
+        .agg(
+            F.min(F.when(is_inner, F.col("lowest")).otherwise(F.array_min(excursion["low"]))).alias("lowest"),
+            F.max(F.when(is_inner, F.col("highest")).otherwise(F.array_max(excursion["high"]))).alias("highest"),
+        )
+        .select(
+            "symbol", "known_seq", "tick_size", "hit.seq",
+            F.lit("reclaim").alias("entry_type"),
+            (-side).alias("direction"),
+            F.col("hit.close").alias("entry_price"),
+            toward(side, "highest", "lowest").alias("stop_ref"),
+        )
     )
+
     details = ("tick_size", "waited", "direction", "entry_price", "stop_ref")
     return (
-        searched.select("symbol", F.col("seq").alias("known_seq"), "tick_size", F.inline(F.array(retest, reclaim)))
-        .where(F.col("waited").isNotNull())
-        .groupBy("symbol", "entry_type", (F.col("known_seq") + F.col("waited")).alias("seq"))
+        retests.unionByName(reclaims)
+        .withColumn("waited", F.col("seq") - F.col("known_seq"))
+        .groupBy("symbol", "entry_type", "seq")
         .agg(*(F.max_by(name, "known_seq").alias(name) for name in details))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import flow, metrics
@@ -85,13 +85,13 @@ def cluster_entries(
     went_up, side, edge = F.col("hit.close") > F.col("ceiling"), F.col("side"), F.col("edge")
     short_of_proof = edge + side * (away_ticks - 1)
     broken = (
-        _first_outside(watched, pages, "close", "close")
+        clusters.first_outside(watched, pages, "close", "close")
         .withColumn("side", F.when(went_up, 1).otherwise(-1))
         .withColumn("edge", F.when(went_up, F.col("ceiling")).otherwise(F.col("floor")))
         .withColumn("start", F.col("hit.seq"))
         .withColumns({"floor": F.least(edge, short_of_proof), "ceiling": F.greatest(edge, short_of_proof)})
     )
-    decided = materialize(_first_outside(broken, pages, "close", "close"))
+    decided = materialize(clusters.first_outside(broken, pages, "close", "close"))
 
     has_failed = side * (F.col("hit.close") - edge) < 0
     reclaims = decided.where(has_failed).withColumns(
@@ -101,7 +101,7 @@ def cluster_entries(
         {"start": F.col("hit.seq") + 1, "floor": F.when(side == 1, edge), "ceiling": F.when(side == -1, edge)}
     )
     fill = side * F.least(side * F.col("hit.open"), side * edge)
-    retests = _first_outside(proven, pages, "low", "high").withColumns(
+    retests = clusters.first_outside(proven, pages, "low", "high").withColumns(
         {"entry_type": F.lit("retest"), "direction": side, "entry_ticks": fill}
     )
     return reclaims.unionByName(retests).select(
@@ -112,40 +112,6 @@ def cluster_entries(
     )
 
 
-def _first_outside(watches: DataFrame, pages: DataFrame, low: str, high: str) -> DataFrame:
-    """The watches with ``hit``: the first bar from ``start`` on whose price is below ``floor`` or above ``ceiling``.
-
-    That bar lies on the page of ``start``, or on the first later page whose extremes are outside. Such a page is
-    looked for among ever more of the following pages' extremes, so the work follows the distance to the hit.
-    """
-
-    def is_outside(lowest: Column, highest: Column) -> Column:
-        return (lowest < F.col("floor")) | (highest > F.col("ceiling"))
-
-    extremes = pages.select(
-        "symbol", "page", F.array_min(f"bars.{low}").alias("lowest"), F.array_max(f"bars.{high}").alias("highest")
-    )
-    own_page = F.floor(F.col("start") / block_slots(pages.sparkSession))
-    waiting = watches = materialize(watches.drop("hit"))
-    visits, searched, reach = watches.withColumn("page", own_page), 0, 16
-    while not waiting.isEmpty():
-        ahead = materialize(
-            waiting.withColumn("page", F.explode(F.sequence(own_page + searched + 1, own_page + reach)))
-            .join(extremes, ["symbol", "page"])
-            .groupBy(*watches.columns)
-            .agg(
-                F.min(F.when(is_outside(F.col("lowest"), F.col("highest")), F.col("page"))).alias("page"),
-                (F.count("*") == reach - searched).alias("goes_on"),
-            )
-        )
-        visits = visits.unionByName(ahead.where(F.col("page").isNotNull()).drop("goes_on"))
-        waiting = ahead.where(F.col("page").isNull() & F.col("goes_on")).select(*watches.columns)
-        searched, reach = reach, 8 * reach
-    hits = F.filter("bars", lambda bar: (bar["seq"] >= F.col("start")) & is_outside(bar[low], bar[high]))
-    earliest = visits.join(pages, ["symbol", "page"]).groupBy(*watches.columns).agg(F.min(F.get(hits, 0)).alias("hit"))
-    return earliest.where(F.col("hit").isNotNull())
-
-
 def cluster_entry_study(
     spark: SparkSession,
     data_dir: str,
