@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,47 @@ def test_similarity_is_the_plain_cosine(spark):
         assert (row.license, row.similarity) == (name, pytest.approx(similarity, abs=1e-6))
 
 
+@pytest.mark.parametrize("margin", ["", " * "])
+def test_a_header_of_several_paragraphs_is_scored_as_one(spark, margin):
+    conditions = re.split(r"(?<=[:.]) (?=Redistributions)", licenses.BSD_CONDITIONS)
+    code = "\n\n".join(f"int step_{n}(void) {{ return {n}; }}" for n in range(300))
+    rows = [(0, "r", "LICENSE", MIT)]
+    for number, clauses in ((2, conditions), (3, [*conditions, licenses.BSD_ENDORSEMENT])):
+        header = "\n\n".join(["Copyright 2031 Nobody\nAll rights reserved.", *clauses, licenses.BSD_DISCLAIMER])
+        comment = "".join(f"{margin}{line}\n" for line in header.splitlines())
+        rows.append((number, "r", f"src/bsd{number}.c", f"/*\n{comment} */\n{code}"))
+    found = scan_licenses(spark.createDataFrame(rows, SCHEMA)).sort("doc_id").collect()
+    assert [(row.license, row.similarity, row.origin) for row in found[1:]] == [
+        ("BSD-2-Clause", 1.0, "notice"),
+        ("BSD-3-Clause", 1.0, "notice"),
+    ]
+
+
+def test_a_notice_needs_no_particular_keyword(spark):
+    (row,) = scan_licenses(spark.createDataFrame([(1, "r", "a.c", licenses.BSD_DISCLAIMER)], SCHEMA)).collect()
+    similarity, name = plain_best(licenses.BSD_DISCLAIMER)
+    assert (row.license, row.similarity) == (name, pytest.approx(similarity, abs=1e-6))
+
+
+def test_a_chance_fragment_of_a_name_is_no_notice(spark):
+    texts = ["Mit.", "Changes\n\nVersion 2.0\n\nAsk for permission first."]
+    files = spark.createDataFrame([(number, "r", f"{number}.txt", text) for number, text in enumerate(texts)], SCHEMA)
+    assert [row.license for row in scan_licenses(files).collect()] == [None, None]
+
+
+def test_the_search_finds_the_best_of_all_runs(spark):
+    rng = random.Random(5)
+    wording = " ".join([licenses.MIT_GRANT, licenses.BSD_CONDITIONS, licenses.BSD_DISCLAIMER, licenses.APACHE_HEADER])
+    lines, texts = wording.replace(".", " ").splitlines(), []
+    for start in range(0, len(lines) - 4, 2):
+        texts.append(lines[start : start + 5])
+        texts[-1].insert(rng.randrange(6), "an unrelated line of the source code")
+    files = spark.createDataFrame([(n, "r", f"{n}.c", "\n\n".join(text)) for n, text in enumerate(texts)], SCHEMA)
+    for row, text in zip(scan_licenses(files, min_similarity=0.3).sort("doc_id").collect(), texts, strict=True):
+        similarity, name = max(plain_best(" ".join(text[i:j])) for i, j in combinations(range(len(text) + 1), 2))
+        assert (row.license, row.similarity) == (name, pytest.approx(similarity, abs=1e-6))
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark):
     header = "".join(f"# {line}\n" for line in ["Copyright 2031 Nobody", *licenses.APACHE_HEADER.splitlines()])
     clauses = [licenses.BSD_CONDITIONS, licenses.BSD_ENDORSEMENT, licenses.BSD_DISCLAIMER]

@@ -1,25 +1,35 @@
 """Work out the licence of every file of a source tree.
 
 Licence files and notices in other files are compared with templates by the cosine of their sparse TF-IDF vectors. A
-file without a notice of its own inherits from the licence file in the nearest directory above it.
+notice is any run of adjacent sentences and lines, from a one-line tag to a header of many paragraphs. A file without a
+notice of its own inherits from the licence file in the nearest directory above it.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.runtime import shared_folder
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.+-]*?)?(\.(txt|md|rst|lesser))?$"
 CODE_FILE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|json|php|py|rb|rs|scala|sh|ts|xml|ya?ml)$"
-# Every template holds one of these, so a passage without any is not worth scoring.
+# "Version 2.0" and the German "Mit." are close to a licence's name by chance. So a passage that shares only a few of a
+# template's words states that licence only if it also holds one of these cues.
+MIN_SHARED_WORDS = 4
 CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "cc by", "cc0")
-PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
-SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
-WORD = r"[\p{L}\p{N}]+"
+SENTENCE_BREAK = re.compile(r"[.!?]\s|\n")
+WORD = re.compile(r"[^\W_]+")
 
 RESERVED, UNKNOWN = "LicenseRef-All-Rights-Reserved", "NOASSERTION"
 
@@ -124,30 +134,30 @@ def scan_licenses(
     of its own and a null ``path`` lies in the root. Repeated rows each get a result; other columns are ignored.
     """
     shared_folder(files.sparkSession)
+    index = files.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
+
+    @F.arrow_udf("struct<license: string, similarity: double>")
+    def stated_license(texts: pa.Array) -> pa.Array:
+        matches = [index.value.best_match(text.as_py() or "", min_similarity) for text in texts]
+        return pa.array(matches, pa.struct({"license": pa.string(), "similarity": pa.float64()}))
+
     path = F.coalesce("path", F.lit(""))
     segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))
-    is_license_file = path.rlike(LICENSE_FILE) & ~path.rlike(CODE_FILE)
     listed = files.select(
         "doc_id",
         "repo",
         "path",
         F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0))).alias("folders"),
-        is_license_file.alias("is_license_file"),
-        F.when(_has_cue(F.col("text")), _passages(F.col("text"), is_license_file)).alias("passages"),
-    ).checkpoint()
-    listed = listed.withColumn("file", F.struct("doc_id", "repo", "path"))
-
-    # Each distinct wording is scored once, however many files repeat it.
-    passages = listed.select("file", F.explode("passages").alias("text")).withColumn("wording", F.xxhash64("text"))
-    matches = _best_templates(passages.select("wording", "text").distinct(), templates, min_similarity).checkpoint()
+        (path.rlike(LICENSE_FILE) & ~path.rlike(CODE_FILE)).alias("is_license_file"),
+        stated_license("text").alias("stated"),
+    )
     verdict = F.struct(
-        (F.col("license") == RESERVED).cast("int").alias("weakness"),
-        (-F.col("similarity")).alias("distance"),
-        "license",
-        "similarity",
-        F.col("file.path").alias("license_path"),
+        (F.col("stated.license") == RESERVED).cast("int").alias("weakness"),
+        (-F.col("stated.similarity")).alias("distance"),
+        "stated.license",
+        "stated.similarity",
+        F.col("path").alias("license_path"),
     )
-    stated = passages.join(matches, "wording").groupBy("file").agg(F.min(verdict).alias("own"))
     unknown = F.struct(
         F.lit(2).alias("weakness"),
         F.lit(0.0).alias("distance"),
@@ -155,12 +165,11 @@ def scan_licenses(
         F.lit(None).cast("double").alias("similarity"),
         F.col("path").alias("license_path"),
     )
+    has_match = F.col("stated.license").isNotNull()
     judged = (
-        listed.drop("passages")
-        .join(stated, "file", "left")
-        .withColumn("own", F.coalesce("own", F.when(F.col("is_license_file"), unknown)))
+        listed.withColumn("own", F.when(has_match, verdict).when(F.col("is_license_file"), unknown))
         .withColumn("directory", F.struct("repo", "folders"))
-        .drop("file", "folders")
+        .drop("stated", "folders")
         .checkpoint()
     )
 
@@ -197,67 +206,103 @@ def scan_licenses(
     )
 
 
-def _has_cue(text: Column) -> Column:
-    return text.rlike(f"(?i){'|'.join(CUES)}")
+def _words(text: str) -> list[str]:
+    return WORD.findall(text.lower().replace("licence", "license"))
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The parts of a text that may state a licence. A notice can be a sentence, a line, a comment block or a file."""
-    pieces = F.concat(
-        F.split(text, SENTENCE_BREAK),
-        F.split(text, "\n"),
-        F.split(text, PARAGRAPH_BREAK),
-        F.array(F.when(is_license_file, text)),
-    )
-    return F.array_distinct(F.filter(pieces, _has_cue))
-
-
-def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """For each ``wording``, the ``license`` of the most similar template, if it is similar enough.
+class TemplateIndex:
+    """The templates' sparse TF-IDF vectors of length 1, as postings by term.
 
     Terms are words and pairs of words, weighted by (1 + ln count) and by their rarity among the templates, so that a
-    file's result does not depend on other files. Only the templates' vectors are broadcast.
+    file's result does not depend on other files.
     """
 
-    def term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-        word, following = F.col("word"), F.get("words", F.col("position") + 1)
-        terms = F.array(F.xxhash64(word), F.when(following.isNotNull(), F.xxhash64(word, following)))
-        normalised = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-        return (
-            texts.select(*keys, F.regexp_extract_all(normalised, F.lit(WORD), 0).alias("words"))
-            .select(*keys, "words", F.posexplode_outer("words").alias("position", "word"))
-            .select(*keys, F.explode(terms).alias("term"))
-            .where(F.col("term").isNotNull())
-            .groupBy(*keys, "term")
-            .agg((1 + F.log(F.count("*"))).alias("tf"))
-        )
+    def __init__(self, templates: Sequence[tuple[str, str]]) -> None:
+        ordered = [(identifier, _words(text)) for identifier, text in sorted(templates)]
+        counted = [Counter(chain(words, pairwise(words))) for _, words in ordered]
+        self.licenses = [identifier for identifier, _ in ordered]
+        self.needed_words = np.array([min(len(set(words)), MIN_SHARED_WORDS) for _, words in ordered])
+        self.unseen_idf = 1 + math.log(1 + len(ordered))
+        self.idf = {term: self.unseen_idf - math.log(1 + df) for term, df in Counter(chain(*counted)).items()}
+        postings = defaultdict(list)
+        for number, counts in enumerate(counted):
+            vector = {term: (1 + math.log(count)) * self.idf[term] for term, count in counts.items()}
+            norm = math.hypot(*vector.values())
+            for term, weight in vector.items():
+                postings[term].append((number, weight / norm))
+        self.postings = {term: np.array(entries) for term, entries in postings.items()}
 
-    numbered = [(number, identifier, text) for number, (identifier, text) in enumerate(templates)]
-    known = passages.sparkSession.createDataFrame(numbered, "template int, license string, text string").coalesce(1)
-    idf = 1 + F.log((1 + len(templates)) / (1 + F.coalesce("df", F.lit(0))))
-    weight = F.col("tf") * idf
-    postings = (
-        term_frequencies(known, "template", "license")
-        .withColumn("df", F.count("*").over(Window.partitionBy("term")))
-        .withColumn("unit", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
-        .groupBy("term", "df")
-        .agg(F.collect_list(F.struct("template", "license", "unit")).alias("postings"))
-    )
+    def compare(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, float]:
+        """Per template, its dot product with a passage and its length over their shared terms; the passage's norm.
 
-    # The products are summed under a null template too, which yields the passage's own norm in the same pass.
-    own_length = F.struct(
-        F.lit(None).cast("int").alias("template"), F.lit(None).cast("string").alias("license"), weight.alias("unit")
-    )
-    candidate = F.when(F.col("template").isNotNull(), F.struct((-F.round("dot", 9)).alias("rank"), "license", "dot"))
-    return (
-        term_frequencies(passages.repartition("wording"), "wording")
-        .join(F.broadcast(postings), "term", "left")
-        .withColumn("postings", F.array_append(F.coalesce("postings", F.array()), own_length))
-        .select("wording", weight.alias("weight"), F.inline("postings"))
-        .groupBy("wording", "template", "license")
-        .agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"))
-        .groupBy("wording")
-        .agg(F.min(candidate).alias("best"), F.max(F.when(F.col("template").isNull(), F.sqrt("dot"))).alias("norm"))
-        .select("wording", "best.license", F.round(F.col("best.dot") / F.col("norm"), 6).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-    )
+        The length is -1 where the two have no more in common than chance explains.
+        """
+        counts = Counter(chain(words, pairwise(words)))
+        shared = [term for term in counts if term in self.idf]
+        weights = [(1 + math.log(counts.pop(term))) * self.idf[term] for term in shared]
+        unseen = sum(terms * (1 + math.log(count)) ** 2 for count, terms in Counter(counts.values()).items())
+        norm = math.hypot(*weights, self.unseen_idf * math.sqrt(unseen))
+        if not shared:
+            return np.zeros(len(self.licenses)), np.full(len(self.licenses), -1.0), norm
+        postings = [self.postings[term] for term in shared]
+        entries = np.concatenate(postings)
+        numbers, units = entries[:, 0].astype(int), entries[:, 1]
+        sizes = [len(posting) for posting in postings]
+        dots = np.bincount(numbers, units * np.repeat(weights, sizes), len(self.licenses))
+        covered = np.sqrt(np.bincount(numbers, units * units, len(self.licenses)))
+        wording = " ".join(words)
+        if not any(cue in wording for cue in CUES):
+            is_word = np.repeat([isinstance(term, str) for term in shared], sizes)
+            covered[np.bincount(numbers, is_word, len(self.licenses)) < self.needed_words] = -1
+        return dots, covered, norm
+
+    def best_match(self, text: str, min_similarity: float) -> tuple[str, float] | None:
+        """The licence and cosine of the best run of adjacent sentences and lines, of any length, if it is close enough.
+
+        A run stands for its most similar template, and any licence beats a bare reservation of rights.
+
+        The search is a branch and bound over ranges of first and last sentences. No run in such ranges has a greater
+        dot product than the longest or a smaller norm than the shortest, and no cosine exceeds the template's length
+        over the terms that the longest holds. So only runs that cannot win are skipped, most texts at the first step.
+        """
+        words = _words(text)
+        if not words or not self.licenses:
+            return None
+        _, covered, _ = self.compare(words)
+        if round(covered.max(), 6) < min_similarity:
+            return None
+        lengths = (len(_words(sentence)) for sentence in SENTENCE_BREAK.split(text))
+        offsets = [0, *accumulate(length for length in lengths if length)]
+
+        @lru_cache(maxsize=4096)
+        def compare_run(first: int, last: int) -> tuple[np.ndarray, np.ndarray, float]:
+            return self.compare(words[offsets[first] : offsets[last + 1]])
+
+        def enqueue(first_from: int, first_to: int, last_from: int, last_to: int) -> None:
+            first_to, last_from = min(first_to, last_to), max(last_from, first_from)
+            dots, bounds, _ = compare_run(first_from, last_to)
+            if first_to <= last_from:
+                _, _, least_norm = compare_run(first_to, last_from)
+                bounds = np.minimum(bounds, dots / least_norm)
+            best = bounds.round(9).argmax()
+            if (bound := round(float(bounds[best]), 6)) >= min_similarity:
+                heapq.heappush(queue, (-bound, self.licenses[best], first_from, first_to, last_from, last_to))
+
+        queue, matches, needed = [], set(), min_similarity
+        enqueue(0, len(offsets) - 2, 0, len(offsets) - 2)
+        while queue and -queue[0][0] >= needed:
+            distance, identifier, first_from, first_to, last_from, last_to = heapq.heappop(queue)
+            if first_from == first_to and last_from == last_to:
+                # The bound of a single run is its cosine.
+                matches.add((identifier, -distance))
+                if identifier != RESERVED:
+                    needed = -distance
+            elif first_to - first_from >= last_to - last_from:
+                middle = (first_from + first_to) // 2
+                enqueue(first_from, middle, last_from, last_to)
+                enqueue(middle + 1, first_to, last_from, last_to)
+            else:
+                middle = (last_from + last_to) // 2
+                enqueue(first_from, first_to, last_from, middle)
+                enqueue(first_from, first_to, middle + 1, last_to)
+        return min(matches, key=lambda match: (match[0] == RESERVED, -match[1], match[0]), default=None)
