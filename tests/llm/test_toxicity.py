@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -121,6 +122,15 @@ def test_learns_a_stem_from_forms_that_each_occur_once(spark):
     assert [row.predicted for row in score_toxicity(fresh, model).collect()] == [1, 0]
 
 
+def test_every_qualifying_term_is_kept(spark):
+    # These 1,331 insults are made up for the test.
+    insults = ["zq" + "".join(letters) for letters in product("bcdfghjklmn", repeat=3)]
+    texts = [(n, f"note {n} {' '.join(insults) if n < 5 else 'on the matter'}") for n in range(30)]
+    labels = spark.createDataFrame([(n, int(n < 5)) for n in range(30)], LABELS)
+    model = train_toxicity_model(spark.createDataFrame(texts, DOCUMENTS), labels)
+    assert sum(insult in model.terms for insult in insults) == len(insults)
+
+
 def test_held_out_accuracy(spark, shared_tables):
     largest = f"{shared_tables}/../sf0.1"
     scored = document_toxicity(spark, largest).toPandas()

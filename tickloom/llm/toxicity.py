@@ -14,6 +14,8 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import starmap
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,8 @@ PRIOR_COEFFICIENTS, PRIOR_PRECISION = (-5.0, 1.0, 7.0), 0.25
 FOLDS = 5
 CACHED_WORDS = 400_000
 SLICE_BYTES = 2 << 20
+# A large lexicon has many large states, so their (node, edits) and (awaited letter, node, edits) are kept as bytes.
+MEMBER, HALF_SWAP = Struct("<IB"), Struct("<IIB")
 
 CHARACTERS = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
 IS_LETTER, IS_LETTER_OR_DIGIT = np.strings.isalpha(CHARACTERS), np.strings.isalnum(CHARACTERS)
@@ -110,7 +114,6 @@ def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_rows: int = 50_000,
-    max_terms: int = 1_000,
     max_ordinary_words: int = 100_000,
 ) -> ToxicityModel:
     """Extend the seed lexicon and fit the logistic model on at most ``max_rows`` labelled documents, picked by hash.
@@ -119,9 +122,10 @@ def train_toxicity_model(
     and conflicting labels count as toxic. Without any label the result is the default model.
 
     A word becomes a term if it occurs in several toxic documents and in few others, and so does a stem by the counts
-    of all its forms, which covers the forms that no label has shown. Frequent neighbours of the terms that occur
-    in clean documents are remembered as ordinary words. The coefficients are fitted on evidence gathered with terms
-    learned from the other folds, so that they do not trust the lexicon more than new text deserves.
+    of all its forms, which covers the forms that no label has shown. Every such term is kept. Of the terms'
+    neighbours that occur in clean documents, the ``max_ordinary_words`` most frequent are remembered as ordinary
+    words. The coefficients are fitted on evidence gathered with terms learned from the other folds, so that they do
+    not trust the lexicon more than new text deserves.
     """
     shared_folder(documents.sparkSession)
     chosen = (
@@ -173,7 +177,6 @@ def train_toxicity_model(
         .select("word", weights.alias("weights"))
         .where(F.col("weights")[FOLDS].isNotNull())
         .orderBy(F.col("weights")[FOLDS].desc(), "word")
-        .limit(max_terms)
         .collect()
     )
     *fold_terms, terms = (
@@ -294,13 +297,14 @@ class LexiconAutomaton:
         letter = letter if letter in self.alphabet else ""
         if letter not in self.moves[state]:
             members, half_swaps = self.states[state]
-            reached, swaps = [(node, edits) for awaited, node, edits in half_swaps if awaited == letter], []
-            for node, edits in members:
+            begun = HALF_SWAP.iter_unpack(half_swaps)
+            reached, swaps = [(node, edits) for awaited, node, edits in begun if chr(awaited) == letter], []
+            for node, edits in MEMBER.iter_unpack(members):
                 children = self.children[node]
                 if edits < self.budget[node]:
                     reached += [(other, edits + 1) for other in (node, *children.values())]
                     swaps += [
-                        (skipped, self.children[child][letter], edits + 1)
+                        (ord(skipped), self.children[child][letter], edits + 1)
                         for skipped, child in children.items()
                         if letter in self.children[child]
                     ]
@@ -311,7 +315,7 @@ class LexiconAutomaton:
             self.moves[state][letter] = self._state(reached, swaps)
         return self.moves[state][letter]
 
-    def _state(self, reached: list[tuple[int, int]], half_swaps: list[tuple[str, int, int]]) -> int:
+    def _state(self, reached: list[tuple[int, int]], half_swaps: list[tuple[int, int, int]]) -> int:
         """The number of the state of these (node, edits) and all that follow from them by omitting letters."""
         fewest: dict[int, int] = {}
         while reached:
@@ -322,7 +326,10 @@ class LexiconAutomaton:
                     reached += [(child, edits + 1) for child in self.children[node].values()]
                 if ANY_ENDING in self.children[node]:
                     reached.append((self.children[node][ANY_ENDING], edits))
-        state = tuple(sorted(fewest.items())), tuple(sorted(half_swaps))
+        state = (
+            b"".join(starmap(MEMBER.pack, sorted(fewest.items()))),
+            b"".join(starmap(HALF_SWAP.pack, sorted(half_swaps))),
+        )
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
             self.states.append(state)
