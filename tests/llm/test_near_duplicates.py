@@ -9,6 +9,7 @@ from itertools import combinations
 import xxhash
 
 from tickloom.llm import near_duplicates
+from tickloom.llm.components import component_roots
 from tickloom.llm.near_duplicates import near_duplicate_documents, simhash_components
 from tickloom.runtime import shared_folder
 
@@ -55,7 +56,7 @@ def test_long_chains_and_stars_reach_their_smallest_node(spark):
     chain = random.Random(2).sample(range(-50, 150), 200)
     links = {(max(pair), min(pair)) for pair in zip(chain, chain[1:])} | {(2000, leaf) for leaf in range(1000, 1100)}
     shared_folder(spark)
-    roots = near_duplicates._roots(spark.createDataFrame(list(links), "node long, neighbour long")).collect()
+    roots = component_roots(spark.createDataFrame(list(links), "node long, neighbour long")).collect()
     expected = plain_components({node for link in links for node in link}, links)
     assert sorted(map(tuple, roots)) == sorted((node, root) for node, root in expected.items() if node != root)
 
