@@ -6,13 +6,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.operators.frames import join_lookup
 
 _SUMS = ("n", "sum_i", "sum_j", "square_i", "square_j", "product")
+_MOMENTS = ("n", "product", *(f"{name}_{side}" for name in ("mean", "square", "least", "greatest") for side in "ij"))
+_MOMENT_CELLS = 1 << 22
 
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -70,6 +72,79 @@ def correlation_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[s
     return pairs.select(*keys, names[F.col("i")].alias("feature"), names[F.col("j")].alias("other"), "n", "r")
 
 
+def _masked_moments(values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Matrices whose entry i, j describes column i on the rows where columns i and j are both known.
+
+    They are the count, the centred sum of products with j, the mean, the centred sum of squares, and the extremes.
+    Rows with the same holes are centred together, and these groups are then pooled per pair. So no sum ever cancels,
+    however far the rows of a pair lie from the rest of their columns.
+    """
+    is_known = np.isfinite(values)
+    _, patterns, sizes = np.unique(np.packbits(is_known, axis=1), axis=0, return_inverse=True, return_counts=True)
+    order, starts = np.argsort(patterns, kind="stable"), np.cumsum(sizes) - sizes
+    values, is_known = np.where(is_known, values, 0)[order], is_known[order[starts]]
+    least, greatest = (extreme.reduceat(values, starts) for extreme in (np.minimum, np.maximum))
+    means = least + np.add.reduceat(values - np.repeat(least, sizes, axis=0), starts) / sizes[:, None]
+    centred = values - np.repeat(means, sizes, axis=0)
+
+    has_both = is_known[:, :, None] & is_known[:, None, :]
+    weights = has_both * sizes[:, None, None]
+    count = weights.sum(axis=0)
+    mean = (weights / np.maximum(count, 1) * means[:, :, None]).sum(axis=0)
+    offsets = means[:, :, None] - mean
+    return (
+        count,
+        centred.T @ centred + (weights * offsets * offsets.transpose(0, 2, 1)).sum(axis=0),
+        mean,
+        np.add.reduceat(centred**2, starts).T @ is_known + (weights * offsets**2).sum(axis=0),
+        np.where(has_both, least[:, :, None], np.inf).min(axis=0),
+        np.where(has_both, greatest[:, :, None], -np.inf).max(axis=0),
+    )
+
+
+def pairwise_correlations(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, the correlation ``r`` of each column with each later ``other``, over the ``n`` rows that have both.
+
+    A hole in a third column costs a pair nothing, and values that are not finite count as holes. ``r`` is null if
+    either column has only one value on those rows. One pass reduces each key's rows in a batch to moment matrices,
+    which Spark pools; this shuffles least if the rows of a key lie together.
+    """
+    keys, width = list(keys), len(columns)
+    vectors = rows.select(F.struct(*keys).alias("key"), F.array(*(F.col(c).cast("double") for c in columns)).alias("x"))
+    first, second = (places.astype(np.int32) for places in np.triu_indices(width, 1))
+    step = max(_MOMENT_CELLS // width**2, 1)
+
+    def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = as_matrix(batch["x"], width)
+            members = pa.Table.from_struct_array(batch["key"]).append_column("_row", pa.array(np.arange(len(values))))
+            for group in members.group_by(keys).aggregate([("_row", "list")])["_row_list"]:
+                for places in np.split(group.values.to_numpy(), range(step, len(group), step)):
+                    count, product, *sided = _masked_moments(values[places])
+                    terms = [count, product, *(side for matrix in sided for side in (matrix, matrix.T))]
+                    key = batch["key"].take(np.full(len(first), places[0]))
+                    pairs = (term[first, second].astype(float) for term in terms)
+                    yield pa.record_batch([key, first, second, *pairs], names=["key", "i", "j", *_MOMENTS])
+
+    fields = StructType.fromDDL("i int, j int, " + ", ".join(f"{name} double" for name in _MOMENTS))
+    parts = vectors.mapInArrow(partial_moments, StructType([vectors.schema["key"], *fields]))
+    n, pair = F.col("n"), Window.partitionBy("key", "i", "j")
+    offsets, spreads = {}, []
+    for side in "ij":
+        mean, offset = F.col(f"mean_{side}"), F.col(f"offset_{side}")
+        offsets[f"offset_{side}"] = mean - F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))
+        varies = F.min(f"least_{side}") < F.max(f"greatest_{side}")
+        spreads.append(F.when(varies, F.sqrt(F.sum(F.col(f"square_{side}") + n * offset * offset))))
+    r = F.try_divide(F.sum(F.col("product") + n * F.col("offset_i") * F.col("offset_j")), spreads[0] * spreads[1])
+    names = F.lit(list(columns))
+    return (
+        parts.withColumns(offsets)
+        .groupBy("key", "i", "j")
+        .agg(F.sum(n).cast("long").alias("n"), F.when(F.abs(r) > 1, F.sign(r)).otherwise(r).alias("r"))
+        .select("key.*", names[F.col("i")].alias("feature"), names[F.col("j")].alias("other"), "n", "r")
+    )
+
+
 def judge_features(
     rows: DataFrame,
     keys: Sequence[str],
