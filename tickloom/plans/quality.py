@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import clock
 from tickloom.functions.running import previous
-from tickloom.operators import cleaning
+from tickloom.operators import cleaning, range_bars
 from tickloom.operators.cleaning import ZeroRule
 from tickloom.operators.frames import join_lookup
 from tickloom.operators.resampling import resample
+from tickloom.operators.scans import Scan
 from tickloom.operators.series import BY_MINUTE, accumulate
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder
@@ -47,6 +48,20 @@ def resample_bars(spark: SparkSession, data_dir: str, minutes: Sequence[int] = (
     return resample(inputs.minute_bars(spark, data_dir), minutes, daily=True)
 
 
+def form_range_bars(
+    spark: SparkSession, data_dir: str, height_ticks: int = 24, gap_minutes: float = 5, rule: Scan | None = None
+) -> DataFrame:
+    """Bars formed by price movement from the listed symbols' minute bars, so that busy times give more bars.
+
+    A bar takes minutes until it spans ``height_ticks``. A pause of over ``gap_minutes`` ends the session, and with it
+    a bar that is not ``complete``. Pass a ``rule`` to turn each minute of a session into bars in some other way.
+    """
+    instruments = spark.read.schema(SCHEMAS["instruments"]).parquet(f"{data_dir}/instruments.parquet")
+    tick_sizes = instruments.select("symbol", "tick_size")
+    minutes = join_lookup(inputs.minute_bars(spark, data_dir), tick_sizes, ["symbol"], "inner")
+    return range_bars.form_bars(minutes, rule or range_bars.by_height(height_ticks), gap_minutes)
+
+
 def daily_coverage(spark: SparkSession, data_dir: str, short_day_bars: int = 300) -> DataFrame:
     """Each symbol's short days, idle bars and price range, to spot incomplete or implausible downloads."""
     count = F.col("n")
