@@ -7,9 +7,12 @@ import math
 import re
 from datetime import datetime, time, timedelta, timezone
 
-from tests.support import NEW_YORK, assert_same, records
+import pytest
+
+from tests.support import NEW_YORK, assert_same, records, rows_of
 from tickloom.operators.cleaning import PRICES
 from tickloom.plans import exports, ingest
+from tickloom.sources import landed
 from tickloom.sources.landed import EXPORT_COLUMNS, EXPORT_NUMBERS, EXPORT_PERCENTS
 
 
@@ -119,3 +122,36 @@ def test_annotated_lines(spark, shared_tables):
             expected.append(line | {"scored": scored, "has_forecasts": scored})
     result = exports.annotate_bar_exports(spark, shared_tables)
     assert_same(result.selectExpr(*result.columns[:5], "pred_1 + pred_60 IS NOT NULL AS has_forecasts"), expected)
+
+
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "100")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+@pytest.mark.parametrize(
+    ("kind", "job"), [("export_csv", ingest.ingest_bar_exports), ("plain_csv", ingest.ingest_session_csv)]
+)
+def test_files_scanned_in_splits_give_the_bars_of_whole_files(spark, shared_tables, tmp_path, small_splits, kind, job):
+    (folder := tmp_path / "csv").mkdir()
+    for file in files(shared_tables, kind):
+        (folder / f"{file.symbol}_{file.file_id:06}.csv").write_bytes(file.body.encode())
+    landed.read_landed_folder(spark, str(folder), kind).write.parquet(f"{tmp_path}/landed_files.parquet")
+    whole = job(spark, str(tmp_path)).toArrow()
+    assert whole.num_rows
+    assert_same(job(spark, str(tmp_path), csv_dir=str(folder)), whole, tolerance=0)
+
+
+def test_one_large_export_is_read_by_several_tasks_and_keeps_its_order(spark, tmp_path, small_splits):
+    # Made up for the test: all bars share one time, so only their place in the file orders them.
+    closes = [(7919 * number) % 3001 for number in range(3000)]
+    lines = [";".join(["01.02.2025 10:00:00", *[str(close)] * (len(EXPORT_COLUMNS) - 1)]) for close in closes]
+    (tmp_path / "FUT_all.csv").write_bytes("\r\n".join(["\ufeff" + ";".join(EXPORT_COLUMNS.values()), "", *lines]).encode())
+    headers, scanned = landed.scan_csv_folder(spark, str(tmp_path), "export_csv")
+    assert scanned.selectExpr("spark_partition_id()").distinct().count() > 10
+    bars = landed.export_bars(landed.export_values(landed.export_files(headers), lines=scanned))
+    assert [bar.close for bar in rows_of(bars, "seq")] == closes

@@ -73,17 +73,25 @@ def ingest_live_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def _csv_files(spark: SparkSession, data_dir: str, csv_dir: str | None, kind: str) -> tuple[DataFrame, DataFrame | None]:
+    """The headers and lines of the files in ``csv_dir``, or else the landed files, whose bodies hold their lines."""
+    if csv_dir:
+        return landed.scan_csv_folder(spark, csv_dir, kind)
+    return spark.read.schema(SCHEMAS["landed_files"]).parquet(f"{data_dir}/landed_files.parquet"), None
+
+
 def ingest_bar_exports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False, csv_dir: str | None = None
 ) -> DataFrame:
     """One ordered series of order-flow bars per symbol from overlapping chart exports.
 
     A new file can renumber a series, so each run writes its own copy under ``bars``. Reports
     ``rejected_files`` with their missing columns, and ``line_counts`` of what was dropped or zeroed.
+    With ``csv_dir`` the exports are the files in that folder, which may have any size.
     """
-    landed_files = spark.read.schema(SCHEMAS["landed_files"]).parquet(f"{data_dir}/landed_files.parquet")
-    exports = landed.export_files(landed_files)
-    values = materialize(landed.export_values(exports, strict))
+    files, lines = _csv_files(spark, data_dir, csv_dir, "export_csv")
+    exports = landed.export_files(files)
+    values = materialize(landed.export_values(exports, strict, lines))
     bars = materialize(landed.export_bars(values))
     counts = (
         values.groupBy("symbol")
@@ -109,10 +117,15 @@ def ingest_bar_exports(
     return bars
 
 
-def ingest_session_csv(spark: SparkSession, data_dir: str, lookback_days: float = 360) -> DataFrame:
-    """Bars from plain CSV files, kept for the regular trading hours of each symbol's last year."""
-    landed_files = spark.read.schema(SCHEMAS["landed_files"]).parquet(f"{data_dir}/landed_files.parquet")
-    regular = cleaning.filter_session(landed.plain_bars(landed_files))
+def ingest_session_csv(
+    spark: SparkSession, data_dir: str, lookback_days: float = 360, csv_dir: str | None = None
+) -> DataFrame:
+    """Bars from plain CSV files, kept for the regular trading hours of each symbol's last year.
+
+    With ``csv_dir`` they are the files in that folder, which may have any size.
+    """
+    files, lines = _csv_files(spark, data_dir, csv_dir, "plain_csv")
+    regular = cleaning.filter_session(landed.plain_bars(files, lines=lines))
     regular = materialize(regular.select("symbol", "ts", "trade_date", *cleaning.PRICES, "volume"))
     return cleaning.filter_lookback(regular, lookback_days)
 

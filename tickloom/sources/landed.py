@@ -1,20 +1,22 @@
 """Parsers for vendor downloads and chart exports that have landed as rows of unparsed text.
 
 A file is one row with its whole ``body``, so files are parsed in parallel and a broken one spoils
-nothing else. Where files overlap, the later file wins, and within a file the later bar.
+nothing else. CSV files on disk can instead be scanned line by line, which spreads even a single large one over
+many tasks. Where files overlap, the later file wins, and within a file the later bar.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock, text
 from tickloom.operators.cleaning import PRICES, keep_latest
-from tickloom.operators.frames import derive_once, spread
+from tickloom.operators.frames import derive_once, join_lookup, spread
 from tickloom.operators.series import Series, number_rows
+from tickloom.runtime import materialize
 
 HISTORY_PAGE = (
     "status string,"
@@ -26,6 +28,7 @@ LIVE_PAGE = (
 )
 INDEX_QUOTE = "close string, previous_close string"
 PLAIN_COLUMNS = ("ts", *PRICES, "volume")
+SYMBOL_IN_NAME = r"^([^_.]+)"
 
 # The header names of a chart export, by the column that each becomes.
 EXPORT_TIME = "Time UTC"
@@ -47,22 +50,63 @@ EXPORT_PERCENTS = {"delta_per_volume": "Delta/Volume", "session_delta_pct": "Ses
 EXPORT_COLUMNS = {"ts": EXPORT_TIME} | EXPORT_NUMBERS | EXPORT_PERCENTS
 
 
-def read_landed_folder(spark: SparkSession, path: str, kind: str, symbol_pattern: str = r"^([^_.]+)") -> DataFrame:
-    """Files on disk in the form of the ``landed_files`` table.
-
-    The symbol is the first group of ``symbol_pattern`` in the file name. ``file_id`` rises with the
-    modification time and is the same on every read.
-    """
+def _file_columns(kind: str, symbol_pattern: str) -> list[Column]:
     landed_at, file_name = F.col("_metadata.file_modification_time"), F.col("_metadata.file_name")
     file_id = F.shiftleft(F.unix_millis(landed_at), 20) + F.pmod(F.xxhash64("_metadata.file_path"), F.lit(2**20))
-    return spark.read.text(path, wholetext=True).select(
+    return [
         file_id.alias("file_id"),
         F.lit(kind).alias("kind"),
         F.regexp_extract(file_name, symbol_pattern, 1).alias("symbol"),
         file_name.alias("file_name"),
         landed_at.alias("landed_at"),
-        F.col("value").alias("body"),
+    ]
+
+
+def read_landed_folder(spark: SparkSession, path: str, kind: str, symbol_pattern: str = SYMBOL_IN_NAME) -> DataFrame:
+    """Files on disk in the form of the ``landed_files`` table.
+
+    The symbol is the first group of ``symbol_pattern`` in the file name. ``file_id`` rises with the
+    modification time and is the same on every read.
+    """
+    return spark.read.text(path, wholetext=True).select(*_file_columns(kind, symbol_pattern), F.col("value").alias("body"))
+
+
+def scan_csv_folder(
+    spark: SparkSession, path: str, kind: str, symbol_pattern: str = SYMBOL_IN_NAME
+) -> tuple[DataFrame, DataFrame]:
+    """CSV files of any size on disk: as by :func:`read_landed_folder` with only the header as ``body``, and their lines.
+
+    A line has its ``file_id``, its ``line_text`` and a ``line_no`` that counts from the header's 0. Spark cuts each
+    file into splits, which are read in parallel. A first pass counts the lines of each split, and the sums of these
+    counts in the order of the splits' byte offsets give every line its number. No line is shuffled for that.
+    """
+    split = ["file_id", "split_start"]
+    scanned = spark.read.text(path).select(
+        *_file_columns(kind, symbol_pattern),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("read_no"),
+        F.col("value").alias("line_text"),
     )
+    described = scanned.columns[:5]
+    splits = scanned.groupBy(*described, "split_start").agg(
+        F.count("*").alias("lines"), F.min("read_no").alias("first_no"), F.min_by("line_text", "read_no").alias("body")
+    )
+    splits = materialize(splits)
+    earlier = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start")) - F.col("lines")
+    shifts = splits.select(*split, (earlier - F.col("first_no")).alias("shift"))
+    line_no = (F.col("read_no") + F.col("shift")).alias("line_no")
+    lines = join_lookup(scanned, shifts, split, "inner").select("file_id", line_no, "line_text")
+    return splits.where(F.col("split_start") == 0).select(*described, "body"), lines
+
+
+def _with_lines(files: DataFrame, lines: DataFrame | None) -> DataFrame:
+    """One row per non-empty line after the header: of the scanned ``lines``, or else of each file's ``body``."""
+    if lines is not None:
+        data_lines = lines.where((F.col("line_no") > 0) & (F.col("line_text") != ""))
+        return join_lookup(data_lines, files.drop("body"), ["file_id"], "inner")
+    data_lines = F.filter(F.split("body", text.LINE_END), lambda line, number: (number > 0) & (line != ""))
+    numbered = files.select(*files.drop("body").columns, F.posexplode(data_lines).alias("line_no", "line_text"))
+    return numbered.withColumn("line_no", F.col("line_no") + 1)
 
 
 def _json_pages(files: DataFrame, kind: str, schema: str) -> DataFrame:
@@ -148,16 +192,14 @@ def index_levels(files: DataFrame) -> DataFrame:
     return keep_latest(quotes.where(F.col("level").isNotNull()), ["landed_at"], "file_id").drop("file_id")
 
 
-def plain_bars(files: DataFrame, columns: Sequence[str] = PLAIN_COLUMNS) -> DataFrame:
+def plain_bars(files: DataFrame, columns: Sequence[str] = PLAIN_COLUMNS, lines: DataFrame | None = None) -> DataFrame:
     """One bar per symbol and time from comma-separated files whose cells mean ``columns``, in order."""
     schema = ", ".join(f"{name} string" for name in columns)
-    lines = files.where(F.col("kind") == "plain_csv").select(
-        "symbol", "file_id", F.posexplode(F.split("body", text.LINE_END)).alias("place", "line")
-    )
+    plain = files.where(F.col("kind") == "plain_csv").select("symbol", "file_id", "body")
     values = {"ts": text.iso_instant(F.col("cells.ts"))}
     values |= {name: text.number(F.col("cells")[name]) for name in (*PRICES, "volume")}
-    bars = derive_once(lines.where(F.col("place") > 0), {"cells": F.from_csv("line", schema)}, values)
-    return _latest_bars(bars.select("symbol", "place", *values, "file_id"))
+    bars = derive_once(_with_lines(plain, lines), {"cells": F.from_csv("line_text", schema)}, values)
+    return _latest_bars(bars.select("symbol", F.col("line_no").alias("place"), *values, "file_id"))
 
 
 def export_files(files: DataFrame, required: Sequence[str] = tuple(EXPORT_COLUMNS.values())) -> DataFrame:
@@ -168,25 +210,22 @@ def export_files(files: DataFrame, required: Sequence[str] = tuple(EXPORT_COLUMN
     return headed.withColumn("missing", F.array_except(F.lit(list(required)), "header"))
 
 
-def export_lines(exports: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def export_lines(exports: DataFrame, columns: Mapping[str, str], lines: DataFrame | None = None) -> DataFrame:
     """The non-empty data lines of the accepted :func:`export_files`, with the text of the wanted cells.
 
-    ``line_no`` counts these lines from 1. The struct ``cell`` has one field per entry of ``columns``.
+    ``line_no`` counts these lines from 1, unless they are scanned ``lines``, which keep their own numbers. The struct
+    ``cell`` has one field per entry of ``columns``.
     """
     places = F.array(*(F.array_position("header", title).cast("int") - 1 for title in columns.values()))
-    data_lines = F.filter(F.split("body", text.LINE_END), lambda line, number: (number > 0) & (line != ""))
     cells = (F.trim(F.get("cells", F.col("places")[i])).alias(name) for i, name in enumerate(columns))
-    return (
-        exports.where(F.size("missing") == 0)
-        .select("file_id", "symbol", "file_name", "body", F.size("header").alias("width"), places.alias("places"))
-        .select("*", F.posexplode(data_lines).alias("line_no", "line_text"))
-        .withColumns({"line_no": F.col("line_no") + 1, "cells": F.split("line_text", ";")})
-        .withColumn("cell", F.struct(*cells))
-        .drop("body", "places")
+    accepted = exports.where(F.size("missing") == 0).select(
+        "file_id", "symbol", "file_name", "body", F.size("header").alias("width"), places.alias("places")
     )
+    divided = _with_lines(accepted, lines).withColumn("cells", F.split("line_text", ";"))
+    return divided.withColumn("cell", F.struct(*cells)).drop("places")
 
 
-def export_values(exports: DataFrame, strict: bool = False) -> DataFrame:
+def export_values(exports: DataFrame, strict: bool = False, lines: DataFrame | None = None) -> DataFrame:
     """Every data line of the accepted exports as typed values; ``valid`` ones have a time and four prices.
 
     Other unreadable values become 0, and unreadable percents are counted. With ``strict`` an invalid
@@ -200,7 +239,7 @@ def export_values(exports: DataFrame, strict: bool = False) -> DataFrame:
     is_valid = F.least(*(F.col(name).isNotNull() for name in ("ts", *PRICES)))
     complaint = F.raise_error(F.format_string("Unreadable line %d of %s", "line_no", "file_name"))
     typed = (
-        derive_once(export_lines(exports, EXPORT_COLUMNS), values)
+        derive_once(export_lines(exports, EXPORT_COLUMNS, lines), values)
         .withColumn("valid", F.when(is_valid, True).otherwise(complaint) if strict else is_valid)
         .withColumn("unreadable_percents", sum(F.col(name).isNull().cast("int") for name in EXPORT_PERCENTS))
     )
