@@ -128,3 +128,33 @@ def test_sparse_measures_go_before_incomplete_rows(spark, tmp_path):
     assert (stored.columns[3:], stored.count()) == (["delta", "trade_count"], 2)
     report = rows_of(logs.read_log(spark, f"{tmp_path}/reports/sparse_measures"), "venue")
     assert [(len(row.dropped), row.rows_before, row.rows_after) for row in report] == [(29, 1, 1), (27, 4, 2)]
+
+
+def test_updating_one_trade_reads_only_its_month(spark, tmp_path):
+    path, key = f"{tmp_path}/ledger", ["trade_id"]
+    entries = [(str(month), utc(f"2025-{month:02}-01 00:00"), None) for month in range(1, 7)]
+    trades = spark.createDataFrame(entries, "trade_id string, entry_ts timestamp, pnl double")
+    logs.insert_rows(trades, path, key, dated_by="entry_ts")
+
+    # The files of the other months are made unreadable for a while.
+    others = {file: file.read_bytes() for file in tmp_path.glob("ledger/*/*/part-*") if "2025-03" not in str(file)}
+    for file in others:
+        file.write_bytes(b"not parquet")
+    march = trades.where("trade_id = '3'")
+    for pnl in (5.0, 7.0):
+        changed = logs.update_rows(march.fillna(pnl).selectExpr("*", "'late' AS note"), path, key, dated_by="entry_ts")
+    logs.insert_rows(march, path, key, dated_by="entry_ts")
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert len(others) == 5 and [(row.old["pnl"], row.pnl) for row in rows_of(changed)] == [(5, 7)]
+    current = rows_of(logs.read_current(spark, path, key), "trade_id")
+    assert [(row.pnl, row.note) for row in current] == [(None, None)] * 2 + [(7, "late")] + [(None, None)] * 3
+    assert logs.read_log(spark, path).count() == 6 + 2
+
+
+def test_an_empty_dated_table_can_be_read_and_updated(spark, tmp_path):
+    path, nothing = f"{tmp_path}/ledger", spark.createDataFrame([], "trade_id string, entry_ts timestamp, pnl double")
+    logs.insert_rows(nothing, path, ["trade_id"], dated_by="entry_ts")
+    assert logs.update_rows(nothing, path, ["trade_id"], dated_by="entry_ts").isEmpty()
+    assert logs.read_current(spark, path, ["trade_id"]).columns == nothing.columns

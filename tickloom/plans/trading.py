@@ -12,7 +12,7 @@ from tickloom.functions.signals import Thresholds, TradingPolicy
 from tickloom.operators import broker
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder, run_all
-from tickloom.sources.logs import insert_rows, read_current, update_rows
+from tickloom.sources.logs import current_rows, insert_rows, update_rows
 from tickloom.sources.tables import SCHEMAS
 
 _TRADE_KEY = ["trade_id"]
@@ -23,7 +23,7 @@ def _stored_ledger(spark: SparkSession, data_dir: str, folder: str) -> str:
     """The path of the writable ledger, created if missing and given any trades that it lacks."""
     trade_log = spark.read.schema(SCHEMAS["trade_log"]).parquet(f"{data_dir}/trade_log.parquet")
     path = f"{folder}/trade_log"
-    insert_rows(trade_log.dropDuplicates(["trade_id"]), path, _TRADE_KEY)
+    insert_rows(trade_log.dropDuplicates(["trade_id"]), path, _TRADE_KEY, dated_by="entry_ts")
     return path
 
 
@@ -88,7 +88,7 @@ def bracket_orders(
         .withColumn("trade_id", F.concat_ws("-", F.lit("poll"), "snapshot_id", "symbol"))
         .withColumns({level: F.bround(level, 2) for level in ("stop_price", "target_price")})
     )
-    insert_rows(entries.to(trade_log.schema), ledger, _TRADE_KEY)
+    insert_rows(entries.to(trade_log.schema), ledger, _TRADE_KEY, dated_by="entry_ts")
     return orders.select(
         "snapshot_id", "symbol", "account_id", "side", "trade_type", "qty",
         "entry_price", "stop_price", "target_price", "max_hold_minutes",
@@ -108,8 +108,9 @@ def close_open_trades(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: materialize(broker.find_exits(open_trades, broker_snapshots)),
         lambda: _stored_ledger(spark, data_dir, output_folder(spark, out_dir, "close_open_trades")),
     )
-    still_open = read_current(spark, ledger, _TRADE_KEY).where(F.col("exit_ts").isNull())
-    update_rows(exits.join(still_open, _TRADE_KEY, "left_semi"), ledger, _TRADE_KEY)
+    closed = materialize(exits.dropna(subset="exit_ts").join(open_trades.select("trade_id", "entry_ts"), _TRADE_KEY))
+    still_open = current_rows(closed, ledger, _TRADE_KEY, dated_by="entry_ts").where(F.col("exit_ts").isNull())
+    update_rows(closed.join(still_open, _TRADE_KEY, "left_semi"), ledger, _TRADE_KEY, dated_by="entry_ts")
     return open_trades.select(*_TRADE_KEY).join(exits, _TRADE_KEY, "left")
 
 

@@ -19,6 +19,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with ``*`` or ``{a,b}`` in it."""
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job has finished writing a folder."""
     file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")

@@ -3,19 +3,23 @@
 Nothing here overwrites or deletes. Inserts skip keys that are already stored, and updates are
 appended as a newer ``revision`` of their rows. A job that is stopped midway therefore loses no row,
 and running it again completes it. Each table is meant to have one writer at a time.
+
+A keyed table may be ``dated_by`` an instant that never changes for a key, such as a trade's entry. Its revisions are
+then partitioned by that month, and a write reads only the months of its own rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions import clock
 from tickloom.operators.cleaning import keep_latest
 from tickloom.runtime import concurrently, materialize
-from tickloom.sources.files import is_complete, list_names
+from tickloom.sources.files import is_complete, list_names, matching
 
 
 def log_exists(spark: SparkSession, path: str) -> bool:
@@ -28,6 +32,11 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def months_of(rows: DataFrame, ts: str) -> set[date]:
+    """The first days of the UTC months in which an instant falls."""
+    return set(rows.agg(F.collect_set(clock.utc_month(ts))).first()[0])
+
+
 def append_log(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows, creating the table if it is missing and accepting new columns."""
     if partition_by:
@@ -75,12 +84,50 @@ def revisions(spark: SparkSession, path: str) -> list[int]:
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The newest revision of each row of a keyed table."""
-    return keep_latest(read_log(spark, path), keys, "revision").drop("revision")
+    return keep_latest(read_log(spark, path).drop("month"), keys, "revision").drop("revision")
+
+
+def _revisions_near(rows: DataFrame, path: str, dated_by: str | None) -> DataFrame | None:
+    """Every stored revision that can belong to one of ``rows``, if there is any."""
+    spark = rows.sparkSession
+    if not dated_by:
+        return read_log(spark, path) if revisions(spark, path) else None
+    months = ",".join(map(str, months_of(rows, dated_by)))
+    if not (folders := matching(spark, f"{path}/revision=*/month={{{months}}}")):
+        return None
+    return spark.read.options(mergeSchema=True, basePath=path).parquet(*folders).drop("month")
+
+
+def current_rows(
+    wanted: DataFrame, path: str, keys: Sequence[str], on: Sequence[str] | None = None, dated_by: str | None = None
+) -> DataFrame:
+    """The newest revision of the stored rows that match ``wanted`` on some of the keys, by default all.
+
+    Other rows are dropped before any revision is resolved. Columns of ``wanted`` that the table lacks are null.
+    """
+    blank = wanted.limit(0).withColumn("revision", F.lit(0))
+    stored = _revisions_near(wanted, path, dated_by)
+    stored = blank if stored is None else stored.unionByName(blank, allowMissingColumns=True)
+    matched = stored.join(wanted, list(on or keys), "left_semi")
+    return keep_latest(matched, keys, "revision").drop("revision")
 
 
-def insert_rows(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+def _append_revision(rows: DataFrame, path: str, revision: int, dated_by: str | None) -> None:
+    spark, folder = rows.sparkSession, f"{path}/revision={revision}"
+    if not dated_by:
+        append_log(rows, folder)
+        return
+    append_log(rows.withColumn("month", clock.utc_month(dated_by)), folder, ["month"])
+    if not revisions(spark, path):
+        # A partitioned write without rows leaves no file from which a reader could learn the columns.
+        append_log(rows.limit(0), f"{folder}/month=1970-01-01")
+
+
+def insert_rows(rows: DataFrame, path: str, keys: Sequence[str], dated_by: str | None = None) -> None:
     """Add rows with new keys to a keyed table, creating it if it is missing."""
-    append_log(not_yet_logged(rows, path, keys), f"{path}/revision=0")
+    if log_exists(rows.sparkSession, path) and (stored := _revisions_near(rows, path, dated_by)) is not None:
+        rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+    _append_revision(rows, path, 0, dated_by)
 
 
 def insert_numbered(rows: DataFrame, path: str) -> None:
@@ -91,30 +138,32 @@ def insert_numbered(rows: DataFrame, path: str) -> None:
     append_log(rows.withColumn("row_id", highest + 1 + F.monotonically_increasing_id()), f"{path}/revision=0")
 
 
-def update_rows(updates: DataFrame, path: str, keys: Sequence[str], on: Sequence[str] | None = None) -> DataFrame:
+def update_rows(
+    updates: DataFrame, path: str, keys: Sequence[str], on: Sequence[str] | None = None, dated_by: str | None = None
+) -> DataFrame:
     """Set the columns of ``updates`` on the stored rows that match ``on``, by default the keys.
 
     Other rows and columns stay as they are, and rows that already hold the new values are not
     written again. Returns the changed rows, with their former values in the struct ``old``.
     """
-    spark = updates.sparkSession
+    spark, updates = updates.sparkSession, materialize(updates)
     on = list(on or keys)
-    columns = [name for name in updates.columns if name not in on]
+    columns = [name for name in updates.columns if name not in (*on, dated_by)]
     changed = materialize(
-        read_current(spark, path, keys)
+        current_rows(updates, path, keys, on, dated_by)
         .join(updates.select(*on, F.struct(*columns).alias("_new")), on)
         .withColumn("old", F.struct(*columns))
         .where(~F.col("old").eqNullSafe(F.col("_new")))
         .withColumns({name: F.col("_new")[name] for name in columns})
         .drop("_new")
     )
-    append_log(changed.drop("old"), f"{path}/revision={revisions(spark, path)[-1] + 1}")
+    _append_revision(changed.drop("old"), path, revisions(spark, path)[-1] + 1, dated_by)
     return changed
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> None:
+def compact(spark: SparkSession, path: str, keys: Sequence[str], target: str, dated_by: str | None = None) -> None:
     """Copy a keyed table's current rows to ``target`` as one revision, for when revisions have piled up."""
-    insert_rows(read_current(spark, path, keys), target, keys)
+    insert_rows(read_current(spark, path, keys), target, keys, dated_by)
 
 
 def run_stamp() -> str:
