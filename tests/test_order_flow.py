@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise, product
 from types import SimpleNamespace
 
 import pytest
@@ -256,6 +257,20 @@ def reversal_trades(bars, folder):
         yield from trade(bars, setup, entries, *limits, limit_order=False)
 
 
+def bubble_branch_trades(bars, folder):
+    bar_at, entries = {bar.ts: bar for bar in bars}, {"retested": [], "absorbed": []}
+    for watch in (watch for watch in bubble_resolutions(bars, folder) if watch["status"] in entries):
+        side, bubble, bar = watch["side"], watch["bar"], bar_at[watch["end_ts"]]
+        if watch["status"] == "retested":
+            way, price, level = side, abs(top(bubble, side)), abs(top(bubble, -side))
+        else:
+            way, price, level = -side, bar.close, abs(max(top(bubble, side), top(bar, side)))
+        entries[watch["status"]].append((bar.ts, way, price, max(abs(price - level * (1 - way * 5e-4)), price * 25e-4)))
+    continuations = trade(bars, "continuation", entries["retested"], 300, (4, 8.5), limit_order=True)
+    absorptions = trade(bars, "absorption", entries["absorbed"], 300, (8.5, 13), limit_order=False)
+    return [row | {"branch": row["setup"]} for row in (*continuations, *absorptions)]
+
+
 def order_flow_study_report(bars, folder):
     finished = [
         t for t in (*zone_retest_trades(bars, folder), *reversal_trades(bars, folder)) if t["exit_reason"] != "open"
@@ -337,7 +352,7 @@ def by_loop(loop, folder):
 LOOPS = [
     volume_zones, multi_venue_zones, zone_flow_tags, trapped_traders, delta_bubbles, bubble_reclaims,
     bubble_resolutions, zone_retest_trades, reversal_trades, signal_free_benchmark, flow_tag_results,
-    setup_benchmark_edge,
+    setup_benchmark_edge, bubble_branch_trades,
 ]
 
 
@@ -373,3 +388,49 @@ def test_study_report_and_funnel(spark, tables, tmp_path):
     )
     assert all(row.formed >= row.proven >= row.skipped + row.traded for row in funnel)
     assert read_log(spark, f"{tmp_path}/reports/market_move").count() == len(plain.perp_bars(tables))
+
+
+def test_branches_can_share_one_position(spark, built_tables):
+    shared = rows_of(order_flow.bubble_branch_trades(spark, built_tables, shared_position=True), "entry_ts")
+    assert {row.branch for row in shared} == {"continuation", "absorption"}
+    assert all(a.exit_ts < b.entry_ts for trades in grouped(shared, "symbol").values() for a, b in pairwise(trades))
+
+
+def test_branch_report(spark, built_tables, tmp_path):
+    reclaims = [t for t in by_loop(reversal_trades, built_tables) if t["setup"] == "reclaim"]
+    members = [
+        SimpleNamespace(**t | {"branch": branch, "side": side, "half": half})
+        for t in by_loop(bubble_branch_trades, built_tables) + reclaims
+        if t["exit_reason"] != "open"
+        for branch, side, half in product(
+            (t["setup"], "all"), ("long" if t["direction"] > 0 else "short", "all"), (t["half"][:-5], "all")
+        )
+    ]
+    expected = []
+    for trades in grouped(members, "branch", "side", "half").values():
+        gains = [sum(t.gross_bps for t in own) for own in grouped(trades, "symbol").values()]
+        breadth = {"symbols": len(gains), "positive_symbols": sum(gain > 1e-6 for gain in gains)}
+        total_r = sum(t.net_bps / t.risk_bps for t in trades)
+        expected.append(vars(trades[0]) | trade_means(trades) | breadth | {"total_r": total_r})
+    assert_same(order_flow.bubble_branch_report(spark, built_tables, tmp_path), expected)
+    per_symbol = read_log(spark, f"{tmp_path}/reports/by_symbol")
+    assert per_symbol.count() == len(grouped(members, "symbol", "branch", "side", "half"))
+
+
+def test_branch_breakdown_worked_by_hand(spark):
+    trades = spark.createDataFrame(
+        [
+            ("A", "continuation", 1, 4, "target", 0.75, 71.0, 50.0),
+            ("A", "absorption", -1, 5, "stop", -0.25, -38.0, 25.0),
+            ("B", "reclaim", 1, 1, "time", 0.0, -13.0, 26.0),
+            ("B", "reclaim", 1, None, "open", None, None, 30.0),
+        ],
+        "symbol string, setup string, direction int, exit_seq long, exit_reason string, gain double, net_bps double, "
+        "risk_bps double",
+    ).selectExpr("*", "100D AS entry_price")
+    lengths = spark.createDataFrame([("A", 11), ("B", 4)], "symbol string, bars long")
+    rows = {row[:3]: row[3:] for row in order_flow.branch_breakdown(trades, lengths)[0].collect()}
+    assert len(rows) == 8 + 7 + 4
+    assert rows["all", "all", "all"] == pytest.approx((3, 1 / 3, 50 / 3, 20 / 3, 1.42 - 1.52 - 0.5, 2, 1))
+    assert rows["all", "long", "first"] == pytest.approx((2, 0.5, 37.5, 29, 0.92, 2, 1))
+    assert rows["absorption", "short", "second"] == pytest.approx((1, 0, -25, -38, -1.52, 1, 0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
@@ -175,12 +175,14 @@ def resolve_exits(entries: DataFrame, bars: DataFrame, longest_hold: int) -> Dat
     )
 
 
-def take_trades(entries: DataFrame, bars: DataFrame, rules: Mapping[str, TradeRules]) -> DataFrame:
-    """The trades of each symbol and setup when an entry is taken only after the last trade's exit bar."""
+def take_trades(
+    entries: DataFrame, bars: DataFrame, rules: Mapping[str, TradeRules], books: Sequence[str] = ("symbol", "setup")
+) -> DataFrame:
+    """The trades of each of the ``books`` when an entry is taken only after the last trade's exit bar."""
     longest = max(chosen.hold_bars for chosen in rules.values())
     resolved = resolve_exits(entries.where(~F.col("too_wide")), bars, longest)
     resolved = resolved.withColumn("free_from", F.col("exit_seq") + 1)
-    return select_non_overlapping(resolved, ["symbol", "setup"], "seq", "free_from", longest + 1).drop("free_from")
+    return select_non_overlapping(resolved, books, "seq", "free_from", longest + 1).drop("free_from")
 
 
 def spaced_trades(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +59,22 @@ def count_each(**frames: DataFrame) -> DataFrame:
     return stacked.agg(*(F.count_if(F.col("source") == name).alias(name) for name in frames))
 
 
+def with_subtotals(
+    rows: DataFrame, keys: Sequence[str], dimensions: Sequence[str], *figures: Column, label: str = "all"
+) -> DataFrame:
+    """Figures per key for every crossing of some text ``dimensions``, in one aggregate.
+
+    A dimension that a row sums over shows the ``label``, so it is told apart from one that is null in the data.
+    """
+    subsets = (subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size))
+    crossed = rows.groupingSets([[*keys, *subset] for subset in subsets], *keys, *dimensions)
+    named = {
+        name: F.when(F.getbit("_summed", F.lit(bit)) == 1, label).otherwise(F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    return crossed.agg(F.grouping_id().alias("_summed"), *figures).withColumns(named).drop("_summed")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of work that is heavy for the bytes that it reads.
 

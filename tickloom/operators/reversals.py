@@ -151,6 +151,35 @@ def bubble_resolutions(
     return select_non_overlapping(fates, ["symbol"], "seq", "free_from", watch_bars + 1).drop("free_from")
 
 
+def branch_entries(bars: DataFrame, bubble: str) -> DataFrame:
+    """The entry that each resolved bubble gives, with the ``seq`` of its bar and its branch as ``setup``.
+
+    A ``continuation`` joins the bubble at the retest of its extreme, with a stop at its other end. An ``absorption``
+    goes against it at the close, with a stop beyond both its bar and the entry bar.
+    """
+    side, continues = F.col("side"), F.col("status") == "retested"
+    origins = bars.where(F.col(bubble) != 0).select(
+        "symbol", "ts", F.col("high").alias("bubble_high"), F.col("low").alias("bubble_low")
+    )
+    extreme, other_end = (toward(way, "bubble_high", "bubble_low") for way in (side, -side))
+    furthest = side * F.greatest(side * extreme, side * toward(side, "high", "low"))
+    return (
+        bubble_resolutions(bars, bubble)
+        .where(F.col("status").isin("retested", "absorbed"))
+        .drop("seq")
+        .join(origins, ["symbol", "ts"])
+        .join(bars.select("symbol", F.col("ts").alias("end_ts"), "seq", "high", "low", "close"), ["symbol", "end_ts"])
+        .select(
+            "symbol", "seq",
+            F.col("end_ts").alias("entry_ts"),
+            F.when(continues, "continuation").otherwise("absorption").alias("setup"),
+            F.when(continues, side).otherwise(-side).alias("direction"),
+            F.when(continues, extreme).otherwise(F.col("close")).alias("entry_price"),
+            F.when(continues, other_end).otherwise(furthest).alias("stop_ref"),
+        )
+    )
+
+
 def trapped_traders(
     bars: DataFrame, turn: float = 0.5, watch_bars: int = 240, min_delta_share: float = 0.0, beyond_bar: bool = False
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from tickloom.functions.running import equity, running_sum
 from tickloom.functions.windows import Formulas, Touch, lead
 from tickloom.operators import exits, imbalances, reversals, venues, zones
 from tickloom.operators.exits import TradeRules
-from tickloom.operators.frames import join_lookup, union_sources
+from tickloom.operators.frames import join_lookup, union_sources, with_subtotals
 from tickloom.operators.labels import TOUCH_SLACK
 from tickloom.operators.overlap import select_non_overlapping
 from tickloom.operators.series import BY_MINUTE, Series, accumulate, with_formulas
@@ -31,6 +31,7 @@ REVERSAL_RULES = {
     "reclaim": TradeRules(),
     "trap": TradeRules(max_risk_bps=150.0, maker_bps=5.5, taker_bps=5.5),
 }
+BRANCH_RULES = {"continuation": TradeRules(limit_entry=True), "absorption": TradeRules()}
 
 _HEAVY = flow.heavy_volume()
 _AGGRESSION = zones.multi_venue_spikes(venues.TRADING_VENUES)
@@ -235,6 +236,74 @@ def reversal_trades(spark: SparkSession, data_dir: str, rules: Mapping[str, Trad
     return exits.take_trades(entries, bars, rules).select(*_TRADE_COLUMNS)
 
 
+def bubble_branch_trades(
+    spark: SparkSession, data_dir: str, rules: Mapping[str, TradeRules] = BRANCH_RULES, shared_position: bool = False
+) -> DataFrame:
+    """Trades after fees from bursts of large trades: with one that continued and is retested, against an absorbed one.
+
+    ``rules`` holds each branch's stop, target, holding time and fees. Each symbol and branch has one position at a
+    time; with ``shared_position`` the two branches have one between them.
+    """
+    bars = materialize(_marked_bars(spark, data_dir, _WHALE_BUBBLE))
+    entries = materialize(exits.with_risk(exits.with_rules(reversals.branch_entries(bars, "whale_bubble"), rules)))
+    trades = exits.take_trades(entries, bars, rules, ["symbol"] if shared_position else ["symbol", "setup"])
+    gross = (1e4 * F.col("gain") / F.col("entry_price")).alias("gross_bps")
+    return trades.select(*_TRADE_COLUMNS[:-1], gross, "net_bps").withColumnRenamed("setup", "branch")
+
+
+def bubble_branch_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Mapping[str, TradeRules] = BRANCH_RULES | {"reclaim": REVERSAL_RULES["reclaim"]},
+) -> DataFrame:
+    """The finished continuation, absorption and reclaim trades of all symbols, by branch, side and half of the history.
+
+    Each of the three may also be ``all``. A branch deserves trust only if it gains on both sides, in both halves and
+    on most symbols. Reports the same breakdown ``by_symbol``.
+    """
+    bars = materialize(_marked_bars(spark, data_dir, _WHALE_BUBBLE))
+    reclaims = reversals.bubble_reclaims(bars, "whale_bubble").select(
+        "symbol", F.col("signal_seq").alias("seq"), F.lit("reclaim").alias("setup"),
+        "direction", "entry_price", "stop_ref", "level",
+    )
+    entries = reversals.branch_entries(bars, "whale_bubble").unionByName(reclaims.dropna(), allowMissingColumns=True)
+    trades = exits.take_trades(materialize(exits.with_risk(exits.with_rules(entries, rules))), bars, rules)
+    pooled, by_symbol = branch_breakdown(trades, bars.groupBy("symbol").agg(F.count("*").alias("bars")))
+    write_reports(output_folder(spark, out_dir, "bubble_branch_report"), by_symbol=by_symbol)
+    return pooled
+
+
+def branch_breakdown(trades: DataFrame, lengths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Finished trades crossed by branch, side and half of each symbol's ``bars``: over all symbols, and per symbol."""
+    dimensions = {
+        "branch": F.col("setup"),
+        "side": F.when(F.col("direction") == 1, "long").otherwise("short"),
+        "half": F.when(F.col("exit_seq") < F.floor(F.col("bars") / 2), "first").otherwise("second"),
+    }
+    finished = join_lookup(trades.where(F.col("exit_reason") != "open"), lengths, ["symbol"]).withColumns(dimensions)
+    totals = with_subtotals(
+        finished,
+        ["symbol"],
+        list(dimensions),
+        F.count("*").alias("count"),
+        F.count_if(F.col("net_bps") > 0).alias("wins"),
+        F.sum(1e4 * F.col("gain") / F.col("entry_price")).alias("gross"),
+        F.sum("net_bps").alias("net"),
+        F.sum(F.col("net_bps") / F.col("risk_bps")).alias("r"),
+    )
+    totals, count = materialize(totals), F.sum("count")
+    figures = [
+        count.alias("trades"),
+        (F.sum("wins") / count).alias("win_share"),
+        (F.sum("gross") / count).alias("mean_gross_bps"),
+        (F.sum("net") / count).alias("mean_net_bps"),
+        F.sum("r").alias("total_r"),
+    ]
+    breadth = F.count("*").alias("symbols"), F.count_if(F.col("gross") > 1e-6).alias("positive_symbols")
+    return totals.groupBy(*dimensions).agg(*figures, *breadth), totals.groupBy("symbol", *dimensions).agg(*figures)
+
+
 def _funnel(events: DataFrame, trades: DataFrame) -> DataFrame:
     """How many of each setup's events got how far. Skipped entries were too risky or met an open trade."""
     status, taken = F.col("status"), trades.select("symbol", "setup", F.lit(True).alias("taken"))
