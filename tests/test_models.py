@@ -11,7 +11,8 @@ from itertools import pairwise, product
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
 from tests import market, plain
@@ -264,9 +265,8 @@ def test_barrier_study_has_skill_and_ignores_test_bars(spark, built_tables, tmp_
     decided = rows_of(result.where("up_first IS NOT NULL"))
     assert auc((row.p_up for row in decided), (row.up_first for row in decided)) > 0.65
     assert read_log(spark, f"{tmp_path}/barrier_runs").count() == 12
-    assert GBTClassificationModel.load(
-        f"{store.version_folder(spark, f'{tmp_path}/barrier_models')}/p_up_10"
-    ).getNumTrees in range(1, 5)
+    saved = PipelineModel.load(f"{store.version_folder(spark, f'{tmp_path}/barrier_models')}/pipeline")
+    assert [stage.getNumTrees in range(1, 5) for stage in saved.stages[3:-1]] == [True] * 6
     exported = spark.read.csv(f"{tmp_path}/test_scores", sep=";", header=True).dropna(subset=["ts", "close", "p_up"])
     assert exported.count() == sum(row["stage"] == "test" for row in expected)
 

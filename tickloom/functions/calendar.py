@@ -18,6 +18,13 @@ def _on_circle(name: str, value: str, period: int) -> dict[str, str]:
     }
 
 
+def utc_clock() -> Formulas:
+    """The UTC time of day of ``ts`` as a point on a circle, to twelve decimals, and its ``weekday`` from Monday 0."""
+    angle = "2 * pi() * (pmod(unix_seconds(ts), 86400) div 60) / 1440"
+    day = {"weekday": "weekday(date_from_unix_date(int(floor(unix_seconds(ts) / 86400))))"}
+    return Formulas([{f"tod_{function}": f"round({function}({angle}), 12)" for function in ("sin", "cos")} | day])
+
+
 def calendar(zone: str = clock.NEW_YORK) -> Formulas:
     """The local clock of ``ts``, session flags and cyclical encodings. Monday is day 0."""
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from tickloom.functions import flow
 from tickloom.functions import indicators as ind
-from tickloom.functions.calendar import calendar
+from tickloom.functions.calendar import calendar, utc_clock
 from tickloom.functions.numeric import EPSILON
 from tickloom.functions.windows import Formulas
 
@@ -175,21 +175,28 @@ RANGE_DELTA = FeatureSet(
     ],
 )
 
+RANGE_CLOCK = FeatureSet(
+    utc_clock() + ind.bar_speed(FLOW_PERIODS),
+    [
+        "tod_sin", "tod_cos", "weekday", "bars_since_start", "minutes_since_start", "bar_seconds", "log_bar_seconds",
+        *_named(FLOW_PERIODS, "mean_seconds_{}"),
+        *_named(FLOW_PERIODS, "speed_rel_{}"),
+    ],
+)
+"""Time, session age and speed of range bars that come from :func:`tickloom.operators.sessions.with_session_age`."""
+
 _DISTANCES = ["body", "upper_wick", "lower_wick", *_named(FLOW_PERIODS, "high_low_range_{}", "mean_range_{}")]
 
 TICK_FLOW = (
     FeatureSet(
-        ind.in_ticks(ind.candle_shape() + ind.range_position(FLOW_PERIODS), _DISTANCES) + ind.bar_speed((15,)),
-        [
-            *(f"{name}_ticks" for name in _DISTANCES),
-            *_named(FLOW_PERIODS, "range_position_{}"),
-            "close_position", "log_bar_seconds", "speed_rel_15",
-        ],
+        ind.in_ticks(ind.candle_shape() + ind.range_position(FLOW_PERIODS), _DISTANCES),
+        [*(f"{name}_ticks" for name in _DISTANCES), *_named(FLOW_PERIODS, "range_position_{}"), "close_position"],
     )
+    + RANGE_CLOCK
     + RANGE_MOMENTUM
     + RANGE_DELTA
 )
-"""Shape, speed, momentum and flow of range bars that have ``tick_size`` and ``bar_seconds``."""
+"""Shape, clock, momentum and flow of range bars that have their ``tick_size`` and their session's age."""
 
 
 def flow_families(*names: str, epsilon: float = EPSILON) -> FeatureSet:

@@ -444,7 +444,7 @@ def bar_speed(periods: Sequence[int]) -> Formulas:
             each(
                 periods,
                 lambda n: {
-                    f"mean_bar_seconds_{n}": Rolling("mean_of_known", "bar_seconds", n),
+                    f"mean_seconds_{n}": Rolling("mean_of_known", "bar_seconds", n),
                     f"_median_seconds_{n}": Rolling("median_of_known", "bar_seconds", n),
                 },
             ),

@@ -14,13 +14,22 @@ from tickloom.functions.windows import Formulas
 from tickloom.models.forecaster import HUBER_MOVE
 from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.scaling import Scaling
-from tickloom.models.trees import SIZING_SHARE, TreeSettings, fit_trees, lay_out, tree_inputs, with_tree_prediction
+from tickloom.models.trees import (
+    Timeline,
+    TreeSettings,
+    examples,
+    fit_trees,
+    lay_out,
+    tree_inputs,
+    with_tree_prediction,
+)
 from tickloom.operators import datasets, levels
 from tickloom.plans import inputs
 from tickloom.runtime import concurrently, materialize, output_folder
 from tickloom.sources.logs import write_reports
 
 KINDS = ("boosting", "forest", "ridge")
+REGRESSION_TREES = TreeSettings(trees=100, learning_rate=0.1)
 
 _BAR = ["symbol", "ts"]
 _LEVELS = ("day_open", "prev_high", "prev_low", "prev_close")
@@ -66,8 +75,8 @@ def _predict_next_close(
         ridge = LinearGrid.fit(weighted, len(features), lambda: Fit("move", _RIDGE_PENALTY, "weight"))
         scored, weights = ridge.predict(scaling.apply(scored), "move"), ridge.coefficients[0]
     else:
-        is_latest = F.col("sample_no") >= (1 - SIZING_SHARE) * training_samples
-        model = fit_trees(training, move, is_latest, kind, trees, _huber_weight(move))
+        timeline = Timeline(F.col("sample_no"), training_samples, purge=1)
+        model = fit_trees(examples(training, move, timeline, _huber_weight(move)), kind, trees)
         scored = with_tree_prediction(scored, model, "move")
         weights = model.featureImportances.toArray().tolist() if model else [0.0] * len(features)
     predicted = F.col("close") * (1 + F.coalesce("move", F.lit(0)) * _usual_return_pct(1) / 100)
@@ -79,7 +88,7 @@ def compare_regressors(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    trees: TreeSettings = TreeSettings(),
+    trees: TreeSettings = REGRESSION_TREES,
     holdout_samples: int = 1440,
     min_samples: int = 50,
 ) -> DataFrame:
@@ -134,7 +143,7 @@ def multi_horizon_regression(
     data_dir: str,
     out_dir: str | None = None,
     horizons: Sequence[int] = (5, 15, 30, 60),
-    trees: TreeSettings = TreeSettings(),
+    trees: TreeSettings = REGRESSION_TREES,
 ) -> DataFrame:
     """Percent returns over several horizons, predicted by boosted trees for each symbol's last fifth.
 
@@ -151,9 +160,8 @@ def multi_horizon_regression(
     training, held_out = lay_out(samples.where(number < cut), _BAR), samples.where(number >= cut)
 
     def predicted(horizon: int) -> DataFrame:
-        move, is_latest = _return_pct(horizon) / _usual_return_pct(horizon), number >= (1 - SIZING_SHARE) * cut
-        known = training.where(number + horizon < cut)
-        model = fit_trees(known, move, is_latest, "boosting", trees, _huber_weight(move))
+        move, known = _return_pct(horizon) / _usual_return_pct(horizon), training.where(number + horizon < cut)
+        model = fit_trees(examples(known, move, Timeline(number, cut, horizon), _huber_weight(move)), "boosting", trees)
         return with_tree_prediction(held_out, model, "move").select(
             *_BAR,
             F.lit(horizon).alias("horizon"),
