@@ -3,41 +3,74 @@
 from __future__ import annotations
 
 import random
-from itertools import product
+from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
 from tests import market, plain
-from tests.support import assert_same, grouped, records, rows_of, write_tables
+from tests.support import MINUTE, assert_same, grouped, records, rows_of, write_tables
 from tickloom import runtime
-from tickloom.operators.clusters import cluster_entries
-from tickloom.plans import clusters, clusters_sql
+from tickloom.operators import exits
+from tickloom.operators.clusters import TickCosts, tick_pages, trade_entries
+from tickloom.operators.exits import TradeRules
+from tickloom.operators.series import BY_BAR_NO, number_rows
+from tickloom.plans import clusters, clusters_sql, inputs
 
 
-def first(bars, steps, test):
-    return next((i for i in steps if test(bars[i])), None)
+@pytest.fixture
+def page_bars(request, spark):
+    usual = runtime.block_slots(spark)
+    spark.conf.set(runtime.BLOCK_SLOTS, request.param)
+    yield
+    spark.conf.set(runtime.BLOCK_SLOTS, usual)
 
 
-def entries_of(bars, found):
-    """By entry type and bar: the direction, price and stop level of the most recent cluster's entry."""
-    entries, tick = {}, bars[0].tick_size
-    for cluster in found:
-        known = next(bar.seq for bar in bars if bar.bar_no == cluster.last_bar_no) + 14
-        end, low, high = len(bars), cluster.cluster_low, cluster.cluster_high
-        broke = first(bars, range(known + 1, end), lambda bar: not low <= bar.close <= high)
-        if broke is None:
-            continue
-        side, edge = (1, high) if bars[broke].close > high else (-1, low)
-        proof = first(bars, range(broke, end), lambda bar: side * bar.close >= side * (edge + side * 55 * tick))
-        retest = (
-            proof and first(bars, range(proof + 1, end), lambda bar: min(side * bar.low, side * bar.high) < side * edge)
-        )
-        if retest:
-            entries["retest", retest] = (side, edge, edge - side * min(high - low, 220 * tick))
-        if reclaim := first(bars, range(broke + 1, end), lambda bar: side * bar.close < side * edge):
-            furthest = side * max(max(side * bar.low, side * bar.high) for bar in bars[broke : reclaim + 1])
-            entries["reclaim", reclaim] = (-side, bars[reclaim].close, furthest)
-    return entries
+def plain_entries(folder):
+    all_bars = plain.range_bars(folder)
+    for cluster in records(folder, clusters_sql.PRICE_CLUSTERS):
+        bars = all_bars[cluster.symbol]
+        last, tick = next(bar.seq for bar in bars if bar.bar_no == cluster.last_bar_no), bars[0].tick_size
+        low, high = round(cluster.cluster_low / tick), round(cluster.cluster_high / tick)
+        side, is_proven, entry = 0, False, None
+        for bar in bars[last + 14 :]:
+            close = round(bar.close / tick)
+            side = side or (close > high) - (close < low)
+            edge = high if side > 0 else low
+            if is_proven and side * (round((bar.low if side > 0 else bar.high) / tick) - edge) < 0:
+                entry = "retest", side, (min if side > 0 else max)(round(bar.open / tick), edge)
+            elif not is_proven and side * (close - edge) < 0:
+                entry = "reclaim", -side, close
+            is_proven |= side * (close - edge) >= 200
+            if entry:
+                found = dict(zip(("entry_type", "direction", "entry_ticks"), entry))
+                place = {"entry_bar_no": bar.bar_no, "wait_bars": bar.seq - last, "seq": bar.seq, "series": bars}
+                yield SimpleNamespace(**vars(cluster), **found, **place)
+                break
+
+
+def plain_trade(entry, style):
+    kind, _, distance = style.partition("_")
+    stop, fills, row = -300, [], vars(entry) | {"exit_style": style, "exit_reason": "open"}
+    targets = [200, 900] if kind == "partial" else [int(distance)] * (kind == "target")
+    for bar in entry.series[entry.seq + (entry.entry_type == "reclaim") :]:
+        opening, *reach = (entry.direction * (round(p / bar.tick_size) - entry.entry_ticks) for p in (bar.open, bar.high, bar.low))
+        reason = None
+        if min(reach) <= stop:
+            reason, fills = "stop", [*fills, min(stop, opening) - 73]
+        elif bar.seq > entry.seq and targets and max(reach) > targets[0]:
+            stop, fills = 0, [*fills, targets.pop(0) - 36]
+            reason = None if targets else "target"
+        elif bar.seq > entry.seq and kind == "trail":
+            stop = max(stop, max(reach) - int(distance))
+        if reason:
+            row |= {"exit_reason": reason, "exit_bar_no": bar.bar_no, "exit_seq": bar.seq, "net_ticks": plain.mean(fills)}
+            break
+    return SimpleNamespace(**row)
+
+
+def plain_trades(folder, styles=clusters.EXIT_STYLES):
+    return [plain_trade(entry, style) for entry in plain_entries(folder) for style in styles]
 
 
 def play(bars, start, entry, rules, is_limit):
@@ -64,107 +97,119 @@ def play(bars, start, entry, rules, is_limit):
     return None
 
 
-def trades_of(bars, entries, entry_type, rules):
-    busy_until = -1
-    for (kind, start), entry in sorted(entries.items()):
-        if kind == entry_type and start > busy_until:
-            if not (result := play(bars, start, entry, rules, kind == "retest")):
-                return
-            busy_until = result[0]
-            yield start, entry[0], busy_until, result[1] / bars[0].tick_size - 2
+def test_exits_in_units_of_risk_match_trading_bar_by_bar(spark, built_tables):
+    usual = TradeRules(stop_buffer_bps=0.5, min_risk_bps=3.0, max_risk_bps=None, target_r=None, hold_bars=120)
+    styles = [{"target_r": 0.5}, {"partial_r": 1.0, "target_r": 3.0}, {"breakeven_r": 1.0, "target_r": 2.0}, {"trail_r": 1.0}]
+    rules = {f"{n}/{limit}": replace(usual, **style, limit_entry=limit) for n, style in enumerate(styles) for limit in (False, True)}
+    bars, expected = plain.range_bars(built_tables)["FUT"], []
+    for bar in bars[::37]:
+        side = 1 if bar.seq % 2 else -1
+        for setup, chosen in rules.items():
+            entry = side, bar.close, bar.close - side * 40
+            result = play(bars, bar.seq, entry, chosen, chosen.limit_entry) or (None, None)
+            expected.append(("FUT", setup, bar.seq, *entry, *result))
+    expected = spark.createDataFrame(
+        expected,
+        "symbol string, setup string, seq long, direction int, entry_price double, stop_ref double, exit_seq long, gain double",
+    )
+    entries = exits.with_risk(exits.with_rules(expected.drop("exit_seq", "gain"), rules))
+    trades = exits.resolve_exits(entries, number_rows(inputs.range_bars(spark, built_tables), BY_BAR_NO), 120)
+    assert_same(trades.select(*expected.columns), expected)
+
+
+@pytest.mark.parametrize("page_bars", [2, 100], indirect=True)
+def test_entries_are_watched_without_a_time_limit(spark, shared_tables, page_bars):
+    expected = list(map(vars, plain_entries(shared_tables)))
+    assert {row["entry_type"] for row in expected} == {"retest", "reclaim"}
+    assert_same(clusters.cluster_entries(spark, shared_tables), expected)
+
+
+def test_trades_match_trading_bar_by_bar(spark, tables):
+    assert_same(clusters.cluster_trades(spark, tables), map(vars, plain_trades(tables)))
 
 
-def series_with_entries(folder):
-    found = grouped(records(folder, f"{clusters_sql.PRICE_CLUSTERS} ORDER BY first_bar_no"), "symbol")
-    return [(bars, entries_of(bars, found.get(symbol, []))) for symbol, bars in plain.range_bars(folder).items()]
+@pytest.mark.parametrize("page_bars", [4], indirect=True)
+def test_trades_worked_by_hand_across_many_pages(spark, page_bars):
+    """Price touches +200 on bar 1, gaps to +250 on bar 150 and to -320 on bar 300. ``DOWN`` mirrors ``UP``."""
+    moves, sides = [0, 200, *[150] * 148, 250, *[160] * 149, -320], {"DOWN": -1, "UP": 1}
+    bars = [(name, n, n + 7, *[1000.0 + side * move] * 4, 1.0) for name, side in sides.items() for n, move in enumerate(moves)]
+    bars += [("OPEN", n, n + 7, *[1000.0] * 4, 1.0) for n in range(9)]
+    schema = "symbol string, seq long, bar_no long, open double, high double, low double, close double, tick_size double"
+    entries = spark.createDataFrame(
+        [(name, 1, "retest", side, 1000, 0) for name, side in (sides | {"OPEN": 1}).items()],
+        "symbol string, first_bar_no long, entry_type string, direction int, entry_ticks long, seq long",
+    )
+    styles = {name: clusters.EXIT_STYLES[name] for name in ("partial", "target_200", "target_300", "trail_100")}
+    trades = trade_entries(entries, tick_pages(spark.createDataFrame(bars, schema)), styles, TickCosts())
+    results = [(row.exit_bar_no, row.exit_reason, row.net_ticks) for row in rows_of(trades, "symbol", "exit_style")]
+    worked = [(307, "stop", (164 - 393) / 2), (157, "target", 164), (307, "stop", -393), (307, "stop", -393)]
+    assert results == [*worked, *[(None, "open", None)] * 4, *worked]
 
 
-def test_study_matches_trading_bar_by_bar(spark, tables):
-    expected = []
-    for (bars, entries), entry_type in product(series_with_entries(tables), ("retest", "reclaim")):
+def test_study_sums_up_the_trades_of_the_entries(spark, built_tables):
+    finished, expected = [trade for trade in plain_trades(built_tables) if trade.exit_reason != "open"], []
+    for trades in grouped(finished, "symbol", "entry_type").values():
         rows = []
-        for style, rules in sorted(clusters.EXIT_STYLES.items()):
-            trades = list(trades_of(bars, entries, entry_type, rules))
-            row = {"symbol": bars[0].symbol, "entry_type": entry_type, "exit_style": style, "holds_up": True}
+        for _, styled in sorted(grouped(trades, "exit_style").items()):
+            row = vars(styled[0]) | {"holds_up": True}
             for half, is_early in (("fit", True), ("test", False)):
-                nets = [net for _, _, end, net in trades if (end < len(bars) // 2) == is_early]
+                nets = [t.net_ticks for t in styled if (t.exit_seq < len(t.series) // 2) == is_early]
                 row |= {f"{half}_trades": len(nets), f"{half}_win_share": plain.mean([net > 0 for net in nets])}
                 row |= {f"{half}_mean_net_ticks": plain.mean(nets), f"{half}_t_value": plain.t_value(nets)}
                 row["holds_up"] &= sum(nets) > 0
-            rows += [row] if trades else []
+            rows.append(row)
         eligible = [row for row in rows if row["fit_trades"] >= 2]
         best = max(eligible, key=lambda row: round(row["fit_mean_net_ticks"], 9), default=None)
         expected += [row | {"chosen": row is best} for row in rows]
-    assert_same(clusters.cluster_entry_study(spark, tables, min_trades=2), expected, tolerance=1e-6)
-
-
-def test_late_entries_count_and_their_stop_covers_the_whole_excursion(spark):
-    """Price breaks out on bar 200, peaks on bar 1000 and is back on bar 2500. ``DOWN`` mirrors ``UP``."""
-    moves = [0.0] * 200 + [60.0] * 800 + [90.0] + [60.0] * 1499 + [0.0, 150.0]
-    sides = {"DOWN": -1, "UP": 1}
-    bars = spark.createDataFrame(
-        [(name, seq, *[500 + side * move] * 3, 1.0) for name, side in sides.items() for seq, move in enumerate(moves)],
-        "symbol string, seq long, high double, low double, close double, tick_size double",
-    )
-    found = spark.createDataFrame(
-        [(name, 20, 495.0, 505.0) for name in sides],
-        "symbol string, last_seq long, cluster_low double, cluster_high double",
-    )
-    entries = rows_of(cluster_entries(found, bars), "symbol", "entry_type")
-    assert [(row.entry_type, row.seq, row.waited, row.direction, row.entry_price, row.stop_ref) for row in entries] == [
-        ("reclaim", 2500, 2466, 1, 500, 410),
-        ("retest", 2500, 2466, -1, 495, 505),
-        ("reclaim", 2500, 2466, -1, 500, 590),
-        ("retest", 2500, 2466, 1, 505, 495),
-    ]
-
-
-@pytest.mark.parametrize("planted", [False, True])
-def test_ranking_finds_a_link_only_where_there_is_one(spark, tmp_path, planted):
+    assert_same(clusters.cluster_entry_study(spark, built_tables, min_trades=2), expected, tolerance=1e-6)
+
+
+def test_features_use_only_the_flow_before_each_entry(spark, shared_tables):
+    flow, expected = grouped(records(shared_tables, "SELECT DISTINCT * FROM perp_flow ORDER BY ts"), "symbol"), []
+
+    def known(minutes, name):
+        return [getattr(row, name) for row in minutes if getattr(row, name) is not None]
+
+    def ratio(top, bottom):
+        return top / bottom if bottom else None
+
+    for trade in plain_trades(shared_tables, ["target_200"]):
+        last_start, way = trade.series[trade.seq - 1].ts - MINUTE, trade.direction
+        near, far = ([m for m in flow.get(trade.symbol, []) if 0 <= (last_start - m.ts) / MINUTE < n] for n in (15, 240))
+        whale, retail, volume, count = (sum(known(near, n)) for n in ("vd_whale", "vd_retail", "volume", "trade_count"))
+        interest, funding, skew = known(near, "oi_close"), known(far, "funding_rate"), known(far, "book_skew")
+        features = {
+            "bucket_flow": ratio(way * whale, volume),
+            "composition": ratio(way * (whale - retail), volume),
+            "trade_intensity": ratio(16 * count, sum(known(far, "trade_count"))),
+            "oi_change": ratio(interest[-1] - interest[0], interest[0]) if len(interest) > 1 else None,
+            "funding": way * funding[-1] if funding else None,
+            "skew": way * skew[-1] if skew else None,
+            "won": None if trade.exit_reason == "open" else trade.exit_reason == "target",
+        }
+        expected.append(vars(trade) | features)
+    assert any(row["oi_change"] for row in expected)
+    assert_same(clusters.cluster_entry_features(spark, shared_tables), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "planted"),
+    [(clusters.cluster_entry_ranking, False), (clusters.cluster_entry_ranking, True), (clusters.cluster_flow_ranking, True)],
+)
+def test_ranking_finds_a_link_only_where_there_is_one(spark, tmp_path, job, planted):
     """Prices have no drift here; a lasting one would by itself favour retests over reclaims."""
     rows = market.range_bars(random.Random(3), persistence=0, count=12_000)
     folder = write_tables(tmp_path / "random", instruments=market.INSTRUMENTS, range_bars=rows)
     if planted:
-        leaning = {}
-        for (bars, entries), entry_type in product(series_with_entries(folder), ("retest", "reclaim")):
-            for start, side, _, net in trades_of(bars, entries, entry_type, clusters.EXIT_STYLES["target_1R"]):
-                buyers_win = (side > 0) == (net > 0)
-                flow = {"ask": 150.0, "bid": 50.0} if buyers_win else {"ask": 50.0, "bid": 150.0}
-                leaning[bars[0].symbol, bars[start - 1].bar_no] = flow
+        leaning, minutes = {}, {}
+        for trade in plain_trades(folder, ["target_200"]):
+            before, lean = trade.series[trade.seq - 1], trade.direction * (50.0 if trade.exit_reason == "target" else -50.0)
+            leaning[trade.symbol, before.bar_no] = {"ask": 100 + lean, "bid": 100 - lean}
+            minute = {"symbol": trade.symbol, "ts": before.ts.replace(second=0) - MINUTE}
+            minutes[tuple(minute.values())] = minute | {"book_skew": lean / 100}
         rows = [row | leaning.get((row["symbol"], row["bar_no"]), {}) for row in rows]
-        folder = write_tables(tmp_path / "planted", instruments=market.INSTRUMENTS, range_bars=rows)
+        folder = write_tables(tmp_path / "planted", instruments=market.INSTRUMENTS, range_bars=rows, perp_flow=minutes.values())
 
-    (result,) = rows_of(clusters.cluster_entry_ranking(spark, folder).where("symbol = 'FUT'"))
+    (result,) = rows_of(job(spark, folder).where("symbol = 'FUT'"))
     assert result.gain == pytest.approx(result.top_rate - result.rest_rate)
     assert (result.auc > 0.75) == (result.p_value < 0.05) == planted
-
-
-@pytest.mark.parametrize("page_bars", [2, 100])
-def test_entries_are_watched_without_a_time_limit(spark, shared_tables, page_bars):
-    expected, all_bars = [], plain.range_bars(shared_tables)
-    for cluster in records(shared_tables, clusters_sql.PRICE_CLUSTERS):
-        bars = all_bars[cluster.symbol]
-        last, tick = next(bar.seq for bar in bars if bar.bar_no == cluster.last_bar_no), bars[0].tick_size
-        low, high = round(cluster.cluster_low / tick), round(cluster.cluster_high / tick)
-        side, is_proven, entry = 0, False, None
-        for bar in bars[last + 14 :]:
-            close = round(bar.close / tick)
-            side = side or (close > high) - (close < low)
-            edge = high if side > 0 else low
-            if is_proven and side * (round((bar.low if side > 0 else bar.high) / tick) - edge) < 0:
-                entry = "retest", side, (min if side > 0 else max)(round(bar.open / tick), edge)
-            elif not is_proven and side * (close - edge) < 0:
-                entry = "reclaim", -side, close
-            is_proven |= side * (close - edge) >= 200
-            if entry:
-                found = dict(zip(("entry_type", "direction", "entry_ticks"), entry))
-                expected.append(vars(cluster) | found | {"entry_bar_no": bar.bar_no, "wait_bars": bar.seq - last})
-                break
-    assert {row["entry_type"] for row in expected} == {"retest", "reclaim"}
-
-    usual = runtime.block_slots(spark)
-    spark.conf.set(runtime.BLOCK_SLOTS, page_bars)
-    try:
-        assert_same(clusters.cluster_entries(spark, shared_tables), expected)
-    finally:
-        spark.conf.set(runtime.BLOCK_SLOTS, usual)

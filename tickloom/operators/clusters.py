@@ -2,15 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.paths import toward
+from tickloom.functions.numeric import ticks
 from tickloom.functions.running import running_max
 from tickloom.functions.windows import Formulas, chunk_so_far, next_value, trailing
+from tickloom.operators.cleaning import PRICES
 from tickloom.operators.series import BY_BAR_NO, Series, accumulate, padded_chunks
 from tickloom.runtime import block_slots, materialize
 
+_EXIT = "struct<seq: bigint, bar_no: bigint, reason: string>"
+
+
+@dataclass(frozen=True)
+class ExitStyle:
+    """How a trade ends other than at its first stop. Distances are ticks from the entry."""
+
+    target: int | None = None
+    first_target: int | None = None
+    """Where half is closed. The rest has its stop at the entry from the next bar on."""
+    trail: int | None = None
+    """How far the stop follows behind the best price of the bars after the entry bar."""
+
+
+@dataclass(frozen=True)
+class TickCosts:
+    """The first stop, and the fees of a whole position by how it is closed, all in ticks."""
+
+    stop: int = 300
+    target_fee: float = 36.0
+    stop_fee: float = 73.0
+
 
 def _totals() -> list[Column]:
     """The aggregates that make one piece of a cluster out of several."""
@@ -24,6 +50,7 @@ def _totals() -> list[Column]:
         F.min("cluster_low").alias("cluster_low"),
         F.max("cluster_high").alias("cluster_high"),
         F.sum("volume").alias("volume"),
+        F.max("tick_size").alias("tick_size"),
     ]
 
 
@@ -60,19 +87,24 @@ def price_clusters(bars: DataFrame, min_bars: int = 15, envelope_ticks: int = 22
     return joined.groupBy("symbol", "cluster").agg(*_totals()).drop("cluster")
 
 
-def first_outside(watches: DataFrame, pages: DataFrame, low: str, high: str, inclusive: bool = False) -> DataFrame:
+def tick_pages(bars: DataFrame) -> DataFrame:
+    """Numbered bars in whole ticks, as one sorted array ``bars`` per symbol and ``page``, materialized."""
+    bar = F.struct("seq", "bar_no", *(ticks(F.col(price)).alias(price) for price in PRICES))
+    pages = bars.groupBy("symbol", F.floor(F.col("seq") / block_slots(bars.sparkSession)).alias("page"))
+    return materialize(pages.agg(F.sort_array(F.collect_list(bar)).alias("bars")))
+
+
+def first_outside(watches: DataFrame, pages: DataFrame, low: str, high: str) -> DataFrame:
     """The watches with ``hit``: the first bar from ``start`` on whose price is below ``floor`` or above ``ceiling``.
 
-    ``pages`` holds each symbol's ``bars`` as sorted arrays. A null bound is never passed, ``inclusive`` also counts a
-    price right on a bound, and watches without a hit drop out.
+    ``pages`` holds each symbol's ``bars`` as sorted arrays. A null bound is never passed, and watches without a hit
+    drop out.
 
     The hit lies on the page of ``start``, or on the first later page whose extremes are outside. Such a page is
     looked for among ever more of the following pages' extremes, so the work follows the distance to the hit.
     """
 
     def is_outside(lowest: Column, highest: Column) -> Column:
-        if inclusive:
-            return (lowest <= F.col("floor")) | (highest >= F.col("ceiling"))
         return (lowest < F.col("floor")) | (highest > F.col("ceiling"))
 
     extremes = pages.select(
@@ -99,74 +131,162 @@ def first_outside(watches: DataFrame, pages: DataFrame, low: str, high: str, inc
     return earliest.where(F.col("hit").isNotNull())
 
 
-def cluster_entries(
-    clusters: DataFrame, bars: DataFrame, min_bars: int = 15, away_ticks: int = 55, max_stop_ticks: int = 220
-) -> DataFrame:
-    """The second interaction of price with each finished cluster, as entries.
+def cluster_entries(clusters: DataFrame, pages: DataFrame, min_bars: int = 15, away_ticks: int = 200) -> DataFrame:
+    """Each finished cluster's one entry, if it has any, with the ``seq`` of its bar.
 
-    A cluster is known to be over ``min_bars - 1`` bars after its last, and nothing earlier is traded.
-    From then on it is watched without a time limit. A ``retest`` joins a break that got ``away_ticks``
-    clear, with a limit order at the edge. A ``reclaim`` fades a break at the first close back inside.
-    Where clusters give the same entry, the most recent one counts.
+    A cluster is watched without a time limit from the bar on which it is known to be over. It breaks at the first
+    close outside it. If a close gets ``away_ticks`` beyond that edge before one is back behind it, the first later
+    trade through the edge is a ``retest`` in the direction of the break. Otherwise that close back is a ``reclaim``
+    against it.
     """
-    low, high, tick, side, edge = map(F.col, ("cluster_low", "cluster_high", "tick_size", "side", "edge"))
-    page_bars = block_slots(bars.sparkSession)
-    pages = materialize(
-        bars.groupBy("symbol", F.floor(F.col("seq") / page_bars).alias("page")).agg(
-            F.sort_array(F.collect_list(F.struct("seq", "high", "low", "close", "tick_size"))).alias("bars")
-        )
+    watched = clusters.select(
+        "symbol", "first_bar_no", "last_seq",
+        (F.col("last_seq") + min_bars - 1).alias("start"),
+        ticks(F.col("cluster_low")).alias("floor"),
+        ticks(F.col("cluster_high")).alias("ceiling"),
+    )
+    went_up, side, edge = F.col("hit.close") > F.col("ceiling"), F.col("side"), F.col("edge")
+    short_of_proof = edge + side * (away_ticks - 1)
+    broken = (
+        first_outside(watched, pages, "close", "close")
+        .withColumn("side", F.when(went_up, 1).otherwise(-1))
+        .withColumn("edge", F.when(went_up, F.col("ceiling")).otherwise(F.col("floor")))
+        .withColumn("start", F.col("hit.seq"))
+        .withColumns({"floor": F.least(edge, short_of_proof), "ceiling": F.greatest(edge, short_of_proof)})
+    )
+    decided = materialize(first_outside(broken, pages, "close", "close"))
+
+    has_failed = side * (F.col("hit.close") - edge) < 0
+    reclaims = decided.where(has_failed).withColumns(
+        {"entry_type": F.lit("reclaim"), "direction": -side, "entry_ticks": F.col("hit.close")}
+    )
+    proven = decided.where(~has_failed).withColumns(
+        {"start": F.col("hit.seq") + 1, "floor": F.when(side == 1, edge), "ceiling": F.when(side == -1, edge)}
+    )
+    fill = side * F.least(side * F.col("hit.open"), side * edge)
+    retests = first_outside(proven, pages, "low", "high").withColumns(
+        {"entry_type": F.lit("retest"), "direction": side, "entry_ticks": fill}
+    )
+    return reclaims.unionByName(retests).select(
+        "symbol", "first_bar_no", "entry_type", "direction",
+        F.col("hit.bar_no").alias("entry_bar_no"),
+        "entry_ticks",
+        (F.col("hit.seq") - F.col("last_seq")).alias("wait_bars"),
+        "hit.seq",
     )
 
-    def beyond(level: Column, direction: Column) -> dict[str, Column]:
-        return {"floor": F.when(direction < 0, level), "ceiling": F.when(direction > 0, level)}
 
-    known = clusters.select("symbol", low, high, (F.col("last_seq") + min_bars - 1).alias("known_seq"))
-    watched = known.withColumns({"start": F.col("known_seq") + 1, "floor": low, "ceiling": high})
-    broken = materialize(
-        first_outside(watched, pages, "close", "close")
-        .withColumns({"start": F.col("hit.seq"), "tick_size": F.col("hit.tick_size")})
-        .withColumn("side", F.when(F.col("hit.close") > high, 1).otherwise(-1))
-        .withColumn("edge", toward(side, "cluster_high", "cluster_low"))
+def _after_bar(trade: Column, bar: Column, costs: TickCosts) -> Column:
+    """A trade's state after one more bar. Levels are gains in ticks, and within a bar the worst comes first."""
+    direction = F.col("direction")
+    opening, high, low = (direction * (bar[price] - F.col("entry_ticks")) for price in ("open", "high", "low"))
+    best, worst = F.greatest(high, low), F.least(high, low)
+
+    def closed(reason: str, net: Column) -> Column:
+        end = F.struct(bar["seq"], bar["bar_no"], F.lit(reason)).cast(_EXIT)
+        return trade.withField("net", trade["net"] + trade["held"] * net).withField("exit", end)
+
+    halved = (
+        trade.withField("net", (trade["target"] - costs.target_fee) / 2)
+        .withField("held", F.lit(0.5))
+        .withField("stop", F.greatest(trade["stop"], F.lit(0)))
+        .withField("target", F.col("style.target"))
+    )
+    is_first_target = F.col("style.first_target").isNotNull() & (trade["held"] == 1)
+    return (
+        F.when(trade["exit"].isNotNull() | (bar["seq"] < F.col("start")), trade)
+        .when(worst <= trade["stop"], closed("stop", F.least(trade["stop"], opening) - costs.stop_fee))
+        .when(bar["seq"] == F.col("seq"), trade)
+        .when((best > trade["target"]) & is_first_target, halved)
+        .when(best > trade["target"], closed("target", trade["target"] - costs.target_fee))
+        .otherwise(trade.withField("stop", F.greatest(trade["stop"], best - F.col("style.trail"))))
     )
 
-    leaving = broken.withColumns(beyond(edge + side * away_ticks * tick, side))
-    proven = first_outside(leaving, pages, "close", "close", inclusive=True)
-    returning = proven.withColumns({"start": F.col("hit.seq") + 1, **beyond(edge - side * tick / 2, -side)})
-    retests = first_outside(returning, pages, "low", "high", inclusive=True).select(
-        "symbol", "known_seq", "tick_size", "hit.seq",
-        F.lit("retest").alias("entry_type"),
-        side.alias("direction"),
-        edge.alias("entry_price"),
-        (edge - side * F.least(high - low, max_stop_ticks * tick)).alias("stop_ref"),
+
+def trade_entries(entries: DataFrame, pages: DataFrame, styles: Mapping[str, ExitStyle], costs: TickCosts) -> DataFrame:
+    """Every one of the :func:`cluster_entries` traded on its own under each ``exit_style``, without a time limit.
+
+    A stop fills at its price or at a worse open, on a retest's entry bar too. A target must be traded through on a
+    later bar, and the stop wins a tie. Unfinished trades are ``open``.
+
+    A trade walks the bars of its page. If it outlives them, it jumps to the next bar that reaches its stop, passes its
+    target or moves its trailing stop, and walks on from there.
+    """
+
+    def described(name: str, style: ExitStyle) -> Column:
+        distances = (F.lit(value).cast("long").alias(field) for field, value in vars(style).items())
+        return F.struct(F.lit(name).alias("exit_style"), F.struct(*distances).alias("style"))
+
+    styled = materialize(entries.select("*", F.inline(F.array(*(described(*item) for item in styles.items())))))
+    outset = F.struct(
+        F.lit(-costs.stop).cast("long").alias("stop"),
+        F.coalesce("style.first_target", "style.target").alias("target"),
+        F.lit(1.0).alias("held"),
+        F.lit(0.0).alias("net"),
+        F.lit(None).cast(_EXIT).alias("exit"),
     )
+    trade, direction, page_bars = F.col("trade"), F.col("direction"), block_slots(pages.sparkSession)
+    gains = trade["stop"] + 1, F.least(trade["target"], trade["stop"] + F.col("style.trail"))
+    behind, ahead = (F.col("entry_ticks") + direction * gain for gain in gains)
+    jump = {
+        "start": (F.col("page") + 1) * page_bars,
+        "floor": F.when(direction > 0, behind).otherwise(ahead),
+        "ceiling": F.when(direction > 0, ahead).otherwise(behind),
+    }
 
-    # A reclaim's stop is the furthest price since the break. Only the pages at both ends are read bar by bar.
-    first_page, last_page = (F.floor(F.col(name) / page_bars) for name in ("start", "hit.seq"))
-    is_inner = (F.col("page") > first_page) & (F.col("page") < last_page)
-    excursion = F.filter("bars", lambda bar: bar["seq"].between(F.col("start"), F.col("hit.seq")))
-    extremes = pages.withColumns({"lowest": F.array_min("bars.low"), "highest": F.array_max("bars.high")})
-    reclaims = (
-        first_outside(broken.withColumns(beyond(edge, -side)), pages, "close", "close")
-        .withColumn("page", F.explode(F.sequence(first_page, last_page)))
-        .join(extremes, ["symbol", "page"])
-        .groupBy("symbol", "known_seq", "tick_size", "side", "hit")
-        .agg(
-            F.min(F.when(is_inner, F.col("lowest")).otherwise(F.array_min(excursion["low"]))).alias("lowest"),
-            F.max(F.when(is_inner, F.col("highest")).otherwise(F.array_max(excursion["high"]))).alias("highest"),
-        )
-        .select(
-            "symbol", "known_seq", "tick_size", "hit.seq",
-            F.lit("reclaim").alias("entry_type"),
-            (-side).alias("direction"),
-            F.col("hit.close").alias("entry_price"),
-            toward(side, "highest", "lowest").alias("stop_ref"),
+    key, has_ended, ended = ["symbol", "first_bar_no", "exit_style"], trade["exit"].isNotNull(), None
+    running = styled.withColumns({"trade": outset, "start": F.col("seq") + (F.col("entry_type") != "retest").cast("int")})
+    while True:
+        walked = materialize(
+            running.withColumn("page", F.floor(F.col("start") / page_bars))
+            .join(pages, ["symbol", "page"])
+            .withColumn("trade", F.aggregate("bars", trade, lambda state, bar: _after_bar(state, bar, costs)))
+            .drop("bars")
         )
+        finished = walked.where(has_ended).select(*key, "trade")
+        ended = finished if ended is None else ended.unionByName(finished)
+        if walked.where(~has_ended).isEmpty():
+            break
+        found = first_outside(walked.where(~has_ended).withColumns(jump).drop("page"), pages, "low", "high")
+        running = found.select(*styled.columns, "trade", F.col("hit.seq").alias("start"))
+    return styled.join(ended, key, "left").select(
+        *entries.columns, "exit_style",
+        trade["exit"]["seq"].alias("exit_seq"),
+        trade["exit"]["bar_no"].alias("exit_bar_no"),
+        F.coalesce(trade["exit"]["reason"], F.lit("open")).alias("exit_reason"),
+        trade["net"].alias("net_ticks"),
     )
 
-    details = ("tick_size", "waited", "direction", "entry_price", "stop_ref")
-    return (
-        retests.unionByName(reclaims)
-        .withColumn("waited", F.col("seq") - F.col("known_seq"))
-        .groupBy("symbol", "entry_type", "seq")
-        .agg(*(F.max_by(name, "known_seq").alias(name) for name in details))
-    )
+
+def with_flow_features(entries: DataFrame, flow: DataFrame, recent_minutes: int = 15, usual_minutes: int = 240) -> DataFrame:
+    """Describe entries by the distinct minutes of ``perp_flow`` that had ended by their ``cutoff``.
+
+    Signed features are positive where they favour the entry's ``direction``. Entries without flow get nulls.
+    """
+    span = 60_000_000 * usual_minutes
+    end, cutoff = F.unix_micros("ts") + 60_000_000, F.unix_micros("cutoff")
+    minutes = flow.withColumn("stretch", F.floor(end / span))
+    stretches = entries.withColumn("stretch", F.explode(F.array(F.floor(cutoff / span) - 1, F.floor(cutoff / span))))
+
+    def within(count: int, value: Column) -> Column:
+        return F.when((end <= cutoff) & (cutoff - end < 60_000_000 * count), value)
+
+    def total(name: str, count: int = recent_minutes) -> Column:
+        return F.sum(within(count, F.coalesce(name, F.lit(0))))
+
+    def known_at(name: str, count: int) -> Column:
+        return within(count, F.when(F.col(name).isNotNull(), end))
+
+    interest_at, direction = known_at("oi_close", recent_minutes), F.col("direction")
+    interest_change = F.try_divide(F.max_by("oi_close", interest_at), F.min_by("oi_close", interest_at)) - 1
+    trades = F.try_divide(usual_minutes / recent_minutes * total("trade_count"), total("trade_count", usual_minutes))
+    features = {
+        "bucket_flow": F.try_divide(direction * total("vd_whale"), total("volume")),
+        "composition": F.try_divide(direction * (total("vd_whale") - total("vd_retail")), total("volume")),
+        "trade_intensity": trades,
+        "oi_change": F.when(F.count(interest_at) >= 2, interest_change),
+        "funding": direction * F.max_by("funding_rate", known_at("funding_rate", usual_minutes)),
+        "skew": direction * F.max_by("book_skew", known_at("book_skew", usual_minutes)),
+    }
+    joined = stretches.join(minutes, ["symbol", "stretch"], "left")
+    return joined.groupBy(*entries.columns).agg(*(value.alias(name) for name, value in features.items()))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,46 +10,52 @@ from pyspark.sql import functions as F
 from tickloom.functions import flow, metrics
 from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.scaling import Scaling
-from tickloom.operators import clusters, datasets, evaluation, exits
-from tickloom.operators.cleaning import PRICES
-from tickloom.operators.exits import TradeRules
+from tickloom.operators import clusters, datasets, evaluation
+from tickloom.operators.clusters import ExitStyle, TickCosts
 from tickloom.operators.frames import join_lookup
 from tickloom.operators.series import BY_BAR_NO, Series, number_rows, with_formulas
 from tickloom.plans import inputs
-from tickloom.runtime import block_slots, materialize
+from tickloom.runtime import materialize
 from tickloom.sources.tables import SCHEMAS
 
-_PLAIN = TradeRules(stop_buffer_bps=0.5, min_risk_bps=3.0, max_risk_bps=None, target_r=None, hold_bars=120)
-
 EXIT_STYLES = {
-    **{f"target_{r:g}R": replace(_PLAIN, target_r=r) for r in (0.5, 1.0, 1.5, 2.0, 3.0)},
-    "partial_1R_3R": replace(_PLAIN, partial_r=1.0, target_r=3.0),
-    "breakeven_1R_2R": replace(_PLAIN, breakeven_r=1.0, target_r=2.0),
-    **{f"trail_{r:g}R": replace(_PLAIN, trail_r=r) for r in (0.5, 1.0, 1.5)},
+    **{f"target_{ticks}": ExitStyle(target=ticks) for ticks in (200, 300, 400, 500, 600, 750, 900)},
+    "partial": ExitStyle(target=900, first_target=200),
+    **{f"trail_{ticks}": ExitStyle(trail=ticks) for ticks in (100, 200, 300)},
 }
+FLOW_FEATURES = ("bucket_flow", "composition", "trade_intensity", "oi_change", "funding", "skew")
+
+_CLUSTER = ["symbol", "first_bar_no"]
+
+
+def _numbered_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(number_rows(inputs.listed_range_bars(spark, data_dir), BY_BAR_NO))
+
+
+def _trades(bars: DataFrame, styles: Mapping[str, ExitStyle], costs: TickCosts = TickCosts()) -> DataFrame:
+    pages = clusters.tick_pages(bars)
+    return clusters.trade_entries(clusters.cluster_entries(clusters.price_clusters(bars), pages), pages, styles, costs)
+
 
+def _labelled_entries(bars: DataFrame) -> DataFrame:
+    """The entries and whether they ``won`` at the nearest target; null while their trade is open."""
+    trades, reason = _trades(bars, {"target_200": EXIT_STYLES["target_200"]}), F.col("exit_reason")
+    won = F.when(reason != "open", reason == "target").alias("won")
+    return trades.select(*_CLUSTER, "entry_type", "direction", "wait_bars", "seq", "exit_seq", won)
 
-def _bars_and_trades(
-    spark: SparkSession, data_dir: str, styles: Mapping[str, TradeRules], cost_ticks: int
-) -> tuple[DataFrame, DataFrame]:
-    """The numbered bars, and the finished trades of every entry type and exit style, one at a time each."""
-    bars = materialize(number_rows(inputs.listed_range_bars(spark, data_dir), BY_BAR_NO))
-    entries = clusters.cluster_entries(clusters.price_clusters(bars), bars)
-    rules = {
-        f"{entry_type}/{style}": replace(chosen, limit_entry=entry_type == "retest")
-        for entry_type in ("retest", "reclaim")
-        for style, chosen in styles.items()
-    }
-    styled = entries.withColumn("exit_style", F.explode(F.lit(list(styles))))
-    styled = styled.withColumn("setup", F.concat_ws("/", "entry_type", "exit_style"))
-    trades = exits.take_trades(exits.with_risk(exits.with_rules(styled, rules)), bars, rules)
-    finished = trades.where(F.col("exit_reason") != "open")
-    return bars, finished.withColumn("net_ticks", F.col("gain") / F.col("tick_size") - cost_ticks)
+
+def _entries_with_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    perp_flow = spark.read.schema(SCHEMAS["perp_flow"]).parquet(f"{data_dir}/perp_flow.parquet")
+    bars = _numbered_bars(spark, data_dir)
+    cutoffs = bars.select("symbol", (F.col("seq") + 1).alias("seq"), F.col("ts").alias("cutoff"))
+    entries = _labelled_entries(bars).join(cutoffs, ["symbol", "seq"])
+    return clusters.with_flow_features(entries, perp_flow.dropDuplicates(["symbol", "ts"]))
 
 
 def price_clusters(spark: SparkSession, data_dir: str, min_bars: int = 15, envelope_ticks: int = 220) -> DataFrame:
     """Stretches in which many range bars stay within a narrow envelope, a sign of two-sided trade."""
-    return clusters.price_clusters(inputs.listed_range_bars(spark, data_dir), min_bars, envelope_ticks).drop("last_seq")
+    found = clusters.price_clusters(inputs.listed_range_bars(spark, data_dir), min_bars, envelope_ticks)
+    return found.drop("last_seq", "tick_size")
 
 
 def cluster_entries(
@@ -58,74 +63,50 @@ def cluster_entries(
 ) -> DataFrame:
     """Each finished cluster's entry: the retest of a break that held, or the reclaim after one that failed.
 
-    A cluster is watched without a time limit from the bar on which it is known to be over. It breaks at the first
-    close outside it. If a close gets ``away_ticks`` beyond that edge before one is back behind it, the first later
-    trade through the edge is a ``retest`` in the direction of the break. Otherwise that close back is a ``reclaim``
-    against it. Prices are whole ticks.
+    A break has held once a close is ``away_ticks`` beyond the cluster's edge. Prices are whole ticks.
     """
-    instruments = spark.read.schema(SCHEMAS["instruments"]).parquet(f"{data_dir}/instruments.parquet")
-    bars = materialize(number_rows(inputs.listed_range_bars(spark, data_dir), BY_BAR_NO))
-    in_ticks = {
-        name: F.rint(F.col(name) / F.col("tick_size")).cast("long").alias(name)
-        for name in (*PRICES, "cluster_low", "cluster_high")
-    }
-    bar = F.struct("seq", "bar_no", *(in_ticks[price] for price in PRICES))
-    pages = bars.groupBy("symbol", F.floor(F.col("seq") / block_slots(spark)).alias("page"))
-    pages = materialize(pages.agg(F.array_sort(F.collect_list(bar)).alias("bars")))
-
-    found = clusters.price_clusters(bars, min_bars, envelope_ticks).join(
-        instruments.select("symbol", "tick_size"), "symbol"
-    )
-    watched = found.select(
-        "symbol", "first_bar_no", "last_seq",
-        (F.col("last_seq") + min_bars - 1).alias("start"),
-        in_ticks["cluster_low"].alias("floor"),
-        in_ticks["cluster_high"].alias("ceiling"),
-    )
-    went_up, side, edge = F.col("hit.close") > F.col("ceiling"), F.col("side"), F.col("edge")
-    short_of_proof = edge + side * (away_ticks - 1)
-    broken = (
-        clusters.first_outside(watched, pages, "close", "close")
-        .withColumn("side", F.when(went_up, 1).otherwise(-1))
-        .withColumn("edge", F.when(went_up, F.col("ceiling")).otherwise(F.col("floor")))
-        .withColumn("start", F.col("hit.seq"))
-        .withColumns({"floor": F.least(edge, short_of_proof), "ceiling": F.greatest(edge, short_of_proof)})
-    )
-    decided = materialize(clusters.first_outside(broken, pages, "close", "close"))
+    bars = _numbered_bars(spark, data_dir)
+    found = clusters.price_clusters(bars, min_bars, envelope_ticks)
+    return clusters.cluster_entries(found, clusters.tick_pages(bars), min_bars, away_ticks).drop("seq")
 
-    has_failed = side * (F.col("hit.close") - edge) < 0
-    reclaims = decided.where(has_failed).withColumns(
-        {"entry_type": F.lit("reclaim"), "direction": -side, "entry_ticks": F.col("hit.close")}
-    )
-    proven = decided.where(~has_failed).withColumns(
-        {"start": F.col("hit.seq") + 1, "floor": F.when(side == 1, edge), "ceiling": F.when(side == -1, edge)}
-    )
-    fill = side * F.least(side * F.col("hit.open"), side * edge)
-    retests = clusters.first_outside(proven, pages, "low", "high").withColumns(
-        {"entry_type": F.lit("retest"), "direction": side, "entry_ticks": fill}
-    )
-    return reclaims.unionByName(retests).select(
-        "symbol", "first_bar_no", "entry_type", "direction",
-        F.col("hit.bar_no").alias("entry_bar_no"),
-        "entry_ticks",
-        (F.col("hit.seq") - F.col("last_seq")).alias("wait_bars"),
-    )
+
+def cluster_trades(
+    spark: SparkSession, data_dir: str, styles: Mapping[str, ExitStyle] = EXIT_STYLES, costs: TickCosts = TickCosts()
+) -> DataFrame:
+    """Every cluster entry traded under fixed targets, a partial exit and trailing stops, with worst-case fills.
+
+    ``costs`` holds the first stop and the fees. ``net_ticks`` is measured from the actual entry price, and is null
+    for a trade that is still ``open``.
+    """
+    trades = _trades(_numbered_bars(spark, data_dir), styles, costs)
+    return trades.select(*_CLUSTER, "exit_style", "exit_bar_no", "exit_reason", "net_ticks")
+
+
+def cluster_entry_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster entry with the order flow of the perpetual swap before it, and whether it reached its first target.
+
+    Flow counts only if its minute had ended by the bar before the entry. ``bucket_flow`` is the net buying of the
+    largest trades, ``composition`` their lead over small ones, and ``trade_intensity`` the recent pace of trading
+    against that of the last four hours.
+    """
+    described = _entries_with_flow(spark, data_dir)
+    return described.select(*_CLUSTER, "entry_type", "direction", "wait_bars", *FLOW_FEATURES, "won")
 
 
 def cluster_entry_study(
     spark: SparkSession,
     data_dir: str,
-    styles: Mapping[str, TradeRules] = EXIT_STYLES,
-    cost_ticks: int = 2,
+    styles: Mapping[str, ExitStyle] = EXIT_STYLES,
+    costs: TickCosts = TickCosts(),
     min_trades: int = 5,
 ) -> DataFrame:
-    """Retests and reclaims of cluster edges under each exit style, in the first and second half of the bars.
+    """The finished :func:`cluster_trades` by entry type and exit style, in the first and second half of the bars.
 
     Per symbol and entry type, the style that netted most per trade in the first half is ``chosen``; a
     trade counts there only if it also ended there. ``holds_up`` says that it paid in both halves.
-    Results are measured from the actual entry price.
     """
-    bars, trades = _bars_and_trades(spark, data_dir, styles, cost_ticks)
+    bars = _numbered_bars(spark, data_dir)
+    trades = _trades(bars, styles, costs).where(F.col("exit_reason") != "open")
     ended_early, figures = F.col("exit_seq") < F.floor(F.col("bars") / 2), []
     for half, belongs in (("fit", ended_early), ("test", ~ended_early)):
         net = F.when(belongs, F.col("net_ticks"))
@@ -149,27 +130,37 @@ def cluster_entry_study(
     )
 
 
-def cluster_entry_ranking(spark: SparkSession, data_dir: str, shifts: int = 199, cost_ticks: int = 2) -> DataFrame:
-    """Per symbol, whether order flow before a cluster entry tells winners from losers.
+def cluster_entry_ranking(spark: SparkSession, data_dir: str, shifts: int = 199) -> DataFrame:
+    """Per symbol, whether the range bars' own order flow before a cluster entry tells winners from losers.
 
     A walk-forward logistic model scores each entry from the bar before it. ``gain`` is how much more
-    often the better-scored half won at a 1R target. Wins come in runs, so ``p_value`` compares that with
-    the same scores rotated in time, which keeps their runs but breaks the link to the outcomes.
+    often the better-scored half reached the first target. Wins come in runs, so ``p_value`` compares that
+    with the same scores rotated in time, which keeps their runs but breaks the link to the outcomes.
     """
-    bars, trades = _bars_and_trades(spark, data_dir, {"even": replace(_PLAIN, target_r=1.0)}, cost_ticks)
-    signed = ("imbalance", "imbalance_5", "imbalance_15", "imbalance_60")
+    bars, signed = _numbered_bars(spark, data_dir), ("imbalance", "imbalance_5", "imbalance_15", "imbalance_60")
     before_entry = with_formulas(bars, flow.delta_measures(), BY_BAR_NO).select(
-        "symbol", *signed, "max_delta_rel", "min_delta_rel", (F.col("seq") + 1).alias("seq")
+        "symbol", *signed,
+        (F.col("max_delta_rel") - F.col("min_delta_rel")).alias("delta_swing"),
+        (F.col("seq") + 1).alias("seq"),
     )
-    features = [*signed, "delta_swing", "waited", "risk_bps", "is_retest", "direction"]
+    entries = _labelled_entries(bars).join(before_entry, ["symbol", "seq"])
+    in_favour = {name: F.col("direction") * F.col(name) for name in signed}
+    return _ranking_test(entries.withColumns(in_favour), [*signed, "delta_swing"], shifts)
+
+
+def cluster_flow_ranking(spark: SparkSession, data_dir: str, shifts: int = 199) -> DataFrame:
+    """The test of :func:`cluster_entry_ranking` on the nine :func:`cluster_entry_features` instead."""
+    return _ranking_test(_entries_with_flow(spark, data_dir), FLOW_FEATURES, shifts)
+
+
+def _ranking_test(entries: DataFrame, flow_features: Sequence[str], shifts: int) -> DataFrame:
+    features = [*flow_features, "wait_bars", "is_retest", "direction"]
     entries = (
-        trades.join(before_entry, ["symbol", "seq"])
-        .withColumns({name: F.col("direction") * F.col(name) for name in signed})
-        .withColumn("delta_swing", F.col("max_delta_rel") - F.col("min_delta_rel"))
-        .withColumn("is_retest", (F.col("entry_type") == "retest").cast("int"))
-        .select("symbol", "seq", "exit_seq", *features, (F.col("net_ticks") > 0).cast("int").alias("won"))
+        entries.dropna(subset="won")
+        .withColumns({"is_retest": (F.col("entry_type") == "retest").cast("int"), "won": F.col("won").cast("int")})
+        .select(*_CLUSTER, "seq", "exit_seq", *features, "won")
     )
-    folds, series = datasets.Folds.equal_blocks(4), Series(["symbol"], ["seq", "is_retest"], "seq")
+    folds, series = datasets.Folds.equal_blocks(4), Series(["symbol"], ["seq", "first_bar_no"], "seq")
     samples = materialize(datasets.number_samples(materialize(entries), series).withColumn("fold", F.expr(folds.fold)))
     starts = samples.groupBy("symbol").agg(
         *(F.min(F.when(F.col("fold") == fold, F.col("seq"))).alias(f"start_{fold}") for fold in range(len(folds)))

@@ -38,6 +38,8 @@ SCHEMAS = {
     + _doubles("p_up p_long p_short"),
     "venue_minutes": "symbol string, venue string, ts timestamp, "
     + ", ".join(f"{name} {'bigint' if name == 'trade_count' else 'double'}" for name in VENUE_MEASURES),
+    "perp_flow": "symbol string, ts timestamp, volume double, trade_count bigint, "
+    + _doubles("vd_retail vd_whale oi_close funding_rate book_skew"),
     "footprints": "symbol string, venue string, ts timestamp, bin_size double, "
     f"levels array<struct<{_doubles('price buy sell')}>>",
     "model_outputs": "output_id bigint, symbol string, origin_ts timestamp, model_name string, val_loss double, "
