@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import metrics
-from tickloom.functions.running import last_known_before, previous
+from tickloom.functions.running import last_known_before, previous, running_sum
 from tickloom.operators import forecasts
 from tickloom.operators.frames import join_lookup
 from tickloom.operators.series import Series, accumulate, number_rows
@@ -100,6 +100,23 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cumulative_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast's error, with the absolute errors so far of the model and of forecasting no change.
+
+    A model that degrades shows as a bend in its own curve that the naive curve lacks.
+    """
+    kept = ["symbol", "made_at", "last_price"]
+    cases = forecasts.to_long(_pairs(spark, data_dir), kept, LOG_HORIZONS, pred="pred_{}m", actual="actual_{}m_price")
+    sums = {
+        "n": running_sum("1"),
+        "cumulative_abs_error": running_sum("abs(error)"),
+        "cumulative_naive_error": running_sum("abs(last_price - actual)"),
+    }
+    errors = materialize(cases.dropna().withColumn("error", F.col("pred") - F.col("actual")))
+    in_time = Series(["symbol", "horizon"], ["made_at"], "unix_seconds(made_at) / 900")
+    return accumulate(errors, in_time, **sums).select("symbol", "horizon", "made_at", "error", *sums)
+
+
 def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The distribution of each symbol's one-hour errors, to show bias and fat tails that a mean hides.
 

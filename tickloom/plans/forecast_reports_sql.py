@@ -29,6 +29,18 @@ SELECT symbol, horizon, count(*) AS n, avg(abs(pred - actual)) AS mae, sqrt(avg(
        avg(((pred - last_price) * (actual - last_price) > 0)::INT) FILTER (actual != last_price) AS direction_accuracy
 FROM cases WHERE last_price + pred + actual IS NOT NULL GROUP BY symbol, horizon"""
 
+CUMULATIVE_FORECAST_ERROR = f"""
+WITH {FORECAST_PAIRS}, cases AS (
+    SELECT symbol, made_at, last_price, unnest([15, 30, 45, 60]) AS horizon,
+           unnest([{for_each("pred_#m", 15, 30, 45, 60)}]) AS pred,
+           unnest([{for_each("actual_#m_price", 15, 30, 45, 60)}]) AS actual
+    FROM pairs)
+SELECT symbol, horizon, made_at, pred - actual AS error, count(*) OVER so_far AS n,
+       sum(abs(pred - actual)) OVER so_far AS cumulative_abs_error,
+       sum(abs(last_price - actual)) OVER so_far AS cumulative_naive_error
+FROM cases WHERE last_price + pred + actual IS NOT NULL
+WINDOW so_far AS (PARTITION BY symbol, horizon ORDER BY made_at)"""
+
 RESIDUAL_HISTOGRAM = f"""
 WITH {FORECAST_PAIRS}, residuals AS (
     SELECT symbol, round(actual_60m_price - pred_60m, 6) AS residual, min(residual) OVER whole AS lo,
