@@ -28,11 +28,16 @@ class Running:
     """The result on a row, from ``{carry}``."""
     helper: str | None = None
     """A per-row column that ``summary`` and ``value`` can use as ``{helper}``."""
+    memory: float | None = None
+    """For sums and averages, the share of a row's value that is still in that of the next row."""
+
+
+_SUM_BEFORE = "coalesce(sum({summary}) {earlier}, 0)"
 
 
 def position() -> Running:
     """The row's number in its series, from 0."""
-    return Running("count(*)", "coalesce(sum({summary}) {earlier}, 0)", "{carry} + row_number() {ordered} - 1")
+    return Running("count(*)", _SUM_BEFORE, "{carry} + row_number() {ordered} - 1", memory=1)
 
 
 def series_length() -> Running:
@@ -48,7 +53,7 @@ def series_total(value: str) -> Running:
 def running_sum(value: str) -> Running:
     """The sum so far, null counting as 0."""
     term = f"sum(coalesce({value}, 0))"
-    return Running(term, "coalesce(sum({summary}) {earlier}, 0)", f"{{carry}} + {term} {{so_far}}")
+    return Running(term, _SUM_BEFORE, f"{{carry}} + {term} {{so_far}}", memory=1)
 
 
 def running_step_sum(term: str, value: str, weight: str) -> Running:
@@ -64,6 +69,7 @@ def running_step_sum(term: str, value: str, weight: str) -> Running:
         carry=f"coalesce(sum({{summary}}.inner) {{earlier}}, 0) + sum(coalesce({entering}, 0)) {{so_far}}",
         value=f"{{carry}} + {inner} {{so_far}}",
         helper=f"lag({value}) {{ordered}}",
+        memory=1,
     )
 
 
@@ -172,6 +178,7 @@ def smoothed(value: str, alpha: float, from_zero: bool = False) -> Running:
         carry=step,
         value=average if from_zero else f"IF({{carry}} IS NULL AND {{helper}} = 1, {row_start}, {average})",
         helper=f"count({value}) {{so_far}}",
+        memory=keep,
     )
 
 

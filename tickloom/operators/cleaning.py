@@ -53,10 +53,15 @@ def distinct_venue_rows(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["symbol", "venue", "ts"])
 
 
-def valid_venue_bars(venue_minutes: DataFrame, venue: str = "perp") -> DataFrame:
-    """One copy of each of a venue's minutes that has four positive prices; other nulls are 0."""
+def priced_venue_rows(venue_minutes: DataFrame, venue: str = "perp") -> DataFrame:
+    """A venue's rows that have four positive prices, copies included; other nulls are 0."""
     priced = venue_minutes.where((F.col("venue") == venue) & has_positive_prices() & F.col("ts").isNotNull())
-    return priced.drop("venue").fillna(0, _measures(priced)).dropDuplicates(["symbol", "ts"])
+    return priced.drop("venue").fillna(0, _measures(priced))
+
+
+def valid_venue_bars(venue_minutes: DataFrame, venue: str = "perp") -> DataFrame:
+    """One copy of each of the :func:`priced_venue_rows`."""
+    return priced_venue_rows(venue_minutes, venue).dropDuplicates(["symbol", "ts"])
 
 
 def only_symbols(rows: DataFrame, symbols: Sequence[str] | None) -> DataFrame:

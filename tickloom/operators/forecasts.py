@@ -139,10 +139,14 @@ def with_base_time(forecasts: DataFrame) -> DataFrame:
 
 
 def match_actuals(
-    forecasts: DataFrame, bars: DataFrame, horizons: Sequence[int], tolerance_minutes: float | None = None
+    forecasts: DataFrame,
+    bars: DataFrame,
+    horizons: Sequence[int],
+    tolerance_minutes: float | None = None,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """Per forecast from :func:`with_base_time` and horizon, the nearest bar's close and the errors."""
-    probes = to_long(forecasts, ["symbol", "made_at", "last_price", "base_ts"], horizons, pred="pred_{}m")
+    probes = to_long(forecasts, ["symbol", "made_at", "last_price", "base_ts", *kept], horizons, pred="pred_{}m")
     due, closes = clock.plus_minutes("base_ts", F.col("horizon")), bars.select("symbol", "ts", "close")
     pred, actual = F.col("pred"), F.col("bar.close")
     return nearest_join(probes, due, closes, tolerance_minutes=tolerance_minutes, name="bar").select(

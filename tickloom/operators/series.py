@@ -47,6 +47,7 @@ class Series:
 
 BY_MINUTE = Series(("symbol",), ("ts",), "unix_seconds(ts) / 60")
 BY_BAR_NO = Series(("symbol",), ("bar_no",), "bar_no")
+_BAR = ["symbol", "ts"]
 
 
 def by_second(keys: Sequence[str], ts: str, *tie_breaks: str) -> Series:
@@ -127,6 +128,25 @@ def accumulate(rows: DataFrame, series: Series, /, **values: Running) -> DataFra
     return project(joined, *kept, **{name: sql(value.value, name, within) for name, value in values.items()})
 
 
+def resume(bars: DataFrame, values: Mapping[str, Running], known: DataFrame) -> DataFrame:
+    """Turn sums and averages over a stretch of minute bars without nulls into those over the whole history.
+
+    ``bars`` are materialized, with the ``values`` and ``seq`` accumulated from each symbol's first row. ``known`` has
+    the true values on that row, by ``symbol`` and ``ts``, unless the history starts there. What the stretch lacks on
+    that row fades by each value's ``memory``.
+    """
+    if lasting := [name for name, value in values.items() if value.memory is None]:
+        raise ValueError(f"{', '.join(lasting)} cannot be resumed from one row.")
+    firsts = bars.where(F.col("seq") == 0).join(known.select("symbol", "ts", F.struct(*values).alias("_known")), _BAR)
+    gaps = F.struct(*((F.col("_known")[name] - F.col(name)).alias(name) for name in values))
+    corrected = {
+        name: F.coalesce(F.col(name) + F.col("_gaps")[name] * F.pow(F.lit(value.memory), "seq"), name)
+        for name, value in values.items()
+    }
+    resumed = join_lookup(bars, firsts.select("symbol", gaps.alias("_gaps")), ["symbol"]).withColumns(corrected)
+    return resumed.to(bars.schema.toNullable())
+
+
 def number_rows(rows: DataFrame, series: Series = BY_MINUTE, seq: str = "seq", length: str | None = None) -> DataFrame:
     """Number each series' rows from 0 and optionally add the series' row count as ``length``."""
     return accumulate(rows, series, **{seq: position()}, **({length: series_length()} if length else {}))

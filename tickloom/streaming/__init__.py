@@ -1,6 +1,6 @@
 """Structured Streaming versions of the bar, indicator, zone and forecast jobs.
 
-A *view* keeps result tables up to date whatever the order of arrival. Its ``absorb`` method takes one
-micro-batch and recomputes only what that can have changed. It does so with the batch operators, so a
-large catch-up batch is as parallel as a batch job.
+Every row must count however late it comes, so no stream has a watermark. Totals over windows and sessions live in
+Spark's state store. Results that depend on the order of bars come from *views*, whose ``absorb`` method runs the batch
+operators over the stretch that a micro-batch can have changed, so a large catch-up is as parallel as a batch job.
 """

@@ -11,89 +11,74 @@ from pyspark.sql import functions as F
 from tickloom.functions import clock
 from tickloom.functions.signals import TradingPolicy
 from tickloom.operators import broker
-from tickloom.operators.cleaning import keep_latest
 from tickloom.operators.forecasts import match_actuals
 from tickloom.operators.frames import join_lookup
 from tickloom.runtime import materialize, run_all
 from tickloom.sources.tables import LOG_HORIZONS
-from tickloom.streaming.bars import CLOSE_VALUES
-from tickloom.streaming.tables import StreamTable, earliest_per_symbol, time_range, with_since
-
-_FORECAST_VALUES = "row_id bigint, base_ts timestamp, last_price double, " + ", ".join(
-    f"pred_{horizon}m double" for horizon in LOG_HORIZONS
-)
-_ACTUAL_VALUES = "horizon int, actual_ts timestamp, actual double"
-_ERROR_VALUES = "horizon int, abs_error double, direction_correct boolean"
+from tickloom.streaming.replay import Replay
+from tickloom.streaming.tables import Archive, ChangeLog, time_range
+
 _DUE_MINUTES = max(LOG_HORIZONS)
 
 
 class ActualsView:
-    """Outcomes and errors from the union of a forecast and a bar stream, told apart by ``is_bar``.
+    """Outcomes and errors of forecasts.
 
-    A forecast is scored again when it is rewritten, and when a bar arrives that may lie nearer to one
-    of its horizons than the bars known before.
+    A forecast is scored when it arrives, and again when a bar arrives that may lie nearer to one of its horizons than
+    the bars known before. Each write of a forecast is scored on its own, and that with the highest ``row_id`` counts.
     """
 
     def __init__(self, folder: str):
-        self.closes = StreamTable(f"{folder}/closes", "ts", CLOSE_VALUES)
-        self.forecasts = StreamTable(f"{folder}/forecasts", "made_at", _FORECAST_VALUES)
-        self.actuals = StreamTable(f"{folder}/actuals", "made_at", _ACTUAL_VALUES, other_keys=["horizon"])
-        self.errors = StreamTable(f"{folder}/errors", "made_at", _ERROR_VALUES, other_keys=["horizon"])
+        predictions = ", ".join(f"pred_{horizon}m double" for horizon in LOG_HORIZONS)
+        self.replay = Replay(folder, ["close"], _DUE_MINUTES + 1)
+        self.forecasts = Archive(
+            f"{folder}/forecasts", "base_ts", f"made_at timestamp, row_id bigint, last_price double, {predictions}"
+        )
+        self.actuals, self.errors = (
+            ChangeLog(f"{folder}/{name}", "made_at", f"horizon int, row_id bigint, {values}", ["horizon"], ["row_id"])
+            for name, values in (
+                ("actuals", "actual_ts timestamp, actual double"),
+                ("errors", "abs_error double, direction_correct boolean"),
+            )
+        )
+
+    def feed(self, forecast_log: DataFrame, closes: DataFrame) -> DataFrame:
+        """The stream to run, from those of logged forecasts and of valid deliveries of minute closes."""
+        made = forecast_log.withColumns({"ts": clock.parse_local("last_price_time"), "is_bar": F.lit(False)})
+        return self.replay.feed(made.unionByName(closes.withColumn("is_bar", F.lit(True)), allowMissingColumns=True))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The outcomes with their errors."""
-        return self.actuals.read(spark).join(self.errors.read(spark), self.errors.keys)
-
-    def _reopened(self, closes: DataFrame, batch: int) -> DataFrame:
-        """The stored forecasts that reach past the last bar before these arriving ones."""
-        starts = earliest_per_symbol(closes)
-        last_bars = self.closes.since(starts, batch, 1).where(F.col("ts") < F.col("since"))
-        last_settled = last_bars.select("symbol", F.col("ts").alias("settled_ts"))
-        starts = materialize(starts.join(last_settled, "symbol", "left"))
-        is_open = F.col("settled_ts").isNull() | (clock.plus_minutes("base_ts", _DUE_MINUTES) > F.col("settled_ts"))
-        # Unless a symbol gets its first bars, the files' statistics rule out all but the latest forecasts.
-        recent = None
-        if starts.where(F.col("settled_ts").isNull()).isEmpty():
-            recent = F.col("base_ts") > time_range(starts, "settled_ts")[0] - timedelta(minutes=max(LOG_HORIZONS))
-        found = materialize(with_since(self.forecasts.read(closes.sparkSession, batch, recent), starts).where(is_open))
-        return self.forecasts.alongside(found, batch).join(found, self.forecasts.keys, "left_semi")
-
-    def _prices_for(self, forecasts: DataFrame, closes: DataFrame, batch: int) -> DataFrame:
-        """The arriving closes, and the stored ones from just before each symbol's earliest forecast on."""
-        starts = earliest_per_symbol(forecasts.where(F.col("base_ts").isNotNull()), "base_ts")
-        stored = self.closes.since(starts, batch, 1).drop("since")
-        return materialize(keep_latest(closes.unionByName(stored), self.closes.keys, "row_id"))
+        due = self.actuals.read(spark).where(F.col("actual_ts").isNotNull())
+        return due.join(self.errors.read(spark), self.errors.keys).drop("row_id")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         """Score the forecasts that a micro-batch brings, makes due or changes."""
-        spark, key = rows.sparkSession, self.forecasts.keys
-        logged = rows.where(~F.col("is_bar")).withColumn("base_ts", clock.parse_local("last_price_time"))
-        made, closes = run_all(
-            spark,
-            lambda: self.forecasts.superseding(logged, batch),
-            lambda: self.closes.superseding(rows.where(F.col("is_bar")), batch),
+        spark, rows = rows.sparkSession, materialize(rows)
+        made = rows.where(~F.col("is_bar")).withColumnRenamed("ts", "base_ts")
+        closes, _ = run_all(
+            spark, lambda: self.replay.stretches(rows), lambda: self.forecasts.append(made.dropna(subset="base_ts"))
         )
-        affected, prices = made, closes
-        if batch > 0:
-            affected = materialize(made.unionByName(self._reopened(closes, batch).join(made, key, "left_anti")))
-            prices = self._prices_for(affected, closes, batch)
-        newest = prices.groupBy("symbol").agg(F.max("ts").alias("newest_ts"))
-        due = join_lookup(affected, newest, ["symbol"]).where(
-            F.col("newest_ts") >= clock.plus_minutes("base_ts", _DUE_MINUTES)
+        settled, due_at = F.col("settled_ts"), clock.plus_minutes("base_ts", _DUE_MINUTES)
+        last_settled = F.max(F.when(F.col("ts") < F.col("since"), F.col("ts")))
+        spans = materialize(closes.groupBy("symbol").agg(last_settled.alias("settled_ts"), F.max("ts").alias("newest_ts")))
+        # A symbol's first bars are the nearest to all of its forecasts, however old.
+        first = None
+        if spans.where(settled.isNull()).isEmpty() and not spans.isEmpty():
+            first = time_range(spans, settled)[0] - timedelta(minutes=_DUE_MINUTES)
+        due = materialize(
+            join_lookup(self.forecasts.read(spark, first), spans, ["symbol"], "inner")
+            .where((settled.isNull() | (due_at > settled)) & (due_at <= F.col("newest_ts")))
+            .dropDuplicates(["row_id"])
         )
-        scored = materialize(match_actuals(due, prices, LOG_HORIZONS))
 
-        def publish(table: StreamTable) -> None:
-            rewritten = table.alongside(made, batch).join(made, key, "left_semi") if batch > 0 else None
-            table.write(scored, batch, rewritten)
-
-        run_all(
-            spark,
-            lambda: self.forecasts.write(made, batch),
-            lambda: self.closes.write(closes, batch),
-            lambda: publish(self.actuals),
-            lambda: publish(self.errors),
+        # A write that is not due yet is logged without an outcome, which takes back that of an earlier write.
+        waiting = made.join(due, "row_id", "left_anti").select(
+            "symbol", "made_at", "row_id", F.explode(F.lit(list(LOG_HORIZONS))).alias("horizon")
         )
+        matched = match_actuals(due, closes, LOG_HORIZONS, kept=["row_id"])
+        scored = materialize(matched.unionByName(waiting, allowMissingColumns=True))
+        run_all(spark, lambda: self.actuals.append(scored, batch), lambda: self.errors.append(scored, batch))
 
 
 class OrderView:
@@ -105,15 +90,14 @@ class OrderView:
     def __init__(self, folder: str, trade_log: DataFrame, policy: TradingPolicy = TradingPolicy()):
         self.trade_log, self.policy = trade_log, policy
         bands = ", ".join(f"{name}_{h}m double" for name in ("pred", "q10", "q90", "confidence") for h in (15, 60))
-        self.forecasts = StreamTable(f"{folder}/forecasts", "made_at", f"row_id bigint, last_price double, {bands}")
-        self.polls = StreamTable(
+        self.forecasts = Archive(f"{folder}/forecasts", "made_at", f"row_id bigint, last_price double, {bands}")
+        self.polls = Archive(
             f"{folder}/polls",
             "taken_at",
             "snapshot_id bigint, account_id bigint, portfolio_value double, buying_power double, day_pnl double, "
             "live_price double, holding boolean",
-            other_keys=["snapshot_id"],
         )
-        self.results = StreamTable(
+        self.results = ChangeLog(
             f"{folder}/orders",
             "taken_at",
             "snapshot_id bigint, account_id bigint, forecast_row_id bigint, decision string, trade_type string, "
@@ -133,15 +117,14 @@ class OrderView:
         polled, made = run_all(
             spark,
             lambda: materialize(broker.quoted_symbols(snapshots, trades.dropDuplicates(["trade_id"]))),
-            lambda: self.forecasts.superseding(rows.where(F.col("confidence_60m").isNotNull()), batch),
+            lambda: materialize(rows.where(F.col("confidence_60m").isNotNull()).to(self.forecasts.schema)),
         )
-        reopened = self.polls.around(made.withColumnRenamed("made_at", "taken_at"), batch, age, reach=1)
-        affected = materialize(polled.unionByName(reopened).dropDuplicates(self.polls.keys))
-        stored = self.forecasts.around(affected.withColumnRenamed("taken_at", "made_at"), batch, age, reach=1)
-        orders = broker.brackets(broker.decide(affected, made.unionByName(stored), self.policy))
+        reopened = self.polls.near(made, "made_at", age)
+        affected = materialize(polled.unionByName(reopened).dropDuplicates(self.results.keys))
+        known = made.unionByName(self.forecasts.near(affected, "taken_at", age))
         run_all(
             spark,
-            lambda: self.forecasts.write(made, batch),
-            lambda: self.polls.write(polled, batch),
-            lambda: self.results.write(orders, batch),
+            lambda: self.forecasts.append(made),
+            lambda: self.polls.append(polled),
+            lambda: self.results.append(broker.brackets(broker.decide(affected, known, self.policy)), batch),
         )

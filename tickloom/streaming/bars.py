@@ -1,76 +1,51 @@
-"""Views over fixed windows of time. A late row rebuilds just the windows that it falls into."""
+"""Aggregates over fixed windows of time, for update mode. A late row changes just the windows that it falls into."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock, indicators
 from tickloom.operators.cleaning import valid_venue_bars
+from tickloom.operators.frames import derive_once
 from tickloom.operators.resampling import candle
-from tickloom.runtime import materialize, run_all
-from tickloom.streaming.tables import StreamTable
 
-_BAR_VALUES = "open double, high double, low double, close double, volume double, delta double"
 
-CLOSE_VALUES = "close double, row_id bigint"
-
-
-class BarView:
-    """Longer bars from rows of ``venue_minutes``."""
-
-    def __init__(self, folder: str, minutes: int = 5):
-        self.minutes = minutes
-        self.history = StreamTable(f"{folder}/minutes", "ts", _BAR_VALUES)
-        self.results = StreamTable(f"{folder}/bars", "bucket_start", f"{_BAR_VALUES}, minutes int")
-
-    def absorb(self, rows: DataFrame, batch: int) -> None:
-        """Rebuild the bars that a micro-batch touches."""
-        arrivals = materialize(valid_venue_bars(rows).select(*self.history.columns))
-        minutes = arrivals.unionByName(self.history.around(arrivals, batch, self.minutes))
-        bars = (
-            minutes.dropDuplicates(self.history.keys)
-            .groupBy("symbol", clock.floor_time("ts", self.minutes).alias("bucket_start"))
-            .agg(*candle(), F.sum("delta").alias("delta"), F.count("*").cast("int").alias("minutes"))
-        )
-        run_all(rows.sparkSession, lambda: self.history.write(arrivals, batch), lambda: self.results.write(bars, batch))
-
-
-class VolatilityView:
-    """Realised volatility in sliding windows, from valid deliveries of minute closes."""
-
-    def __init__(self, folder: str, window_minutes: int = 60, slide_minutes: int = 15):
-        self.window_minutes, self.slide_minutes = window_minutes, slide_minutes
-        self.history = StreamTable(f"{folder}/closes", "ts", CLOSE_VALUES)
-        self.results = StreamTable(f"{folder}/windows", "window_start", "n int, realized_vol double, vol_regime string")
-
-    @staticmethod
-    def _by_return(closes: DataFrame) -> DataFrame:
-        """Each close under the ``ts`` of both returns that it is part of."""
-        roles = F.create_map(F.lit(True), "ts", F.lit(False), clock.plus_minutes("ts", 1))
-        return closes.select("symbol", "close", "row_id", F.explode(roles).alias("is_end", "ts"))
-
-    def _by_window(self, returns: DataFrame) -> DataFrame:
-        window = F.window("ts", f"{self.window_minutes} minutes", f"{self.slide_minutes} minutes")
-        return returns.withColumn("window_start", window.start)
-
-    def _windows(self, closes: DataFrame) -> DataFrame:
-        end, start = (F.max_by("close", F.when(F.col("is_end") == role, F.col("row_id"))) for role in (True, False))
-        returns = self._by_return(closes).groupBy(*self.history.keys).agg((end / start - 1).alias("change")).dropna()
-        realized = F.stddev_pop("change") * indicators.BARS_PER_DAY**0.5
-        return (
-            self._by_window(returns)
-            .groupBy(*self.results.keys)
-            .agg(F.count("*").cast("int").alias("n"), realized.alias("realized_vol"))
-            .where(F.col("n") >= 2)
-            .withColumn("vol_regime", F.expr(indicators.volatility_regime("realized_vol")))
-        )
-
-    def absorb(self, rows: DataFrame, batch: int) -> None:
-        """Rebuild the windows whose returns a micro-batch adds to or corrects."""
-        spark = rows.sparkSession
-        arrivals = self.history.superseding(rows, batch)
-        windows = self._windows(arrivals.unionByName(self.history.around(arrivals, batch, self.window_minutes, 1)))
-        if batch > 0:
-            windows = windows.join(self._by_window(self._by_return(arrivals)), self.results.keys, "left_semi")
-        run_all(spark, lambda: self.history.write(arrivals, batch), lambda: self.results.write(windows, batch))
+def longer_bars(venue_minutes: DataFrame, minutes: int = 5) -> DataFrame:
+    """Bars of so many minutes from rows of ``venue_minutes``, whose copies count once however far apart they come."""
+    return (
+        valid_venue_bars(venue_minutes)
+        .groupBy("symbol", clock.floor_time("ts", minutes).alias("bucket_start"))
+        .agg(*candle(), F.sum("delta").alias("delta"), F.count("*").cast("int").alias("minutes"))
+    )
+
+
+def sliding_volatility(deliveries: DataFrame, window_minutes: int = 60, slide_minutes: int = 15) -> DataFrame:
+    """Realised volatility in sliding windows, from valid deliveries of minute closes.
+
+    A correction takes back two returns, which no sum can do. So the state of a window is the latest close of each of
+    its minutes, and of the minute before it.
+    """
+    window = F.window("ts", f"{window_minutes + 1} minutes", f"{slide_minutes} minutes", f"{slide_minutes - 1} minutes")
+    minute = (F.unix_seconds("ts") - F.unix_seconds("window.start")) / 60
+    latest = (F.max_by("close", F.when(F.col("minute") == n, F.col("row_id"))) for n in range(window_minutes + 1))
+    windows = (
+        deliveries.withColumn("window", window)
+        .withColumn("minute", minute)
+        .groupBy("symbol", clock.plus_minutes("window.start", 1).alias("window_start"))
+        .agg(F.array(*latest).alias("closes"))
+    )
+
+    def mean(values: Column) -> Column:
+        return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size("returns"))
+
+    before, after = (F.slice("closes", first, window_minutes) for first in (1, 2))
+    variance = mean(F.transform("returns", lambda value: (value - F.col("mean")) ** 2))
+    measured = derive_once(
+        windows,
+        {"returns": F.array_compact(F.zip_with(before, after, lambda start, end: end / start - 1))},
+        {"n": F.size("returns"), "mean": mean(F.col("returns"))},
+        {"realized_vol": F.sqrt(variance * indicators.BARS_PER_DAY)},
+    )
+    regime = F.expr(indicators.volatility_regime("realized_vol")).alias("vol_regime")
+    return measured.where(F.col("n") >= 2).select("symbol", "window_start", "n", "realized_vol", regime)

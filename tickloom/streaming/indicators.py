@@ -3,62 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.functions import indicators
-from tickloom.functions.running import running_step_sum, running_sum, smoothed, span_alpha
-from tickloom.functions.windows import Formulas
-from tickloom.operators.cleaning import valid_venue_bars
-from tickloom.operators.frames import join_lookup
-from tickloom.operators.series import with_formulas
-from tickloom.runtime import materialize
-from tickloom.streaming.tables import StreamTable, earliest_per_symbol, with_since
+from tickloom.streaming.replay import Replay
+from tickloom.streaming.tables import ChangeLog
 
-_MACD_SPANS = (12, 26, 9)
-_WINDOW_BARS = 14
-
-_BAR = ("symbol", "ts", "high", "low", "close", "volume")
-_STATE = ("obv", *(f"ema_{span}" for span in _MACD_SPANS))
-
-# A row with ``start_<state>`` values takes them in place of its own, as if all history lay before it.
-_CONTINUED = {
-    **{f"ema_{n}": smoothed(f"coalesce(start_ema_{n}, close)", span_alpha(n)) for n in _MACD_SPANS},
-    "_obv_before": running_sum("start_obv"),
-    "_obv_since": running_step_sum(indicators.SIGNED_VOLUME, "close", "volume"),
-}
-_FORMULAS = (
-    Formulas([indicators.macd_lines(*_MACD_SPANS) | {"obv": "_obv_before + _obv_since"}], carried=[_CONTINUED])
-    + indicators.rsi([_WINDOW_BARS])
-    + indicators.atr([_WINDOW_BARS])
-)
+_FORMULAS = indicators.macd() + indicators.rsi([14]) + indicators.atr([14]) + indicators.obv()
 
 
 class IndicatorView:
-    """The indicators of every bar from rows of ``venue_minutes``.
-
-    Each stored row keeps its averages and running volume. A batch resumes from the row one window
-    before its earliest bar, so bars in order cost nothing more, and a late one redoes what follows it.
-    """
+    """The indicators of every arriving bar. Bars in order cost only their own windows; a late one redoes what follows."""
 
     def __init__(self, folder: str):
-        values = ("macd", "macd_signal", "rsi_14", "atr_14", *_STATE, *_BAR[2:])
-        self.results = StreamTable(f"{folder}/indicators", "ts", ", ".join(f"{name} double" for name in values))
-
-    def _stored_bars(self, starts: DataFrame, batch: int) -> DataFrame:
-        """The stored bars from one window before each symbol's ``since``; the first carries its state."""
-        stored = materialize(self.results.since(starts, batch, _WINDOW_BARS + 1))
-        first = stored.where(F.col("ts") < F.col("since")).groupBy("symbol").agg(F.min("ts").alias("first_ts"))
-        state = (F.when(F.col("ts") == F.col("first_ts"), F.col(name)).alias(f"start_{name}") for name in _STATE)
-        return join_lookup(stored, first, ["symbol"]).select(*_BAR, *state)
+        self.replay = Replay(folder, ["high", "low", "close", "volume"], _FORMULAS.lookback, _FORMULAS)
+        values = "macd double, macd_signal double, rsi_14 double, atr_14 double, obv double"
+        self.results = ChangeLog(f"{folder}/indicators", "ts", values)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        """Compute a micro-batch's new bars, and again the stored ones that come after them."""
-        arrivals = self.results.unseen(valid_venue_bars(rows).select(*_BAR), batch)
-        bars = arrivals.withColumns({f"start_{name}": F.lit(None).cast("double") for name in _STATE})
-        if batch == 0:
-            updated = with_formulas(bars, _FORMULAS)
-        else:
-            starts = earliest_per_symbol(arrivals)
-            continued = with_formulas(bars.unionByName(self._stored_bars(starts, batch)), _FORMULAS)
-            updated = with_since(continued, starts).where(F.col("ts") >= F.col("since"))
-        self.results.write(updated, batch)
+        """Compute a micro-batch's bars, and again the known ones that come after them."""
+        self.results.append(self.replay.featured(rows, batch).where("ts >= since"), batch)

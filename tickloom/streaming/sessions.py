@@ -2,65 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tickloom.functions import clock
 from tickloom.operators.cleaning import valid_range_bars
-from tickloom.runtime import run_all
-from tickloom.streaming.tables import StreamTable, earliest_per_symbol
-
-_SESSION_VALUES = (
-    "session_end timestamp, bars bigint, high double, low double, volume double, delta double, turnover double"
-)
+from tickloom.runtime import block_slots
 
+_TOTALS = {
+    "session_start": np.minimum,
+    "session_end": np.maximum,
+    "bars": np.add,
+    "high": np.maximum,
+    "low": np.minimum,
+    "volume": np.add,
+    "delta": np.add,
+    "turnover": np.add,
+}
 
-def _totals() -> list[Column]:
-    return [
-        *(F.min(name).alias(name) for name in ("session_start", "low")),
-        *(F.max(name).alias(name) for name in ("session_end", "high")),
-        *(F.sum(name).alias(name) for name in ("bars", "volume", "delta", "turnover")),
-    ]
 
+def session_totals(range_bars: DataFrame, gap_minutes: int = 45) -> DataFrame:
+    """In update mode, each session that a micro-batch starts or changes. One that got an earlier start has 0 ``bars``.
 
-class SessionView:
-    """Totals per session. They are additive, so only the keys of past bars are kept, to spot copies."""
+    Spark's session windows need a watermark, which would drop late bars, so each symbol keeps its sessions' totals in
+    keyed state. Blocks of bars are first merged into pieces of sessions, which leaves a dominant symbol few rows.
+    """
 
-    def __init__(self, folder: str, gap_minutes: int = 45):
-        self.gap_minutes = gap_minutes
-        self.seen = StreamTable(f"{folder}/seen_bars", "ts", "bar_no bigint", other_keys=["bar_no"])
-        self.results = StreamTable(f"{folder}/sessions", "session_start", _SESSION_VALUES)
+    def merged(pieces: pd.DataFrame) -> pd.DataFrame:
+        pieces = pieces.sort_values("session_start")
+        pauses = pieces["session_start"].to_numpy()[1:] - pieces["session_end"].cummax().to_numpy()[:-1]
+        firsts = np.flatnonzero(np.append(True, pauses > gap_minutes * 60_000_000))
+        totals = {name: combine.reduceat(pieces[name].to_numpy(), firsts) for name, combine in _TOTALS.items()}
+        return pd.DataFrame({"symbol": pieces["symbol"].iloc[0]} | totals)
 
-    def _pieces(self, bars: DataFrame) -> DataFrame:
-        """Totals per slot as long as the gap. No pause fits inside one, and a day has only a few."""
-        turnover = (F.col("high") + F.col("low") + F.col("close")) / 3 * F.col("volume")
-        one_bar = {"session_start": F.col("ts"), "session_end": F.col("ts"), "bars": F.lit(1), "turnover": turnover}
-        slot = clock.floor_time("ts", self.gap_minutes)
-        return bars.withColumns(one_bar).groupBy("symbol", slot.alias("slot")).agg(*_totals()).drop("slot")
+    def update(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = pd.DataFrame({"symbol": key[0]} | dict(zip(_TOTALS, state.get))) if state.exists else None
+        after = before
+        for pieces in batches:
+            after = merged(pd.concat([after, pieces]))
+        state.update(tuple(after[name].tolist() for name in _TOTALS))
+        yield pd.concat([after, before, before]).drop_duplicates(["session_start", "bars"], keep=False)
+        if before is not None:
+            yield before[~before["session_start"].isin(after["session_start"])].assign(bars=0)
 
-    def _merged(self, pieces: DataFrame) -> DataFrame:
-        """Sessions from pieces of them, which may overlap in time."""
-        in_time = Window.partitionBy("symbol").orderBy("session_start")
-        end_so_far = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.unix_micros("session_start") - F.unix_micros(end_so_far) <= self.gap_minutes * 60_000_000
-        return (
-            pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
-            .withColumn("session", F.sum("opens").over(in_time))
-            .groupBy("symbol", "session")
-            .agg(*_totals())
-            .drop("session")
+    times = ("session_start", "session_end")
+    bars = valid_range_bars(range_bars).select(
+        "symbol", "bar_no",
+        *(F.unix_micros("ts").alias(name) for name in times),
+        F.lit(1).cast("long").alias("bars"),
+        "high", "low", "volume", "delta",
+        ((F.col("high") + F.col("low") + F.col("close")) / 3 * F.col("volume")).alias("turnover"),
+    )
+    schema = bars.drop("bar_no").schema
+    return (
+        bars.groupBy("symbol", F.floor(F.col("bar_no") / block_slots(range_bars.sparkSession)))
+        .applyInPandas(merged, schema)
+        .groupBy("symbol")
+        .applyInPandasWithState(
+            update,
+            outputStructType=schema,
+            stateStructType=StructType([StructField(name, ArrayType(schema[name].dataType)) for name in _TOTALS]),
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
-
-    def absorb(self, rows: DataFrame, batch: int) -> None:
-        """Add a micro-batch's new bars to the sessions that they start, extend or join."""
-        spark = rows.sparkSession
-        bars = valid_range_bars(rows).select(*self.seen.keys, "high", "low", "close", "volume", "delta")
-        arrivals = self.seen.unseen(bars, batch)
-        pieces, reachable = self._pieces(arrivals), None
-        if batch > 0:
-            stored = self.results.since(earliest_per_symbol(arrivals), batch, earlier_rows=1)
-            reachable = stored.where(clock.plus_minutes("session_end", self.gap_minutes) >= F.col("since"))
-            reachable = reachable.drop("since")
-            pieces = pieces.unionByName(reachable)
-        sessions = self._merged(pieces)
-        run_all(spark, lambda: self.seen.write(arrivals, batch), lambda: self.results.write(sessions, batch, reachable))
+        .withColumns({name: F.timestamp_micros(name) for name in times} | {"vwap": F.try_divide("turnover", "volume")})
+        .drop("turnover")
+    )

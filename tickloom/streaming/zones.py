@@ -2,46 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.flow import delta_bubble, heavy_volume
 from tickloom.operators import reversals
-from tickloom.operators.cleaning import valid_venue_bars
 from tickloom.operators.frames import join_lookup
-from tickloom.operators.series import with_formulas, with_paths
+from tickloom.operators.series import with_paths
 from tickloom.operators.zones import ZoneRules, follow_zones
-from tickloom.runtime import materialize, run_all
-from tickloom.streaming.tables import StreamTable, earliest_per_symbol, time_range, with_since
+from tickloom.runtime import materialize
+from tickloom.sources.logs import months_of
+from tickloom.streaming.replay import Replay
+from tickloom.streaming.tables import ChangeLog
 
 _TRIGGER = heavy_volume()
-_EVENT_VALUES = "event string, event_ts timestamp, zone_low double, zone_high double, direction int"
-
 _RECLAIM_BARS, _TRAP_BARS = 8, 240
-_AVERAGES = ["bubble_spike_average", "whale_bubble_spike_average"]
-_MINUTE = ["symbol", "ts", "open", "high", "low", "close", "volume", "delta", "whale_delta"]
-_ORIGINS = (
-    delta_bubble("bubble", "delta", 4, resumed_from=f"start_{_AVERAGES[0]}")
-    + delta_bubble("whale_bubble", "whale_delta", 8, resumed_from=f"start_{_AVERAGES[1]}")
-    + reversals.NEXT_BAR
-    + _TRIGGER
-)
+_BUBBLES = delta_bubble("bubble", "delta", 4) + delta_bubble("whale_bubble", "vd_b10 + vd_b11", 8)
+_ORIGINS = _BUBBLES + reversals.NEXT_BAR + _TRIGGER
 
 
-class ZoneView:
-    """Zone events from rows of ``venue_minutes``.
+class EventLog:
+    """Events, logged as one list per bar, so that a late bar takes an event back just by changing a list."""
+
+    def __init__(self, path: str, fields: str):
+        self.log = ChangeLog(path, "event_ts", f"events array<struct<{fields}>>")
 
-    A batch replays from its earliest bar, starting with the zone that was alive then, and withdraws
-    the events that no longer happen.
-    """
+    def append(self, events: DataFrame, bars: DataFrame, batch: int) -> None:
+        """Log the events on the replayed ``bars``. A bar that may have had some before gets a list in any case."""
+        fields = self.log.schema["events"].dataType.elementType.names
+        lists = events.groupBy(*self.log.keys).agg(F.collect_list(F.struct(*fields)).alias("events"))
+        replayed = bars.where(F.col("ts") >= F.col("since")).select("symbol", F.col("ts").alias("event_ts"), "known_until")
+        may_differ = F.col("events").isNotNull() | (F.col("event_ts") <= F.col("known_until"))
+        self.log.append(replayed.join(lists, self.log.keys, "left").where(may_differ), batch)
+
+    def read(self, spark: SparkSession, months: set[date] | None = None) -> DataFrame:
+        """The current events, of some months or of all."""
+        return self.log.read(spark, months).select(*self.log.keys, F.inline("events"))
+
+
+class ZoneView:
+    """Zone events of arriving bars. A batch replays from its earliest bar, with the zone that was alive then."""
 
     def __init__(self, folder: str, rules: ZoneRules = ZoneRules()):
-        self.rules = rules
-        self.history = StreamTable(f"{folder}/minutes", "ts", "high double, low double, close double, volume double")
-        self.results = StreamTable(f"{folder}/events", "zone_ts", _EVENT_VALUES, other_keys=["event"])
+        self.rules, context = rules, max(rules.lifetime_bars + 1, _TRIGGER.lookback)
+        self.replay = Replay(folder, ["high", "low", "close", "volume"], context, _TRIGGER)
+        self.results = EventLog(
+            f"{folder}/events", "zone_ts timestamp, event string, zone_low double, zone_high double, direction int"
+        )
 
     def _events(self, bars: DataFrame) -> DataFrame:
-        zones = follow_zones(materialize(bars), F.col("heavy"), rules=self.rules)
+        zones = follow_zones(bars, F.col("heavy"), rules=self.rules)
         ending = F.when(F.col("status") == "missed", "expired").otherwise(F.col("status"))
         no_direction = F.lit(None).cast("int").alias("direction")
         events = F.array(
@@ -51,58 +63,31 @@ class ZoneView:
         )
         return zones.select("symbol", "zone_ts", "zone_low", "zone_high", F.inline(events)).dropna(subset=["event_ts"])
 
-    def _replay(self, arrivals: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """Each symbol's events from its earliest arrival on: as they are now, and as they were stored."""
-        starts = earliest_per_symbol(arrivals)
-        context = self.history.since(starts, batch, max(self.rules.lifetime_bars + 1, _TRIGGER.lookback))
-        bars = materialize(arrivals.unionByName(context.drop("since")))
-        # A zone that formed before these bars has ended by now.
-        young = self.results.from_time(time_range(bars, "ts")[0])
-        stored = materialize(with_since(self.results.read(arrivals.sparkSession, batch, young), starts))
-        is_replayed = F.col("event_ts") >= F.col("since")
-        alive = (
-            stored.where(~is_replayed)
-            .groupBy("symbol", "zone_ts")
-            .agg(F.every(F.col("event").isin("formed", "proven")).alias("is_alive"))
-            .where(F.col("is_alive"))
-        )
-        starts_with_zone = starts.join(alive.drop("is_alive"), "symbol", "left")
-
-        bars = with_since(with_formulas(bars, _TRIGGER), starts_with_zone)
-        was_alive = F.col("ts").eqNullSafe(F.col("zone_ts"))
-        bars = bars.withColumn("heavy", F.when(F.col("ts") < F.col("since"), was_alive).otherwise(F.col("heavy")))
-        replayed = with_since(self._events(bars), starts)
-        return replayed.where(is_replayed), stored.where(is_replayed)
-
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        """Bring the events up to date with a micro-batch's new bars."""
-        arrivals = self.history.unseen(valid_venue_bars(rows).select(*self.history.columns), batch)
-        if batch == 0:
-            events, outdated = self._events(with_formulas(arrivals, _TRIGGER)), None
-        else:
-            events, outdated = self._replay(arrivals, batch)
-        run_all(
-            rows.sparkSession,
-            lambda: self.history.write(arrivals, batch),
-            lambda: self.results.write(events, batch, outdated),
-        )
+        """Bring the events up to date with a micro-batch's bars."""
+        bars, is_context = materialize(self.replay.featured(rows, batch)), F.col("ts") < F.col("since")
+        if months := months_of(bars.where(is_context), "ts"):
+            starts = bars.select("symbol", "since").distinct()
+            earlier_zones = (
+                join_lookup(self.results.read(rows.sparkSession, months), starts, ["symbol"], "inner")
+                .where(F.col("event_ts") < F.col("since"))
+                .groupBy("symbol", F.col("zone_ts").alias("ts"))
+                .agg(F.every(F.col("event").isin("formed", "proven")).alias("is_alive"))
+            )
+            starts_zone = F.when(is_context, F.coalesce("is_alive", F.lit(False))).otherwise(F.col("heavy"))
+            bars = materialize(bars.join(earlier_zones, ["symbol", "ts"], "left").withColumn("heavy", starts_zone))
+        self.results.append(self._events(bars), bars, batch)
 
 
 class ReversalView:
-    """The events of bubbles and traps from rows of ``venue_minutes``.
-
-    Each stored minute keeps the averages that bubbles are measured against. A batch resumes them far enough
-    before its earliest bar to find every origin that is still watched, and withdraws the events that no longer happen.
-    """
+    """The events of bubbles and traps. A batch replays from far enough back to find every origin still watched."""
 
     def __init__(self, folder: str):
-        values = ", ".join(f"{name} double" for name in (*_MINUTE[2:], *_AVERAGES))
-        self.history = StreamTable(f"{folder}/minutes", "ts", values)
-        self.results = StreamTable(
+        values = ["open", "high", "low", "close", "volume", "delta", "vd_b10", "vd_b11"]
+        self.replay = Replay(folder, values, _TRAP_BARS + 1 + _ORIGINS.lookback, _ORIGINS)
+        self.results = EventLog(
             f"{folder}/events",
-            "origin_ts",
-            "setup string, event string, event_ts timestamp, direction int, entry_price double, stop_ref double",
-            other_keys=["setup", "event"],
+            "setup string, origin_ts timestamp, event string, direction int, entry_price double, stop_ref double",
         )
 
     @staticmethod
@@ -141,23 +126,6 @@ class ReversalView:
         return origins.select(*kept, "setup", F.inline(events)).where(F.col("event_ts").isNotNull()).withColumns(prices)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        """Bring the events up to date with a micro-batch's new bars."""
-        spark = rows.sparkSession
-        minutes = valid_venue_bars(rows).withColumn("whale_delta", F.col("vd_b10") + F.col("vd_b11"))
-        arrivals = self.history.unseen(minutes.select(*_MINUTE), batch)
-        starts = earliest_per_symbol(arrivals)
-        stored = materialize(self.history.since(starts, batch, _TRAP_BARS + 1 + _ORIGINS.lookback))
-        firsts = stored.where(F.col("ts") < F.col("since")).groupBy("symbol").agg(F.min("ts").alias("first_ts"))
-        states = (F.when(F.col("ts") == F.col("first_ts"), F.col(name)).alias(f"start_{name}") for name in _AVERAGES)
-        resumed = join_lookup(stored, firsts, ["symbol"]).select(*_MINUTE, *states)
-        bars = materialize(with_formulas(resumed.unionByName(arrivals, allowMissingColumns=True), _ORIGINS))
-
-        young = self.results.read(spark, batch, self.results.from_time(time_range(bars, "ts")[0]))
-        events, outdated = (
-            with_since(side, starts).where(F.col("event_ts") >= F.col("since")) for side in (self._events(bars), young)
-        )
-        run_all(
-            spark,
-            lambda: self.history.write(with_since(bars, starts).where(F.col("ts") >= F.col("since")), batch),
-            lambda: self.results.write(events, batch, outdated),
-        )
+        """Bring the events up to date with a micro-batch's bars."""
+        bars = materialize(self.replay.featured(rows, batch))
+        self.results.append(self._events(bars), bars, batch)
