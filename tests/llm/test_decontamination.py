@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -16,14 +17,15 @@ def brute_force(documents: dict[int, list[str]], items: dict[int, list[str]]) ->
     found = []
     for doc_id, words in documents.items():
         for item_id, item in items.items():
+            window = min(len(item), 13)
             for shift in range(-len(item), len(words)):
                 span = range(max(0, -shift), min(len(item), len(words) - shift))
                 differs = [item[at] != words[at + shift] for at in span]
                 stretches = [
                     (start - end, span[start])
                     for start in range(len(span))
-                    for end in range(start + 13, len(span) + 1)
-                    if sum(differs[start:end]) <= 2
+                    for end in range(start + window, len(span) + 1)
+                    if sum(differs[start:end]) <= 2 * window // 13
                 ]
                 if stretches:
                     minus_length, start = min(stretches)
@@ -31,14 +33,15 @@ def brute_force(documents: dict[int, list[str]], items: dict[int, list[str]]) ->
     return sorted(found)
 
 
-@pytest.mark.parametrize("max_broadcast_seeds", [0, 10_000])
+@pytest.mark.parametrize("max_broadcast_seeds", [120, 10_000])
 def test_matches_comparison_of_every_alignment(spark, max_broadcast_seeds):
     # Made-up texts: pieces of items with up to a third of their words replaced, between random words.
     rng = random.Random(3)
     vocabulary = [f"w{number}" for number in range(9)]
     items = {item_id: rng.choices(vocabulary, k=rng.randint(13, 34)) for item_id in range(5)}
+    items |= {length: rng.choices(vocabulary, k=length) for length in range(5, 13)} | {20: items[0]}
     documents = {}
-    for doc_id in range(150):
+    for doc_id in range(400):
         piece, rate = rng.choice(list(items.values()))[rng.randint(0, 6) : rng.randint(14, 40)], rng.random() / 3
         piece = [rng.choice(vocabulary) if rng.random() < rate else word for word in piece]
         before, after = (rng.choices(vocabulary, k=rng.randint(0, 9)) for _ in range(2))
@@ -48,7 +51,7 @@ def test_matches_comparison_of_every_alignment(spark, max_broadcast_seeds):
         for texts, schema in ((documents, DOCUMENTS), (items, BENCHMARK))
     )
     expected = brute_force(documents, items)
-    assert 50 < len(expected) < 140
+    assert len(expected) > 100 and len({row[1] for row in expected}) > 11
     found = benchmark_overlaps(*frames, max_broadcast_seeds=max_broadcast_seeds)
     assert sorted(map(tuple, found.collect())) == expected
 
@@ -75,25 +78,44 @@ def test_odd_rows(spark):
     items += [(None, "o p q r s t u v w x")]
     texts = [(1, item.replace(" ", ",\n")), (1, item.replace(" ", ",\n")), (2, None), (3, ""), (4, "too short")]
     texts += [(5, f"{'filler ' * 100_000}{short}!"), (6, short.replace("three", "3"))]
-    texts += [(None, item), (7, "o p q r s t u v w x")]
+    texts += [(None, item), (7, "o p q r s t u v w x"), (8, "life is too short")]
     documents = spark.createDataFrame([(*row, 0, 0) for row in texts], f"{DOCUMENTS}, words int, item_id int")
     benchmark = spark.createDataFrame([(*row, 0, 0) for row in items], f"{BENCHMARK}, words int, doc_id int")
     clean = (False, [], 0)
     assert [tuple(row) for row in flag_contamination(documents, benchmark).sort("doc_id").collect()] == [
         (None, *clean),
-        (1, True, [1], 14),
-        (1, True, [1], 14),
+        (1, True, [1, 2], 14),
+        (1, True, [1, 2], 14),
         (2, *clean),
         (3, *clean),
-        (4, *clean),
+        (4, True, [4], 2),
         (5, True, [3], 8),
-        (6, *clean),
+        (6, True, [3], 8),
         (7, True, [], 10),
+        (8, *clean),
     ]
     assert benchmark_overlaps(documents, benchmark.limit(0)).collect() == []
     assert flag_contamination(documents.limit(0), benchmark).collect() == []
 
 
+def test_short_items_allow_their_share_of_substitutions(spark):
+    items = {length: [f"w{length}x{n}" for n in range(length)] for length in range(4, 14)}
+    texts, expected = [], set()
+    for length, item in items.items():
+        for replaced in (*combinations(range(length), 2), *combinations(range(length), 1), ()):
+            quoted = ["other" if at in replaced else word for at, word in enumerate(item)]
+            expected |= {(len(texts), length)} if len(replaced) <= (length >= 7) + (length >= 13) else set()
+            texts.append((len(texts), " ".join(["before", *quoted, "after"])))
+    benchmark = spark.createDataFrame([(length, " ".join(item)) for length, item in items.items()], BENCHMARK)
+    assert {row[:2] for row in benchmark_overlaps(spark.createDataFrame(texts, DOCUMENTS), benchmark).collect()} == expected
+
+
+def test_repetitive_text_gives_each_alignment_once(spark):
+    documents = spark.createDataFrame([(1, "la " * 20_000)], DOCUMENTS)
+    overlaps = benchmark_overlaps(documents, spark.createDataFrame([(1, "la " * 60)], BENCHMARK))
+    assert tuple(overlaps.selectExpr("count(*)", "max(overlap_words)").first()) == (20_000 + 60 - 2 * 13 + 1, 60)
+
+
 def test_rejects_masks_that_can_miss_an_overlap(spark):
     with pytest.raises(ValueError, match="miss some windows"):
         benchmark_overlaps(spark.range(0), spark.range(0), masks=["111111"])

@@ -7,8 +7,10 @@ Everything runs as built-in Spark expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from tickloom.runtime import shared_folder
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # Wherever two of 13 words are replaced, one of these masks fits over six untouched ones.
 SEED_MASKS = ("1101111", "110010111")
+# Wherever one of seven words is replaced, this mask fits over four untouched ones.
+SHORT_ITEM_MASK = "11011"
+WHOLE_TEXT = ""
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,74 +60,72 @@ def benchmark_overlaps(
     window: int = 13,
     max_substitutions: int = 2,
     masks: Sequence[str] = SEED_MASKS,
+    min_quoted_words: int = 4,
     max_broadcast_seeds: int = 2_000_000,
 ) -> DataFrame:
     """Each alignment of a document and an item at which ``window`` words agree but for ``max_substitutions``.
 
     Returns ``doc_id``, ``item_id``, and the longest such stretch: its first word in both texts (``doc_word`` and
     ``item_word``, from 0; the earliest on a tie) and ``overlap_words``. Words are runs of letters and digits in lower
-    case, so layout and punctuation do not matter. An item shorter than the window must occur whole and unchanged; one
-    shorter than every mask cannot be told from ordinary text and matches nothing, like null and empty texts. Items
-    with the same words count under the smallest ``item_id``. Other columns are ignored; texts may have any length.
+    case, so layout and punctuation do not matter.
 
-    The masks are checked to find every such overlap. The benchmark's seeds are broadcast if there are at most
-    ``max_broadcast_seeds`` of them, and joined by a shuffle otherwise.
+    A shorter item is its own window, with the same share of substitutions, rounded down. One of fewer than
+    ``min_quoted_words`` occurs in all sorts of text, so it matches only documents with no other words. Items with the
+    same words are each reported. Null and empty texts and rows without a ``doc_id`` match nothing, repeated rows count
+    once, other columns are ignored, texts may have any length, and an empty table gives no rows.
+
+    The masks are checked to find every such overlap. Documents are never shuffled: they are read once for each part of
+    the benchmark, whose seeds, about ``max_broadcast_seeds`` at most, are broadcast.
     """
     if not masks_are_lossless(masks, window, max_substitutions):
         raise ValueError(f"the masks miss some windows of {window} words with {max_substitutions} substitutions")
     shared_folder(documents.sparkSession)
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")
-    texts = documents.select("doc_id", "text")
-
-    items = benchmark.groupBy(words).agg(F.min("item_id").alias("item_id"))
-    items = items.withColumn("item_key", F.xxhash64("words")).checkpoint()
-    item_seeds = _seeds(items, "item_key", masks).withColumnRenamed("position", "item_position").checkpoint()
-    if item_seeds.count() <= max_broadcast_seeds:
-        item_seeds, items = F.broadcast(item_seeds), F.broadcast(items.where(F.size("words") >= min(map(len, masks))))
+    texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", words)
+    items = (
+        benchmark.select("item_id", words)
+        .where(F.size("words") > 0)
+        .distinct()
+        .withColumns({"item_key": F.xxhash64("words"), "window": F.least(F.size("words"), F.lit(window))})
+        .checkpoint()
+    )
 
-    # Any window that qualifies holds a hit, so only the words within one window of the hits are compared.
+    def masks_for(length: int) -> Sequence[str]:
+        substitutions = length * max_substitutions // window
+        choices = masks, [SHORT_ITEM_MASK], ["1" * (length // (substitutions + 1))]
+        lossless = next(choice for choice in choices if masks_are_lossless(choice, length, substitutions))
+        return lossless if length >= min(min_quoted_words, window) else [WHOLE_TEXT]
+
+    windows_of, seed_count = {mask: [] for mask in masks}, 1
+    for length, total in items.groupBy("window").agg(F.sum(F.size("words"))).collect():
+        for mask in masks_for(length):
+            windows_of.setdefault(mask, []).append(length)
+            seed_count += total
+    parts = ceil(seed_count / max_broadcast_seeds)
     alignments = (
-        _seeds(texts.select("doc_id", words), "doc_id", masks)
-        .join(item_seeds, "seed")
-        .groupBy("doc_id", "item_key", (F.col("position") - F.col("item_position")).alias("shift"))
-        .agg((F.min("item_position") - window).alias("begin"), (F.max("item_position") + window).alias("end"))
-        .withColumn("begin", F.greatest("begin", -F.col("shift"), F.lit(0)))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_key", "shift", "begin", "end")).alias("alignments"))
-    )
-    begin, shift = F.col("begin"), F.col("shift")
-    compared = (
-        texts.join(alignments.hint("shuffle_hash"), "doc_id")
-        .select("doc_id", "alignments", words)
-        .select("doc_id", "words", F.inline_outer("alignments"))
-        .withColumn("passage", F.slice("words", begin + shift + 1, F.col("end") - begin))
-        .drop("words")
-        .join(items, "item_key")
-        .withColumn("quoted", F.slice("words", begin + 1, F.size("passage")))
+        _alignments(texts, items.where(F.pmod("item_key", F.lit(parts)) == part), windows_of).checkpoint()
+        for part in range(parts)
     )
 
-    # Between a mismatch and the one that comes max_substitutions + 1 later lies a stretch that cannot be extended.
-    mismatches = F.array_compact(F.transform("quoted", lambda word, at: F.when(word != F.get("passage", at), at)))
+    # Between a mismatch and the one that comes so many substitutions + 1 later lies a stretch that cannot be extended.
+    begin, allowed = F.greatest(-F.col("shift"), F.lit(0)), (F.col("window") * max_substitutions / window).cast("int")
+    mismatches = F.transform("passage", lambda word, at: F.when(word != F.get("words", begin + at), at))
     stretches = F.transform(
         "stops",
         lambda stop, at: F.struct(
-            (stop + 1 - F.coalesce(F.get("stops", at + max_substitutions + 1), F.size("quoted"))).alias("minus_length"),
+            (stop + 1 - F.coalesce(F.get("stops", at + allowed + 1), F.size("passage"))).alias("minus_length"),
             (stop + 1).alias("offset"),
         ),
     )
-    length = -F.col("longest.minus_length")
-    is_whole_item = (length == F.size("words")) & (F.size("stops") == 2)
+    length, start = -F.col("longest.minus_length"), begin + F.col("longest.offset")
     return (
-        compared.withColumn("stops", F.concat(F.array(F.lit(-1)), mismatches, F.array(F.size("quoted"))))
+        reduce(DataFrame.union, alignments)
+        .join(F.broadcast(items) if parts == 1 else items, "item_key")
+        .withColumn("stops", F.concat(F.array(F.lit(-1)), F.array_compact(mismatches), F.array(F.size("passage"))))
         .withColumn("longest", F.explode(F.array(F.array_min(stretches))))
-        .where((length >= window) | is_whole_item)
-        .select(
-            "doc_id",
-            "item_id",
-            (begin + shift + F.col("longest.offset")).alias("doc_word"),
-            (begin + F.col("longest.offset")).alias("item_word"),
-            length.alias("overlap_words"),
-        )
+        .where(length >= F.col("window"))
+        .select("doc_id", "item_id", start + F.col("shift"), start, length)
+        .toDF("doc_id", "item_id", "doc_word", "item_word", "overlap_words")
     )
 
 
@@ -139,14 +142,45 @@ def masks_are_lossless(masks: Sequence[str], window: int, max_substitutions: int
     )
 
 
-def _seeds(texts: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
-    """The hash under each mask at each position of ``words`` where it fits."""
-    position = F.col("position")
+def _alignments(texts: DataFrame, items: DataFrame, windows_of: Mapping[str, Sequence[int]]) -> DataFrame:
+    """Each ``shift`` at which a document and an item share a seed, with the ``passage`` that lies beside the item.
+
+    ``windows_of`` says which items use each mask. Only the first of consecutive hits at one shift is followed up, so a
+    phrase that a document repeats n times and an item m times costs n + m rows, not n * m.
+    """
+    masks, position, shift = list(windows_of), F.col("position"), F.col("shift")
+    previous = F.get(_seeds(position - 1, masks), F.col("mask"))
+
+    def seeded(rows: DataFrame) -> DataFrame:
+        positions = rows.withColumn("position", F.explode(F.sequence(F.lit(0), F.array_size("words"))))
+        return positions.select("*", F.posexplode(_seeds(position, masks)).alias("mask", "seed"))
+
+    uses_mask = F.get(F.array(*(F.col("window").isin(lengths) for lengths in windows_of.values())), F.col("mask"))
+    item_seeds = (
+        seeded(items)
+        .where(uses_mask & F.col("seed").isNotNull())
+        .groupBy("seed", previous.alias("item_previous"), "item_key", F.size("words").alias("item_length"))
+        .agg(F.collect_set("position").alias("item_positions"))
+    )
+    passage = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.col("item_length") + F.least(shift, F.lit(0)))
+    return (
+        seeded(texts)
+        .join(F.broadcast(item_seeds), "seed")
+        .where(F.coalesce(previous != F.col("item_previous"), F.lit(True)))
+        .withColumn("item_position", F.explode("item_positions"))
+        .withColumn("shift", position - F.col("item_position"))
+        .select("doc_id", "item_key", "shift", passage.alias("passage"))
+        .distinct()
+    )
+
+
+def _seeds(position: Column, masks: Sequence[str]) -> Column:
+    """The hash of ``words`` under each mask at a position; null where it does not fit."""
 
-    def seed(number: int, mask: str) -> Column:
+    def seed(mask: str) -> Column:
+        if mask == WHOLE_TEXT:
+            return F.when(position == 0, F.xxhash64("words"))
         read = [F.get("words", position + at) for at, sign in enumerate(mask) if sign == "1"]
-        return F.when(position + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *read))
+        return F.when(position.between(0, F.size("words") - len(mask)), F.xxhash64(F.lit(masks.index(mask)), *read))
 
-    positions = texts.select(key, "words", F.explode(F.sequence(F.lit(0), F.array_size("words"))).alias("position"))
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(masks)))
-    return positions.select(key, "position", F.explode(seeds).alias("seed")).where(F.col("seed").isNotNull())
+    return F.array(*map(seed, masks))
