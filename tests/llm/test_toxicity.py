@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tickloom.llm import toxicity
 from tickloom.llm.toxicity import (
     LexiconAutomaton,
     Scanner,
@@ -72,6 +75,23 @@ def test_context_does_not_cross_from_one_text_to_the_next():
     assert together[:, :2].tolist() == [[0, 3], [1, 1], [0, 2], [0, 0], [0, 0], [0, 1], [1, 1]]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from('idiot idiots mroon wortless whole mitch you not fine fine fine "'.split()), max_size=25))
+def test_evidence_equals_a_word_by_word_count(tokens):
+    model, words = ToxicityModel(), [(at, token) for at, token in enumerate(tokens) if token != '"']
+    quotes = [range(*quote.span()) for quote in re.finditer('"[^"]*"', "".join(token[0] for token in tokens))]
+    evidence, is_backed = 0, False
+    for number, (at, word) in enumerate(words):
+        distances = [d for term in model.terms if (d := edit_distance(word, term)) <= allowed_edits(term)]
+        if distances and word != "whole":
+            before, after = ([w for _, w in part] for part in (words[max(number - 4, 0) : number], words[number:][:5]))
+            context = 0.1 ** any(at in quote for quote in quotes) * 0.2 ** ("not" in before)
+            evidence += 0.7 ** min(distances) * (1.5 if context == 1 and "you" in before + after else context)
+            is_backed |= word in ("idiot", "mroon", "wortless")
+    measured = Scanner(model).measure(pa.array([" ".join(tokens)]), [model.terms])
+    assert measured[0, :2].tolist() == pytest.approx([evidence * is_backed, len(words)])
+
+
 def test_a_stem_matches_any_ending_but_no_misspelling():
     automaton = LexiconAutomaton({"grob-": 1.0, "grobnik": 1.0})
     assert automaton.matches("grob") == automaton.matches("grobzzzz") == [("grob-", 0)]
@@ -93,6 +113,11 @@ def test_misspellings_count_and_quotations_do_not(spark):
         "> you worthless idiot\nPlease keep this forum polite.": 0,
         "Asking for help is not stupid.": 0,
         "The weather is fine.": 0,
+        "Where is the whole batch?": 0,
+        "The lower shore is closer.": 0,
+        "Thank you for your reward and regard.": 0,
+        "We are discussing how to generate power.": 0,
+        "You and Mitch met Morton.": 0,
     }
     scored = score_toxicity(spark.createDataFrame([(text,) for text in verdicts], "text string")).collect()
     assert {row.text: row.predicted for row in scored} == verdicts
@@ -106,7 +131,7 @@ def test_learns_new_terms_and_their_innocent_neighbours(spark):
     documents = spark.createDataFrame([*texts, texts[0], (60, None)], DOCUMENTS)
     model = train_toxicity_model(documents, spark.createDataFrame(labels, LABELS))
     assert model.terms.keys() - ToxicityModel().terms.keys() == {"grobnik", "grobnik-"}
-    assert model.ordinary_words == {"closer", "grobnit"}
+    assert model.ordinary_words == toxicity.COMMON_NEIGHBOURS | {"grobnit"}
     fresh = spark.createDataFrame([(1, "such a grobbnik, a real grobnk"), (2, "closer grobnit closer")], DOCUMENTS)
     assert [row.predicted for row in score_toxicity(fresh, model).collect()] == [1, 0]
 

@@ -30,6 +30,13 @@ SEED_TERMS = (
     "asshole bastard bitch cretin degenerate dickhead disgusting dumbass fuck fucker fucking idiot idiotic imbecile "
     "jackass loser moron moronic pathetic retard scum scumbag shithead slut stupid vermin whore worthless"
 ).split()
+# Everyday English words that lie within the allowed edits of one of those insults.
+COMMON_NEIGHBOURS = frozenset(
+    "apathetic batch birch boron botch bucking bustard butch chore closer cretan digesting discussing disguising "
+    "disputing ditch ducking generate hitch idiom itch laser loner looser lose loses lover lower moon mormon morn "
+    "mucking petard pitch poser pucker regard regenerate regenerated regenerates reward shore sucker sucking tucker "
+    "tucking where whole whorl whose witch wore".split()
+)
 # Words that report or deny an insult when they come shortly before it.
 DISTANCING_WORDS = frozenset(
     "called calling calls insult never not quote quoted said says slur term word words wrote".split()
@@ -47,6 +54,8 @@ STEM_DISCOUNT = 2
 CONTEXT_WORDS = 4
 QUOTED, DISTANCED, ADDRESSED = 0.1, 0.2, 1.5
 PER_EDIT = 0.7
+# A term of up to so many letters is one letter away from many words, so such a hit counts only beside a firm one.
+SHORT_TERM = 6
 # Evidence per word at which the density feature reaches one half, and words added to steady it in short texts.
 HALF_DENSITY, PADDING_WORDS = 0.01, 20
 # Intercept and the weights of log evidence and density that hold without labels, and how firmly they hold with them.
@@ -70,7 +79,7 @@ class ToxicityModel:
     """Weighted terms, ordinary words that merely look like them, and the coefficients of the logistic model."""
 
     terms: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, 1.0))
-    ordinary_words: frozenset[str] = frozenset()
+    ordinary_words: frozenset[str] = COMMON_NEIGHBOURS
     coefficients: tuple[float, ...] = PRIOR_COEFFICIENTS
 
 
@@ -93,7 +102,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(),
     """Add ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on), ``n_hits`` and ``n_misspelled`` to every row.
 
     Only ``text`` is read, in whole. Null and empty texts get the score of a text without hits, repeated rows get equal
-    scores, and columns with one of the four names are replaced. Nothing is shuffled.
+    scores, columns with one of the four names are replaced, and an empty table gives no rows. Nothing is shuffled.
     """
 
     @F.arrow_udf("struct<score: double, predicted: int, n_hits: int, n_misspelled: int>")
@@ -110,22 +119,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(),
     return judged.select("row.*", "verdict.*")
 
 
-def train_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 50_000,
-    max_ordinary_words: int = 100_000,
-) -> ToxicityModel:
+def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int = 50_000) -> ToxicityModel:
     """Extend the seed lexicon and fit the logistic model on at most ``max_rows`` labelled documents, picked by hash.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels and texts are skipped, copies of a text count once,
     and conflicting labels count as toxic. Without any label the result is the default model.
 
     A word becomes a term if it occurs in several toxic documents and in few others, and so does a stem by the counts
-    of all its forms, which covers the forms that no label has shown. Every such term is kept. Of the terms'
-    neighbours that occur in clean documents, the ``max_ordinary_words`` most frequent are remembered as ordinary
-    words. The coefficients are fitted on evidence gathered with terms learned from the other folds, so that they do
-    not trust the lexicon more than new text deserves.
+    of all its forms, which covers the forms that no label has shown. Every such term is kept, and every neighbour of
+    a term that occurs in a clean document is remembered as an ordinary word. The coefficients are fitted on evidence
+    gathered with terms learned from the other folds, so that they do not trust the lexicon more than new text deserves.
     """
     shared_folder(documents.sparkSession)
     chosen = (
@@ -150,7 +153,7 @@ def train_toxicity_model(
     # Entry k of both arrays counts the documents outside fold k; the last entry counts all.
     vocabulary = (
         sample.select("toxic", "fold", F.explode(words).alias("word"))
-        .where(F.length("word").between(3, 40))
+        .where(F.length("word") >= 3)
         .groupBy("word")
         .agg(
             F.array(*(F.count_if(toxic & (fold != k)) for k in range(FOLDS + 1))).alias("in_toxic"),
@@ -189,14 +192,8 @@ def train_toxicity_model(
         for batch in batches:
             yield pa.array([word not in terms and bool(scanner[word]) for word in batch.to_pylist()], pa.bool_())
 
-    neighbours = (
-        vocabulary.withColumn("documents", F.col("in_clean")[FOLDS])
-        .where((F.col("documents") > 0) & resembles_term("word"))
-        .select("word", "documents")
-        .orderBy(F.desc("documents"), "word")
-        .limit(max_ordinary_words)
-    )
-    ordinary_words = frozenset(row.word for row in neighbours.collect())
+    neighbours = vocabulary.where((F.col("in_clean")[FOLDS] > 0) & resembles_term("word")).select("word")
+    ordinary_words = COMMON_NEIGHBOURS.union(neighbours.toArrow()["word"].to_pylist()).difference(terms)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(ToxicityModel(terms, ordinary_words))
@@ -237,6 +234,11 @@ def allowed_edits(term: str) -> int:
     return 0 if len(term) < 5 or term.endswith(ANY_ENDING) else 1 if len(term) < 10 else 2
 
 
+def is_firm(word: str, term: str, edits: int) -> bool:
+    """Whether a match is hard to put down to chance: exact, on a long term, disguised, or with two letters swapped."""
+    return not edits or len(term) > SHORT_TERM or not word.isalpha() or sorted(word) == sorted(term)
+
+
 class LexiconAutomaton:
     """The intersection of a trie of terms with the Levenshtein automata of all words, determinised as words come.
 
@@ -282,6 +284,8 @@ class LexiconAutomaton:
         """
         words, states, found = np.arange(len(starts)), np.full(len(starts), self.start), []
         for step in range(self.longest_match + 1):
+            if not len(words):
+                break
             pairs = pa.array(states << 32 | codes.take(starts + step)).dictionary_encode()
             targets = [self._read(pair >> 32, chr(pair & 0xFFFFFFFF)) for pair in pairs.dictionary.to_numpy().tolist()]
             pair_of_word, is_over = pairs.indices.to_numpy(), starts + (step + 1) == ends
@@ -388,7 +392,7 @@ class Scanner(dict):
         rights = np.minimum(ends.take(suspects + CONTEXT_WORDS, mode="clip"), text_starts[owners + 1])
         places = np.column_stack([owners, lefts, starts[suspects], ends[suspects], rights]).tolist()
 
-        evidence, hits, misspelled = ([0] * len(texts) for _ in range(3))
+        evidence, hits, misspelled, has_firm_hit = ([0] * len(texts) for _ in range(4))
         line_end, quote_edges = 0, []
         for owner, left, start, end, right in places:
             if not (matches := self[word := joined[start:end]]):
@@ -409,4 +413,6 @@ class Scanner(dict):
             evidence[owner] += weight
             hits[owner] += 1
             misspelled[owner] += all(edits or term.removesuffix(ANY_ENDING) not in word for term, edits in matches)
-        return np.column_stack([evidence, np.diff(starts.searchsorted(text_starts)), hits, misspelled])
+            has_firm_hit[owner] |= any(term in weights[owner] and is_firm(word, term, n) for term, n in matches)
+        n_words = np.diff(starts.searchsorted(text_starts))
+        return np.column_stack([np.multiply(evidence, has_firm_hit), n_words, hits, misspelled])
