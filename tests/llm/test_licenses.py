@@ -118,6 +118,27 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
     assert [(row.license, row.license_path, row.origin) for row in found] == [row[3:] for row in tree]
 
 
+def test_restricted_files_never_come_out_permissive(spark):
+    gpl = licenses.GNU_HEADER.format(name="GNU General Public License", version="3")
+    code = "".join(f"x{n} = {n}\n" for n in range(500)) + 'NAMES = [\n"MIT License",\n]'
+    verdicts = {
+        "SPDX-License-Identifier: SSPL-1.0": ("SSPL-1.0", []),
+        "Licensed under CC BY-NC-SA 4.0": ("CC-BY-NC-SA-4.0", []),
+        "This work is licensed under CC BY-NC-ND 4.0.": ("CC-BY-NC-ND-4.0", []),
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991": ("LGPL-2.0", []),
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1": ("MPL-1.1", []),
+        f"{gpl.replace('This program', 'Foo')}\n{code}": ("GPL-3.0", ["MIT"]),
+        "SPDX-License-Identifier: Elastic-2.0": (UNKNOWN, []),
+        f"SPDX-License-Identifier: LicenseRef-Private\n{code}": (UNKNOWN, ["MIT"]),
+        "Licensed under the terms agreed with each customer.": (UNKNOWN, []),
+        "Licensed under the Apache License, Version 1.1": (UNKNOWN, []),
+        "This work is licensed under CC BY-NC 3.0": (UNKNOWN, []),
+    }
+    rows = [(-1, "r", "LICENSE", MIT), *((n, "r", f"src/{n}.py", text) for n, text in enumerate(verdicts))]
+    found = scan_licenses(spark.createDataFrame(rows, SCHEMA)).sort("doc_id").collect()[1:]
+    assert [(row.license, row.other_licenses, row.origin) for row in found] == [(*v, "notice") for v in verdicts.values()]
+
+
 def test_notices_anywhere_in_the_whole_table(spark, shared_tables, corpus):
     notices = {
         "Released under the MIT License.": "MIT",

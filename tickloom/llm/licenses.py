@@ -2,7 +2,8 @@
 
 Licence files and notices in other files are compared with templates by the cosine of their sparse TF-IDF vectors. A
 notice is any run of adjacent sentences and lines, from a one-line tag to a header of many paragraphs. A file without a
-notice of its own inherits from the licence file in the nearest directory above it.
+notice of its own inherits from the licence file in the nearest directory above it. A wrong permissive answer costs more
+than none, so whatever looks like a licence but fits no template is ``NOASSERTION``.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import accumulate, chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,13 @@ MIN_SHARED_WORDS = 4
 CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "cc by", "cc0")
 SENTENCE_BREAK = re.compile(r"[.!?]\s|\n")
 WORD = re.compile(r"[^\W_]+")
+# Wordings by which a file declares some licence, in lower-case words.
+SPDX_TAG = "spdx license identifier"
+DECLARATION = re.compile(rf"\b({SPDX_TAG}|licensed under|(released|distributed) under( \w+){{0,8}} license)\b")
+# Wordings that turn a licence into another one although they barely move the cosine.
+MODIFIERS = re.compile(r"\b(?:affero|lesser|library general|nc|nd|sa|non ?commercial|no ?deriv\w*|share ?alike)\b")
+# From this cosine on, a passage is a statement in its own right even if the text holds a closer one.
+SURE_SIMILARITY = 0.8
 
 RESERVED, UNKNOWN = "LicenseRef-All-Rights-Reserved", "NOASSERTION"
 
@@ -76,18 +86,35 @@ LICENSE_NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
+    "BUSL-1.1": ["Business Source License 1.1"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+    "SSPL-1.0": ["Server Side Public License, version 1"],
 }
 # Pairs of licence and wording: the published texts and headers, the usual one-line notices, and SPDX tags.
 TEMPLATES = (
@@ -96,11 +123,14 @@ TEMPLATES = (
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("BSD-2-Clause", f"{BSD_CONDITIONS} {BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{BSD_CONDITIONS} {BSD_ENDORSEMENT} {BSD_DISCLAIMER}"),
+    ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989"),
     ("GPL-2.0", GNU_HEADER.format(name="GNU General Public License", version="2")),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("GPL-3.0", GNU_HEADER.format(name="GNU General Public License", version="3")),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("ISC", ISC_GRANT),
+    ("LGPL-2.0", GNU_HEADER.format(name="GNU Library General Public License", version="2")),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("LGPL-2.1", GNU_HEADER.format(name="GNU Lesser General Public License", version="2.1")),
     ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("LGPL-3.0", GNU_HEADER.format(name="GNU Lesser General Public License", version="3")),
@@ -130,16 +160,21 @@ def scan_licenses(
     file that matches no template is ``NOASSERTION`` and still hides those further up. A bare reservation of rights
     counts only where there is no licence to inherit. Ties go to the first licence, then the first path, by name.
 
+    A file that declares an unknown licence, or a known one in another version or with another modifier, is
+    ``NOASSERTION`` and inherits nothing. Of several licences in one file the earliest counts, so a header outranks
+    later mentions; ``other_licenses`` lists the rest.
+
     Null and empty texts state nothing, and texts of any length are searched in whole. A null ``repo`` is a repository
-    of its own and a null ``path`` lies in the root. Repeated rows each get a result; other columns are ignored.
+    of its own and a null ``path`` lies in the root. Repeated rows each get a result, other columns are ignored, and
+    an empty table gives no rows.
     """
     shared_folder(files.sparkSession)
     index = files.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
 
-    @F.arrow_udf("struct<license: string, similarity: double>")
+    @F.arrow_udf("struct<license: string, similarity: double, others: array<string>>")
     def stated_license(texts: pa.Array) -> pa.Array:
-        matches = [index.value.best_match(text.as_py() or "", min_similarity) for text in texts]
-        return pa.array(matches, pa.struct({"license": pa.string(), "similarity": pa.float64()}))
+        fields = {"license": pa.string(), "similarity": pa.float64(), "others": pa.list_(pa.string())}
+        return pa.array([index.value.stated(text.as_py() or "", min_similarity) for text in texts], pa.struct(fields))
 
     path = F.coalesce("path", F.lit(""))
     segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))
@@ -168,7 +203,7 @@ def scan_licenses(
     has_match = F.col("stated.license").isNotNull()
     judged = (
         listed.withColumn("own", F.when(has_match, verdict).when(F.col("is_license_file"), unknown))
-        .withColumn("directory", F.struct("repo", "folders"))
+        .withColumns({"directory": F.struct("repo", "folders"), "other_licenses": F.col("stated.others")})
         .drop("stated", "folders")
         .checkpoint()
     )
@@ -202,7 +237,10 @@ def scan_licenses(
     return (
         judged.join(nearest, "directory", "left")
         .withColumns({"chosen": F.when(keeps_own, own).otherwise(inherited), "origin": origin})
-        .select("doc_id", "repo", "path", "chosen.license", "chosen.similarity", "chosen.license_path", "origin")
+        .select(
+            "doc_id", "repo", "path", "chosen.license", "chosen.similarity", "chosen.license_path", "origin",
+            F.coalesce("other_licenses", F.array()).alias("other_licenses"),
+        )
     )
 
 
@@ -210,6 +248,19 @@ def _words(text: str) -> list[str]:
     return WORD.findall(text.lower().replace("licence", "license"))
 
 
+def _modifiers(words: Sequence[str]) -> set[str]:
+    return {found.replace(" ", "")[:7] for found in MODIFIERS.findall(" ".join(words))}
+
+
+class Match(NamedTuple):
+    """A passage that is close to a template, from one word of its text up to another."""
+
+    start: int
+    end: int
+    license: str
+    similarity: float
+
+
 class TemplateIndex:
     """The templates' sparse TF-IDF vectors of length 1, as postings by term.
 
@@ -221,6 +272,9 @@ class TemplateIndex:
         ordered = [(identifier, _words(text)) for identifier, text in sorted(templates)]
         counted = [Counter(chain(words, pairwise(words))) for _, words in ordered]
         self.licenses = [identifier for identifier, _ in ordered]
+        self.modifiers = defaultdict(set)
+        for identifier, words in ordered:
+            self.modifiers[identifier] |= _modifiers(words)
         self.needed_words = np.array([min(len(set(words)), MIN_SHARED_WORDS) for _, words in ordered])
         self.unseen_idf = 1 + math.log(1 + len(ordered))
         self.idf = {term: self.unseen_idf - math.log(1 + df) for term, df in Counter(chain(*counted)).items()}
@@ -256,8 +310,42 @@ class TemplateIndex:
             covered[np.bincount(numbers, is_word, len(self.licenses)) < self.needed_words] = -1
         return dots, covered, norm
 
-    def best_match(self, text: str, min_similarity: float) -> tuple[str, float] | None:
-        """The licence and cosine of the best run of adjacent sentences and lines, of any length, if it is close enough.
+    def stated(self, text: str, min_similarity: float) -> tuple[str, float | None, list[str]] | None:
+        """The licence that a text states first, its cosine, and the other licences that the text states."""
+        words, matches = _words(text), []
+        if words and self.licenses and round(self.compare(words)[1].max(), 6) >= min_similarity:
+            lengths = (len(_words(sentence)) for sentence in SENTENCE_BREAK.split(text))
+            offsets, unsearched = [0, *accumulate(length for length in lengths if length)], [(0, len(words))]
+            while unsearched:
+                start, end = unsearched.pop()
+                needed = max(min_similarity, SURE_SIMILARITY) if matches else min_similarity
+                sentences = offsets[bisect_left(offsets, start) : bisect_left(offsets, end) + 1]
+                if start < end and (match := self.best_match(words, sentences, needed)):
+                    fits = self._fits(match.license, words[match.start : match.end])
+                    matches.append(match if fits else match._replace(license=UNKNOWN))
+                    unsearched += [] if match.license == RESERVED else [(start, match.start), (match.end, end)]
+
+        named = sorted(match for match in matches if match.license != RESERVED)
+        if named and SPDX_TAG not in " ".join(words[: named[0].start]):
+            identifier, similarity = named[0][2:]
+        elif named or ("licen" in text.lower() and DECLARATION.search(" ".join(words))):
+            identifier, similarity = UNKNOWN, None
+        elif matches:
+            identifier, similarity = matches[0][2:]
+        else:
+            return None
+        return identifier, similarity, sorted({match.license for match in named} - {identifier, UNKNOWN})
+
+    def _fits(self, identifier: str, passage: Sequence[str]) -> bool:
+        """Whether a passage has no other licence's tag, no other version, and no modifier that the licence lacks."""
+        wording = " ".join(passage)
+        version, cited = re.search(r"-(\d)\.(\d)$", identifier), re.search(r"\bv?(\d)\b(?: (\d)\b)?", wording)
+        is_same_version = not version or not cited or cited.groups("0") == version.groups()
+        is_own_tag = SPDX_TAG not in wording or " ".join([SPDX_TAG, *_words(identifier), ""]) in f"{wording} "
+        return is_own_tag and is_same_version and _modifiers(passage) <= self.modifiers[identifier]
+
+    def best_match(self, words: list[str], offsets: list[int], min_similarity: float) -> Match | None:
+        """The best run of any length of the adjacent sentences between some offsets, if it is close enough.
 
         A run stands for its most similar template, and any licence beats a bare reservation of rights.
 
@@ -265,14 +353,6 @@ class TemplateIndex:
         dot product than the longest or a smaller norm than the shortest, and no cosine exceeds the template's length
         over the terms that the longest holds. So only runs that cannot win are skipped, most texts at the first step.
         """
-        words = _words(text)
-        if not words or not self.licenses:
-            return None
-        _, covered, _ = self.compare(words)
-        if round(covered.max(), 6) < min_similarity:
-            return None
-        lengths = (len(_words(sentence)) for sentence in SENTENCE_BREAK.split(text))
-        offsets = [0, *accumulate(length for length in lengths if length)]
 
         @lru_cache(maxsize=4096)
         def compare_run(first: int, last: int) -> tuple[np.ndarray, np.ndarray, float]:
@@ -294,7 +374,7 @@ class TemplateIndex:
             distance, identifier, first_from, first_to, last_from, last_to = heapq.heappop(queue)
             if first_from == first_to and last_from == last_to:
                 # The bound of a single run is its cosine.
-                matches.add((identifier, -distance))
+                matches.add(Match(offsets[first_from], offsets[last_to + 1], identifier, -distance))
                 if identifier != RESERVED:
                     needed = -distance
             elif first_to - first_from >= last_to - last_from:
@@ -305,4 +385,4 @@ class TemplateIndex:
                 middle = (last_from + last_to) // 2
                 enqueue(first_from, first_to, last_from, middle)
                 enqueue(first_from, first_to, middle + 1, last_to)
-        return min(matches, key=lambda match: (match[0] == RESERVED, -match[1], match[0]), default=None)
+        return min(matches, key=lambda match: (match.license == RESERVED, -match.similarity, match), default=None)
