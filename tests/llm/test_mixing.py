@@ -95,3 +95,11 @@ def test_odd_rows(spark):
         (4, 100_000, 100_000, 99_990.0, 100_000, 1),
     ]
     assert mix_by_weight(documents.limit(0)).collect() == []
+
+
+def test_a_quota_that_one_long_document_meets_is_met_under_every_seed(spark):
+    sizes = [1984, 700, 500, 329]
+    rows = [(10 * source + n, [str(source)], size) for source in range(12) for n, size in enumerate(sizes)]
+    documents = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long")
+    taken = mix_sources(documents, {str(source): 2027 for source in range(12)}).groupBy("sources").sum("taken")
+    assert {row[1] for row in taken.collect()} == {1984}

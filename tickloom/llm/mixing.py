@@ -145,24 +145,40 @@ def _pattern_totals(rows: DataFrame) -> dict[Pattern, tuple[int, int]]:
 
 
 def _fill(members: Column, room: Column) -> Column:
-    """Flags for the members, in order, that still fit into ``room``, and for one more if that comes nearer to it."""
+    """Flags for the members, in order, that still fit into ``room``, and for one more if that comes nearer to it.
 
-    def step(state: Column, member: Column) -> Column:
-        fits = member["size"] <= state["left"]
-        left = state["left"] - F.when(fits, member["size"]).otherwise(0)
-        return F.struct(left.alias("left"), F.array_append(state["picks"], fits).alias("picks"))
+    Should that miss the room by more than a hundredth, starting with the member nearest to it in size is tried too.
+    """
+    sizes = members["size"]
+
+    def step(state: Column, size: Column) -> Column:
+        is_first = F.size(state["picks"]) + 1 == state["first"]
+        fits = ~is_first & (size <= state["left"])
+        left = state["left"] - F.when(fits, size).otherwise(0)
+        return state.withField("left", left).withField("picks", F.array_append(state["picks"], is_first | fits))
 
     def top_up(state: Column) -> Column:
-        skipped = F.zip_with(members["size"], state["picks"], lambda size, picked: F.when(~picked, size))
+        skipped = F.zip_with(sizes, state["picks"], lambda size, picked: F.when(~picked, size))
         smallest = F.array_min(skipped)
         place = F.array_position(skipped, smallest).cast("int")
         with_smallest = F.concat(
             F.slice(state["picks"], 1, place - 1), F.lit([True]), F.slice(state["picks"], place + 1, F.size(members))
         )
-        return F.when(smallest < 2 * state["left"], with_smallest).otherwise(state["picks"])
+        topped = state.withField("left", state["left"] - smallest).withField("picks", with_smallest)
+        return F.when(smallest < 2 * state["left"], topped).otherwise(state)
+
+    def filled(first: Column) -> Column:
+        left = room - F.coalesce(F.get(sizes, first - 1), F.lit(0))
+        start = F.struct(first.alias("first"), left.alias("left"), F.array().cast("array<boolean>").alias("picks"))
+        return F.aggregate(sizes, start, step, top_up)
+
+    def better(ways: Column) -> Column:
+        is_seeded_enough = F.abs(ways[0]["left"]) <= F.greatest(room / 100, F.abs(ways[1]["left"]))
+        return F.when(is_seeded_enough, ways[0]["picks"]).otherwise(ways[1]["picks"])
 
-    start = F.struct(room.alias("left"), F.array().cast("array<boolean>").alias("picks"))
-    return F.aggregate(members, start, step, top_up)
+    misses = F.transform(sizes, lambda size: F.abs(room - size))
+    nearest = F.array_position(misses, F.array_min(misses)).cast("int")
+    return F.transform(F.array(F.transform(F.array(F.lit(0), nearest), filled)), better)[0]
 
 
 def route_words(
