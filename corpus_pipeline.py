@@ -2,6 +2,9 @@
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``. ``DATA_DIR`` holds the tables ``documents``,
 ``labels`` and ``benchmark``.
+
+Every stage reads texts of any length in whole, returns no rows for an empty table, and drops all columns but
+``DOCUMENT_COLUMNS``. A null in ``lang``, ``source`` or ``n_chars`` is passed on.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ from tickloom.runtime import get_session, shared_folder
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    return docs.groupBy("doc_id").agg(F.max(F.struct(*DOCUMENT_COLUMNS)).alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects. Null and empty texts stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
@@ -41,31 +48,32 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that of the smallest ``doc_id``. Texts without words are one group."""
+    """Keep one row of each SimHash group, that of the smallest ``doc_id``.
+
+    Texts without words are one group, repeated rows leave one, and rows without a ``doc_id`` go.
+    """
     groups = simhash_components(docs, shingle_words=3, max_distance=2)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return (
-        docs.join(firsts, "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.max(F.struct(*DOCUMENT_COLUMNS)).alias("row"))
-        .select("row.*")
-    )
+    return _one_row_per_id(docs.join(firsts, "doc_id", "left_semi")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the benchmark. Null and empty texts stay."""
     overlaps = benchmark_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     leaks = overlaps.select("doc_id").distinct()
-    return docs.select(*DOCUMENT_COLUMNS).join(leaks.hint("shuffle_hash"), "doc_id", "left_anti")
+    return docs.select(*DOCUMENT_COLUMNS).join(leaks, "doc_id", "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix itself: one row per use of a document, numbered by ``copy`` from 1. Texts without words are not used."""
-    uses = mix_by_weight(docs).where(F.col("copies") > 0).select("doc_id", "copies")
+    """The mix itself: one row per use of a document, numbered by ``copy`` from 1.
+
+    The uses of rows that share a ``doc_id`` add up. Texts without words and rows without a ``doc_id`` are not used.
+    """
+    uses = mix_by_weight(docs).where(F.col("copies") > 0).groupBy("doc_id").agg(F.sum("copies").alias("copies"))
     return (
-        docs.select(*DOCUMENT_COLUMNS)
-        .join(uses.hint("shuffle_hash"), "doc_id")
-        .select(*DOCUMENT_COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        _one_row_per_id(docs)
+        .join(uses, "doc_id")
+        .select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
     )
 
 
