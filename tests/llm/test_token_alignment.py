@@ -8,14 +8,17 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tickloom.llm import token_alignment
 from tickloom.llm.token_alignment import align_tokens, alignment_report, document_alignments, skip_diagonals
 
 # Made up for the test: texts at which tokenizers and word splitting tend to go wrong.
@@ -85,6 +88,15 @@ def test_groups_that_return_to_the_same_diagonal_are_not_skipped():
     assert (a_lasts.tolist(), b_lasts.tolist()) == ([0, 1, 3, 4, 5, 6], [0, 1, 2, 4, 5, 6])
 
 
+def test_forgetting_words_changes_no_ids(paths, monkeypatch):
+    monkeypatch.setattr(token_alignment, "REMEMBERED_BYTES", 600)
+    encoder, rng = token_alignment.WordEncoder(*(Path(path).read_bytes() for path in paths)), np.random.default_rng(0)
+    for _ in range(20):
+        words = [f" word{number}".encode() for number in rng.zipf(1.3, 80)]
+        assert encoder.encode(pa.array(words)) == [side.encode_words(words) for side in encoder.vocabularies]
+        assert len(encoder.numbers) < 200
+
+
 def test_odd_texts_are_aligned_as_if_encoded_whole(spark, paths):
     documents = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string").coalesce(2)
     found = [(*row[1:5], list(zip(*row[5:]))) for row in sorted(align_tokens(documents, *paths).collect())]

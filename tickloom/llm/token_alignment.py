@@ -12,7 +12,8 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from functools import cached_property
+from itertools import chain, count, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +29,7 @@ from tickloom.llm.batches import as_lists, bounded_batches, offsets_of, run_offs
 ALIGNMENT_ARRAYS = ("a_ids", "b_ids", "a_group_ends", "b_group_ends", "a_links", "b_links")
 
 BATCH_BYTES = 1 << 20
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_BYTES = 6 << 20
 WORDS_PER_CALL = 32
 WORDS_PER_LANE = 48
 ID_BITS = 22
@@ -69,12 +70,12 @@ def align_tokens(
     Texts of any length are aligned whole, other columns are ignored, and an empty table gives no rows.
     """
     files = Path(byte_level_path).read_bytes(), Path(piece_path).read_bytes()
-    models = documents.sparkSession.sparkContext.broadcast(files)
+    # A Python worker keeps a broadcast value from task to task, and with it the words that it has learned.
+    encoder = documents.sparkSession.sparkContext.broadcast(WordEncoder(*files))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(byte_level_vocabulary(models.value[0]), piece_vocabulary(models.value[1]))
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            arrays = _align_texts(batch["text"], encoder)
+            arrays = _align_texts(batch["text"], encoder.value)
             yield keep.apply(pa.record_batch([batch["doc_id"], *arrays], ["doc_id", *ALIGNMENT_ARRAYS]))
 
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
@@ -158,6 +159,7 @@ class Vocabulary:
 
 def byte_level_vocabulary(model: bytes) -> Vocabulary:
     """From the JSON of a byte-level BPE, whose entries show printable bytes as such and the others from U+0100 on."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.encode_special_tokens = True
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -165,7 +167,7 @@ def byte_level_vocabulary(model: bytes) -> Vocabulary:
     entries = (tokenizer.id_to_token(number).translate(shown_as) for number in range(tokenizer.get_vocab_size()))
     return Vocabulary(
         pa.array([entry.encode("latin-1", errors="replace") for entry in entries], pa.binary()),
-        lambda texts: [tokenizer.encode(text, add_special_tokens=False).ids for text in texts],
+        lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
     )
 
 
@@ -182,21 +184,39 @@ def piece_vocabulary(model: bytes) -> Vocabulary:
 
 
 class WordEncoder:
-    """Encodes words by two vocabularies and remembers a bounded number of them, since most words recur."""
+    """Encodes words by both tokenizers and remembers a bounded amount of them, since most words recur."""
 
-    def __init__(self, *vocabularies: Vocabulary) -> None:
-        self.vocabularies = vocabularies
-        self.words = pa.array([], pa.binary())
-        self.ids = [pa.array([], pa.list_(pa.int32())) for _ in vocabularies]
+    def __init__(self, byte_level_model: bytes, piece_model: bytes) -> None:
+        self.models = byte_level_model, piece_model
+        self.numbers: dict[bytes, int] = {}
+        self.sizes, self.uses = np.zeros((2, 0), np.int64)
+        self.ids = [pa.array([], pa.list_(pa.int32()))] * 2
+
+    @cached_property
+    def vocabularies(self) -> tuple[Vocabulary, Vocabulary]:
+        """The two tokenizers, loaded where they are first used."""
+        return byte_level_vocabulary(self.models[0]), piece_vocabulary(self.models[1])
 
     def encode(self, words: pa.BinaryArray) -> list[pa.ListArray]:
         """Per vocabulary, the ids of each word, or null where their bytes are not the word's."""
-        known = min(len(self.words), REMEMBERED_WORDS)
-        coded = pa.concat_arrays([self.words[:known], words]).dictionary_encode()
-        self.words, self.ids = coded.dictionary, [ids[:known] for ids in self.ids]
-        if new := self.words[known:].to_pylist():
-            self.ids = [pa.concat_arrays([ids, side.encode_words(new)]) for ids, side in zip(self.ids, self.vocabularies)]
-        return [ids.take(coded.indices[known:]) for ids in self.ids]
+        if self.sizes.sum() > REMEMBERED_BYTES:
+            self._forget_rare_words()
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
+        if new := distinct[numbers < 0].tolist():
+            self.ids = [pa.concat_arrays([ids, by.encode_words(new)]) for ids, by in zip(self.ids, self.vocabularies)]
+            numbers[numbers < 0] = np.arange(len(new)) + len(self.numbers)
+            self.numbers.update(zip(new, count(len(self.numbers))))
+            self.sizes, self.uses = np.append(self.sizes, [*map(len, new)]), np.pad(self.uses, (0, len(new)))
+        self.uses[numbers] += 1
+        return [ids.take(numbers).take(coded.indices) for ids in self.ids]
+
+    def _forget_rare_words(self) -> None:
+        by_use = np.argsort(-self.uses, kind="stable")
+        kept = np.sort(by_use[np.cumsum(self.sizes[by_use]) <= 2 * REMEMBERED_BYTES // 3])
+        self.numbers = dict(zip(np.fromiter(self.numbers, object)[kept], count()))
+        self.sizes, self.uses, self.ids = self.sizes[kept], self.uses[kept], [ids.take(kept) for ids in self.ids]
 
 
 def _flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
