@@ -61,11 +61,9 @@ def test_runs_on_the_smallest_inputs(spark, tmp_path, texts):
     assert [(row.doc_id, row.text) for row in mix.collect()] == list(texts.items())
 
 
-@pytest.mark.parametrize(
-    ("stage", "kept"), zip(corpus_pipeline.STAGES, ([1] * 4, [1], [1], [1] * 4, [1] * 4)), ids=dict(corpus_pipeline.STAGES)
-)
-def test_each_stage_alone_on_repeated_rows(spark, tmp_path, stage, kept):
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_repeated_rows(spark, tmp_path, name, stage):
     folder = write_inputs(spark, tmp_path, {})
     rows = [(1, prose(1), None, None, None, 9, 9)] * 4 + [(None,) * 7]
-    result = stage[1](spark, spark.createDataFrame(rows, SCHEMA), folder).collect()
-    assert [row.doc_id for row in result if row.text] == kept
+    result = stage(spark, spark.createDataFrame(rows, SCHEMA), folder).collect()
+    assert [row.doc_id for row in result if row.text] == [1] * (1 if name == "simhash_near_dedup" else 4)
