@@ -18,8 +18,9 @@ from tickloom.models.trees import (
     Timeline,
     TreeSettings,
     examples,
-    fit_trees,
-    lay_out,
+    fit_boosted,
+    fit_forest,
+    importances,
     tree_inputs,
     with_tree_prediction,
 )
@@ -29,7 +30,7 @@ from tickloom.runtime import concurrently, materialize, output_folder
 from tickloom.sources.logs import write_reports
 
 KINDS = ("boosting", "forest", "ridge")
-REGRESSION_TREES = TreeSettings(trees=100, learning_rate=0.1)
+REGRESSION_TREES = TreeSettings(trees=100, learning_rate=0.1, depth=5, input_share=1 / 3)
 
 _BAR = ["symbol", "ts"]
 _LEVELS = ("day_open", "prev_high", "prev_low", "prev_close")
@@ -75,10 +76,10 @@ def _predict_next_close(
         ridge = LinearGrid.fit(weighted, len(features), lambda: Fit("move", _RIDGE_PENALTY, "weight"))
         scored, weights = ridge.predict(scaling.apply(scored), "move"), ridge.coefficients[0]
     else:
-        timeline = Timeline(F.col("sample_no"), training_samples, purge=1)
-        model = fit_trees(examples(training, move, timeline, _huber_weight(move)), kind, trees)
+        rows = examples(training, move, Timeline(F.col("sample_no"), training_samples, purge=1), _huber_weight(move))
+        model = fit_forest(rows, trees) if kind == "forest" else fit_boosted(rows, trees)[0]
         scored = with_tree_prediction(scored, model, "move")
-        weights = model.featureImportances.toArray().tolist() if model else [0.0] * len(features)
+        weights = importances(model) if model else [0.0] * len(features)
     predicted = F.col("close") * (1 + F.coalesce("move", F.lit(0)) * _usual_return_pct(1) / 100)
     scored = scored.withColumns({"model": F.lit(kind), "predicted": predicted})
     return scored.select("symbol", "fold", "model", "close", "close_in_1", "predicted"), weights
@@ -105,7 +106,7 @@ def compare_regressors(
         levels.with_distances(located, _LEVELS, "close"), _PRICE_FEATURES, [1], WARMUP_BARS - 1
     )
     samples = materialize(samples.where(F.col("samples") >= min_samples).withColumn("fold", F.expr(folds.fold)))
-    samples = lay_out(samples, _BAR).withColumn("x", tree_inputs(features))
+    samples = samples.withColumn("x", tree_inputs(features))
 
     def validated(case: tuple[str, int]) -> DataFrame:
         kind, fold = case
@@ -157,11 +158,11 @@ def multi_horizon_regression(
         .drop(*features.columns)
     )
     number, cut = F.col("sample_no"), F.col("cut")
-    training, held_out = lay_out(samples.where(number < cut), _BAR), samples.where(number >= cut)
+    training, held_out = samples.where(number < cut), samples.where(number >= cut)
 
     def predicted(horizon: int) -> DataFrame:
         move, known = _return_pct(horizon) / _usual_return_pct(horizon), training.where(number + horizon < cut)
-        model = fit_trees(examples(known, move, Timeline(number, cut, horizon), _huber_weight(move)), "boosting", trees)
+        model, _ = fit_boosted(examples(known, move, Timeline(number, cut, horizon), _huber_weight(move)), trees)
         return with_tree_prediction(held_out, model, "move").select(
             *_BAR,
             F.lit(horizon).alias("horizon"),
