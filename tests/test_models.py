@@ -21,7 +21,7 @@ from tickloom.models import store
 from tickloom.models.forecaster import INPUT_SETS, OutsideForecaster, QuantileForecaster
 from tickloom.models.linear import Fit, LinearGrid
 from tickloom.models.trees import TreeSettings, tree_inputs
-from tickloom.operators import series
+from tickloom.operators import cleaning, series
 from tickloom.operators.forecasts import HORIZONS
 from tickloom.plans import (
     barrier_models,
@@ -34,6 +34,7 @@ from tickloom.plans import (
     inputs,
     regressors,
 )
+from tickloom.sources import bookmarks
 from tickloom.sources.logs import read_current, read_log
 from tickloom.sources.tables import QUANTILE_LEVELS
 
@@ -163,6 +164,24 @@ def test_serving_features_only_the_bars_that_it_needs(spark, trending, monkeypat
     assert len(features.columns) == 78 and windowed[0].count() == 2 * features.formulas.lookback + 12
 
 
+def test_serving_again_shuffles_only_recent_bars_unless_an_old_one_changed(spark, tmp_path, monkeypatch):
+    rows, features, shuffled = trending_bars(), INPUT_SETS["standard"], []
+    corrected = rows[4400] | {"row_id": 10**6, "volume": 1e5}
+    valid_minute_bars = cleaning.valid_minute_bars
+    monkeypatch.setattr(cleaning, "valid_minute_bars", lambda rows: shuffled.append(rows) or valid_minute_bars(rows))
+    for delivered in (rows[:4100:2] + rows[4100:4290] + rows[4300:5350], [*rows[4290:4300], corrected]):
+        tables = write_tables(tmp_path, minute_bars=delivered)
+        deliveries = spark.read.parquet(f"{tables}/minute_bars.parquet")
+        newest = bookmarks.newest_bars(deliveries, features.formulas, f"{tmp_path}/bookmarks")
+    counts = dict(shuffled[-1].groupBy("symbol").count().collect())
+    assert counts == {"STOCK": 121 + 10, "YOUNG": 121, "INDEX": 900 + 1}
+
+    whole = series.with_formulas(inputs.minute_bars(spark, tables), features.formulas)
+    expected = whole.join(newest, ["symbol", "ts"], "left_semi").withColumnRenamed("seq", "earlier_bars")
+    assert_same(*(side.select("symbol", "earlier_bars", *features.columns) for side in (newest, expected)))
+    assert column(newest, "spacing", "symbol") == [60, 120, 60]
+
+
 def test_large_flows_reach_the_trees_unchanged(spark):
     flows = spark.createDataFrame([(2e6, -3e12, float("nan"), float("inf"))], "a double, b double, c double, d double")
     assert flows.select(tree_inputs(flows.columns)).first()[0] == [2e6, -3e12, 0, 0]
@@ -266,7 +285,7 @@ def test_barrier_study_has_skill_and_ignores_test_bars(spark, built_tables, tmp_
     assert auc((row.p_up for row in decided), (row.up_first for row in decided)) > 0.65
     assert read_log(spark, f"{tmp_path}/barrier_runs").count() == 12
     saved = PipelineModel.load(f"{store.version_folder(spark, f'{tmp_path}/barrier_models')}/pipeline")
-    assert [stage.getNumTrees in range(1, 5) for stage in saved.stages[3:-1]] == [True] * 6
+    assert [len(stage.model().trees) in range(1, 5) for stage in saved.stages[3:-1]] == [True] * 6
     exported = spark.read.csv(f"{tmp_path}/test_scores", sep=";", header=True).dropna(subset=["ts", "close", "p_up"])
     assert exported.count() == sum(row["stage"] == "test" for row in expected)
 
@@ -421,7 +440,7 @@ def test_size_sweep(spark, tmp_path):
 
 
 def test_regressor_comparison(spark, trending, tmp_path):
-    results = grouped(rows_of(regressors.compare_regressors(spark, trending, tmp_path, FEW_TREES)), "symbol")
+    results = grouped(rows_of(regressors.compare_regressors(spark, trending, tmp_path)), "symbol")
     assert set(results) == {"STOCK", "INDEX"}
     for symbol, rows in results.items():
         changes = np.diff([bar.close for bar in plain.minute_bars(trending)[symbol]])
@@ -439,7 +458,7 @@ def test_multi_horizon_regression(spark, trending):
         for bars, h in product(plain.minute_bars(trending).values(), (5, 60))
         for i in range(120 + 4 * (len(bars) - 180) // 5, len(bars) - 60)
     ]
-    result = regressors.multi_horizon_regression(spark, trending, horizons=(5, 60), trees=FEW_TREES)
+    result = regressors.multi_horizon_regression(spark, trending, horizons=(5, 60))
     assert_same(result.drop("predicted_return_pct"), expected)
     near = result.where("horizon = 5").toArrow().to_pandas()
     assert ((near.predicted_return_pct - near.actual_return_pct) ** 2).mean() < 0.8 * (near.actual_return_pct**2).mean()
