@@ -54,7 +54,9 @@ def plain_trade(entry, style):
     stop, fills, row = -300, [], vars(entry) | {"exit_style": style, "exit_reason": "open"}
     targets = [200, 900] if kind == "partial" else [int(distance)] * (kind == "target")
     for bar in entry.series[entry.seq + (entry.entry_type == "reclaim") :]:
-        opening, *reach = (entry.direction * (round(p / bar.tick_size) - entry.entry_ticks) for p in (bar.open, bar.high, bar.low))
+        opening, *reach = (
+            entry.direction * (round(p / bar.tick_size) - entry.entry_ticks) for p in (bar.open, bar.high, bar.low)
+        )
         reason = None
         if min(reach) <= stop:
             reason, fills = "stop", [*fills, min(stop, opening) - 73]
@@ -64,7 +66,9 @@ def plain_trade(entry, style):
         elif bar.seq > entry.seq and kind == "trail":
             stop = max(stop, max(reach) - int(distance))
         if reason:
-            row |= {"exit_reason": reason, "exit_bar_no": bar.bar_no, "exit_seq": bar.seq, "net_ticks": plain.mean(fills)}
+            row |= {
+                "exit_reason": reason, "exit_bar_no": bar.bar_no, "exit_seq": bar.seq, "net_ticks": plain.mean(fills)
+            }
             break
     return SimpleNamespace(**row)
 
@@ -99,8 +103,14 @@ def play(bars, start, entry, rules, is_limit):
 
 def test_exits_in_units_of_risk_match_trading_bar_by_bar(spark, built_tables):
     usual = TradeRules(stop_buffer_bps=0.5, min_risk_bps=3.0, max_risk_bps=None, target_r=None, hold_bars=120)
-    styles = [{"target_r": 0.5}, {"partial_r": 1.0, "target_r": 3.0}, {"breakeven_r": 1.0, "target_r": 2.0}, {"trail_r": 1.0}]
-    rules = {f"{n}/{limit}": replace(usual, **style, limit_entry=limit) for n, style in enumerate(styles) for limit in (False, True)}
+    styles = [
+        {"target_r": 0.5}, {"partial_r": 1.0, "target_r": 3.0}, {"breakeven_r": 1.0, "target_r": 2.0}, {"trail_r": 1.0}
+    ]
+    rules = {
+        f"{n}/{limit}": replace(usual, **style, limit_entry=limit)
+        for n, style in enumerate(styles)
+        for limit in (False, True)
+    }
     bars, expected = plain.range_bars(built_tables)["FUT"], []
     for bar in bars[::37]:
         side = 1 if bar.seq % 2 else -1
@@ -110,7 +120,8 @@ def test_exits_in_units_of_risk_match_trading_bar_by_bar(spark, built_tables):
             expected.append(("FUT", setup, bar.seq, *entry, *result))
     expected = spark.createDataFrame(
         expected,
-        "symbol string, setup string, seq long, direction int, entry_price double, stop_ref double, exit_seq long, gain double",
+        "symbol string, setup string, seq long, direction int, entry_price double, stop_ref double, "
+        "exit_seq long, gain double",
     )
     entries = exits.with_risk(exits.with_rules(expected.drop("exit_seq", "gain"), rules))
     trades = exits.resolve_exits(entries, number_rows(inputs.range_bars(spark, built_tables), BY_BAR_NO), 120)
@@ -132,9 +143,13 @@ def test_trades_match_trading_bar_by_bar(spark, tables):
 def test_trades_worked_by_hand_across_many_pages(spark, page_bars):
     """Price touches +200 on bar 1, gaps to +250 on bar 150 and to -320 on bar 300. ``DOWN`` mirrors ``UP``."""
     moves, sides = [0, 200, *[150] * 148, 250, *[160] * 149, -320], {"DOWN": -1, "UP": 1}
-    bars = [(name, n, n + 7, *[1000.0 + side * move] * 4, 1.0) for name, side in sides.items() for n, move in enumerate(moves)]
+    bars = [
+        (name, n, n + 7, *[1000.0 + side * move] * 4, 1.0)
+        for name, side in sides.items()
+        for n, move in enumerate(moves)
+    ]
     bars += [("OPEN", n, n + 7, *[1000.0] * 4, 1.0) for n in range(9)]
-    schema = "symbol string, seq long, bar_no long, open double, high double, low double, close double, tick_size double"
+    schema = "symbol string, seq long, bar_no long, " + ", ".join(f"{c} double" for c in (*market.PRICES, "tick_size"))
     entries = spark.createDataFrame(
         [(name, 1, "retest", side, 1000, 0) for name, side in (sides | {"OPEN": 1}).items()],
         "symbol string, first_bar_no long, entry_type string, direction int, entry_ticks long, seq long",
@@ -175,7 +190,9 @@ def test_features_use_only_the_flow_before_each_entry(spark, shared_tables):
 
     for trade in plain_trades(shared_tables, ["target_200"]):
         last_start, way = trade.series[trade.seq - 1].ts - MINUTE, trade.direction
-        near, far = ([m for m in flow.get(trade.symbol, []) if 0 <= (last_start - m.ts) / MINUTE < n] for n in (15, 240))
+        near, far = (
+            [m for m in flow.get(trade.symbol, []) if 0 <= (last_start - m.ts) / MINUTE < n] for n in (15, 240)
+        )
         whale, retail, volume, count = (sum(known(near, n)) for n in ("vd_whale", "vd_retail", "volume", "trade_count"))
         interest, funding, skew = known(near, "oi_close"), known(far, "funding_rate"), known(far, "book_skew")
         features = {
@@ -194,7 +211,11 @@ def test_features_use_only_the_flow_before_each_entry(spark, shared_tables):
 
 @pytest.mark.parametrize(
     ("job", "planted"),
-    [(clusters.cluster_entry_ranking, False), (clusters.cluster_entry_ranking, True), (clusters.cluster_flow_ranking, True)],
+    [
+        (clusters.cluster_entry_ranking, False),
+        (clusters.cluster_entry_ranking, True),
+        (clusters.cluster_flow_ranking, True),
+    ],
 )
 def test_ranking_finds_a_link_only_where_there_is_one(spark, tmp_path, job, planted):
     """Prices have no drift here; a lasting one would by itself favour retests over reclaims."""
@@ -203,12 +224,16 @@ def test_ranking_finds_a_link_only_where_there_is_one(spark, tmp_path, job, plan
     if planted:
         leaning, minutes = {}, {}
         for trade in plain_trades(folder, ["target_200"]):
-            before, lean = trade.series[trade.seq - 1], trade.direction * (50.0 if trade.exit_reason == "target" else -50.0)
+            before, lean = trade.series[trade.seq - 1], trade.direction * (
+                50.0 if trade.exit_reason == "target" else -50.0
+            )
             leaning[trade.symbol, before.bar_no] = {"ask": 100 + lean, "bid": 100 - lean}
             minute = {"symbol": trade.symbol, "ts": before.ts.replace(second=0) - MINUTE}
             minutes[tuple(minute.values())] = minute | {"book_skew": lean / 100}
         rows = [row | leaning.get((row["symbol"], row["bar_no"]), {}) for row in rows]
-        folder = write_tables(tmp_path / "planted", instruments=market.INSTRUMENTS, range_bars=rows, perp_flow=minutes.values())
+        folder = write_tables(
+            tmp_path / "planted", instruments=market.INSTRUMENTS, range_bars=rows, perp_flow=minutes.values()
+        )
 
     (result,) = rows_of(job(spark, folder).where("symbol = 'FUT'"))
     assert result.gain == pytest.approx(result.top_rate - result.rest_rate)

@@ -15,13 +15,17 @@ from tickloom.sources.tables import VENUE_MEASURES
 
 def test_measure_correlations_equal_those_of_pandas(spark, tables):
     expected = []
-    for (symbol, venue), rows in duck(tables, "SELECT DISTINCT * FROM venue_minutes").to_pandas().groupby(["symbol", "venue"]):
+    for (symbol, venue), rows in duck(
+        tables, "SELECT DISTINCT * FROM venue_minutes"
+    ).to_pandas().groupby(["symbol", "venue"]):
         measures = rows[sorted(VENUE_MEASURES)].astype(float)
         matrix, known = measures.corr(), measures.notna().astype(int)
         counts = known.T @ known
         for a, b in combinations(measures, 2):
             r = None if np.isnan(matrix[a][b]) else matrix[a][b]
-            expected.append({"symbol": symbol, "venue": venue, "measure_a": a, "measure_b": b, "n": counts[a][b], "correlation": r})
+            expected.append(
+                {"symbol": symbol, "venue": venue, "measure_a": a, "measure_b": b, "n": counts[a][b], "correlation": r}
+            )
     assert_same(datasets.measure_correlations(spark, tables), expected, tolerance=1e-10)
 
 
@@ -30,6 +34,7 @@ def test_a_pair_is_exact_on_rows_that_are_unlike_the_rest_of_its_columns(spark,
     far = [(2.0**30 + step, float(other), 0.1, None) for step, other in ((0, 1), (1, 3), (2, 2))]
     rest = [(float(n), None, float(n % 3), None) for n in range(50)] + [(float("nan"), float("inf"), 1.0, 4.0)]
     rows = spark.createDataFrame(far + rest, "a double, b double, c double, d double").selectExpr("'all' AS key", "*")
-    found = {row.feature + row.other: (row.n, row.r) for row in rows_of(pairwise_correlations(rows.repartition(tasks), ["key"], "abcd"))}
+    pairs = rows_of(pairwise_correlations(rows.repartition(tasks), ["key"], "abcd"))
+    found = {row.feature + row.other: (row.n, row.r) for row in pairs}
     assert found["ab"] == (3, pytest.approx(0.5, abs=1e-12))
     assert (found["bc"], found["cd"], found["bd"], found["ac"][0]) == ((3, None), (1, None), (0, None), 53)

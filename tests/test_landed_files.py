@@ -150,7 +150,9 @@ def test_one_large_export_is_read_by_several_tasks_and_keeps_its_order(spark, tm
     # Made up for the test: all bars share one time, so only their place in the file orders them.
     closes = [(7919 * number) % 3001 for number in range(3000)]
     lines = [";".join(["01.02.2025 10:00:00", *[str(close)] * (len(EXPORT_COLUMNS) - 1)]) for close in closes]
-    (tmp_path / "FUT_all.csv").write_bytes("\r\n".join(["\ufeff" + ";".join(EXPORT_COLUMNS.values()), "", *lines]).encode())
+    (tmp_path / "FUT_all.csv").write_bytes(
+        "\r\n".join(["\ufeff" + ";".join(EXPORT_COLUMNS.values()), "", *lines]).encode()
+    )
     headers, scanned = landed.scan_csv_folder(spark, str(tmp_path), "export_csv")
     assert scanned.selectExpr("spark_partition_id()").distinct().count() > 10
     bars = landed.export_bars(landed.export_values(landed.export_files(headers), lines=scanned))

@@ -235,7 +235,8 @@ def trade_entries(entries: DataFrame, pages: DataFrame, styles: Mapping[str, Exi
     }
 
     key, has_ended, ended = ["symbol", "first_bar_no", "exit_style"], trade["exit"].isNotNull(), None
-    running = styled.withColumns({"trade": outset, "start": F.col("seq") + (F.col("entry_type") != "retest").cast("int")})
+    first_tested = F.col("seq") + (F.col("entry_type") != "retest").cast("int")
+    running = styled.withColumns({"trade": outset, "start": first_tested})
     while True:
         walked = materialize(
             running.withColumn("page", F.floor(F.col("start") / page_bars))
@@ -258,7 +259,9 @@ def trade_entries(entries: DataFrame, pages: DataFrame, styles: Mapping[str, Exi
     )
 
 
-def with_flow_features(entries: DataFrame, flow: DataFrame, recent_minutes: int = 15, usual_minutes: int = 240) -> DataFrame:
+def with_flow_features(
+    entries: DataFrame, flow: DataFrame, recent_minutes: int = 15, usual_minutes: int = 240
+) -> DataFrame:
     """Describe entries by the distinct minutes of ``perp_flow`` that had ended by their ``cutoff``.
 
     Signed features are positive where they favour the entry's ``direction``. Entries without flow get nulls.

@@ -47,7 +47,8 @@ def form_bars(minutes: DataFrame, rule: Scan, gap_minutes: float = 5) -> DataFra
 
     The rule emits rows of ``FORMED_BAR`` and must give each a ``start_ts``.
     """
-    sessions = sessionize(minutes, gap_minutes, BY_MINUTE).select("symbol", "session_no", "ts", *PRICES, "volume", "tick_size")
+    sessions = sessionize(minutes, gap_minutes, BY_MINUTE)
+    sessions = sessions.select("symbol", "session_no", "ts", *PRICES, "volume", "tick_size")
     formed = materialize(keyed_scan(sessions, ["symbol", "session_no"], ["ts"], rule, FORMED_BAR))
     in_time = Series(["symbol"], ["start_ts", "session_no", "emitted_no"], "unix_seconds(start_ts) / 60")
     values = formed.drop("symbol", "session_no", "emitted_no").columns

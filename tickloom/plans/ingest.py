@@ -73,7 +73,9 @@ def ingest_live_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def _csv_files(spark: SparkSession, data_dir: str, csv_dir: str | None, kind: str) -> tuple[DataFrame, DataFrame | None]:
+def _csv_files(
+    spark: SparkSession, data_dir: str, csv_dir: str | None, kind: str
+) -> tuple[DataFrame, DataFrame | None]:
     """The headers and lines of the files in ``csv_dir``, or else the landed files, whose bodies hold their lines."""
     if csv_dir:
         return landed.scan_csv_folder(spark, csv_dir, kind)

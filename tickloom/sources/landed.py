@@ -68,13 +68,14 @@ def read_landed_folder(spark: SparkSession, path: str, kind: str, symbol_pattern
     The symbol is the first group of ``symbol_pattern`` in the file name. ``file_id`` rises with the
     modification time and is the same on every read.
     """
-    return spark.read.text(path, wholetext=True).select(*_file_columns(kind, symbol_pattern), F.col("value").alias("body"))
+    whole_files = spark.read.text(path, wholetext=True)
+    return whole_files.select(*_file_columns(kind, symbol_pattern), F.col("value").alias("body"))
 
 
 def scan_csv_folder(
     spark: SparkSession, path: str, kind: str, symbol_pattern: str = SYMBOL_IN_NAME
 ) -> tuple[DataFrame, DataFrame]:
-    """CSV files of any size on disk: as by :func:`read_landed_folder` with only the header as ``body``, and their lines.
+    """CSV files of any size: as by :func:`read_landed_folder` with only the header as ``body``, and their lines.
 
     A line has its ``file_id``, its ``line_text`` and a ``line_no`` that counts from the header's 0. Spark cuts each
     file into splits, which are read in parallel. A first pass counts the lines of each split, and the sums of these

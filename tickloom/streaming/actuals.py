@@ -60,8 +60,8 @@ class ActualsView:
             spark, lambda: self.replay.stretches(rows), lambda: self.forecasts.append(made.dropna(subset="base_ts"))
         )
         settled, due_at = F.col("settled_ts"), clock.plus_minutes("base_ts", _DUE_MINUTES)
-        last_settled = F.max(F.when(F.col("ts") < F.col("since"), F.col("ts")))
-        spans = materialize(closes.groupBy("symbol").agg(last_settled.alias("settled_ts"), F.max("ts").alias("newest_ts")))
+        last_settled = F.max(F.when(F.col("ts") < F.col("since"), F.col("ts"))).alias("settled_ts")
+        spans = materialize(closes.groupBy("symbol").agg(last_settled, F.max("ts").alias("newest_ts")))
         # A symbol's first bars are the nearest to all of its forecasts, however old.
         first = None
         if spans.where(settled.isNull()).isEmpty() and not spans.isEmpty():

@@ -12,7 +12,7 @@ _FORMULAS = indicators.macd() + indicators.rsi([14]) + indicators.atr([14]) + in
 
 
 class IndicatorView:
-    """The indicators of every arriving bar. Bars in order cost only their own windows; a late one redoes what follows."""
+    """The indicators of every arriving bar. A late one redoes those that follow it."""
 
     def __init__(self, folder: str):
         self.replay = Replay(folder, ["high", "low", "close", "volume"], _FORMULAS.lookback, _FORMULAS)

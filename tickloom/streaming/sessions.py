@@ -46,9 +46,10 @@ def session_totals(range_bars: DataFrame, gap_minutes: int = 45) -> DataFrame:
         for pieces in batches:
             after = merged(pd.concat([after, pieces]))
         state.update(tuple(after[name].tolist() for name in _TOTALS))
-        yield pd.concat([after, before, before]).drop_duplicates(["session_start", "bars"], keep=False)
+        changes = [pd.concat([after, before, before]).drop_duplicates(["session_start", "bars"], keep=False)]
         if before is not None:
-            yield before[~before["session_start"].isin(after["session_start"])].assign(bars=0)
+            changes.append(before[~before["session_start"].isin(after["session_start"])].assign(bars=0))
+        yield from filter(len, changes)
 
     times = ("session_start", "session_end")
     bars = valid_range_bars(range_bars).select(

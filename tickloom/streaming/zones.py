@@ -33,7 +33,7 @@ class EventLog:
         """Log the events on the replayed ``bars``. A bar that may have had some before gets a list in any case."""
         fields = self.log.schema["events"].dataType.elementType.names
         lists = events.groupBy(*self.log.keys).agg(F.collect_list(F.struct(*fields)).alias("events"))
-        replayed = bars.where(F.col("ts") >= F.col("since")).select("symbol", F.col("ts").alias("event_ts"), "known_until")
+        replayed = bars.where(F.col("ts") >= F.col("since")).withColumnRenamed("ts", "event_ts")
         may_differ = F.col("events").isNotNull() | (F.col("event_ts") <= F.col("known_until"))
         self.log.append(replayed.join(lists, self.log.keys, "left").where(may_differ), batch)
 
