@@ -63,8 +63,9 @@ PRIOR_COEFFICIENTS, PRIOR_PRECISION = (-5.0, 1.0, 7.0), 0.25
 FOLDS = 5
 CACHED_WORDS = 400_000
 SLICE_BYTES = 2 << 20
-# A large lexicon has many large states, so their (node, edits) and (awaited letter, node, edits) are kept as bytes.
-MEMBER, HALF_SWAP = Struct("<IB"), Struct("<IIB")
+# A large lexicon has very many states, so each is one string of bytes: the number of its (node, edits), those, and
+# its (awaited letter, node, edits).
+COUNT, MEMBER, HALF_SWAP = Struct("<I"), Struct("<IB"), Struct("<IIB")
 
 CHARACTERS = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
 IS_LETTER, IS_LETTER_OR_DIGIT = np.strings.isalpha(CHARACTERS), np.strings.isalnum(CHARACTERS)
@@ -264,18 +265,16 @@ class LexiconAutomaton:
         self.alphabet = {letter for children in self.children for letter in children}
         self.longest_match = max((len(term) + edits for term, edits in self.term_at.values()), default=0)
         self.endings = {node for node, (term, _) in self.term_at.items() if term.endswith(ANY_ENDING)}
-        self.numbers, self.states, self.moves, self.accepted = {}, [], [], []
+        self.numbers, self.states, self.moves, self.accepted = {}, [], [], {}
         self.dead, self.start = self._state([], []), self._state([(0, 0)], [])
 
     def matches(self, word: str) -> list[tuple[str, int]]:
         """Every term within its allowed edits of ``word``, with the edit distance."""
-        state, moves = self.start, self.moves
+        state = self.start
         for letter in word:
-            following = moves[state].get(letter)
-            state = self._read(state, letter) if following is None else following
-            if state == self.dead:
+            if (state := self._read(state, letter)) == self.dead:
                 break
-        return self.accepted[state]
+        return self.accepted.get(state, [])
 
     def matching_words(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The numbers of the words that match a term, of those between ``starts`` and ``ends`` in some code points.
@@ -289,7 +288,7 @@ class LexiconAutomaton:
             pairs = pa.array(states << 32 | codes.take(starts + step)).dictionary_encode()
             targets = [self._read(pair >> 32, chr(pair & 0xFFFFFFFF)) for pair in pairs.dictionary.to_numpy().tolist()]
             pair_of_word, is_over = pairs.indices.to_numpy(), starts + (step + 1) == ends
-            accepts = np.array([bool(self.accepted[target]) for target in targets], bool).take(pair_of_word)
+            accepts = np.array([target in self.accepted for target in targets], bool).take(pair_of_word)
             found.append(words[is_over & accepts])
             states = np.array(targets, np.int64).take(pair_of_word)
             alive = np.flatnonzero(~is_over & (states != self.dead))
@@ -298,26 +297,29 @@ class LexiconAutomaton:
         return np.concatenate([*found, words])
 
     def _read(self, state: int, letter: str) -> int:
-        letter = letter if letter in self.alphabet else ""
-        if letter not in self.moves[state]:
-            members, half_swaps = self.states[state]
-            begun = HALF_SWAP.iter_unpack(half_swaps)
-            reached, swaps = [(node, edits) for awaited, node, edits in begun if chr(awaited) == letter], []
-            for node, edits in MEMBER.iter_unpack(members):
-                children = self.children[node]
-                if edits < self.budget[node]:
-                    reached += [(other, edits + 1) for other in (node, *children.values())]
-                    swaps += [
-                        (ord(skipped), self.children[child][letter], edits + 1)
-                        for skipped, child in children.items()
-                        if letter in self.children[child]
-                    ]
-                if letter in children:
-                    reached.append((children[letter], edits))
-                if node in self.endings:
-                    reached.append((node, edits))
-            self.moves[state][letter] = self._state(reached, swaps)
-        return self.moves[state][letter]
+        letter, moves = letter if letter in self.alphabet else "", self.moves[state]
+        # Most states have been left by only a letter or two, so moves are a flat tuple of letters and their targets.
+        if letter in moves:
+            return moves[moves.index(letter) + 1]
+        packed = self.states[state]
+        middle = COUNT.size + COUNT.unpack_from(packed)[0] * MEMBER.size
+        begun = HALF_SWAP.iter_unpack(packed[middle:])
+        reached, swaps = [(node, edits) for awaited, node, edits in begun if chr(awaited) == letter], []
+        for node, edits in MEMBER.iter_unpack(packed[COUNT.size : middle]):
+            children = self.children[node]
+            if edits < self.budget[node]:
+                reached += [(other, edits + 1) for other in (node, *children.values())]
+                swaps += [
+                    (ord(skipped), self.children[child][letter], edits + 1)
+                    for skipped, child in children.items()
+                    if letter in self.children[child]
+                ]
+            if letter in children:
+                reached.append((children[letter], edits))
+            if node in self.endings:
+                reached.append((node, edits))
+        self.moves[state] = (*moves, letter, target := self._state(reached, swaps))
+        return target
 
     def _state(self, reached: list[tuple[int, int]], half_swaps: list[tuple[int, int, int]]) -> int:
         """The number of the state of these (node, edits) and all that follow from them by omitting letters."""
@@ -330,16 +332,15 @@ class LexiconAutomaton:
                     reached += [(child, edits + 1) for child in self.children[node].values()]
                 if ANY_ENDING in self.children[node]:
                     reached.append((self.children[node][ANY_ENDING], edits))
-        state = (
-            b"".join(starmap(MEMBER.pack, sorted(fewest.items()))),
-            b"".join(starmap(HALF_SWAP.pack, sorted(half_swaps))),
-        )
+        members, swaps = starmap(MEMBER.pack, sorted(fewest.items())), starmap(HALF_SWAP.pack, sorted(half_swaps))
+        state = b"".join([COUNT.pack(len(fewest)), *members, *swaps])
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
             self.states.append(state)
-            self.moves.append({})
+            self.moves.append(())
             ended = [(*self.term_at[node], edits) for node, edits in fewest.items() if node in self.term_at]
-            self.accepted.append([(term, edits) for term, allowed, edits in ended if edits <= allowed])
+            if accepted := [(term, edits) for term, allowed, edits in ended if edits <= allowed]:
+                self.accepted[self.numbers[state]] = accepted
         return self.numbers[state]
 
 
