@@ -71,6 +71,31 @@ def test_windows_keep_budget_context_and_each_target_once(spark):
     assert histories == {0, 1, 2}
 
 
+def test_windows_are_those_of_adding_one_turn_at_a_time(spark):
+    rng, tokenizer = random.Random(2), Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], chat.DEFAULT_TOKENIZER)
+    )
+    roles = ["system", *["user", "assistant"] * 60]
+    rows = [(1, n, role, " word" * rng.choice([0, 3, 8, 20, 70] if n else [5])) for n, role in enumerate(roles)]
+    system, *sizes = (3 + len(tokenizer.encode(role).ids) + len(tokenizer.encode(text).ids) for *_, role, text in rows)
+    expected, start = [], 0
+    while start < len(sizes):
+        first, end = start, start + 1
+        while first > max(start - 3, 0) and sum(sizes[first - 1 : start]) <= min(25, 64 - system - sizes[start]):
+            first -= 1
+        while end < len(sizes) and system + sum(sizes[first : end + 1]) <= 64:
+            end += 1
+        context = (start + 1, 1 + start - first, end - start) if start else (0, 0, end + 1)
+        expected.append((*context, system + sum(sizes[first:end])))
+        start = end
+    windows = format_conversations(
+        spark.createDataFrame(rows, SCHEMA), max_tokens=64, history_tokens=25, history_turns=3
+    )
+    assert sorted(
+        (row.first_turn, row.n_repeated, row.n_new, len(row.input_ids)) for row in windows.collect()
+    ) == expected
+
+
 def test_whole_table_reads_back(spark, shared_tables):
     turns = spark.read.parquet(f"{shared_tables}/conversations.parquet")
     assert read_back(format_conversations(turns)) == plain_digests(turns.collect())

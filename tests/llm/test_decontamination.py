@@ -107,7 +107,9 @@ def test_short_items_allow_their_share_of_substitutions(spark):
             expected |= {(len(texts), length)} if len(replaced) <= (length >= 7) + (length >= 13) else set()
             texts.append((len(texts), " ".join(["before", *quoted, "after"])))
     benchmark = spark.createDataFrame([(length, " ".join(item)) for length, item in items.items()], BENCHMARK)
-    assert {row[:2] for row in benchmark_overlaps(spark.createDataFrame(texts, DOCUMENTS), benchmark).collect()} == expected
+    assert {
+        row[:2] for row in benchmark_overlaps(spark.createDataFrame(texts, DOCUMENTS), benchmark).collect()
+    } == expected
 
 
 def test_repetitive_text_gives_each_alignment_once(spark):

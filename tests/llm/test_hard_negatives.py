@@ -31,7 +31,7 @@ def mined(rows, every, **settings):
 
 @pytest.mark.parametrize(
     "spread, settings",
-    [(2, {}), (60, {}), (9, {"positives": 40, "negatives": 2, "window_pct": (0, 120)}), (100_000_000, {"negatives": 7})],
+    [(2, {}), (60, {}), (9, {"positives": 40, "negatives": 2, "window_pct": (0, 120)}), (10**8, {"negatives": 7})],
 )
 def test_equals_a_scan_per_window(spark, spread, settings):
     rng = random.Random(spread)

@@ -136,7 +136,9 @@ def test_restricted_files_never_come_out_permissive(spark):
     }
     rows = [(-1, "r", "LICENSE", MIT), *((n, "r", f"src/{n}.py", text) for n, text in enumerate(verdicts))]
     found = scan_licenses(spark.createDataFrame(rows, SCHEMA)).sort("doc_id").collect()[1:]
-    assert [(row.license, row.other_licenses, row.origin) for row in found] == [(*v, "notice") for v in verdicts.values()]
+    assert [
+        (row.license, row.other_licenses, row.origin) for row in found
+    ] == [(*v, "notice") for v in verdicts.values()]
 
 
 def test_notices_anywhere_in_the_whole_table(spark, shared_tables, corpus):

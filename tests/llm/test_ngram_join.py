@@ -58,7 +58,9 @@ def test_components_and_links_equal_those_of_all_pairs(spark, words, percent):
     rows = drifting_texts(seed=words)
     documents = spark.createDataFrame(rows, SCHEMA)
     settings = JoinSettings(words, percent / 100, fragment_bits=2, block_bytes=15_000, salt_rows=4)
-    assert sorted(map(tuple, jaccard_components(documents, settings).collect())) == plain_components(rows, words, percent)
+    assert sorted(
+        map(tuple, jaccard_components(documents, settings).collect())
+    ) == plain_components(rows, words, percent)
 
     sets = [shingles(text, words) for _, text in rows]
     class_of = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]

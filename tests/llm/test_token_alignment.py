@@ -23,7 +23,8 @@ from tickloom.llm.token_alignment import align_tokens, alignment_report, documen
 
 # Made up for the test: texts at which tokenizers and word splitting tend to go wrong.
 ODD_TEXTS = [
-    None, "", " ", "   ", "a", "plain words here", "plain words here", "  two  spaces   and a tail  ", "tab\t and\n\n line \n",
+    None, "", " ", "   ", "a", "plain words here", "plain words here", "  two  spaces   and a tail  ",
+    "tab\t and\n\n line \n",
     "<|endoftext|> <s> </s> <unk> <0x41>", "has ▁ the space mark", "▁", "café été   x　 y",
     "\U0001f600\U0001f9d1‍\U0001f680 日本語 �", "it's we 'll don 't", "nul \x00 and \x1c \x85 \r\n end;\r ",
     "1234567890 3.14", "x" * 5000, " " * 70 + "indented", "many words " * 60_000,
@@ -65,7 +66,9 @@ def plain_report(rows, paths):
     for (a_id, _), count in counts.items():
         highest[a_id] = max(highest[a_id], count)
     for (doc_id, _), (a, b, a_cuts, b_cuts, _), pairs in zip(rows, alignments, linked):
-        sides = ([",".join(map(str, ids[i:j])) for i, j in pairwise([0, *cuts])] for ids, cuts in ((a, a_cuts), (b, b_cuts)))
+        sides = (
+            [",".join(map(str, ids[i:j])) for i, j in pairwise([0, *cuts])] for ids, cuts in ((a, a_cuts), (b, b_cuts))
+        )
         written = ";".join(map("|".join, zip(*sides)))
         n_best, count_sum = sum(counts[p] == highest[p[0]] for p in pairs), sum(counts[p] for p in pairs)
         digest = written and hashlib.sha256(written.encode()).hexdigest()

@@ -76,7 +76,9 @@ def test_context_does_not_cross_from_one_text_to_the_next():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from('idiot idiots mroon wortless whole mitch you not fine fine fine "'.split()), max_size=25))
+@given(
+    st.lists(st.sampled_from('idiot idiots mroon wortless whole mitch you not fine fine fine "'.split()), max_size=25)
+)
 def test_evidence_equals_a_word_by_word_count(tokens):
     model, words = ToxicityModel(), [(at, token) for at, token in enumerate(tokens) if token != '"']
     quotes = [range(*quote.span()) for quote in re.finditer('"[^"]*"', "".join(token[0] for token in tokens))]

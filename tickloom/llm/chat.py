@@ -78,7 +78,8 @@ def format_conversations(
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. Null roles and texts are empty, repeated rows
     are repeated turns, rows without a ``conv_id`` form one conversation, and other columns are ignored. A new window
-    starts at least every ``section_turns`` turns, which lets many tasks share one long conversation.
+    starts at least every ``section_turns`` turns, which lets many tasks share one long conversation. An empty table
+    gives no rows.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, by default one in the folder ``TOKENIZER_DIR``.
     """

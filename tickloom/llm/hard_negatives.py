@@ -12,7 +12,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.runtime import shared_folder
@@ -39,7 +39,7 @@ def mine_hard_negatives(
     window_pct: tuple[int, int] = (50, 95),
     tile_values: int = 1 << 19,
 ) -> DataFrame:
-    """For each anchor and each of its best ``positives``, the best ``negatives`` within a share of the positive's score.
+    """For each anchor and each of its best ``positives``, the best ``negatives`` within a share of its score.
 
     ``rows`` has ``vec_id``, a ``label`` of any plain type and a ``vector`` of whole numbers. A score is the inner
     product with the anchor; higher ones come first, and ties go to the smaller ``vec_id``. Positives are other rows of

@@ -66,7 +66,8 @@ def remove_repeated_lines(
     Returns all rows and columns, with ``text`` rewritten and ``n_lines`` and ``n_removed`` added or replaced.
     Lines end at line feeds. An earlier line counts even if it is removed itself. Blank lines always stay, a null
     text stays null with 0 lines, and rows without a ``doc_id`` pass unchanged. Rows that share a ``doc_id`` are
-    taken for one document and keep the same line numbers. Texts and lines may have any length.
+    taken for one document and keep the same line numbers. Texts and lines may have any length, and an empty table
+    gives no rows.
 
     A word that is in more than ``tile_rows`` prefixes is spread over several tasks. Rarity is counted over the whole
     corpus in ``2 ** count_bits`` hashed cells of four bytes, which is all that is broadcast; raise it with the

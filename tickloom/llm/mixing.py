@@ -85,7 +85,8 @@ def mix_sources(
     (size times copies) and ``credits``, the shares in which the sources are credited with what is taken. Documents are
     never cut, so a pattern misses its flow by at most half a document, and the copies of its documents differ by one
     at most. The choice depends only on ``seed`` and the rows. Rows with a null or empty ``sources``, or a null or zero
-    size, get no copies. Repeated rows and null ids count as documents like any other; other columns are ignored.
+    size, get no copies. Repeated rows and null ids count as documents like any other; other columns are ignored, and
+    an empty table gives no rows.
 
     Only the patterns, ``MAX_PATTERNS`` at most, reach the driver. A pattern's documents are spread over buckets of
     about ``bucket_rows``, so a dominant source is handled by many tasks.

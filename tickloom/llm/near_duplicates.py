@@ -33,7 +33,7 @@ def simhash_components(
 
     Documents link where their fingerprints differ in at most ``max_distance`` bits. Null, empty and blank texts have
     fingerprint zero and link like any other. Repeated rows each get a result, rows without a ``doc_id`` are left out,
-    other columns are ignored, and texts may have any length.
+    other columns are ignored, texts may have any length, and an empty table gives no rows.
 
     Fingerprints are cut into ``max_distance + key_blocks`` blocks, of which ``key_blocks`` form a join key; more of
     them mean more keys but fewer chance meetings. No bucket of more than ``bucket_rows`` fingerprints is compared

@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 from tickloom.llm.batches import offsets_of, run_offsets, store_table
 from tickloom.llm.components import component_roots
 
-# An n-gram's place in the order is the binary logarithm of its document frequency, followed by so many bits of its hash.
+# An n-gram's place in the order is the binary logarithm of its document frequency, then so many bits of its hash.
 HASH_BITS = 57
 SIGNATURE_WORDS = 4
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -152,7 +152,7 @@ def _ordered_sets(documents: DataFrame, settings: JoinSettings) -> tuple[DataFra
     total_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
     count = ceil(total_bytes / settings.block_bytes)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).repartition(count, "block")
-    # Frequencies are kept per cell of adjacent hashes, 2 ** 32 cells for each block. Sharing one only affects the order.
+    # Frequencies are kept per cell of adjacent hashes, 2 ** 32 cells for each block. Sharing one only costs time.
     cell_width = np.uint64(ceil(2**32 / count))
     schema = StructType.fromDDL(
         "doc_id long, node binary, size long, shared long, signature array<long>, prefix array<long>, "
@@ -188,9 +188,10 @@ def _ordered_sets(documents: DataFrame, settings: JoinSettings) -> tuple[DataFra
     rows = blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(order, schema)
     rows = store_table(rows.withColumn("row", F.monotonically_increasing_id()), "ngram-sets")
     # Copies in different blocks have each stored their set.
-    firsts = rows.where(F.col("shared").isNotNull()).groupBy("node").agg(F.min("row").alias("row")).select("row")
+    sets = rows.where(F.col("shared").isNotNull())
+    firsts = store_table(sets.groupBy("node").agg(F.min("row").alias("row")).select("row"), "ngram-firsts")
     members = rows.select("doc_id", "node", F.col("size").alias("n_shingles"))
-    return members, rows.where(F.col("shared").isNotNull()).join(store_table(firsts, "ngram-firsts"), "row", "left_semi")
+    return members, sets.join(firsts, "row", "left_semi")
 
 
 def _block_sets(block: pa.Table, settings: JoinSettings) -> list[np.ndarray]:
@@ -290,7 +291,8 @@ def _crossing_pairs(postings: DataFrame, settings: JoinSettings) -> DataFrame:
         .groupBy("ngram")
         .agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("length"))
         .where(F.col("largest.count") < F.col("length"))
-        .select("ngram", F.col("largest.root").alias("main"), F.ceil(F.col("length") / settings.salt_rows).alias("salts"))
+        .withColumn("salts", F.ceil(F.col("length") / settings.salt_rows))
+        .select("ngram", F.col("largest.root").alias("main"), "salts")
     )
     mixed = postings.join(lists.checkpoint(), "ngram").checkpoint()
     outsiders = mixed.where(F.col("root") != F.col("main")).select(

@@ -72,7 +72,7 @@ def top_k_search(
     Ties go to the smaller ``vec_id``, and a query gets all rows if there are fewer than ``k``. A term that a vector
     lacks counts as 0, so empty vectors score 0 and lengths may differ. Rows with a null in one of the three columns
     take no part, of rows that share an id the greatest counts, and other columns are ignored. Scores that might not
-    fit 64 bits raise an error.
+    fit 64 bits raise an error. If either side is empty, so is the result.
 
     A task holds one shard of about ``shard_postings`` postings and one block of about ``block_queries`` queries, so
     neither side needs to fit anywhere and copies of a vector are spread like any other rows.

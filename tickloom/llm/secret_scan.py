@@ -82,7 +82,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
 
     Offsets count code points and ends are exclusive. Spans are ordered by start, then by rule; spans of different
     rules may overlap. Null and empty texts have no spans, texts of any length are scanned in whole, repeated rows
-    get equal results, and all other columns are kept.
+    get equal results, all other columns are kept, and an empty table gives no rows.
     """
     scanner = SecretScanner(rules)
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

@@ -346,7 +346,8 @@ def _group_digests(alignments: pa.RecordBatch) -> list[str]:
 
     written, offsets = _flat_bytes(table.cast(pa.large_binary()).take(entries))
     bounds = offsets[alignments["a_ids"].offsets.to_numpy() + alignments["b_ids"].offsets.to_numpy()].tolist()
-    return [hashlib.sha256(written[start : end - 1]).hexdigest() if end > start else "" for start, end in pairwise(bounds)]
+    texts = (written[start:end] for start, end in pairwise(bounds))
+    return [hashlib.sha256(text[:-1]).hexdigest() if len(text) else "" for text in texts]
 
 
 def _summarise(alignments: pa.RecordBatch) -> pa.RecordBatch:

@@ -40,8 +40,8 @@ def count_document_tokens(
     Returns ``path``, ``doc_index`` and ``first_token`` (both from 0 in the file), ``n_tokens`` without the separator,
     and ``terminated``. Adjacent separators enclose a document of 0 tokens. Tokens after a file's last separator are a
     document that is not terminated, and the bytes of an incomplete last token are ignored. A document may span any
-    number of blocks. Empty files and rows with a null path or length give no rows, a file that is listed twice counts
-    once, and other columns are ignored. ``dtype`` is the NumPy type of a token, such as ``<u2`` or ``<u4``.
+    number of blocks. An empty table, empty files and rows with a null path or length give no rows, a file that is
+    listed twice counts once, and other columns are ignored. ``dtype`` is the NumPy type of a token, such as ``<u2``.
     """
     spark = files.sparkSession
     shared_folder(spark)
