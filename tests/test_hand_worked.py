@@ -173,11 +173,11 @@ def test_cluster_entries_wait_until_the_cluster_is_known_to_be_over(spark):
     )
     found = clusters.price_clusters(bars, min_bars=3, envelope_ticks=4)
     assert [(row.first_bar_no, row.last_bar_no) for row in rows_of(found)] == [(0, 2)]
-    entries = rows_of(clusters.cluster_entries(found, bars, min_bars=3, away_ticks=8), "seq")
-    assert [(e.entry_type, e.seq, e.direction, e.entry_price, e.stop_ref) for e in entries] == [
-        ("retest", 6, 1, 101, 100),
-        ("reclaim", 7, -1, 100.5, 108),
-    ]
+    # The close of 110 comes too early. That of 90 breaks and proves at once, and the next bar opens above the edge.
+    entries = rows_of(clusters.cluster_entries(found, clusters.tick_pages(bars), min_bars=3, away_ticks=8))
+    assert [(e.entry_type, e.seq, e.direction, e.entry_ticks) for e in entries] == [("retest", 5, -1, 416)]
+    entries = rows_of(clusters.cluster_entries(found, clusters.tick_pages(bars), min_bars=3, away_ticks=41))
+    assert [(e.entry_type, e.seq, e.direction, e.entry_ticks) for e in entries] == [("reclaim", 5, 1, 416)]
 
 
 def test_entering_zones_on_proof_and_bubbles_at_once(spark):
