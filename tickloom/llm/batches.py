@@ -1,17 +1,37 @@
-"""Arrow batches of bounded size inside tasks, and stored tables between jobs."""
+"""Arrow batches of bounded size inside tasks, values kept between tasks, and stored tables between jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.runtime import output_folder
 
+Value = TypeVar("Value")
+
+
+class PerWorker(Generic[Value]):
+    """What ``build`` makes of some plain arguments, built once per Python worker instead of once per task.
+
+    It lives in a broadcast variable, which a worker lets go as soon as it runs a task that does not use it.
+    """
+
+    def __init__(self, spark: SparkSession, build: Callable[..., Value], *arguments: object) -> None:
+        self.build, self.shared = build, spark.sparkContext.broadcast({"arguments": arguments})
+
+    def get(self) -> Value:
+        """This worker's value."""
+        slot = self.shared.value
+        if "value" not in slot:
+            slot["value"] = self.build(*slot["arguments"])
+        return slot["value"]
+
 
 def store_table(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to the shared folder and read them back. Unlike a checkpoint, this can be read column by column."""

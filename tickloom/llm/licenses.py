@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.batches import PerWorker
 from tickloom.runtime import shared_folder
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.+-]*?)?(\.(txt|md|rst|lesser))?$"
@@ -169,12 +170,12 @@ def scan_licenses(
     an empty table gives no rows.
     """
     shared_folder(files.sparkSession)
-    index = files.sparkSession.sparkContext.broadcast(TemplateIndex(templates))
+    index = PerWorker(files.sparkSession, TemplateIndex, templates)
 
     @F.arrow_udf("struct<license: string, similarity: double, others: array<string>>")
     def stated_license(texts: pa.Array) -> pa.Array:
         fields = {"license": pa.string(), "similarity": pa.float64(), "others": pa.list_(pa.string())}
-        return pa.array([index.value.stated(text.as_py() or "", min_similarity) for text in texts], pa.struct(fields))
+        return pa.array([index.get().stated(text.as_py() or "", min_similarity) for text in texts], pa.struct(fields))
 
     path = F.coalesce("path", F.lit(""))
     segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))

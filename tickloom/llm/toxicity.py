@@ -13,9 +13,9 @@ import sys
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import starmap
-from struct import Struct
+from struct import calcsize, iter_unpack, pack, unpack_from
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.batches import PerWorker
 from tickloom.runtime import shared_folder
 
 # Common English insults, with which the lexicon starts before it has seen any labels.
@@ -65,7 +66,7 @@ CACHED_WORDS = 400_000
 SLICE_BYTES = 2 << 20
 # A large lexicon has very many states, so each is one string of bytes: the number of its (node, edits), those, and
 # its (awaited letter, node, edits).
-COUNT, MEMBER, HALF_SWAP = Struct("<I"), Struct("<IB"), Struct("<IIB")
+COUNT, MEMBER, HALF_SWAP = "<I", "<IB", "<IIB"
 
 CHARACTERS = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
 IS_LETTER, IS_LETTER_OR_DIGIT = np.strings.isalpha(CHARACTERS), np.strings.isalnum(CHARACTERS)
@@ -105,10 +106,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(),
     Only ``text`` is read, in whole. Null and empty texts get the score of a text without hits, repeated rows get equal
     scores, columns with one of the four names are replaced, and an empty table gives no rows. Nothing is shuffled.
     """
+    automaton = _worker_automaton(documents.sparkSession, tuple(model.terms))
 
     @F.arrow_udf("struct<score: double, predicted: int, n_hits: int, n_misspelled: int>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = Scanner(model)
+        scanner = Scanner(model, automaton.get())
         for texts in batches:
             found = scanner.measure(texts.fill_null(""), [model.terms] * len(texts))
             score = _sigmoid(_features(found[:, 0], found[:, 1]) @ model.coefficients)
@@ -186,10 +188,11 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int
     *fold_terms, terms = (
         {word: weights[k] for word, weights in learned if weights[k]} | ToxicityModel().terms for k in range(FOLDS + 1)
     )
+    automaton = _worker_automaton(documents.sparkSession, tuple(terms))
 
     @F.arrow_udf("boolean")
     def resembles_term(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = Scanner(ToxicityModel(terms))
+        scanner = Scanner(ToxicityModel(terms), automaton.get())
         for batch in batches:
             yield pa.array([word not in terms and bool(scanner[word]) for word in batch.to_pylist()], pa.bool_())
 
@@ -197,7 +200,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int
     ordinary_words = COMMON_NEIGHBOURS.union(neighbours.toArrow()["word"].to_pylist()).difference(terms)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = Scanner(ToxicityModel(terms, ordinary_words))
+        scanner = Scanner(ToxicityModel(terms, ordinary_words), automaton.get())
         for batch in batches:
             evidence, n_words = scanner.measure(batch["text"], [fold_terms[k] for k in batch["fold"].to_pylist()]).T[:2]
             yield pa.record_batch({"toxic": batch["toxic"], "evidence": evidence, "n_words": n_words})
@@ -302,10 +305,10 @@ class LexiconAutomaton:
         if letter in moves:
             return moves[moves.index(letter) + 1]
         packed = self.states[state]
-        middle = COUNT.size + COUNT.unpack_from(packed)[0] * MEMBER.size
-        begun = HALF_SWAP.iter_unpack(packed[middle:])
+        middle = calcsize(COUNT) + unpack_from(COUNT, packed)[0] * calcsize(MEMBER)
+        begun = iter_unpack(HALF_SWAP, packed[middle:])
         reached, swaps = [(node, edits) for awaited, node, edits in begun if chr(awaited) == letter], []
-        for node, edits in MEMBER.iter_unpack(packed[COUNT.size : middle]):
+        for node, edits in iter_unpack(MEMBER, packed[calcsize(COUNT) : middle]):
             children = self.children[node]
             if edits < self.budget[node]:
                 reached += [(other, edits + 1) for other in (node, *children.values())]
@@ -332,8 +335,8 @@ class LexiconAutomaton:
                     reached += [(child, edits + 1) for child in self.children[node].values()]
                 if ANY_ENDING in self.children[node]:
                     reached.append((self.children[node][ANY_ENDING], edits))
-        members, swaps = starmap(MEMBER.pack, sorted(fewest.items())), starmap(HALF_SWAP.pack, sorted(half_swaps))
-        state = b"".join([COUNT.pack(len(fewest)), *members, *swaps])
+        members = starmap(partial(pack, MEMBER), sorted(fewest.items()))
+        state = b"".join([pack(COUNT, len(fewest)), *members, *starmap(partial(pack, HALF_SWAP), sorted(half_swaps))])
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
             self.states.append(state)
@@ -345,17 +348,17 @@ class LexiconAutomaton:
 
 
 @lru_cache(maxsize=1)
-def _worker_automaton(terms: tuple[str, ...]) -> LexiconAutomaton:
-    """The automaton that the tasks of one Python worker share, so that its states are worked out once."""
-    return LexiconAutomaton(terms)
+def _worker_automaton(spark: SparkSession, terms: tuple[str, ...]) -> PerWorker[LexiconAutomaton]:
+    """The automaton that training and scoring share in each Python worker, so that its states are worked out once."""
+    return PerWorker(spark, LexiconAutomaton, terms)
 
 
 class Scanner(dict):
     """Maps a word to the terms that it may stand for and their distances, remembering a bounded number of words."""
 
-    def __init__(self, model: ToxicityModel) -> None:
+    def __init__(self, model: ToxicityModel, automaton: LexiconAutomaton | None = None) -> None:
         super().__init__()
-        self.model, self.automaton = model, _worker_automaton(tuple(model.terms))
+        self.model, self.automaton = model, automaton or LexiconAutomaton(model.terms)
 
     def __missing__(self, word: str) -> list[tuple[str, int]]:
         if len(self) >= CACHED_WORDS:
