@@ -91,6 +91,11 @@ def test_groups_that_return_to_the_same_diagonal_are_not_skipped():
     assert (a_lasts.tolist(), b_lasts.tolist()) == ([0, 1, 3, 4, 5, 6], [0, 1, 2, 4, 5, 6])
 
 
+def test_a_trailing_space_is_encoded_even_if_it_is_the_only_new_word(paths):
+    encoder = token_alignment.WordEncoder(*(Path(path).read_bytes() for path in paths))
+    assert [len(ids.flatten()) for ids in encoder.encode(pa.array([b" "]))] == [1, 1]
+
+
 def test_forgetting_words_changes_no_ids(paths, monkeypatch):
     monkeypatch.setattr(token_alignment, "REMEMBERED_BYTES", 600)
     encoder, rng = token_alignment.WordEncoder(*(Path(path).read_bytes() for path in paths)), np.random.default_rng(0)
@@ -100,6 +105,18 @@ def test_forgetting_words_changes_no_ids(paths, monkeypatch):
         assert len(encoder.numbers) < 200
 
 
+def test_random_strings_of_awkward_pieces_are_aligned_as_if_encoded_whole(paths):
+    rng = np.random.default_rng(1)
+    pieces = [" ", " ", " ", "\n", "\t", "\r", "a", "word", "'s", ".", "7", "\u00a0", "\u00e9", "\u65e5", "\x7f", "<s>"]
+    texts = ["".join(rng.choice(pieces, rng.integers(1, 12))) + "\u2581" * (number % 50 == 0) for number in range(3000)]
+    encoder, found = token_alignment.WordEncoder(*(Path(path).read_bytes() for path in paths)), []
+    for start in range(0, len(texts), 10):
+        spaced = pa.array([f" {text}".encode() for text in texts[start : start + 10]])
+        arrays = (array.to_pylist() for array in token_alignment._align_texts(spaced, encoder))
+        found += [(*row[:4], list(zip(*row[4:]))) for row in zip(*arrays)]
+    assert found == list(plain_alignments(texts, paths))
+
+
 def test_odd_texts_are_aligned_as_if_encoded_whole(spark, paths):
     documents = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string").coalesce(2)
     found = [(*row[1:5], list(zip(*row[5:]))) for row in sorted(align_tokens(documents, *paths).collect())]

@@ -12,7 +12,6 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import chain, count, pairwise, repeat
 from pathlib import Path
 
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tickloom.llm.batches import as_lists, bounded_batches, offsets_of, run_offsets, store_table
+from tickloom.llm.batches import PerWorker, as_lists, bounded_batches, offsets_of, run_offsets, store_table
 
 ALIGNMENT_ARRAYS = ("a_ids", "b_ids", "a_group_ends", "b_group_ends", "a_links", "b_links")
 
@@ -70,12 +69,11 @@ def align_tokens(
     Texts of any length are aligned whole, other columns are ignored, and an empty table gives no rows.
     """
     files = Path(byte_level_path).read_bytes(), Path(piece_path).read_bytes()
-    # A Python worker keeps a broadcast value from task to task, and with it the words that it has learned.
-    encoder = documents.sparkSession.sparkContext.broadcast(WordEncoder(*files))
+    encoder = PerWorker(documents.sparkSession, WordEncoder, *files)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            arrays = _align_texts(batch["text"], encoder.value)
+            arrays = _align_texts(batch["text"], encoder.get())
             yield keep.apply(pa.record_batch([batch["doc_id"], *arrays], ["doc_id", *ALIGNMENT_ARRAYS]))
 
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
@@ -178,25 +176,24 @@ def piece_vocabulary(model: bytes) -> Vocabulary:
         bytes.fromhex(piece[3:5]) if re.fullmatch("<0x[0-9A-F]{2}>", piece) else piece.replace("▁", " ").encode()
         for piece in processor.id_to_piece(list(range(processor.get_piece_size())))
     ]
-    return Vocabulary(
-        pa.array(pieces, pa.binary()), lambda texts: processor.encode([text[1:] for text in texts], num_threads=1)
-    )
+    lead = len(processor.encode("a"))
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        # A word put in front takes the added space, so that even a lone space keeps its token.
+        return [ids[lead:] for ids in processor.encode(["a" + text for text in texts], num_threads=1)]
+
+    return Vocabulary(pa.array(pieces, pa.binary()), encode)
 
 
 class WordEncoder:
     """Encodes words by both tokenizers and remembers a bounded amount of them, since most words recur."""
 
     def __init__(self, byte_level_model: bytes, piece_model: bytes) -> None:
-        self.models = byte_level_model, piece_model
+        self.vocabularies = byte_level_vocabulary(byte_level_model), piece_vocabulary(piece_model)
         self.numbers: dict[bytes, int] = {}
         self.sizes, self.uses = np.zeros((2, 0), np.int64)
         self.ids = [pa.array([], pa.list_(pa.int32()))] * 2
 
-    @cached_property
-    def vocabularies(self) -> tuple[Vocabulary, Vocabulary]:
-        """The two tokenizers, loaded where they are first used."""
-        return byte_level_vocabulary(self.models[0]), piece_vocabulary(self.models[1])
-
     def encode(self, words: pa.BinaryArray) -> list[pa.ListArray]:
         """Per vocabulary, the ids of each word, or null where their bytes are not the word's."""
         if self.sizes.sum() > REMEMBERED_BYTES:
