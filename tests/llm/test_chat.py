@@ -8,6 +8,7 @@ import random
 import re
 from itertools import compress, groupby
 
+import pytest
 from tokenizers import Tokenizer
 
 from tickloom.llm import chat
@@ -71,7 +72,8 @@ def test_windows_keep_budget_context_and_each_target_once(spark):
     assert histories == {0, 1, 2}
 
 
-def test_windows_are_those_of_adding_one_turn_at_a_time(spark):
+@pytest.mark.parametrize("section_turns", [1, 7, 256])
+def test_windows_are_those_of_adding_one_turn_at_a_time(spark, section_turns):
     rng, tokenizer = random.Random(2), Tokenizer.from_file(
         os.path.join(os.environ["TOKENIZER_DIR"], chat.DEFAULT_TOKENIZER)
     )
@@ -88,9 +90,8 @@ def test_windows_are_those_of_adding_one_turn_at_a_time(spark):
         context = (start + 1, 1 + start - first, end - start) if start else (0, 0, end + 1)
         expected.append((*context, system + sum(sizes[first:end])))
         start = end
-    windows = format_conversations(
-        spark.createDataFrame(rows, SCHEMA), max_tokens=64, history_tokens=25, history_turns=3
-    )
+    budget = {"max_tokens": 64, "history_tokens": 25, "history_turns": 3}
+    windows = format_conversations(spark.createDataFrame(rows, SCHEMA), section_turns=section_turns, **budget)
     assert sorted(
         (row.first_turn, row.n_repeated, row.n_new, len(row.input_ids)) for row in windows.collect()
     ) == expected
@@ -109,4 +110,8 @@ def test_odd_rows(spark):
     windows = format_conversations(turns)
     assert read_back(windows) == plain_digests(rows)
     assert [(row.conv_id, row.n_new) for row in windows.collect() if row.over_budget] == [(3, 2)]
+    in_sections = format_conversations(turns, section_turns=1)
+    assert in_sections.sort("conv_id", "first_turn").toArrow() == windows.sort("conv_id", "first_turn").toArrow()
+    unnamed = spark.createDataFrame([(None, number, "assistant", "ok") for number in range(9)], SCHEMA)
+    assert [(row.conv_id, row.n_new) for row in format_conversations(unnamed, section_turns=2).collect()] == [(None, 9)]
     assert read_back(format_conversations(turns.limit(0))) == {}

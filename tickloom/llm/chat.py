@@ -14,7 +14,8 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from hashlib import sha256
 from itertools import accumulate, batched, groupby
 from pathlib import Path
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from tickloom.llm.batches import PerWorker
 from tickloom.runtime import shared_folder
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -47,6 +49,7 @@ WINDOW_SCHEMA = pa.schema(
         "over_budget": pa.bool_(),
     }
 )
+SECTION_SCHEMA = pa.schema({"conv_id": pa.int64(), "first_turn": pa.int64(), "end_turn": pa.int64()})
 AUDIT_SCHEMA = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -61,6 +64,45 @@ AUDIT_SCHEMA = pa.schema(
 )
 
 
+@dataclass(frozen=True)
+class Budget:
+    """How many tokens a window may hold, and how many tokens and turns of it may be repeated history."""
+
+    max_tokens: int
+    history_tokens: int
+    history_turns: int
+
+    def window(self, sums: Sequence[int], start: int, system_tokens: int) -> tuple[int, int]:
+        """Where the window whose new turns begin at ``start`` begins and ends, by the prefix sums of turn sizes."""
+        # History gives way to the first new turn, which is taken even if it does not fit.
+        room, least_end = self.max_tokens - system_tokens, min(start + 1, len(sums) - 1)
+        earliest = bisect_left(sums, max(sums[start] - self.history_tokens, sums[least_end] - room))
+        history = min(start, max(earliest, start - self.history_turns))
+        return history, max(least_end, bisect_right(sums, sums[history] + room) - 1)
+
+
+class TurnEncoder:
+    """Turns as token ids, with the template's markers added to a vocabulary."""
+
+    def __init__(self, vocabulary: str) -> None:
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.add_special_tokens([TURN, TEXT, END])
+        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.markers = [self.tokenizer.token_to_id(marker) for marker in (TURN, TEXT, END)]
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a whole text."""
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def turn(self, role: str, text: str) -> dict:
+        """A turn with its ``ids``, and the number of ``text_tokens`` among them."""
+        (turn_id, text_id, end_id), text_ids = self.markers, self.encode(text)
+        ids = [turn_id, *self.encode(role), text_id, *text_ids, end_id]
+        return {"role": role, "text": text, "ids": ids, "text_tokens": len(text_ids)}
+
+
 def format_conversations(
     turns: DataFrame,
     tokenizer_file: str | None = None,
@@ -77,17 +119,16 @@ def format_conversations(
     Turns are never cut: one that cannot fit beside the system turn gets a window of its own, marked ``over_budget``.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. Null roles and texts are empty, repeated rows
-    are repeated turns, rows without a ``conv_id`` form one conversation, and other columns are ignored. A new window
-    starts at least every ``section_turns`` turns, which lets many tasks share one long conversation. An empty table
-    gives no rows.
+    are repeated turns, rows without a ``conv_id`` form one conversation, and other columns are ignored. An empty table
+    gives no rows. Many tasks share a long conversation in sections of about ``section_turns`` turns. Sections are cut
+    where windows end, so that setting does not change the result.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, by default one in the folder ``TOKENIZER_DIR``.
     """
-    if history_turns > section_turns:
-        raise ValueError("history_turns must not exceed section_turns")
     shared_folder(turns.sparkSession)
     vocabulary_path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    vocabulary = turns.sparkSession.sparkContext.broadcast(vocabulary_path.read_text(encoding="utf-8"))
+    encoder = PerWorker(turns.sparkSession, TurnEncoder, vocabulary_path.read_text(encoding="utf-8"))
+    budget = Budget(max_tokens, history_tokens, history_turns)
 
     # Positions come from a global sort, so no conversation has to fit into one task.
     order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
@@ -114,68 +155,110 @@ def format_conversations(
             "part",
             (F.sum("rows").over(earlier_parts) - F.col("rows") - F.col("base")).alias("offset"),
             F.first("system").over(earlier_parts).alias("system"),
+            (F.sum("rows").over(Window.partitionBy("conversation")) > section_turns).alias("is_long"),
         )
         .checkpoint()
     )
-    # The last turns of a section are also sent to the next one as its history.
-    position = F.col("serial") + F.col("offset")
-    first_section, last_section = F.floor(position / section_turns), F.floor((position + history_turns) / section_turns)
-    sections = (
-        ordered.join(parts, ["conversation", "part"])
-        .select(
-            "conversation.conv_id",
-            F.when(position % section_turns == 0, F.col("system")).alias("system"),
-            F.struct(position.alias("position"), "role", "text").alias("turn"),
-            F.explode(F.sequence(first_section, last_section)).alias("section"),
-        )
-        .groupBy("conv_id", (F.col("section") * section_turns).alias("first_turn"))
-        .agg(F.max("system").alias("system"), F.array_sort(F.collect_list("turn")).alias("turns"))
+    placed = ordered.join(parts, ["conversation", "part"]).withColumn("position", F.col("serial") + F.col("offset"))
+    position, first_turn = F.col("position"), F.col("first_turn")
+    sectioned = placed.where(~F.col("is_long")).withColumn("first_turn", F.lit(0).cast("long"))
+    if not parts.where("is_long").isEmpty():
+        long = placed.where("is_long").withColumn("block", F.floor(position / section_turns))
+        # The last turns of a section are also sent to the next one as its history.
+        first, last = F.greatest(first_turn - history_turns, F.lit(0)), F.col("end_turn") - 1
+        blocks = F.sequence(F.floor(first / section_turns), F.floor(last / section_turns))
+        cuts = _cut_sections(long, encoder, budget).withColumn("block", F.explode(blocks))
+        shared_out = long.join(cuts, ["conversation", "block"]).where(position.between(first, last))
+        sectioned = sectioned.unionByName(shared_out.select(*sectioned.columns))
+    sections = sectioned.groupBy("conversation.conv_id", "first_turn").agg(
+        F.max(F.when(position == first_turn, F.col("system"))).alias("system"),
+        F.array_sort(F.collect_list(F.struct("position", "role", "text"))).alias("turns"),
     )
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.add_special_tokens([TURN, TEXT, END])
-        tokenizer.encode_special_tokens = True
-        windows = (
-            window
-            for batch in batches
-            for section in batch.to_struct_array()
-            for window in _section_windows(section.as_py(), tokenizer, max_tokens, history_tokens, history_turns)
-        )
+        windows = (window for section in _rows(batches) for window in _section_windows(section, encoder.get(), budget))
         for some in batched(windows, ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, WINDOW_SCHEMA)
 
     return sections.mapInArrow(render, from_arrow_schema(WINDOW_SCHEMA))
 
 
-def _section_windows(
-    section: dict, tokenizer: Tokenizer, max_tokens: int, history_tokens: int, history_turns: int
-) -> Iterator[dict]:
-    """Fill windows greedily with a section's own turns; the turns before those serve only as history."""
-    turn_id, text_id, end_id = map(tokenizer.token_to_id, (TURN, TEXT, END))
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
-    def tokenised(turn: dict) -> dict:
-        role_ids, text_ids = (tokenizer.encode(turn[part], add_special_tokens=False).ids for part in ("role", "text"))
-        return turn | {"ids": [turn_id, *role_ids, text_id, *text_ids, end_id], "text_tokens": len(text_ids)}
 
-    system = [] if section["system"] is None else [tokenised({"role": "system", "text": section["system"]})]
-    turns = [tokenised(turn) for turn in section["turns"] if turn["position"] >= len(system)]
+def _cut_sections(turns: DataFrame, encoder: PerWorker[TurnEncoder], budget: Budget) -> DataFrame:
+    """Each ``conversation`` in runs of whole windows, from ``first_turn`` up to ``end_turn``, about one per ``block``.
+
+    Turns are measured in parallel. A window starts where the one before it ends, so the sizes alone, four bytes a
+    turn, then stream through one task in order. They are never held together.
+    """
+
+    @F.arrow_udf("int")
+    def measure(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        encoded = map(encoder.get().turn, roles.to_pylist(), texts.to_pylist())
+        return pa.array([len(turn["ids"]) for turn in encoded], pa.int32())
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sections = (
+            {"conv_id": conv_id, "first_turn": first, "end_turn": end}
+            for conv_id, own in groupby(_rows(batches), key=lambda row: row["conv_id"])
+            for first, end in _whole_window_runs(own, budget)
+        )
+        for some in batched(sections, ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, SECTION_SCHEMA)
+
+    return (
+        turns.select("conversation.conv_id", "block", "position", "role", measure("role", "text").alias("size"))
+        .groupBy("conv_id", "block")
+        .agg(
+            F.bool_or((F.col("position") == 0) & (F.col("role") == "system")).alias("has_system"),
+            F.array_sort(F.collect_list(F.struct("position", "size")))["size"].alias("sizes"),
+        )
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "block")
+        .mapInArrow(cut, from_arrow_schema(SECTION_SCHEMA))
+        .select(F.struct("conv_id").alias("conversation"), "first_turn", "end_turn")
+    )
+
+
+def _whole_window_runs(blocks: Iterable[dict], budget: Budget) -> Iterator[tuple[int, int]]:
+    """The positions between which lie the windows that each block of one conversation's turn sizes completes."""
+    # ``sizes`` holds the turns from position ``base`` on, and the open window's new turns begin at ``start`` in it.
+    sizes, base, start, first, system_tokens = [], 0, 0, 0, 0
+    for block in blocks:
+        sizes += block["sizes"]
+        if block["has_system"]:
+            system_tokens, base = sizes.pop(0), 1
+        sums = [0, *accumulate(sizes)]
+        opened = start
+        while (end := budget.window(sums, start, system_tokens)[1]) < len(sizes):
+            start = end
+        if start > opened:
+            yield first, base + start
+            first = base + start
+        past = max(0, start - budget.history_turns)
+        sizes, base, start = sizes[past:], base + past, start - past
+    yield first, base + len(sizes)
+
+
+def _section_windows(section: dict, encoder: TurnEncoder, budget: Budget) -> Iterator[dict]:
+    """Fill windows greedily with a section's own turns; the turns before those serve only as history."""
+    system = [] if section["system"] is None else [encoder.turn("system", section["system"])]
+    spoken = [turn for turn in section["turns"] if turn["position"] >= len(system)]
+    turns = [encoder.turn(turn["role"], turn["text"]) for turn in spoken]
     sums = [0, *accumulate(len(turn["ids"]) for turn in turns)]
-    room = max_tokens - sum(len(turn["ids"]) for turn in system)
+    system_tokens = sum(len(turn["ids"]) for turn in system)
 
-    start = sum(turn["position"] < section["first_turn"] for turn in turns)
+    start = sum(turn["position"] < section["first_turn"] for turn in spoken)
     is_opening = section["first_turn"] == 0
     while start < len(turns) or is_opening:
-        # History gives way to the first new turn, which is taken even if it does not fit.
-        least_end = min(start + 1, len(turns))
-        earliest = bisect_left(sums, max(sums[start] - history_tokens, sums[least_end] - room))
-        history = min(start, max(earliest, start - history_turns))
-        end = max(least_end, bisect_right(sums, sums[history] + room) - 1)
+        history, end = budget.window(sums, start, system_tokens)
         n_repeated = 0 if is_opening else len(system) + start - history
         yield _render(system + turns[history:end], n_repeated) | {
             "conv_id": section["conv_id"],
-            "first_turn": 0 if is_opening else turns[start]["position"],
-            "over_budget": sums[end] - sums[history] > room,
+            "first_turn": 0 if is_opening else spoken[start]["position"],
+            "over_budget": system_tokens + sums[end] - sums[history] > budget.max_tokens,
         }
         start, is_opening = end, False
 
@@ -234,8 +317,7 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     )
 
     def conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for conv_id, own in groupby(rows, key=lambda row: row["conv_id"]):
+        for conv_id, own in groupby(_rows(batches), key=lambda row: row["conv_id"]):
             turns_digest, loss_digest, counts = sha256(), sha256(), Counter()
             for piece in own:
                 turns_digest.update(piece["turns"])
