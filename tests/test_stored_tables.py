@@ -158,3 +158,25 @@ def test_an_empty_dated_table_can_be_read_and_updated(spark, tmp_path):
     logs.insert_rows(nothing, path, ["trade_id"], dated_by="entry_ts")
     assert logs.update_rows(nothing, path, ["trade_id"], dated_by="entry_ts").isEmpty()
     assert logs.read_current(spark, path, ["trade_id"]).columns == nothing.columns
+
+
+def test_looking_up_and_updating_a_forecast_reads_only_its_month(spark, tmp_path):
+    made = [{"row_id": n, "symbol": "A", "made_at": utc(f"2025-{n:02}-01 00:00"), "pred_60m": 1.0} for n in (1, 2, 3)]
+    path = forecast_log.stored_copy(spark, write_tables(tmp_path, forecast_log=made), "forecast_log", f"{tmp_path}/out")
+    key, dated_by = ["symbol", "made_at"], forecast_log.LOG_DATE
+    arriving = [(symbol, utc(f"2025-{month:02}-01 00:00"), 2.0) for symbol, month in (("A", 2), ("B", 2), ("C", 9))]
+    fresh = spark.createDataFrame(arriving, "symbol string, made_at timestamp, pred_60m double")
+
+    # The files of the other months are made unreadable for a while.
+    others = {file: file.read_bytes() for file in tmp_path.glob("out/*/*/*/part-*") if "2025-02" not in str(file)}
+    for file in others:
+        file.write_bytes(b"not parquet")
+    new = logs.not_yet_logged(fresh, path, key, dated_by)
+    changed = logs.update_rows(fresh, path, forecast_log.LOG_ROW_KEY, key, dated_by)
+    assert (len(others), column(new, "symbol"), column(changed, "row_id")) == (2, ["B", "C"], [2])
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    logs.insert_numbered(new, path, dated_by)
+    current = logs.read_current(spark, path, ["row_id"])
+    assert column(current, "pred_60m", "row_id") == [1, 2, 1, 2, 2]

@@ -49,12 +49,20 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Se
     append_log(not_yet_logged(rows, path, keys), path, partition_by)
 
 
-def not_yet_logged(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def _month_folders(rows: DataFrame, path: str, dated_by: str) -> list[str]:
+    """The folders of a keyed table, in all its revisions, that can hold one of ``rows``."""
+    months = ",".join(map(str, months_of(rows, dated_by)))
+    return matching(rows.sparkSession, f"{path}/revision=*/month={{{months}}}")
+
+
+def not_yet_logged(rows: DataFrame, path: str, keys: Sequence[str], dated_by: str | None = None) -> DataFrame:
     """The rows whose key is not among the files that the table has now."""
     spark = rows.sparkSession
     if not log_exists(spark, path):
         return rows
-    stored = spark.read.schema(rows.select(*keys).schema).parquet(path)
+    if not (folders := _month_folders(rows, path, dated_by) if dated_by else [path]):
+        return rows
+    stored = spark.read.schema(rows.select(*keys).schema).option("basePath", path).parquet(*folders)
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
 
 
@@ -92,8 +100,7 @@ def _revisions_near(rows: DataFrame, path: str, dated_by: str | None) -> DataFra
     spark = rows.sparkSession
     if not dated_by:
         return read_log(spark, path) if revisions(spark, path) else None
-    months = ",".join(map(str, months_of(rows, dated_by)))
-    if not (folders := matching(spark, f"{path}/revision=*/month={{{months}}}")):
+    if not (folders := _month_folders(rows, path, dated_by)):
         return None
     return spark.read.options(mergeSchema=True, basePath=path).parquet(*folders).drop("month")
 
@@ -130,12 +137,14 @@ def insert_rows(rows: DataFrame, path: str, keys: Sequence[str], dated_by: str |
     _append_revision(rows, path, 0, dated_by)
 
 
-def insert_numbered(rows: DataFrame, path: str) -> None:
-    """Add rows to a keyed table under ``row_id`` values that are higher than all it holds."""
+def insert_numbered(rows: DataFrame, path: str, dated_by: str | None = None) -> None:
+    """Add rows to a keyed table under ``row_id`` values that are higher than all it holds, in any month."""
     spark, highest = rows.sparkSession, 0
     if log_exists(spark, path):
         highest = spark.read.schema("row_id bigint").parquet(path).agg(F.max("row_id")).first()[0] or 0
-    append_log(rows.withColumn("row_id", highest + 1 + F.monotonically_increasing_id()), f"{path}/revision=0")
+    numbered = rows.withColumn("row_id", highest + 1 + F.monotonically_increasing_id())
+    # The numbers are fixed ahead of the shuffle by month, where a repeated task could otherwise hand one out twice.
+    _append_revision(materialize(numbered) if dated_by else numbered, path, 0, dated_by)
 
 
 def update_rows(
