@@ -97,6 +97,20 @@ def test_windows_are_those_of_adding_one_turn_at_a_time(spark, section_turns):
     ) == expected
 
 
+@pytest.mark.parametrize("phrases", [[], ["a b"]])
+def test_remembered_words_give_the_ids_of_whole_texts(phrases, monkeypatch):
+    monkeypatch.setattr(chat, "CACHED_WORDS", 50)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], chat.DEFAULT_TOKENIZER))
+    tokenizer.add_tokens(phrases)
+    rng, encoder = random.Random(3), chat.TurnEncoder(tokenizer.to_str())
+    spaces = [character for character in map(chr, range(0x3001)) if character.isspace()]
+    pieces = [*spaces, *"\u180e\u200b\ufeff", *[" ", " ", "\n", "a", "b", "'s", "'", "7", "!", "é😀", "word" * 9] * 4]
+    for _ in range(20_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(0, 9)))
+        assert encoder.encode(text) == tokenizer.encode(text).ids
+    assert encoder.words is None if phrases else 0 < len(encoder.words) <= 50
+
+
 def test_whole_table_reads_back(spark, shared_tables):
     turns = spark.read.parquet(f"{shared_tables}/conversations.parquet")
     assert read_back(format_conversations(turns)) == plain_digests(turns.collect())

@@ -12,12 +12,13 @@ and dropping the backslash from every pair that starts with one restores the ori
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, chain, groupby
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickloom.llm.batches import PerWorker
 from tickloom.runtime import shared_folder
@@ -35,6 +37,9 @@ TURN_PATTERN = r"(?s)<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>"
 ESCAPED = r"\\|<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ROWS_PER_BATCH = 256
+# A word with the white space before it. Unlike Python, tokenizers do not take the four ASCII separators for space.
+SPACED_WORD = re.compile(r"\s*[\S\x1c-\x1f]+|\s+")
+CACHED_WORDS, CACHED_WORD_CHARS = 400_000, 32
 
 WINDOW_SCHEMA = pa.schema(
     {
@@ -81,6 +86,35 @@ class Budget:
         return history, max(least_end, bisect_right(sums, sums[history] + room) - 1)
 
 
+class WordIds(dict):
+    """The token ids of words, of which a bounded number of short ones are remembered."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        if len(word) <= CACHED_WORD_CHARS:
+            self[word] = ids
+        return ids
+
+
+def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether a text's tokens are sure to be those of its words, one after another."""
+    splitter = tokenizer.pre_tokenizer
+    return (
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and not getattr(tokenizer.model, "dropout", None)
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    )
+
+
 class TurnEncoder:
     """Turns as token ids, with the template's markers added to a vocabulary."""
 
@@ -91,10 +125,13 @@ class TurnEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.markers = [self.tokenizer.token_to_id(marker) for marker in (TURN, TEXT, END)]
+        self.words = WordIds(self.tokenizer) if _encodes_words_apart(self.tokenizer) else None
 
     def encode(self, text: str) -> list[int]:
-        """The ids of a whole text."""
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        """The ids of a whole text. Where the vocabulary allows it, a word that recurs is not tokenised again."""
+        if self.words is None:
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return list(chain.from_iterable(map(self.words.__getitem__, SPACED_WORD.findall(text))))
 
     def turn(self, role: str, text: str) -> dict:
         """A turn with its ``ids``, and the number of ``text_tokens`` among them."""
