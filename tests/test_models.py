@@ -182,6 +182,34 @@ def test_serving_again_shuffles_only_recent_bars_unless_an_old_one_changed(spark
     assert column(newest, "spacing", "symbol") == [60, 120, 60]
 
 
+def test_a_later_period_resumes_from_bookmarks_and_an_earlier_one_starts_over(spark, tmp_path, monkeypatch):
+    rng, features, shuffled = random.Random(8), INPUT_SETS["standard"], []
+    times = [START + k * MINUTE for k in range(1000)]
+    spans = {"KEPT": times, "FIXED": times, "QUIET": times[:300], "YOUNG": times[750:]}
+    bars = [bar for symbol, own in spans.items() for bar in market.walk(rng, symbol, own)]
+    *delivered, corrected = market.deliveries([*bars, bars[1010] | {"volume": 1e5}])
+    valid_minute_bars = cleaning.valid_minute_bars
+    monkeypatch.setattr(cleaning, "valid_minute_bars", lambda rows: shuffled.append(rows) or valid_minute_bars(rows))
+
+    def serve(arrived, first, last):
+        deliveries = spark.read.parquet(f"{write_tables(tmp_path, minute_bars=arrived)}/minute_bars.parquet")
+        served = bookmarks.bars_between(deliveries, features.formulas, f"{tmp_path}/marks", times[first], times[last])
+        return served, dict(shuffled[-1].groupBy("symbol").count().collect())
+
+    serve(delivered, 700, 800)
+    served, counts = serve([corrected], 800, 900)
+    reach = features.formulas.lookback + 1
+    assert counts == {"KEPT": reach + 201, "FIXED": 901 + 1, "QUIET": reach, "YOUNG": 151}
+
+    columns = ["symbol", "ts", "earlier_bars", *features.columns]
+    is_wanted = f"ts BETWEEN '{times[799]}' AND '{times[900]}' OR symbol = 'QUIET' AND earlier_bars = 299"
+    wanted = served[0].where(is_wanted).select("symbol", "seq").checkpoint()
+    whole = series.with_formulas(inputs.minute_bars(spark, str(tmp_path)), features.formulas)
+    expected = whole.withColumnRenamed("seq", "earlier_bars").where(is_wanted)
+    assert_same(series.with_formulas_at(*served, wanted).select(*columns), expected.select(*columns))
+    assert serve([], 600, 700)[1] == {"KEPT": 701, "FIXED": 701 + 1, "QUIET": 300}
+
+
 def test_large_flows_reach_the_trees_unchanged(spark):
     flows = spark.createDataFrame([(2e6, -3e12, float("nan"), float("inf"))], "a double, b double, c double, d double")
     assert flows.select(tree_inputs(flows.columns)).first()[0] == [2e6, -3e12, 0, 0]

@@ -14,9 +14,10 @@ from tickloom.operators import broker
 from tickloom.operators.forecasts import match_actuals
 from tickloom.operators.frames import join_lookup
 from tickloom.runtime import materialize, run_all
+from tickloom.sources.logs import time_range
 from tickloom.sources.tables import LOG_HORIZONS
 from tickloom.streaming.replay import Replay
-from tickloom.streaming.tables import Archive, ChangeLog, time_range
+from tickloom.streaming.tables import Archive, ChangeLog
 
 _DUE_MINUTES = max(LOG_HORIZONS)
 
