@@ -177,6 +177,8 @@ def test_looking_up_and_updating_a_forecast_reads_only_its_month(spark, tmp_path
     for file, content in others.items():
         file.write_bytes(content)
 
+    for unmatched in (fresh.where("symbol = 'C'"), fresh.limit(0)):
+        assert logs.update_rows(unmatched, path, forecast_log.LOG_ROW_KEY, key, dated_by).isEmpty()
     logs.insert_numbered(new, path, dated_by)
     current = logs.read_current(spark, path, ["row_id"])
     assert column(current, "pred_60m", "row_id") == [1, 2, 1, 2, 2]

@@ -120,10 +120,10 @@ def current_rows(
 
     Other rows are dropped before any revision is resolved. Columns of ``wanted`` that the table lacks are null.
     """
-    blank = wanted.limit(0).withColumn("revision", F.lit(0))
-    stored = _revisions_near(wanted, path, dated_by)
-    stored = blank if stored is None else stored.unionByName(blank, allowMissingColumns=True)
-    matched = stored.join(wanted, list(on or keys), "left_semi")
+    blank = wanted.limit(0)
+    if (stored := _revisions_near(wanted, path, dated_by)) is None:
+        return blank
+    matched = stored.unionByName(blank, allowMissingColumns=True).join(wanted, list(on or keys), "left_semi")
     return keep_latest(matched, keys, "revision").drop("revision")
 
 
