@@ -42,6 +42,19 @@ def test_flow_is_the_largest_and_cheapest(capacities, quotas):
     assert merit([flows[pattern][source] for pattern, source in arcs]) == best
 
 
+def test_many_overlapping_patterns_meet_their_quotas_without_repeats():
+    """The quotas are the sums of a hidden assignment, so every word is needed exactly once."""
+    rng, capacities, quotas = random.Random(1), {}, dict.fromkeys(map(str, range(60)), 0)
+    for pattern in sorted({tuple(sorted(rng.sample(list(quotas), rng.randint(1, 5)))) for _ in range(60_000)}):
+        capacities[pattern] = rng.randint(1, 10**6)
+        quotas[rng.choice(pattern)] += capacities[pattern]
+    for pattern, flow in route_words(capacities, quotas).items():
+        assert sum(flow.values()) == capacities[pattern] and min(flow.values()) >= 0
+        for source, words in flow.items():
+            quotas[source] -= words
+    assert not any(quotas.values())
+
+
 def test_excess_is_reshared_until_no_source_is_above_its_cap():
     targets = capped_targets({"a": 900, "b": 90, "c": 10, "d": 0}, {"a": 1, "b": 1, "c": 3, "d": 1}, 1000)
     assert targets == {"a": 700, "b": 270, "c": 30, "d": 0}

@@ -189,29 +189,34 @@ def route_words(
 
     Each pattern is fed by one arc per pass, which holds all its words at the pass's number as cost. No other arc costs
     anything, so the successive shortest paths are all augmenting paths of pass 1, then of pass 2, and so on. A path
-    may hand a full source's words back to a pattern that can send them to another source.
+    may hand a full source's words back to a pattern that can send them to another source. Such patterns are kept by
+    pair of sources, so that a search visits sources only, however many patterns there are.
     """
     unmet = defaultdict(int, {source: max(0, round(quota)) for source, quota in quotas.items()})
     flows = {pattern: dict.fromkeys(pattern, 0) for pattern in capacities}
-    suppliers = defaultdict(list)
-    for pattern in capacities:
-        for source in pattern:
-            suppliers[source].append(pattern)
+    # By source and other source, the patterns that began to feed the first and could feed the second instead.
+    movable: dict[Source, dict[Source, list[Pattern]]] = defaultdict(lambda: defaultdict(list))
     dead_ends: set[Source] = set()
 
     def augmenting_path(start: Pattern) -> list[tuple[Pattern, Source, int]]:
         """The arcs from a source with room back to ``start``, with +1 where flow is added and -1 where it returns."""
         paths = {source: [(start, source, 1)] for source in start if source not in dead_ends}
+        for source, path in paths.items():
+            if unmet[source]:
+                return path
         queue = deque(paths)
         while queue:
             source = queue.popleft()
-            if unmet[source]:
-                return paths[source]
-            for pattern in suppliers[source]:
-                for other in pattern if flows[pattern][source] else ():
-                    if other not in paths and other not in dead_ends:
-                        paths[other] = [(pattern, other, 1), (pattern, source, -1), *paths[source]]
-                        queue.append(other)
+            for other, patterns in movable[source].items():
+                if other in paths or other in dead_ends:
+                    continue
+                while patterns and not flows[patterns[-1]][source]:
+                    patterns.pop()
+                if patterns:
+                    paths[other] = [(patterns[-1], other, 1), (patterns[-1], source, -1), *paths[source]]
+                    if unmet[other]:
+                        return paths[other]
+                    queue.append(other)
         dead_ends.update(paths)
         return []
 
@@ -221,6 +226,8 @@ def route_words(
                 end = path[0][1]
                 amount = min(supply, unmet[end], *(flows[via][source] for via, source, sign in path if sign < 0))
                 for via, source, sign in path:
+                    for other in () if flows[via][source] else via:
+                        movable[source][other].append(via)
                     flows[via][source] += sign * amount
                 unmet[end] -= amount
                 supply -= amount
