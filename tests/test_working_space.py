@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted
+from tickloom.operators.labels import BarrierSetup
+from tickloom.plans import barrier_models, inputs
 
 
 @pytest.fixture
@@ -33,3 +35,10 @@ def test_boosting_stores_a_sample_once_for_all_folds(spark, stored):
     assert blocks.agg(F.count("*"), F.sum(F.length("bins"))).first() == (3, 1200 * 5)
     assert [(curve.train_rows, curve.validation_rows) for curve in curves] == [(599, 200), (799, 200), (999, 200)]
     assert model.importances[0] == max(model.importances)
+
+
+def test_barrier_training_stores_the_inputs_of_a_bar_once(spark, built_tables, stored):
+    bars = barrier_models._in_sessions(inputs.listed_range_bars(spark, built_tables))
+    barrier_models._train(bars, BarrierSetup(), TreeSettings(trees=1, depth=1, folds=1))
+    wide = [rows for rows in stored if "x" in rows.columns or set(barrier_models.FEATURES) <= set(rows.columns)]
+    assert len(wide) == 1 and 0 < wide[0].count() == wide[0].select("symbol", "bar_no").distinct().count()
