@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
-from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted
+from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted, fit_forest
 from tickloom.operators.labels import BarrierSetup
-from tickloom.plans import barrier_models, inputs
+from tickloom.plans import barrier_models, inputs, regressors
 
 
 @pytest.fixture
@@ -42,3 +44,13 @@ def test_barrier_training_stores_the_inputs_of_a_bar_once(spark, built_tables, s
     barrier_models._train(bars, BarrierSetup(), TreeSettings(trees=1, depth=1, folds=1))
     wide = [rows for rows in stored if "x" in rows.columns or set(barrier_models.FEATURES) <= set(rows.columns)]
     assert len(wide) == 1 and 0 < wide[0].count() == wide[0].select("symbol", "bar_no").distinct().count()
+
+
+def test_a_forest_stores_no_copy_of_its_samples(spark, stored):
+    assert fit_forest(noisy_examples(spark, 600, 3), TreeSettings(trees=2, depth=2)).getNumTrees == 2
+    assert not stored
+
+
+def test_regressors_take_turns_on_many_samples(spark):
+    fits = regressors._fit_each(spark.range(2_000_000), lambda case: (case, threading.get_ident()), "ab")
+    assert fits == [(case, threading.get_ident()) for case in "ab"]
