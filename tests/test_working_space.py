@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted, fit_forest
 from tickloom.operators.labels import BarrierSetup
-from tickloom.plans import barrier_models, inputs, regressors
+from tickloom.plans import barrier_models, forecasting, inputs, regressors
 
 
 @pytest.fixture
@@ -54,3 +54,9 @@ def test_a_forest_stores_no_copy_of_its_samples(spark, stored):
 def test_regressors_take_turns_on_many_samples(spark):
     fits = regressors._fit_each(spark.range(2_000_000), lambda case: (case, threading.get_ident()), "ab")
     assert fits == [(case, threading.get_ident()) for case in "ab"]
+
+
+def test_training_on_all_bars_stores_its_samples_once(spark, built_tables, tmp_path, stored):
+    model = forecasting.stored_model(inputs.minute_bars(spark, built_tables), str(tmp_path / "model"))
+    assert min(model.moves.rows) > 0
+    assert len(stored) == 1
