@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted, fit_forest
 from tickloom.operators.labels import BarrierSetup
-from tickloom.plans import barrier_models, forecasting, inputs, regressors
+from tickloom.plans import barrier_models, experiments, forecasting, inputs, regressors
 
 
 @pytest.fixture
@@ -60,3 +60,8 @@ def test_training_on_all_bars_stores_its_samples_once(spark, built_tables, tmp_p
     model = forecasting.stored_model(inputs.minute_bars(spark, built_tables), str(tmp_path / "model"))
     assert min(model.moves.rows) > 0
     assert len(stored) == 1
+
+
+def test_experiments_store_their_features_once(spark, built_tables, stored):
+    experiments.forecaster_experiments(spark, built_tables, {"baseline": experiments.Variant()}, horizons=[15])
+    assert len([rows for rows in stored if {"x", "rsi_14"} & set(rows.columns)]) == 1
