@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import threading
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tickloom import runtime
 from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted, fit_forest
 from tickloom.operators.labels import BarrierSetup
 from tickloom.plans import barrier_models, experiments, forecasting, inputs, regressors
@@ -65,3 +68,16 @@ def test_training_on_all_bars_stores_its_samples_once(spark, built_tables, tmp_p
 def test_experiments_store_their_features_once(spark, built_tables, stored):
     experiments.forecaster_experiments(spark, built_tables, {"baseline": experiments.Variant()}, horizons=[15])
     assert len([rows for rows in stored if {"x", "rsi_14"} & set(rows.columns)]) == 1
+
+
+def test_only_checkpoints_that_are_out_of_use_are_reclaimed(spark):
+    shared, kept = Path(spark.conf.get("spark.checkpoint.dir")), runtime.materialize(spark.range(3))
+    before = set(shared.glob("*/rdd-*"))
+    dropped = runtime.materialize(spark.range(4))
+    (folder,) = set(shared.glob("*/rdd-*")) - before
+    del dropped
+    deadline = time.monotonic() + 60
+    while folder.exists() and time.monotonic() < deadline:
+        runtime.reclaim_disk(spark)
+        time.sleep(0.5)
+    assert not folder.exists() and kept.count() == 3
