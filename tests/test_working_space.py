@@ -6,10 +6,13 @@ import threading
 import time
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tickloom import runtime
+from tickloom.models import quantiles
+from tickloom.models.matrices import Matrix
 from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted, fit_forest
 from tickloom.operators.labels import BarrierSetup
 from tickloom.plans import barrier_models, experiments, forecasting, inputs, regressors
@@ -81,3 +84,20 @@ def test_only_checkpoints_that_are_out_of_use_are_reclaimed(spark):
         runtime.reclaim_disk(spark)
         time.sleep(0.5)
     assert not folder.exists() and kept.count() == 3
+
+
+def test_quantile_passes_read_whole_matrices_and_skip_unknown_labels(spark):
+    rng, shares = np.random.default_rng(0), np.array([0.1, 0.5, 0.9])
+    x, labels, weights = rng.normal(size=(1300, 2)), 3 * rng.normal(size=(1300, 2)), rng.normal(size=(2, 3, 3))
+    labels[::7, 1] = np.nan
+    samples = spark.createDataFrame(zip(x.tolist(), labels.tolist()), "x array<double>, labels array<double>")
+    matrix = Matrix.of(samples.repartition(1), F.concat("x", "labels"), 4)
+    assert matrix.pieces.count() == 3
+
+    _, counts, losses, gradients = quantiles._loss_sums(matrix, weights, shares)
+    for number, label in enumerate(labels.T):
+        rows = np.column_stack([x, np.ones(len(x))])[known := np.isfinite(label)]
+        errors, width = label[known, None] - rows @ weights[number].T, quantiles.SMOOTHING
+        assert counts[number] == len(rows)
+        assert losses[number] == pytest.approx((shares * errors + width * np.logaddexp(0, -errors / width)).sum(axis=0))
+        assert gradients[number] == pytest.approx(((1 - np.tanh(errors / (2 * width))) / 2 - shares).T @ rows)
