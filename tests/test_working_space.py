@@ -10,12 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import assert_same
 from tickloom import runtime
 from tickloom.models import quantiles
 from tickloom.models.matrices import Matrix
 from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted, fit_forest
 from tickloom.operators.labels import BarrierSetup
-from tickloom.plans import barrier_models, experiments, forecasting, inputs, regressors
+from tickloom.plans import barrier_models, experiments, forecasting, inputs, levels, regressors
 
 
 @pytest.fixture
@@ -101,3 +102,26 @@ def test_quantile_passes_read_whole_matrices_and_skip_unknown_labels(spark):
         assert counts[number] == len(rows)
         assert losses[number] == pytest.approx((shares * errors + width * np.logaddexp(0, -errors / width)).sum(axis=0))
         assert gradients[number] == pytest.approx(((1 - np.tanh(errors / (2 * width))) / 2 - shares).T @ rows)
+
+
+def assert_more_tasks_give_the_same_rows(spark, monkeypatch, job, tables: str, task_rows: int, *keys: str) -> None:
+    """With few rows allowed per task, the shuffles by these keys outgrow the session's four partitions."""
+    expected, kind, counts = job(spark, tables).toArrow().to_pylist(), type(spark.range(0)), []
+    repartition = kind.repartition
+
+    def counted(rows, *given):
+        if set(keys) <= set(given):
+            counts.append(given[0])
+        return repartition(rows, *given)
+
+    monkeypatch.setattr(kind, "repartition", counted)
+    spark.conf.set(runtime.PARTITION_ROWS, task_rows)
+    try:
+        assert_same(job(spark, tables), expected)
+    finally:
+        spark.conf.unset(runtime.PARTITION_ROWS)
+    assert expected and min(counts) > 4
+
+
+def test_anchored_prices_get_more_tasks_for_more_bars(spark, built_tables, monkeypatch):
+    assert_more_tasks_give_the_same_rows(spark, monkeypatch, levels.anchored_vwap, built_tables, 1000, "week")

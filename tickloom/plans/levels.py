@@ -13,8 +13,8 @@ from tickloom.runtime import materialize, output_folder
 from tickloom.sources.logs import run_stamp
 
 
-def _dated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return levels.with_periods(inputs.minute_bars(spark, data_dir))
+def _dated_bars(spark: SparkSession, data_dir: str, partitions: int = 0) -> DataFrame:
+    return levels.with_periods(inputs.minute_bars(spark, data_dir, partitions=partitions))
 
 
 def session_vwap_speed(spark: SparkSession, data_dir: str, gap_minutes: float = 45) -> DataFrame:
@@ -61,7 +61,8 @@ def anchored_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     Only a strictly more extreme bar moves an anchor. Price above such an average means that those who
     traded since the extreme are in profit if they bought.
     """
-    return levels.anchored_vwaps(_dated_bars(spark, data_dir)).select(
+    partitions = inputs.minute_partitions(spark, data_dir)
+    return levels.anchored_vwaps(_dated_bars(spark, data_dir, partitions), partitions=partitions).select(
         "symbol", "ts", "vwap_day_high", "vwap_day_low", "vwap_week_high", "vwap_week_low"
     )
 
