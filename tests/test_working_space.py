@@ -125,3 +125,7 @@ def assert_more_tasks_give_the_same_rows(spark, monkeypatch, job, tables: str, t
 
 def test_anchored_prices_get_more_tasks_for_more_bars(spark, built_tables, monkeypatch):
     assert_more_tasks_give_the_same_rows(spark, monkeypatch, levels.anchored_vwap, built_tables, 1000, "week")
+
+
+def test_untapped_levels_get_more_tasks_for_more_bars(spark, built_tables, monkeypatch):
+    assert_more_tasks_give_the_same_rows(spark, monkeypatch, levels.untapped_levels, built_tables, 1000, "week")

@@ -1,6 +1,7 @@
 """Volume by price over hours, days and weeks. Inputs come from ``levels.with_periods``.
 
-Hours and days nest in weeks, so one shuffle by symbol and week serves every grouping here.
+Hours and days nest in weeks, so one shuffle by symbol and week serves every grouping here. It has at
+least as many ``partitions`` as the caller asks for.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ VALUE_LEVELS = ("poc", "va_low", "va_high")
 
 
 def points_of_control(
-    bars: DataFrame, periods: Sequence[str] = ("hour", "day", "week"), bins: int = 50, zone: str = clock.NEW_YORK
+    bars: DataFrame,
+    periods: Sequence[str] = ("hour", "day", "week"),
+    bins: int = 50,
+    zone: str = clock.NEW_YORK,
+    partitions: int = 0,
 ) -> DataFrame:
     """Per symbol and period, the middle of the bin of closes that traded most, the lowest on ties.
 
@@ -38,7 +43,7 @@ def points_of_control(
     bin_no = F.least(F.floor(F.try_divide(bins * (close - lo), hi - lo) + _BIN_EDGE_SLACK), F.lit(bins - 1))
     heaviest = F.max_by("bin", F.struct("volume", -F.col("bin")))
     return (
-        spread(bars, "week", "symbol")
+        spread(bars, "week", "symbol", at_least=partitions)
         .select("week", "symbol", "ts", close, "volume", F.inline(F.array(*memberships)))
         .withColumns({"lo": F.min(close).over(period), "hi": F.max(close).over(period)})
         .groupBy(*_PERIOD, lo, hi, bin_no.alias("bin"))
@@ -84,7 +89,7 @@ def grow_value_area(volumes: Column, share: float) -> Column:
 
 
 def value_areas(
-    bars: DataFrame, periods: Sequence[str] = ("day", "week"), bins: int = 100, share: float = 0.7
+    bars: DataFrame, periods: Sequence[str] = ("day", "week"), bins: int = 100, share: float = 0.7, partitions: int = 0
 ) -> DataFrame:
     """Per symbol and period, the heaviest price and the band around it that holds ``share`` of volume.
 
@@ -101,7 +106,7 @@ def value_areas(
     has_area = (F.col("bars") > 1) & (F.col("traded") > 0)
     prices = ((lo + (F.col("area")[level] + 0.5) * width).alias(level) for level in VALUE_LEVELS)
     return (
-        spread(bars.where(F.col("low") <= F.col("high")), "week", "symbol")
+        spread(bars.where(F.col("low") <= F.col("high")), "week", "symbol", at_least=partitions)
         .select("week", "symbol", "low", "high", "volume", F.inline(F.array(*memberships)))
         .withColumns(extent)
         .withColumn("width", (F.col("hi") - lo) / bins)

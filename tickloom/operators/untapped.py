@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from tickloom.operators.frames import fan_out, spread
+from tickloom.operators.frames import fan_out, partitions_for, spread
 from tickloom.operators.profiles import points_of_control
 from tickloom.operators.series import fold_blocks
 from tickloom.runtime import materialize
@@ -125,12 +125,13 @@ def nearest_untapped(bars: DataFrame, list_lengths: Mapping[str, int] = LIST_LEN
         return pa.concat_tables(tables)
 
     def by_week(rows: DataFrame):
-        return spread(rows, "week", "symbol").groupBy("week", "symbol")
+        return spread(rows, "week", "symbol", at_least=partitions).groupBy("week", "symbol")
 
     bars = materialize(bars.select("symbol", "ts", "week", "day", "minute", "low", "high", "close", "volume"))
+    partitions = partitions_for(bars)
     weeks = bars.select("week", "symbol", F.unix_micros("ts").alias("micros"), "low", "high", "close")
     own = fan_out(
-        points_of_control(bars, list(lengths)),
+        points_of_control(bars, list(lengths), partitions=partitions),
         ["week", "symbol", "period", "unix_micros(last_ts) AS set_at"],
         ({"source": f"'{source}'", "level": level} for source, level in LEVEL_SOURCES.items()),
     )

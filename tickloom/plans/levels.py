@@ -94,4 +94,4 @@ def untapped_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such levels tend to draw price back. Each period keeps only its newest few.
     """
-    return nearest_untapped(_dated_bars(spark, data_dir))
+    return nearest_untapped(_dated_bars(spark, data_dir, inputs.minute_partitions(spark, data_dir)))
