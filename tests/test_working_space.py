@@ -16,7 +16,7 @@ from tickloom.models import quantiles
 from tickloom.models.matrices import Matrix
 from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted, fit_forest
 from tickloom.operators.labels import BarrierSetup
-from tickloom.plans import barrier_models, experiments, forecasting, inputs, levels, regressors
+from tickloom.plans import barrier_models, datasets, experiments, forecasting, inputs, levels, regressors
 
 
 @pytest.fixture
@@ -129,3 +129,7 @@ def test_anchored_prices_get_more_tasks_for_more_bars(spark, built_tables, monke
 
 def test_untapped_levels_get_more_tasks_for_more_bars(spark, built_tables, monkeypatch):
     assert_more_tasks_give_the_same_rows(spark, monkeypatch, levels.untapped_levels, built_tables, 1000, "week")
+
+
+def test_measure_correlations_get_more_tasks_for_more_rows(spark, built_tables, monkeypatch):
+    assert_more_tasks_give_the_same_rows(spark, monkeypatch, datasets.measure_correlations, built_tables, 1000, "month")
