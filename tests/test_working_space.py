@@ -133,3 +133,8 @@ def test_untapped_levels_get_more_tasks_for_more_bars(spark, built_tables, monke
 
 def test_measure_correlations_get_more_tasks_for_more_rows(spark, built_tables, monkeypatch):
     assert_more_tasks_give_the_same_rows(spark, monkeypatch, datasets.measure_correlations, built_tables, 1000, "month")
+
+
+@pytest.mark.parametrize("job", [levels.point_of_control, levels.value_areas], ids=lambda job: job.__name__)
+def test_volume_profiles_get_more_tasks_for_more_bars(spark, built_tables, monkeypatch, job):
+    assert_more_tasks_give_the_same_rows(spark, monkeypatch, job, built_tables, 1000, "week")

@@ -72,7 +72,8 @@ def point_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Volume is counted at each bar's close, in 50 bins between the period's lowest and highest close.
     """
-    controls = profiles.points_of_control(_dated_bars(spark, data_dir))
+    partitions = inputs.minute_partitions(spark, data_dir)
+    controls = profiles.points_of_control(_dated_bars(spark, data_dir, partitions), partitions=partitions)
     return controls.select("symbol", "period", "period_start", "bars", "poc")
 
 
@@ -82,8 +83,9 @@ def value_areas(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Also writes a new version of ``prior_value_areas``: every bar with the previous day's and week's band
     and its distances to it. A bar never sees its own period, whose band is not known yet.
     """
-    bars = materialize(_dated_bars(spark, data_dir).drop("open", "vwap", "minute"))
-    areas = materialize(profiles.value_areas(bars))
+    partitions = inputs.minute_partitions(spark, data_dir)
+    bars = materialize(_dated_bars(spark, data_dir, partitions).drop("open", "vwap", "minute"))
+    areas = materialize(profiles.value_areas(bars, partitions=partitions))
     features = profiles.with_prior_value_areas(bars.drop("high", "low", "volume"), areas)
     features.write.parquet(f"{output_folder(spark, out_dir, 'value_areas')}/prior_value_areas/run={run_stamp()}")
     return areas
