@@ -14,6 +14,7 @@ from tests.support import assert_same
 from tickloom import runtime
 from tickloom.models import quantiles
 from tickloom.models.matrices import Matrix
+from tickloom.models.scaling import Scaling
 from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted, fit_forest
 from tickloom.operators.labels import BarrierSetup
 from tickloom.plans import barrier_models, datasets, experiments, forecasting, inputs, levels, regressors
@@ -138,3 +139,18 @@ def test_measure_correlations_get_more_tasks_for_more_rows(spark, built_tables,
 @pytest.mark.parametrize("job", [levels.point_of_control, levels.value_areas], ids=lambda job: job.__name__)
 def test_volume_profiles_get_more_tasks_for_more_bars(spark, built_tables, monkeypatch, job):
     assert_more_tasks_give_the_same_rows(spark, monkeypatch, job, built_tables, 1000, "week")
+
+
+@pytest.mark.parametrize("count", [0, 700])
+def test_scaling_a_matrix_equals_scaling_its_rows(spark, count):
+    columns = {
+        "large": "1e6 + sin(id)",
+        "twin": "-2 * sin(id)",
+        "holed": "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN double('inf') ELSE cos(3 * id) END",
+        "flat": "2D",
+        "blank": "double(NULL)",
+    }
+    rows, names = spark.range(count).withColumns({name: F.expr(sql) for name, sql in columns.items()}), list(columns)
+    scaling = Scaling.fit_matrix(Matrix.of(rows, F.array(*names), len(names)), names, prune_above=0.95)
+    assert scaling == Scaling.fit(rows, names).pruned(rows, 0.95)
+    assert ("twin" in scaling.features) == (count == 0)
