@@ -17,7 +17,7 @@ from tickloom.models.matrices import Matrix
 from tickloom.models.scaling import Scaling
 from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted, fit_forest
 from tickloom.operators.labels import BarrierSetup
-from tickloom.plans import barrier_models, datasets, experiments, forecasting, inputs, levels, regressors
+from tickloom.plans import barrier_models, breakouts, datasets, experiments, forecasting, inputs, levels, regressors
 
 
 @pytest.fixture
@@ -154,3 +154,7 @@ def test_scaling_a_matrix_equals_scaling_its_rows(spark, count):
     scaling = Scaling.fit_matrix(Matrix.of(rows, F.array(*names), len(names)), names, prune_above=0.95)
     assert scaling == Scaling.fit(rows, names).pruned(rows, 0.95)
     assert ("twin" in scaling.features) == (count == 0)
+
+
+def test_the_breakout_grid_gets_more_tasks_for_more_days(spark, built_tables, monkeypatch):
+    assert_more_tasks_give_the_same_rows(spark, monkeypatch, breakouts.breakout_grid, built_tables, 5000, "period")

@@ -17,10 +17,12 @@ from tickloom.functions import clock
 from tickloom.functions.numeric import ticks
 from tickloom.functions.paths import earliest, first_reach, toward
 from tickloom.operators.cleaning import PRICES, filter_session
-from tickloom.operators.frames import derive_once, spread
+from tickloom.operators.frames import derive_once, partitions_for, spread
 
 _OPEN = clock.minutes(clock.MARKET_OPEN)
 _DAY = ["symbol", "trade_date"]
+_ROWS_PER_DAY = 1000
+"""About how many narrow rows a packed day and its entries amount to."""
 _CANDLE_MINUTES = 5
 _FILTERS = ("volume_filter", "morning_only", "sides")
 
@@ -152,7 +154,8 @@ def tradable_days(days: DataFrame, rules: BreakoutRules = BreakoutRules()) -> Da
 
 def _with_day(rows: DataFrame, days: DataFrame) -> DataFrame:
     """Join the packed days, which are as large as the bar table and must never be broadcast."""
-    return rows.join(spread(days, *_DAY).hint("merge"), _DAY)
+    partitions = partitions_for(days, weight=_ROWS_PER_DAY)
+    return rows.join(spread(days, *_DAY, at_least=partitions).hint("merge"), _DAY)
 
 
 def breakout_entries(

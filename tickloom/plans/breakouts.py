@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import metrics
 from tickloom.operators import breakouts
 from tickloom.operators.breakouts import PARAMETERS, BreakoutGrid, BreakoutRules
-from tickloom.operators.frames import spread
+from tickloom.operators.frames import partitions_for, spread
 from tickloom.plans import inputs
 from tickloom.runtime import materialize, output_folder, run_all
 from tickloom.sources.logs import write_delimited, write_reports
@@ -59,12 +60,16 @@ def _trades(spark: SparkSession, data_dir: str, grid: BreakoutGrid, rules: Break
     return breakouts.distinct_trades(*_entries(spark, data_dir, grid, rules), grid, rules)
 
 
-def _grid_results(trades: DataFrame) -> DataFrame:
+def _grid_results(spark: SparkSession, data_dir: str, grid: BreakoutGrid, rules: BreakoutRules) -> DataFrame:
     """Figures per symbol, configuration and period. Such a group has at most one trade a day."""
+    entries, days = _entries(spark, data_dir, grid, rules)
+    trades = breakouts.distinct_trades(entries, days, grid, rules)
+    partitions = partitions_for(days, weight=prod(map(len, asdict(grid).values())))
     keys, money, equity = ["symbol", *PARAMETERS, "period"], F.col("money"), F.col("equity")
+    placed = spread(trades, *(key for key in keys if key in trades.columns), at_least=partitions)
     so_far = Window.partitionBy(*keys).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        breakouts.per_configuration(spread(trades, *(key for key in keys if key in trades.columns)))
+        breakouts.per_configuration(placed)
         .withColumn("equity", F.sum(money).over(so_far))
         .withColumn("drawdown", F.greatest(F.max(equity).over(so_far), F.lit(0)) - equity)
         .groupBy(*keys)
@@ -164,7 +169,7 @@ def breakout_grid(
     A configuration takes the first qualifying breakout of a day and pays ``rules.cost_ticks`` for it.
     The result is also exported as ``grid_results``.
     """
-    results = materialize(_grid_results(_trades(spark, data_dir, grid, rules)))
+    results = materialize(_grid_results(spark, data_dir, grid, rules))
     write_delimited(results, f"{output_folder(spark, out_dir, 'breakout_grid')}/grid_results")
     return results
 
@@ -175,7 +180,7 @@ def breakout_sensitivity(
     """Grid results averaged per parameter value and period, to show which parameters matter at all."""
     settings = F.map_from_arrays(F.lit(list(PARAMETERS)), F.array(*(F.col(name).cast("string") for name in PARAMETERS)))
     return (
-        _grid_results(_trades(spark, data_dir, grid, rules))
+        _grid_results(spark, data_dir, grid, rules)
         .select("period", "mean_net_r", "t_value", F.explode(settings).alias("parameter", "setting"))
         .groupBy("parameter", "setting", "period")
         .agg(
