@@ -158,3 +158,21 @@ def test_scaling_a_matrix_equals_scaling_its_rows(spark, count):
 
 def test_the_breakout_grid_gets_more_tasks_for_more_days(spark, built_tables, monkeypatch):
     assert_more_tasks_give_the_same_rows(spark, monkeypatch, breakouts.breakout_grid, built_tables, 5000, "period")
+
+
+def are_removed_soon(folders: set[Path]) -> bool:
+    deadline = time.monotonic() + 10
+    while any(folder.exists() for folder in folders) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return not any(folder.exists() for folder in folders)
+
+
+def test_one_request_reclaims_a_checkpoint_that_was_just_dropped(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    for _ in range(3):
+        before = set(shared.glob("*/rdd-*"))
+        dropped = runtime.materialize(spark.range(4))
+        folders = set(shared.glob("*/rdd-*")) - before
+        del dropped
+        runtime.reclaim_disk(spark)
+        assert folders and are_removed_soon(folders)
