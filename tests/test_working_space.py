@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same
 from tickloom import runtime
+from tickloom.functions.windows import Formulas, Rolling
 from tickloom.models import quantiles
 from tickloom.models.matrices import Matrix
 from tickloom.models.scaling import Scaling
 from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted, fit_forest
+from tickloom.operators import cleaning
 from tickloom.operators.labels import BarrierSetup
+from tickloom.operators.series import with_formulas_at
 from tickloom.plans import barrier_models, breakouts, datasets, experiments, forecasting, inputs, levels, regressors
 
 
@@ -176,3 +179,37 @@ def test_one_request_reclaims_a_checkpoint_that_was_just_dropped(spark):
         del dropped
         runtime.reclaim_disk(spark)
         assert folders and are_removed_soon(folders)
+
+
+def test_a_matrix_is_stored_compressed_and_read_back_exactly(spark):
+    values = F.array(F.rand(1), (F.col("id") % 7) / 3, F.when(F.col("id") % 2 == 0, F.lit(1e300)))
+    rows = spark.range(0, 400, 1, 1).select(values.alias("values"))
+    matrix = Matrix.of(rows, F.col("values"), 3)
+    (read,) = matrix.sums(lambda piece: [piece], (400, 3))
+    np.testing.assert_array_equal(read, np.array([row.values for row in rows.collect()], float))
+    assert matrix.pieces.agg(F.sum(F.length("piece"))).first()[0] < 400 * 3 * 8 * 0.6
+
+
+def test_bars_picked_in_their_blocks_are_the_valid_bars(spark, tables):
+    deliveries = spark.read.parquet(f"{tables}/minute_bars.parquet")
+    columns = ["symbol", "ts", *cleaning.PRICES, "volume", "vwap"]
+    expected = cleaning.valid_minute_bars(deliveries).select(*columns)
+    picked = cleaning.valid_minute_blocks(deliveries.union(deliveries), "vwap").select(*columns)
+    assert picked.count() == expected.count() > 0 and picked.exceptAll(expected).isEmpty()
+
+
+def test_only_the_wanted_bars_are_joined_with_their_features(spark, monkeypatch):
+    bars = spark.range(1000).select(F.lit("A").alias("symbol"), F.col("id").alias("seq"), F.col("id").alias("close"))
+    wanted = spark.createDataFrame([("A", 5), ("A", 171), ("A", 171), ("A", 990), ("B", 5)], "symbol string, seq long")
+    kind, joined = type(bars), []
+    join = kind.join
+
+    def counted(rows, other, *terms):
+        if "total" in other.columns:
+            joined.append(other.count())
+        return join(rows, other, *terms)
+
+    monkeypatch.setattr(kind, "join", counted)
+    found = with_formulas_at(bars, Formulas([{}, {"total": Rolling("sum", "close", 3)}], 3), wanted)
+    assert sorted(found.select("seq", "total").collect()) == [(5, 12), (171, 510), (171, 510), (990, 2967)]
+    assert joined == [3]
