@@ -20,7 +20,17 @@ from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted,
 from tickloom.operators import cleaning
 from tickloom.operators.labels import BarrierSetup
 from tickloom.operators.series import with_formulas_at
-from tickloom.plans import barrier_models, breakouts, datasets, experiments, forecasting, inputs, levels, regressors
+from tickloom.plans import (
+    barrier_models,
+    breakouts,
+    datasets,
+    experiments,
+    forecasting,
+    inputs,
+    levels,
+    regressors,
+    streams,
+)
 
 
 @pytest.fixture
@@ -213,3 +223,10 @@ def test_only_the_wanted_bars_are_joined_with_their_features(spark, monkeypatch)
     found = with_formulas_at(bars, Formulas([{}, {"total": Rolling("sum", "close", 3)}], 3), wanted)
     assert sorted(found.select("seq", "total").collect()) == [(5, 12), (171, 510), (171, 510), (990, 2967)]
     assert joined == [3]
+
+
+def test_the_forecast_stream_starts_without_the_files_of_its_training(spark, built_tables, tmp_path, monkeypatch):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    monkeypatch.setattr(streams, "score_bar_feed", lambda *_: are_removed_soon(set(shared.glob("*/rdd-*")) - before))
+    assert streams.stream_forecasts(spark, built_tables, str(tmp_path))
