@@ -230,3 +230,19 @@ def test_the_forecast_stream_starts_without_the_files_of_its_training(spark, bui
     before = set(shared.glob("*/rdd-*"))
     monkeypatch.setattr(streams, "score_bar_feed", lambda *_: are_removed_soon(set(shared.glob("*/rdd-*")) - before))
     assert streams.stream_forecasts(spark, built_tables, str(tmp_path))
+
+
+def test_summed_losses_equal_those_of_each_error():
+    errors, shares = np.random.default_rng(1).normal(size=(2, 3, 512)), np.array([0.02, 0.5, 0.9])
+    errors[0, 0], errors[1, 1, :2] = 0, (1e6, -1e6)
+    losses, pulls = quantiles._summed_pinball(errors, shares, quantiles.SMOOTHING)
+    each, slopes = quantiles._pinball(errors, shares[:, None], quantiles.SMOOTHING)
+    np.testing.assert_allclose(losses, each.sum(axis=2), rtol=1e-12)
+    np.testing.assert_allclose(0.5 - shares[:, None] - pulls, slopes, atol=1e-14)
+
+
+@pytest.mark.parametrize("largest", [1e9, 1e200])
+def test_scores_in_tasks_are_inverse_hyperbolic_sines(largest):
+    values = np.array([[-largest], [-2.5], [1.0], [1 + 1e-9], [np.nan], [largest]])
+    expected = np.arcsinh(np.nan_to_num((values - 1) / 2))
+    np.testing.assert_allclose(Scaling(["a"], [1.0], [2.0]).scorer()(values), expected, rtol=1e-14, atol=1e-15)
