@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same
 from tickloom import runtime
 from tickloom.functions.windows import Formulas, Rolling
-from tickloom.models import quantiles
+from tickloom.models import boosting, quantiles
 from tickloom.models.matrices import Matrix
 from tickloom.models.scaling import Scaling
 from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted, fit_forest
@@ -246,3 +246,19 @@ def test_scores_in_tasks_are_inverse_hyperbolic_sines(largest):
     values = np.array([[-largest], [-2.5], [1.0], [1 + 1e-9], [np.nan], [largest]])
     expected = np.arcsinh(np.nan_to_num((values - 1) / 2))
     np.testing.assert_allclose(Scaling(["a"], [1.0], [2.0]).scorer()(values), expected, rtol=1e-14, atol=1e-15)
+
+
+def test_bin_edges_are_measured_a_few_inputs_at_a_time(spark, monkeypatch):
+    samples = runtime.materialize(noisy_examples(spark, 300, 21))
+    kind, widths = type(samples), []
+    group_by = kind.groupBy
+
+    def measured(rows, *keys):
+        widths.extend(row[0] for row in rows.select(F.size("x")).distinct().collect())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(kind, "groupBy", measured)
+    edges = boosting.bin_edges(samples, 2)
+    first = np.array([row.x for row in samples.collect() if row.draw % 2 == 0])
+    assert edges == np.quantile(first, np.arange(1, boosting.BINS) / boosting.BINS, axis=0).T.tolist()
+    assert sorted(widths) == [5, 8]
