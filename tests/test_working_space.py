@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import time
 from pathlib import Path
@@ -25,6 +26,7 @@ from tickloom.plans import (
     breakouts,
     datasets,
     experiments,
+    features,
     forecasting,
     inputs,
     levels,
@@ -262,3 +264,15 @@ def test_bin_edges_are_measured_a_few_inputs_at_a_time(spark, monkeypatch):
     first = np.array([row.x for row in samples.collect() if row.draw % 2 == 0])
     assert edges == np.quantile(first, np.arange(1, boosting.BINS) / boosting.BINS, axis=0).T.tolist()
     assert sorted(widths) == [5, 8]
+
+
+def shuffles_of_bars(rows, capsys) -> int:
+    """How many shuffles that are not keyed by symbol alone it takes to compute the rows."""
+    rows.collect()
+    rows.explain()
+    final = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    return len(re.findall(r"- Exchange hashpartitioning\((?!symbol#\d+, \d+\))", final))
+
+
+def test_standard_features_shuffle_the_bars_twice(spark, built_tables, capsys):
+    assert shuffles_of_bars(features.standard_features(spark, built_tables), capsys) == 2
