@@ -18,7 +18,7 @@ from tickloom.models import boosting, quantiles
 from tickloom.models.matrices import Matrix
 from tickloom.models.scaling import Scaling
 from tickloom.models.trees import Timeline, TreeSettings, examples, fit_boosted, fit_forest
-from tickloom.operators import cleaning
+from tickloom.operators import cleaning, frames
 from tickloom.operators.labels import BarrierSetup
 from tickloom.operators.series import with_formulas_at
 from tickloom.plans import (
@@ -276,3 +276,15 @@ def shuffles_of_bars(rows, capsys) -> int:
 
 def test_standard_features_shuffle_the_bars_twice(spark, built_tables, capsys):
     assert shuffles_of_bars(features.standard_features(spark, built_tables), capsys) == 2
+
+
+@pytest.mark.parametrize("place", [frames.spread, frames.widen], ids=lambda place: place.__name__)
+def test_sized_shuffles_are_not_merged_in_a_session_with_many_partitions(spark, place):
+    setting, needed = "spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 5 * needed)
+    try:
+        groups = place(spark.range(5000).withColumn("key", F.col("id") % 1000), "key", at_least=needed).groupBy("key")
+        assert groups.count().rdd.getNumPartitions() == needed
+    finally:
+        spark.conf.set(setting, usual)
