@@ -288,3 +288,11 @@ def test_sized_shuffles_are_not_merged_in_a_session_with_many_partitions(spark,
         assert groups.count().rdd.getNumPartitions() == needed
     finally:
         spark.conf.set(setting, usual)
+
+
+def test_training_on_recent_bars_shuffles_them_twice(spark, built_tables, monkeypatch, capsys):
+    described = []
+    monkeypatch.setattr(forecasting, "materialize", lambda rows: described.append(rows) or rows)
+    monkeypatch.setattr(forecasting.QuantileForecaster, "train", lambda *_, **__: None)
+    forecasting._train_on_recent(spark, built_tables, None, 420)
+    assert shuffles_of_bars(*described, capsys) == 2
