@@ -296,3 +296,24 @@ def test_training_on_recent_bars_shuffles_them_twice(spark, built_tables, monkey
     monkeypatch.setattr(forecasting.QuantileForecaster, "train", lambda *_, **__: None)
     forecasting._train_on_recent(spark, built_tables, None, 420)
     assert shuffles_of_bars(*described, capsys) == 2
+
+
+def test_one_pass_scales_a_matrix_whose_pieces_differ(spark, monkeypatch):
+    columns = {"large": "1e9 + sin(id)", "rising": "double(id)", "late": "IF(id > 2500, 5e7 + cos(id), NULL)"}
+    rows = spark.range(0, 4000, 1, 3).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()), "1e9 / 3 flat")
+    matrix, kind, passes = Matrix.of(rows, F.array(*rows.columns), 4), type(rows), []
+    map_in_arrow = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda *given: passes.append(given[1]) or map_in_arrow(*given))
+    scaling, values = Scaling.fit_matrix(matrix, rows.columns), np.array(rows.collect(), float)
+    assert len(passes) == 1
+    assert scaling.centers == pytest.approx(np.nanmean(values, axis=0))
+    assert scaling.scales == pytest.approx([*np.nanstd(values[:, :3], axis=0), 1])
+
+
+def test_only_the_first_quantile_pass_crosses_the_inputs(spark, monkeypatch):
+    sums, crossed = Matrix.sums, []
+    monkeypatch.setattr(Matrix, "sums", lambda *given: crossed.append(given[2]) or sums(*given))
+    samples = spark.range(300).select(F.array(F.sin("id")).alias("x"), F.array(3 * F.sin("id")).alias("labels"))
+    grid = quantiles.QuantileGrid.fit(samples, 1, [0.5], penalties=[1e-3], prior_rows=[1])
+    assert crossed[0] == (2, 2) and set(crossed[1:]) == {(0, 0)}
+    assert grid.coefficients[0][0] == pytest.approx([3, 0], abs=0.01)
